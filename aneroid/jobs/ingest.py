@@ -20,6 +20,14 @@ _OUTCOME = [*CYCLE_KEY, "outcome", *MEASUREMENTS, "rounded", "created_at"]
 _TRACE = ["reads", "checks", "silent_sensor"]
 
 
+def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Start the readings table from an existing history, keeping its ids. Happens only once."""
+    label = "history"
+    if warehouse.readings.parts() and not warehouse.readings.has_applied(label):
+        raise ValueError("the table has issued ids of its own, which the history's could repeat")
+    warehouse.readings.append(readings, label)
+
+
 def with_new_ids(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Number readings, one per cycle, in time order above every id issued so far.
 

@@ -46,7 +46,7 @@ def _pair_fits(readings: DataFrame) -> DataFrame:
         .withColumn("difference", F.expr("b - a") / PER_DEGREE)
         .groupBy(*key, ((clock.period_no("created_at", clock.HOUR) + 0.5) / 24).alias("day"))
         .agg(
-            F.percentile_approx("difference", 0.5, 200).alias("difference"),
+            F.median("difference").alias("difference"),
             # Scaled so that the median over many hours, which spikes do not move, is unbiased.
             F.expr("var_samp(difference) / pow(1 - try_divide(2, 9 * (count(*) - 1)), 3)").alias("variance"),
         )

@@ -35,6 +35,7 @@ def _story_sql(decoded: str, sensors: int = 3, tries: int = 3, threshold: int =
         FROM checks"""
     return f"""
         WITH RECURSIVE reads AS MATERIALIZED {decoded},
+        usable AS (FROM reads WHERE parsed AND attempt_no >= 1),
         selections AS (
             SELECT {CYCLE}, place AS sensor_ord, 0 AS depth, 0 AS used_before, 0 AS used,
                 list(attempt_no) FILTER (sane AND sensor_ord = place) AS sane_numbers
@@ -49,7 +50,7 @@ def _story_sql(decoded: str, sensors: int = 3, tries: int = 3, threshold: int =
             SELECT s.station_id, s.cycle_id, s.sensor_ord,
                 bool_or(r.attempt_no IS NULL) AS is_silent,
                 list(struct_pack(used, temperature, humidity, pressure) ORDER BY depth) AS options
-            FROM selections s ASOF LEFT JOIN (FROM reads WHERE parsed) r
+            FROM selections s ASOF LEFT JOIN usable r
                 ON s.station_id = r.station_id AND s.cycle_id = r.cycle_id
                 AND s.sensor_ord = r.sensor_ord AND s.used >= r.attempt_no
             WHERE depth > 0 GROUP BY ALL
@@ -291,7 +292,7 @@ QUALITY_LOG_SQL = f"""
 SELECT events.station_id, events.cycle_id,
     row_number() OVER (PARTITION BY events.station_id, events.cycle_id ORDER BY moment)::INT AS seq,
     incident, events.sensor_ord, events.attempt_no, temperature, humidity, pressure, median_temp
-FROM events ASOF LEFT JOIN (FROM reads WHERE parsed) USING ({ATTEMPT})
+FROM events ASOF LEFT JOIN usable USING ({ATTEMPT})
 """
 
 

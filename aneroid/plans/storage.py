@@ -90,7 +90,7 @@ FROM ({INGEST_SQL}) FULL JOIN (
 def readings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, then read a time range of the headline metrics back in time order."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.readings.append(load(spark, data_dir, "readings"))
+    ingest.import_history(warehouse, load(spark, data_dir, "readings"))
     in_range = canonical_metrics(warehouse.readings_between(RANGE_START, RANGE_END))
     return chronological(in_range, "created_at", "id")
 

@@ -57,9 +57,8 @@ FROM ({STREAM_INGEST_SQL}) GROUP BY 1
 
 
 def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the fleet's hourly statistics current, for readings that arrive in time order."""
-    feed = replay(load(spark, data_dir, "readings"), "created_at")
-    return FleetRollup(spark, _output(spark), grain="hour").run(feed)
+    """Keep the fleet's hourly statistics current, as the hourly view would show them."""
+    return FleetRollup(spark, _output(spark), grain="hour").run(_feed(spark, data_dir, "readings"))
 
 
 STREAM_ROLLUPS_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aneroid.jobs.ingest import import_history
 from aneroid.jobs.uploads import append_uploads, refresh_resend_list
 from aneroid.operators import uploads
 from aneroid.plans.statements import (
@@ -57,7 +58,7 @@ FROM {UPLOADS} LEFT JOIN given USING (upload_id) GROUP BY upload_id, {CYCLE}
 def readings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load posted uploads into a table of the stored history, and return the appended rows."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.readings.append(load(spark, data_dir, "readings"))
+    import_history(warehouse, load(spark, data_dir, "readings"))
     append_uploads(warehouse, load(spark, data_dir, "uploads"))
     appended = warehouse.readings.read().where("upload_id IS NOT NULL")
     return appended.select("upload_id", "id", *CYCLE_KEY, *MEASUREMENTS, "received_at", "created_at")

@@ -65,8 +65,9 @@ class LocalDailyRollup(StreamJob):
 class FleetRollup(StreamJob):
     """The whole fleet's statistics per UTC hour or day, from windows in Spark's state.
 
-    A window is forgotten once the stream is ``watermark`` past it, and later readings for it are
-    dropped. Where readings can be arbitrarily late, merge :class:`HourlyRollup` instead.
+    That is one small row per period, so by default all are kept and every reading counts. With a
+    ``watermark``, such as ``"20 minutes"``, a period is final once the stream is that far past it,
+    and later readings for it are dropped.
     """
 
     def __init__(
@@ -75,7 +76,7 @@ class FleetRollup(StreamJob):
         output: str,
         every: str | None = None,
         grain: str = "hour",
-        watermark: str = "20 minutes",
+        watermark: str | None = None,
     ):
         if grain not in ("hour", "day"):
             raise ValueError(f"grain must be hour or day, not {grain!r}")
@@ -85,7 +86,9 @@ class FleetRollup(StreamJob):
         self._periods = MergeTable(self._table(grain, schema, grain), latest_revision([grain]))
 
     def start(self, readings: Feed) -> list[StreamingQuery]:
-        stream = readings.read(self.spark, "readings").withWatermark("created_at", self._watermark)
+        stream = readings.read(self.spark, "readings")
+        if self._watermark:
+            stream = stream.withWatermark("created_at", self._watermark)
         windows = metric_stats(stream, [F.window("created_at", f"1 {self._grain}")])
         periods = windows.withColumn(self._grain, F.col("window.start")).drop("window")
         return [self._launch(self._grain, periods, self._revise, "update", stateful=True)]

@@ -52,6 +52,33 @@ def reading(id: int, created_at: datetime, temp=None, station_id: int = 1, **oth
     return dict(id=id, station_id=station_id, created_at=created_at, ds1820_temp=temp, **others)
 
 
+def payload(sensor_ord: int, degrees: float, humidity: float = 45.6, pressure: float = 1000) -> str:
+    """Made-up text in the format of the given sensor."""
+    texts = {
+        1: f"2d 00 4b 46 ff ff 02 10 19 : crc=19 YES\n2d 00 t={round(degrees * 1000)}\n",
+        2: f"Humidity = {humidity:.2f} % Temperature = {degrees:.2f} *C\n",
+        3: f'{{"temp": {degrees}, "pressure": {pressure}}}\n',
+    }
+    return texts.get(sensor_ord, f"T={degrees}\n")
+
+
+def cycle(cycle_id: int, *sensors: list, start: datetime = START, station_id: int = 1) -> list[dict]:
+    """The attempts of a cycle, five seconds apart: per sensor, temperatures or raw payloads."""
+    return [
+        dict(
+            station_id=station_id,
+            cycle_id=cycle_id,
+            sensor_ord=sensor_ord,
+            attempt_no=attempt_no,
+            observed_at=start + timedelta(seconds=5 * attempt_no),
+            received_at=start + timedelta(seconds=5 * attempt_no + 1),
+            payload=read if isinstance(read, str | None) else payload(sensor_ord, read),
+        )
+        for sensor_ord, reads in enumerate(sensors, start=1)
+        for attempt_no, read in enumerate(reads, start=1)
+    ]
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
@@ -111,8 +138,8 @@ def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} != {_kinds(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
