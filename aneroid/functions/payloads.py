@@ -4,6 +4,8 @@ A rule maps a payload column to a :func:`measurement`, or to null where the read
 measurement whose values are all null is still a successful read.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,25 +36,23 @@ def measurement(
     return F.struct(*[F.lit(value).cast("double").alias(name) for name, value in values.items()])
 
 
-def _captured(payload: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(payload, pattern, group).try_cast("double")
+def _if_matched(payload: Column, pattern: str, build: Callable[[Column], Column]) -> Column:
+    """``build`` applied to the number in the pattern's first group; null without a match."""
+    # A miss gives empty text. Letting the cast fail on that would cost an exception per row.
+    return bind(
+        F.regexp_extract(payload, pattern, 1),
+        lambda text: F.when(text != "", build(text.try_cast("double"))),
+    )
 
 
 def thermometer(payload: Column, pattern: str, per_degree: int = 1) -> Column:
     """A temperature alone: the first group of ``pattern``, in steps of ``1 / per_degree``."""
-    return bind(
-        _captured(payload, pattern, 1) / per_degree,
-        lambda degrees: F.when(degrees.isNotNull(), measurement(degrees)),
-    )
+    return _if_matched(payload, pattern, lambda steps: measurement(steps / per_degree))
 
 
 def _pair(payload: Column, pattern: str, first: str, second: str) -> Column:
-    return bind(
-        _captured(payload, pattern, 1),
-        lambda value: F.when(
-            value.isNotNull(), measurement(**{first: value, second: _captured(payload, pattern, 2)})
-        ),
-    )
+    other = F.regexp_extract(payload, pattern, 2).cast("double")
+    return _if_matched(payload, pattern, lambda value: measurement(**{first: value, second: other}))
 
 
 def ds1820(payload: Column) -> Column:

@@ -9,13 +9,15 @@ def constant_sql(numbers: Sequence, kind: str) -> str:
     return f"from_json('{json.dumps(numbers, separators=(',', ':'))}', '{kind}')"
 
 
-def count_below_sql(value: str, boundaries: Sequence, kind: str) -> str:
-    """SQL that bisects ascending ``boundaries`` of type ``kind`` for how many are below ``value``."""
-    if not boundaries:
-        return "0"
-    listed = constant_sql(boundaries, f"array<{kind}>")
-    steps = ", ".join(str(2**bit) for bit in reversed(range(len(boundaries).bit_length())))
-    return (
-        f"aggregate(array({steps}), 0, (_passed, _step) -> "
-        f"IF(get({listed}, _passed + _step - 1) < {value}, _passed + _step, _passed))"
-    )
+def bisection_sql(value: str, boundaries: Sequence, kind: str, name: str) -> list[str]:
+    """Select-list items of which the last, ``name``, counts the boundaries below ``value``.
+
+    ``boundaries`` ascend and have the SQL type ``kind``. Each item decides one bit of the count,
+    from the boundaries that can decide it, so the search compiles to straight-line code.
+    """
+    items, decided = [f"{value} AS _sought"], "0"
+    for bit in reversed(range(len(boundaries).bit_length())):
+        deciding = constant_sql(boundaries[2**bit - 1 :: 2 ** (bit + 1)], f"array<{kind}>")
+        items.append(f"2 * {decided} + IF(get({deciding}, {decided}) < _sought, 1, 0) AS _bit{bit}")
+        decided = f"_bit{bit}"
+    return [*items, f"{decided} AS {name}"]

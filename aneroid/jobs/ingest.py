@@ -17,7 +17,7 @@ from aneroid.sources.table import Table, dates_of
 from aneroid.sources.warehouse import Warehouse
 
 _OUTCOME = [*CYCLE_KEY, "outcome", *MEASUREMENTS, "rounded", "created_at"]
-_TRACE = ["reads", "checks", "silent_sensor"]
+_TRACE = ["reads", "tallies", "checks", "silent_sensor"]
 
 
 def import_history(warehouse: Warehouse, readings: DataFrame) -> None:

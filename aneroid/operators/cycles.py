@@ -1,7 +1,9 @@
 """Gathering the reads of a cycle into one small row, and looking things up in that row.
 
-Only reads that parsed are kept: an attempt number that is absent and one that failed mean the
-same. A sensor's progress through a cycle is then a single number, the attempts it has *used*.
+An attempt number that is absent and one that failed mean the same, so only reads that parsed
+are kept. Each sensor also gets a *tally*: which of its attempts ``parsed`` and which were
+``sane``, as bits with attempt 1 lowest, and the ``start`` of its stretch of the reads. A
+sensor's progress through a cycle is then a single number, the attempts that it has *used*.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,34 +11,52 @@ from pyspark.sql import functions as F
 
 from aneroid.schemas import CYCLE_KEY, QUANTITIES
 
+_TALLY_BITS = 62
 
-def gather_cycles(decoded: DataFrame, max_attempts: int, *also_by: Column) -> DataFrame:
-    """One row per cycle: ``reads`` in order, and its first and last time of observation.
 
-    The set drops repeated rows before the shuffle and has at most ``max_attempts`` entries per
-    sensor, however many rows the cycle has. This works on streams too.
+def gather_cycles(
+    decoded: DataFrame, sensor_count: int, max_attempts: int, *also_by: Column
+) -> DataFrame:
+    """One row per cycle: ``reads`` in order, ``tallies``, and its first and last observation.
+
+    The set of reads drops repeated rows before the shuffle and has at most ``max_attempts``
+    entries per sensor, however many rows the cycle has. This works on streams too.
     """
-    can_matter = F.expr(f"parsed AND attempt_no BETWEEN 1 AND {max_attempts}")
-    read = F.struct("sensor_ord", "attempt_no", "sane", *QUANTITIES)
+    if max_attempts > _TALLY_BITS:
+        raise ValueError(f"a policy may use up to {_TALLY_BITS} reads per sensor: {max_attempts}")
+    usable = f"parsed AND attempt_no BETWEEN 1 AND {max_attempts}"
+    read = F.when(F.expr(usable), F.struct("sensor_ord", "attempt_no", *QUANTITIES))
+
+    def bits(sensor_ord: int, flag: str) -> str:
+        marked = f"sensor_ord = {sensor_ord} AND {flag} AND {usable}"
+        return f"bit_or(IF({marked}, shiftleft(1L, attempt_no - 1), 0L))"
+
+    def tally(sensor_ord: int) -> str:
+        earlier = [f"bit_count({bits(other, 'parsed')})" for other in range(1, sensor_ord)]
+        flags = ", ".join(f"{bits(sensor_ord, flag)} AS {flag}" for flag in ("parsed", "sane"))
+        return f"struct({flags}, {' + '.join(['0', *earlier])} AS start)"
+
     return decoded.groupBy(*CYCLE_KEY, *also_by).agg(
-        F.sort_array(F.collect_set(F.when(can_matter, read))).alias("reads"),
+        F.sort_array(F.collect_set(read)).alias("reads"),
+        F.expr(f"array({', '.join(map(tally, range(1, sensor_count + 1)))})").alias("tallies"),
         F.min("observed_at").alias("started_at"),
         F.max("observed_at").alias("created_at"),
     )
 
 
-def used_after_selection(sensor_ord: Column, used: Column, tries: Column | int) -> Column:
+def is_marked(bits: Column, attempt_no: Column) -> Column:
+    """Whether an attempt is among a tally's ``parsed`` or ``sane`` ones."""
+    return F.getbit(bits, attempt_no - 1) == 1
+
+
+def used_after_selection(tally: Column, used: Column, tries: Column) -> Column:
     """The attempts used after one more selection: up to the next sane read, or ``tries`` more."""
-    sane_ahead = F.filter(
-        "reads",
-        lambda read: (read["sensor_ord"] == sensor_ord) & read["sane"] & (read["attempt_no"] > used),
-    )
-    return F.least(F.get(sane_ahead, 0)["attempt_no"], used + tries)
+    ahead = F.call_function("shiftright", tally["sane"], used)
+    up_to_lowest_bit = F.bit_count(ahead.bitwiseXOR(ahead - 1))
+    return used + F.least(up_to_lowest_bit, tries)
 
 
-def held_read(sensor_ord: Column, used: Column) -> Column:
-    """The read that a sensor holds after ``used`` attempts: the last that parsed, or null."""
-    so_far = F.filter(
-        "reads", lambda read: (read["sensor_ord"] == sensor_ord) & (read["attempt_no"] <= used)
-    )
-    return F.try_element_at(so_far, F.lit(-1))
+def held_read(tally: Column, used: Column) -> Column:
+    """The last read that parsed among a sensor's first ``used`` attempts (at least 1), or null."""
+    parsed_so_far = F.bit_count(F.call_function("shiftleft", tally["parsed"], 64 - used))
+    return F.when(parsed_so_far > 0, F.get("reads", tally["start"] + parsed_so_far - 1))

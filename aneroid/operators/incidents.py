@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.operators.cycles import gather_cycles, held_read
+from aneroid.operators.cycles import gather_cycles, held_read, is_marked
 from aneroid.operators.reconcile import trace_cycles
 from aneroid.schemas import CYCLE_KEY, QUANTITIES
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
@@ -31,17 +31,19 @@ def _event(
 def _selection_events(sensor_ord: Column, before: Column, after: Column) -> Column:
     """The events of a sensor whose used attempts rose from ``before`` to ``after``."""
 
+    tally = F.element_at("tallies", sensor_ord)
+
     def attempt(number: Column) -> Column:
-        read = held_read(sensor_ord, number)
-        incident = F.when(~read["attempt_no"].eqNullSafe(number), "read_failed").when(
-            ~read["sane"], "sanity_failed"
+        incident = F.when(~is_marked(tally["parsed"], number), "read_failed").when(
+            ~is_marked(tally["sane"], number), "sanity_failed"
         )
         return _event(incident, sensor_ord, number)
 
     giving_up = F.when(sensor_ord == F.col("silent_sensor"), "aborted").otherwise("fallback_used")
-    ending = _event(F.when(attempt(after)["incident"].isNotNull(), giving_up), sensor_ord, after)
+    ending = _event(F.when(~is_marked(tally["sane"], after), giving_up), sensor_ord, after)
     events = F.concat(F.transform(F.sequence(before + 1, after), attempt), F.array(ending))
-    return F.when(after > before, events).otherwise(F.array())
+    is_eventful = (after > before) & ~is_marked(tally["sane"], before + 1)
+    return F.when(is_eventful, events).otherwise(F.array())
 
 
 def _check_events(check: Column, index: Column, policy: RetryPolicy) -> Column:
@@ -54,31 +56,26 @@ def _check_events(check: Column, index: Column, policy: RetryPolicy) -> Column:
         ),
     )
     outlier = check["outlier"]
-    found = (outlier > 0) & F.col("silent_sensor").isNull()
     consequence = F.when(index + 1 == policy.max_checks, "outlier_ignored").when(
         (index + 1) % policy.checks_per_pass == 0, "full_reread"
     )
     findings = F.transform(
         F.array(F.lit("high_deviation"), consequence),
-        lambda incident: _event(
-            F.when(found, incident), outlier, F.get(check["used"], outlier - 1), check["median"]
-        ),
+        lambda name: _event(name, outlier, F.get(check["used"], outlier - 1), check["median"]),
     )
-    return F.concat(F.flatten(selections), findings)
+    return F.concat(F.flatten(selections), F.when(outlier.isNull(), F.array()).otherwise(findings))
 
 
 def list_incidents(traced: DataFrame, policy: RetryPolicy) -> DataFrame:
     """One row per incident of traced cycles, with what its sensor held at that moment."""
     events = F.flatten(F.transform("checks", lambda check, i: _check_events(check, i, policy)))
     incidents = F.filter(events, lambda event: event["incident"].isNotNull())
-    uneventful = (
-        "checks[0].outlier = 0 AND "
-        "size(filter(reads, read -> read.attempt_no = 1 AND read.sane)) = size(checks[0].used)"
-    )
+    eventful = "checks[0].outlier IS NOT NULL OR exists(tallies, tally -> tally.sane % 2 = 0)"
+    held = held_read(F.expr("tallies[event.sensor_ord - 1]"), F.col("event.attempt_no"))
     return (
-        traced.where(~F.expr(uneventful))
-        .select(*CYCLE_KEY, "created_at", "reads", F.posexplode(incidents).alias("index", "event"))
-        .withColumn("held", held_read(F.col("event.sensor_ord"), F.col("event.attempt_no")))
+        traced.where(eventful)
+        .select("*", F.posexplode(incidents).alias("index", "event"))
+        .withColumn("held", held)
         .selectExpr(
             *CYCLE_KEY,
             "index + 1 AS seq",
@@ -98,5 +95,5 @@ def quality_log(
     policy: RetryPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """One row per incident; ``seq`` numbers a cycle's incidents in the order they occurred."""
-    cycles = gather_cycles(decoded, policy.max_attempts)
+    cycles = gather_cycles(decoded, len(sensors), policy.max_attempts)
     return list_incidents(trace_cycles(cycles, len(sensors), policy), policy)

@@ -47,7 +47,7 @@ def clean_cycles(
     policy: RetryPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every cycle of the attempts, decoded, reconciled and conformed."""
-    cycles = gather_cycles(decode(attempts, sensors), policy.max_attempts)
+    cycles = gather_cycles(decode(attempts, sensors), len(sensors), policy.max_attempts)
     return conform_cycles(reconcile_gathered(cycles, sensors, policy))
 
 

@@ -18,25 +18,17 @@ from aneroid.operators.cycles import gather_cycles, held_read, used_after_select
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor, result_columns
 
-_NO_CHECKS = "CAST(array() AS array<struct<used: array<int>, median: double, outlier: int>>)"
 
-
-def _check(used: Column, sensor_count: int, threshold: Column) -> Column:
-    """Compare the temperatures held after ``used`` attempts. ``outlier`` is 0 if all agree."""
-
-    def compare(temperatures: Column, median: Column) -> Column:
-        far = F.transform(
-            temperatures, lambda value: F.abs(F.coalesce(value, F.lit(0.0)) - median) > threshold
-        )
-        outlier = F.array_position(far, True).cast("int")
-        return F.struct(used.alias("used"), median.alias("median"), outlier.alias("outlier"))
-
-    def with_median(temperatures: Column) -> Column:
-        lower_median = F.sort_array(temperatures)[(sensor_count - 1) // 2]
-        return bind(F.coalesce(lower_median, F.lit(0.0)), lambda m: compare(temperatures, m))
-
-    held = F.transform(used, lambda count, index: held_read(index + 1, count)["temperature"])
-    return bind(held, with_median)
+def _check(used: Column, temperatures: Column, sensor_count: int, threshold: Column) -> Column:
+    """Compare the temperatures held after ``used`` attempts. ``outlier`` is null if all agree."""
+    zero = F.lit(0.0)
+    median = F.coalesce(F.sort_array(temperatures)[(sensor_count - 1) // 2], zero)
+    outliers = [
+        F.when(F.abs(F.coalesce(temperatures[place], zero) - median) > threshold, place + 1)
+        for place in range(sensor_count)
+    ]
+    outlier = F.coalesce(*outliers)
+    return F.struct(used.alias("used"), median.alias("median"), outlier.alias("outlier"))
 
 
 def trace_cycles(
@@ -50,55 +42,72 @@ def trace_cycles(
 
     ``silent_sensor`` is the first sensor whose first selection yields nothing, which aborts the
     cycle; it is null otherwise. Each check holds the attempts ``used`` per sensor by then, the
-    ``median`` and the first ``outlier``. An aborted cycle has one entry, of which only ``used``
-    has a meaning. ``tries`` and ``threshold`` override the policy row by row.
+    ``median`` and the first ``outlier``. An aborted cycle has one entry, with only ``used``.
+    ``tries`` and ``threshold`` override the policy row by row.
     """
     tries = F.lit(policy.tries) if tries is None else tries
     threshold = F.lit(policy.threshold) if threshold is None else threshold
-    ordinals = F.lit(list(range(1, sensor_count + 1)))
-    answering = F.filter("reads", lambda read: read["attempt_no"] <= tries)["sensor_ord"]
-    last_reached = F.coalesce("silent_sensor", F.lit(sensor_count))
-
-    def step(checks: Column, check_no: Column) -> Column:
-        previous = F.try_element_at(checks, F.lit(-1))
-        starts_pass = check_no % policy.checks_per_pass == 0
-
-        def advance(sensor_ord: Column) -> Column:
-            used = F.coalesce(F.get(previous["used"], sensor_ord - 1), F.lit(0))
-            is_due = F.when(starts_pass, sensor_ord <= last_reached).otherwise(
-                sensor_ord == previous["outlier"]
-            )
-            return F.when(is_due, used_after_selection(sensor_ord, used, tries)).otherwise(used)
+    tallies = {place: F.expr(f"tallies[{place}]") for place in range(sensor_count)}
 
-        check = bind(
-            F.transform(ordinals, advance), lambda used: _check(used, sensor_count, threshold)
-        )
-        unsettled = (previous["outlier"] > 0) & F.col("silent_sensor").isNull()
-        return F.when((check_no == 0) | unsettled, F.concat(checks, F.array(check))).otherwise(checks)
+    def held_temperatures(used: Column) -> Column:
+        held = [held_read(tally, used[place]) for place, tally in tallies.items()]
+        return F.array(*[read["temperature"] for read in held])
 
-    checks = F.aggregate(F.lit(list(range(policy.max_checks))), F.expr(_NO_CHECKS), step)
-    silent = F.get(F.array_except(ordinals, answering), 0)
-    return cycles.withColumn("silent_sensor", once(silent)).withColumn("checks", once(checks))
+    def compare(used: Column) -> Column:
+        return bind(held_temperatures(used), lambda held: _check(used, held, sensor_count, threshold))
+
+    def recheck(checks: Column, check_no: Column) -> Column:
+        last = F.get(checks, check_no - 1)
+        outlier, starts_pass = last["outlier"], check_no % policy.checks_per_pass == 0
+        used = [
+            used_after_selection(
+                tally, last["used"][place], tries * (starts_pass | (outlier == place + 1)).cast("int")
+            )
+            for place, tally in tallies.items()
+        ]
+        extended = F.concat(checks, F.array(bind(F.array(*used), compare)))
+        return F.when(outlier.isNull(), checks).otherwise(extended)
+
+    first_used = [used_after_selection(tally, F.lit(0), tries) for tally in tallies.values()]
+    silent = [
+        F.when(held_read(tally, tries).isNull(), place + 1) for place, tally in tallies.items()
+    ]
+    cut_short = F.expr("""array(struct(
+        transform(_used, (count, place) -> IF(place < silent_sensor, count, 0)) AS used,
+        double(NULL) AS median,
+        int(NULL) AS outlier
+    ))""")
+    later_checks = F.lit(list(range(1, policy.max_checks))).cast("array<int>")
+    # Most cycles end with their first check, which is therefore kept out of the slower fold.
+    checks = (
+        F.when(F.col("silent_sensor").isNotNull(), cut_short)
+        .when(F.col("_first.outlier").isNull(), F.array("_first"))
+        .otherwise(F.aggregate(later_checks, F.array("_first"), recheck))
+    )
+    first = _check(F.col("_used"), F.col("_temperatures"), sensor_count, threshold)
+    return (
+        cycles.withColumns({"silent_sensor": F.coalesce(*silent), "_used": F.array(*first_used)})
+        .withColumn("_temperatures", held_temperatures(F.col("_used")))
+        .withColumn("_first", first)
+        .withColumn("checks", once(checks))
+        .drop("_used", "_temperatures", "_first")
+    )
 
 
 def settle_cycles(traced: DataFrame, sensors: Sequence[Sensor], policy: RetryPolicy) -> DataFrame:
     """Add ``status``, ``passes``, ``used`` and the final measurements to traced cycles."""
     final = F.element_at("checks", -1)
-    aborted = F.col("silent_sensor").isNotNull()
-    held = F.transform(final["used"], lambda count, index: held_read(index + 1, count))
-    status = F.when(aborted, "aborted").when(final["outlier"] > 0, "outlier").otherwise("agreed")
+    used, aborted = final["used"], F.col("silent_sensor").isNotNull()
+    status = F.when(aborted, "aborted").when(final["outlier"].isNull(), "agreed").otherwise("outlier")
     outcome = {
         "status": status,
         "passes": F.expr(f"int((size(checks) - 1) div {policy.checks_per_pass} + 1)"),
-        "used": final["used"],
-        "_held": F.when(~aborted, held),
-    }
-    measurements = {
-        column: F.expr(f"_held[{index}].{quantity}")
-        for index, sensor in enumerate(sensors)
-        for quantity, column in sensor.columns.items()
+        "used": used,
     }
-    return traced.withColumns(outcome).withColumns(measurements).drop("_held")
+    for place, sensor in enumerate(sensors):
+        held = F.when(~aborted, held_read(F.expr(f"tallies[{place}]"), used[place]))
+        outcome |= {column: held[quantity] for quantity, column in sensor.columns.items()}
+    return traced.withColumns(outcome)
 
 
 def reconcile_gathered(
@@ -125,7 +134,8 @@ def reconcile_cycles(
     The status is ``agreed``, ``outlier`` if the budget ran out first, or ``aborted``, in which
     case the measurements are null.
     """
-    cycles = reconcile_gathered(gather_cycles(decoded, policy.max_attempts), sensors, policy)
+    gathered = gather_cycles(decoded, len(sensors), policy.max_attempts)
+    cycles = reconcile_gathered(gathered, sensors, policy)
     used = [F.col("used")[index].alias(f"used_{index + 1}") for index in range(len(sensors))]
     return cycles.select(*CYCLE_KEY, "status", "passes", *used, *result_columns(sensors))
 
@@ -149,8 +159,12 @@ def compare_policies(
             for count, threshold in product(tries, thresholds)
         ]
     )
-    cases = reconcile_gathered(gather_cycles(decoded, widest.max_attempts), sensors, baseline)
-    cases = cases.select("reads", measurements.alias("baseline")).select("*", F.inline(settings))
+    gathered = gather_cycles(decoded, len(sensors), widest.max_attempts)
+    cases = (
+        reconcile_gathered(gathered, sensors, baseline)
+        .select("reads", "tallies", measurements.alias("baseline"))
+        .select("*", F.inline(settings))
+    )
     traced = trace_cycles(cases, len(sensors), baseline, F.col("tries"), F.col("threshold"))
     return (
         settle_cycles(traced, sensors, baseline)

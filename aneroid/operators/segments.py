@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aneroid.functions.search import count_below_sql
+from aneroid.functions.search import bisection_sql
 from aneroid.operators.skew import heavy_keys, join_null_safe, key_among_sql, key_hash_sql
 
 SEGMENT = "_segment"
@@ -57,12 +57,11 @@ class Segments:
         self._cuts = heavy_keys(rows, by, self._position)
 
     @property
-    def number_sql(self) -> str:
-        """SQL for a row's segment number, which never falls along its series."""
+    def label_sql(self) -> list[str]:
+        """Select-list items that end in a row's segment number, which never falls along a series."""
         cuts = sorted([key, *cut] for key, cuts in self._cuts.items() for cut in cuts)
         place = f"array({', '.join([key_hash_sql(self.by), *self._position])})"
-        search = count_below_sql(place, cuts, "array<bigint>")
-        return f"IF({key_among_sql(self.by, self._cuts)}, {search}, 0)"
+        return bisection_sql(place, cuts, "array<bigint>", SEGMENT)
 
     @property
     def window(self) -> WindowSpec:
@@ -73,7 +72,7 @@ class Segments:
         """Add the segment number, unless an earlier step has."""
         if SEGMENT in rows.columns:
             return rows
-        return rows.withColumn(SEGMENT, F.expr(self.number_sql))
+        return rows.selectExpr("*", *self.label_sql).select(*rows.columns, SEGMENT)
 
     def rank(self, rows: DataFrame) -> DataFrame:
         """Add ``n``, a row's position in its series from 1, and ``total_rows``, its length."""

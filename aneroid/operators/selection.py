@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aneroid.operators.cycles import gather_cycles, held_read, used_after_selection
+from aneroid.operators.cycles import gather_cycles, held_read, is_marked, used_after_selection
 from aneroid.operators.decode import decode
 from aneroid.operators.segments import Running, Segments
 from aneroid.schemas import ATTEMPT_KEY, CYCLE_KEY, QUANTITIES, SENSOR_KEY
@@ -36,17 +36,17 @@ def select_attempt(
     tries: int = DEFAULT_POLICY.tries,
 ) -> DataFrame:
     """For each cycle and sensor, the first sane read of ``tries``, else the last that parsed."""
-    sensor_ord = F.col("sensor_ord")
-    chosen = held_read(sensor_ord, F.col("used"))
+    tally, used = F.col("tally"), F.col("used")
     return (
-        gather_cycles(decoded, tries)
-        .withColumn("sensor_ord", F.explode(F.lit(list(range(1, len(sensors) + 1)))))
-        .withColumn("used", used_after_selection(sensor_ord, F.lit(0), tries))
-        .withColumn("chosen", chosen)
+        gather_cycles(decoded, len(sensors), tries)
+        .select("*", F.posexplode("tallies").alias("place", "tally"))
+        .withColumn("used", used_after_selection(tally, F.lit(0), F.lit(tries)))
+        .withColumns({"chosen": held_read(tally, used), "sane": is_marked(tally["sane"], used)})
         .selectExpr(
-            *SENSOR_KEY,
+            *CYCLE_KEY,
+            "place + 1 AS sensor_ord",
             "chosen IS NOT NULL AS has_data",
-            "chosen.sane IS FALSE AS used_fallback",
+            "chosen IS NOT NULL AND NOT sane AS used_fallback",
             *[f"chosen.{name}" for name in ["attempt_no", *QUANTITIES]],
         )
     )

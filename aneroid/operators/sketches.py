@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions import clock
-from aneroid.functions.search import count_below_sql
+from aneroid.functions.search import bisection_sql
 from aneroid.operators.decode import decode, of_sensors
 from aneroid.operators.rollups import metric_stats, metric_values
 from aneroid.schemas import ATTEMPT_KEY, CYCLE_KEY
@@ -32,13 +32,14 @@ def approx_downsample(readings: DataFrame, buckets: int = 100) -> DataFrame:
     shares = [number / buckets for number in range(1, buckets + 1)]
     estimate = F.percentile_approx(F.unix_micros("created_at"), shares, _CUT_ACCURACY)
     ends = readings.select(estimate).first()[0] or []
-    bucket = F.expr(count_below_sql("unix_micros(created_at)", ends[:-1], "bigint")) + 1
+    search = bisection_sql("unix_micros(created_at)", ends[:-1], "bigint", "index")
+    placed = readings.selectExpr("*", *search).withColumn("bucket", F.col("index") + 1)
     spine = readings.sparkSession.range(1).select(
         F.posexplode(F.lit(ends).cast("array<bigint>")).alias("index", "end")
     )
     return (
         spine.selectExpr("index + 1 AS bucket", "timestamp_micros(end) AS end_time")
-        .join(metric_stats(readings, [bucket.alias("bucket")], "stddev"), "bucket", "left")
+        .join(metric_stats(placed, ["bucket"], "stddev"), "bucket", "left")
         .fillna(0, ["row_count"])
         .orderBy("bucket")
     )

@@ -11,6 +11,9 @@ from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
 
 FAILURES = ("transport_error", "decode_error", "api_error")
 
+# Nearly all replies are exactly this, and need no parsing.
+_USUAL_REPLY = '{"error":null}'
+
 # How long a reply may take to count as the answer to an upload.
 REPLY_TIMEOUT = 10 * clock.MINUTE
 
@@ -74,6 +77,7 @@ def upload_outcomes(responses: DataFrame) -> DataFrame:
     error_text = strict_json.members(body, ["error"], "string")["error"]
     outcome = (
         F.when(body.isNull(), "transport_error")
+        .when(body == _USUAL_REPLY, "ok")
         .when(~strict_json.holds_value(body), "decode_error")
         .when(error_text.isNotNull(), "api_error")
         .otherwise("ok")

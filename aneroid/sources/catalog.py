@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aneroid.functions import clock
 from aneroid.functions.moments import METRIC_TERMS, statistics_sql, sums_sql
 from aneroid.operators.downsample import BUCKET_MIDDLE_SQL, TIME_ORDER, bucket_width_sql
-from aneroid.operators.segments import Segments
+from aneroid.operators.segments import SEGMENT, Segments
 from aneroid.schemas import METRICS, READINGS
 from aneroid.sources.files import Folder
 
@@ -78,7 +78,8 @@ def register_downsample(spark: SparkSession, source: str) -> None:
             SELECT
                 *,
                 {clock.floor_time_sql("created_at", clock.HOUR)} AS hour,
-                {Segments(readings, [], TIME_ORDER).number_sql} AS segment
+                {", ".join(Segments(readings, [], TIME_ORDER).label_sql)},
+                {SEGMENT} AS segment
             FROM {source}
             WHERE {" AND ".join(in_range)}
         ),

@@ -65,7 +65,7 @@ class Ingest(StreamJob):
         if self._close_after:
             decoded = decoded.withWatermark("received_at", self._close_after)
             closing = [F.session_window("received_at", self._close_after)]
-        cycles = gather_cycles(decoded, self._policy.max_attempts, *closing)
+        cycles = gather_cycles(decoded, len(self._sensors), self._policy.max_attempts, *closing)
         cleaned = conform_cycles(reconcile_gathered(cycles, self._sensors, self._policy)).select(
             *CYCLE_KEY, "created_at", "outcome", slot_of("started_at"), *MEASUREMENTS, "rounded"
         )
