@@ -7,13 +7,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.jobs import compaction, ingest, spool, summaries, uploads
+from aneroid.jobs import compaction, ingest, learning, spool, summaries, uploads
+from aneroid.models.store import ModelStore
 from aneroid.operators.downsample import downsample
 from aneroid.operators.ingest import is_late
 from aneroid.operators.rollups import GRAINS, rollup, time_range
 from aneroid.plans.index import QUERIES
 from aneroid.sensors import SIGNED_SENSORS, STANDARD_SENSORS, RetryPolicy
 from aneroid.session import build_session
+from aneroid.sources import catalog
 from aneroid.sources.feed import Feed
 from aneroid.sources.inputs import scan
 from aneroid.sources.warehouse import Warehouse
@@ -103,6 +105,19 @@ def _downsample(spark: SparkSession, args: Namespace) -> None:
     _deliver(downsample(readings, args.quantiles, by=args.by, clamp=args.clamp), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL over weather, weather_daily, weather_hourly and weather_quantiles()."""
+    catalog.expose(Warehouse(spark, args.warehouse).readings.read())
+    _deliver(spark.sql(args.statement), args)
+
+
+def _model(spark: SparkSession, args: Namespace) -> None:
+    """Apply a model from a store, training it first if the store lacks it."""
+    tables = [scan(spark, getattr(args, table), table) for table in args.tables]
+    cutoff = [args.cutoff] if "cutoff" in args else []
+    _deliver(args.job(ModelStore(spark, args.store), *tables, *cutoff), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     _deliver(QUERIES[args.name].run(spark, args.data_dir), args)
@@ -161,6 +176,30 @@ def _add_stream_jobs(parser: ArgumentParser) -> None:
     add("upload-acks", UploadAcks, "uploads", "responses")
 
 
+def _add_output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
+
+
+def _add_models(parser: ArgumentParser) -> None:
+    models = parser.add_subparsers(required=True, metavar="model")
+
+    def add(name: str, job: Callable, *tables: str, cutoff: bool = False) -> None:
+        command = models.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for location in (*tables, "store"):
+            command.add_argument(location)
+        if cutoff:
+            command.add_argument("--cutoff", type=datetime.fromisoformat, required=True)
+        _add_output_option(command)
+        command.set_defaults(job=job, tables=tables)
+
+    add("impute", learning.impute, "readings", cutoff=True)
+    add("forecast", learning.predict_temperature, "readings", "stations", cutoff=True)
+    add("failure-risk", learning.predict_failures, "attempts", cutoff=True)
+    add("clusters", learning.cluster_stations, "readings", "stations")
+    add("anomalies", learning.score_anomalies, "readings")
+    add("fusion", learning.fuse, "readings")
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="aneroid", description="Weather station readings on Spark.")
@@ -171,7 +210,7 @@ def build_parser() -> ArgumentParser:
         for location in locations:
             command.add_argument(location)
         if result:
-            command.add_argument("--output", help="a new Parquet folder; without it, show some rows")
+            _add_output_option(command)
         command.set_defaults(run=run)
         return command
 
@@ -205,6 +244,8 @@ def build_parser() -> ArgumentParser:
     command = add("query", _query, result=True)
     command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     command.add_argument("data_dir")
+    add("sql", _sql, "warehouse", "statement", result=True)
+    _add_models(add("model", _model))
     _add_stream_jobs(add("stream", _stream))
     return parser
 

@@ -78,7 +78,7 @@ def am2302_signed(payload: Column) -> Column:
 def bmp180(payload: Column) -> Column:
     """The BMP180 rule: any JSON value but null is a read, with or without the two numbers."""
     values = bind(
-        strict_json.members(payload, ["temp", "pressure"]),
+        strict_json.members(payload, "temp variant, pressure variant"),
         lambda report: measurement(
             temperature=strict_json.number(report["temp"]),
             pressure=strict_json.number(report["pressure"]),

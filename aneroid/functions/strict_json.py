@@ -1,7 +1,5 @@
 """JSON as the standard defines it, on top of Spark's more forgiving parser."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +19,12 @@ def holds_value(text: Column) -> Column:
     return F.coalesce(is_single & ~text.rlike(r"\A\s*null"), F.lit(False))
 
 
-def members(text: Column, names: Iterable[str], kind: str = "variant") -> Column:
-    """A struct of the named top-level members. Case matters, and the last of a name counts."""
-    return F.from_json(text, ", ".join(f"`{name}` {kind}" for name in names), _STRICT)
+def members(text: Column, schema: str) -> Column:
+    """The top-level members that ``schema`` declares; one of the wrong type is null.
+
+    Case matters, and the last of a name counts. Every value passes for a ``string``.
+    """
+    return F.from_json(text, schema, _STRICT)
 
 
 def number(member: Column) -> Column:
@@ -32,11 +33,6 @@ def number(member: Column) -> Column:
     return F.when(is_number, member.try_cast("double"))
 
 
-def integer(member: Column, kind: str) -> Column:
-    """A variant as the integer type ``kind`` if it is a JSON integer that fits, else null."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast(kind))
-
-
 def string(member: Column) -> Column:
     """A variant as text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))

@@ -6,7 +6,6 @@ as it gets warmer, is then learned from the whole fleet. The score is the Mahala
 over the features that a reading has.
 """
 
-from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -17,113 +16,119 @@ from aneroid.functions.evaluation import once
 from aneroid.functions.search import constant_sql
 from aneroid.operators.distributions import percentiles
 from aneroid.operators.skew import lookup
-from aneroid.sources.scratch import materialize
 
-# Per measurement, the feature that stands for it and the least spread that is credible.
-# A secondary thermometer is judged by its difference from the main one.
+# The feature that stands for each measurement, as a weighted sum. A secondary thermometer is
+# judged by its difference from the main one.
+_WEIGHTS = {
+    "ds1820_temp": {"ds1820_temp": 1},
+    "am2302_temp": {"am2302_temp": 1, "ds1820_temp": -1},
+    "am2302_humidity": {"am2302_humidity": 1},
+    "bmp180_temp": {"bmp180_temp": 1, "ds1820_temp": -1},
+    "bmp180_pressure": {"bmp180_pressure": 1},
+}
 _FEATURES = {
-    "ds1820_temp": ("ds1820_temp", 0.5),
-    "am2302_temp": ("am2302_temp - ds1820_temp", 0.1),
-    "am2302_humidity": ("am2302_humidity", 1.0),
-    "bmp180_temp": ("bmp180_temp - ds1820_temp", 0.1),
-    "bmp180_pressure": ("bmp180_pressure", 0.5),
+    name: " + ".join(f"{weight} * {column}" for column, weight in weights.items())
+    for name, weights in _WEIGHTS.items()
 }
+_INDEXES = range(len(_FEATURES))
+_PAIRS = list(combinations(_INDEXES, 2))
+
+# No feature is taken to vary by less than the sensors' coarsest step.
+_MIN_SPREAD = 0.1
 
 # Values beyond this many spreads are left out when the correlations are learned.
 _TYPICAL = 4
 
 # The chi-squared values that one in 100,000 normal readings exceeds, for 1 to 5 features.
-_CRITICAL = (19.51, 23.03, 25.90, 28.47, 30.86)
+_CRITICAL = [19.51, 23.03, 25.90, 28.47, 30.86]
 
 # Keeps the correlation matrix invertible, however closely two features agree.
 _MIN_EIGENVALUE = 0.02
 
 
-@dataclass(frozen=True)
-class NormalBehaviour:
-    """Each station's ``centre`` and ``spread`` of every feature, and the fleet's correlations."""
-
-    stations: DataFrame
-    correlation: np.ndarray
+def learn_usual_values(readings: DataFrame) -> DataFrame:
+    """Per station, each feature's ``centre`` and ``spread``, which faults among them do not sway."""
+    features = [F.expr(f"double({feature})").alias(name) for name, feature in _FEATURES.items()]
+    values = readings.unpivot("station_id", features, "feature", "value").dropna()
+    one_sigma = {"low": 16, "centre": 50, "high": 84}
+    usual = F.expr(f"struct(centre, greatest((high - low) / 2, {_MIN_SPREAD}) AS spread)")
+    return (
+        percentiles(values, ["station_id", "feature"], "value", one_sigma)
+        .groupBy("station_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("feature", usual))).alias("usual"))
+    )
 
 
-def _standardised(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def _standardised(readings: DataFrame, usual: DataFrame) -> DataFrame:
     scores = [
         f"(({feature}) - usual['{name}'].centre) / usual['{name}'].spread AS z{index}"
-        for index, (name, (feature, _)) in enumerate(_FEATURES.items())
+        for index, (name, feature) in enumerate(_FEATURES.items())
     ]
-    known = lookup(readings, stations, ["station_id"], spread_by=["id"])
-    return known.selectExpr("id", "station_id", "created_at", *scores)
+    known = lookup(readings, usual, ["station_id"], spread_by=["id"])
+    return known.selectExpr("id", "station_id", "created_at", "usual", *scores)
 
 
-def _correlation(standardised: DataFrame) -> np.ndarray:
-    pairs = list(combinations(range(len(_FEATURES)), 2))
+def learn_correlations(readings: DataFrame, usual: DataFrame) -> DataFrame:
+    """One row with the correlation of every two standardised features, across the fleet."""
 
-    def estimate(i: int, j: int) -> str:
+    def correlation(i: int, j: int) -> str:
         typical = f"FILTER (WHERE abs(z{i}) < {_TYPICAL} AND abs(z{j}) < {_TYPICAL})"
         spreads = f"sqrt(sum(z{i} * z{i}) {typical} * sum(z{j} * z{j}) {typical})"
-        return f"coalesce(try_divide(sum(z{i} * z{j}) {typical}, {spreads}), 0D)"
+        return f"coalesce(try_divide(sum(z{i} * z{j}) {typical}, {spreads}), 0D) AS z{i}_z{j}"
+
+    return _standardised(readings, usual).selectExpr(*[correlation(*pair) for pair in _PAIRS])
+
 
+def _precisions(correlations: DataFrame) -> np.ndarray:
+    """For each subset of the features, as a bit mask, the inverse of their correlation matrix."""
     matrix = np.eye(len(_FEATURES))
-    estimates = standardised.selectExpr(*[estimate(*pair) for pair in pairs]).first()
-    for (i, j), value in zip(pairs, estimates, strict=True):
+    for (i, j), value in zip(_PAIRS, correlations.first(), strict=True):
         matrix[i, j] = matrix[j, i] = value
     eigenvalues, axes = np.linalg.eigh(matrix)
-    return (axes * eigenvalues.clip(_MIN_EIGENVALUE)) @ axes.T
+    matrix = (axes * eigenvalues.clip(_MIN_EIGENVALUE)) @ axes.T
 
-
-def learn_normal_behaviour(readings: DataFrame) -> NormalBehaviour:
-    """Learn what is usual, by robust estimates that the faults among the readings do not sway."""
-    features = [F.expr(f"double({feature})").alias(name) for name, (feature, _) in _FEATURES.items()]
-    values = readings.unpivot("station_id", features, "feature", "value").dropna()
-    floors = F.create_map(*[F.lit(part) for name, (_, low) in _FEATURES.items() for part in (name, low)])
-    usual = F.struct(
-        F.col("centre"), F.greatest(F.expr("(high - low) / 2"), floors[F.col("feature")]).alias("spread")
-    )
-    stations = materialize(
-        percentiles(values, ["station_id", "feature"], "value", {"low": 16, "centre": 50, "high": 84})
-        .groupBy("station_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", usual))).alias("usual"))
-    )
-    return NormalBehaviour(stations, _correlation(_standardised(readings, stations)))
-
-
-def _precisions(correlation: np.ndarray) -> list[list[float]]:
-    """For each subset of features, as a bit mask, the flattened inverse of their correlations."""
-    size = len(correlation)
-    inverses = np.zeros((2**size, size, size))
+    inverses = np.zeros((2 ** len(_FEATURES), *matrix.shape))
     for mask, inverse in enumerate(inverses):
-        present = [index for index in range(size) if mask >> index & 1]
+        present = [index for index in _INDEXES if mask >> index & 1]
         block = np.ix_(present, present)
-        inverse[block] = np.linalg.inv(correlation[block])
-    return inverses.reshape(2**size, -1).tolist()
+        inverse[block] = np.linalg.inv(matrix[block])
+    return inverses
+
+
+def _blame(measurement: str) -> str:
+    """By how much the squared score could fall if only this measurement were changed."""
+    moves = {
+        index: f"({weights[measurement]} / usual['{name}'].spread)"
+        for index, (name, weights) in enumerate(_WEIGHTS.items())
+        if measurement in weights
+    }
+    slope = " + ".join(f"{move} * pull{i}" for i, move in moves.items())
+    curvature = " + ".join(
+        f"{moves[i]} * {moves[j]} * precision[{i}][{j}]" for i in moves for j in moves
+    )
+    return f"try_divide(pow({slope}, 2), {curvature})"
 
 
-def score_readings(readings: DataFrame, normal: NormalBehaviour) -> DataFrame:
+def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFrame) -> DataFrame:
     """Each reading's ``anomaly_score``, ``is_anomaly`` and, if it is one, its ``suspect``.
 
-    The suspect is the measurement that the others explain least. A reading without any feature
-    has a null score.
+    The suspect is the one measurement whose correction would lower the score most. A reading
+    without any feature has a null score.
     """
-    indexes = range(len(_FEATURES))
-    mask = " + ".join(f"IF(z{index} IS NULL, 0, {2**index})" for index in indexes)
-    precision = f"{constant_sql(_precisions(normal.correlation), 'array<array<double>>')}[mask]"
+    mask = " + ".join(f"IF(z{index} IS NULL, 0, {2**index})" for index in _INDEXES)
+    precisions = constant_sql(_precisions(correlations).tolist(), "array<array<array<double>>>")
 
     def pull(i: int) -> Column:
-        terms = [f"precision[{i * len(indexes) + j}] * coalesce(z{j}, 0D)" for j in indexes]
-        return F.expr(" + ".join(terms))
+        return F.expr(" + ".join(f"precision[{i}][{j}] * coalesce(z{j}, 0D)" for j in _INDEXES))
 
-    squared = " + ".join(f"coalesce(z{i}, 0D) * pull{i}" for i in indexes)
-    surprises = ", ".join(
-        f"struct(try_divide(pull{i} * pull{i}, precision[{i * len(indexes) + i}]), '{name}' AS name)"
-        for i, name in enumerate(_FEATURES)
-    )
-    critical = F.get(F.lit(list(_CRITICAL)), F.col("feature_count") - 1)
+    squared = " + ".join(f"coalesce(z{i}, 0D) * pull{i}" for i in _INDEXES)
+    blames = ", ".join(f"struct({_blame(name)}, '{name}' AS name)" for name in _FEATURES)
+    critical = F.get(F.lit(_CRITICAL), F.col("feature_count") - 1)
     return (
-        _standardised(readings, normal.stations)
+        _standardised(readings, usual)
         .withColumn("mask", F.expr(mask))
-        .withColumn("precision", once(F.expr(precision)))
-        .withColumns({f"pull{i}": pull(i) for i in indexes})
+        .withColumn("precision", once(F.expr(f"{precisions}[mask]")))
+        .withColumns({f"pull{i}": pull(i) for i in _INDEXES})
         .withColumns({"feature_count": F.bit_count("mask"), "squared": F.expr(squared)})
         .withColumn("is_anomaly", F.coalesce(F.col("squared") > critical, F.lit(False)))
         .selectExpr(
@@ -133,6 +138,6 @@ def score_readings(readings: DataFrame, normal: NormalBehaviour) -> DataFrame:
             "feature_count",
             "IF(feature_count > 0, sqrt(squared), NULL) AS anomaly_score",
             "is_anomaly",
-            f"IF(is_anomaly, greatest({surprises}).name, NULL) AS suspect",
+            f"IF(is_anomaly, greatest({blames}).name, NULL) AS suspect",
         )
     )

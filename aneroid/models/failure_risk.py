@@ -1,7 +1,5 @@
 """Predicting from a sensor's recent record whether its next first read will fail."""
 
-from datetime import datetime
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +10,7 @@ from aneroid.operators.decode import decode, of_sensors
 from aneroid.operators.health import DEVICE
 from aneroid.schemas import SENSOR_KEY
 from aneroid.sensors import STANDARD_SENSORS
+from aneroid.sources.scratch import materialize
 
 # The record is summarised over the last slot, half hour, two hours and day.
 _MEMORIES_IN_SLOTS = (1, 3, 12, 144)
@@ -27,37 +26,60 @@ def _log_odds(slots: int) -> Column:
     return F.log(failures / successes)
 
 
-def risk_cases(attempts: DataFrame) -> DataFrame:
-    """Each distinct first read, whether it ``failed``, and ``features`` from earlier slots only."""
-    cases = (
-        decode(of_sensors(attempts).where("attempt_no = 1"))
-        .selectExpr(*SENSOR_KEY, "observed_at", "NOT sane AS failed")
-        .distinct()
-        .withColumn("slot_no", clock.period_no("observed_at", clock.SLOT))
-    )
-    kinds = [
-        (F.col("sensor_ord") == ordinal).cast("double")
-        for ordinal in range(2, len(STANDARD_SENSORS) + 1)
-    ]
-    records = (
-        cases.groupBy(*DEVICE, "slot_no")
-        .agg(F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes"))
-        .select(*DEVICE, "slot_no", F.array(*map(_log_odds, _MEMORIES_IN_SLOTS), *kinds).alias("record"))
-    )
-    return cases.join(records, [*DEVICE, "slot_no"]).select(
-        *SENSOR_KEY, "observed_at", "failed", array_to_vector(F.col("record")).alias("features")
+def _features() -> list[Column]:
+    later_sensors = range(2, len(STANDARD_SENSORS) + 1)
+    kinds = [(F.col("sensor_ord") == ordinal).cast("double") for ordinal in later_sensors]
+    return [*map(_log_odds, _MEMORIES_IN_SLOTS), *kinds]
+
+
+def first_reads(attempts: DataFrame) -> DataFrame:
+    """Each distinct first read of a sensor in a cycle, and whether it ``failed``."""
+    firsts = decode(of_sensors(attempts).where("attempt_no = 1"))
+    return firsts.selectExpr(*SENSOR_KEY, "observed_at", "NOT sane AS failed").distinct()
+
+
+def _slot_no() -> Column:
+    return clock.period_no("observed_at", clock.SLOT).alias("slot_no")
+
+
+def _records(cases: DataFrame) -> DataFrame:
+    """Per sensor and slot, how its first reads went, and its ``record`` from earlier slots."""
+    slots = cases.groupBy(*DEVICE, _slot_no()).agg(
+        F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes")
     )
+    return slots.withColumn("record", F.array(*_features()))
+
 
+def train_risk_model(cases: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit a logistic regression to :func:`first_reads`.
 
-def train_risk_model(cases: DataFrame, before: datetime) -> GeneralizedLinearRegressionModel:
-    """Fit a logistic regression to the cases observed ``before`` the given instant."""
-    known = cases.where(F.col("observed_at") < F.lit(clock.as_utc(before)))
-    if known.isEmpty():
-        raise ValueError(f"no first reads were observed before {before}")
-    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-    return learner.fit(known.selectExpr("features", "double(failed) AS label"))
+    Records are rounded and counted first, so the solver's many passes see few rows. One neutral
+    case keeps the model defined when there are no others.
+    """
+    neutral = cases.sparkSession.range(1).selectExpr(
+        f"array_repeat(0D, {len(_features())}) AS record", "0.5D AS failures", "0.5D AS successes"
+    )
+    rounded = "transform(record, value -> rint(10 * value) / 10) AS record"
+    counted = (
+        _records(cases)
+        .selectExpr(rounded, "failures", "successes")
+        .unionByName(neutral)
+        .groupBy("record")
+        .agg(F.expr("sum(failures + successes) AS weight"), F.sum("failures").alias("failures"))
+        .select(
+            array_to_vector(F.col("record")).alias("features"),
+            F.expr("failures / weight AS label"),
+            "weight",
+        )
+    )
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3
+    )
+    return learner.fit(materialize(counted))
 
 
 def read_failure_risk(cases: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
-    """Each case with the probability that the model gives to its failure."""
-    return model.transform(cases).selectExpr(*SENSOR_KEY, "observed_at", "failed", "prediction AS risk")
+    """Add to each of :func:`first_reads` the ``risk`` that its sensor's record foretold."""
+    records = _records(cases).withColumn("features", array_to_vector(F.col("record")))
+    risks = model.transform(records).selectExpr(*DEVICE, "slot_no", "prediction AS risk")
+    return cases.select("*", _slot_no()).join(risks, [*DEVICE, "slot_no"]).select(*cases.columns, "risk")

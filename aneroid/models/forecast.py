@@ -74,12 +74,16 @@ def forecast_cases(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def train_forecaster(cases: DataFrame, before: datetime) -> LinearRegressionModel:
-    """Fit the model to the cases whose outcome was complete ``before`` the given instant."""
+    """Fit the model to the cases whose outcome was complete ``before`` the given instant.
+
+    One neutral case is added, so that without any others the forecast is "no change".
+    """
     outcome_known_at = clock.shifted("hour", (HORIZON_HOURS + 1) * clock.HOUR)
     known = cases.where(outcome_known_at <= F.lit(clock.as_utc(before))).dropna(subset="change")
-    if known.isEmpty():
-        raise ValueError(f"no station has {HORIZON_HOURS} hours of history before {before}")
-    return LinearRegression(labelCol="change", regParam=0.05, solver="normal").fit(known)
+    no_signs = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
+    neutral = cases.sparkSession.range(1).select(no_signs, F.lit(0.0))
+    learner = LinearRegression(labelCol="change", regParam=0.05, solver="normal")
+    return learner.fit(known.select("features", "change").union(neutral))
 
 
 def forecast_temperature(cases: DataFrame, model: LinearRegressionModel) -> DataFrame:

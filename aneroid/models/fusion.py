@@ -10,7 +10,7 @@ right when the station began, and the middle one of three drifts to be zero.
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions import clock
@@ -20,11 +20,6 @@ from aneroid.operators.agreement import MAIN, PER_DEGREE, paired_temperatures
 from aneroid.operators.skew import lookup
 from aneroid.schemas import THERMOMETERS
 
-ERROR_FIELDS = "station_id bigint, since timestamp, " + ", ".join(
-    f"{sensor.lower()} struct<bias: double, drift_per_day: double, noise: double>"
-    for sensor in THERMOMETERS
-)
-
 # In degrees: the noise of rounding to a tenth, and the noise assumed where none could be learned.
 _MIN_NOISE = 0.03
 _UNKNOWN_NOISE = 0.5
@@ -32,6 +27,9 @@ _UNKNOWN_NOISE = 0.5
 # A drift is fitted only to differences that cover this many hours.
 _MIN_DRIFT_HOURS = 24
 
+# An hour whose differences vary this many times more than usual holds a spike.
+_SPIKY = 10
+
 # Of three corrected values, one that is this many deviations from the middle one is left out.
 _OUTLYING = 5
 
@@ -39,24 +37,26 @@ _PAIRS = list(combinations(THERMOMETERS, 2))
 
 
 def _pair_fits(readings: DataFrame) -> DataFrame:
-    """Per station and pair, a line through the hourly median differences, and their variance."""
+    """Per station and pair, a line through the calm hours' differences, and their variance."""
     key = ["station_id", "sensor_a", "sensor_b"]
+    mid_hour = (clock.period_no("created_at", clock.HOUR) + 0.5) / 24
+    # Scaled so that the median over many hours, which spikes do not move, is unbiased.
+    variance = "var_samp(difference) / pow(1 - try_divide(2, 9 * (count(*) - 1)), 3)"
+    usual = F.percentile_approx("variance", 0.5).over(Window.partitionBy(*key))
     hours = (
         paired_temperatures(readings, _PAIRS)
         .withColumn("difference", F.expr("b - a") / PER_DEGREE)
-        .groupBy(*key, ((clock.period_no("created_at", clock.HOUR) + 0.5) / 24).alias("day"))
-        .agg(
-            F.median("difference").alias("difference"),
-            # Scaled so that the median over many hours, which spikes do not move, is unbiased.
-            F.expr("var_samp(difference) / pow(1 - try_divide(2, 9 * (count(*) - 1)), 3)").alias("variance"),
-        )
+        .groupBy(*key, mid_hour.alias("day"))
+        .agg(F.avg("difference").alias("difference"), F.expr(variance).alias("variance"))
+        .withColumn("usual", usual)
+        .where(f"variance IS NULL OR variance <= {_SPIKY} * greatest(usual, {_MIN_NOISE**2})")
     )
     slope = f"IF(count(*) >= {_MIN_DRIFT_HOURS}, regr_slope(difference, day), 0D)"
     fit = F.struct(
         F.avg("day").alias("day"),
         F.avg("difference").alias("level"),
         F.expr(slope).alias("slope"),
-        F.median("variance").alias("variance"),
+        F.max("usual").alias("variance"),
     )
     return hours.groupBy(*key).agg(F.min("day").alias("first_day"), fit.alias("fit"))
 

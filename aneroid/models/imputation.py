@@ -13,10 +13,6 @@ from aneroid.operators.distributions import percentiles
 from aneroid.operators.skew import lookup
 from aneroid.schemas import THERMOMETERS
 
-OFFSET_FIELDS = "station_id bigint, " + ", ".join(
-    f"{sensor.lower()} struct<offset: double, spread: double>" for sensor in SECONDARY
-)
-
 # A station with fewer comparisons than this is treated like the fleet as a whole.
 _MIN_PAIRS = 12
 

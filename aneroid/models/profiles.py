@@ -10,12 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aneroid.functions.search import constant_sql
 from aneroid.operators.register import with_local_time
 from aneroid.operators.series import plausible_temperatures
 
-CENTRE_FIELDS = "cluster_no int, station_count bigint, centre array<double>"
-
 _HOURS = 24
+_MAX_ITERATIONS = 1000
 
 
 def daily_profiles(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -32,27 +32,34 @@ def daily_profiles(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    few = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
-    if len(few) <= clusters:
-        listed = F.lit(sorted(few)).cast("array<array<double>>")
-        return profiles.withColumn("cluster_no", F.array_position(listed, F.col("profile")))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+def _k_means(profiles: DataFrame, clusters: int) -> list[list[float]]:
+    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
     # Now and then k-means leaves a cluster empty, which another start mends.
     for seed in count():
-        model = KMeans(k=clusters, seed=seed, maxIter=1000).fit(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.transform(points).withColumn("cluster_no", F.col("prediction") + 1)
+            return [centre.tolist() for centre in model.clusterCenters()]
+
 
+def learn_centres(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """The ``centre`` of each k-means cluster. Too few distinct profiles are their own centres."""
+    centres = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
+    if len(centres) > clusters:
+        centres = _k_means(profiles, clusters)
+    flattest_first = sorted(centres, key=lambda centre: (max(centre) - min(centre), centre))
+    listed = constant_sql(flattest_first, "array<array<double>>")
+    return profiles.sparkSession.sql(
+        f"SELECT pos + 1 AS cluster_no, col AS centre FROM posexplode({listed})"
+    )
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Cluster the profiles by k-means; give the members with their distances, and the centres."""
-    members = _assign(profiles, clusters).selectExpr(*profiles.columns, "int(cluster_no)")
-    centres = members.groupBy("cluster_no").agg(
-        F.count("*").alias("station_count"),
-        F.array(*[F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)]).alias("centre"),
+
+def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the ``cluster_no`` of each profile's nearest centre, and the ``distance`` to it."""
+    squares = "zip_with(profile, cluster.centre, (own, typical) -> pow(own - typical, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    offers = f"transform(clusters, cluster -> struct({distance} AS distance, cluster.cluster_no))"
+    return (
+        profiles.withColumn("clusters", centres.select(F.collect_list(F.struct("*"))).scalar())
+        .withColumn("nearest", F.expr(f"array_min({offers})"))
+        .select(*profiles.columns, "nearest.cluster_no", "nearest.distance")
     )
-    squares = F.zip_with("profile", "centre", lambda own, typical: (own - typical) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
-    located = members.join(F.broadcast(centres), "cluster_no")
-    return located.select(*members.columns, distance.alias("distance")), centres

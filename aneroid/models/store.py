@@ -1,48 +1,47 @@
 """A folder in which fitted models are kept for later use."""
 
-from functools import cached_property
+import uuid
+from collections.abc import Callable
 
-from pyspark.ml.util import MLReadable, MLWritable
-from pyspark.sql import SparkSession
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.models.fusion import ERROR_FIELDS
-from aneroid.models.imputation import OFFSET_FIELDS
-from aneroid.models.profiles import CENTRE_FIELDS
+from aneroid.sources.files import Folder
 from aneroid.sources.scratch import scratch_folder
-from aneroid.sources.table import Table
 
 
 class ModelStore:
-    """The models under ``root``: tables of per-station parameters, and MLlib models by name."""
+    """The models under ``root``. Each is trained on first use; to train anew, use a new folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self._folder = Folder(spark, root)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "ModelStore":
         """An empty store that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "models"))
 
-    @cached_property
-    def offsets(self) -> Table:
-        """The model of :mod:`aneroid.models.imputation`."""
-        return Table(self.spark, f"{self.root}/offsets", OFFSET_FIELDS)
-
-    @cached_property
-    def thermometer_errors(self) -> Table:
-        """The model of :mod:`aneroid.models.fusion`."""
-        return Table(self.spark, f"{self.root}/thermometer_errors", ERROR_FIELDS)
-
-    @cached_property
-    def cluster_centres(self) -> Table:
-        """The typical daily curves of :mod:`aneroid.models.profiles`."""
-        return Table(self.spark, f"{self.root}/cluster_centres", CENTRE_FIELDS)
-
-    def save(self, name: str, model: MLWritable) -> None:
-        """Save an MLlib model under a name that is not taken yet."""
-        model.save(f"{self.root}/{name}")
-
-    def load(self, name: str, kind: type[MLReadable]):
-        """Load the MLlib model of the given class that was saved under ``name``."""
-        return kind.load(f"{self.root}/{name}")
+    def table(self, name: str, learn: Callable[[], DataFrame]) -> DataFrame:
+        """A model that is a table of parameters, from ``learn`` unless it is saved already."""
+        path = self._saved(name) or self._save(name, learn().write.parquet)
+        return self.spark.read.parquet(path)
+
+    def model(self, name: str, kind: type[Model], train: Callable[[], Model]) -> Model:
+        """An MLlib model of the class ``kind``, from ``train`` unless it is saved already."""
+        if path := self._saved(name):
+            return kind.load(path)
+        model = train()
+        self._save(name, model.save)
+        return model
+
+    def _saved(self, name: str) -> str | None:
+        note = self._folder.last_name(f"{name}.saved")
+        return note and f"{self._folder.path}/{self._folder.read_text(note)}"
+
+    def _save(self, name: str, write: Callable[[str], None]) -> str:
+        # The note comes last, so that a half-written model is never taken for a saved one.
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        write(f"{self._folder.path}/{attempt}")
+        self._folder.publish_text(f"{name}.saved", attempt)
+        return f"{self._folder.path}/{attempt}"

@@ -6,13 +6,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.operators.rollups import chronological, finish_sums, metric_sums, time_range
+from aneroid.functions.moments import METRIC_TERMS, sums_sql
+from aneroid.operators.rollups import (
+    chronological,
+    finish_sums,
+    merge_sums,
+    metric_sums,
+    time_range,
+)
 from aneroid.operators.segments import SEGMENT, Segments
 from aneroid.operators.skew import lookup
 
 # Readings with equal times follow each other in the order of their ids.
 TIME_ORDER = ["created_at", "id"]
 
+# From this many segments per bucket on, at least half of the readings need no sorting.
+_SEGMENTS_PER_BUCKET = 4
+
 
 def with_total_count(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``total_rows``, the size of the reading's series, without sorting anything."""
@@ -27,20 +37,28 @@ def time_rank(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return Segments(readings, by, TIME_ORDER).rank(readings).drop(SEGMENT)
 
 
-def bucket_width_sql(quantiles: str, clamp: bool = False) -> str:
-    """SQL for the rows per bucket of a series of ``total_rows``."""
+def bucket_width_sql(quantiles: int | str | None, clamp: bool = False) -> str:
+    """SQL for the rows per bucket of a series of ``total_rows``; ``quantiles`` may be SQL too."""
+    quantiles = "NULL" if quantiles is None else quantiles
     width = f"total_rows div greatest(bigint({quantiles}) - 1, 1)"
     complaint = (
-        f"raise_error(concat('too few readings to downsample: ', total_rows, "
+        "raise_error(concat('too few readings to downsample: ', total_rows, "
         f"' for ', {quantiles}, ' quantiles'))"
     )
     return f"IF({width} > 0, {width}, {'1L' if clamp else complaint})"
 
 
-# The position of a bucket's lower middle row, given the columns of ``equal_count_bucket``.
-BUCKET_MIDDLE_SQL = (
-    "(greatest(bucket * width, 1) + least((bucket + 1) * width - 1, total_rows)) div 2"
-)
+def bucket_middle_sql(bucket: str, width: str) -> str:
+    """SQL for the position of a bucket's lower middle row."""
+    first = f"greatest({bucket} * {width}, 1)"
+    last = f"least(({bucket} + 1) * {width} - 1, total_rows)"
+    return f"({first} + {last}) div 2"
+
+
+def is_interior_sql(width: str) -> str:
+    """SQL for whether positions ``n`` to ``last_n`` share a bucket and miss its middle row."""
+    middle = bucket_middle_sql(f"(n div {width})", width)
+    return f"n div {width} = last_n div {width} AND {middle} NOT BETWEEN n AND last_n"
 
 
 def equal_count_bucket(ranked: DataFrame, quantiles: int | None, clamp: bool = False) -> DataFrame:
@@ -50,8 +68,8 @@ def equal_count_bucket(ranked: DataFrame, quantiles: int | None, clamp: bool = F
     their number only approximates ``quantiles``. A series too short for a width of 1 is an
     error, unless ``clamp`` gives each of its rows a bucket.
     """
-    width = bucket_width_sql("NULL" if quantiles is None else str(int(quantiles)), clamp)
-    return ranked.withColumn("width", F.expr(width)).withColumn("bucket", F.expr("n div width"))
+    width = F.expr(bucket_width_sql(quantiles, clamp))
+    return ranked.withColumn("width", width).withColumn("bucket", F.expr("n div width"))
 
 
 def _time_at(position: str) -> Column:
@@ -81,8 +99,25 @@ def downsample(
     by: Sequence[str] = (),
     clamp: bool = False,
 ) -> DataFrame:
-    """Summarise runs of equally many readings by their median time and the six statistics."""
-    ranked = time_rank(time_range(readings, start, end), by)
-    buckets = equal_count_bucket(ranked, quantiles, clamp)
-    sums = metric_sums(buckets, [*by, "bucket"], _time_at(BUCKET_MIDDLE_SQL).alias("time"))
+    """Summarise runs of equally many readings by their median time and the six statistics.
+
+    Order matters only where a bucket ends or has its middle. A large history has many more
+    segments than such places, and all the others are summed up without being shuffled.
+    """
+    readings = time_range(readings, start, end)
+    series, key = Segments(readings, by, TIME_ORDER), [*by, "bucket"]
+
+    def bucket_sums(ranked: DataFrame) -> DataFrame:
+        middle = _time_at(bucket_middle_sql("bucket", "width")).alias("time")
+        return metric_sums(equal_count_bucket(ranked, quantiles, clamp), key, middle)
+
+    if series.cut_count > _SEGMENTS_PER_BUCKET * (quantiles or 2):
+        is_interior = F.expr(is_interior_sql(bucket_width_sql(quantiles, clamp)))
+        interior = series.locate(readings, *map(F.expr, sums_sql(METRIC_TERMS))).where(is_interior)
+        parts = bucket_sums(series.rank(readings, skip=is_interior)).unionByName(
+            equal_count_bucket(interior, quantiles, clamp), allowMissingColumns=True
+        )
+        sums = merge_sums(parts, key, F.max("time").alias("time"))
+    else:
+        sums = bucket_sums(series.rank(readings))
     return chronological(finish_sums(sums, "stddev"), "bucket", by=by)

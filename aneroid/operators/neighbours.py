@@ -4,7 +4,7 @@ Stations on the very same spot form one *site*. Neighbourhood is worked out betw
 crowd of stations that share their coordinates does not multiply the work.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions import clock, geo
@@ -12,6 +12,7 @@ from aneroid.operators.coverage import reading_gaps
 from aneroid.operators.distributions import cumulative_counts, lower_median, value_at
 from aneroid.operators.graphs import balance_levels, connected_components
 from aneroid.operators.series import hourly_temperatures, plausible_temperatures
+from aneroid.operators.skew import join_many_to_many
 from aneroid.operators.spans import with_spell_start
 from aneroid.sensors import MAX_DEVIATION
 from aneroid.sources.scratch import materialize
@@ -26,46 +27,44 @@ def station_sites(stations: DataFrame) -> DataFrame:
     return stations.where(geo.is_placed()).select("station_id", site)
 
 
-def nearby_sites(stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """Every ``site`` with each ``nearby_site`` within the radius, itself included.
+def _within_reach(places: DataFrame, name: str, radius_km: float) -> DataFrame:
+    """Each ``name`` with every ``nearby`` one whose ``site`` is in reach, itself included.
 
-    Space is divided into cubes twice as wide as the radius, so a site has to look for partners
+    Space is divided into cubes twice as wide as the radius, so a place has to look for partners
     in at most eight of them.
     """
     reach = geo.chord(radius_km)
-    sites = station_sites(stations).select("site.*").distinct()
-    points = sites.select(F.struct("*").alias("site"), geo.unit_vector().alias("point"))
+    points = places.select(name, "site.*").select(name, geo.unit_vector().alias("point"))
 
-    def cube(axis: str, shift: float = 0.0):
+    def cube(axis: str, shift: float = 0.0) -> Column:
         return F.floor((F.col(f"point.{axis}") + shift) / (2 * reach))
 
     residents = points.select(
-        F.col("site").alias("nearby_site"),
+        F.col(name).alias("nearby"),
         F.col("point").alias("nearby_point"),
         *[cube(axis).alias(axis) for axis in geo.AXES],
     )
     seekers = points
     for axis in geo.AXES:
-        seekers = seekers.withColumn(
-            axis, F.explode(F.sequence(cube(axis, -reach), cube(axis, reach)))
-        )
+        reached = F.sequence(cube(axis, -reach), cube(axis, reach))
+        seekers = seekers.withColumn(axis, F.explode(reached))
     return (
-        seekers.join(residents, list(geo.AXES))
+        join_many_to_many(seekers, residents, list(geo.AXES), spread_by=name)
         .where(geo.are_within("point", "nearby_point", radius_km))
-        .select("site", "nearby_site")
+        .select(name, "nearby")
     )
 
 
+def nearby_sites(stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Every ``site`` with each ``nearby_site`` within the radius, itself included."""
+    sites = station_sites(stations).select("site").distinct()
+    return _within_reach(sites, "site", radius_km).toDF("site", "nearby_site")
+
+
 def neighbour_links(stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each pair of neighbouring stations once, as ``station_id`` and a higher ``neighbour_id``."""
-    sites = station_sites(stations)
-    return (
-        nearby_sites(stations, radius_km)
-        .join(sites, "site")
-        .join(sites.toDF("neighbour_id", "nearby_site"), "nearby_site")
-        .where("station_id < neighbour_id")
-        .select("station_id", "neighbour_id")
-    )
+    pairs = _within_reach(station_sites(stations), "station_id", radius_km)
+    return pairs.toDF("station_id", "neighbour_id").where("station_id < neighbour_id")
 
 
 def neighbour_deviation(

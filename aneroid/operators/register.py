@@ -12,10 +12,10 @@ _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 
 def _is_iana_zone(stations: DataFrame) -> Column:
-    listing = "SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')"
-    listed = stations.sparkSession.sql(listing).first()[0].strip("[]").split(", ")
-    zones = [*_UNLISTED_ZONES, *(zone for zone in listed if not zone.startswith("SystemV/"))]
-    return F.array_contains(F.split(F.lit(" ".join(zones)), " "), F.col("time_zone"))
+    java = stations.sparkSession._jvm.java
+    listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    zones = (*_UNLISTED_ZONES, *(zone for zone in listed if not zone.startswith("SystemV/")))
+    return F.expr(f"time_zone IN {zones}")
 
 
 def with_local_time(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from aneroid.operators.skew import heavy_keys, join_null_safe, key_among_sql, ke
 
 SEGMENT = "_segment"
 
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
@@ -74,29 +76,43 @@ class Segments:
             return rows
         return rows.selectExpr("*", *self.label_sql).select(*rows.columns, SEGMENT)
 
-    def rank(self, rows: DataFrame) -> DataFrame:
-        """Add ``n``, a row's position in its series from 1, and ``total_rows``, its length."""
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = self.label(rows).withColumns(
-            {
-                "n": F.row_number().over(self.window).cast("long"),
-                "total_rows": F.count("*").over(self.window.rowsBetween(*whole)),
-            }
-        )
-        if not self._cuts:
-            return ranked
+    @property
+    def cut_count(self) -> int:
+        """The number of cuts in all series together."""
+        return sum(map(len, self._cuts.values()))
+
+    def locate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per segment of a cut series, with any ``aggregates`` of its rows.
+
+        The segment holds the positions ``n`` to ``last_n`` of a series of ``total_rows``.
+        """
         along = Window.partitionBy(*self.by).orderBy(SEGMENT)
-        offsets = self._summarise(rows, F.count("*").alias("_size")).select(
-            *self.by,
-            SEGMENT,
-            (F.sum("_size").over(along) - F.col("_size")).alias("_before"),
-            F.sum("_size").over(along.rowsBetween(*whole)).alias("_length"),
+        positions = {
+            "n": F.sum("_size").over(along) - F.col("_size") + 1,
+            "last_n": F.sum("_size").over(along),
+            "total_rows": F.sum("_size").over(along.rowsBetween(*_ALL_ROWS)),
+        }
+        summaries = self._summarise(rows, F.count("*").alias("_size"), *aggregates)
+        return summaries.withColumns(positions).drop("_size")
+
+    def rank(self, rows: DataFrame, skip: Column | None = None) -> DataFrame:
+        """Add ``n``, a row's position in its series from 1, and ``total_rows``, its length.
+
+        Segments whose row of :meth:`locate` satisfies ``skip`` are left out, and so not sorted.
+        """
+        place = F.row_number().over(self.window).cast("long")
+        size = F.count("*").over(self.window.rowsBetween(*_ALL_ROWS))
+        if not self._cuts:
+            return self.label(rows).withColumns({"n": place, "total_rows": size})
+        located = self.locate(rows).select(
+            *self.by, SEGMENT, F.struct("n", "total_rows", F.lit(skip).alias("skip")).alias("_own")
         )
-        corrected = {
-            "n": F.expr("n + coalesce(_before, 0)"),
-            "total_rows": F.coalesce("_length", "total_rows"),
+        ranks = {
+            "n": place + F.expr("coalesce(_own.n - 1, 0)"),
+            "total_rows": F.coalesce("_own.total_rows", size),
         }
-        return self._attach(ranked, offsets).withColumns(corrected).drop("_before", "_length")
+        wanted = self._attach(self.label(rows), located).where("_own.skip IS NOT TRUE")
+        return wanted.withColumns(ranks).drop("_own")
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one running aggregate per keyword."""
@@ -132,7 +148,7 @@ class Segments:
         """
         if not self._cuts:
             return compute(self.label(rows), self.window)
-        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = self.window.rowsBetween(*_ALL_ROWS)
         place = F.row_number().over(self.window)
         from_edge = F.least(place, F.count("*").over(whole) - place + 1)
         measured = self.label(rows).withColumn("_from_edge", from_edge)

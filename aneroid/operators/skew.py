@@ -12,6 +12,9 @@ MIN_SHARE_SETTING = "spark.aneroid.minShareRows"
 # The most rows that a table of a few narrow columns may have to be broadcast.
 BROADCAST_ROWS = 1_000_000
 
+# The most pairs that one task should form for one key of a join.
+TASK_PAIRS = 1_000_000
+
 _SHARES_PER_PARTITION = 4
 _MAX_SHARES = 32_768
 _SAMPLES_PER_SHARE = 16
@@ -33,29 +36,30 @@ def heavy_keys(
 ) -> dict[int, list[tuple[int, ...]]]:
     """Map the hash of each heavy key to the positions that cut its rows into even shares.
 
-    A share is about a quarter of a shuffle partition, and a key is heavy if it has more rows
-    than that. ``position`` are integer SQL expressions that order a key's rows. The estimate
-    comes from a sample of at most about half a million rows, whatever the size of the input. It
-    only steers how work is spread, never a result.
+    A key is heavy if it has more rows than an average shuffle partition, and a share is about a
+    quarter of that. ``position`` are integer SQL expressions that order a key's rows. The
+    estimate comes from a sample of at most about half a million rows, whatever the size of the
+    input. It only steers how work is spread, never a result.
     """
     settings = rows.sparkSession.conf
-    total = rows.count()
+    partitions, total = int(settings.get("spark.sql.shuffle.partitions")), rows.count()
     shares = min(
-        int(settings.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION,
+        partitions * _SHARES_PER_PARTITION,
         total // int(settings.get(MIN_SHARE_SETTING, "5000")),
         _MAX_SHARES,
     )
     if shares < 2:
         return {}
     stride = min(_SAMPLES_PER_SHARE, total // shares)
-    sample = rows.selectExpr(key_hash_sql(keys), *position).sample(shares * stride / total, seed=0)
+    positions = rows.selectExpr(key_hash_sql(keys), *position)
+    sample = positions.sample(fraction=shares * stride / total, seed=0)
     sampled = defaultdict(list)
     for key_hash, *place in sorted(sample.collect()):
         sampled[key_hash].append(tuple(place))
     return {
         key_hash: places[stride - 1 : -1 : stride]
         for key_hash, places in sampled.items()
-        if len(places) > stride
+        if len(places) > stride * max(shares / partitions, 1)
     }
 
 
@@ -90,3 +94,21 @@ def lookup(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: list[str], spread_by: str, task_pairs: int = TASK_PAIRS
+) -> DataFrame:
+    """An inner join in which no task forms much more than ``task_pairs`` pairs for one key.
+
+    Spark judges skew by the size of a join's input, which says little about such an output.
+    """
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    pairs = F.expr("double(count_if(is_left)) * count_if(NOT is_left)")
+    salts = sides.groupBy(*keys).agg(F.ceil(pairs / task_pairs).alias("_salts")).where("_salts > 0")
+    salted = left.join(salts, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
+    repeated = right.join(salts, keys).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+    salted_keys = [*keys, "_salts", "_salt"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = salted.repartition(partitions, *salted_keys)
+    return spread.join(repeated.hint("merge"), salted_keys).drop("_salts", "_salt")

@@ -74,7 +74,7 @@ def upload_outcomes(responses: DataFrame) -> DataFrame:
     Any top-level ``error`` member other than null is an error, even ``false``.
     """
     body = F.col("body")
-    error_text = strict_json.members(body, ["error"], "string")["error"]
+    error_text = strict_json.members(body, "error string")["error"]
     outcome = (
         F.when(body.isNull(), "transport_error")
         .when(body == _USUAL_REPLY, "ok")
@@ -83,7 +83,7 @@ def upload_outcomes(responses: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     # Read as text, every kind of value but a string is already spelled as JSON.
-    error = strict_json.members(body, ["error"])["error"]
+    error = strict_json.members(body, "error variant")["error"]
     is_string = strict_json.string(error) == error_text
     error_json = F.when(is_string, F.to_json(error)).otherwise(error_text)
     return (

@@ -6,7 +6,7 @@ from aneroid.operators import downsample as ranking
 from aneroid.operators import shape
 from aneroid.plans.statements import READINGS, six_statistics
 from aneroid.plans.summaries import IN_RANGE
-from aneroid.sources.catalog import register_downsample
+from aneroid.sources import catalog
 from aneroid.sources.inputs import load
 
 FLEET_QUANTILES = 200
@@ -108,8 +108,7 @@ FROM {_bucketed_sql(STATION_QUANTILES, series="PARTITION BY station_id")} GROUP
 
 def sql_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL table function, and call it with both, either and neither bound."""
-    load(spark, data_dir, "readings").createOrReplaceTempView("weather")
-    register_downsample(spark, "weather")
+    catalog.expose(load(spark, data_dir, "readings"))
     return spark.sql("""
         SELECT 'range' AS call_name, *
         FROM weather_quantiles(50, TIMESTAMP '2024-03-31 00:00:00Z', TIMESTAMP '2024-04-02 00:00:00Z')

@@ -1,14 +1,13 @@
-"""Models that are trained on the tables, saved, and then applied from what was saved."""
+"""Models that are trained on the tables, saved, and applied."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aneroid.models import anomalies, failure_risk, forecast, fusion, imputation, profiles
+from aneroid.jobs import learning
+from aneroid.models import fusion
 from aneroid.models.store import ModelStore
 from aneroid.sources.inputs import load
-from aneroid.sources.scratch import materialize
 
 # Models learn from what lies before these instants, and are applied to the rest.
 READINGS_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
@@ -17,42 +16,31 @@ ATTEMPTS_CUTOFF = datetime(2024, 4, 10, tzinfo=UTC)
 
 def impute_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the main temperature from the other sensors, for when its thermometer is dead."""
-    readings, store = load(spark, data_dir, "readings"), ModelStore.in_scratch(spark)
-    is_past = F.col("created_at") < READINGS_CUTOFF
-    store.offsets.replace(imputation.learn_offsets(readings.where(is_past)))
-    return imputation.impute_temperature(readings.where(~is_past), store.offsets.read())
+    readings = load(spark, data_dir, "readings")
+    return learning.impute(ModelStore.in_scratch(spark), readings, READINGS_CUTOFF)
 
 
 def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each station's hourly temperature three hours ahead."""
-    readings, stations = load(spark, data_dir, "readings"), load(spark, data_dir, "stations")
-    cases = materialize(forecast.forecast_cases(readings, stations))
-    model = forecast.train_forecaster(cases, READINGS_CUTOFF)
-    ModelStore.in_scratch(spark).save("forecast", model)
-    return forecast.forecast_temperature(cases.where(F.col("hour") >= READINGS_CUTOFF), model)
+    tables = load(spark, data_dir, "readings"), load(spark, data_dir, "stations")
+    return learning.predict_temperature(ModelStore.in_scratch(spark), *tables, READINGS_CUTOFF)
 
 
 def read_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from a sensor's recent record whether its next first read will fail."""
-    cases = materialize(failure_risk.risk_cases(load(spark, data_dir, "attempts")))
-    model = failure_risk.train_risk_model(cases, ATTEMPTS_CUTOFF)
-    ModelStore.in_scratch(spark).save("failure_risk", model)
-    return failure_risk.read_failure_risk(cases.where(F.col("observed_at") >= ATTEMPTS_CUTOFF), model)
+    attempts = load(spark, data_dir, "attempts")
+    return learning.predict_failures(ModelStore.in_scratch(spark), attempts, ATTEMPTS_CUTOFF)
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stations by the shape of their daily temperature curve."""
-    readings, stations = load(spark, data_dir, "readings"), load(spark, data_dir, "stations")
-    curves = materialize(profiles.daily_profiles(readings, stations))
-    members, centres = profiles.cluster_profiles(curves)
-    ModelStore.in_scratch(spark).cluster_centres.replace(centres)
-    return members
+    tables = load(spark, data_dir, "readings"), load(spark, data_dir, "stations")
+    return learning.cluster_stations(ModelStore.in_scratch(spark), *tables)
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading by how unusual its five measurements are together."""
-    readings = load(spark, data_dir, "readings")
-    return anomalies.score_readings(readings, anomalies.learn_normal_behaviour(readings))
+    return learning.score_anomalies(ModelStore.in_scratch(spark), load(spark, data_dir, "readings"))
 
 
 def thermometer_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +51,4 @@ def thermometer_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the true temperature behind every reading, with its uncertainty."""
-    readings, store = load(spark, data_dir, "readings"), ModelStore.in_scratch(spark)
-    store.thermometer_errors.replace(fusion.learn_thermometer_errors(readings))
-    return fusion.fuse_temperatures(readings, store.thermometer_errors.read())
+    return learning.fuse(ModelStore.in_scratch(spark), load(spark, data_dir, "readings"))

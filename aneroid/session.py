@@ -14,6 +14,14 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Continuous jobs compile the same expressions for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The state of continuous ingestion belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -29,6 +37,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.functions import clock
 from aneroid.functions.moments import METRIC_TERMS, statistics_sql, sums_sql
-from aneroid.operators.downsample import BUCKET_MIDDLE_SQL, TIME_ORDER, bucket_width_sql
+from aneroid.operators.downsample import (
+    TIME_ORDER,
+    bucket_middle_sql,
+    bucket_width_sql,
+    is_interior_sql,
+)
 from aneroid.operators.segments import SEGMENT, Segments
 from aneroid.schemas import METRICS, READINGS
 from aneroid.sources.files import Folder
@@ -13,6 +18,17 @@ from aneroid.sources.files import Folder
 VIEWS = {"weather_daily": ("day", clock.DAY), "weather_hourly": ("hour", clock.HOUR)}
 
 _SUMS = ", ".join(sums_sql(METRIC_TERMS))
+_MERGED_SUMS = ", ".join(sums_sql({name: name for name in METRIC_TERMS}))
+
+
+def _view_sql(view: str, table: str) -> str:
+    grain, span = VIEWS[view]
+    period = clock.floor_time_sql("created_at", span)
+    return f"""
+        SELECT {grain}, {", ".join(statistics_sql())}
+        FROM (SELECT {period} AS {grain}, {_SUMS} FROM {table} GROUP BY ALL)
+        ORDER BY {grain}
+    """
 
 
 def create_views(spark: SparkSession, namespace: str, location: str) -> None:
@@ -29,17 +45,8 @@ def create_views(spark: SparkSession, namespace: str, location: str) -> None:
             f"USING parquet PARTITIONED BY (date) LOCATION {folder.path!r}"
         )
         spark.catalog.recoverPartitions(table)
-    for view, (grain, span) in VIEWS.items():
-        spark.sql(f"""
-            CREATE OR REPLACE VIEW `{namespace}`.{view} AS
-            SELECT {grain}, {", ".join(statistics_sql())}
-            FROM (
-                SELECT {clock.floor_time_sql("created_at", span)} AS {grain}, {_SUMS}
-                FROM {table}
-                GROUP BY ALL
-            )
-            ORDER BY {grain}
-        """)
+    for view in VIEWS:
+        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.{view} AS {_view_sql(view, table)}")
 
 
 def insert_readings(readings: DataFrame, namespace: str) -> None:
@@ -54,8 +61,9 @@ def register_downsample(spark: SparkSession, source: str) -> None:
     """Offer ``weather_quantiles(quantiles, start_time, end_time)`` over a table or view.
 
     The function downsamples the readings after ``start_time`` up to ``end_time``, and sees rows
-    that are appended later. It ranks them in blocks: the segments that are even for today's
-    readings, further cut by the hour so that tomorrow's spread out too.
+    that are appended later. It works on blocks: the segments that are even for today's readings,
+    further cut by slot so that tomorrow's spread out too. Only the blocks in which a bucket ends
+    or has its middle are broadcast and sorted, and there are at most two per bucket.
     """
     readings = spark.table(source)
     in_range = [
@@ -77,33 +85,58 @@ def register_downsample(spark: SparkSession, source: str) -> None:
         WITH chosen AS (
             SELECT
                 *,
-                {clock.floor_time_sql("created_at", clock.HOUR)} AS hour,
-                {", ".join(Segments(readings, [], TIME_ORDER).label_sql)},
-                {SEGMENT} AS segment
+                {clock.floor_time_sql("created_at", clock.SLOT)} AS slot,
+                {", ".join(Segments(readings, [], TIME_ORDER).label_sql)}
             FROM {source}
             WHERE {" AND ".join(in_range)}
         ),
         blocks AS (
             SELECT
-                hour AS block_hour,
-                segment AS block_segment,
-                sum(count(*)) OVER (ORDER BY hour, segment) - count(*) AS rows_before,
-                sum(count(*)) OVER () AS total_rows
-            FROM chosen
-            GROUP BY hour, segment
+                *,
+                last_n - row_count + 1 AS n,
+                {bucket_width_sql("quantiles")} AS width,
+                {is_interior_sql("width")} AS is_interior
+            FROM (
+                SELECT
+                    slot,
+                    {SEGMENT},
+                    {_SUMS},
+                    sum(count(*)) OVER (ORDER BY slot, {SEGMENT}) AS last_n,
+                    sum(count(*)) OVER () AS total_rows
+                FROM chosen
+                GROUP BY slot, {SEGMENT}
+            )
         ),
         ranked AS (
             SELECT /*+ BROADCAST(blocks) */
-                *,
-                row_number() OVER (PARTITION BY hour, segment ORDER BY created_at, id)
-                    + rows_before AS n,
-                {bucket_width_sql("quantiles")} AS width
-            FROM chosen JOIN blocks ON hour <=> block_hour AND segment <=> block_segment
+                chosen.*,
+                total_rows,
+                width,
+                blocks.n - 1 + row_number() OVER (PARTITION BY blocks.n ORDER BY created_at, id) AS n
+            FROM chosen
+            JOIN blocks ON chosen.slot = blocks.slot AND chosen.{SEGMENT} <=> blocks.{SEGMENT}
+            WHERE NOT is_interior
         ),
-        buckets AS (
-            SELECT bucket, max(IF(n = {BUCKET_MIDDLE_SQL}, created_at, NULL)) AS time, {_SUMS}
+        parts AS (
+            SELECT
+                bucket,
+                max(IF(n = {bucket_middle_sql("bucket", "width")}, created_at, NULL)) AS time,
+                {_SUMS}
             FROM (SELECT *, n div width AS bucket FROM ranked)
             GROUP BY bucket
+            UNION ALL
+            SELECT n div width, NULL, {", ".join(METRIC_TERMS)} FROM blocks WHERE is_interior
         )
-        SELECT time, {", ".join(statistics_sql("stddev"))} FROM buckets ORDER BY bucket
+        SELECT time, {", ".join(statistics_sql("stddev"))}
+        FROM (SELECT bucket, max(time) AS time, {_MERGED_SUMS} FROM parts GROUP BY bucket)
+        ORDER BY bucket
     """)
+
+
+def expose(readings: DataFrame) -> None:
+    """Offer some readings to this session's SQL: as ``weather``, both views and the function."""
+    spark = readings.sparkSession
+    readings.createOrReplaceTempView("weather")
+    for view in VIEWS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {_view_sql(view, 'weather')}")
+    register_downsample(spark, "weather")

@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from aneroid.schemas import CYCLE_KEY, INPUT_TABLES
 
 # An input below this size may be a single row group, which only one task can read.
-_ONE_SPLIT_BYTES = 64 * 2**20
+_ONE_SPLIT_BYTES = 32 * 2**20
+
+# Parsing these tables costs far more than reading them, so a small one is dealt out to all cores.
+# Dealing by cycle also takes the place of the shuffle that would follow.
+_PARSED_TABLES = {"attempts": CYCLE_KEY, "uploads": CYCLE_KEY, "spool_lines": ["line_id"]}
 
 
 def scan(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
@@ -15,10 +19,8 @@ def scan(spark: SparkSession, path: str, table: str, file_format: str = "parquet
     """
     reader = spark.read.schema(INPUT_TABLES[table]).option("mode", "FAILFAST")
     rows = reader.format(file_format).load(str(path))
-    # Decoding costs far more than reading, so a small file of attempts is dealt out to all cores.
-    # Dealing by cycle takes the place of the shuffle that would follow.
-    if table == "attempts" and _size_in_bytes(rows) < _ONE_SPLIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *CYCLE_KEY)
+    if table in _PARSED_TABLES and _size_in_bytes(rows) < _ONE_SPLIT_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *_PARSED_TABLES[table])
     return rows
 
 

@@ -7,15 +7,19 @@ from aneroid.functions import strict_json
 from aneroid.functions.evaluation import once
 from aneroid.schemas import ATTEMPT_KEY
 
-MEMBERS = [*ATTEMPT_KEY, "observed_at", "payload"]
+LINE_SCHEMA = (
+    "station_id bigint, cycle_id bigint, sensor_ord int, attempt_no int, "
+    "observed_at string, payload variant"
+)
+_REQUIRED = [*ATTEMPT_KEY, "observed_at"]
 
 # An ISO 8601 date and time with a zone. The seconds and their fraction may be left out.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
-def _instant(member: Column) -> Column:
-    text = F.regexp_extract(strict_json.string(member), _ISO_INSTANT, 0)
-    return F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00").try_cast("timestamp")
+def _instant(text: Column) -> Column:
+    with_seconds = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -25,15 +29,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text, record = F.col("line_text"), F.col("_record")
     typed = F.struct(
-        strict_json.integer(record["station_id"], "bigint").alias("station_id"),
-        strict_json.integer(record["cycle_id"], "bigint").alias("cycle_id"),
-        strict_json.integer(record["sensor_ord"], "int").alias("sensor_ord"),
-        strict_json.integer(record["attempt_no"], "int").alias("attempt_no"),
+        *[record[name].alias(name) for name in ATTEMPT_KEY],
         _instant(record["observed_at"]).alias("observed_at"),
         strict_json.string(record["payload"]).alias("payload"),
     )
-    has_required = " AND ".join(f"_typed.{name} IS NOT NULL" for name in MEMBERS if name != "payload")
-    lacks_payload = strict_json.members(text, ["payload"], "string")["payload"].isNull()
+    has_required = " AND ".join(f"_typed.{name} IS NOT NULL" for name in _REQUIRED)
+    lacks_payload = strict_json.members(text, "payload string")["payload"].isNull()
     is_valid = (
         F.expr(has_required)
         & (F.col("_typed.payload").isNotNull() | lacks_payload)
@@ -41,10 +42,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where("trim(line_text) != ''")
-        .withColumn("_record", once(strict_json.members(text, MEMBERS)))
+        .withColumn("_record", once(strict_json.members(text, LINE_SCHEMA)))
         .withColumn("_typed", once(typed))
         .withColumn("is_valid", once(is_valid))
-        .withColumns({name: F.expr(f"IF(is_valid, _typed.{name}, NULL)") for name in MEMBERS})
+        .withColumn("_typed", F.expr("IF(is_valid, _typed, NULL)"))
+        .select("*", "_typed.*")
         .withColumn("bad_line", F.expr("IF(is_valid, NULL, line_text)"))
         .drop("line_text", "_record", "_typed")
     )

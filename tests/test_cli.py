@@ -33,7 +33,9 @@ def test_batch_commands_build_and_read_a_warehouse(spark, warehouse, table, tmp_
     main(["merge-hourly", table("readings"), root, "monday"])
     main(["rollup", root, "week", "--start", "2024-01-01", "--output", str(tmp_path / "weeks")])
     main(["downsample", root, "2", "--per-station", "--output", str(tmp_path / "points")])
+    main(["sql", root, "SELECT temp_avg FROM weather_daily", "--output", str(tmp_path / "days")])
 
+    assert rows_of(spark.read.parquet(str(tmp_path / "days"))) == [(3,)]
     assert sorted_rows(warehouse.readings.read(), "id", "ds1820_temp") == [(7, 10), (8, -4), (9, 3)]
     assert (warehouse.resend.read().count(), warehouse.attempts.read().count()) == (1, 3)
     assert rows_of(hourly_summary(warehouse), "temp_avg") == [(10,)]
@@ -49,6 +51,16 @@ def test_a_stream_command_catches_up_and_ends(spark, table, tmp_path):
     assert rows_of(days, "local_date", "temp_avg") == [(at(days=-1).date(), 10)]
 
 
+def test_a_saved_model_is_applied_to_later_readings(spark, tmp_path):
+    past, later, store, output = (str(tmp_path / name) for name in ("past", "later", "store", "out"))
+    history = [reading(n, at(n), 20, am2302_temp=22) for n in range(20)]
+    frame(spark, "readings", history).write.parquet(past)
+    frame(spark, "readings", [reading(30, at(days=9), None, am2302_temp=12)]).write.parquet(later)
+    main(["model", "impute", past, store, "--cutoff", "2024-01-02"])
+    main(["model", "impute", later, store, "--cutoff", "2024-01-02", "--output", output])
+    assert rows_of(spark.read.parquet(output), "filled_temp") == [(10,)]
+
+
 def test_a_ready_made_query_is_shown(spark, table, tmp_path, capsys):
     main(["query", "metric_stats", str(tmp_path / "tables")])
     assert "|10.0" in capsys.readouterr().out

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aneroid.models import anomalies, failure_risk, forecast, fusion, imputation, profiles
+from aneroid.jobs.learning import predict_failures, score_anomalies
+from aneroid.models import forecast, fusion, imputation, profiles
 from aneroid.models.store import ModelStore
 from aneroid.plans import learning
 from aneroid.plans.decoding import DECODED
@@ -63,9 +64,9 @@ def test_forecasts_do_not_see_the_future_and_survive_saving(spark, fleet_dir, tm
     informed = forecast.forecast_cases(readings, stations).cache()
     blind = forecast.forecast_cases(readings.where(F.col("created_at") < cutoff), stations).cache()
     model = forecast.train_forecaster(informed, cutoff)
-    store.save("forecast", forecast.train_forecaster(blind, cutoff))
+    store.model("forecast", type(model), lambda: forecast.train_forecaster(blind, cutoff))
     with_future = forecast.forecast_temperature(informed.where(F.col("hour") < cutoff), model)
-    without = forecast.forecast_temperature(blind, store.load("forecast", type(model)))
+    without = forecast.forecast_temperature(blind, store.model("forecast", type(model), pytest.fail))
     assert_same_rows(rows_of(with_future.drop("actual_temp")), rows_of(without.drop("actual_temp")))
 
 
@@ -82,17 +83,16 @@ def test_risk_beats_the_base_rate(spark, fleet_dir):
     assert ((risk - failed) ** 2).mean() <= 0.9 * ((base_rate - failed) ** 2).mean()
 
 
-def test_risk_features_ignore_a_case_itself_and_what_follows(spark, fleet_dir):
+def test_risk_ignores_a_case_itself_and_what_follows(spark, fleet_dir):
     attempts = load(spark, fleet_dir, "attempts")
     is_past = F.col("observed_at") < learning.ATTEMPTS_CUTOFF
     silenced = attempts.withColumn("payload", F.when(is_past, F.col("payload")))
 
-    def first_features(attempts):
-        later = failure_risk.risk_cases(attempts).where(~is_past)
-        first = later.groupBy("station_id", "sensor_ord").agg(F.min_by("features", "observed_at"))
-        return {(row[0], row[1]): row[2] for row in first.collect()}
+    def first_risks(attempts):
+        rated = predict_failures(ModelStore.in_scratch(spark), attempts, learning.ATTEMPTS_CUTOFF)
+        return rows_of(rated.groupBy("station_id", "sensor_ord").agg(F.min_by("risk", "observed_at")))
 
-    assert first_features(silenced) == first_features(attempts)
+    assert_same_rows(first_risks(silenced), first_risks(attempts))
 
 
 def test_clusters_are_tight_and_every_station_is_in_the_nearest(spark, fleet_dir):
@@ -115,11 +115,9 @@ def test_clusters_are_tight_and_every_station_is_in_the_nearest(spark, fleet_dir
 
 def test_few_distinct_profiles_each_get_a_cluster(spark):
     curves = [(n, [float(n % 2)] * 24) for n in range(6)]
-    members, centres = profiles.cluster_profiles(
-        spark.createDataFrame(curves, "station_id long, profile array<double>")
-    )
-    assert set(rows_of(members, "cluster_no", "distance")) == {(1, 0), (2, 0)}
-    assert sorted_rows(centres, "cluster_no", "station_count") == [(1, 3), (2, 3)]
+    table = spark.createDataFrame(curves, "station_id long, profile array<double>")
+    members = profiles.assign_clusters(table, profiles.learn_centres(table))
+    assert sorted_rows(members, "cluster_no", "distance") == [(1, 0)] * 3 + [(2, 0)] * 3
 
 
 def true_temperature(number: int) -> float:
@@ -147,13 +145,15 @@ def test_anomalies_are_values_that_are_only_wrong_together(spark):
     rows[300]["bmp180_temp"] = round(true_temperature(300) + 2.5, 1)
     rows[500].update(bmp180_pressure=970, ds1820_temp=None)
     rows[600] = reading(600, at(6000))
+    rows[720]["ds1820_temp"] = 18
     readings = frame(spark, "readings", rows)
-    scores = anomalies.score_readings(readings, anomalies.learn_normal_behaviour(readings)).cache()
+    scores = score_anomalies(ModelStore.in_scratch(spark), readings).cache()
     assert scores.count() == len(rows)
     assert sorted_rows(scores.where("is_anomaly"), "id", "suspect") == [
         (36, "am2302_humidity"),
         (300, "bmp180_temp"),
         (500, "bmp180_pressure"),
+        (720, "ds1820_temp"),
     ]
     assert rows_of(scores.where("anomaly_score IS NULL"), "id") == [(600,)]
 

@@ -8,9 +8,9 @@ from aneroid.plans import cycles, downsampling, series, summaries
 
 
 @pytest.fixture
-def plan(spark, fleet_dir, capsys):
+def plan(spark, awkward_dir, capsys):
     def explain(query) -> str:
-        query(spark, fleet_dir).explain("formatted")
+        query(spark, awkward_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
