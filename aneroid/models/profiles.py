@@ -3,7 +3,7 @@
 A station in direct sun has a sharp midday peak, and so ends up in a cluster of its own kind.
 """
 
-from itertools import count
+from itertools import count, islice
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +15,7 @@ from aneroid.operators.register import with_local_time
 from aneroid.operators.series import plausible_temperatures
 
 _HOURS = 24
+_STARTS = 3
 _MAX_ITERATIONS = 1000
 
 
@@ -33,12 +34,13 @@ def daily_profiles(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, clusters: int) -> list[list[float]]:
+    """The centres of the best of several starts, not counting starts that leave a cluster empty."""
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    # Now and then k-means leaves a cluster empty, which another start mends.
-    for seed in count():
-        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return [centre.tolist() for centre in model.clusterCenters()]
+    learner = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9)
+    models = (learner.setSeed(seed).fit(points) for seed in count())
+    complete = (model for model in models if all(model.summary.clusterSizes))
+    best = min(islice(complete, _STARTS), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def learn_centres(profiles: DataFrame, clusters: int = 4) -> DataFrame:

@@ -53,28 +53,35 @@ def _readings(rng: Random) -> list[dict]:
     return [row | {"id": 3 * place - 50} for place, row in enumerate(rows)]
 
 
+def _reads(rng: Random) -> dict[int, tuple]:
+    """One sensor's measurements in one cycle, by attempt number."""
+    temperatures = [rng.choice([20, 20, 20, 30])] * 20 + _TEMPERATURES[1:]
+    return {
+        attempt_no: (
+            rng.choice(temperatures),
+            rng.choice([45.55] * 9 + [99.95, 100]),
+            rng.choice([1000.005] * 9 + [0, 700]),
+        )
+        for attempt_no in range(rng.choice([0, 1, 1, 1, 2]), rng.choice([2, 4, 8, 22]))
+    }
+
+
 def _attempts(rng: Random) -> list[dict]:
+    allowed = timedelta(minutes=20)
+    delays = [timedelta(seconds=1)] * 9 + [allowed, allowed + _TICK, -9 * allowed, 99 * allowed]
     rows = []
-    for station_id, cycle_id in sorted({(rng.choice(STATIONS), rng.randrange(90)) for _ in range(300)}):
-        begun, reliability = _near_slot(rng, 12), rng.choice([0.1, 0.8, 0.8, 1])
-        pace = rng.choice([timedelta(0), timedelta(seconds=5), timedelta(seconds=5), timedelta(hours=5)])
+    for cycle in sorted({(rng.choice(STATIONS), rng.randrange(90)) for _ in range(300)}):
+        begun = _near_slot(rng, 12) + timedelta(days=10)
+        pace = timedelta(seconds=rng.choice([0, 5, 5, 18_000]))
+        reliability = rng.choice([0.1, 0.8, 0.8, 1])
         for sensor_ord in rng.choice([(1, 2, 3)] * 4 + [(1, 2, 3, 4)] * 2 + [(0, 2, 9)]):
-            usual = rng.choice([20, 20, 20, 30])
-            for attempt_no in range(rng.choice([0, 1, 1, 1, 2]), rng.choice([2, 4, 8, 22])):
-                degrees = rng.choice([usual] * 20 + _TEMPERATURES[1:])
-                humidity, pressure = rng.choice([45.55] * 9 + [99.95, 100]), rng.choice([0, 700] + [1000.005] * 9)
-                text = payload(sensor_ord, degrees, humidity, pressure)
-                observed_at = begun + attempt_no * pace
-                late = timedelta(minutes=20)
-                delay = rng.choice([timedelta(seconds=1)] * 9 + [late, late + _TICK, -9 * late, 99 * late])
-                rows.append(
-                    dict(
-                        zip(ATTEMPT_KEY, (station_id, cycle_id, sensor_ord, attempt_no), strict=True),
-                        observed_at=observed_at,
-                        payload=text if rng.random() < reliability else rng.choice(_GARBAGE),
-                        received_at=observed_at + delay,
-                    )
-                )
+            for attempt_no, values in _reads(rng).items():
+                row = dict(zip(ATTEMPT_KEY, (*cycle, sensor_ord, attempt_no), strict=True))
+                is_legible = rng.random() < reliability
+                row["payload"] = payload(sensor_ord, *values) if is_legible else rng.choice(_GARBAGE)
+                row["observed_at"] = begun + attempt_no * pace
+                row["received_at"] = row["observed_at"] + rng.choice(delays)
+                rows.append(row)
     return rows
 
 
