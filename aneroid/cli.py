@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.jobs import compaction, ingest, learning, spool, summaries, uploads
+from aneroid.jobs import compaction, ingest, learning, repair, spool, summaries, uploads
 from aneroid.models.store import ModelStore
 from aneroid.operators.downsample import downsample
 from aneroid.operators.ingest import is_late
@@ -49,7 +49,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     """Clean again the cycles that have late reads."""
     attempts = scan(spark, args.attempts, "attempts", args.format)
     late = time_range(attempts.where(is_late()), args.received_after, time="received_at")
-    ingest.rebuild_late_dates(Warehouse(spark, args.warehouse), attempts, late, **_cleaning(args))
+    repair.rebuild_late_dates(Warehouse(spark, args.warehouse), attempts, late, **_cleaning(args))
 
 
 def _import_history(spark: SparkSession, args: Namespace) -> None:

@@ -15,16 +15,9 @@ def compact_readings(warehouse: Warehouse, dates: Collection[date] | None = None
     """Rewrite the given dates, or all, into few files and without rows that were stored twice.
 
     Of rows equal in station, time and measurements, the one with the lowest id stays. The other
-    ids are recorded first, so none goes unrecorded if the job stops.
+    ids are recorded before the rewrite takes effect, so none goes unrecorded if the job stops.
     """
     stored = warehouse.readings.read(dates)
-    origin = [name for name in stored.columns if name not in _CONTENT]
-    kept = stored.groupBy(*_CONTENT).agg(
-        F.count("*").alias("copies"), *[F.min_by(name, "id").alias(name) for name in origin]
-    )
-    content = F.struct(*_CONTENT).alias("content")
-    repeated = kept.where("copies > 1").select(content, F.col("id").alias("kept_id"))
-    # With a shuffle directly below both sides, Spark can split the partition of a much-copied row.
-    copies = stored.select("*", content).join(repeated.hint("rebalance"), "content")
-    warehouse.dropped_readings.append_new(copies.where("id != kept_id"), ["id"])
-    warehouse.readings.replace(kept, dates)
+    origin = [F.min_by(name, "id").alias(name) for name in stored.columns if name not in _CONTENT]
+    with warehouse.readings.replacing(stored.groupBy(*_CONTENT).agg(*origin), dates) as kept:
+        warehouse.dropped_readings.append_new(stored.join(kept, "id", "anti"), ["id"])

@@ -1,4 +1,4 @@
-"""Storing the readings that raw device reads give, and repairing them when reads come late."""
+"""Storing the readings that raw device reads give."""
 
 from collections.abc import Sequence
 
@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from aneroid.operators.decode import decode
 from aneroid.operators.incidents import list_incidents, quality_log
-from aneroid.operators.ingest import clean_cycles, compare_readings, to_readings
+from aneroid.operators.ingest import clean_cycles, to_readings
 from aneroid.operators.segments import Segments
-from aneroid.operators.skew import lookup
 from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
 from aneroid.sources.scratch import materialize
-from aneroid.sources.table import Table, dates_of
 from aneroid.sources.warehouse import Warehouse
 
-_OUTCOME = [*CYCLE_KEY, "outcome", *MEASUREMENTS, "rounded", "created_at"]
-_TRACE = ["reads", "tallies", "checks", "silent_sensor"]
+# What storing a cleaned cycle takes, and what listing its incidents takes on top.
+OUTCOME_COLUMNS = [*CYCLE_KEY, "outcome", *MEASUREMENTS, "rounded", "created_at"]
+TRACE_COLUMNS = ["reads", "tallies", "checks", "silent_sensor"]
 
 
 def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
@@ -49,8 +48,9 @@ def ingest_attempts(
 
     Readings are written last, so a cycle with a reading has all its side records too.
     """
-    cleaned = clean_cycles(attempts, sensors, policy).join(warehouse.issued_ids(), CYCLE_KEY, "anti")
-    cleaned = materialize(cleaned.select(*_OUTCOME, *(_TRACE if with_incidents else [])))
+    columns = OUTCOME_COLUMNS + TRACE_COLUMNS if with_incidents else OUTCOME_COLUMNS
+    cleaned = clean_cycles(attempts, sensors, policy).select(*columns)
+    cleaned = materialize(cleaned.join(warehouse.issued_ids(), CYCLE_KEY, "anti"))
     if with_incidents:
         warehouse.incidents.append_new(list_incidents(cleaned, policy), CYCLE_KEY)
     warehouse.unstored_cycles.append_new(cleaned.where("outcome != 'stored'"), CYCLE_KEY)
@@ -66,42 +66,3 @@ def log_incidents(
     """Append the incidents of the cycles that are not in the log yet, storing no readings."""
     incidents = quality_log(decode(attempts, sensors), sensors, policy)
     warehouse.incidents.append_new(incidents, CYCLE_KEY)
-
-
-def _replace_cycles(table: Table, cycles: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in the place of the given cycles, rewriting only the dates that hold one."""
-    dates = dates_of(table.read().join(cycles, CYCLE_KEY, "semi"), "created_at")
-    others = table.read(dates).join(cycles, CYCLE_KEY, "anti")
-    table.replace(others.unionByName(rows, allowMissingColumns=True), dates)
-
-
-def rebuild_late_dates(
-    warehouse: Warehouse,
-    attempts: DataFrame,
-    late: DataFrame,
-    sensors: Sequence[Sensor] = STANDARD_SENSORS,
-    policy: RetryPolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Clean the cycles of the ``late`` attempts again from all ``attempts``, late ones included.
-
-    A reading that survives keeps its id. Returns the cycles whose reading is now different, with
-    the ``old`` and ``new`` one and the kind of ``change``.
-    """
-    touched = materialize(late.select(*CYCLE_KEY).distinct())
-    their_attempts = lookup(attempts, touched, CYCLE_KEY, ["sensor_ord", "attempt_no"], "semi")
-    cleaned = materialize(clean_cycles(their_attempts, sensors, policy).select(*_OUTCOME, *_TRACE))
-
-    stored = warehouse.readings.read().join(touched, CYCLE_KEY, "semi")
-    changes = materialize(
-        compare_readings(stored, to_readings(cleaned))
-        .where("change != 'same'")
-        .join(stored.select(*CYCLE_KEY, "id"), CYCLE_KEY, "left")
-    )
-    changed = changes.where("change = 'changed'").select("id", *CYCLE_KEY, "new.*")
-    added = with_new_ids(warehouse, changes.where("change = 'added'").select(*CYCLE_KEY, "new.*"))
-
-    if warehouse.incidents.parts():
-        _replace_cycles(warehouse.incidents, touched, list_incidents(cleaned, policy))
-    _replace_cycles(warehouse.unstored_cycles, touched, cleaned.where("outcome != 'stored'"))
-    _replace_cycles(warehouse.readings, changes, changed.unionByName(added))
-    return changes.drop("id")

@@ -13,8 +13,8 @@ from aneroid.sources.warehouse import Warehouse
 def scan_spool(warehouse: Warehouse, folder: str) -> DataFrame:
     """Parse a folder of JSON Lines files, and quarantine the invalid lines of each new file."""
     parsed = materialize(parse_lines(read_lines(warehouse.spark, folder)))
-    warehouse.bad_lines.append_new(parsed.where("NOT is_valid"), ["file_name", "bad_line"])
-    return parsed.drop("file_name")
+    warehouse.bad_lines.append_new(parsed.where("NOT is_valid"), ["file_path", "bad_line"])
+    return parsed.drop("file_path")
 
 
 def store_attempts(warehouse: Warehouse, attempts: DataFrame) -> None:
@@ -32,11 +32,11 @@ def merge_spool(warehouse: Warehouse, spool_lines: DataFrame) -> None:
     warehouse.bad_lines.append_new(parsed.where("NOT is_valid"), ["line_id"])
 
     line = F.max_by(F.struct("observed_at", "payload"), "line_id").alias("line")
+    latest = parsed.where("is_valid").groupBy(*ATTEMPT_KEY).agg(line)
+    # Narrowed first, the stored attempts need no shuffle when the spool is small.
+    concerned = warehouse.attempts.read().join(latest, ATTEMPT_KEY, "semi")
     changes = materialize(
-        parsed.where("is_valid")
-        .groupBy(*ATTEMPT_KEY)
-        .agg(line)
-        .join(warehouse.attempts.read().join(parsed, ATTEMPT_KEY, "semi"), ATTEMPT_KEY, "left")
+        latest.join(concerned, ATTEMPT_KEY, "left")
         .where("observed_at IS NULL OR coalesce(line.payload, payload) IS DISTINCT FROM payload")
         .selectExpr(
             *ATTEMPT_KEY,

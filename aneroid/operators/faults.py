@@ -24,11 +24,14 @@ _VERDICTS = ("missing", "out_of_range", "stuck", "spike", "kept")
 
 def stuck_sensor_runs(readings: DataFrame, min_length: int = STUCK_LENGTH) -> DataFrame:
     """Maximal runs of at least ``min_length`` equal values, per station and measurement."""
-    measures = [F.col(name).cast(ANY_MEASUREMENT).alias(name) for name in MEASUREMENTS]
-    values = readings.unpivot(["station_id", *TIME_ORDER], measures, "measure_name", "stuck_value")
-    values = values.where("stuck_value IS NOT NULL")
-    series = Segments(values, ["station_id", "measure_name"], TIME_ORDER)
-    return series.runs(values, "stuck_value", min_length).selectExpr(
+    stations = Segments(readings, ["station_id"], TIME_ORDER)
+    kind = ANY_MEASUREMENT.simpleString()
+    measures = ", ".join(f"'{name}', CAST({name} AS {kind})" for name in MEASUREMENTS)
+    values = stations.shuffle(readings).selectExpr(
+        "*", f"stack({len(MEASUREMENTS)}, {measures}) AS (measure_name, stuck_value)"
+    )
+    series = stations.divided_by("measure_name")
+    return series.runs(values.dropna(subset="stuck_value"), "stuck_value", min_length).selectExpr(
         "station_id",
         "measure_name",
         "first.id AS first_id",

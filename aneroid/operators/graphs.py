@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions import kernels
+from aneroid.operators.skew import splittable
 from aneroid.sources.scratch import materialize
 
 # The most links, counted in both directions, that one task is asked to balance by itself.
@@ -27,8 +28,7 @@ def _unite_parents(edges: DataFrame) -> DataFrame:
 def _skip_parents(edges: DataFrame) -> DataFrame:
     """Point each node past its parent, at that parent's lowest parent."""
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    # With a shuffle directly below both sides, Spark can split the partition of a popular parent.
-    return edges.join(grandparents.hint("rebalance"), "parent", "left").selectExpr(
+    return edges.join(splittable(grandparents), "parent", "left").selectExpr(
         "node", "coalesce(lowest, parent) AS parent"
     )
 

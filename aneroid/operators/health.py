@@ -87,15 +87,17 @@ def arrival_delay_profile(attempts: DataFrame, allowed_delay: int = ALLOWED_DELA
         clock.floor_time("observed_at", clock.HOUR).alias("hour"),
         clock.elapsed("observed_at", "received_at").alias("delay"),
     )
-    ranked = Segments(delays, ["hour"], ["delay", *ATTEMPT_KEY]).rank(delays.distinct())
-    return ranked.groupBy("hour").agg(
-        F.count("*").alias("attempt_count"),
-        *_counts(early_count="delay < 0", late_count=f"delay > {allowed_delay}"),
-        *[
-            F.expr(f"max(IF(n = ({p} * total_rows + 99) div 100, delay, NULL)) AS p{p}_delay_us")
-            for p in (50, 99)
-        ],
-        F.max("delay").alias("max_delay_us"),
+    positions = {f"p{p}_delay_us": f"({p} * total_rows + 99) div 100" for p in (50, 99)}
+    holds_none = " AND ".join(f"{place} NOT BETWEEN n AND last_n" for place in positions.values())
+    picks = [f"max(IF(n = {place}, delay, NULL)) AS {name}" for name, place in positions.items()]
+    series, distinct = Segments(delays, ["hour"], ["delay", *ATTEMPT_KEY]), delays.distinct()
+    picked = series.rank(distinct, skip=F.expr(holds_none)).groupBy("hour").agg(*map(F.expr, picks))
+    counts = {"early_count": "delay < 0", "late_count": f"delay > {allowed_delay}"}
+    return (
+        distinct.groupBy("hour")
+        .agg(*_counts(attempt_count="true", **counts), F.max("delay").alias("max_delay_us"))
+        .join(picked, "hour")
+        .select("hour", "attempt_count", *counts, *positions, "max_delay_us")
     )
 
 

@@ -12,7 +12,7 @@ from aneroid.operators.coverage import reading_gaps
 from aneroid.operators.distributions import cumulative_counts, lower_median, value_at
 from aneroid.operators.graphs import balance_levels, connected_components
 from aneroid.operators.series import hourly_temperatures, plausible_temperatures
-from aneroid.operators.skew import join_many_to_many
+from aneroid.operators.skew import join_many_to_many, splittable
 from aneroid.operators.spans import with_spell_start
 from aneroid.sensors import MAX_DEVIATION
 from aneroid.sources.scratch import materialize
@@ -99,7 +99,7 @@ def neighbour_deviation(
         .where(F.col("neighbour_count") >= min_neighbours)
     )
     return (
-        hourly.join(middles, ["site", "hour"])
+        hourly.join(splittable(middles), ["site", "hour"])
         .withColumn("neighbour_temp", F.expr("IF(hour_temp > lower, lower, upper)"))
         .select("station_id", "hour", "hour_temp", "neighbour_count", "neighbour_temp")
         .withColumn("is_outlier", F.expr("abs(hour_temp - neighbour_temp)") > threshold)
@@ -158,8 +158,7 @@ def shared_outages(
     outages = labelled.groupBy("outage").agg(
         F.max("gap_end").alias("outage_end"), F.count_distinct("station_id").alias("station_count")
     )
-    # With a shuffle directly below both sides, Spark can split the partition of a vast outage.
-    return labelled.join(outages.hint("rebalance"), "outage").selectExpr(
+    return labelled.join(splittable(outages), "outage").selectExpr(
         "station_id",
         "gap_start",
         "gap_end",

@@ -9,6 +9,7 @@ Where no series is heavy, every method comes down to a plain window.
 """
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -49,7 +50,7 @@ class Segments:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
-        self.by = list(by)
+        self.by = self._cut_by = list(by)
         self.order = list(order)
         kinds = dict(rows.dtypes)
         self._position = [
@@ -62,7 +63,7 @@ class Segments:
     def label_sql(self) -> list[str]:
         """Select-list items that end in a row's segment number, which never falls along a series."""
         cuts = sorted([key, *cut] for key, cuts in self._cuts.items() for cut in cuts)
-        place = f"array({', '.join([key_hash_sql(self.by), *self._position])})"
+        place = f"array({', '.join([key_hash_sql(self._cut_by), *self._position])})"
         return bisection_sql(place, cuts, "array<bigint>", SEGMENT)
 
     @property
@@ -76,6 +77,16 @@ class Segments:
             return rows
         return rows.selectExpr("*", *self.label_sql).select(*rows.columns, SEGMENT)
 
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Bring each segment's rows together now, before further steps make them wider."""
+        return self.label(rows).repartition(*self._cut_by, SEGMENT)
+
+    def divided_by(self, column: str) -> "Segments":
+        """The same cuts for finer series, one per value of ``column`` within each of these."""
+        finer = copy(self)
+        finer.by = [*self.by, column]
+        return finer
+
     @property
     def cut_count(self) -> int:
         """The number of cuts in all series together."""
@@ -132,7 +143,7 @@ class Segments:
             carried[carry] = spec.aggregate(F.col(carry)).over(frame(spec, self.by, [SEGMENT], -1))
             combined[name] = _COMBINE[spec.aggregate](F.col(carry), F.col(name))
 
-        local = self.label(rows).withColumns(within)
+        local = self.shuffle(rows).withColumns(within)
         if not self._cuts:
             return local
         carries = self._summarise(rows, *totals).withColumns(carried)
@@ -222,7 +233,7 @@ class Segments:
 
     @property
     def _is_cut(self) -> Column:
-        return F.expr(key_among_sql(self.by, self._cuts))
+        return F.expr(key_among_sql(self._cut_by, self._cuts))
 
     def _summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         return self.label(rows.where(self._is_cut)).groupBy(*self.by, SEGMENT).agg(*aggregates)

@@ -15,11 +15,13 @@ VALUE_SKETCH_FIELDS = "day timestamp, metric string, value_count bigint, sketch
 ACTIVITY_SKETCH_FIELDS = "hour timestamp, stations binary, cycles binary"
 
 # Sketch sizes, with the errors that they lead to.
-_CUT_ACCURACY = 2_000  # a cut is off by at most 0.05 % of the rows
+_CUT_ERROR = 0.0005  # a cut is off by at most 0.05 % of the rows
 _KLL_SIZE = 4_096  # a quantile is off by about 0.07 % of the values
 _HLL_BITS = 15  # a distinct count is off by about 0.6 %
 _TRACKED_PAYLOADS = 1_500  # a payload's count is off by at most 0.18 % of the total
 
+_SHARDS = 256
+
 
 def _periods(time: str, grains: Sequence[str]) -> Column:
     """One row per grain, with the ``period_start`` that holds ``time``."""
@@ -30,8 +32,8 @@ def _periods(time: str, grains: Sequence[str]) -> Column:
 def approx_downsample(readings: DataFrame, buckets: int = 100) -> DataFrame:
     """Exact statistics over time buckets of nearly equal size, in two scans and without a sort."""
     shares = [number / buckets for number in range(1, buckets + 1)]
-    estimate = F.percentile_approx(F.unix_micros("created_at"), shares, _CUT_ACCURACY)
-    ends = readings.select(estimate).first()[0] or []
+    times = readings.select(F.unix_micros("created_at").alias("micros"))
+    ends = [int(end) for end in times.approxQuantile("micros", shares, _CUT_ERROR)]
     search = bisection_sql("unix_micros(created_at)", ends[:-1], "bigint", "index")
     placed = readings.selectExpr("*", *search).withColumn("bucket", F.col("index") + 1)
     spine = readings.sparkSession.range(1).select(
@@ -45,12 +47,25 @@ def approx_downsample(readings: DataFrame, buckets: int = 100) -> DataFrame:
     )
 
 
+def _shard() -> Column:
+    """Every task yields a sketch per period. Merging them by shard first spares one task the lot."""
+    return (F.spark_partition_id() % _SHARDS).alias("shard")
+
+
+def _merge_value_sketches(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    return sketches.groupBy(*by).agg(
+        F.sum("value_count").alias("value_count"),
+        F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+    )
+
+
 def value_sketches(readings: DataFrame) -> DataFrame:
     """A quantile sketch of each metric per UTC day, stations pooled."""
     day = clock.floor_time("created_at", clock.DAY).alias("day")
     sketch = F.kll_sketch_agg_double(F.col("value").cast("double"), _KLL_SIZE)
-    days = metric_values(readings, [day]).groupBy("day", "metric")
-    return days.agg(F.count("*").alias("value_count"), sketch.alias("sketch"))
+    shards = metric_values(readings, [day, _shard()]).groupBy("day", "metric", "shard")
+    partial = shards.agg(F.count("*").alias("value_count"), sketch.alias("sketch"))
+    return _merge_value_sketches(partial, ["day", "metric"])
 
 
 def estimate_quantiles(
@@ -60,14 +75,7 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Percentiles of each metric per period, from :func:`value_sketches` alone."""
     key = ["grain", "period_start", "metric"]
-    merged = (
-        sketches.select("*", _periods("day", grains))
-        .groupBy(*key)
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
-        )
-    )
+    merged = _merge_value_sketches(sketches.select("*", _periods("day", grains)), key)
     estimates = [
         F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent:02d}")
         for percent in percents
@@ -75,23 +83,28 @@ def estimate_quantiles(
     return merged.select(*key, "value_count", *estimates)
 
 
+def _merge_activity_sketches(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    unions = [F.hll_union_agg(name).alias(name) for name in ("stations", "cycles")]
+    return sketches.groupBy(*by).agg(*unions)
+
+
 def activity_sketches(attempts: DataFrame) -> DataFrame:
     """Sketches of the distinct stations and cycles per UTC hour."""
-    return attempts.groupBy(clock.floor_time("observed_at", clock.HOUR).alias("hour")).agg(
+    hour = clock.floor_time("observed_at", clock.HOUR).alias("hour")
+    partial = attempts.groupBy(hour, _shard()).agg(
         F.hll_sketch_agg("station_id", _HLL_BITS).alias("stations"),
         F.hll_sketch_agg(F.xxhash64(*CYCLE_KEY), _HLL_BITS).alias("cycles"),
     )
+    return _merge_activity_sketches(partial, ["hour"])
 
 
 def estimate_activity(sketches: DataFrame, grains: Sequence[str] = ("hour", "day")) -> DataFrame:
-    """The number of active stations and cycles per period, from :func:`activity_sketches` alone."""
-    return (
-        sketches.select("*", _periods("hour", grains))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("station_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("cycles")).alias("cycle_count"),
-        )
+    """The active stations and cycles per period, from :func:`activity_sketches` alone."""
+    key = ["grain", "period_start"]
+    return _merge_activity_sketches(sketches.select("*", _periods("hour", grains)), key).select(
+        *key,
+        F.hll_sketch_estimate("stations").alias("station_count"),
+        F.hll_sketch_estimate("cycles").alias("cycle_count"),
     )
 
 

@@ -63,6 +63,15 @@ def heavy_keys(
     }
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys whose other side may be skewed.
+
+    Spark splits a skewed partition of a join only if both sides come straight from a shuffle,
+    and an aggregate that is already partitioned by the keys would not be shuffled again.
+    """
+    return aggregated.hint("rebalance")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

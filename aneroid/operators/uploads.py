@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aneroid.functions import clock, forms, strict_json
 from aneroid.functions.evaluation import once
 from aneroid.operators.asof import Timed, asof_join
+from aneroid.operators.skew import splittable
 from aneroid.operators.spans import with_spell_start
 from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
 
@@ -65,7 +66,7 @@ def stored_stamps(readings: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     first, last = (uploads.select(pick("received_at")).scalar() for pick in (F.min, F.max))
     covered = readings.where(F.col("created_at").between(first, last))
-    return covered.select("station_id", F.col("created_at").alias("received_at")).distinct()
+    return splittable(covered.selectExpr("station_id", "created_at AS received_at").distinct())
 
 
 def upload_outcomes(responses: DataFrame) -> DataFrame:

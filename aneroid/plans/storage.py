@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.jobs import compaction, ingest, spool, summaries
+from aneroid.jobs import compaction, ingest, repair, spool, summaries
 from aneroid.operators.ingest import compare_readings, is_late
 from aneroid.operators.rollups import canonical_metrics, chronological
 from aneroid.plans.cycles import INGEST_SQL, ingested_sql
@@ -68,7 +68,7 @@ def rebuild_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = load(spark, data_dir, "attempts")
     ingest.ingest_attempts(warehouse, attempts.where(~is_late()))
     before = warehouse.readings.read()
-    ingest.rebuild_late_dates(warehouse, attempts, attempts.where(is_late()))
+    repair.rebuild_late_dates(warehouse, attempts, attempts.where(is_late()))
     return compare_readings(before, warehouse.readings.read()).selectExpr(
         *CYCLE_KEY, "change AS repair", "new.*", "old.created_at AS old_created_at"
     )

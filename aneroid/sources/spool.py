@@ -53,9 +53,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line_text`` and ``file_name`` of every line in a folder. Only line feeds end lines."""
+    """The ``line_text`` and ``file_path`` of every line in a folder. Only line feeds end lines."""
     lines = spark.read.text(str(folder), lineSep="\n")
-    return lines.selectExpr("_metadata.file_name", "value AS line_text")
+    return lines.selectExpr("_metadata.file_path", "value AS line_text")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

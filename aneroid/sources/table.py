@@ -9,7 +9,8 @@ and a reader is never disturbed by a writer. Nothing is ever deleted or overwrit
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,17 +52,14 @@ class Table:
         """The writes that currently make up each date."""
         return self._parts_at(self._version())
 
+    def exists(self) -> bool:
+        """Whether the table has been written to, even if only with no rows."""
+        return self._version() is not None
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all. Later writes do not change the result."""
-        folders = [
-            f"{self.path}/write={write}/date={day}"
-            for day, writes in self.parts().items()
-            if dates is None or day in dates
-            for write in writes
-        ]
-        if not folders:
-            return self._conform(self.spark.range(0).drop("id").limit(0))
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        parts = self.parts()
+        return self._scan({day: parts[day] for day in parts if dates is None or day in dates})
 
     def dates_between(self, start: datetime | None, end: datetime | None) -> set[date]:
         """The stored dates that a time range touches. A missing bound is open."""
@@ -77,7 +75,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None, rebalance: bool = True) -> None:
         """Add rows. Pass ``rebalance=False`` if they are already partitioned by time."""
-        self._write(rows, (), label, rebalance)
+        if not (label and self.has_applied(label)):
+            self._publish(self._version(), self._write_files(rows, rebalance), (), label)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], within_dates: bool = False) -> None:
         """Add the rows whose ``key`` is not stored yet.
@@ -91,7 +90,15 @@ class Table:
         self, rows: DataFrame, dates: Collection[date] | None = None, label: str | None = None
     ) -> None:
         """Put ``rows`` in the place of the given dates, or of the whole table."""
-        self._write(rows, self.parts() if dates is None else dates, label, rebalance=True)
+        if not (label and self.has_applied(label)):
+            self._publish(self._version(), self._write_files(rows), dates, label)
+
+    @contextmanager
+    def replacing(self, rows: DataFrame, dates: Collection[date] | None) -> Iterator[DataFrame]:
+        """Like :meth:`replace`, but lends out the written rows and takes effect afterwards."""
+        version, written = self._version(), self._write_files(rows)
+        yield self._scan(written)
+        self._publish(version, written, dates)
 
     def replace_from(self, rows: DataFrame, start: datetime) -> None:
         """Put the ``rows`` dated ``start`` or later in the place of the stored ones."""
@@ -131,15 +138,15 @@ class Table:
             ]
         )
 
-    def _write(
-        self, rows: DataFrame, replaced: Collection[date], label: str | None, rebalance: bool
-    ) -> None:
-        if label is not None and self.has_applied(label):
-            return
-        version = self._version()
+    def _scan(self, parts: dict[date, list[str]]) -> DataFrame:
+        folders = [f"{self.path}/write={write}/date={day}" for day in parts for write in parts[day]]
+        if not folders:
+            return self._conform(self.spark.range(0).drop("id").limit(0))
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write_files(self, rows: DataFrame, rebalance: bool = True) -> dict[date, list[str]]:
         write = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/write={write}")
-
         rows = self._conform(rows)
         own_date = [_date_of(rows, self.dated_by)] if self.dated_by else []
         dated = rows.withColumn("date", F.coalesce(*own_date, F.lit(UNDATED)))
@@ -149,19 +156,24 @@ class Table:
         if self.dated_by:
             dated = dated.sortWithinPartitions("date", self.dated_by)
         dated.write.partitionBy("date").parquet(folder.path)
-
-        parts = {
-            str(day): writes
-            for day, writes in self._parts_at(version).items()
-            if day not in replaced
-        }
-        for name in folder.names("date=*"):
-            parts.setdefault(str(date.fromisoformat(name.removeprefix("date="))), []).append(write)
+        written = [name.removeprefix("date=") for name in folder.names("date=*")]
+        return {date.fromisoformat(day): [write] for day in written}
+
+    def _publish(
+        self,
+        version: str | None,
+        added: dict[date, list[str]],
+        replaced: Collection[date] | None,
+        label: str | None = None,
+    ) -> None:
         if self._version() != version:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
+        before = {} if replaced is None else self._parts_at(version)
+        kept = {day: writes for day, writes in before.items() if day not in replaced}
+        parts = {str(day): kept.get(day, []) + added.get(day, []) for day in sorted(kept | added)}
         number = int(version.split(".")[0]) + 1 if version else 1
         name = ".".join(filter(None, [f"{number:012d}", label, "json"]))
-        self._versions.publish_text(name, json.dumps(parts, sort_keys=True))
+        self._versions.publish_text(name, json.dumps(parts))
 
 
 class MergeTable:

@@ -76,7 +76,7 @@ class Warehouse:
     @cached_property
     def bad_lines(self) -> Table:
         """Spooled lines that are no valid attempts, with what is known of their origin."""
-        schema = "line_id bigint, file_id bigint, line_no int, file_name string, bad_line string"
+        schema = "line_id bigint, file_id bigint, line_no int, file_path string, bad_line string"
         return self._table("bad_lines", schema)
 
     @cached_property

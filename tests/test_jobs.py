@@ -10,7 +10,7 @@ from unittest.mock import patch
 
 import pytest
 
-from aneroid.jobs import compaction, ingest, spool, summaries, uploads
+from aneroid.jobs import compaction, ingest, repair, spool, summaries, uploads
 from aneroid.operators.rollups import finish_sums, station_sums
 from aneroid.sources.files import Folder
 from aneroid.sources.inputs import scan
@@ -119,7 +119,7 @@ def test_late_reads_add_change_move_and_remove_readings(spark, warehouse):
     summaries.attempts_to_daily(warehouse, frame(spark, "attempts", on_time))
     untouched = warehouse.readings.parts()[date(2024, 1, 1)]
     tables = frame(spark, "attempts", on_time + late), frame(spark, "attempts", late)
-    stopping_at_every_write(lambda: ingest.rebuild_late_dates(warehouse, *tables))
+    stopping_at_every_write(lambda: repair.rebuild_late_dates(warehouse, *tables))
 
     readings = sorted_rows(warehouse.readings.read(), "id", "cycle_id", "ds1820_temp", "created_at")
     assert [(*row[:3], row[3].day) for row in readings] == [
@@ -132,6 +132,8 @@ def test_late_reads_add_change_move_and_remove_readings(spark, warehouse):
     assert rows_of(warehouse.unstored_cycles.read(), "cycle_id", "outcome") == [(3, "rejected")]
     incidents = sorted_rows(warehouse.incidents.read(), "cycle_id", "incident")
     assert incidents == [(2, "high_deviation"), (3, "high_deviation")]
+    summary = sorted_rows(warehouse.daily_summary.read(), "day", "temp_avg")
+    assert summary == [(day[0], 20), (day[1], 21), (day[3], 20), (day[5], 20)]
 
 
 def test_a_range_read_leaves_other_dates_unread(spark, warehouse):
@@ -195,5 +197,5 @@ def test_scanning_a_spool_quarantines_bad_lines_unchanged(warehouse, tmp_path):
     (folder / "station.jsonl").write_bytes(f"{line(1, 'ü')}\r\n\n  \nhalf\ra line\n".encode())
     for _ in range(2):
         assert sorted_rows(spool.scan_spool(warehouse, folder), "payload") == [(None,), ("ü",)]
-    quarantined = rows_of(warehouse.bad_lines.read(), "file_name", "bad_line")
-    assert quarantined == [("station.jsonl", "half\ra line")]
+    quarantined = rows_of(warehouse.bad_lines.read(), "file_path", "bad_line")
+    assert quarantined == [(f"file:{folder}/station.jsonl", "half\ra line")]
