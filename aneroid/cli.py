@@ -133,7 +133,8 @@ def _add_cleaning_options(parser: ArgumentParser) -> None:
     parser.add_argument("--signed", action="store_true", help="decode temperatures below zero")
     for field in fields(RetryPolicy):
         option = f"--{field.name.replace('_', '-')}"
-        parser.add_argument(option, type=field.type, default=field.default, help="default %(default)s")
+        hint = f"of the retry policy; {field.default} by default"
+        parser.add_argument(option, type=field.type, default=field.default, help=hint)
 
 
 def _add_stream_jobs(parser: ArgumentParser) -> None:
@@ -215,7 +216,7 @@ def build_parser() -> ArgumentParser:
         return command
 
     cleaning = add("ingest", _ingest, "attempts", "warehouse")
-    cleaning.add_argument("--summarise", action="store_true", help="also log incidents and sum up days")
+    cleaning.add_argument("--summarise", action="store_true", help="log incidents, sum up days")
     repairing = add("repair", _repair, "attempts", "warehouse")
     repairing.add_argument("--received-after", type=datetime.fromisoformat)
     for command in (cleaning, repairing):
@@ -228,7 +229,8 @@ def build_parser() -> ArgumentParser:
     add("scan-spool", _scan_spool, "folder", "warehouse", result=True)
     add("merge-spool", _merge_spool, "attempts", "spool_lines", "warehouse")
     add("merge-hourly", _merge_hourly, "readings", "warehouse", "load_name")
-    add("compact", _compact, "warehouse").add_argument("--dates", nargs="+", type=date.fromisoformat)
+    compacting = add("compact", _compact, "warehouse")
+    compacting.add_argument("--dates", nargs="+", type=date.fromisoformat)
 
     periods = add("rollup", _rollup, "warehouse", result=True)
     periods.add_argument("grain", choices=GRAINS)
@@ -237,9 +239,11 @@ def build_parser() -> ArgumentParser:
     points.add_argument("quantiles", type=int)
     points.add_argument("--clamp", action="store_true", help="accept series with too few readings")
     for command in (periods, points):
-        command.add_argument("--start", type=datetime.fromisoformat, help="excluded; UTC by default")
-        command.add_argument("--end", type=datetime.fromisoformat, help="included; UTC by default")
-        command.add_argument("--per-station", dest="by", action="store_const", const=["station_id"], default=[])
+        command.add_argument("--start", type=datetime.fromisoformat, help="excluded")
+        command.add_argument("--end", type=datetime.fromisoformat, help="included")
+        command.add_argument(
+            "--per-station", dest="by", action="store_const", const=["station_id"], default=[]
+        )
 
     command = add("query", _query, result=True)
     command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.jobs.ingest import with_new_ids
-from aneroid.operators.uploads import conform_readings, first_accepted, resend_backlog, stored_stamps
+from aneroid.operators.uploads import (
+    conform_readings,
+    first_accepted,
+    resend_backlog,
+    stored_stamps,
+)
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sources.scratch import materialize
 from aneroid.sources.warehouse import Warehouse
@@ -18,7 +23,8 @@ def append_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     """
     refused_body = F.expr("IF(status = 'ok', NULL, body)")
     conformed = materialize(conform_readings(uploads).withColumn("body", refused_body))
-    warehouse.refused_uploads.append_new(conformed.where("status != 'ok'").distinct(), ["upload_id"])
+    refused = conformed.where("status != 'ok'").distinct()
+    warehouse.refused_uploads.append_new(refused, ["upload_id"])
 
     issued = warehouse.issued_ids()
     accepted = first_accepted(conformed).join(issued, CYCLE_KEY, "anti")

@@ -47,7 +47,7 @@ _MIN_EIGENVALUE = 0.02
 
 
 def learn_usual_values(readings: DataFrame) -> DataFrame:
-    """Per station, each feature's ``centre`` and ``spread``, which faults among them do not sway."""
+    """Per station, each feature's ``centre`` and ``spread``, which a few faults do not sway."""
     features = [F.expr(f"double({feature})").alias(name) for name, feature in _FEATURES.items()]
     values = readings.unpivot("station_id", features, "feature", "value").dropna()
     one_sigma = {"low": 16, "centre": 50, "high": 84}

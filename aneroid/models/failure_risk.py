@@ -82,4 +82,5 @@ def read_failure_risk(cases: DataFrame, model: GeneralizedLinearRegressionModel)
     """Add to each of :func:`first_reads` the ``risk`` that its sensor's record foretold."""
     records = _records(cases).withColumn("features", array_to_vector(F.col("record")))
     risks = model.transform(records).selectExpr(*DEVICE, "slot_no", "prediction AS risk")
-    return cases.select("*", _slot_no()).join(risks, [*DEVICE, "slot_no"]).select(*cases.columns, "risk")
+    rated = cases.select("*", _slot_no()).join(risks, [*DEVICE, "slot_no"])
+    return rated.select(*cases.columns, "risk")

@@ -88,6 +88,5 @@ def train_forecaster(cases: DataFrame, before: datetime) -> LinearRegressionMode
 
 def forecast_temperature(cases: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """Each case's current, actual and forecast temperature."""
-    return model.transform(cases).selectExpr(
-        "station_id", "hour", "current_temp", "actual_temp", "current_temp + prediction AS forecast_temp"
-    )
+    forecasts = model.transform(cases).selectExpr("*", "current_temp + prediction AS forecast_temp")
+    return forecasts.select("station_id", "hour", "current_temp", "actual_temp", "forecast_temp")

@@ -118,18 +118,19 @@ def fuse_temperatures(readings: DataFrame, errors: DataFrame) -> DataFrame:
         error = F.col(sensor.lower())
         offset = F.coalesce(error["bias"] + error["drift_per_day"] * days, F.lit(0.0))
         variance = F.coalesce(error["noise"], F.lit(_UNKNOWN_NOISE)) ** 2
-        value = F.struct((F.col(THERMOMETERS[sensor]) - offset).alias("temp"), variance.alias("variance"))
-        return F.when(TEMPERATURE.holds(THERMOMETERS[sensor]), value)
+        temp = TEMPERATURE.usable(THERMOMETERS[sensor]) - offset
+        return F.when(temp.isNotNull(), F.struct(temp.alias("temp"), variance.alias("variance")))
 
     def total(term: str) -> str:
         return f"aggregate(used, 0D, (total, value) -> total + ({term}) / value.variance)"
 
-    agreeing = f"""filter(values, value -> size(values) < 3 OR
-        pow(value.temp - values[1].temp, 2) <= {_OUTLYING**2} * (value.variance + values[1].variance))"""
+    ascending = F.sort_array(F.array_compact(F.array(*map(corrected, THERMOMETERS))))
+    deviations = "abs(value.temp - values[1].temp) / sqrt(value.variance + values[1].variance)"
+    agreeing = f"filter(values, value -> size(values) < 3 OR {deviations} <= {_OUTLYING})"
     excess = f"try_divide({total('pow(value.temp - fused_temp, 2)')}, size(used) - 1)"
     return (
         lookup(readings, errors, ["station_id"], spread_by=["id"])
-        .withColumn("values", once(F.sort_array(F.array_compact(F.array(*map(corrected, THERMOMETERS))))))
+        .withColumn("values", once(ascending))
         .withColumn("used", once(F.expr(agreeing)))
         .withColumn("precision", F.expr(f"nullif({total('1')}, 0D)"))
         .withColumn("fused_temp", F.expr(f"{total('value.temp')} / precision"))

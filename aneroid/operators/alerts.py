@@ -16,11 +16,14 @@ from aneroid.sensors import MAX_DEVIATION
 from aneroid.sources.scratch import materialize
 
 ALERT_FIELDS = (
-    "station_id bigint, opened_id bigint, opened_at timestamp, closed_id bigint, closed_at timestamp"
+    "station_id bigint, opened_id bigint, opened_at timestamp, "
+    "closed_id bigint, closed_at timestamp"
 )
 
 # Per station: its last readings that counted, and the one that ``opened`` its current alert.
-MEMORY_FIELDS = "station_id bigint, id bigint, created_at timestamp, deviates boolean, opened boolean"
+MEMORY_FIELDS = (
+    "station_id bigint, id bigint, created_at timestamp, deviates boolean, opened boolean"
+)
 
 # This many readings in a row open or close an alert.
 STREAK = 3

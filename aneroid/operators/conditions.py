@@ -7,7 +7,8 @@ from aneroid.functions.limits import METRIC_RANGES
 from aneroid.schemas import MEASUREMENTS, METRICS
 
 LATEST_FIELDS = "station_id bigint, last_seen_at timestamp, " + ", ".join(
-    f"{metric} struct<created_at: timestamp, id: bigint, value: {MEASUREMENTS[column].simpleString()}>"
+    f"{metric} struct<created_at: timestamp, id: bigint, "
+    f"value: {MEASUREMENTS[column].simpleString()}>"
     for metric, column in METRICS.items()
 )
 

@@ -108,7 +108,6 @@ def rollup_daily_cleaned(readings: DataFrame) -> DataFrame:
         classify_temperatures(readings)
         .groupBy("station_id", clock.floor_time("created_at", clock.DAY).alias("day"))
         .agg(*map(F.expr, sums_sql(counts | kept.terms)))
-        .selectExpr(
-            "station_id", "day", *counts, f"{kept.mean} AS temp_avg", f"{kept.deviation} AS temp_dev"
-        )
+        .withColumns({"temp_avg": F.expr(kept.mean), "temp_dev": F.expr(kept.deviation)})
+        .drop(*kept.terms)
     )

@@ -116,5 +116,6 @@ def add_failure_counts(counts: DataFrame, period: str = "slot") -> DataFrame:
 def failure_alerts(counts: DataFrame, slots: int = ALERT_SLOTS, min_attempts: int = 6) -> DataFrame:
     """The periods of ``slots`` consecutive slots in which most of a sensor's reads failed."""
     starts = F.array(*[clock.shifted("slot", -back * clock.SLOT) for back in range(slots)])
-    periods = add_failure_counts(counts.withColumn("period_start", F.explode(starts)), "period_start")
+    shares = counts.withColumn("period_start", F.explode(starts))
+    periods = add_failure_counts(shares, "period_start")
     return periods.where(f"attempt_count >= {min_attempts} AND 2 * failed_count > attempt_count")

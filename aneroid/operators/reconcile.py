@@ -7,7 +7,7 @@ its final values, its cost and its incidents are all read off that list.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -18,17 +18,64 @@ from aneroid.operators.cycles import gather_cycles, held_read, used_after_select
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor, result_columns
 
+# The only entry of an aborted cycle, in which the sensors after the silent one were never read.
+_CUT_SHORT = """struct(
+    transform(_used, (count, place) -> IF(place < silent_sensor, count, 0)) AS used,
+    double(NULL) AS median,
+    int(NULL) AS outlier
+)"""
 
-def _check(used: Column, temperatures: Column, sensor_count: int, threshold: Column) -> Column:
-    """Compare the temperatures held after ``used`` attempts. ``outlier`` is null if all agree."""
-    zero = F.lit(0.0)
-    median = F.coalesce(F.sort_array(temperatures)[(sensor_count - 1) // 2], zero)
-    outliers = [
-        F.when(F.abs(F.coalesce(temperatures[place], zero) - median) > threshold, place + 1)
-        for place in range(sensor_count)
-    ]
-    outlier = F.coalesce(*outliers)
-    return F.struct(used.alias("used"), median.alias("median"), outlier.alias("outlier"))
+
+@dataclass(frozen=True)
+class _Checks:
+    """Expressions for the checks of a gathered cycle. ``used`` is an array with one per sensor."""
+
+    tallies: list[Column]
+    tries: Column
+    threshold: Column
+    per_pass: int
+
+    def silent_sensor(self) -> Column:
+        return _first([held_read(tally, self.tries).isNull() for tally in self.tallies])
+
+    def first_used(self) -> Column:
+        none = F.lit(0)
+        return F.array([used_after_selection(tally, none, self.tries) for tally in self.tallies])
+
+    def temperatures(self, used: Column) -> Column:
+        held = [held_read(tally, used[place]) for place, tally in enumerate(self.tallies)]
+        return F.array([read["temperature"] for read in held])
+
+    def compare(self, used: Column, temperatures: Column) -> Column:
+        count, zero = len(self.tallies), F.lit(0.0)
+        median = F.coalesce(F.sort_array(temperatures)[(count - 1) // 2], zero)
+        values = [F.coalesce(temperatures[place], zero) for place in range(count)]
+        outlier = _first([F.abs(value - median) > self.threshold for value in values])
+        return F.struct(used.alias("used"), median.alias("median"), outlier.alias("outlier"))
+
+    def extend(self, checks: Column, check_no: Column) -> Column:
+        """One step of the fold: select the last outlier again, or all sensors in a new pass."""
+        last = F.get(checks, check_no - 1)
+        outlier, starts_pass = last["outlier"], check_no % self.per_pass == 0
+
+        def advanced(place: int) -> Column:
+            tries = F.when(starts_pass | (outlier == place + 1), self.tries).otherwise(0)
+            return used_after_selection(self.tallies[place], last["used"][place], tries)
+
+        def check(used: Column) -> Column:
+            return bind(self.temperatures(used), lambda held: self.compare(used, held))
+
+        following = bind(F.array([advanced(place) for place in range(len(self.tallies))]), check)
+        return F.when(outlier.isNull(), checks).otherwise(F.concat(checks, F.array(following)))
+
+
+def _first(conditions: list[Column]) -> Column:
+    """The ``sensor_ord`` of the first sensor whose condition holds, or null."""
+    return F.coalesce(*[F.when(holds, ordinal) for ordinal, holds in enumerate(conditions, 1)])
+
+
+def _tallies(sensor_count: int) -> list[Column]:
+    return [F.expr(f"tallies[{place}]") for place in range(sensor_count)]
 
 
 def trace_cycles(
@@ -42,53 +89,26 @@ def trace_cycles(
 
     ``silent_sensor`` is the first sensor whose first selection yields nothing, which aborts the
     cycle; it is null otherwise. Each check holds the attempts ``used`` per sensor by then, the
-    ``median`` and the first ``outlier``. An aborted cycle has one entry, with only ``used``.
-    ``tries`` and ``threshold`` override the policy row by row.
+    ``median`` and the first ``outlier``, if any. An aborted cycle has one entry, with only
+    ``used``. ``tries`` and ``threshold`` override the policy row by row.
     """
-    tries = F.lit(policy.tries) if tries is None else tries
-    threshold = F.lit(policy.threshold) if threshold is None else threshold
-    tallies = {place: F.expr(f"tallies[{place}]") for place in range(sensor_count)}
-
-    def held_temperatures(used: Column) -> Column:
-        held = [held_read(tally, used[place]) for place, tally in tallies.items()]
-        return F.array(*[read["temperature"] for read in held])
-
-    def compare(used: Column) -> Column:
-        return bind(held_temperatures(used), lambda held: _check(used, held, sensor_count, threshold))
-
-    def recheck(checks: Column, check_no: Column) -> Column:
-        last = F.get(checks, check_no - 1)
-        outlier, starts_pass = last["outlier"], check_no % policy.checks_per_pass == 0
-        used = [
-            used_after_selection(
-                tally, last["used"][place], tries * (starts_pass | (outlier == place + 1)).cast("int")
-            )
-            for place, tally in tallies.items()
-        ]
-        extended = F.concat(checks, F.array(bind(F.array(*used), compare)))
-        return F.when(outlier.isNull(), checks).otherwise(extended)
-
-    first_used = [used_after_selection(tally, F.lit(0), tries) for tally in tallies.values()]
-    silent = [
-        F.when(held_read(tally, tries).isNull(), place + 1) for place, tally in tallies.items()
-    ]
-    cut_short = F.expr("""array(struct(
-        transform(_used, (count, place) -> IF(place < silent_sensor, count, 0)) AS used,
-        double(NULL) AS median,
-        int(NULL) AS outlier
-    ))""")
+    rules = _Checks(
+        _tallies(sensor_count),
+        F.lit(policy.tries if tries is None else tries),
+        F.lit(policy.threshold if threshold is None else threshold),
+        policy.checks_per_pass,
+    )
     later_checks = F.lit(list(range(1, policy.max_checks))).cast("array<int>")
     # Most cycles end with their first check, which is therefore kept out of the slower fold.
     checks = (
-        F.when(F.col("silent_sensor").isNotNull(), cut_short)
+        F.when(F.col("silent_sensor").isNotNull(), F.array(F.expr(_CUT_SHORT)))
         .when(F.col("_first.outlier").isNull(), F.array("_first"))
-        .otherwise(F.aggregate(later_checks, F.array("_first"), recheck))
+        .otherwise(F.aggregate(later_checks, F.array("_first"), rules.extend))
     )
-    first = _check(F.col("_used"), F.col("_temperatures"), sensor_count, threshold)
     return (
-        cycles.withColumns({"silent_sensor": F.coalesce(*silent), "_used": F.array(*first_used)})
-        .withColumn("_temperatures", held_temperatures(F.col("_used")))
-        .withColumn("_first", first)
+        cycles.withColumns({"silent_sensor": rules.silent_sensor(), "_used": rules.first_used()})
+        .withColumn("_temperatures", rules.temperatures(F.col("_used")))
+        .withColumn("_first", rules.compare(F.col("_used"), F.col("_temperatures")))
         .withColumn("checks", once(checks))
         .drop("_used", "_temperatures", "_first")
     )
@@ -96,18 +116,24 @@ def trace_cycles(
 
 def settle_cycles(traced: DataFrame, sensors: Sequence[Sensor], policy: RetryPolicy) -> DataFrame:
     """Add ``status``, ``passes``, ``used`` and the final measurements to traced cycles."""
-    final = F.element_at("checks", -1)
-    used, aborted = final["used"], F.col("silent_sensor").isNotNull()
-    status = F.when(aborted, "aborted").when(final["outlier"].isNull(), "agreed").otherwise("outlier")
+    final, aborted = F.element_at("checks", -1), F.col("silent_sensor").isNotNull()
+    used, agreed = final["used"], final["outlier"].isNull()
+    held = [held_read(tally, used[place]) for place, tally in enumerate(_tallies(len(sensors)))]
     outcome = {
-        "status": status,
+        "status": F.when(aborted, "aborted").when(agreed, "agreed").otherwise("outlier"),
         "passes": F.expr(f"int((size(checks) - 1) div {policy.checks_per_pass} + 1)"),
         "used": used,
     }
-    for place, sensor in enumerate(sensors):
-        held = F.when(~aborted, held_read(F.expr(f"tallies[{place}]"), used[place]))
-        outcome |= {column: held[quantity] for quantity, column in sensor.columns.items()}
-    return traced.withColumns(outcome)
+    measurements = {
+        column: F.expr(f"_held[{place}].{quantity}")
+        for place, sensor in enumerate(sensors)
+        for quantity, column in sensor.columns.items()
+    }
+    return (
+        traced.withColumn("_held", once(F.when(~aborted, F.array(held))))
+        .withColumns(outcome | measurements)
+        .drop("_held")
+    )
 
 
 def reconcile_gathered(
@@ -115,7 +141,7 @@ def reconcile_gathered(
     sensors: Sequence[Sensor] = STANDARD_SENSORS,
     policy: RetryPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Add the outcome of each gathered cycle, without a shuffle."""
+    """Add the trace and the outcome of each gathered cycle, without a shuffle."""
     return settle_cycles(trace_cycles(cycles, len(sensors), policy), sensors, policy)
 
 
@@ -136,8 +162,8 @@ def reconcile_cycles(
     """
     gathered = gather_cycles(decoded, len(sensors), policy.max_attempts)
     cycles = reconcile_gathered(gathered, sensors, policy)
-    used = [F.col("used")[index].alias(f"used_{index + 1}") for index in range(len(sensors))]
-    return cycles.select(*CYCLE_KEY, "status", "passes", *used, *result_columns(sensors))
+    used = [f"used[{place}] AS used_{place + 1}" for place in range(len(sensors))]
+    return cycles.selectExpr(*CYCLE_KEY, "status", "passes", *used, *result_columns(sensors))
 
 
 def compare_policies(
@@ -153,27 +179,26 @@ def compare_policies(
     """
     widest = replace(baseline, tries=max(baseline.tries, *tries))
     measurements = F.struct(*result_columns(sensors))
-    settings = F.array(
-        *[
-            F.struct(F.lit(count).alias("tries"), F.lit(threshold).alias("threshold"))
-            for count, threshold in product(tries, thresholds)
-        ]
-    )
+    settings = [
+        F.struct(F.lit(count).alias("tries"), F.lit(threshold).alias("threshold"))
+        for count, threshold in product(tries, thresholds)
+    ]
     gathered = gather_cycles(decoded, len(sensors), widest.max_attempts)
     cases = (
         reconcile_gathered(gathered, sensors, baseline)
         .select("reads", "tallies", measurements.alias("baseline"))
-        .select("*", F.inline(settings))
+        .select("*", F.inline(F.array(settings)))
     )
     traced = trace_cycles(cases, len(sensors), baseline, F.col("tries"), F.col("threshold"))
+    by_status = [
+        F.count_if(F.col("status") == status).alias(f"{status}_cycles")
+        for status in ("agreed", "outlier", "aborted")
+    ]
     return (
         settle_cycles(traced, sensors, baseline)
         .groupBy("tries", "threshold")
         .agg(
-            *[
-                F.count_if(F.col("status") == status).alias(f"{status}_cycles")
-                for status in ("agreed", "outlier", "aborted")
-            ],
+            *by_status,
             F.count_if(F.col("passes") > 1).alias("second_passes"),
             F.sum(reads_used()).alias("reads_used"),
             F.count_if(measurements != F.col("baseline")).alias("changed_cycles"),

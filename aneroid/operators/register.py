@@ -21,20 +21,21 @@ def _is_iana_zone(stations: DataFrame) -> Column:
 def with_local_time(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``zone_used``, ``local_date`` and ``local_hour``. Stations without a zone use UTC."""
     zones = stations.where(_is_iana_zone(stations)).select("station_id", "time_zone")
-    wall_clock = "from_utc_timestamp(created_at, zone_used)"
+    hour_of_day = F.pmod(clock.period_no("_wall_clock", clock.HOUR), 24)
     return (
         lookup(readings, zones, ["station_id"], spread_by=["id"])
         .withColumn("zone_used", F.coalesce("time_zone", F.lit("UTC")))
-        .withColumn("_wall_clock", F.expr(wall_clock))
+        .withColumn("_wall_clock", F.from_utc_timestamp("created_at", F.col("zone_used")))
         .withColumn("local_date", clock.utc_date("_wall_clock"))
-        .withColumn("local_hour", F.pmod(clock.period_no("_wall_clock", clock.HOUR), 24).cast("int"))
+        .withColumn("local_hour", hour_of_day.cast("int"))
         .drop("time_zone", "_wall_clock")
     )
 
 
 def rollup_local_daily(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The six statistics per station and day, with days cut at the station's own midnight."""
-    return metric_stats(with_local_time(readings, stations), ["station_id", "local_date", "zone_used"])
+    local = with_local_time(readings, stations)
+    return metric_stats(local, ["station_id", "local_date", "zone_used"])
 
 
 def diurnal_profile(readings: DataFrame, stations: DataFrame) -> DataFrame:

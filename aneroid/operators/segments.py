@@ -61,7 +61,7 @@ class Segments:
 
     @property
     def label_sql(self) -> list[str]:
-        """Select-list items that end in a row's segment number, which never falls along a series."""
+        """Select-list items that end in the segment number, which never falls along a series."""
         cuts = sorted([key, *cut] for key, cuts in self._cuts.items() for cut in cuts)
         place = f"array({', '.join([key_hash_sql(self._cut_by), *self._position])})"
         return bisection_sql(place, cuts, "array<bigint>", SEGMENT)
@@ -95,7 +95,8 @@ class Segments:
     def locate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per segment of a cut series, with any ``aggregates`` of its rows.
 
-        The segment holds the positions ``n`` to ``last_n`` of a series of ``total_rows``.
+        The segment holds the positions ``n`` to ``last_n`` of a series of ``total_rows``. The
+        window that finds them sees only these few rows, even where it has no partition key.
         """
         along = Window.partitionBy(*self.by).orderBy(SEGMENT)
         positions = {

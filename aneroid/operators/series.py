@@ -130,7 +130,8 @@ def pressure_tendency(
     readings: DataFrame, lag: int = 3 * clock.HOUR, tolerance: int = clock.SLOT
 ) -> DataFrame:
     """Each plausible pressure minus that of the station's reading nearest to ``lag`` earlier."""
-    pressures = readings.where(PRESSURE.holds("bmp180_pressure")).select(*_READING, "bmp180_pressure")
+    plausible = readings.where(PRESSURE.holds("bmp180_pressure"))
+    pressures = plausible.select(*_READING, "bmp180_pressure")
     probes = pressures.withColumn("base_at", clock.shifted("created_at", -lag))
     matched = asof_join(
         Timed(probes, "base_at", "id"),

@@ -48,7 +48,7 @@ def approx_downsample(readings: DataFrame, buckets: int = 100) -> DataFrame:
 
 
 def _shard() -> Column:
-    """Every task yields a sketch per period. Merging them by shard first spares one task the lot."""
+    """Each task yields a sketch per period. Merging by shard first spares one task the lot."""
     return (F.spark_partition_id() % _SHARDS).alias("shard")
 
 
@@ -121,6 +121,6 @@ def frequent_failures(attempts: DataFrame) -> DataFrame:
     return (
         failures.groupBy("sensor_ord")
         .agg(leaders.alias("leaders"), F.count("*").alias("failed_total"))
-        .select("sensor_ord", F.inline("leaders").alias("payload", "estimated_count"), "failed_total")
+        .selectExpr("sensor_ord", "inline(leaders) AS (payload, estimated_count)", "failed_total")
         .where(F.col("estimated_count") >= share * F.col("failed_total"))
     )

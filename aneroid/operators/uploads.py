@@ -25,7 +25,8 @@ def conform_readings(uploads: DataFrame) -> DataFrame:
     The status is ``not_numeric`` if any value is no number, else ``overflow`` if any does not
     fit its storage type. Missing values are null and no reason for refusal.
     """
-    written = F.struct(*[forms.form_value(F.col("body"), name).alias(name) for name in MEASUREMENTS])
+    body = F.col("body")
+    written = F.struct(*[forms.form_value(body, name).alias(name) for name in MEASUREMENTS])
     rounded = F.struct(
         *[
             forms.round_text(F.col(f"_written.{name}"), kind).alias(name)

@@ -100,7 +100,8 @@ def cleaned_sql(decoded: str = DECODED) -> str:
 
 def ingested_sql(decoded: str = DECODED) -> str:
     """The readings that can be stored."""
-    return f"SELECT {CYCLE}, {FIVE}, created_at FROM {cleaned_sql(decoded)} WHERE outcome = 'stored'"
+    cleaned = cleaned_sql(decoded)
+    return f"SELECT {CYCLE}, {FIVE}, created_at FROM {cleaned} WHERE outcome = 'stored'"
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +240,8 @@ def reconcile_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _EVERY_SETTING = " UNION ALL ".join(
-    f"SELECT {tries} AS tries, {threshold} AS threshold, {CYCLE}, status, passes, used, [{FIVE}] AS "
-    f"measured FROM {reconciled_sql('(FROM decoded)', tries=tries, threshold=threshold)}"
+    f"SELECT *, {tries} AS tries, {threshold} AS threshold, [{FIVE}] AS measured "
+    f"FROM {reconciled_sql('(FROM decoded)', tries=tries, threshold=threshold)}"
     for tries in WHAT_IF_TRIES
     for threshold in WHAT_IF_THRESHOLDS
 )
@@ -255,7 +256,8 @@ SELECT tries, threshold,
     sum(list_sum(used))::BIGINT AS reads_used,
     count(*) FILTER (measured IS DISTINCT FROM usual) AS changed_cycles
 FROM cases
-JOIN (SELECT {CYCLE}, measured AS usual FROM cases WHERE tries = 3 AND threshold = 5) USING ({CYCLE})
+JOIN (SELECT {CYCLE}, measured AS usual FROM cases WHERE tries = 3 AND threshold = 5)
+    USING ({CYCLE})
 GROUP BY ALL
 """
 

@@ -28,7 +28,7 @@ def _am2302_sql(signed: bool, end: int) -> str:
 
 def _number_sql(name: str) -> str:
     value = member("report", name)
-    return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {value}::DOUBLE END"
+    return f"if(json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), {value}::DOUBLE, NULL)"
 
 
 def decoded_sql(attempts: str = ATTEMPTS, signed: bool = False, sensors: int = 3) -> str:
@@ -63,7 +63,8 @@ def decode_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DECODE_ATTEMPTS_SQL = f"""
 SELECT {ATTEMPT},
-    CASE sensor_ord WHEN 1 THEN 'DS1820' WHEN 2 THEN 'AM2302' WHEN 3 THEN 'BMP180' END AS sensor_name,
+    CASE sensor_ord WHEN 1 THEN 'DS1820' WHEN 2 THEN 'AM2302' WHEN 3 THEN 'BMP180' END
+        AS sensor_name,
     parsed, temperature, humidity, pressure, sane
 FROM {DECODED}
 """
@@ -109,7 +110,8 @@ def ds1820_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DS1820_CHECKSUM_AUDIT_SQL = f"""
 WITH frames AS (
-    SELECT *, list_transform(range(9), lambda i: ('0x' || substr(payload, 3 * i + 1, 2))::INT) AS bytes
+    SELECT *,
+        list_transform(range(9), lambda i: ('0x' || substr(payload, 3 * i + 1, 2))::INT) AS bytes
     FROM {DECODED}
     WHERE sensor_ord = 1 AND parsed
         AND regexp_matches(payload, '^([0-9a-fA-F]{{2}} ){{8}}[0-9a-fA-F]{{2}}')

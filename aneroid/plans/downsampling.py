@@ -110,8 +110,9 @@ def sql_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL table function, and call it with both, either and neither bound."""
     catalog.expose(load(spark, data_dir, "readings"))
     return spark.sql("""
-        SELECT 'range' AS call_name, *
-        FROM weather_quantiles(50, TIMESTAMP '2024-03-31 00:00:00Z', TIMESTAMP '2024-04-02 00:00:00Z')
+        SELECT 'range' AS call_name, * FROM weather_quantiles(
+            50, TIMESTAMP '2024-03-31 00:00:00Z', TIMESTAMP '2024-04-02 00:00:00Z'
+        )
         UNION ALL
         SELECT 'since', * FROM weather_quantiles(24, start_time => TIMESTAMP '2024-04-01 00:00:00Z')
         UNION ALL

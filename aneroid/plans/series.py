@@ -62,7 +62,8 @@ SELECT station_id, slot AS grid_at, mean AS "temp", false AS interpolated
 FROM points WHERE slot = created_at
 UNION ALL
 SELECT station_id, grid_at,
-    mean + (next_mean - mean) * (epoch_us(grid_at - created_at) / epoch_us(next_at - created_at)), true
+    mean + (next_mean - mean) * (epoch_us(grid_at - created_at) / epoch_us(next_at - created_at)),
+    true
 FROM (
     SELECT *, unnest(range(slot + INTERVAL 10 MINUTES, next_at, INTERVAL 10 MINUTES)) AS grid_at
     FROM points WHERE next_at <= created_at + INTERVAL 60 MINUTES
@@ -155,8 +156,9 @@ _STUCK_VALUES = f"""(
     FROM (
         SELECT *,
             row_number() OVER (PARTITION BY station_id, measure_name ORDER BY created_at, id)
-            - row_number() OVER (PARTITION BY station_id, measure_name, value ORDER BY created_at, id)
-                AS island
+            - row_number() OVER (
+                PARTITION BY station_id, measure_name, value ORDER BY created_at, id
+            ) AS island
         FROM {READINGS} UNPIVOT (value FOR measure_name IN ({FIVE}))
     )
     QUALIFY count(*) OVER (PARTITION BY station_id, measure_name, value, island) >= 12

@@ -159,7 +159,8 @@ _SPOOLED = f"""(
     SELECT line_id, line_text, line,
         line.station_id IS NOT NULL AND line.cycle_id IS NOT NULL AND line.sensor_ord IS NOT NULL
             AND line.attempt_no IS NOT NULL AND line.observed_at IS NOT NULL
-            AND (line.payload IS NULL) = (({member("record", "payload")} ->> '$') IS NULL) AS is_valid
+            AND (line.payload IS NULL) = (({member("record", "payload")} ->> '$') IS NULL)
+            AS is_valid
     FROM (
         SELECT *, {strict_json("line_text")} AS record, struct_pack({_TYPED_MEMBERS}) AS line
         FROM spool_lines

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.plans.cycles import cleaned_sql
 from aneroid.plans.decoding import decoded_sql
-from aneroid.plans.statements import CYCLE, FIVE, ON_TIME_ATTEMPTS, READINGS, UPLOADS, six_statistics
+from aneroid.plans.statements import (
+    CYCLE,
+    FIVE,
+    ON_TIME_ATTEMPTS,
+    READINGS,
+    UPLOADS,
+    six_statistics,
+)
 from aneroid.plans.storage import STATION_HOURS_SQL
 from aneroid.plans.summaries import ROLLUP_LOCAL_DAILY_SQL
 from aneroid.plans.uploads import REPLIES
@@ -125,14 +132,16 @@ def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_STATION_SESSIONS_SQL = f"""
 WITH paused AS (
-    SELECT *, created_at - lag(created_at) OVER (PARTITION BY station_id ORDER BY created_at) AS pause
+    SELECT *,
+        created_at - lag(created_at) OVER (PARTITION BY station_id ORDER BY created_at) AS pause
     FROM {READINGS}
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES)
         OVER (PARTITION BY station_id ORDER BY created_at) AS session_no
     FROM paused
 )
-SELECT station_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS row_count,
+SELECT station_id, min(created_at) AS started_at, max(created_at) AS ended_at,
+    count(*) AS row_count,
     (SELECT max(created_at) FROM paused) > ended_at + INTERVAL 30 MINUTES AS went_silent
 FROM numbered GROUP BY station_id, session_no
 """

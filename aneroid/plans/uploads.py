@@ -40,7 +40,8 @@ WITH pairs AS (
     FROM (SELECT *, string_split(replace(body, '+', ' '), '&') AS pieces FROM {UPLOADS})
 ), fields AS (
     SELECT upload_id, try(url_decode(split_part(pair, '=', 1))) AS name,
-        arg_max(coalesce(try(url_decode(regexp_extract(pair, '(?s)=(.*)', 1))), '?'), place) AS value
+        arg_max(coalesce(try(url_decode(regexp_extract(pair, '(?s)=(.*)', 1))), '?'), place)
+            AS value
     FROM pairs GROUP BY ALL
 ), given AS (
     SELECT *, CASE name {_ROUNDED_BY_NAME} END AS rounded,
@@ -61,7 +62,9 @@ def readings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     import_history(warehouse, load(spark, data_dir, "readings"))
     append_uploads(warehouse, load(spark, data_dir, "uploads"))
     appended = warehouse.readings.read().where("upload_id IS NOT NULL")
-    return appended.select("upload_id", "id", *CYCLE_KEY, *MEASUREMENTS, "received_at", "created_at")
+    return appended.select(
+        "upload_id", "id", *CYCLE_KEY, *MEASUREMENTS, "received_at", "created_at"
+    )
 
 
 # Without the ids and the time of the load, which are not determined by the input.

@@ -112,7 +112,8 @@ def register_downsample(spark: SparkSession, source: str) -> None:
                 chosen.*,
                 total_rows,
                 width,
-                blocks.n - 1 + row_number() OVER (PARTITION BY blocks.n ORDER BY created_at, id) AS n
+                row_number() OVER (PARTITION BY blocks.n ORDER BY created_at, id)
+                    + blocks.n - 1 AS n
             FROM chosen
             JOIN blocks ON chosen.slot = blocks.slot AND chosen.{SEGMENT} <=> blocks.{SEGMENT}
             WHERE NOT is_interior

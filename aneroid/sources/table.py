@@ -67,6 +67,12 @@ class Table:
         last = clock.as_utc(end).date() if end else date.max
         return {day for day in self.parts() if first <= day <= last}
 
+    def dates_for(self, rows: DataFrame) -> set[date]:
+        """The dates under which some rows would be stored."""
+        if not self.dated_by:
+            return {UNDATED}
+        return dates_of(self._with_date(rows), "date")
+
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label has taken effect."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
@@ -83,7 +89,7 @@ class Table:
 
         Where a key always has the same date, ``within_dates`` spares reading the other dates.
         """
-        stored = self.read(dates_of(rows, self.dated_by) if within_dates else None)
+        stored = self.read(self.dates_for(rows) if within_dates else None)
         self.append(rows.join(stored.select(*key), list(key), "anti"))
 
     def replace(
@@ -138,6 +144,10 @@ class Table:
             ]
         )
 
+    def _with_date(self, rows: DataFrame) -> DataFrame:
+        own_date = [_date_of(rows, self.dated_by)] if self.dated_by else []
+        return rows.withColumn("date", F.coalesce(*own_date, F.lit(UNDATED)))
+
     def _scan(self, parts: dict[date, list[str]]) -> DataFrame:
         folders = [f"{self.path}/write={write}/date={day}" for day in parts for write in parts[day]]
         if not folders:
@@ -147,9 +157,7 @@ class Table:
     def _write_files(self, rows: DataFrame, rebalance: bool = True) -> dict[date, list[str]]:
         write = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/write={write}")
-        rows = self._conform(rows)
-        own_date = [_date_of(rows, self.dated_by)] if self.dated_by else []
-        dated = rows.withColumn("date", F.coalesce(*own_date, F.lit(UNDATED)))
+        dated = self._with_date(self._conform(rows))
         if rebalance:
             # Unlike a repartition by date, this splits large dates over many tasks.
             dated = dated.hint("rebalance", "date")
@@ -192,11 +200,10 @@ class MergeTable:
         """Take in one load, unless its label has been taken in before."""
         parts = self.table.parts()
         full = {day for day, writes in parts.items() if len(writes) >= self._max_parts}
-        if full and self.table.dated_by:
-            full &= dates_of(partial, self.table.dated_by)
-        if full:
-            merged = self._merge(self.table.read(full).unionByName(partial))
-            self.table.replace(merged, full, label)
+        overflowing = full & self.table.dates_for(partial) if full else set()
+        if overflowing:
+            merged = self._merge(self.table.read(overflowing).unionByName(partial))
+            self.table.replace(merged, overflowing, label)
         else:
             self.table.append(partial, label)
 

@@ -55,7 +55,8 @@ class Ingest(StreamJob):
         self._readings = MergeTable(
             self._table("readings", schema, "created_at"), latest_revision(CYCLE_KEY)
         )
-        self._rejected = self._table("rejected", f"{_REVISED_CYCLE}, {UNROUNDED_FIELDS}", "created_at")
+        unrounded = f"{_REVISED_CYCLE}, {UNROUNDED_FIELDS}"
+        self._rejected = self._table("rejected", unrounded, "created_at")
         self._late = self._table("late_attempts", ATTEMPTS, "received_at")
 
     def start(self, attempts: Feed) -> list[StreamingQuery]:
@@ -81,8 +82,8 @@ class Ingest(StreamJob):
 
     def rejected_cycles(self) -> DataFrame:
         """The cycles whose latest values do not fit the storage types, with those values."""
-        current = self._rejected.read().join(self._readings.read(), [*CYCLE_KEY, "revision"], "semi")
-        return current.drop("revision")
+        latest = self._readings.read()
+        return self._rejected.read().join(latest, [*CYCLE_KEY, "revision"], "semi").drop("revision")
 
     def late_attempts(self) -> DataFrame:
         """The reads that were set aside, each once."""

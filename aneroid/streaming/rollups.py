@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.moments import METRIC_SUM_FIELDS, STATISTIC_FIELDS
 from aneroid.operators.register import with_local_time
-from aneroid.operators.rollups import finish_sums, merge_sums, metric_stats, metric_sums, station_sums
+from aneroid.operators.rollups import (
+    finish_sums,
+    merge_sums,
+    metric_stats,
+    metric_sums,
+    station_sums,
+)
 from aneroid.sources.feed import Feed
 from aneroid.sources.table import MergeTable, latest_revision
 from aneroid.streaming.job import Batch, StreamJob

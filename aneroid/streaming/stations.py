@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.operators.conditions import LATEST_FIELDS, current_conditions, latest_values, merge_latest
-from aneroid.operators.coverage import first_per_slot, flag_silence, merge_sessions, station_sessions
+from aneroid.operators.conditions import (
+    LATEST_FIELDS,
+    current_conditions,
+    latest_values,
+    merge_latest,
+)
+from aneroid.operators.coverage import (
+    first_per_slot,
+    flag_silence,
+    merge_sessions,
+    station_sessions,
+)
 from aneroid.schemas import MEASUREMENT_FIELDS
 from aneroid.sources.feed import Feed
 from aneroid.sources.table import MergeTable
@@ -38,7 +48,8 @@ class CurrentConditions(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, every: str | None = None):
         super().__init__(spark, output, every)
-        self._latest = MergeTable(self._table("conditions", LATEST_FIELDS), merge_latest, max_parts=1)
+        conditions = self._table("conditions", LATEST_FIELDS)
+        self._latest = MergeTable(conditions, merge_latest, max_parts=1)
 
     def start(self, readings: Feed) -> list[StreamingQuery]:
         return [self._launch("conditions", readings.read(self.spark, "readings"), self._upsert)]

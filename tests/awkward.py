@@ -77,8 +77,8 @@ def _attempts(rng: Random) -> list[dict]:
         for sensor_ord in rng.choice([(1, 2, 3)] * 4 + [(1, 2, 3, 4)] * 2 + [(0, 2, 9)]):
             for attempt_no, values in _reads(rng).items():
                 row = dict(zip(ATTEMPT_KEY, (*cycle, sensor_ord, attempt_no), strict=True))
-                is_legible = rng.random() < reliability
-                row["payload"] = payload(sensor_ord, *values) if is_legible else rng.choice(_GARBAGE)
+                legible = rng.random() < reliability
+                row["payload"] = payload(sensor_ord, *values) if legible else rng.choice(_GARBAGE)
                 row["observed_at"] = begun + attempt_no * pace
                 row["received_at"] = row["observed_at"] + rng.choice(delays)
                 rows.append(row)
@@ -114,8 +114,12 @@ def _spool_lines(rng: Random, attempts: list[dict]) -> list[dict]:
 def _uploads(rng: Random, readings: list[dict]) -> list[dict]:
     rows = []
     for upload_id in range(400):
-        names = rng.choices([*MEASUREMENTS, "note", "ds1820%5ftemp", "xds1820_temp"], k=rng.randrange(4))
-        body = "&".join(rng.choice([f"{name}={rng.choice(_NUMBERS)}"] * 9 + [name]) for name in names)
+        names = rng.choices(
+            [*MEASUREMENTS, "note", "ds1820%5ftemp", "xds1820_temp"], k=rng.randrange(4)
+        )
+        body = "&".join(
+            rng.choice([f"{name}={rng.choice(_NUMBERS)}"] * 9 + [name]) for name in names
+        )
         stored = rng.choice(readings)
         rows.append(
             dict(

@@ -62,7 +62,9 @@ def payload(sensor_ord: int, degrees: float, humidity: float = 45.6, pressure: f
     return texts.get(sensor_ord, f"T={degrees}\n")
 
 
-def cycle(cycle_id: int, *sensors: list, start: datetime = START, station_id: int = 1) -> list[dict]:
+def cycle(
+    cycle_id: int, *sensors: list, start: datetime = START, station_id: int = 1
+) -> list[dict]:
     """The attempts of a cycle, five seconds apart: per sensor, temperatures or raw payloads."""
     return [
         dict(

@@ -24,7 +24,10 @@ repeatable = settings(derandomize=True, database=None, deadline=None)
 
 
 @repeatable
-@given(st.dictionaries(st.integers(-999_999, 999_999), st.integers(1, 30), min_size=1), st.integers(1, 3))
+@given(
+    st.dictionaries(st.integers(-999_999, 999_999), st.integers(1, 30), min_size=1),
+    st.integers(1, 3),
+)
 def test_clipping_equals_filtering_again_and_again(histogram, sigmas):
     kept = [Fraction(value) for value in Counter(histogram).elements()]
     size, passes = len(kept), 0
@@ -54,14 +57,19 @@ def test_the_median_slope_needs_no_room_for_all_slopes(points, room):
 
 
 def test_a_perfect_calibration_has_no_error(spark):
-    rows = [reading(n, at(n), round(1.07 * n + 0.3, 3), am2302_temp=n, bmp180_temp=20) for n in range(40)]
+    rows = [
+        reading(n, at(n), round(1.07 * n + 0.3, 3), am2302_temp=n, bmp180_temp=20)
+        for n in range(40)
+    ]
     lines = rows_of(agreement.sensor_calibration(frame(spark, "readings", rows)))
     assert lines == [(1, "AM2302", 40, pytest.approx(1.07), pytest.approx(0.3), 0)]
 
 
 def test_equally_good_shift_points_give_way_to_the_earliest(spark):
     bump = [0] * 9 + [0.7] * 12 + [0] * 9
-    rows = [reading(n, at(hours=n), 0, am2302_temp=step, bmp180_temp=1) for n, step in enumerate(bump)]
+    rows = [
+        reading(n, at(hours=n), 0, am2302_temp=step, bmp180_temp=1) for n, step in enumerate(bump)
+    ]
     shifts = agreement.sensor_shift_points(frame(spark, "readings", rows))
     expected = [("AM2302", at(hours=9)), ("BMP180", at(hours=6))]
     assert sorted_rows(shifts, "sensor_name", "shift_at") == expected
@@ -77,7 +85,9 @@ def largest_triangles(series: list[tuple], points: int) -> list[int]:
     for start, middle, stop in zip(ends, ends[1:], ends[2:], strict=False):
         (ax, _, ay), ahead = kept[-1], series[middle:stop]
         cx, cy = mean(p[0] for p in ahead), mean(p[2] for p in ahead)
-        areas = [abs((ax - cx) * (y - ay) - (ax - x) * (cy - ay)) for x, _, y in series[start:middle]]
+        areas = [
+            abs((ax - cx) * (y - ay) - (ax - x) * (cy - ay)) for x, _, y in series[start:middle]
+        ]
         kept.append(series[start + areas.index(max(areas))])
     return [id for _, id, _ in [*kept, series[-1]]]
 
@@ -101,13 +111,21 @@ def test_keeping_the_shape_picks_the_largest_triangles(request, spark, tables):
 def test_short_series_keep_every_point(spark):
     rows = [reading(10 * size + n, at(n), n % 2, size) for size in range(1, 6) for n in range(size)]
     kept = downsample_keep_shape(frame(spark, "readings", rows), points=4)
-    assert sorted_rows(kept.groupBy("station_id").count()) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert sorted_rows(kept.groupBy("station_id").count()) == [
+        (1, 1),
+        (2, 2),
+        (3, 3),
+        (4, 4),
+        (5, 4),
+    ]
 
 
 def test_neighbours_are_found_across_the_date_line_and_the_pole(spark, tmp_path):
     rng = Random(0)
     places = [(rng.uniform(89.6, 90), rng.uniform(-180, 180)) for _ in range(60)]
-    places += [(rng.uniform(-0.5, 0.5), rng.choice([-1, 1]) * rng.uniform(179.5, 180)) for _ in range(60)]
+    places += [
+        (rng.uniform(-0.5, 0.5), rng.choice([-1, 1]) * rng.uniform(179.5, 180)) for _ in range(60)
+    ]
     places += [(0.0, 0.0), (-0.0, 0.0), (0.0, 180.0), (0.0, -180.0), (91.0, 0.0), (None, 0.0)]
     register = [dict(station_id=n, latitude=a, longitude=b) for n, (a, b) in enumerate(places)]
     query = f"FROM {thermometers.NEIGHBOURS} WHERE station_id < neighbour_id"

@@ -15,7 +15,9 @@ def table(tmp_path):
         tmp_path / "tables",
         readings=[reading(7, at(0), 10)],
         attempts=cycle(1, [-4], [-4], [-4], start=at(10)),
-        uploads=[dict(upload_id=1, station_id=1, cycle_id=2, received_at=at(20), body="ds1820_temp=3")],
+        uploads=[
+            dict(upload_id=1, station_id=1, cycle_id=2, received_at=at(20), body="ds1820_temp=3")
+        ],
         stations=[dict(station_id=1, time_zone="America/Chicago")],
     )
     return lambda name: location(data_dir, name)
@@ -39,7 +41,9 @@ def test_batch_commands_build_and_read_a_warehouse(spark, warehouse, table, tmp_
     assert sorted_rows(warehouse.readings.read(), "id", "ds1820_temp") == [(7, 10), (8, -4), (9, 3)]
     assert (warehouse.resend.read().count(), warehouse.attempts.read().count()) == (1, 3)
     assert rows_of(hourly_summary(warehouse), "temp_avg") == [(10,)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "weeks")), "week", "temp_avg") == [(at(0), -0.5)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "weeks")), "week", "temp_avg") == [
+        (at(0), -0.5)
+    ]
     assert sorted_rows(spark.read.parquet(str(tmp_path / "points")), "row_count") == [(1,), (2,)]
 
 
@@ -52,7 +56,9 @@ def test_a_stream_command_catches_up_and_ends(spark, table, tmp_path):
 
 
 def test_a_saved_model_is_applied_to_later_readings(spark, tmp_path):
-    past, later, store, output = (str(tmp_path / name) for name in ("past", "later", "store", "out"))
+    past, later, store, output = (
+        str(tmp_path / name) for name in ("past", "later", "store", "out")
+    )
     history = [reading(n, at(n), 20, am2302_temp=22) for n in range(20)]
     frame(spark, "readings", history).write.parquet(past)
     frame(spark, "readings", [reading(30, at(days=9), None, am2302_temp=12)]).write.parquet(later)

@@ -1,4 +1,4 @@
-"""Decoding rules and range checks. All payloads, the corrupt ones too, are made up for the tests."""
+"""Decoding rules and range checks. All payloads, corrupt or not, are made up for the tests."""
 
 import json
 import re
@@ -95,21 +95,40 @@ def test_json_is_as_strict_as_the_standard_parser(spark):
             return False
 
     rng = Random(0)
-    pieces = [*'{}[],:" \n\t\f\\-.e0', "1", "null", "true", "NaN", '"a"', '{"a":', "[]", "'a'", "/**/"]
+    pieces = [
+        *'{}[],:" \n\t\f\\-.e0',
+        "1",
+        "null",
+        "true",
+        "NaN",
+        '"a"',
+        '{"a":',
+        "[]",
+        "'a'",
+        "/**/",
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(20_000)]
     verdicts = applied(spark, strict_json.holds_value, texts)
-    assert [text for text, got in zip(texts, verdicts, strict=True) if got != holds_value(text)] == []
+    assert [
+        text for text, got in zip(texts, verdicts, strict=True) if got != holds_value(text)
+    ] == []
     assert sum(verdicts) > 500
 
 
 def test_signed_hygrometer_rule_reads_numbers_left_to_right(spark):
     def expected(text):
         lines = [re.findall(r"-?[0-9]+\.[0-9]{2}", line) for line in text.split("\n")]
-        return next(((float(line[-1]), float(line[0]), None) for line in lines if len(line) > 1), None)
+        return next(
+            ((float(line[-1]), float(line[0]), None) for line in lines if len(line) > 1), None
+        )
 
     rng = Random(0)
-    texts = ["".join(rng.choices(["1", "23", ".45", ".", "-", " ", "\n"], k=14)) for _ in range(5000)]
-    decoded = [read and tuple(read.values()) for read in applied(spark, payloads.am2302_signed, texts)]
+    texts = [
+        "".join(rng.choices(["1", "23", ".45", ".", "-", " ", "\n"], k=14)) for _ in range(5000)
+    ]
+    decoded = [
+        read and tuple(read.values()) for read in applied(spark, payloads.am2302_signed, texts)
+    ]
     assert decoded == [expected(text) for text in texts]
 
 
@@ -123,7 +142,11 @@ def test_sanity_is_strict_but_skips_null_and_zero(spark):
     schema = "temperature double, humidity double, pressure double"
     decoded = spark.createDataFrame(sane + insane, schema).withColumn("parsed", F.lit(True))
     assert rows_of(checks.sanity_flag(decoded), "sane") == [(True,)] * 4 + [(False,)] * 4
-    assert rows_of(checks.check_pressure(decoded), "pressure_ok")[1:4] == [(True,), (False,), (None,)]
+    assert rows_of(checks.check_pressure(decoded), "pressure_ok")[1:4] == [
+        (True,),
+        (False,),
+        (None,),
+    ]
     bounded = checks.sanity_flag(decoded, Limits(humidity=Range(0, 100)))
     assert rows_of(bounded, "sane")[:3] == [(False,), (False,), (True,)]
 

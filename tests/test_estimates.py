@@ -70,7 +70,9 @@ def test_frequent_failures_are_all_found_and_rare_ones_left_out(spark, data_dir)
         FROM {DECODED} WHERE sensor_ord IN (1, 2, 3) AND NOT parsed AND payload IS NOT NULL
         GROUP BY 1, 2"""
     exact = {row[:2]: row[2:] for row in sql_rows(query, data_dir)}
-    listed = {row[:2]: row[2:] for row in rows_of(estimates.approx_frequent_failures(spark, data_dir))}
+    listed = {
+        row[:2]: row[2:] for row in rows_of(estimates.approx_frequent_failures(spark, data_dir))
+    }
     assert set(listed) >= {key for key, (count, total) in exact.items() if count >= 0.01 * total}
     for key, (estimate, failed_total) in listed.items():
         count, total = exact[key]

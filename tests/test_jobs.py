@@ -53,12 +53,15 @@ def test_the_whole_chain_writes_everything_once(spark, warehouse):
     attempts = frame(spark, "attempts", rows + rows)
     stopping_at_every_write(lambda: summaries.attempts_to_daily(warehouse, attempts))
     assert sorted_rows(warehouse.readings.read(), "id", "cycle_id") == [(1, 1), (2, 2)]
-    assert sorted_rows(warehouse.unstored_cycles.read(), "cycle_id", "outcome", "am2302_humidity") == [
+    unstored = warehouse.unstored_cycles.read()
+    assert sorted_rows(unstored, "cycle_id", "outcome", "am2302_humidity") == [
         (3, "rejected", 99.95),
         (4, "aborted", None),
     ]
     assert sorted_rows(warehouse.incidents.read().groupBy("cycle_id").count()) == [(1, 1), (4, 4)]
-    assert rows_of(warehouse.daily_summary.read(), "day", "row_count", "temp_avg") == [(at(0), 2, 25)]
+    assert rows_of(warehouse.daily_summary.read(), "day", "row_count", "temp_avg") == [
+        (at(0), 2, 25)
+    ]
 
 
 def test_attempts_are_read_from_json_lines_too(spark, tmp_path):
@@ -77,9 +80,13 @@ def test_uploads_are_appended_once_above_the_stored_ids(spark, warehouse):
         (5, 3, None, "ds1820_temp=5"),
         (6, 4, at(10), "ds1820_temp=6"),
     ]
-    rows = [dict(upload_id=u, station_id=1, cycle_id=c, received_at=t, body=b) for u, c, t, b in posts]
+    rows = [
+        dict(upload_id=u, station_id=1, cycle_id=c, received_at=t, body=b) for u, c, t, b in posts
+    ]
     uploads.append_uploads(warehouse, frame(spark, "uploads", rows[:3]))
-    stopping_at_every_write(lambda: uploads.append_uploads(warehouse, frame(spark, "uploads", rows * 2)))
+    stopping_at_every_write(
+        lambda: uploads.append_uploads(warehouse, frame(spark, "uploads", rows * 2))
+    )
     stored = sorted_rows(warehouse.readings.read(), "id", "ds1820_temp")
     assert stored == [(70, 1), (71, 3), (72, 6), (73, 5)]
     refused = rows_of(warehouse.refused_uploads.read(), "body", "status")
@@ -137,7 +144,9 @@ def test_late_reads_add_change_move_and_remove_readings(spark, warehouse):
 
 
 def test_a_range_read_leaves_other_dates_unread(spark, warehouse):
-    ingest.import_history(warehouse, frame(spark, "readings", [reading(n, at(days=n)) for n in range(5)]))
+    ingest.import_history(
+        warehouse, frame(spark, "readings", [reading(n, at(days=n)) for n in range(5)])
+    )
     assert len(warehouse.readings_between(at(days=1), at(days=2)).inputFiles()) == 2
     assert sorted_rows(warehouse.readings_between(start=at(days=3)), "id") == [(4,)]
     assert sorted_rows(warehouse.readings_between(end=at(days=1)), "id") == [(0,), (1,)]
@@ -179,8 +188,18 @@ def line(attempt_no: int, text: str | None) -> str:
 
 def test_spooled_lines_insert_and_repair_but_never_blank(spark, warehouse):
     spool.store_attempts(warehouse, frame(spark, "attempts", cycle(1, ["a", None, "c"]) * 2))
-    texts = [line(1, "x"), line(1, None), line(2, "x"), line(2, "b"), line(3, "c"), line(4, None), "{"]
-    rows = [dict(line_id=n, file_id=7, line_no=n + 1, line_text=text) for n, text in enumerate(texts)]
+    texts = [
+        line(1, "x"),
+        line(1, None),
+        line(2, "x"),
+        line(2, "b"),
+        line(3, "c"),
+        line(4, None),
+        "{",
+    ]
+    rows = [
+        dict(line_id=n, file_id=7, line_no=n + 1, line_text=text) for n, text in enumerate(texts)
+    ]
     stopping_at_every_write(lambda: spool.merge_spool(warehouse, frame(spark, "spool_lines", rows)))
     assert sorted_rows(warehouse.attempts.read(), "observed_at", "payload", "merge_action") == [
         (at(seconds=5), "a", "kept"),

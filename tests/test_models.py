@@ -32,14 +32,21 @@ def test_imputation_beats_copying_another_thermometer(spark, fleet_dir):
     assert_same_rows([row[:2] for row in rows], [case[:2] for case in cases])
     assert all(filled == (guess if actual is None else actual) for _, actual, guess, filled in rows)
     error = mean(abs(guess - actual) for _, actual, guess, _ in rows if actual is not None)
-    assert error <= 0.6 * mean(abs(copy - actual) for _, actual, copy in cases if actual is not None)
+    assert error <= 0.6 * mean(
+        abs(copy - actual) for _, actual, copy in cases if actual is not None
+    )
 
 
 def test_imputation_falls_back_on_the_fleet_and_then_on_copying(spark):
     past = frame(spark, "readings", [reading(n, at(n), 20, am2302_temp=22) for n in range(20)])
     new = [reading(1, at(0), None, 9, am2302_temp=12), reading(2, at(0), 85, 9, bmp180_temp=15)]
-    imputed = imputation.impute_temperature(frame(spark, "readings", new), imputation.learn_offsets(past))
-    assert sorted_rows(imputed, "id", "actual_temp", "filled_temp") == [(1, None, 10), (2, None, 15)]
+    imputed = imputation.impute_temperature(
+        frame(spark, "readings", new), imputation.learn_offsets(past)
+    )
+    assert sorted_rows(imputed, "id", "actual_temp", "filled_temp") == [
+        (1, None, 10),
+        (2, None, 15),
+    ]
 
 
 def test_forecasts_beat_persistence(spark, fleet_dir):
@@ -66,7 +73,9 @@ def test_forecasts_do_not_see_the_future_and_survive_saving(spark, fleet_dir, tm
     model = forecast.train_forecaster(informed, cutoff)
     store.model("forecast", type(model), lambda: forecast.train_forecaster(blind, cutoff))
     with_future = forecast.forecast_temperature(informed.where(F.col("hour") < cutoff), model)
-    without = forecast.forecast_temperature(blind, store.model("forecast", type(model), pytest.fail))
+    without = forecast.forecast_temperature(
+        blind, store.model("forecast", type(model), pytest.fail)
+    )
     assert_same_rows(rows_of(with_future.drop("actual_temp")), rows_of(without.drop("actual_temp")))
 
 
@@ -77,7 +86,9 @@ def test_risk_beats_the_base_rate(spark, fleet_dir):
     cases = sql_rows(query, fleet_dir)
     base_rate = mean(case[4] for case in cases if case[3] < learning.ATTEMPTS_CUTOFF)
     rows = rows_of(learning.read_failure_risk(spark, fleet_dir))
-    assert_same_rows([row[:5] for row in rows], [c for c in cases if c[3] >= learning.ATTEMPTS_CUTOFF])
+    assert_same_rows(
+        [row[:5] for row in rows], [c for c in cases if c[3] >= learning.ATTEMPTS_CUTOFF]
+    )
     failed, risk = np.array([row[4:] for row in rows]).T
     assert 0 <= risk.min() <= risk.max() <= 1
     assert ((risk - failed) ** 2).mean() <= 0.9 * ((base_rate - failed) ** 2).mean()
@@ -90,7 +101,9 @@ def test_risk_ignores_a_case_itself_and_what_follows(spark, fleet_dir):
 
     def first_risks(attempts):
         rated = predict_failures(ModelStore.in_scratch(spark), attempts, learning.ATTEMPTS_CUTOFF)
-        return rows_of(rated.groupBy("station_id", "sensor_ord").agg(F.min_by("risk", "observed_at")))
+        return rows_of(
+            rated.groupBy("station_id", "sensor_ord").agg(F.min_by("risk", "observed_at"))
+        )
 
     assert_same_rows(first_risks(silenced), first_risks(attempts))
 
@@ -127,7 +140,11 @@ def true_temperature(number: int) -> float:
 def measured_week(drifting: str | None = None) -> list[dict]:
     """A week of made-up readings, from thermometers with known noise, bias and drift."""
     rng, rows = Random(0), []
-    errors = {"ds1820_temp": (0, 0.2, 3), "am2302_temp": (1, 0.3, 1), "bmp180_temp": (-0.5, 0.25, 1)}
+    errors = {
+        "ds1820_temp": (0, 0.2, 3),
+        "am2302_temp": (1, 0.3, 1),
+        "bmp180_temp": (-0.5, 0.25, 1),
+    }
     for number in range(7 * 144):
         row = reading(number, at(10 * number))
         for column, (bias, noise, places) in errors.items():
@@ -170,14 +187,24 @@ def test_fusion_recovers_each_thermometers_errors_and_the_truth(spark, drifting)
         assert (bias, noise) == pytest.approx(known[name], abs=0.06)
         assert drift == pytest.approx(0.2 if drifting.startswith(name.lower()) else 0, abs=0.02)
 
-    fused = sorted_rows(fusion.fuse_temperatures(readings, errors), "id", "fused_temp", "uncertainty")
+    fused = sorted_rows(
+        fusion.fuse_temperatures(readings, errors), "id", "fused_temp", "uncertainty"
+    )
     misses = np.array([temp - true_temperature(number) for number, temp, _ in fused])
     assert misses.std() < 0.16 and abs(misses.mean()) < 0.05
     assert 0.92 < (np.abs(misses) < 2 * np.array([row[2] for row in fused])).mean() < 0.995
 
 
 def test_fusion_copes_with_missing_thermometers(spark):
-    rows = [reading(1, at(0), 20, 1), reading(2, at(0), None, 2), reading(3, at(0), 85, 3, bmp180_temp=9)]
+    rows = [
+        reading(1, at(0), 20, 1),
+        reading(2, at(0), None, 2),
+        reading(3, at(0), 85, 3, bmp180_temp=9),
+    ]
     readings = frame(spark, "readings", rows)
     fused = fusion.fuse_temperatures(readings, fusion.learn_thermometer_errors(readings))
-    assert sorted_rows(fused, "id", "fused_temp", "sensors_used") == [(1, 20, 1), (2, None, 0), (3, 9, 1)]
+    assert sorted_rows(fused, "id", "fused_temp", "sensors_used") == [
+        (1, 20, 1),
+        (2, None, 0),
+        (3, 9, 1),
+    ]

@@ -46,7 +46,12 @@ def test_filtering_readings_does_not_repeat_the_fold_or_the_decoding(plan):
 
 @pytest.mark.parametrize(
     "query",
-    [downsampling.downsample, downsampling.station_stats, series.rolling_day_stats, series.pressure_tendency],
+    [
+        downsampling.downsample,
+        downsampling.station_stats,
+        series.rolling_day_stats,
+        series.pressure_tendency,
+    ],
 )
 def test_no_window_spans_the_rows_of_a_whole_series(plan, query):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan(query))

@@ -31,8 +31,18 @@ STORIES = {
     "second pass": ([30, 30, 30, 20], [21, 23], [22, 24], ("agreed", 2, 4, 2, 2, 20, 23, 24)),
     "outlier stays": ([30] * 6 + [20], [21, 21], [22, 22], ("outlier", 2, 6, 2, 2, 30, 21, 22)),
     "held value prevents an abort": ([30], [21], [22], ("outlier", 2, 16, 4, 4, 30, 21, 22)),
-    "bad replaces sane": ([30] + [85] * 15, [21] * 2, [22] * 2, ("outlier", 2, 16, 2, 2, 85, 21, 22)),
-    "last possible read": ([85] * 17 + [20], [21] * 2, [22] * 2, ("agreed", 2, 18, 2, 2, 20, 21, 22)),
+    "bad replaces sane": (
+        [30] + [85] * 15,
+        [21] * 2,
+        [22] * 2,
+        ("outlier", 2, 16, 2, 2, 85, 21, 22),
+    ),
+    "last possible read": (
+        [85] * 17 + [20],
+        [21] * 2,
+        [22] * 2,
+        ("agreed", 2, 18, 2, 2, 20, 21, 22),
+    ),
 }
 OUTCOME = ["status", "passes", "used_1", "used_2", "used_3"]
 TEMPERATURES = ["ds1820_temp", "am2302_temp", "bmp180_temp"]
@@ -69,7 +79,9 @@ def test_a_senseless_policy_is_refused():
 
 def test_the_median_of_four_is_the_second_lowest(spark):
     sensors = [*STANDARD_SENSORS, EXTRA]
-    selected = selection.select_attempt(decoded(spark, [10], [20], [30], [40], listed=sensors), sensors)
+    selected = selection.select_attempt(
+        decoded(spark, [10], [20], [30], [40], listed=sensors), sensors
+    )
     flagged = selection.first_outlier(selection.deviation_flag(selected))
     assert sorted_rows(flagged, "sensor_ord", "median_temp", "is_outlier", "is_first_outlier") == [
         (1, 20, True, True),
@@ -109,7 +121,12 @@ def test_the_log_ends_at_an_abort(spark):
 
 def test_values_round_half_away_from_zero_and_overflow_rejects_the_cycle(spark):
     rows = (
-        cycle(1, [21.25, X], [payload(2, 21.25, humidity=99.94)], [payload(3, 21.25, pressure=1000.005)])
+        cycle(
+            1,
+            [21.25, X],
+            [payload(2, 21.25, humidity=99.94)],
+            [payload(3, 21.25, pressure=1000.005)],
+        )
         + cycle(2, [20], [payload(2, 20, humidity=99.95)], [20])
         + cycle(3, [20], [20], [payload(3, 20, pressure=101325)])
     )
@@ -121,7 +138,9 @@ def test_values_round_half_away_from_zero_and_overflow_rejects_the_cycle(spark):
 
 
 def test_signed_rules_recover_frost(spark):
-    rows = cycle(1, [-3.25], [-3.25], [-3.25]) + cycle(2, [1], [-10.5], [0]) + cycle(3, [20], [20], [20])
+    rows = cycle(1, [-3.25], [-3.25], [-3.25]) + cycle(2, [1], [-10.5], [0]) + cycle(
+        3, [20], [20], [20]
+    )
     signed = ingest_signed(frame(spark, "attempts", rows))
     assert sorted_rows(signed, "cycle_id", "am2302_temp", "versus_standard") == [
         (1, Decimal("-3.3"), "recovered"),

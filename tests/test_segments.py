@@ -22,7 +22,10 @@ def rows(request):
     rng = Random(request.param)
     names = ["heavy"] * 6 + [None, None, "a", "b"]
     values = [1] * 7 + [2, None]
-    return [(rng.choice(names), at(rng.randrange(5)), n, rng.choice(values)) for n in range(request.param)]
+    return [
+        (rng.choice(names), at(rng.randrange(5)), n, rng.choice(values))
+        for n in range(request.param)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +66,9 @@ def test_sliding_frames_reach_across_cuts(table, series):
         return rows.withColumn("near", F.collect_list("id").over(in_order.rowsBetween(-3, 3)))
 
     cut = series.sliding(table, 3, surroundings)
-    assert_same_rows(rows_of(cut, "id", "near"), rows_of(surroundings(table, uncut()), "id", "near"))
+    assert_same_rows(
+        rows_of(cut, "id", "near"), rows_of(surroundings(table, uncut()), "id", "near")
+    )
 
 
 @pytest.mark.parametrize("min_length", [1, 4])
@@ -74,14 +79,18 @@ def test_runs_are_joined_across_cuts(rows, table, series, min_length):
         for value, run in ((value, list(run)) for value, run in groupby(own, lambda row: row[2])):
             ids = [row[1] for row in run]
             if len(run) >= min_length:
-                expected.append((name, value, ids[0], ids[-1], len(run), run[-1] == own[-1], max(ids)))
+                expected.append(
+                    (name, value, ids[0], ids[-1], len(run), run[-1] == own[-1], max(ids))
+                )
     runs = series.runs(table.withColumn("top", F.col("id")), "value", min_length, highest=["top"])
     columns = ["name", "value", "first.id AS a", "last.id AS b", "run_length", "is_final", "top"]
     assert_same_rows(rows_of(runs.selectExpr(*columns)), expected)
 
 
 def test_a_heavy_key_at_a_single_instant_is_cut_evenly(spark):
-    table = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "timestamp(0) AS time", "id")
+    table = spark.range(90_000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "timestamp(0) AS time", "id"
+    )
     assert len(heavy_keys(table, ["key"])) == 1
     sizes = Segments(table, ["key"], ["time", "id"]).label(table).groupBy("key", SEGMENT).count()
     fair_partition = 90_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -98,11 +107,15 @@ def test_a_salted_lookup_equals_a_broadcast_one(spark, table, how):
 @pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
 def test_asof_join_equals_trying_every_sample(spark, direction):
     rng = Random(3)
-    probes, samples = ([(rng.randrange(2), at(rng.randrange(90)), n) for n in range(60)] for _ in "ab")
+    probes, samples = (
+        [(rng.randrange(2), at(rng.randrange(90)), n) for n in range(60)] for _ in "ab"
+    )
     signs = {"backward": [-1], "forward": [1], "nearest": [-1, 1]}[direction]
 
     def best(key, time):
-        offers = [((other - time).total_seconds() / 60, n) for own, other, n in samples if own == key]
+        offers = [
+            ((other - time).total_seconds() / 60, n) for own, other, n in samples if own == key
+        ]
         near = [(abs(gap), gap, n) for gap, n in offers if any(0 <= gap * s <= 3 for s in signs)]
         return min(near)[2] if near else None
 

@@ -46,4 +46,6 @@ def test_appended_uploads_match_their_statement(spark, data_dir):
     [(highest,)] = sql_rows("SELECT max(id) FROM readings", data_dir)
     rows = appended.to_pylist()
     assert sorted(row["id"] for row in rows) == list(range(highest + 1, highest + 1 + len(rows)))
-    assert all(row["created_at"] and row["received_at"] in (None, row["created_at"]) for row in rows)
+    assert all(
+        row["created_at"] and row["received_at"] in (None, row["created_at"]) for row in rows
+    )

@@ -65,7 +65,7 @@ def send(tmp_path):
 
 @pytest.fixture(scope="class")
 def troubled_runs(spark, awkward_dir, tmp_path_factory):
-    """Each job's result and number of crashes, with a crash after each write of its second batch."""
+    """Each job's result and number of crashes, one after the second write to each of its tables."""
     publish, crashed = Folder.publish_text, set()
 
     def publish_and_crash(folder, name, text):
@@ -90,7 +90,9 @@ def troubled_runs(spark, awkward_dir, tmp_path_factory):
                 crashes += 1
 
     with patch.object(Folder, "publish_text", publish_and_crash), ThreadPoolExecutor(4) as pool:
-        return {kind: pool.submit(run, kind, tmp_path_factory.mktemp(kind.__name__)) for kind in JOBS}
+        return {
+            kind: pool.submit(run, kind, tmp_path_factory.mktemp(kind.__name__)) for kind in JOBS
+        }
 
 
 class TestRestarts:
@@ -111,7 +113,10 @@ def test_a_reading_is_published_at_once_and_revised_later(spark, tmp_path, send)
     assert rows_of(job.run(send("attempts", first)), "cycle_id", "ds1820_temp") == [(1, 30)]
     assert rows_of(job.rejected_cycles(), "cycle_id", "am2302_humidity") == [(2, 99.95)]
     revised = job.run(send("attempts", [*rows, late]))
-    assert sorted_rows(revised, "cycle_id", "ds1820_temp", "slot") == [(1, 21, at(0)), (2, 20, at(0))]
+    assert sorted_rows(revised, "cycle_id", "ds1820_temp", "slot") == [
+        (1, 21, at(0)),
+        (2, 20, at(0)),
+    ]
     assert job.rejected_cycles().count() == 0
     assert rows_of(job.late_attempts(), "cycle_id") == [(3,)]
 
@@ -139,7 +144,9 @@ def test_a_late_reading_unites_two_sessions(spark, tmp_path, send):
     job = StationSessions(spark, tmp_path / "output")
     apart = job.run(send("readings", [reading(1, at(-30)), reading(2, at(30))]))
     assert sorted_rows(apart, "started_at", "went_silent") == [(at(-30), True), (at(30), False)]
-    assert rows_of(job.run(send("readings", [reading(3, at(0))]))) == [(1, at(-30), at(30), 3, False)]
+    assert rows_of(job.run(send("readings", [reading(3, at(0))]))) == [
+        (1, at(-30), at(30), 3, False)
+    ]
 
 
 def test_an_alert_is_withdrawn_when_later_reads_succeed(spark, tmp_path, send):
@@ -161,9 +168,12 @@ def test_streaks_and_open_alerts_carry_over_between_runs(spark, tmp_path, send):
 
 def test_either_side_of_an_acknowledgement_may_come_first(spark, tmp_path, send):
     job = UploadAcks(spark, tmp_path / "output")
-    posts = [dict(upload_id=n, station_id=1, cycle_id=n, received_at=at(-5, days=9 * n)) for n in (1, 2)]
+    posts = [
+        dict(upload_id=n, station_id=1, cycle_id=n, received_at=at(-5, days=9 * n)) for n in (1, 2)
+    ]
     replies = [
-        post | dict(body="{}", replied_at=post["received_at"] + timedelta(minutes=10)) for post in posts
+        post | dict(body="{}", replied_at=post["received_at"] + timedelta(minutes=10))
+        for post in posts
     ]
     waiting = job.run(send("uploads", posts[:1]), send("responses", replies[1:]))
     assert rows_of(waiting, "upload_id", "outcome") == [(1, "no_reply")]

@@ -69,7 +69,9 @@ def test_exact_statistics_agree_with_the_built_in_ones(spark, fleet_dir):
     readings = load(spark, fleet_dir, "readings")
     doubles = [F.col(column).cast("double") for column in METRICS.values()]
     built_in = readings.groupBy("station_id").agg(
-        F.count("*"), *[statistic(value) for value in doubles for statistic in (F.avg, F.stddev_pop)]
+        F.count("*"), *[
+            statistic(value) for value in doubles for statistic in (F.avg, F.stddev_pop)
+        ]
     )
     assert_same_rows(rows_of(rollups.metric_stats(readings, ["station_id"])), rows_of(built_in))
 
@@ -78,7 +80,9 @@ def test_sums_hold_trillions_of_extreme_readings(spark):
     extremes = frame(spark, "readings", [reading(1, at(0), 999.999), reading(2, at(0), 999.997)])
     scaled = {name: F.col(name) * 4_000_000_000_000 for name in METRIC_TERMS}
     statistics = rollups.finish_sums(rollups.metric_sums(extremes, []).withColumns(scaled))
-    assert rows_of(statistics, "temp_avg", "temp_dev") == [pytest.approx((999.998, 0.001), rel=1e-12)]
+    assert rows_of(statistics, "temp_avg", "temp_dev") == [
+        pytest.approx((999.998, 0.001), rel=1e-12)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -52,7 +52,9 @@ def test_replacing_from_an_instant_keeps_what_came_before(table, rows):
 
 
 def test_a_write_that_fails_midway_changes_nothing(table, rows):
-    breaking = rows((0, 7), (24, 0)).withColumn("amount", F.expr("IF(amount > 0, amount, raise_error('lost'))"))
+    breaking = rows((0, 7), (24, 0)).withColumn(
+        "amount", F.expr("IF(amount > 0, amount, raise_error('lost'))")
+    )
     with pytest.raises(Exception, match="lost"):
         table.append(breaking, rebalance=False)
     table.append(rows((0, 4)))
@@ -68,7 +70,9 @@ def test_a_label_is_applied_once(table, rows):
 
 
 def test_a_merge_table_bounds_its_parts_without_changing_its_content(table, rows):
-    totals = MergeTable(table, lambda all: all.groupBy("time").agg(F.sum("amount").alias("amount")), 2)
+    totals = MergeTable(
+        table, lambda all: all.groupBy("time").agg(F.sum("amount").alias("amount")), 2
+    )
     untouched = table.parts()[SECOND]
     for number in range(4):
         totals.add(rows((0, 10)), f"load-{number}")

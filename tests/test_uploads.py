@@ -57,14 +57,20 @@ REPLIES = {
 
 
 def test_bodies_are_rounded_exactly_or_refused(spark):
-    uploads = frame(spark, "uploads", [dict(upload_id=n, body=body) for n, body in enumerate(BODIES)])
+    uploads = frame(
+        spark, "uploads", [dict(upload_id=n, body=body) for n, body in enumerate(BODIES)]
+    )
     rows = sorted_rows(conform_readings(uploads), "upload_id", "body", "status", "am2302_humidity")
-    expected = {body: (status, value and Decimal(value)) for body, (status, value) in BODIES.items()}
+    expected = {
+        body: (status, value and Decimal(value)) for body, (status, value) in BODIES.items()
+    }
     assert {body: (status, value) for _, body, status, value in rows} == expected
 
 
 def test_replies_are_classified_strictly(spark):
-    replies = frame(spark, "responses", [dict(cycle_id=n, body=body) for n, body in enumerate(REPLIES)])
+    replies = frame(
+        spark, "responses", [dict(cycle_id=n, body=body) for n, body in enumerate(REPLIES)]
+    )
     rows = sorted_rows(upload_outcomes(replies), "cycle_id", "outcome", "error_json")
     classified = [(outcome, error and json.loads(error)) for _, outcome, error in rows]
     assert dict(zip(REPLIES, classified, strict=True)) == REPLIES
@@ -86,7 +92,8 @@ def test_spooled_times_need_a_real_date_and_a_zone(spark):
     }
     key = dict(station_id=1, cycle_id=1, sensor_ord=1, attempt_no=1)
     lines = [
-        dict(line_id=n, line_text=json.dumps(key | {"observed_at": time})) for n, time in enumerate(times)
+        dict(line_id=n, line_text=json.dumps(key | {"observed_at": time}))
+        for n, time in enumerate(times)
     ]
     parsed = sorted_rows(parse_lines(frame(spark, "spool_lines", lines)), "line_id", "observed_at")
     assert dict(zip(times, (instant for _, instant in parsed), strict=True)) == times
