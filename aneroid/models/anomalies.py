@@ -47,25 +47,25 @@ _MIN_EIGENVALUE = 0.02
 
 
 def learn_usual_values(readings: DataFrame) -> DataFrame:
-    """Per station, each feature's ``centre`` and ``spread``, which a few faults do not sway."""
-    features = [F.expr(f"double({feature})").alias(name) for name, feature in _FEATURES.items()]
-    values = readings.unpivot("station_id", features, "feature", "value").dropna()
-    one_sigma = {"low": 16, "centre": 50, "high": 84}
-    usual = F.expr(f"struct(centre, greatest((high - low) / 2, {_MIN_SPREAD}) AS spread)")
-    return (
-        percentiles(values, ["station_id", "feature"], "value", one_sigma)
-        .groupBy("station_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", usual))).alias("usual"))
-    )
+    """Per station, each numbered feature's centre and spread, which a few faults do not sway."""
+    features = F.array([F.expr(f"double({feature})") for feature in _FEATURES.values()])
+    values = readings.select("station_id", F.posexplode(features).alias("feature", "value"))
+    key, one_sigma = ["station_id", "feature"], {"low": 16, "centre": 50, "high": 84}
+    estimates = {"centre": "centre", "spread": f"greatest((high - low) / 2, {_MIN_SPREAD})"}
+    columns = [
+        F.expr(f"max(IF(feature = {index}, {estimate}, NULL)) AS {name}{index}")
+        for index in _INDEXES
+        for name, estimate in estimates.items()
+    ]
+    return percentiles(values.dropna(), key, "value", one_sigma).groupBy("station_id").agg(*columns)
 
 
 def _standardised(readings: DataFrame, usual: DataFrame) -> DataFrame:
     scores = [
-        f"(({feature}) - usual['{name}'].centre) / usual['{name}'].spread AS z{index}"
-        for index, (name, feature) in enumerate(_FEATURES.items())
+        f"(({feature}) - centre{index}) / spread{index} AS z{index}"
+        for index, feature in enumerate(_FEATURES.values())
     ]
-    known = lookup(readings, usual, ["station_id"], spread_by=["id"])
-    return known.selectExpr("id", "station_id", "created_at", "usual", *scores)
+    return lookup(readings, usual, ["station_id"], spread_by=["id"]).selectExpr("*", *scores)
 
 
 def learn_correlations(readings: DataFrame, usual: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def _precisions(correlations: DataFrame) -> np.ndarray:
 def _blame(measurement: str) -> str:
     """By how much the squared score could fall if only this measurement were changed."""
     moves = {
-        index: f"({weights[measurement]} / usual['{name}'].spread)"
-        for index, (name, weights) in enumerate(_WEIGHTS.items())
+        index: f"({weights[measurement]} / spread{index})"
+        for index, weights in enumerate(_WEIGHTS.values())
         if measurement in weights
     }
     slope = " + ".join(f"{move} * pull{i}" for i, move in moves.items())
@@ -122,7 +122,11 @@ def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFram
         return F.expr(" + ".join(f"precision[{i}][{j}] * coalesce(z{j}, 0D)" for j in _INDEXES))
 
     squared = " + ".join(f"coalesce(z{i}, 0D) * pull{i}" for i in _INDEXES)
-    blames = ", ".join(f"struct({_blame(name)}, '{name}' AS name)" for name in _FEATURES)
+    blames = F.zip_with(
+        F.array([F.expr(_blame(name)) for name in _FEATURES]),
+        F.lit(list(_FEATURES)),
+        lambda blame, name: F.struct(blame.alias("blame"), name.alias("name")),
+    )
     critical = F.get(F.lit(_CRITICAL), F.col("feature_count") - 1)
     return (
         _standardised(readings, usual)
@@ -131,6 +135,7 @@ def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFram
         .withColumns({f"pull{i}": pull(i) for i in _INDEXES})
         .withColumns({"feature_count": F.bit_count("mask"), "squared": F.expr(squared)})
         .withColumn("is_anomaly", F.coalesce(F.col("squared") > critical, F.lit(False)))
+        .withColumn("suspect", F.when(F.col("is_anomaly"), F.array_max(blames)["name"]))
         .selectExpr(
             "id",
             "station_id",
@@ -138,6 +143,6 @@ def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFram
             "feature_count",
             "IF(feature_count > 0, sqrt(squared), NULL) AS anomaly_score",
             "is_anomaly",
-            f"IF(is_anomaly, greatest({blames}).name, NULL) AS suspect",
+            "suspect",
         )
     )

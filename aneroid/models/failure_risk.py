@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aneroid.functions import clock
 from aneroid.operators.decode import decode, of_sensors
 from aneroid.operators.health import DEVICE
+from aneroid.operators.skew import splittable
 from aneroid.schemas import SENSOR_KEY
 from aneroid.sensors import STANDARD_SENSORS
 from aneroid.sources.scratch import materialize
@@ -80,7 +81,9 @@ def train_risk_model(cases: DataFrame) -> GeneralizedLinearRegressionModel:
 
 def read_failure_risk(cases: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
     """Add to each of :func:`first_reads` the ``risk`` that its sensor's record foretold."""
-    records = _records(cases).withColumn("features", array_to_vector(F.col("record")))
-    risks = model.transform(records).selectExpr(*DEVICE, "slot_no", "prediction AS risk")
-    rated = cases.select("*", _slot_no()).join(risks, [*DEVICE, "slot_no"])
+    # As a plain expression, the model is several times faster than through ``transform``.
+    terms = [F.col("record")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+    risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    risks = _records(cases).select(*DEVICE, "slot_no", risk.alias("risk"))
+    rated = cases.select("*", _slot_no()).join(splittable(risks), [*DEVICE, "slot_no"])
     return rated.select(*cases.columns, "risk")

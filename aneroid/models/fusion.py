@@ -113,33 +113,34 @@ def fuse_temperatures(readings: DataFrame, errors: DataFrame) -> DataFrame:
     disagree by more than their noise explains.
     """
     days = clock.elapsed("since", "created_at") / clock.DAY
+    names = [sensor.lower() for sensor in THERMOMETERS]
 
-    def corrected(sensor: str) -> Column:
-        error = F.col(sensor.lower())
+    def corrected(name: str, column: str) -> Column:
+        error = F.col(name)
         offset = F.coalesce(error["bias"] + error["drift_per_day"] * days, F.lit(0.0))
+        temp = TEMPERATURE.usable(column) - offset
         variance = F.coalesce(error["noise"], F.lit(_UNKNOWN_NOISE)) ** 2
-        temp = TEMPERATURE.usable(THERMOMETERS[sensor]) - offset
-        return F.when(temp.isNotNull(), F.struct(temp.alias("temp"), variance.alias("variance")))
+        return F.struct(temp.alias("temp"), variance.alias("variance"))
+
+    def weight(name: str) -> Column:
+        deviations = f"abs({name}.temp - middle.temp) / sqrt({name}.variance + middle.variance)"
+        left_out = f"{name}.temp IS NULL OR {deviations} > {_OUTLYING}"
+        return F.expr(f"IF({left_out}, NULL, 1 / {name}.variance)")
 
     def total(term: str) -> str:
-        return f"aggregate(used, 0D, (total, value) -> total + ({term}) / value.variance)"
+        return "(" + " + ".join(f"coalesce({term.format(name)}, 0)" for name in names) + ")"
 
-    ascending = F.sort_array(F.array_compact(F.array(*map(corrected, THERMOMETERS))))
-    deviations = "abs(value.temp - values[1].temp) / sqrt(value.variance + values[1].variance)"
-    agreeing = f"filter(values, value -> size(values) < 3 OR {deviations} <= {_OUTLYING})"
-    excess = f"try_divide({total('pow(value.temp - fused_temp, 2)')}, size(used) - 1)"
+    all_present = " AND ".join(f"{name}.temp IS NOT NULL" for name in names)
+    middle = f"IF({all_present}, sort_array(array({', '.join(names)}))[1], NULL)"
+    excess = f"try_divide({total('{0}_weight * pow({0}.temp - fused_temp, 2)')}, sensors_used - 1)"
     return (
         lookup(readings, errors, ["station_id"], spread_by=["id"])
-        .withColumn("values", once(ascending))
-        .withColumn("used", once(F.expr(agreeing)))
-        .withColumn("precision", F.expr(f"nullif({total('1')}, 0D)"))
-        .withColumn("fused_temp", F.expr(f"{total('value.temp')} / precision"))
-        .selectExpr(
-            "id",
-            "station_id",
-            "created_at",
-            "fused_temp",
-            f"sqrt(greatest({excess}, 1D) / precision) AS uncertainty",
-            "size(used) AS sensors_used",
-        )
+        .withColumns(dict(zip(names, map(corrected, names, THERMOMETERS.values()), strict=True)))
+        .withColumn("middle", once(F.expr(middle)))
+        .withColumns({f"{name}_weight": weight(name) for name in names})
+        .withColumn("sensors_used", F.expr(total("int({0}_weight IS NOT NULL)")))
+        .withColumn("precision", F.expr(f"nullif({total('{0}_weight')}, 0D)"))
+        .withColumn("fused_temp", F.expr(f"{total('{0}_weight * {0}.temp')} / precision"))
+        .withColumn("uncertainty", F.expr(f"sqrt(greatest({excess}, 1D) / precision)"))
+        .select("id", "station_id", "created_at", "fused_temp", "uncertainty", "sensors_used")
     )

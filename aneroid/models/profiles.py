@@ -3,9 +3,7 @@
 A station in direct sun has a sharp midday peak, and so ends up in a cluster of its own kind.
 """
 
-from itertools import count, islice
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +13,8 @@ from aneroid.operators.register import with_local_time
 from aneroid.operators.series import plausible_temperatures
 
 _HOURS = 24
-_STARTS = 3
+_MIN_STARTS = 3
+_MAX_STARTS = 30
 _MAX_ITERATIONS = 1000
 
 
@@ -29,17 +28,23 @@ def daily_profiles(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("local_hour", "temp")))["temp"].alias("means"))
         .where(F.size("means") == _HOURS)
         .withColumn("level", F.aggregate("means", F.lit(0.0), lambda a, b: a + b) / _HOURS)
-        .selectExpr("station_id", "transform(means, mean -> mean - level) AS profile")
+        .selectExpr("station_id", "transform(means, mean -> round(mean - level, 12)) AS profile")
     )
 
 
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+
+
 def _k_means(profiles: DataFrame, clusters: int) -> list[list[float]]:
-    """The centres of the best of several starts, not counting starts that leave a cluster empty."""
+    """The centres of the best of several starts, with further starts while a cluster is empty."""
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    learner = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9)
-    models = (learner.setSeed(seed).fit(points) for seed in count())
-    complete = (model for model in models if all(model.summary.clusterSizes))
-    best = min(islice(complete, _STARTS), key=lambda model: model.summary.trainingCost)
+    models = []
+    for seed in range(_MAX_STARTS):
+        models.append(KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9, seed=seed).fit(points))
+        best = min(models, key=_shortcomings)
+        if len(models) >= _MIN_STARTS and _shortcomings(best)[0] == -clusters:
+            break
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

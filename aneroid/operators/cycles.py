@@ -56,7 +56,12 @@ def used_after_selection(tally: Column, used: Column, tries: Column) -> Column:
     return used + F.least(up_to_lowest_bit, tries)
 
 
+def parsed_count(tally: Column, used: Column) -> Column:
+    """How many of a sensor's first ``used`` attempts, at least one, parsed."""
+    return F.bit_count(F.call_function("shiftleft", tally["parsed"], 64 - used))
+
+
 def held_read(tally: Column, used: Column) -> Column:
-    """The last read that parsed among a sensor's first ``used`` attempts (at least 1), or null."""
-    parsed_so_far = F.bit_count(F.call_function("shiftleft", tally["parsed"], 64 - used))
-    return F.when(parsed_so_far > 0, F.get("reads", tally["start"] + parsed_so_far - 1))
+    """The last read that parsed among a sensor's first ``used`` attempts, or null."""
+    count = parsed_count(tally, used)
+    return F.when(count > 0, F.get("reads", tally["start"] + count - 1))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.operators.cycles import gather_cycles, held_read, is_marked
@@ -16,74 +16,57 @@ INCIDENT_FIELDS = (
 )
 
 
-def _event(
-    incident: Column, sensor_ord: Column, attempt_no: Column, median: Column | None = None
-) -> Column:
-    """Something that happened in a cycle. Events with a null ``incident`` are not logged."""
-    return F.struct(
-        incident.alias("incident"),
-        sensor_ord.alias("sensor_ord"),
-        attempt_no.alias("attempt_no"),
-        F.lit(median).cast("double").alias("median_temp"),
-    )
-
-
-def _selection_events(sensor_ord: Column, before: Column, after: Column) -> Column:
-    """The events of a sensor whose used attempts rose from ``before`` to ``after``."""
-
-    tally = F.element_at("tallies", sensor_ord)
-
-    def attempt(number: Column) -> Column:
-        incident = F.when(~is_marked(tally["parsed"], number), "read_failed").when(
-            ~is_marked(tally["sane"], number), "sanity_failed"
-        )
-        return _event(incident, sensor_ord, number)
+def _steps(traced: DataFrame) -> DataFrame:
+    """Unfold cycles into one row per attempt used and one per outlier found.
 
-    giving_up = F.when(sensor_ord == F.col("silent_sensor"), "aborted").otherwise("fallback_used")
-    ending = _event(F.when(~is_marked(tally["sane"], after), giving_up), sensor_ord, after)
-    events = F.concat(F.transform(F.sequence(before + 1, after), attempt), F.array(ending))
-    is_eventful = (after > before) & ~is_marked(tally["sane"], before + 1)
-    return F.when(is_eventful, events).otherwise(F.array())
-
-
-def _check_events(check: Column, index: Column, policy: RetryPolicy) -> Column:
-    """The events of the selections that led up to a check, then those of the check itself."""
-    used_before = F.get("checks", index - 1)["used"]
-    selections = F.transform(
-        check["used"],
-        lambda after, place: _selection_events(
-            place + 1, F.coalesce(F.get(used_before, place), F.lit(0)), after
-        ),
-    )
-    outlier = check["outlier"]
-    consequence = F.when(index + 1 == policy.max_checks, "outlier_ignored").when(
-        (index + 1) % policy.checks_per_pass == 0, "full_reread"
-    )
-    findings = F.transform(
-        F.array(F.lit("high_deviation"), consequence),
-        lambda name: _event(name, outlier, F.get(check["used"], outlier - 1), check["median"]),
+    Every check has a ``turn`` for each sensor, with the attempts that it used since the previous
+    check, and a last turn for the outlier, if any, which ``is_finding``.
+    """
+    used_before = "coalesce(get(checks, check_no - 1).used[turn], 0)"
+    return (
+        traced.select("*", F.posexplode("checks").alias("check_no", "check"))
+        .withColumn("turn", F.expr("explode(sequence(0, size(tallies)))"))
+        .withColumn("is_finding", F.expr("turn = size(tallies)"))
+        .withColumn("sensor_ord", F.expr("IF(is_finding, check.outlier, turn + 1)"))
+        .withColumn("last_no", F.expr("get(check.used, sensor_ord - 1)"))
+        .withColumn("first_no", F.expr(f"IF(is_finding, last_no, {used_before} + 1)"))
+        .where("first_no <= last_no")
+        .withColumn("attempt_no", F.explode(F.sequence("first_no", "last_no")))
     )
-    return F.concat(F.flatten(selections), F.when(outlier.isNull(), F.array()).otherwise(findings))
 
 
 def list_incidents(traced: DataFrame, policy: RetryPolicy) -> DataFrame:
     """One row per incident of traced cycles, with what its sensor held at that moment."""
-    events = F.flatten(F.transform("checks", lambda check, i: _check_events(check, i, policy)))
-    incidents = F.filter(events, lambda event: event["incident"].isNotNull())
-    eventful = "checks[0].outlier IS NOT NULL OR exists(tallies, tally -> tally.sane % 2 = 0)"
-    held = held_read(F.expr("tallies[event.sensor_ord - 1]"), F.col("event.attempt_no"))
+    tally, attempt_no = F.expr("tallies[sensor_ord - 1]"), F.col("attempt_no")
+    is_finding = F.col("is_finding")
+    problem = (
+        F.when(is_finding, "high_deviation")
+        .when(is_marked(tally["parsed"], attempt_no), "sanity_failed")
+        .otherwise("read_failed")
+    )
+    consequence = F.expr(f"""CASE
+        WHEN is_finding AND check_no + 1 = {policy.max_checks} THEN 'outlier_ignored'
+        WHEN is_finding AND (check_no + 1) % {policy.checks_per_pass} = 0 THEN 'full_reread'
+        WHEN is_finding OR attempt_no < last_no THEN NULL
+        WHEN held IS NULL THEN 'aborted'
+        ELSE 'fallback_used'
+    END""")
+    in_order = Window.partitionBy(*CYCLE_KEY).orderBy("check_no", "turn", "attempt_no", "part")
     return (
-        traced.where(eventful)
-        .select("*", F.posexplode(incidents).alias("index", "event"))
-        .withColumn("held", held)
-        .selectExpr(
+        _steps(traced)
+        .where(is_finding | ~is_marked(tally["sane"], attempt_no))
+        .withColumn("held", held_read(tally, attempt_no))
+        .withColumn("median_temp", F.when(is_finding, F.col("check.median")))
+        .select("*", F.posexplode(F.array(problem, consequence)).alias("part", "incident"))
+        .where("incident IS NOT NULL")
+        .select(
             *CYCLE_KEY,
-            "index + 1 AS seq",
-            "event.incident",
-            "event.sensor_ord",
-            "event.attempt_no",
+            F.row_number().over(in_order).alias("seq"),
+            "incident",
+            "sensor_ord",
+            "attempt_no",
             *[f"held.{quantity}" for quantity in QUANTITIES],
-            "event.median_temp",
+            "median_temp",
             "created_at",
         )
     )

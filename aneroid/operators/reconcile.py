@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions.evaluation import bind, once
-from aneroid.operators.cycles import gather_cycles, held_read, used_after_selection
+from aneroid.operators.cycles import gather_cycles, held_read, parsed_count, used_after_selection
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor, result_columns
 
@@ -36,7 +36,7 @@ class _Checks:
     per_pass: int
 
     def silent_sensor(self) -> Column:
-        return _first([held_read(tally, self.tries).isNull() for tally in self.tallies])
+        return _first([parsed_count(tally, self.tries) == 0 for tally in self.tallies])
 
     def first_used(self) -> Column:
         none = F.lit(0)
