@@ -107,7 +107,7 @@ def _downsample(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over weather, weather_daily, weather_hourly and weather_quantiles()."""
-    catalog.expose(Warehouse(spark, args.warehouse).readings.read())
+    catalog.expose(Warehouse(spark, args.warehouse).readings.read(), args.zone)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -248,7 +248,8 @@ def build_parser() -> ArgumentParser:
     command = add("query", _query, result=True)
     command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     command.add_argument("data_dir")
-    add("sql", _sql, "warehouse", "statement", result=True)
+    command = add("sql", _sql, "warehouse", "statement", result=True)
+    command.add_argument("--zone", default="UTC", help="where the views' days begin")
     _add_models(add("model", _model))
     _add_stream_jobs(add("stream", _stream))
     return parser

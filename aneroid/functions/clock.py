@@ -68,20 +68,23 @@ def utc_date(time: str) -> Column:
     return F.expr(utc_date_sql(time))
 
 
-def period_start(time: str, grain: str, zone: str = "UTC") -> Column:
-    """The first instant of the hour, day, week or month that holds ``time`` in ``zone``.
-
-    Weeks start on Monday. An hour that clocks show twice is two different hours.
-    """
+def period_start_sql(time: str, grain: str, zone: str = "UTC") -> str:
+    """SQL text of :func:`period_start`."""
     wall_clock = time if zone == "UTC" else f"from_utc_timestamp({time}, {zone!r})"
     if grain == "hour":
-        past_the_hour = f"pmod(unix_micros({wall_clock}), {HOUR})"
-        return F.expr(f"timestamp_micros(unix_micros({time}) - {past_the_hour})")
+        return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({wall_clock}), {HOUR}))"
     if grain == "day":
-        start = floor_time(wall_clock, DAY)
+        start = floor_time_sql(wall_clock, DAY)
     elif grain in ("week", "month"):
-        first_day = F.unix_date(F.trunc(utc_date(wall_clock), grain))
-        start = F.timestamp_micros(first_day.cast("long") * DAY)
+        start = f"timestamp_micros(unix_date(trunc({utc_date_sql(wall_clock)}, '{grain}')) * {DAY})"
     else:
         raise ValueError(f"grain must be hour, day, week or month, not {grain!r}")
-    return start if zone == "UTC" else F.to_utc_timestamp(start, zone)
+    return start if zone == "UTC" else f"to_utc_timestamp({start}, {zone!r})"
+
+
+def period_start(time: str, grain: str, zone: str = "UTC") -> Column:
+    """The first instant of the hour, day, week or month that holds ``time`` in ``zone``.
+
+    Weeks start on Monday. An hour that clocks show twice is two different hours.
+    """
+    return F.expr(period_start_sql(time, grain, zone))

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from aneroid.operators.runs import find_runs
 from aneroid.operators.segments import Running, Segments
 from aneroid.schemas import THERMOMETERS
 from aneroid.sensors import MAX_DEVIATION
@@ -75,7 +76,7 @@ def advance_alerts(
 
     decisive = marked.where("decisive").select(*_JUDGED)
     decisive = decisive.unionByName(memory.where("opened").select(*_JUDGED))
-    turns = series.runs(decisive, "deviates", 1).select("station_id", "first.*", "deviates")
+    turns = find_runs(series, decisive, "deviates").select("station_id", "first.*", "deviates")
     openings = keep(series.sliding(turns, 1, _mark_next).where("deviates"))
 
     alerts = openings.selectExpr(

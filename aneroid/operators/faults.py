@@ -9,6 +9,7 @@ from aneroid.functions import clock
 from aneroid.functions.limits import TEMPERATURE
 from aneroid.functions.moments import Moments, sums_sql
 from aneroid.operators.downsample import TIME_ORDER
+from aneroid.operators.runs import find_runs
 from aneroid.operators.segments import Segments
 from aneroid.schemas import ANY_MEASUREMENT, MEASUREMENTS
 from aneroid.sensors import MAX_DEVIATION
@@ -30,8 +31,8 @@ def stuck_sensor_runs(readings: DataFrame, min_length: int = STUCK_LENGTH) -> Da
     values = stations.shuffle(readings).selectExpr(
         "*", f"stack({len(MEASUREMENTS)}, {measures}) AS (measure_name, stuck_value)"
     )
-    series = stations.divided_by("measure_name")
-    return series.runs(values.dropna(subset="stuck_value"), "stuck_value", min_length).selectExpr(
+    series, present = stations.divided_by("measure_name"), values.dropna(subset="stuck_value")
+    return find_runs(series, present, "stuck_value", min_length).selectExpr(
         "station_id",
         "measure_name",
         "first.id AS first_id",

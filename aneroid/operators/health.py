@@ -8,6 +8,7 @@ from aneroid.operators.coverage import slot_of
 from aneroid.operators.decode import decode, of_sensors
 from aneroid.operators.ingest import ALLOWED_DELAY
 from aneroid.operators.reconcile import reads_used
+from aneroid.operators.runs import find_runs
 from aneroid.operators.segments import Segments
 from aneroid.schemas import ATTEMPT_KEY
 
@@ -66,7 +67,7 @@ def failure_streaks(attempts: DataFrame, min_cycles: int = 3) -> DataFrame:
     )
     series = Segments(attempts, DEVICE, ["observed_at", "cycle_id"])
     return (
-        series.runs(cycles, "failed", min_cycles, highest=["ended_at"])
+        find_runs(series, cycles, "failed", min_cycles, highest=["ended_at"])
         .where("failed")
         .selectExpr(
             *DEVICE,

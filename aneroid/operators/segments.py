@@ -173,65 +173,6 @@ class Segments:
         seams = compute(measured.where(near_cut(2 * reach)), shortened).where(near_cut(reach))
         return inner.unionByName(seams).drop("_from_edge")
 
-    def runs(
-        self, rows: DataFrame, value: str, min_length: int, highest: Sequence[str] = ()
-    ) -> DataFrame:
-        """One row per maximal run of at least ``min_length`` rows with the same ``value``.
-
-        ``first`` and ``last`` are structs of the order columns at the run's ends, ``run_length``
-        counts its rows and ``is_final`` tells whether the series ends with it. Each column in
-        ``highest`` is reduced to its maximum over the run.
-        """
-        tick = self.order[0]
-        changed = ~F.col(value).eqNullSafe(F.lag(value).over(self.window))
-        numbered = self.label(rows).withColumns(
-            {
-                "_run": F.count_if(changed).over(self.window),
-                "_place": F.row_number().over(self.window),
-                "_closes": F.lead(tick).over(self.window).isNull(),
-            }
-        )
-        maxima = [F.max(name).alias(name) for name in highest]
-
-        def end(pick: Callable[[str, str], Column]) -> Column:
-            return F.struct(*[pick(name, "_place").alias(name) for name in self.order])
-
-        pieces = numbered.groupBy(*self.by, SEGMENT, "_run", value).agg(
-            end(F.min_by).alias("first"),
-            end(F.max_by).alias("last"),
-            F.count("*").alias("run_length"),
-            F.max("_closes").alias("is_final"),
-            (F.min("_place") == 1).alias("_opens"),
-            *maxima,
-        )
-        columns = [*self.by, value, "first", "last", "run_length", "is_final", *highest]
-        long_enough = F.col("run_length") >= min_length
-        if not self._cuts:
-            return pieces.where(long_enough).select(*columns)
-
-        # Only the first and last piece of a segment can go on in another segment, so only those
-        # meet in one group per series. Every other piece stays with its own segment.
-        at_cut = F.col("_opens") | F.col("is_final")
-        pieces = pieces.where(long_enough | at_cut).withColumn(
-            "_group", F.when(~at_cut, F.col(SEGMENT))
-        )
-        along = Window.partitionBy(*self.by, "_group").orderBy("first")
-        goes_on = F.col("_opens") & F.col(value).eqNullSafe(F.lag(value).over(along))
-        linked = pieces.withColumns(
-            {
-                "_run": F.count_if(~goes_on).over(along),
-                "is_final": F.col("is_final") & F.lead("first").over(along).isNull(),
-            }
-        )
-        joined = linked.groupBy(*self.by, "_group", "_run", value).agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("run_length").alias("run_length"),
-            F.max("is_final").alias("is_final"),
-            *maxima,
-        )
-        return joined.where(long_enough).select(*columns)
-
     @property
     def _is_cut(self) -> Column:
         return F.expr(key_among_sql(self._cut_by, self._cuts))

@@ -95,7 +95,7 @@ def lookup(
     the facts of each heavy key are dealt out over as many tasks as they need, by the hash of
     their ``spread_by`` columns. Only the table rows of those keys are repeated.
     """
-    if table.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if table.count() <= broadcast_rows:
         return join_null_safe(facts, F.broadcast(table), keys, how)
     heavy = heavy_keys(facts, keys)
     most_shares = max((len(cuts) + 1 for cuts in heavy.values()), default=1)

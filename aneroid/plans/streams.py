@@ -84,7 +84,7 @@ STREAM_ROLLUP_HOURLY_SQL = STATION_HOURS_SQL
 
 def stream_rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's daily statistics current, with days cut at local midnight."""
-    job = LocalDailyRollup(spark, _output(spark), load(spark, data_dir, "stations"))
+    job = LocalDailyRollup(spark, _output(spark), stations=load(spark, data_dir, "stations"))
     return job.run(_feed(spark, data_dir, "readings"))
 
 

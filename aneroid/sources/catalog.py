@@ -14,16 +14,14 @@ from aneroid.operators.segments import SEGMENT, Segments
 from aneroid.schemas import METRICS, READINGS
 from aneroid.sources.files import Folder
 
-# Each view with the name and the length of its periods.
-VIEWS = {"weather_daily": ("day", clock.DAY), "weather_hourly": ("hour", clock.HOUR)}
+VIEW_GRAINS = {"weather_daily": "day", "weather_hourly": "hour"}
 
 _SUMS = ", ".join(sums_sql(METRIC_TERMS))
 _MERGED_SUMS = ", ".join(sums_sql({name: name for name in METRIC_TERMS}))
 
 
-def _view_sql(view: str, table: str) -> str:
-    grain, span = VIEWS[view]
-    period = clock.floor_time_sql("created_at", span)
+def _rollup_sql(table: str, grain: str, zone: str) -> str:
+    period = clock.period_start_sql("created_at", grain, zone)
     return f"""
         SELECT {grain}, {", ".join(statistics_sql())}
         FROM (SELECT {period} AS {grain}, {_SUMS} FROM {table} GROUP BY ALL)
@@ -31,7 +29,7 @@ def _view_sql(view: str, table: str) -> str:
     """
 
 
-def create_views(spark: SparkSession, namespace: str, location: str) -> None:
+def create_views(spark: SparkSession, namespace: str, location: str, zone: str = "UTC") -> None:
     """Set up ``weather``, ``weather_daily`` and ``weather_hourly`` in a namespace.
 
     Rows already at ``location`` are kept, even if the catalog has forgotten the table.
@@ -45,8 +43,9 @@ def create_views(spark: SparkSession, namespace: str, location: str) -> None:
             f"USING parquet PARTITIONED BY (date) LOCATION {folder.path!r}"
         )
         spark.catalog.recoverPartitions(table)
-    for view in VIEWS:
-        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.{view} AS {_view_sql(view, table)}")
+    for view, grain in VIEW_GRAINS.items():
+        query = _rollup_sql(table, grain, zone)
+        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.{view} AS {query}")
 
 
 def insert_readings(readings: DataFrame, namespace: str) -> None:
@@ -134,10 +133,11 @@ def register_downsample(spark: SparkSession, source: str) -> None:
     """)
 
 
-def expose(readings: DataFrame) -> None:
+def expose(readings: DataFrame, zone: str = "UTC") -> None:
     """Offer some readings to this session's SQL: as ``weather``, both views and the function."""
     spark = readings.sparkSession
     readings.createOrReplaceTempView("weather")
-    for view in VIEWS:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {_view_sql(view, 'weather')}")
+    for view, grain in VIEW_GRAINS.items():
+        query = _rollup_sql("weather", grain, zone)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
     register_downsample(spark, "weather")

@@ -1,8 +1,10 @@
 """Raising alerts on failing and on disagreeing sensors."""
 
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions import clock
@@ -12,7 +14,7 @@ from aneroid.operators.health import ALERT_SLOTS, add_failure_counts, count_fail
 from aneroid.operators.ingest import is_late
 from aneroid.schemas import ATTEMPT_KEY
 from aneroid.sources.feed import Feed
-from aneroid.sources.table import MergeTable
+from aneroid.sources.table import MergeTable, Table
 from aneroid.streaming.job import Batch, StreamJob, first_period
 
 
@@ -23,6 +25,7 @@ def _count_fields(period: str) -> str:
     )
 
 
+@dataclass(kw_only=True)
 class FailureAlerts(StreamJob):
     """Sliding hours in which most of a sensor's reads failed.
 
@@ -32,21 +35,14 @@ class FailureAlerts(StreamJob):
     own clock, which may run fast, never moves the watermark.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, every: str | None = None, disorder: str = "1 hour"
-    ):
-        super().__init__(spark, output, every)
-        self._disorder = disorder
-        counts = self._table("failure_counts", _count_fields("slot"), "slot")
-        self._counts = MergeTable(counts, add_failure_counts)
-        self._alerts = self._table("failure_alerts", _count_fields("period_start"), "period_start")
+    disorder: str = "1 hour"
 
     def start(self, attempts: Feed) -> list[StreamingQuery]:
         on_time = of_sensors(attempts.read(self.spark, "attempts")).where(~is_late())
         distinct = (
             decode(on_time)
             .select(*ATTEMPT_KEY, "observed_at", "received_at", "sane")
-            .withWatermark("received_at", self._disorder)
+            .withWatermark("received_at", self.disorder)
             .dropDuplicates([*ATTEMPT_KEY, "received_at"])
         )
         return [self._launch("failures", distinct, self._revise, stateful=True)]
@@ -54,6 +50,15 @@ class FailureAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    @cached_property
+    def _counts(self) -> MergeTable:
+        counts = self._table("failure_counts", _count_fields("slot"), "slot")
+        return MergeTable(counts, add_failure_counts)
+
+    @cached_property
+    def _alerts(self) -> Table:
+        return self._table("failure_alerts", _count_fields("period_start"), "period_start")
+
     def _revise(self, batch: Batch) -> None:
         self._counts.add(count_failures(batch.rows), batch.label)
         reach = timedelta(microseconds=(ALERT_SLOTS - 1) * clock.SLOT)
@@ -68,18 +73,20 @@ class DeviationAlerts(StreamJob):
     that one station's share of a batch can be split over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
-        super().__init__(spark, output, every)
-        alerts = self._table("deviation_alerts", ALERT_FIELDS, "opened_at")
-        self._alerts = MergeTable(alerts, merge_alerts)
-        self._memory = self._table("deviation_memory", MEMORY_FIELDS)
-
     def start(self, readings: Feed) -> list[StreamingQuery]:
         return [self._launch("deviations", readings.read(self.spark, "readings"), self._advance)]
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    @cached_property
+    def _alerts(self) -> MergeTable:
+        return MergeTable(self._table("deviation_alerts", ALERT_FIELDS, "opened_at"), merge_alerts)
+
+    @cached_property
+    def _memory(self) -> Table:
+        return self._table("deviation_memory", MEMORY_FIELDS)
+
     def _advance(self, batch: Batch) -> None:
         alerts, memory = advance_alerts(batch.rows, self._memory.read(), keep=batch.keep)
         # The memory goes last: until it is written, a repeated batch starts from the same one.

@@ -1,8 +1,10 @@
 """Cleaning raw device reads as they arrive."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,12 +26,13 @@ from aneroid.schemas import (
 )
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
 from aneroid.sources.feed import Feed
-from aneroid.sources.table import MergeTable, latest_revision
+from aneroid.sources.table import MergeTable, Table, latest_revision
 from aneroid.streaming.job import Batch, StreamJob, first_period
 
 _REVISED_CYCLE = "station_id bigint, cycle_id bigint, revision bigint, created_at timestamp"
 
 
+@dataclass(kw_only=True)
 class Ingest(StreamJob):
     """Keeps one reading per cycle, from the reads that reach the collector on time.
 
@@ -40,34 +43,19 @@ class Ingest(StreamJob):
     then stays bounded, and a cycle that does go on afterwards starts over.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        every: str | None = None,
-        sensors: Sequence[Sensor] = STANDARD_SENSORS,
-        policy: RetryPolicy = DEFAULT_POLICY,
-        close_after: str | None = None,
-    ):
-        super().__init__(spark, output, every)
-        self._sensors, self._policy, self._close_after = sensors, policy, close_after
-        schema = f"{_REVISED_CYCLE}, outcome string, slot timestamp, {MEASUREMENT_FIELDS}"
-        self._readings = MergeTable(
-            self._table("readings", schema, "created_at"), latest_revision(CYCLE_KEY)
-        )
-        unrounded = f"{_REVISED_CYCLE}, {UNROUNDED_FIELDS}"
-        self._rejected = self._table("rejected", unrounded, "created_at")
-        self._late = self._table("late_attempts", ATTEMPTS, "received_at")
+    sensors: Sequence[Sensor] = STANDARD_SENSORS
+    policy: RetryPolicy = DEFAULT_POLICY
+    close_after: str | None = None
 
     def start(self, attempts: Feed) -> list[StreamingQuery]:
         stream = attempts.read(self.spark, "attempts")
-        decoded = decode(stream.where(~is_late()), self._sensors)
+        decoded = decode(stream.where(~is_late()), self.sensors)
         closing = []
-        if self._close_after:
-            decoded = decoded.withWatermark("received_at", self._close_after)
-            closing = [F.session_window("received_at", self._close_after)]
-        cycles = gather_cycles(decoded, len(self._sensors), self._policy.max_attempts, *closing)
-        cleaned = conform_cycles(reconcile_gathered(cycles, self._sensors, self._policy)).select(
+        if self.close_after:
+            decoded = decoded.withWatermark("received_at", self.close_after)
+            closing = [F.session_window("received_at", self.close_after)]
+        cycles = gather_cycles(decoded, len(self.sensors), self.policy.max_attempts, *closing)
+        cleaned = conform_cycles(reconcile_gathered(cycles, self.sensors, self.policy)).select(
             *CYCLE_KEY, "created_at", "outcome", slot_of("started_at"), *MEASUREMENTS, "rounded"
         )
         mode = "append" if closing else "update"
@@ -89,6 +77,19 @@ class Ingest(StreamJob):
         """The reads that were set aside, each once."""
         return self._late.read()
 
+    @cached_property
+    def _readings(self) -> MergeTable:
+        schema = f"{_REVISED_CYCLE}, outcome string, slot timestamp, {MEASUREMENT_FIELDS}"
+        return MergeTable(self._table("readings", schema, "created_at"), latest_revision(CYCLE_KEY))
+
+    @cached_property
+    def _rejected(self) -> Table:
+        return self._table("rejected", f"{_REVISED_CYCLE}, {UNROUNDED_FIELDS}", "created_at")
+
+    @cached_property
+    def _late(self) -> Table:
+        return self._table("late_attempts", ATTEMPTS, "received_at")
+
     def _set_aside(self, batch: Batch) -> None:
         self._late.append_new(batch.rows.distinct(), ATTEMPT_KEY, within_dates=True)
 
@@ -106,13 +107,13 @@ class IngestToHourly(Ingest):
     hour in which the oldest of its cycles began.
     """
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self._hourly = self._table("hourly", f"hour timestamp, {STATISTIC_FIELDS}", "hour")
-
     def result(self) -> DataFrame:
         return self._hourly.read()
 
+    @cached_property
+    def _hourly(self) -> Table:
+        return self._table("hourly", f"hour timestamp, {STATISTIC_FIELDS}", "hour")
+
     def _store_cycles(self, batch: Batch) -> None:
         super()._store_cycles(batch)
         start = first_period(batch.rows, "slot", clock.HOUR)

@@ -49,6 +49,7 @@ def first_period(rows: DataFrame, time: str, span: int) -> datetime:
     return clock.from_micros(rows.select(earliest).first()[0])
 
 
+@dataclass
 class StreamJob(ABC):
     """A job whose tables and progress live together in the shared folder ``output``.
 
@@ -56,10 +57,9 @@ class StreamJob(ABC):
     it has caught up with its feeds. Either way it resumes where an earlier run left off.
     """
 
-    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
-        self.spark = spark
-        self.output = str(output).rstrip("/")
-        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+    spark: SparkSession
+    output: str
+    every: str | None = None
 
     @abstractmethod
     def start(self, *feeds: Feed) -> list[StreamingQuery]:
@@ -101,10 +101,11 @@ class StreamJob(ABC):
             finally:
                 batch.release()
 
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle_batch)
             .option("checkpointLocation", f"{self.output}/_progress/{name}")
-            .trigger(**self._trigger)
+            .trigger(**trigger)
             .start()
         )

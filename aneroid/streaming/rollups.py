@@ -1,24 +1,21 @@
 """Keeping means and spreads current as readings arrive."""
 
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.moments import METRIC_SUM_FIELDS, STATISTIC_FIELDS
+from aneroid.operators import rollups
 from aneroid.operators.register import with_local_time
-from aneroid.operators.rollups import (
-    finish_sums,
-    merge_sums,
-    metric_stats,
-    metric_sums,
-    station_sums,
-)
 from aneroid.sources.feed import Feed
 from aneroid.sources.table import MergeTable, latest_revision
 from aneroid.streaming.job import Batch, StreamJob
 
+_LOCAL_DAY = ["station_id", "local_date"]
+
 
 class HourlyRollup(StreamJob):
     """Each station's statistics per UTC hour. Every reading counts, however late it comes.
@@ -27,47 +24,46 @@ class HourlyRollup(StreamJob):
     would grow for ever. A batch only adds its own sums to that table.
     """
 
-    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
-        super().__init__(spark, output, every)
-        schema = f"station_id bigint, hour timestamp, {METRIC_SUM_FIELDS}"
-        merge = partial(merge_sums, by=["station_id", "hour"])
-        self._sums = MergeTable(self._table("hourly_sums", schema, "hour"), merge)
-
     def start(self, readings: Feed) -> list[StreamingQuery]:
         return [self._launch("hourly", readings.read(self.spark, "readings"), self._add)]
 
     def result(self) -> DataFrame:
-        return finish_sums(self._sums.read())
+        return rollups.finish_sums(self._sums.read())
+
+    @cached_property
+    def _sums(self) -> MergeTable:
+        schema = f"station_id bigint, hour timestamp, {METRIC_SUM_FIELDS}"
+        merge = partial(rollups.merge_sums, by=["station_id", "hour"])
+        return MergeTable(self._table("hourly_sums", schema, "hour"), merge)
 
     def _add(self, batch: Batch) -> None:
-        self._sums.add(station_sums(batch.rows, "hour"), batch.label)
+        self._sums.add(rollups.station_sums(batch.rows, "hour"), batch.label)
 
 
+@dataclass(kw_only=True)
 class LocalDailyRollup(StreamJob):
-    """Like :class:`HourlyRollup`, for days that are cut at each station's own midnight."""
+    """Each station's statistics per day, cut at its own midnight. Every reading counts."""
 
-    _KEY = ("station_id", "local_date")
-
-    def __init__(
-        self, spark: SparkSession, output: str, stations: DataFrame, every: str | None = None
-    ):
-        super().__init__(spark, output, every)
-        self._stations = stations
-        schema = f"station_id bigint, local_date date, {METRIC_SUM_FIELDS}"
-        merge = partial(merge_sums, by=self._KEY)
-        self._sums = MergeTable(self._table("daily_sums", schema, "local_date"), merge)
+    stations: DataFrame
 
     def start(self, readings: Feed) -> list[StreamingQuery]:
         return [self._launch("daily", readings.read(self.spark, "readings"), self._add)]
 
     def result(self) -> DataFrame:
-        return finish_sums(self._sums.read())
+        return rollups.finish_sums(self._sums.read())
+
+    @cached_property
+    def _sums(self) -> MergeTable:
+        schema = f"station_id bigint, local_date date, {METRIC_SUM_FIELDS}"
+        merge = partial(rollups.merge_sums, by=_LOCAL_DAY)
+        return MergeTable(self._table("daily_sums", schema, "local_date"), merge)
 
     def _add(self, batch: Batch) -> None:
-        local = with_local_time(batch.rows, self._stations)
-        self._sums.add(metric_sums(local, self._KEY), batch.label)
+        local = with_local_time(batch.rows, self.stations)
+        self._sums.add(rollups.metric_sums(local, _LOCAL_DAY), batch.label)
 
 
+@dataclass(kw_only=True)
 class FleetRollup(StreamJob):
     """The whole fleet's statistics per UTC hour or day, from windows in Spark's state.
 
@@ -76,31 +72,29 @@ class FleetRollup(StreamJob):
     and later readings for it are dropped.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        every: str | None = None,
-        grain: str = "hour",
-        watermark: str | None = None,
-    ):
-        if grain not in ("hour", "day"):
-            raise ValueError(f"grain must be hour or day, not {grain!r}")
-        super().__init__(spark, output, every)
-        self._grain, self._watermark = grain, watermark
-        schema = f"{grain} timestamp, {STATISTIC_FIELDS}, revision bigint"
-        self._periods = MergeTable(self._table(grain, schema, grain), latest_revision([grain]))
+    grain: str = "hour"
+    watermark: str | None = None
+
+    def __post_init__(self):
+        if self.grain not in ("hour", "day"):
+            raise ValueError(f"grain must be hour or day, not {self.grain!r}")
 
     def start(self, readings: Feed) -> list[StreamingQuery]:
         stream = readings.read(self.spark, "readings")
-        if self._watermark:
-            stream = stream.withWatermark("created_at", self._watermark)
-        windows = metric_stats(stream, [F.window("created_at", f"1 {self._grain}")])
-        periods = windows.withColumn(self._grain, F.col("window.start")).drop("window")
-        return [self._launch(self._grain, periods, self._revise, "update", stateful=True)]
+        if self.watermark:
+            stream = stream.withWatermark("created_at", self.watermark)
+        windows = rollups.metric_stats(stream, [F.window("created_at", f"1 {self.grain}")])
+        periods = windows.withColumn(self.grain, F.col("window.start")).drop("window")
+        return [self._launch(self.grain, periods, self._revise, "update", stateful=True)]
 
     def result(self) -> DataFrame:
         return self._periods.read().drop("revision")
 
+    @cached_property
+    def _periods(self) -> MergeTable:
+        schema = f"{self.grain} timestamp, {STATISTIC_FIELDS}, revision bigint"
+        periods = self._table(f"fleet_by_{self.grain}", schema, self.grain)
+        return MergeTable(periods, latest_revision([self.grain]))
+
     def _revise(self, batch: Batch) -> None:
         self._periods.add(batch.rows.withColumn("revision", F.lit(batch.number)), batch.label)

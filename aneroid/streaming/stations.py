@@ -1,23 +1,14 @@
 """Following what each station is doing right now."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.operators.conditions import (
-    LATEST_FIELDS,
-    current_conditions,
-    latest_values,
-    merge_latest,
-)
-from aneroid.operators.coverage import (
-    first_per_slot,
-    flag_silence,
-    merge_sessions,
-    station_sessions,
-)
+from aneroid.operators import conditions, coverage
 from aneroid.schemas import MEASUREMENT_FIELDS
 from aneroid.sources.feed import Feed
-from aneroid.sources.table import MergeTable
+from aneroid.sources.table import MergeTable, Table
 from aneroid.streaming.job import Batch, StreamJob
 
 
@@ -27,53 +18,53 @@ class SlotReadings(StreamJob):
     The table itself is the memory: a batch is checked against the dates that it touches.
     """
 
-    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
-        super().__init__(spark, output, every)
-        schema = "station_id bigint, slot timestamp, id bigint, created_at timestamp"
-        self._passed = self._table("slot_readings", f"{schema}, {MEASUREMENT_FIELDS}", "slot")
-
     def start(self, readings: Feed) -> list[StreamingQuery]:
         return [self._launch("slots", readings.read(self.spark, "readings"), self._pass_on)]
 
     def result(self) -> DataFrame:
         return self._passed.read()
 
+    @cached_property
+    def _passed(self) -> Table:
+        schema = "station_id bigint, slot timestamp, id bigint, created_at timestamp"
+        return self._table("slot_readings", f"{schema}, {MEASUREMENT_FIELDS}", "slot")
+
     def _pass_on(self, batch: Batch) -> None:
-        firsts = batch.keep(first_per_slot(batch.rows))
+        firsts = batch.keep(coverage.first_per_slot(batch.rows))
         self._passed.append_new(firsts, ["station_id", "slot"], within_dates=True)
 
 
 class CurrentConditions(StreamJob):
     """One row per station with its latest plausible values. Late rows never replace newer ones."""
 
-    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
-        super().__init__(spark, output, every)
-        conditions = self._table("conditions", LATEST_FIELDS)
-        self._latest = MergeTable(conditions, merge_latest, max_parts=1)
-
     def start(self, readings: Feed) -> list[StreamingQuery]:
         return [self._launch("conditions", readings.read(self.spark, "readings"), self._upsert)]
 
     def result(self) -> DataFrame:
-        return current_conditions(self._latest.table.read())
+        return conditions.current_conditions(self._latest.table.read())
+
+    @cached_property
+    def _latest(self) -> MergeTable:
+        latest = self._table("conditions", conditions.LATEST_FIELDS)
+        return MergeTable(latest, conditions.merge_latest, max_parts=1)
 
     def _upsert(self, batch: Batch) -> None:
-        self._latest.add(latest_values(batch.rows), batch.label)
+        self._latest.add(conditions.latest_values(batch.rows), batch.label)
 
 
 class StationSessions(StreamJob):
     """Each station's spells of uptime. A late reading can extend a session or unite two."""
 
-    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
-        super().__init__(spark, output, every)
-        schema = "station_id bigint, started_at timestamp, ended_at timestamp, row_count bigint"
-        self._sessions = MergeTable(self._table("sessions", schema, "started_at"), merge_sessions)
-
     def start(self, readings: Feed) -> list[StreamingQuery]:
         return [self._launch("sessions", readings.read(self.spark, "readings"), self._add)]
 
     def result(self) -> DataFrame:
-        return flag_silence(self._sessions.read())
+        return coverage.flag_silence(self._sessions.read())
+
+    @cached_property
+    def _sessions(self) -> MergeTable:
+        schema = "station_id bigint, started_at timestamp, ended_at timestamp, row_count bigint"
+        return MergeTable(self._table("sessions", schema, "started_at"), coverage.merge_sessions)
 
     def _add(self, batch: Batch) -> None:
-        self._sessions.add(station_sessions(batch.rows), batch.label)
+        self._sessions.add(coverage.station_sessions(batch.rows), batch.label)

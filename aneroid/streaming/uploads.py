@@ -1,8 +1,9 @@
 """Matching uploads with their replies as both arrive."""
 
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,14 +30,6 @@ class UploadAcks(StreamJob):
     in dated tables, and a batch matches its own cycles anew within the dates that it touches.
     """
 
-    def __init__(self, spark: SparkSession, output: str, every: str | None = None):
-        super().__init__(spark, output, every)
-        self._replies = MergeTable(
-            self._table("replies", _REPLY_FIELDS, "replied_at"), lambda rows: rows.distinct()
-        )
-        schema = f"upload_id bigint, received_at timestamp, {_REPLY_FIELDS}"
-        self._answers = MergeTable(self._table("answers", schema, "received_at"), _earliest_reply)
-
     def start(self, uploads: Feed, responses: Feed) -> list[StreamingQuery]:
         posted = uploads.read(self.spark, "uploads").select(*_UPLOAD)
         replies = upload_outcomes(responses.read(self.spark, "responses")).select(*_REPLY)
@@ -51,6 +44,16 @@ class UploadAcks(StreamJob):
             "coalesce(outcome, IF(received_at IS NULL, 'unstamped', 'no_reply')) AS outcome",
         )
 
+    @cached_property
+    def _replies(self) -> MergeTable:
+        replies = self._table("replies", _REPLY_FIELDS, "replied_at")
+        return MergeTable(replies, lambda rows: rows.distinct())
+
+    @cached_property
+    def _answers(self) -> MergeTable:
+        schema = f"upload_id bigint, received_at timestamp, {_REPLY_FIELDS}"
+        return MergeTable(self._table("answers", schema, "received_at"), _earliest_reply)
+
     def _match(self, batch: Batch) -> None:
         rows = batch.keep(batch.rows.distinct())
         posted = rows.where("upload_id IS NOT NULL").select(*_UPLOAD)

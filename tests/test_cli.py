@@ -51,7 +51,7 @@ def test_a_stream_command_catches_up_and_ends(spark, table, tmp_path):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "output")
     frame(spark, "readings", [reading(1, at(0), 10)]).write.parquet(feed)
     main(["stream", "daily", feed, output, "--stations", table("stations")])
-    days = LocalDailyRollup(spark, output, frame(spark, "stations", [])).result()
+    days = LocalDailyRollup(spark, output, stations=frame(spark, "stations", [])).result()
     assert rows_of(days, "local_date", "temp_avg") == [(at(days=-1).date(), 10)]
 
 

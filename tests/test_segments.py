@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aneroid.operators.asof import Timed, asof_join
+from aneroid.operators.runs import find_runs
 from aneroid.operators.segments import SEGMENT, Running, Segments
-from aneroid.operators.skew import heavy_keys, lookup
+from aneroid.operators.skew import heavy_keys, join_many_to_many, lookup, splittable
 from tests.support import assert_same_rows, at, rows_of
 
 
@@ -82,7 +83,7 @@ def test_runs_are_joined_across_cuts(rows, table, series, min_length):
                 expected.append(
                     (name, value, ids[0], ids[-1], len(run), run[-1] == own[-1], max(ids))
                 )
-    runs = series.runs(table.withColumn("top", F.col("id")), "value", min_length, highest=["top"])
+    runs = find_runs(series, table.withColumn("top", F.col("id")), "value", min_length, ["top"])
     columns = ["name", "value", "first.id AS a", "last.id AS b", "run_length", "is_final", "top"]
     assert_same_rows(rows_of(runs.selectExpr(*columns)), expected)
 
@@ -104,6 +105,26 @@ def test_a_salted_lookup_equals_a_broadcast_one(spark, table, how):
     assert_same_rows(rows_of(salted), rows_of(lookup(table, labels, ["name"], ["id"], how)))
 
 
+def test_the_pairs_of_a_crowded_key_are_formed_in_many_tasks(spark):
+    left, right = (spark.range(100).selectExpr("id div 90 AS key", f"id AS {s}") for s in "ab")
+    pairs = join_many_to_many(left, right, ["key"], spread_by="a", task_pairs=100)
+    assert_same_rows(rows_of(pairs), rows_of(left.join(right, "key")))
+    per_task = pairs.groupBy(F.spark_partition_id()).count()
+    assert per_task.select(F.max("count")).first()[0] < 90 * 90 / 3
+
+
+def test_spark_splits_a_skewed_join_with_a_splittable_aggregate(spark, capsys):
+    eager = spark.newSession()
+    eager.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    eager.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    eager.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts = eager.range(200_000).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id")
+    joined = facts.join(splittable(facts.groupBy("key").count()), "key").select(F.sum("id"))
+    joined.collect()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
 def test_asof_join_equals_trying_every_sample(spark, direction):
     rng = Random(3)

@@ -80,11 +80,12 @@ def troubled_runs(spark, awkward_dir, tmp_path_factory):
             rows = pq.read_table(location(awkward_dir, table)).sort_by(order)
             size = len(rows) // 3 + 1
             feeds.append([deliver(root / table, rows.slice(n * size, size)) for n in range(3)][-1])
-        register = [load(spark, awkward_dir, "stations")] if kind is LocalDailyRollup else []
+        register = {"stations": load(spark, awkward_dir, "stations")}
+        options = register if kind is LocalDailyRollup else {}
         crashes = 0
         while True:
             try:
-                return kind(spark, root / "output", *register).run(*feeds).toArrow(), crashes
+                return kind(spark, root / "output", **options).run(*feeds).toArrow(), crashes
             except StreamingQueryException as error:
                 assert "simulated crash" in str(error)
                 crashes += 1

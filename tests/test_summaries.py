@@ -51,6 +51,8 @@ def test_hours_include_their_first_instant(history):
 def test_a_zone_moves_midnight(history):
     days = rollups.rollup_daily(history, zone="Europe/Berlin")
     assert rows_of(days, "day", "temp_avg")[:2] == [(at(hours=-1), 15), (at(hours=23), 30)]
+    catalog.expose(history, zone="Europe/Berlin")
+    assert rows_of(history.sparkSession.table("weather_daily")) == rows_of(days)
 
 
 def test_an_hour_that_clocks_show_twice_is_two_hours(spark):
