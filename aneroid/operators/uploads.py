@@ -120,24 +120,26 @@ def resend_backlog(uploads: DataFrame, responses: DataFrame, readings: DataFrame
 
 def collector_outages(responses: DataFrame) -> DataFrame:
     """Runs of adjacent slots in which more than half of the whole fleet's replies failed."""
-    replies = upload_outcomes(responses.distinct()).select(
-        "station_id", "outcome", clock.floor_time("replied_at", clock.SLOT).alias("slot")
-    )
-    failed = F.col("outcome") != "ok"
+    slot = clock.floor_time("replied_at", clock.SLOT).alias("slot")
+    counts = upload_outcomes(responses.distinct()).groupBy(slot, "station_id", "outcome").count()
+
+    def replies(condition: str) -> Column:
+        return F.expr(f"sum(IF({condition}, count, 0))")
+
     down = (
-        replies.groupBy("slot")
-        .agg((2 * F.count_if(failed) > F.count("*")).alias("is_down"))
+        counts.groupBy("slot")
+        .agg((replies("outcome != 'ok'") > replies("outcome = 'ok'")).alias("is_down"))
         .where("is_down")
         .select("slot", clock.shifted("slot", clock.SLOT).alias("slot_end"))
     )
     return (
-        replies.join(with_spell_start(down, [], "slot", "slot_end", max_pause=0), "slot")
+        counts.join(with_spell_start(down, [], "slot", "slot_end", max_pause=0), "slot")
         .groupBy(F.col("spell_start").alias("outage_start"))
         .agg(
             F.max("slot_end").alias("outage_end"),
-            F.count("*").alias("reply_count"),
-            *[F.count_if(F.col("outcome") == kind).alias(f"{kind}s") for kind in FAILURES],
-            F.count_distinct(F.when(failed, F.col("station_id"))).alias("station_count"),
+            F.sum("count").alias("reply_count"),
+            *[replies(f"outcome = '{kind}'").alias(f"{kind}s") for kind in FAILURES],
+            F.expr("count(DISTINCT IF(outcome != 'ok', station_id, NULL)) AS station_count"),
         )
     )
 

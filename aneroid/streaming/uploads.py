@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aneroid.operators.skew import lookup
 from aneroid.operators.uploads import match_replies, upload_outcomes
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sources.feed import Feed
@@ -18,6 +19,18 @@ _REPLY = [*CYCLE_KEY, "replied_at", "outcome"]
 _REPLY_FIELDS = "station_id bigint, cycle_id bigint, replied_at timestamp, outcome string"
 
 
+def _stack(uploads: DataFrame, replies: DataFrame) -> DataFrame:
+    return uploads.select(*_UPLOAD).unionByName(replies.select(*_REPLY), allowMissingColumns=True)
+
+
+def _uploads_in(stacked: DataFrame) -> DataFrame:
+    return stacked.where("upload_id IS NOT NULL").select(*_UPLOAD)
+
+
+def _replies_in(stacked: DataFrame) -> DataFrame:
+    return stacked.where("upload_id IS NULL").select(*_REPLY)
+
+
 def _earliest_reply(answers: DataFrame) -> DataFrame:
     reply = F.when(F.col("outcome").isNotNull(), F.struct("replied_at", "outcome"))
     return answers.groupBy(*_UPLOAD).agg(F.min(reply).alias("reply")).select(*_UPLOAD, "reply.*")
@@ -31,9 +44,8 @@ class UploadAcks(StreamJob):
     """
 
     def start(self, uploads: Feed, responses: Feed) -> list[StreamingQuery]:
-        posted = uploads.read(self.spark, "uploads").select(*_UPLOAD)
-        replies = upload_outcomes(responses.read(self.spark, "responses")).select(*_REPLY)
-        both = posted.unionByName(replies, allowMissingColumns=True)
+        replies = upload_outcomes(responses.read(self.spark, "responses"))
+        both = _stack(uploads.read(self.spark, "uploads"), replies)
         return [self._launch("acks", both, self._match)]
 
     def result(self) -> DataFrame:
@@ -56,16 +68,16 @@ class UploadAcks(StreamJob):
 
     def _match(self, batch: Batch) -> None:
         rows = batch.keep(batch.rows.distinct())
-        posted = rows.where("upload_id IS NOT NULL").select(*_UPLOAD)
-        self._replies.add(rows.where("upload_id IS NULL").select(*_REPLY), batch.label)
+        posted = _uploads_in(rows)
+        self._replies.add(_replies_in(rows), batch.label)
 
         # An upload and its reply may lie on either side of midnight.
         touched = dates_of(rows, "received_at", "replied_at")
         dates = {day + timedelta(days=shift) for day in touched for shift in (-1, 0, 1)}
-        cycles = rows.select(*CYCLE_KEY)
-        replies = self._replies.table.read(dates).join(cycles, CYCLE_KEY, "semi")
-        earlier = self._answers.table.read(dates).join(cycles, CYCLE_KEY, "semi")
-        stamped = posted.unionByName(earlier.select(*_UPLOAD)).where("received_at IS NOT NULL")
-        answers = match_replies(batch.keep(stamped.distinct()), batch.keep(replies))
+        cycles = batch.keep(rows.select(*CYCLE_KEY).distinct())
+        stored = _stack(self._answers.table.read(dates), self._replies.table.read(dates))
+        known = batch.keep(lookup(stored, cycles, CYCLE_KEY, ["upload_id", "replied_at"], "semi"))
+        stamped = posted.unionByName(_uploads_in(known)).where("received_at IS NOT NULL")
+        answers = match_replies(batch.keep(stamped.distinct()), _replies_in(known))
         unstamped = posted.where("received_at IS NULL")
         self._answers.add(answers.unionByName(unstamped, allowMissingColumns=True), batch.label)
