@@ -61,8 +61,9 @@ def register_downsample(spark: SparkSession, source: str) -> None:
 
     The function downsamples the readings after ``start_time`` up to ``end_time``, and sees rows
     that are appended later. It works on blocks: the segments that are even for today's readings,
-    further cut by slot so that tomorrow's spread out too. Only the blocks in which a bucket ends
-    or has its middle are broadcast and sorted, and there are at most two per bucket.
+    further cut by slot so that tomorrow's spread out too. Their number follows the calendar, not
+    the data. A block is sorted only if a bucket ends or has its middle there; any other is summed
+    up into a single piece before the shuffle.
     """
     readings = spark.table(source)
     in_range = [
@@ -89,47 +90,44 @@ def register_downsample(spark: SparkSession, source: str) -> None:
             FROM {source}
             WHERE {" AND ".join(in_range)}
         ),
-        blocks AS (
+        counted AS (
             SELECT
-                *,
-                last_n - row_count + 1 AS n,
-                {bucket_width_sql("quantiles")} AS width,
-                {is_interior_sql("width")} AS is_interior
-            FROM (
-                SELECT
-                    slot,
-                    {SEGMENT},
-                    {_SUMS},
-                    sum(count(*)) OVER (ORDER BY slot, {SEGMENT}) AS last_n,
-                    sum(count(*)) OVER () AS total_rows
-                FROM chosen
-                GROUP BY slot, {SEGMENT}
-            )
+                slot AS block_slot,
+                {SEGMENT} AS block_segment,
+                sum(count(*)) OVER (ORDER BY slot, {SEGMENT}) - count(*) + 1 AS n,
+                sum(count(*)) OVER (ORDER BY slot, {SEGMENT}) AS last_n,
+                sum(count(*)) OVER () AS total_rows
+            FROM chosen
+            GROUP BY slot, {SEGMENT}
         ),
-        ranked AS (
+        blocks AS (
+            SELECT *, {is_interior_sql("width")} AS is_interior
+            FROM (SELECT *, {bucket_width_sql("quantiles")} AS width FROM counted)
+        ),
+        pieces AS (
             SELECT /*+ BROADCAST(blocks) */
-                chosen.*,
+                n AS first_n,
                 total_rows,
                 width,
-                row_number() OVER (PARTITION BY blocks.n ORDER BY created_at, id)
-                    + blocks.n - 1 AS n
-            FROM chosen
-            JOIN blocks ON chosen.slot = blocks.slot AND chosen.{SEGMENT} <=> blocks.{SEGMENT}
-            WHERE NOT is_interior
+                IF(is_interior, NULL, created_at) AS at,
+                IF(is_interior, NULL, id) AS tie,
+                {_SUMS}
+            FROM chosen JOIN blocks ON slot <=> block_slot AND {SEGMENT} <=> block_segment
+            GROUP BY ALL
         ),
-        parts AS (
+        ranked AS (
+            SELECT *, first_n - 1 + row_number() OVER (PARTITION BY first_n ORDER BY at, tie) AS n
+            FROM pieces
+        ),
+        buckets AS (
             SELECT
                 bucket,
-                max(IF(n = {bucket_middle_sql("bucket", "width")}, created_at, NULL)) AS time,
-                {_SUMS}
+                max(IF(n = {bucket_middle_sql("bucket", "width")}, at, NULL)) AS time,
+                {_MERGED_SUMS}
             FROM (SELECT *, n div width AS bucket FROM ranked)
             GROUP BY bucket
-            UNION ALL
-            SELECT n div width, NULL, {", ".join(METRIC_TERMS)} FROM blocks WHERE is_interior
         )
-        SELECT time, {", ".join(statistics_sql("stddev"))}
-        FROM (SELECT bucket, max(time) AS time, {_MERGED_SUMS} FROM parts GROUP BY bucket)
-        ORDER BY bucket
+        SELECT time, {", ".join(statistics_sql("stddev"))} FROM buckets ORDER BY bucket
     """)
 
 
