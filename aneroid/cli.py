@@ -1,5 +1,6 @@
 """The command line: ``python -m aneroid <command>``, or ``spark-submit aneroid/__main__.py``."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -17,7 +18,7 @@ from aneroid.sensors import SIGNED_SENSORS, STANDARD_SENSORS, RetryPolicy
 from aneroid.session import build_session
 from aneroid.sources import catalog
 from aneroid.sources.feed import Feed
-from aneroid.sources.inputs import scan
+from aneroid.sources.inputs import scan, scan_export
 from aneroid.sources.warehouse import Warehouse
 from aneroid.streaming.alerts import DeviationAlerts, FailureAlerts
 from aneroid.streaming.ingest import Ingest, IngestToHourly
@@ -54,7 +55,17 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _import_history(spark: SparkSession, args: Namespace) -> None:
     """Take over readings that already have ids."""
-    ingest.import_history(Warehouse(spark, args.warehouse), scan(spark, args.readings, "readings"))
+    if args.csv_of_station is None:
+        history = scan(spark, args.readings, "readings")
+    else:
+        history = scan_export(spark, args.readings, args.csv_of_station)
+    ingest.import_history(Warehouse(spark, args.warehouse), history)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Append the settled readings of a continuous ingest to the stored ones."""
+    settled = time_range(Ingest(spark, args.stream_output).result(), end=args.until)
+    ingest.append_readings(Warehouse(spark, args.warehouse), settled)
 
 
 def _append_uploads(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +137,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a continuous job over folders of arriving files."""
     job = args.job(spark, args.output, every=args.every, **args.options(spark, args))
-    job.run(*[Feed(folder, args.files_per_batch) for folder in args.feeds])
+    job.run(*[Feed(folder, args.files_per_batch) for folder in args.feeds]).show(truncate=False)
 
 
 def _add_cleaning_options(parser: ArgumentParser) -> None:
@@ -223,7 +234,10 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--format", choices=["parquet", "json"], default="parquet")
         _add_cleaning_options(command)
 
-    add("import-history", _import_history, "readings", "warehouse")
+    command = add("import-history", _import_history, "readings", "warehouse")
+    command.add_argument("--csv-of-station", type=int, help="read this station's CSV export")
+    command = add("archive", _archive, "stream_output", "warehouse")
+    command.add_argument("until", type=datetime.fromisoformat, help="cycles up to then are over")
     add("append-uploads", _append_uploads, "uploads", "warehouse")
     add("list-resends", _list_resends, "uploads", "responses", "warehouse")
     add("scan-spool", _scan_spool, "folder", "warehouse", result=True)
@@ -258,4 +272,6 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out the command that ``argv`` names."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("aneroid").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -37,6 +37,12 @@ def with_new_ids(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     return ranked.select((F.col("n") + highest).alias("id"), *readings.columns)
 
 
+def append_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Number and append the readings, one per cycle, whose cycles have none yet."""
+    fresh = materialize(readings.join(warehouse.issued_ids(), CYCLE_KEY, "anti"))
+    warehouse.readings.append(with_new_ids(warehouse, fresh), rebalance=False)
+
+
 def ingest_attempts(
     warehouse: Warehouse,
     attempts: DataFrame,

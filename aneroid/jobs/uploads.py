@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.jobs.ingest import with_new_ids
+from aneroid.jobs.ingest import append_readings
 from aneroid.operators.uploads import (
     conform_readings,
     first_accepted,
     resend_backlog,
     stored_stamps,
 )
-from aneroid.schemas import CYCLE_KEY
 from aneroid.sources.scratch import materialize
 from aneroid.sources.warehouse import Warehouse
 
@@ -26,9 +25,8 @@ def append_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     refused = conformed.where("status != 'ok'").distinct()
     warehouse.refused_uploads.append_new(refused, ["upload_id"])
 
-    issued = warehouse.issued_ids()
-    accepted = first_accepted(conformed).join(issued, CYCLE_KEY, "anti")
-    replayed = stored_stamps(issued.where("cycle_id IS NULL"), conformed)
+    accepted = first_accepted(conformed)
+    replayed = stored_stamps(warehouse.issued_ids().where("cycle_id IS NULL"), conformed)
     # Unstamped uploads match nothing, and would all meet in one task per station.
     fresh = (
         accepted.where("received_at IS NOT NULL")
@@ -36,7 +34,7 @@ def append_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
         .unionByName(accepted.where("received_at IS NULL"))
         .withColumn("created_at", F.coalesce("received_at", F.current_timestamp()))
     )
-    warehouse.readings.append(with_new_ids(warehouse, materialize(fresh)), rebalance=False)
+    append_readings(warehouse, fresh)
 
 
 def refresh_resend_list(

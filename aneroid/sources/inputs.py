@@ -1,8 +1,9 @@
 """Typed scans of the tables that stations and the collector deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aneroid.schemas import CYCLE_KEY, INPUT_TABLES
+from aneroid.schemas import CYCLE_KEY, INPUT_TABLES, MEASUREMENT_FIELDS
 
 # An input below this size may be a single row group, which only one task can read.
 _ONE_SPLIT_BYTES = 32 * 2**20
@@ -28,6 +29,17 @@ def _size_in_bytes(files: DataFrame) -> int:
     return int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def scan_export(spark: SparkSession, path: str, station_id: int) -> DataFrame:
+    """Read one station's history from a database's CSV export, which has a header line.
+
+    Its columns are those of the readings table, in their order, without ``station_id``.
+    """
+    schema = f"id bigint, {MEASUREMENT_FIELDS}, created_at timestamp"
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "timeZone": "UTC"}
+    history = spark.read.schema(schema).options(**options).csv(str(path))
+    return history.withColumn("station_id", F.lit(station_id).cast("bigint"))
+
+
 def location(data_dir: str, table: str) -> str:
     """Where a folder of input tables keeps ``table``."""
     return f"{data_dir}/{table}.parquet"

@@ -7,6 +7,7 @@ and a reader is never disturbed by a writer. Nothing is ever deleted or overwrit
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -23,6 +24,11 @@ from aneroid.sources.files import Folder
 # The partition for rows without a time.
 UNDATED = date(1970, 1, 1)
 
+# How many parts a date of a merge table may have, unless the table says otherwise.
+MAX_PARTS = 16
+
+_log = logging.getLogger(__name__)
+
 
 def _date_of(rows: DataFrame, time: str) -> Column:
     return F.col(time) if dict(rows.dtypes)[time] == "date" else clock.utc_date(time)
@@ -73,6 +79,15 @@ class Table:
             return {UNDATED}
         return dates_of(self._with_date(rows), "date")
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Some rows with exactly the table's columns and types."""
+        given = {name: f"`{name}`" for name in rows.columns}
+        columns = [
+            f"CAST({given.get(name, 'NULL')} AS {field.dataType.simpleString()}) AS `{name}`"
+            for name, field in zip(self.schema.names, self.schema, strict=True)
+        ]
+        return rows.selectExpr(*columns)
+
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label has taken effect."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
@@ -111,7 +126,7 @@ class Table:
         dates = self.dates_between(start, None)
         is_recent = F.col(self.dated_by) >= F.lit(clock.as_utc(start))
         earlier = self.read(dates).where(~is_recent)
-        self.replace(earlier.unionByName(self._conform(rows).where(is_recent)), dates)
+        self.replace(earlier.unionByName(self.conform(rows).where(is_recent)), dates)
 
     def unused_folders(self) -> list[str]:
         """Replaced or never published data, which a retention job may remove when no one works."""
@@ -134,16 +149,6 @@ class Table:
         listed = json.loads(self._versions.read_text(version)) if version else {}
         return {date.fromisoformat(day): writes for day, writes in listed.items()}
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
-                f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-                for field in self.schema
-            ]
-        )
-
     def _with_date(self, rows: DataFrame) -> DataFrame:
         own_date = [_date_of(rows, self.dated_by)] if self.dated_by else []
         return rows.withColumn("date", F.coalesce(*own_date, F.lit(UNDATED)))
@@ -151,13 +156,13 @@ class Table:
     def _scan(self, parts: dict[date, list[str]]) -> DataFrame:
         folders = [f"{self.path}/write={write}/date={day}" for day in parts for write in parts[day]]
         if not folders:
-            return self._conform(self.spark.range(0).drop("id").limit(0))
+            return self.conform(self.spark.range(0).drop("id").limit(0))
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write_files(self, rows: DataFrame, rebalance: bool = True) -> dict[date, list[str]]:
         write = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/write={write}")
-        dated = self._with_date(self._conform(rows))
+        dated = self._with_date(self.conform(rows))
         if rebalance:
             # Unlike a repartition by date, this splits large dates over many tasks.
             dated = dated.hint("rebalance", "date")
@@ -182,6 +187,7 @@ class Table:
         number = int(version.split(".")[0]) + 1 if version else 1
         name = ".".join(filter(None, [f"{number:012d}", label, "json"]))
         self._versions.publish_text(name, json.dumps(parts))
+        _log.info("published %s of %s with new files for %d dates", name, self.path, len(added))
 
 
 class MergeTable:
@@ -191,10 +197,12 @@ class MergeTable:
     disk once it has more than ``max_parts`` parts; until then readers finish the merge.
     """
 
-    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], max_parts: int = 16):
+    def __init__(
+        self, table: Table, merge: Callable[[DataFrame], DataFrame], max_parts: int | None = None
+    ):
         self.table = table
         self._merge = merge
-        self._max_parts = max_parts
+        self._max_parts = max_parts or MAX_PARTS
 
     def add(self, partial: DataFrame, label: str) -> None:
         """Take in one load, unless its label has been taken in before."""
@@ -202,8 +210,8 @@ class MergeTable:
         full = {day for day, writes in parts.items() if len(writes) >= self._max_parts}
         overflowing = full & self.table.dates_for(partial) if full else set()
         if overflowing:
-            merged = self._merge(self.table.read(overflowing).unionByName(partial))
-            self.table.replace(merged, overflowing, label)
+            together = self.table.read(overflowing).union(self.table.conform(partial))
+            self.table.replace(self._merge(together), overflowing, label)
         else:
             self.table.append(partial, label)
 

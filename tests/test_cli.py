@@ -4,6 +4,7 @@ import pytest
 
 from aneroid.cli import build_parser, main
 from aneroid.jobs.summaries import hourly_summary
+from aneroid.schemas import MEASUREMENTS
 from aneroid.sources.inputs import location
 from aneroid.streaming.rollups import LocalDailyRollup
 from tests.support import at, cycle, frame, reading, rows_of, sorted_rows, write_tables
@@ -55,6 +56,21 @@ def test_a_stream_command_catches_up_and_ends(spark, table, tmp_path):
     assert rows_of(days, "local_date", "temp_avg") == [(at(days=-1).date(), 10)]
 
 
+def test_an_exported_history_is_continued_from_a_stream(spark, warehouse, tmp_path):
+    export, feed, live = (str(tmp_path / name) for name in ("export.csv", "feed", "live"))
+    header = ",".join(["id", *MEASUREMENTS, "created_at"])
+    (tmp_path / "export.csv").write_text(f"{header}\n41,20.125,,,,,2024-01-01 01:00:00.25+01\n")
+    cycles = cycle(1, [21], [21], [21]) + cycle(2, [22], [22], [22], start=at(hours=2))
+    frame(spark, "attempts", cycles).write.parquet(feed)
+
+    main(["import-history", export, warehouse.root, "--csv-of-station", "1"])
+    main(["stream", "ingest", feed, live])
+    for _ in range(2):
+        main(["archive", live, warehouse.root, "2024-01-01T01:00"])
+    stored = sorted_rows(warehouse.readings.read(), "id", "station_id", "ds1820_temp", "created_at")
+    assert stored == [(41, 1, 20.125, at(seconds=0.25)), (42, 1, 21, at(seconds=5))]
+
+
 def test_a_saved_model_is_applied_to_later_readings(spark, tmp_path):
     past, later, store, output = (
         str(tmp_path / name) for name in ("past", "later", "store", "out")

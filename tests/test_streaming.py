@@ -90,7 +90,12 @@ def troubled_runs(spark, awkward_dir, tmp_path_factory):
                 assert "simulated crash" in str(error)
                 crashes += 1
 
-    with patch.object(Folder, "publish_text", publish_and_crash), ThreadPoolExecutor(4) as pool:
+    with (
+        patch.object(Folder, "publish_text", publish_and_crash),
+        # The third batch then also merges what the first two left on disk.
+        patch("aneroid.sources.table.MAX_PARTS", 2),
+        ThreadPoolExecutor(4) as pool,
+    ):
         return {
             kind: pool.submit(run, kind, tmp_path_factory.mktemp(kind.__name__)) for kind in JOBS
         }
