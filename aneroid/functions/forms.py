@@ -27,7 +27,7 @@ def is_decimal_number(text: Column) -> Column:
 def round_text(text: Column, kind: DecimalType) -> Column:
     """A written number rounded exactly, half away from zero; null if it does not fit.
 
-    The magnitude is judged first, since an exact cast chokes on absurd exponents.
+    The magnitude is checked first, since an exact cast chokes on absurd exponents.
     """
     magnitude = F.abs(text.try_cast("double"))
     return F.when(magnitude < 10.0 ** -(kind.scale + 1), F.lit(0).cast(kind)).when(

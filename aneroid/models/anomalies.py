@@ -18,7 +18,7 @@ from aneroid.operators.distributions import percentiles
 from aneroid.operators.skew import lookup
 
 # The feature that stands for each measurement, as a weighted sum. A secondary thermometer is
-# judged by its difference from the main one.
+# represented by its difference from the main one.
 _WEIGHTS = {
     "ds1820_temp": {"ds1820_temp": 1},
     "am2302_temp": {"am2302_temp": 1, "ds1820_temp": -1},

@@ -32,7 +32,10 @@ def _features() -> list[Column]:
 
 
 def forecast_cases(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station hour with ``features`` known by its end, and the later ``actual_temp``."""
+    """Each station hour with ``features`` known by its end, and the later ``actual_temp``.
+
+    The windows run over hourly means, so a station has at most 24 rows a day in them.
+    """
     in_time = Window.partitionBy("station_id").orderBy("hour_no")
     same_hour = Window.partitionBy("station_id", F.pmod("hour_no", 24)).orderBy("hour_no")
     past_days = same_hour.rangeBetween(-24 * _REMEMBERED_DAYS, -24)

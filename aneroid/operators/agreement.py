@@ -111,7 +111,10 @@ def _offsets(readings: DataFrame, span: int) -> DataFrame:
 
 
 def sensor_drift(readings: DataFrame) -> DataFrame:
-    """The Theil-Sen slope of each secondary thermometer's daily offset from the main one."""
+    """The Theil-Sen slope of each secondary thermometer's daily offset from the main one.
+
+    Spark reduces a sensor to one offset per day, and only those are gathered into its row.
+    """
     median_slope = F.pandas_udf(kernels.median_slopes, "double")
     days = F.sort_array(F.collect_list(F.struct("period", "difference")))
     latest = F.element_at("days", -1)["difference"] / PER_DEGREE
@@ -132,6 +135,8 @@ def sensor_drift(readings: DataFrame) -> DataFrame:
 def sensor_shift_points(readings: DataFrame, min_hours: int = 24, min_part: int = 6) -> DataFrame:
     """Where each secondary thermometer's hourly offsets split best into two constant levels.
 
+    A sensor is sorted only after it is reduced to one offset per hour.
+
     A split lowers the squared error in proportion to ``contrast ** 2 / (earlier * later)``. That
     fraction is compared by its whole part and then its remainder, so that ties are real ties.
     """

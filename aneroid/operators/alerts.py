@@ -29,17 +29,17 @@ MEMORY_FIELDS = (
 # This many readings in a row open or close an alert.
 STREAK = 3
 
-_JUDGED = ["station_id", "id", "created_at", "deviates"]
+_ASSESSED = ["station_id", "id", "created_at", "deviates"]
 
 
-def _judge(readings: DataFrame, threshold: float) -> DataFrame:
+def _assess(readings: DataFrame, threshold: float) -> DataFrame:
     temperatures = list(THERMOMETERS.values())
     widest = F.expr("greatest(ordered[1] - ordered[0], ordered[2] - ordered[1])")
     return (
         readings.dropna(subset=temperatures)
         .withColumn("ordered", F.sort_array(F.array(*temperatures)))
         .withColumn("deviates", widest > threshold)
-        .select(*_JUDGED)
+        .select(*_ASSESSED)
     )
 
 
@@ -68,14 +68,14 @@ def advance_alerts(
     A reading counts if it has all three temperatures and is later than every one before it.
     ``memory`` is what the previous call returned, or empty. ``keep`` pins a result used twice.
     """
-    rows = _judge(readings, threshold).unionByName(memory.where("NOT opened").select(*_JUDGED))
+    rows = _assess(readings, threshold).unionByName(memory.where("NOT opened").select(*_ASSESSED))
     series = Segments(rows, ["station_id"], ["id", "created_at"])
     latest_before = Running(F.max, F.col("created_at"), include_own_row=False)
     counted = series.running(rows, seen=latest_before).where("seen IS NULL OR created_at > seen")
     marked = keep(series.sliding(counted, STREAK - 1, _mark_streaks))
 
-    decisive = marked.where("decisive").select(*_JUDGED)
-    decisive = decisive.unionByName(memory.where("opened").select(*_JUDGED))
+    decisive = marked.where("decisive").select(*_ASSESSED)
+    decisive = decisive.unionByName(memory.where("opened").select(*_ASSESSED))
     turns = find_runs(series, decisive, "deviates").select("station_id", "first.*", "deviates")
     openings = keep(series.sliding(turns, 1, _mark_next).where("deviates"))
 
@@ -86,8 +86,8 @@ def advance_alerts(
         "next.id AS closed_id",
         "next.created_at AS closed_at",
     )
-    recent = marked.where("recent").selectExpr(*_JUDGED, "false AS opened")
-    still_open = openings.where("next IS NULL").selectExpr(*_JUDGED, "true AS opened")
+    recent = marked.where("recent").selectExpr(*_ASSESSED, "false AS opened")
+    still_open = openings.where("next IS NULL").selectExpr(*_ASSESSED, "true AS opened")
     return alerts, recent.unionByName(still_open)
 
 

@@ -27,7 +27,10 @@ def first_per_slot(readings: DataFrame) -> DataFrame:
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
-    """Every maximal run of empty slots between two filled slots of a station."""
+    """Every maximal run of empty slots between two filled slots of a station.
+
+    A station is sorted only after it is reduced to its filled slots, at most 144 a day.
+    """
     filled = readings.select("station_id", slot_of("created_at")).distinct()
     previous = F.lag("slot").over(Window.partitionBy("station_id").orderBy("slot"))
     missed = clock.period_no("slot", clock.SLOT) - clock.period_no("previous", clock.SLOT) - 1
@@ -58,6 +61,7 @@ def slot_completeness_daily(readings: DataFrame, stations: DataFrame) -> DataFra
     delivered = readings.groupBy("station_id", day).agg(
         F.count("*").alias("row_count"), F.expr(filled_slots).alias("filled_slots")
     )
+    # One value per day of the history, handed to every station.
     calendar = readings.select(day).distinct().select(F.collect_list("day")).scalar()
     expected = (
         readings.selectExpr("station_id", "false AS registered")

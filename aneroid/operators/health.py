@@ -14,7 +14,7 @@ from aneroid.schemas import ATTEMPT_KEY
 
 DEVICE = ["station_id", "sensor_ord"]
 
-# Failures are judged over this many consecutive slots.
+# Failures are counted over this many consecutive slots.
 ALERT_SLOTS = clock.HOUR // clock.SLOT
 
 

@@ -1,7 +1,8 @@
 """Comparing stations with the stations around them.
 
-Stations on the very same spot form one *site*. Neighbourhood is worked out between sites, so a
-crowd of stations that share their coordinates does not multiply the work.
+Stations on the very same spot form one *site*. Deviations and outages are worked out between
+sites, so a crowd of stations that share their coordinates does not multiply the work. Offsets
+are defined by the difference along every link, and need one row per pair of neighbours.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from aneroid.functions import clock, geo
 from aneroid.operators.coverage import reading_gaps
 from aneroid.operators.distributions import cumulative_counts, lower_median, value_at
 from aneroid.operators.graphs import balance_levels, connected_components
-from aneroid.operators.series import hourly_temperatures, plausible_temperatures
+from aneroid.operators.series import plausible_temperatures
 from aneroid.operators.skew import join_many_to_many, splittable
 from aneroid.operators.spans import with_spell_start
 from aneroid.sensors import MAX_DEVIATION
@@ -172,13 +173,24 @@ def shared_outages(
 def link_differences(
     readings: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, min_hours: int = 24
 ) -> DataFrame:
-    """For neighbours with enough common hours, by what mean ``difference`` the first is warmer."""
-    hourly = hourly_temperatures(readings)
+    """For neighbours with enough common hours, by what mean ``difference`` the first is warmer.
+
+    A station's hourly means travel to each neighbour as one array per day.
+    """
+    hour = F.pmod(clock.period_no("created_at", clock.HOUR), 24)
+    means = [F.expr(f"avg(temp) FILTER (WHERE hour = {number})") for number in range(24)]
+    days = (
+        plausible_temperatures(readings)
+        .withColumns({"hour": hour, "temp": F.col("ds1820_temp").cast("double")})
+        .groupBy("station_id", clock.period_no("created_at", clock.DAY).alias("day"))
+        .agg(F.array(means).alias("own"))
+    )
     return (
-        hourly.join(neighbour_links(stations, radius_km), "station_id")
-        .join(hourly.toDF("neighbour_id", "hour", "neighbour_temp"), ["neighbour_id", "hour"])
+        days.join(neighbour_links(stations, radius_km), "station_id")
+        .join(days.toDF("neighbour_id", "day", "other"), ["neighbour_id", "day"])
+        .select("station_id", "neighbour_id", F.inline(F.arrays_zip("own", "other")))
         .groupBy("station_id", "neighbour_id")
-        .agg(F.count("*").alias("hours"), F.expr("avg(temp - neighbour_temp) AS difference"))
+        .agg(F.expr("count(own - other) AS hours"), F.expr("avg(own - other) AS difference"))
         .where(F.col("hours") >= min_hours)
         .drop("hours")
     )

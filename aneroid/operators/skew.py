@@ -110,7 +110,7 @@ def join_many_to_many(
 ) -> DataFrame:
     """An inner join in which no task forms much more than ``task_pairs`` pairs for one key.
 
-    Spark judges skew by the size of a join's input, which says little about such an output.
+    Spark detects skew from the size of a join's input, which says little about such an output.
     """
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
     pairs = F.expr("double(count_if(is_left)) * count_if(NOT is_left)")

@@ -23,8 +23,8 @@ WHAT_IF_THRESHOLDS = (3, 5, 8)
 
 
 def _story_sql(decoded: str, sensors: int = 3, tries: int = 3, threshold: int = 5) -> str:
-    """Tables of each sensor's six possible ``selections`` and of the ``judged`` checks."""
-    judge = f"""
+    """Tables of each sensor's six possible ``selections`` and of the ``compared`` checks."""
+    compare = f"""
         SELECT *,
             list_transform(depths, lambda depth, i: options[i][depth]) AS held,
             list_transform(held, lambda h: h.temperature) AS temps,
@@ -61,8 +61,8 @@ def _story_sql(decoded: str, sensors: int = 3, tries: int = 3, threshold: int =
             UNION ALL
             SELECT {CYCLE}, options, silent, check_no + 1,
                 list_transform(depths, lambda d, i: d + (check_no = 3 OR i = outlier)::INT)
-            FROM ({judge}) WHERE silent IS NULL AND outlier IS NOT NULL AND check_no < 6
-        ), judged AS ({judge})"""
+            FROM ({compare}) WHERE silent IS NULL AND outlier IS NOT NULL AND check_no < 6
+        ), compared AS ({compare})"""
 
 
 def reconciled_sql(decoded: str = DECODED, sensors: int = 3, **settings: int) -> str:
@@ -78,7 +78,7 @@ def reconciled_sql(decoded: str = DECODED, sensors: int = 3, **settings: int) ->
             kept[1].temperature AS ds1820_temp, kept[2].temperature AS am2302_temp,
             kept[2].humidity AS am2302_humidity, kept[3].temperature AS bmp180_temp,
             kept[3].pressure AS bmp180_pressure
-        FROM judged JOIN (
+        FROM compared JOIN (
             SELECT {CYCLE}, min(observed_at) AS started_at, max(observed_at) AS created_at
             FROM reads GROUP BY ALL
         ) USING ({CYCLE})
@@ -272,7 +272,7 @@ def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_LOG_SQL = f"""
 {_story_sql(DECODED)}, made AS (
     SELECT {CYCLE}, sensor_ord, used_before, used, sane_numbers, silent, min(check_no) AS check_no
-    FROM selections JOIN judged USING ({CYCLE})
+    FROM selections JOIN compared USING ({CYCLE})
     WHERE depths[sensor_ord] = depth AND sensor_ord <= coalesce(silent, 3) GROUP BY ALL
 ), events AS (
     SELECT {CYCLE}, [check_no, sensor_ord, attempt_no, 0] AS moment, sensor_ord, attempt_no,
@@ -285,11 +285,11 @@ QUALITY_LOG_SQL = f"""
     FROM made WHERE list_contains(sane_numbers, used) IS NOT true
     UNION ALL
     SELECT {CYCLE}, [check_no, 4], outlier, held[outlier].used, 'high_deviation', middle
-    FROM judged WHERE silent IS NULL AND outlier > 0
+    FROM compared WHERE silent IS NULL AND outlier > 0
     UNION ALL
     SELECT {CYCLE}, [check_no, 5], outlier, held[outlier].used,
         if(check_no = 3, 'full_reread', 'outlier_ignored'), middle
-    FROM judged WHERE outlier > 0 AND check_no IN (3, 6)
+    FROM compared WHERE outlier > 0 AND check_no IN (3, 6)
 )
 SELECT events.station_id, events.cycle_id,
     row_number() OVER (PARTITION BY events.station_id, events.cycle_id ORDER BY moment)::INT AS seq,

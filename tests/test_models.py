@@ -1,4 +1,4 @@
-"""The models, judged on data that they did not learn from or whose truth the test knows."""
+"""The models, tried on data that they did not learn from or whose truth the test knows."""
 
 import math
 from random import Random
