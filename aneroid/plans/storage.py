@@ -1,9 +1,6 @@
 """Building, repairing and reading stored tables."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aneroid.jobs import compaction, ingest, repair, spool, summaries
 from aneroid.operators.ingest import compare_readings, is_late
@@ -23,19 +20,13 @@ from aneroid.plans.statements import (
 )
 from aneroid.plans.summaries import CANONICAL_METRICS_SQL, IN_RANGE, RANGE_END, RANGE_START
 from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
+from aneroid.sources.feed import successive_loads
 from aneroid.sources.inputs import load
 from aneroid.sources.scratch import scratch_folder
 from aneroid.sources.spool import write_lines
 from aneroid.sources.warehouse import Warehouse
 
 
-def _successive_loads(readings: DataFrame, count: int = 3) -> list[DataFrame]:
-    """All readings, in storage order, as ``count`` loads of about equal size."""
-    cuts = readings.approxQuantile("id", [place / count for place in range(1, count)], 0.01)
-    bounds = pairwise([float("-inf"), *cuts, float("inf")])
-    return [readings.where((F.col("id") > low) & (F.col("id") <= high)) for low, high in bounds]
-
-
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all raw device reads into a stored table of typed readings, and read it back."""
     warehouse = Warehouse.in_scratch(spark)
@@ -101,7 +92,7 @@ READINGS_SCAN_SQL = f"{CANONICAL_METRICS_SQL} WHERE {IN_RANGE} ORDER BY created_
 def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history through several appends, then compact it and drop the copies."""
     warehouse = Warehouse.in_scratch(spark)
-    for readings in _successive_loads(load(spark, data_dir, "readings")):
+    for readings in successive_loads(load(spark, data_dir, "readings"), "id"):
         warehouse.readings.append(readings)
     compaction.compact_readings(warehouse)
     return warehouse.readings.read().select("id", "station_id", "created_at", *MEASUREMENTS)
@@ -115,7 +106,7 @@ SELECT min(id) AS id, station_id, created_at, {FIVE} FROM {READINGS} GROUP BY AL
 def rollup_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored hourly summary per station current through successive loads."""
     warehouse = Warehouse.in_scratch(spark)
-    for number, readings in enumerate(_successive_loads(load(spark, data_dir, "readings"))):
+    for number, readings in enumerate(successive_loads(load(spark, data_dir, "readings"), "id")):
         summaries.merge_hourly(warehouse, readings, f"load-{number}")
     return summaries.hourly_summary(warehouse)
 

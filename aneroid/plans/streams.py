@@ -15,11 +15,12 @@ from aneroid.plans.statements import (
 from aneroid.plans.storage import STATION_HOURS_SQL
 from aneroid.plans.summaries import ROLLUP_LOCAL_DAILY_SQL
 from aneroid.plans.uploads import REPLIES
-from aneroid.sources.feed import Feed, replay
 from aneroid.sources.inputs import load
 from aneroid.sources.scratch import scratch_folder
 from aneroid.streaming.alerts import DeviationAlerts, FailureAlerts
 from aneroid.streaming.ingest import Ingest, IngestToHourly
+from aneroid.streaming.job import StreamJob
+from aneroid.streaming.replay import replay
 from aneroid.streaming.rollups import FleetRollup, HourlyRollup, LocalDailyRollup
 from aneroid.streaming.stations import CurrentConditions, SlotReadings, StationSessions
 from aneroid.streaming.uploads import UploadAcks
@@ -33,17 +34,16 @@ _ARRIVAL_ORDER = {
 }
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return replay(load(spark, data_dir, table), _ARRIVAL_ORDER[table])
-
-
-def _output(spark: SparkSession) -> str:
-    return scratch_folder(spark, "stream")
+def _replayed(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, *tables: str, **options
+) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"), **options)
+    return replay(job, *[(load(spark, data_dir, table), _ARRIVAL_ORDER[table]) for table in tables])
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw device reads continuously into one reading per cycle, setting late reads aside."""
-    return Ingest(spark, _output(spark)).run(_feed(spark, data_dir, "attempts"))
+    return _replayed(Ingest, spark, data_dir, "attempts")
 
 
 STREAM_INGEST_SQL = f"""
@@ -54,7 +54,7 @@ FROM {cleaned_sql(decoded_sql(ON_TIME_ATTEMPTS))} WHERE outcome = 'stored'
 
 def stream_attempts_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from a stream of raw device reads to a live hourly summary of the fleet."""
-    return IngestToHourly(spark, _output(spark)).run(_feed(spark, data_dir, "attempts"))
+    return _replayed(IngestToHourly, spark, data_dir, "attempts")
 
 
 STREAM_ATTEMPTS_TO_HOURLY_SQL = f"""
@@ -65,7 +65,7 @@ FROM ({STREAM_INGEST_SQL}) GROUP BY 1
 
 def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fleet's hourly statistics current, as the hourly view would show them."""
-    return FleetRollup(spark, _output(spark), grain="hour").run(_feed(spark, data_dir, "readings"))
+    return _replayed(FleetRollup, spark, data_dir, "readings", grain="hour")
 
 
 STREAM_ROLLUPS_SQL = f"""
@@ -76,7 +76,7 @@ FROM {READINGS} GROUP BY 1
 
 def stream_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's hourly statistics current, however late readings arrive."""
-    return HourlyRollup(spark, _output(spark)).run(_feed(spark, data_dir, "readings"))
+    return _replayed(HourlyRollup, spark, data_dir, "readings")
 
 
 STREAM_ROLLUP_HOURLY_SQL = STATION_HOURS_SQL
@@ -84,8 +84,8 @@ STREAM_ROLLUP_HOURLY_SQL = STATION_HOURS_SQL
 
 def stream_rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's daily statistics current, with days cut at local midnight."""
-    job = LocalDailyRollup(spark, _output(spark), stations=load(spark, data_dir, "stations"))
-    return job.run(_feed(spark, data_dir, "readings"))
+    stations = load(spark, data_dir, "stations")
+    return _replayed(LocalDailyRollup, spark, data_dir, "readings", stations=stations)
 
 
 STREAM_ROLLUP_DAILY_SQL = f"SELECT * EXCLUDE (zone_used) FROM ({ROLLUP_LOCAL_DAILY_SQL})"
@@ -93,7 +93,7 @@ STREAM_ROLLUP_DAILY_SQL = f"SELECT * EXCLUDE (zone_used) FROM ({ROLLUP_LOCAL_DAI
 
 def stream_slot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on at most one reading per station and ten-minute slot."""
-    return SlotReadings(spark, _output(spark)).run(_feed(spark, data_dir, "readings"))
+    return _replayed(SlotReadings, spark, data_dir, "readings")
 
 
 STREAM_SLOT_READINGS_SQL = f"""
@@ -104,7 +104,7 @@ FROM {READINGS} QUALIFY id = min(id) OVER (PARTITION BY station_id, slot)
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each station's latest usable temperature, humidity and pressure."""
-    return CurrentConditions(spark, _output(spark)).run(_feed(spark, data_dir, "readings"))
+    return _replayed(CurrentConditions, spark, data_dir, "readings")
 
 
 STREAM_CURRENT_CONDITIONS_SQL = f"""
@@ -127,7 +127,7 @@ GROUP BY station_id
 
 def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's spells of uptime, and flag stations that have gone silent."""
-    return StationSessions(spark, _output(spark)).run(_feed(spark, data_dir, "readings"))
+    return _replayed(StationSessions, spark, data_dir, "readings")
 
 
 STREAM_STATION_SESSIONS_SQL = f"""
@@ -149,8 +149,7 @@ FROM numbered GROUP BY station_id, session_no
 
 def stream_upload_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match uploads with their replies as both arrive, and report those left unanswered."""
-    feeds = [_feed(spark, data_dir, table) for table in ("uploads", "responses")]
-    return UploadAcks(spark, _output(spark)).run(*feeds)
+    return _replayed(UploadAcks, spark, data_dir, "uploads", "responses")
 
 
 STREAM_UPLOAD_ACKS_SQL = f"""
@@ -165,7 +164,7 @@ QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY replied_at, reply.out
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert every ten minutes on sensors whose reads mostly failed during the past hour."""
-    return FailureAlerts(spark, _output(spark)).run(_feed(spark, data_dir, "attempts"))
+    return _replayed(FailureAlerts, spark, data_dir, "attempts")
 
 
 STREAM_FAILURE_ALERTS_SQL = f"""
@@ -180,7 +179,7 @@ GROUP BY ALL HAVING attempt_count >= 6 AND failed_count > attempt_count / 2
 
 def stream_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open an alert when a station's thermometers keep disagreeing, and close it afterwards."""
-    return DeviationAlerts(spark, _output(spark)).run(_feed(spark, data_dir, "readings"))
+    return _replayed(DeviationAlerts, spark, data_dir, "readings")
 
 
 STREAM_DEVIATION_ALERTS_SQL = f"""

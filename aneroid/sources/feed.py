@@ -1,14 +1,13 @@
 """Folders in which files of an input table keep arriving."""
 
 import math
-import time
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aneroid.schemas import INPUT_TABLES
-from aneroid.sources.files import Folder
-from aneroid.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -27,14 +26,11 @@ class Feed:
         return reader.format(self.file_format).load(str(self.path))
 
 
-def replay(rows: DataFrame, order_by: str, batches: int = 3) -> Feed:
-    """Turn stored rows into a feed that delivers them in order, for backfills and trial runs."""
-    spark = rows.sparkSession
-    folder = Folder(spark, f"{scratch_folder(spark, 'replay')}/files")
-    files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
-    rows.repartitionByRange(batches * files_per_batch, order_by).write.parquet(folder.path)
-    names = folder.names("part-*")
-    oldest = int(time.time()) - len(names)
-    for place, name in enumerate(names):
-        folder.set_modified(name, (oldest + place) * 1000)
-    return Feed(folder.path, files_per_batch)
+def successive_loads(rows: DataFrame, order_by: str, count: int = 3) -> list[DataFrame]:
+    """All rows as ``count`` loads of about equal size, in the order of a non-null column."""
+    position = F.col(order_by).cast("double")
+    shares = [place / count for place in range(1, count)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    # A table without rows has no quantiles, and any cuts will do.
+    bounds = pairwise([-math.inf, *(cuts or shares), math.inf])
+    return [rows.where((position > low) & (position <= high)) for low, high in bounds]

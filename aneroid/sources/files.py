@@ -48,10 +48,6 @@ class Folder:
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._system.setTimes(self._child(name), epoch_millis, -1)
-
     def _child(self, name: str):
         return self._to_path(self._root, name)
 

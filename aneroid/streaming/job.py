@@ -69,8 +69,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
-    def run(self, *feeds: Feed) -> DataFrame:
-        """Run until all queries end or one fails, and return the result."""
+    def catch_up(self, *feeds: Feed) -> None:
+        """Run until all queries end or one fails."""
         queries = self.start(*feeds)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
@@ -78,6 +78,10 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+
+    def run(self, *feeds: Feed) -> DataFrame:
+        """Catch up, and return the result."""
+        self.catch_up(*feeds)
         return self.result()
 
     def _table(self, name: str, schema: str, dated_by: str | None = None) -> Table:

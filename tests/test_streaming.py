@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aneroid.plans import streams
-from aneroid.sources.feed import Feed, replay
+from aneroid.sources.feed import Feed, successive_loads
 from aneroid.sources.files import Folder
 from aneroid.sources.inputs import load, location
 from aneroid.streaming.alerts import DeviationAlerts, FailureAlerts
@@ -187,10 +187,9 @@ def test_either_side_of_an_acknowledgement_may_come_first(spark, tmp_path, send)
     assert sorted_rows(answered, "upload_id", "outcome") == [(1, "ok"), (2, "ok")]
 
 
-def test_a_replay_delivers_all_rows_in_order_over_several_batches(spark, fleet_dir, tmp_path):
-    readings, batches = load(spark, fleet_dir, "readings"), []
-    stream = replay(readings, "id").read(spark, "readings").writeStream
-    stream = stream.foreachBatch(lambda rows, _: batches.append(sorted_rows(rows, "id")))
-    stream.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    assert len(batches) == 3
-    assert [row for batch in batches for row in batch] == sorted_rows(readings, "id")
+@pytest.mark.parametrize("order_by", ["id", "created_at"])
+def test_successive_loads_hold_all_rows_in_order(spark, fleet_dir, order_by):
+    readings = load(spark, fleet_dir, "readings")
+    loads = [sorted_rows(rows, order_by) for rows in successive_loads(readings, order_by)]
+    assert len(loads) == 3 and all(loads)
+    assert [row for rows in loads for row in rows] == sorted_rows(readings, order_by)
