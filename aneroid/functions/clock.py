@@ -29,6 +29,11 @@ def from_micros(micros: int) -> datetime:
     return _EPOCH + timedelta(microseconds=micros)
 
 
+def literal(instant: datetime) -> Column:
+    """An instant as a column. A value without a zone is taken to be in UTC."""
+    return F.timestamp_micros(F.lit((as_utc(instant) - _EPOCH) // timedelta(microseconds=1)))
+
+
 def floor_time_sql(time: str, span: int) -> str:
     """SQL text of :func:`floor_time`."""
     return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {span}))"

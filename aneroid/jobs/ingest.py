@@ -20,11 +20,17 @@ TRACE_COLUMNS = ["reads", "tallies", "checks", "silent_sensor"]
 
 
 def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Start the readings table from an existing history, keeping its ids. Happens only once."""
-    label = "history"
-    if warehouse.readings.parts() and not warehouse.readings.has_applied(label):
-        raise ValueError("the table has issued ids of its own, which the history's could repeat")
-    warehouse.readings.append(readings, label)
+    """Start the readings table from an existing history, keeping its ids.
+
+    Importing the same history again changes nothing. Any other is refused once the table has
+    rows, since its ids could repeat theirs.
+    """
+    if not warehouse.readings.parts():
+        warehouse.readings.append(readings)
+        return
+    unknown = readings.join(warehouse.issued_ids(), ["id", "station_id", "created_at"], "anti")
+    if not unknown.isEmpty():
+        raise ValueError("the table already has other readings, whose ids the history could repeat")
 
 
 def with_new_ids(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
@@ -52,7 +58,8 @@ def ingest_attempts(
 ) -> None:
     """Append a reading for each cycle that has none yet, and record the cycles that give none.
 
-    Readings are written last, so a cycle with a reading has all its side records too.
+    Readings are written last, so a cycle with a reading has all its side records too. Reads that
+    turn up after their cycle was ingested are a matter for :mod:`aneroid.jobs.repair`.
     """
     columns = OUTCOME_COLUMNS + TRACE_COLUMNS if with_incidents else OUTCOME_COLUMNS
     cleaned = clean_cycles(attempts, sensors, policy).select(*columns)

@@ -13,7 +13,7 @@ from aneroid.sources.scratch import materialize
 
 
 def _is_before(time: str, cutoff: datetime) -> Column:
-    return F.col(time) < F.lit(clock.as_utc(cutoff))
+    return F.col(time) < clock.literal(cutoff)
 
 
 def impute(store: ModelStore, readings: DataFrame, cutoff: datetime) -> DataFrame:

@@ -82,7 +82,7 @@ def train_forecaster(cases: DataFrame, before: datetime) -> LinearRegressionMode
     One neutral case is added, so that without any others the forecast is "no change".
     """
     outcome_known_at = clock.shifted("hour", (HORIZON_HOURS + 1) * clock.HOUR)
-    known = cases.where(outcome_known_at <= F.lit(clock.as_utc(before))).dropna(subset="change")
+    known = cases.where(outcome_known_at <= clock.literal(before)).dropna(subset="change")
     no_signs = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
     neutral = cases.sparkSession.range(1).select(no_signs, F.lit(0.0))
     learner = LinearRegression(labelCol="change", regParam=0.05, solver="normal")

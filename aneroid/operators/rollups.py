@@ -25,9 +25,9 @@ def time_range(
 ) -> DataFrame:
     """The rows after ``start``, up to and including ``end``. A missing bound is open."""
     if start is not None:
-        rows = rows.where(F.col(time) > F.lit(clock.as_utc(start)))
+        rows = rows.where(F.col(time) > clock.literal(start))
     if end is not None:
-        rows = rows.where(F.col(time) <= F.lit(clock.as_utc(end)))
+        rows = rows.where(F.col(time) <= clock.literal(end))
     return rows
 
 

@@ -124,7 +124,7 @@ class Table:
     def replace_from(self, rows: DataFrame, start: datetime) -> None:
         """Put the ``rows`` dated ``start`` or later in the place of the stored ones."""
         dates = self.dates_between(start, None)
-        is_recent = F.col(self.dated_by) >= F.lit(clock.as_utc(start))
+        is_recent = F.col(self.dated_by) >= clock.literal(start)
         earlier = self.read(dates).where(~is_recent)
         self.replace(earlier.unionByName(self.conform(rows).where(is_recent)), dates)
 
@@ -222,7 +222,7 @@ class MergeTable:
     def read_from(self, start: datetime) -> DataFrame:
         """The merge of the partial rows that are dated ``start`` or later."""
         recent = self.table.read(self.table.dates_between(start, None))
-        return self._merge(recent.where(F.col(self.table.dated_by) >= F.lit(clock.as_utc(start))))
+        return self._merge(recent.where(F.col(self.table.dated_by) >= clock.literal(start)))
 
 
 def latest_revision(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

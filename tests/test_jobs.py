@@ -93,11 +93,13 @@ def test_uploads_are_appended_once_above_the_stored_ids(spark, warehouse):
     assert refused == [("ds1820_temp=oops", "not_numeric")]
 
 
-def test_a_history_cannot_be_imported_under_existing_ids(spark, warehouse):
-    history = frame(spark, "readings", [reading(1, at(0))])
-    warehouse.readings.append(history)
+def test_a_history_is_imported_once_and_another_is_refused(spark, warehouse):
+    for _ in range(2):
+        ingest.import_history(warehouse, frame(spark, "readings", [reading(1, at(0))]))
+    another = frame(spark, "readings", [reading(1, at(0), station_id=2)])
     with pytest.raises(ValueError, match="ids"):
-        ingest.import_history(warehouse, history)
+        ingest.import_history(warehouse, another)
+    assert rows_of(warehouse.readings.read(), "id", "station_id") == [(1, 1)]
 
 
 def test_the_resend_list_leaves_out_what_is_stored(spark, warehouse):

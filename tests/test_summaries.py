@@ -67,6 +67,12 @@ def test_a_range_excludes_its_start_and_includes_its_end(history):
     assert sorted_rows(rollups.time_range(history, end=datetime(2024, 1, 1)), "id") == [(1,)]
 
 
+def test_a_range_bound_may_lie_before_the_calendar_reform(spark):
+    long_ago = datetime(1000, 1, 1, tzinfo=UTC)
+    readings = frame(spark, "readings", [reading(1, long_ago), reading(2, long_ago.replace(day=2))])
+    assert rows_of(rollups.time_range(readings, start=long_ago), "id") == [(2,)]
+
+
 def test_exact_statistics_agree_with_the_built_in_ones(spark, fleet_dir):
     readings = load(spark, fleet_dir, "readings")
     doubles = [F.col(column).cast("double") for column in METRICS.values()]
