@@ -72,6 +72,11 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def small_or_shuffled(keys: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A narrow table that a join will broadcast if it is counted to be small, and else shuffle."""
+    return F.broadcast(keys) if keys.count() <= broadcast_rows else keys
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -38,11 +38,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Write a new small file so that readers see all of it or nothing."""
+        """Write a new small UTF-8 file so that readers see all of it or nothing."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Like :meth:`publish_text`, for any content."""
         draft = self._child(f"{name}.draft")
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._child(name)):
