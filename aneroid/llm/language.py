@@ -138,15 +138,15 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     )
 
 
-def _normalised(log_weights: Column) -> Column:
-    def shares(weights: Column) -> Column:
-        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-        return bind(total, lambda whole: F.transform(weights, lambda weight: weight / whole))
+def _shares(weights: Column) -> Column:
+    def divide(total: Column) -> Column:
+        return F.transform(weights, lambda weight: weight / total)
 
-    def weights(logs: Column) -> Column:
-        return bind(F.array_max(logs), lambda top: F.transform(logs, lambda log: F.exp(log - top)))
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight, divide)
 
-    return bind(bind(log_weights, weights), shares)
+
+def _normalised(logs: str) -> Column:
+    return _shares(bind(F.array_max(logs), lambda top: F.transform(logs, lambda x: F.exp(x - top))))
 
 
 def _tallies(weighed: DataFrame, n_classes: int) -> DataFrame:
@@ -163,9 +163,9 @@ def _tallies(weighed: DataFrame, n_classes: int) -> DataFrame:
 
 def _smoothed(tally: Column, parent: Column, strength: float) -> Column:
     """The language shares among a group's other rows, drawn towards those of its parent."""
-    others = F.zip_with(tally, "belief", lambda everyone, own: F.greatest(everyone - own, F.lit(0.0)))
-    mixed = F.zip_with(others, parent, lambda seen, expected: F.log(seen + strength * expected))
-    return F.when(tally.isNull(), parent).otherwise(_normalised(mixed))
+    others = F.zip_with(tally, "belief", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+    mixed = F.zip_with(others, parent, lambda seen, expected: seen + strength * expected)
+    return F.coalesce(_shares(mixed), parent)
 
 
 def _declaration_likelihood(classes: Column, corpus: Column, fusion: Fusion, at: Column) -> Column:
@@ -194,9 +194,8 @@ def _weigh(evidence: DataFrame, model: TextModel) -> DataFrame:
     log_ratios = evidence.sparkSession.sparkContext.broadcast(model.log_ratios)
     kept = described.drop("text").schema.toDDL()
     fields = f"{kept}, has_letters boolean, log_likelihood array<double>"
-    belief = F.transform(
-        _normalised(F.col("log_likelihood")), lambda share: share * F.col("has_letters").cast("int")
-    )
+    counts = F.col("has_letters").cast("int")
+    belief = F.transform(_normalised("log_likelihood"), lambda share: share * counts)
     weighed = map_batches(described, partial(_weigh_texts, log_ratios), fields)
     return materialize(weighed.withColumn("belief", belief))
 
@@ -233,7 +232,8 @@ def identify_languages(evidence: DataFrame, model: TextModel, fusion: Fusion = F
         best = F.array_position(scores, F.array_max(scores)).cast("int")
         return F.when(F.col("has_letters"), F.element_at(classes, best)).otherwise(UNDETERMINED)
 
-    fused = rows.withColumn("posterior", _normalised(F.transform("log_likelihood", log_posterior)))
+    fused = rows.withColumn("log_posterior", F.transform("log_likelihood", log_posterior))
+    fused = fused.withColumn("posterior", _normalised("log_posterior"))
     language = likeliest("posterior")
     confidence = F.when(F.col("has_letters"), F.array_max("posterior")).otherwise(0.0)
     return fused.select(
