@@ -20,6 +20,9 @@ from aneroid.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default lets a batch grow to 64 MB, for which both sides allocate new buffers each time.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -40,8 +43,10 @@ def _ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses the library."""
+    """``mapInArrow`` for a function that uses the library. Sets a batch size unless one is set."""
     _ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 
@@ -55,7 +60,7 @@ def map_groups(
 
 def slices(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> Batches:
     """The rows of a batch in slices whose ``weights`` add up to about ``size``."""
-    starts = np.flatnonzero(np.diff(np.cumsum(weights) // size, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // size, prepend=-1))
     for start, stop in pairwise([*starts, len(batch)]):
         yield batch.slice(start, stop - start)
 
