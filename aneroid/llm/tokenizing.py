@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
@@ -24,7 +25,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 SLICE_BYTES = 2**22
 _REMEMBERED_BYTES = 2**25
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
+_ID_LISTS = pa.large_list(pa.uint32())
 
 # The pre-tokenizer pattern of CLIP's vocabulary. None of its pieces holds white space.
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -34,6 +36,8 @@ _DROP_BLANKS = {
     "behavior": "Removed",
     "invert": True,
 }
+_ASCII_PIECES = re.compile(_WORD_PIECES.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -56,6 +60,15 @@ def _encodes_word_by_word(definition: dict) -> bool:
     )
 
 
+def _only_splits_ascii(definition: dict) -> bool:
+    """Whether all that happens to printable ASCII before the model is lower-casing and splitting."""
+    return (
+        _steps(definition["pre_tokenizer"], "pretokenizers") == [_DROP_BLANKS, _BYTES]
+        and {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
+        and all("<" in token["content"] for token in definition["added_tokens"])
+    )
+
+
 class _Encoder:
     """A loaded tokenizer. Where that gives the same ids, it encodes each distinct word only once."""
 
@@ -63,7 +76,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_word_by_word(json.loads(definition))
+        steps = json.loads(definition)
+        self._by_word, self._plain_ascii = _encodes_word_by_word(steps), _only_splits_ascii(steps)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -75,12 +89,12 @@ class _Encoder:
         split = pc.ascii_split_whitespace(texts)
         distinct = split.values.dictionary_encode()
         places = self._remember(distinct.dictionary)
-        ids = self._ids.take(places).take(distinct.indices.to_numpy())
-        return Ragged(ids.values, ids.bounds[split.offsets.to_numpy()])
+        ids = self._ids.take(places).take(distinct.indices)
+        return Ragged(ids.values.to_numpy(), ids.offsets.take(split.offsets).to_numpy())
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
-        self._ids = Ragged(np.zeros(0, np.uint32), boundaries([]))
+        self._ids = pa.array([], _ID_LISTS)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The place of each of some distinct words in the memory, which takes in the new ones."""
@@ -91,16 +105,31 @@ class _Encoder:
         places[sought[sought >= 0]] = np.flatnonzero(sought >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids, sizes = [self._ids.values], [self._ids.sizes]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new.slice(start, _WORDS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        ids = [
+            self._encode_words(new.slice(start, _WORDS_PER_CALL).to_pylist())
+            for start in range(0, len(new), _WORDS_PER_CALL)
+        ]
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = Ragged(np.concatenate(ids), boundaries(np.concatenate(sizes)))
+        self._ids = pa.concat_arrays([self._ids, *ids])
         return places
 
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Plain words go straight to the library's model, which spares it tracking their offsets."""
+        merge, ids, others = self._tokenizer.model.tokenize, [], []
+        for word in words:
+            if self._plain_ascii and word.isascii() and word.isprintable() and "<" not in word:
+                pieces = _ASCII_PIECES.findall(word.lower())
+                ids.append([token.id for piece in pieces for token in merge(piece)])
+            else:
+                others.append(len(ids))
+                ids.append([])
+        encoded = self._tokenizer.encode(
+            [words[at] for at in others], is_pretokenized=True, add_special_tokens=False
+        )
+        for token, word in zip(encoded.ids, encoded.word_ids, strict=True):
+            ids[others[word]].append(token)
+        return pa.array(ids, _ID_LISTS)
+
 
 @dataclass(frozen=True)
 class Vocabulary:

@@ -1,5 +1,6 @@
 import os
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -31,7 +32,7 @@ def word_bpe(spark):
 
 
 @settings(deadline=None)
-@given(texts=st.lists(st.text() | st.text("aΣ'sé́ \n\x0b\x1c .1")))
+@given(texts=st.lists(st.text() | st.text(string.printable) | st.text("aΣ'sé́ \n\x0b\x1c .1")))
 def test_encoding_word_by_word_changes_no_id(word_bpe, texts):
     vocabulary, encode = word_bpe
     texts = texts + ODD_TEXTS[:6]
