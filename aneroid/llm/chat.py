@@ -22,7 +22,7 @@ _LAST_STRETCH = 2**62
 
 @dataclass(frozen=True)
 class Role:
-    """How a role's turn is marked, which roles may follow it and whether a conversation may end there.
+    """How a role's turn is marked, which roles may follow it and whether it may be the last.
 
     ``trained`` puts the turn's text under the loss, and ``trained_closing`` its closing marker.
     """
@@ -66,7 +66,8 @@ class Template:
     @property
     def markers(self) -> list[str]:
         """All control strings."""
-        return sorted({*self.openings, *[role.closing for role in self.roles.values()], *self.other})
+        closings = [role.closing for role in self.roles.values()]
+        return sorted({*self.openings, *closings, *self.other})
 
     def escape(self, text: Column) -> Column:
         """``text`` with every marker defused."""
@@ -75,7 +76,9 @@ class Template:
 
     def unescape(self, text: Column) -> Column:
         """The inverse of :meth:`escape`."""
-        places = "|".join(rf"(?<={re.escape(m[0])}\\)(?=\\*+{re.escape(m[1:])})" for m in self.markers)
+        places = "|".join(
+            rf"(?<={re.escape(m[0])}\\)(?=\\*+{re.escape(m[1:])})" for m in self.markers
+        )
         return F.regexp_replace(text, rf"\\(?:{places})", "")
 
     def of(self, role: Column, attribute: str) -> Column:
@@ -107,21 +110,23 @@ def _walk(conversations: DataFrame) -> DataFrame:
         "bigint(turn) AS turn",
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS text",
-    ).selectExpr("*", f"coalesce(turn >> {_STRETCH_BITS}, {_LAST_STRETCH}) AS stretch", "1L AS steps")
+        f"coalesce(bigint(turn) >> {_STRETCH_BITS}, {_LAST_STRETCH}) AS stretch",
+        "1L AS steps",
+    )
     across = Window.partitionBy("conv_id").orderBy("stretch")
     leading = (
         turns.groupBy("conv_id", "stretch")
         .agg(F.count("*").alias("steps"), F.max(F.struct("turn", "role"))["role"].alias("role"))
-        .withColumns(
-            {"steps": F.sum("steps").over(across) - F.col("steps"), "role": F.lag("role").over(across)}
-        )
+        .withColumn("steps", F.sum("steps").over(across) - F.col("steps"))
+        .withColumn("role", F.lag("role").over(across))
     )
     is_turn = F.col("text").isNotNull()
     within = Window.partitionBy("conv_id", "stretch").orderBy(is_turn, "turn", "role", "text")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         turns.unionByName(leading, allowMissingColumns=True)
-        .withColumns({"position": F.sum("steps").over(so_far) - 1, "state": F.lag("role").over(within)})
+        .withColumn("position", F.sum("steps").over(so_far) - 1)
+        .withColumn("state", F.lag("role").over(within))
         .where(is_turn)
     )
 
@@ -169,7 +174,7 @@ def _verdict(template: Template) -> list[Column]:
 
 
 def validate(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """Per conversation of :func:`format_turns`: whether it is ``valid``, and its ``first_violation``.
+    """Whether each conversation of :func:`format_turns` is ``valid``, and its ``first_violation``.
 
     One that only ends too early is not valid and has no violation.
     """
@@ -189,12 +194,13 @@ def assemble(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
 
 
 def parse(text: Column, template: Template = INSTRUCT) -> Column:
-    """The turns of a formatted conversation, as an array of their original ``role`` and ``text``."""
+    """The turns of a formatted conversation, with their original ``role`` and ``text``."""
     turn_start = f"(?={'|'.join(map(re.escape, template.openings))})"
     any_marker = "|".join(map(re.escape, template.markers))
 
     def read_turn(turn: Column) -> Column:
-        named = [F.when(turn.startswith(role.opening), name) for name, role in template.roles.items()]
+        roles = template.roles.items()
+        named = [F.when(turn.startswith(role.opening), name) for name, role in roles]
         return bind(
             F.split(turn, any_marker),
             lambda parts: F.struct(
@@ -209,4 +215,4 @@ def parse(text: Column, template: Template = INSTRUCT) -> Column:
 def loss_text(segments: Column, template: Template = INSTRUCT) -> Column:
     """All the text under the loss mask, unescaped, with nothing between the segments."""
     trained = F.filter(segments, lambda segment: segment["loss"])
-    return F.array_join(F.transform(trained, lambda segment: template.unescape(segment["text"])), "")
+    return F.array_join(F.transform(trained["text"], template.unescape), "")

@@ -100,7 +100,8 @@ def _find_seeds(rule: OverlapRule, bloom: Broadcast | None, batches: Batches) ->
             at = at[at + len(mask) <= text.bounds[text.owners_at(at) + 1]]
             owners = text.owners_at(at)
             around = at[:, None] + np.arange(-rule.lead, rule.window)
-            outside = (around < text.bounds[owners, None]) | (around >= text.bounds[owners + 1, None])
+            starts, stops = text.bounds[owners, None], text.bounds[owners + 1, None]
+            outside = ((around < starts) | (around >= stops)).ravel()
             context = text.values.take(around.ravel(), mode="clip").astype(np.int32)
             offsets = np.arange(len(at) + 1, dtype=np.int32) * rule.context
             yield pa.record_batch(
@@ -110,7 +111,7 @@ def _find_seeds(rule: OverlapRule, bloom: Broadcast | None, batches: Batches) ->
                     "n_words": text.sizes[owners],
                     "word": at - text.bounds[owners],
                     "seed": seeds[at].view(np.int64),
-                    "context": pa.ListArray.from_arrays(offsets, pa.array(context, mask=outside.ravel())),
+                    "context": pa.ListArray.from_arrays(offsets, pa.array(context, mask=outside)),
                 }
             )
 
@@ -161,7 +162,8 @@ def find_overlaps(
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     item_seeds = materialize(_seeds(items, rule).where(F.col("n_words") >= rule.shortest_item))
     bloom = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
-    hits = _seeds(texts_of(documents), rule, bloom).alias("doc").join(item_seeds.alias("item"), "seed")
+    doc_seeds = _seeds(texts_of(documents), rule, bloom)
+    hits = doc_seeds.alias("doc").join(item_seeds.alias("item"), "seed")
     return (
         _verified_words(hits, rule)
         .groupBy("doc_id", "text_hash", "item_id", "item_hash", "item_words")

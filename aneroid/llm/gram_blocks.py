@@ -21,7 +21,8 @@ def _pack(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> by
     parts = [bytes([len(columns), *[column.itemsize for column in columns]])]
     for column in columns:
         for plane in column.view(np.uint8).reshape(len(column), -1).T:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
@@ -62,7 +63,7 @@ class Grams:
             return _pack([steps, *[narrowed(column[rows]) for column in others]], compressor)
 
         stretches = enumerate(pairwise(boundaries(np.bincount(shards))))
-        return {shard: block(slice(start, stop)) for shard, (start, stop) in stretches if start < stop}
+        return {shard: block(slice(at, stop)) for shard, (at, stop) in stretches if at < stop}
 
     @classmethod
     def from_blocks(cls, blocks: Iterable[bytes], order: int) -> "Grams":

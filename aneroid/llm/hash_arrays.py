@@ -67,7 +67,7 @@ def write_shard(
         "buckets": narrowed(boundaries(np.bincount(buckets, minlength=2**bucket_bits))),
         "remainders": remainders,
         "codes": narrowed(codes),
-        "rows": narrowed(np.column_stack([column[rows].astype(np.int64) for column in columns])).ravel(),
+        "rows": np.column_stack([narrowed(column[rows]) for column in columns]).ravel(),
     }
     files.write_arrays(path, arrays)
 

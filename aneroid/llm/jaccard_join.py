@@ -85,7 +85,9 @@ def _slack() -> Column:
 
 def _holders(signatures: DataFrame) -> DataFrame:
     return signatures.groupBy("signature").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.min("stance").alias("stance")
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("first"),
+        F.min("stance").alias("stance"),
     )
 
 
@@ -231,7 +233,8 @@ def jaccard_join(
     Rows without an id are left out. Rows that share an id are one document, which has the one of
     their texts with the lowest hash. Shingles are compared by 64-bit hashes.
     """
-    texts = texts_of(documents).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
+    named = texts_of(documents).where("doc_id IS NOT NULL")
+    texts = named.withColumn("text_hash", F.xxhash64("text"))
     classes = _classes(texts, similarity)
     tiling = _Tiling(_suspects(texts, classes, similarity), similarity, tile_weights)
     if count_links:

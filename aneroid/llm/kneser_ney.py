@@ -114,7 +114,8 @@ def _count_grams(vocabulary: tuple, order: int, shard_bits: int, batches: Batche
         known = hash_arrays.narrowed(_mapped(vocabulary, 2).lookup(tokens.values)[:, 0])
         ids = Ragged(known, tokens.bounds).pad(_START_ID, before=order - 1).values
         ends = np.flatnonzero(ids != _START_ID)
-        grams = Grams([ids[ends - back] for back in reversed(range(order))], [np.ones(len(ends), bool)])
+        places = [ids[ends - back] for back in reversed(range(order))]
+        grams = Grams(places, [np.ones(len(ends), bool)])
         yield pa.RecordBatch.from_pylist(_messages(grams.blocks(shard_bits)), _MESSAGES)
 
 
@@ -148,7 +149,7 @@ def _store_grams(folder: str, order: int, shard_bits: int, received: pa.Table) -
 
 
 def estimate_discounts(spectrum: Sequence[int]) -> tuple[float, ...]:
-    """The discounts for counts of 0, 1, 2 and more. ``spectrum[c]`` n-grams have a count of ``c``."""
+    """The discounts for counts of 0, 1, 2 and more, if ``spectrum[c]`` n-grams count ``c``."""
     if not all(spectrum[1:5]):
         return FALLBACK_DISCOUNTS
     ratio = spectrum[1] / (spectrum[1] + 2 * spectrum[2])
@@ -239,7 +240,8 @@ class LanguageModel:
         contexts = np.array([self.manifest["orders"][0]["as_context"]])
         for length, paths in enumerate(orders, start=1):
             table = _mapped(paths, _CONTEXT_COLUMNS if length < len(orders) else 1)
-            entries = table.lookup(hash_rows([np.roll(ids, back) for back in reversed(range(length))]))
+            places = [np.roll(ids, back) for back in reversed(range(length))]
+            entries = table.lookup(hash_rows(places))
             discounts = np.array(self.manifest["orders"][length - 1]["discounts"])
             counts, totals = entries[ends, 0], contexts[:, 0]
             freed = sum(contexts[:, count] * discounts[count] for count in (1, 2, 3))

@@ -90,7 +90,8 @@ def _count_trigrams(batches: Batches) -> Batches:
             counts[label] += np.bincount(trigrams.values, minlength=2**_TRIGRAM_BITS)
     for label, tally in counts.items():
         seen = np.flatnonzero(tally)
-        yield pa.record_batch({"label": np.full(len(seen), label), "trigram": seen, "n": tally[seen]})
+        labels = np.full(len(seen), label)
+        yield pa.record_batch({"label": labels, "trigram": seen, "n": tally[seen]})
 
 
 def train_text_model(labelled: DataFrame, max_languages: int = 256) -> TextModel:
@@ -121,9 +122,10 @@ def _weigh_texts(log_ratios: Broadcast, batches: Batches) -> Batches:
         for language, ratios in enumerate(log_ratios.value):
             scores[:, language] = np.add.reduceat(ratios.take(trigrams.values), starts) / _OVERLAP
         lists = pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
+        has_letters = np.maximum.reduceat(trigrams.values, starts) != _NO_TRIGRAM
         yield (
             rows.drop_columns("text")
-            .append_column("has_letters", pa.array(np.maximum.reduceat(trigrams.values, starts) > 0))
+            .append_column("has_letters", pa.array(has_letters))
             .append_column("log_likelihood", lists.cast(pa.list_(pa.float64())))
         )
 
@@ -200,7 +202,9 @@ def _weigh(evidence: DataFrame, model: TextModel) -> DataFrame:
     return materialize(weighed.withColumn("belief", belief))
 
 
-def identify_languages(evidence: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -> DataFrame:
+def identify_languages(
+    evidence: DataFrame, model: TextModel, fusion: Fusion = Fusion()
+) -> DataFrame:
     """Judge every row of ``evidence`` (``key``, ``text``, ``declared``, ``host``).
 
     Returns ``key``, ``language``, its posterior ``confidence``, whether the row is ``accepted``,
@@ -253,7 +257,7 @@ def keep_identified(documents: DataFrame, model: TextModel, fusion: Fusion = Fus
     verdicts that change something are joined back to the texts.
     """
     key = F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text_hash")).alias("key")
-    evidence = documents.select(key, "text", "lang", "source").toDF("key", "text", "declared", "host")
+    evidence = documents.select(key, "text", F.expr("lang AS declared"), F.expr("source AS host"))
     changes = materialize(
         identify_languages(evidence, model, fusion)
         .where("NOT (accepted AND language <=> key.lang)")

@@ -59,7 +59,8 @@ def _chains(matches: list[Finding], max_gap: int) -> list[Finding]:
     """For each of one template's matches, in the text's order, the best chain that ends with it."""
     chains, reachable = [], 0
     for match in matches:
-        while reachable < len(chains) and chains[reachable].last_word + max_gap + 1 < match.first_word:
+        horizon = match.first_word - max_gap - 1
+        while reachable < len(chains) and chains[reachable].last_word < horizon:
             reachable += 1
         longer = filter(None, [_joined(chain, match, max_gap) for chain in chains[reachable:]])
         chains.append(max([match, *longer], key=lambda chain: chain.covered_words))
@@ -86,7 +87,7 @@ class Scanner:
         return (windows >> (64 - _SCREEN_BITS)).view(np.int64)
 
     def _stretches(self, texts: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Row, start and stop of the stretches outside which all matches are too short to matter."""
+        """Row, start and stop of the stretches outside which all matches are too short."""
         at = np.flatnonzero(self._screen[self._screen_places(texts)])
         at = at[at + self._shortest <= texts.bounds[texts.owners_at(at) + 1]]
         rows = texts.owners_at(at)
@@ -105,7 +106,8 @@ class Scanner:
             if length >= max(following, self._min_match):
                 for number, end in self._automaton.endings[state]:
                     if not self._is_phrase(number):
-                        yield Finding(last - length + 1, last, number, end - length, end - 1, length)
+                        first = last - length + 1
+                        yield Finding(first, last, number, end - length, end - 1, length)
 
     def _is_phrase(self, number: int) -> bool:
         return self._templates[number].min_coverage >= 1
@@ -121,7 +123,8 @@ class Scanner:
                     named = chain._replace(coverage=coverage, label=template.label)
                     (phrases if is_phrase else notices).append(named)
         claimed, winners = np.zeros(n_words, bool), []
-        for notice in sorted(notices, key=lambda chain: (-chain.covered_words, -chain.coverage, chain)):
+        notices.sort(key=lambda chain: (-chain.covered_words, -chain.coverage, chain))
+        for notice in notices:
             span = claimed[notice.first_word : notice.last_word + 1]
             if not span.any():
                 span[:] = True
@@ -148,7 +151,8 @@ def _scan_batches(settings: tuple, batches: Batches) -> Batches:
     for rows in text_slices(batches):
         texts = words.hash_words(rows["text"], words.ALPHANUMERIC)
         findings = pa.array(_scanner(*settings).scan(texts), _FINDINGS)
-        yield pa.record_batch({"doc_id": rows["doc_id"], "n_words": texts.sizes, "findings": findings})
+        found = {"doc_id": rows["doc_id"], "n_words": texts.sizes, "findings": findings}
+        yield pa.record_batch(found)
 
 
 def scan_licences(

@@ -66,7 +66,8 @@ class Mix:
             .withColumn("start", F.expr("epoch * source_size + offset"))
             .withColumn("block", F.expr(blocks))
             .withColumn("first_word", F.expr(f"greatest(block * {width} - start, 0)"))
-            .withColumn("n_words", F.expr(f"least((block + 1) * {width} - start, size) - first_word"))
+            .withColumn("stop", F.expr(f"least((block + 1) * {width} - start, size)"))
+            .withColumn("n_words", F.expr("stop - first_word"))
         )
         return join_null_safe(pieces, self.seats, ["source", "block"], "inner").select(
             "shard", "seat", "source", "doc_id", "epoch", "offset", "first_word", "n_words"
@@ -99,7 +100,9 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     Suppose that the sources which run out first are full: the others then get a certain amount
     per unit of weight. The true level is the highest that any such supposition gives.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    sizes = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
+    )
     stated = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     running_out = Window.orderBy(F.try_divide("supply", "weight"), "source")
     everything = running_out.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -165,7 +168,9 @@ def mix_sources(sized: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     won = _apportion(sources, round((budget or 0) / width), width, recipe.shard_blocks)
     seats = _shuffle(materialize(won), "block", "1", ["turn"], "run_length", recipe.seed)
     described = lookup(sized, sources.drop("weight", "supply"), ["source"], ["doc_id"])
-    streams = _shuffle(described, "offset", "size", ["doc_id", "size"], "ceil(sqrt(n_docs))", recipe.seed)
+    streams = _shuffle(
+        described, "offset", "size", ["doc_id", "size"], "ceil(sqrt(n_docs))", recipe.seed
+    )
     return Mix(
         sources.select("source", "source_size", "weight", "target"),
         materialize(streams.drop("n_docs")),
@@ -176,7 +181,7 @@ def mix_sources(sized: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def repeat_documents(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of ``documents`` as often as the mix takes it. A part counts if it is half or more."""
+    """Each row of ``documents`` as often as the mix takes it. Half or more counts as once."""
     copies = mix.taken().where("size > 0").groupBy("doc_id", "source")
     copies = splittable(copies.agg(F.expr("int(round(sum(taken) / sum(size))) AS copies")))
     rows = documents.select("doc_id", "source", F.struct("*").alias("row"))

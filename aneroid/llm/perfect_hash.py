@@ -35,7 +35,7 @@ class PerfectHash(NamedTuple):
 
     @classmethod
     def build(cls, keys: np.ndarray) -> "PerfectHash":
-        """A function that maps the ``n`` distinct rows of ``keys`` onto the slots 0 to ``n - 1``."""
+        """A function that maps the ``n`` distinct rows of ``keys`` onto 0 to ``n - 1``."""
         if len(np.unique(keys, axis=0)) < len(keys):
             raise ValueError("the keys of a perfect hash must be distinct")
         levels = []

@@ -115,7 +115,8 @@ scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
 SELECT query_id,
-    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
 FROM scores QUALIFY rank <= 5
 """
 
@@ -126,7 +127,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     read_back = examples.withColumns(
         {"turns": chat.parse(F.col("text")), "trained": chat.loss_text(F.col("segments"))}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -49,7 +49,8 @@ class Similarity:
 
     def _slack(self, size: np.ndarray) -> np.ndarray:
         """In how many shingles two linked sets can differ if the smaller has ``size``."""
-        return size * (self.fraction.denominator - self.fraction.numerator) // self.fraction.numerator
+        shared, united = self.fraction.as_integer_ratio()
+        return size * (united - shared) // shared
 
     @cached_property
     def _band_tops(self) -> np.ndarray:

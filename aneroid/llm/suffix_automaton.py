@@ -58,11 +58,12 @@ class SuffixAutomaton:
         return len(self._moves) - 1
 
     def _direct_successor(self, state: int, token: Hashable) -> int:
-        """The state whose longest string is that of ``state`` plus ``token``, split off if need be."""
+        """The state, split off if need be, whose longest string is ``state``'s and ``token``."""
         target = self._moves[state][token]
         if self._longest[target] == self._longest[state] + 1:
             return target
-        twin = self._new_state(self._longest[state] + 1, self._link[target], dict(self._moves[target]))
+        longest = self._longest[state] + 1
+        twin = self._new_state(longest, self._link[target], dict(self._moves[target]))
         self._link[target] = twin
         while state >= ROOT and self._moves[state].get(token) == target:
             self._moves[state][token] = twin

@@ -37,7 +37,7 @@ def _count(vocabulary: Vocabulary, batches: Batches) -> Batches:
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of each row. Null is empty."""
+    """Per row ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``. Null is empty."""
     texts = _described(documents, vocabulary.version, F.col("text").cast("string"))
     fields = f"doc_id long, {_GROUP_FIELDS}, n_tokens long"
     return map_batches(texts, partial(_count, vocabulary), fields)
@@ -66,7 +66,7 @@ def deleted(counts: DataFrame) -> DataFrame:
 
 
 def revised(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The changes for documents whose count, source, language or tokenizer is no longer the same."""
+    """The changes for documents whose count, source, language or tokenizer has changed."""
     return deleted(before).union(inserted(after))
 
 
@@ -102,7 +102,7 @@ class TokenLedger:
         return self._sums.read()
 
     def rollups(self) -> DataFrame:
-        """:meth:`totals` with subtotals per tokenizer, marked by ``all_sources`` and ``all_langs``."""
+        """:meth:`totals` and subtotals, which ``all_sources`` and ``all_langs`` mark."""
         cube = self.totals().cube(*GROUP)
         return cube.agg(
             (F.grouping("source") == 1).alias("all_sources"),

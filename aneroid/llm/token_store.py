@@ -162,7 +162,8 @@ class TokenStore:
         and ``ids``, as little-endian unsigned 32-bit integers. Only keys and offsets are shuffled.
         """
         sought = keys.select(F.col("doc_id").cast("long"), F.col("copy").cast("long"))
-        sought = sought.where("copy >= 0").withColumn("bucket", _bucket(len(self.manifest["index"])))
+        bucket = _bucket(len(self.manifest["index"]))
+        sought = sought.where("copy >= 0").withColumn("bucket", bucket)
         located = map_batches(
             sought.hint("rebalance", "bucket").sortWithinPartitions("bucket"),
             self._locate_batches,
@@ -192,7 +193,8 @@ class TokenStore:
         for shard in np.unique(entries[:, 0]).tolist():
             with files.open_input(f"{self.path}/{self._shards[shard]['file']}") as source:
                 for _, offset, n_tokens in entries[entries[:, 0] == shard].tolist():
-                    yield np.frombuffer(source.read_at(n_tokens * width, offset * width), self._id_type)
+                    raw = source.read_at(n_tokens * width, offset * width)
+                    yield np.frombuffer(raw, self._id_type)
 
     def _locate_batches(self, batches: Batches) -> Batches:
         for batch in batches:
@@ -225,6 +227,6 @@ def keys_of(documents: DataFrame) -> DataFrame:
 
 
 def verify(store: TokenStore, documents: DataFrame) -> DataFrame:
-    """Read every document back by its key: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``, ``copy``."""
+    """Read every document back by its key, and give the checksum of its ids in their place."""
     stored = store.read(keys_of(documents))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")

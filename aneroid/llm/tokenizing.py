@@ -61,7 +61,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
 
 
 def _only_splits_ascii(definition: dict) -> bool:
-    """Whether all that happens to printable ASCII before the model is lower-casing and splitting."""
+    """Whether printable ASCII is only lower-cased and split before it reaches the model."""
     return (
         _steps(definition["pre_tokenizer"], "pretokenizers") == [_DROP_BLANKS, _BYTES]
         and {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
@@ -70,7 +70,7 @@ def _only_splits_ascii(definition: dict) -> bool:
 
 
 class _Encoder:
-    """A loaded tokenizer. Where that gives the same ids, it encodes each distinct word only once."""
+    """A loaded tokenizer. Where that gives the same ids, it encodes each distinct word once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -114,7 +114,7 @@ class _Encoder:
         return places
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        """Plain words go straight to the library's model, which spares it tracking their offsets."""
+        """Plain words go straight to the library's model, which spares tracking their offsets."""
         merge, ids, others = self._tokenizer.model.tokenize, [], []
         for word in words:
             if self._plain_ascii and word.isascii() and word.isprintable() and "<" not in word:

@@ -84,7 +84,8 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 def _search_cell(k: int, cell: pa.Table) -> pa.Table:
     """The best ``k`` of one block of candidates for each query of one block."""
-    ids, points, table = cell["vec_id"].to_numpy(), _matrix(cell["vector"]), _matrix(cell["distances"])
+    ids = cell["vec_id"].to_numpy()
+    points, table = _matrix(cell["vector"]), _matrix(cell["distances"])
     is_query = cell["is_query"].to_numpy()
     candidates = np.flatnonzero(~is_query)
     by_pivot = np.ascontiguousarray(table[candidates].T)
@@ -100,7 +101,8 @@ def _search_cell(k: int, cell: pa.Table) -> pa.Table:
         done = 0
         while done < len(order) and (len(best) < k or caps[order[done]] >= scores[-1]):
             turn = candidates[order[done : 2 * done + _FIRST_ROUND]]
-            best, scores = np.append(best, ids[turn]), np.append(scores, points[turn] @ points[query])
+            best = np.append(best, ids[turn])
+            scores = np.append(scores, points[turn] @ points[query])
             contenders = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
             top = contenders[np.lexsort((best[contenders], -scores[contenders]))[:k]]
             best, scores, done = best[top], scores[top], done + len(turn)
@@ -118,14 +120,14 @@ class PivotIndex:
     @classmethod
     def build(cls, vectors: DataFrame, n_pivots: int = 32) -> "PivotIndex":
         """Index every row of ``vectors``, as :func:`quantise` returns them."""
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).select("vector").toArrow()
+        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()
         pivots = _far_apart(_matrix(sample["vector"]), n_pivots)
         return cls(pivots, _with_distances(vectors, pivots))
 
     def block_winners(
         self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
     ) -> DataFrame:
-        """Each query's best ``k`` in every block of candidates, and how many it ``scored`` there."""
+        """Each query's best ``k`` in every block of candidates, and how many it ``scored``."""
         queries = _with_distances(queries, self.pivots)
         block_rows = max(block_components // sum(self.pivots.shape), 1)
         query_blocks = queries.count() // block_rows + 1
@@ -149,7 +151,7 @@ class PivotIndex:
     def search(
         self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
     ) -> DataFrame:
-        """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         A query never finds a row with its own id, and gets all others if there are fewer than
         ``k``. Ties go to the lower id. A shorter vector counts as filled up with zeros. Repeated

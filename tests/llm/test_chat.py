@@ -4,7 +4,6 @@ import hashlib
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from aneroid.llm import chat, queries
 from tests.llm.corpus import ODD_TEXTS, table

@@ -14,7 +14,8 @@ def brute_force(text, item):
     doc, item = (words_of(side, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") for side in (text, item))
     pairs = set()
     for shift in range(-len(item), len(doc)):
-        equal = [at for at, word in enumerate(item) if at + shift >= 0 and doc[at + shift :][:1] == [word]]
+        aligned = range(max(-shift, 0), min(len(item), len(doc) - shift))
+        equal = [at for at in aligned if doc[at + shift] == item[at]]
         for start in equal:
             window = [at for at in equal if start <= at < start + 13]
             if len(window) >= min(10, len(item)) >= 8:

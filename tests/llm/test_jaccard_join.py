@@ -24,7 +24,8 @@ def brute_force_links(texts, similarity):
     return {
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
-        if sets[a] and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= similarity.fraction
+        if sets[a]
+        and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= similarity.fraction
     }
 
 

@@ -63,7 +63,8 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     training, texts = [*texts[:40], *texts[1:4], *ODD_TEXTS[:4]], [*texts, *ODD_TEXTS]
     textbook = TextbookModel(training, order)
     context = grams_of(texts[0], order)[9][:-1]
-    assert sum(textbook.probability((*context, w)) for w in [*textbook.words, "?"]) == pytest.approx(1)
+    chances = [textbook.probability((*context, word)) for word in [*textbook.words, "unknown"]]
+    assert sum(chances) == pytest.approx(1)
     outcomes = textbook.words.total() + len(textbook.words) + 1
     expected = []
     for doc_id, text in enumerate(texts):

@@ -15,13 +15,15 @@ KA, RU, SHARED = "kalo mika loka " * 30, "rutz zent turz " * 30, "hotel"
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = [(1, KA + SHARED, "ka"), (2, RU + SHARED, "RU-x")] * 50
-    return language.train_text_model(documents(spark, [*labelled, (3, None, "ka"), (4, "qqq", None)]))
+    odd = [(3, None, "ka"), (4, "qqq", None)]
+    return language.train_text_model(documents(spark, labelled + odd))
 
 
 def test_held_out_documents_are_identified(spark, fleet_dir):
     docs = queries.load(spark, fleet_dir, "documents")
     trained = language.train_text_model(docs.where("doc_id % 2 = 0"))
-    evidence = docs.where("doc_id % 2 = 1").selectExpr("lang AS key", "text", "'' AS declared", "'' AS host")
+    held_out = docs.where("doc_id % 2 = 1")
+    evidence = held_out.selectExpr("lang AS key", "text", "'' AS declared", "'' AS host")
     verdicts = language.identify_languages(evidence, trained)
     assert verdicts.agg(F.expr("avg(int(accepted AND key = language))")).first()[0] > 0.98
 
@@ -51,7 +53,8 @@ def test_context_decides_only_where_the_text_cannot(spark, model):
 
 def test_pages_give_their_visible_text_declaration_and_host(spark):
     html = "<HTML class=x xml:lang='de-AT'><script>a<b</script><!-- c --><p>Hallo&nbsp;Welt<style>d"
-    pages = [(1, "HTTPS://me@Www.Example.org.:80/a?b=//c", html), (2, "no address", ""), (3, None, None)]
+    url = "HTTPS://me@Www.Example.org.:80/a?b=//c"
+    pages = [(1, url, html), (2, "no address", ""), (3, None, None)]
     found = language.page_evidence(table(spark, "page_id long, url string, html string", pages))
     rows = sorted_rows(found)
     assert (rows[0][1].split(), *rows[0][2:]) == (["Hallo", "Welt"], "de", "www.example.org")
@@ -59,7 +62,7 @@ def test_pages_give_their_visible_text_declaration_and_host(spark):
 
 
 def test_rejected_documents_go_and_labels_are_corrected(spark, model):
-    rows = [(1, KA, "ka"), (2, RU, "ka"), (2, RU, "ka"), (None, KA, None), (None, "", None), (3, None)]
+    rows = [(1, KA, "ka"), (2, RU, "ka"), (2, RU, "ka"), (None, KA), (None, ""), (3, None)]
     given = documents(spark, rows)
     kept = language.keep_identified(given, model)
     assert kept.columns == given.columns

@@ -31,7 +31,10 @@ def test_matching_statistics_equal_brute_force(sequences, text):
         ]
 
 
-@given(st.lists(st.text("ab", min_size=1, max_size=5), min_size=1, max_size=4), st.lists(st.text("abc"), min_size=1))
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=5), min_size=1, max_size=4),
+    st.lists(st.text("abc"), min_size=1),
+)
 def test_every_place_of_every_phrase_is_found(phrases, texts):
     found = scan([Template("x", " ".join(phrase)) for phrase in phrases], *map(" ".join, texts))
     for text, findings in zip(texts, found, strict=True):
@@ -54,7 +57,8 @@ def test_chains_bridge_edits_but_not_disorder_or_distance():
     # The licence is deliberately corrupted for the test.
     edited = licence_texts.MIT.replace("this software", "the Widget kit").replace("merge, ", "")
     lines = licence_texts.MIT.splitlines()
-    found = scan(STANDARD_TEMPLATES, edited, " ".join(reversed(lines)), (" x" * 40 + " ").join(lines))
+    disordered, scattered = " ".join(reversed(lines)), (" x" * 40 + " ").join(lines)
+    found = scan(STANDARD_TEMPLATES, edited, disordered, scattered)
     assert [[finding.label for finding in findings] for findings in found] == [["mit"], [], []]
     assert found[0][0].covered_words == found[0][0].template_last + 1 - 3
 

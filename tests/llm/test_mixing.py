@@ -16,7 +16,8 @@ def made_up_rows():
     sources = rng.choices(["B", "a", "é", None], [1, 12, 2, 3], k=300)
     rows = [(at, "w " * rng.randrange(200), None, source) for at, source in enumerate(sources)]
     odd = [(None, text, None, "a") for text in ODD_TEXTS]
-    return [*rows, *odd, rows[0], (900, None, None, "empty"), (901, "five words and no more", None, "tiny")]
+    scarce = [(900, None, None, "empty"), (901, "five words and no more", None, "tiny")]
+    return [*rows, *odd, rows[0], *scarce]
 
 
 def reshared_targets(sizes):
@@ -47,7 +48,8 @@ def test_sources_come_near_their_capped_targets(mix):
     targets, rows = reshared_targets(sizes), mix.taken().collect()
     assert len(rows) == len(made_up_rows())
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 16 for source, target in targets.items())
@@ -59,7 +61,8 @@ def test_seats_go_to_the_highest_quotients_in_turn(mix):
     seats, won = sorted_rows(mix.seats, "seat", "source", "block"), Counter()
     for place, (seat, source, _) in enumerate(seats):
         bidders = [s for s in WEIGHTS if won[s] * 16 < 3 * sources[s].source_size]
-        assert (seat, source) == (place, max(bidders, key=lambda s: sources[s].target / (2 * won[s] + 1)))
+        winner = max(bidders, key=lambda s: sources[s].target / (2 * won[s] + 1))
+        assert (seat, source) == (place, winner)
         won[source] += 1
     assert {seat[1:] for seat in seats} == {(s, block) for s in won for block in range(won[s])}
     quotas = Counter((seat // 50, source) for seat, source, _ in seats)
@@ -75,7 +78,8 @@ def test_only_the_seed_changes_the_choice(spark, mix):
     shuffled = documents(spark, made_up_rows()[::-1]).repartition(5)
     assert sorted_rows(mix_of(shuffled).spans()) == sorted_rows(mix.spans())
     reseeded = mix_of(shuffled, mixing.Recipe(block_words=16, shard_blocks=50, seed=1))
-    assert sorted_rows(reseeded.taken(), "doc_id", "taken") != sorted_rows(mix.taken(), "doc_id", "taken")
+    first, second = (sorted_rows(one.taken(), "doc_id", "taken") for one in (mix, reseeded))
+    assert first != second
 
 
 def test_sources_without_weight_give_nothing(spark):

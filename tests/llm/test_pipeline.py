@@ -23,7 +23,8 @@ def ids(rows):
 
 def test_each_stage_catches_what_is_planted_for_it(spark, fleet_dir):
     samples = load(spark, fleet_dir, "documents").where("lang = 'en' AND n_chars > 2000")
-    vocabulary = sorted({word for row in samples.take(20) for word in row.text.split() if word.isalpha()})
+    seen = {word for row in samples.take(20) for word in row.text.split()}
+    vocabulary = sorted(filter(str.isalpha, seen))
     clean = [(at, " ".join(vocabulary[at::30]), "en", "ab"[at % 2]) for at in range(30)]
     item = load(spark, fleet_dir, "benchmark").first().text
     copies = [(40, *clean[0][1:]), (41, clean[1][1] + " one more", "en", "a"), clean[2]]
@@ -40,5 +41,6 @@ def test_each_stage_catches_what_is_planted_for_it(spark, fleet_dir):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

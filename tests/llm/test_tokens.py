@@ -23,7 +23,11 @@ from tests.support import rows_of, sorted_rows
 def load_both(spark, name):
     path = f"{os.environ['TOKENIZER_DIR']}/{name}"
     plain = Tokenizer.from_file(path)
-    return Vocabulary.load(spark, path), lambda text: plain.encode(text or "", add_special_tokens=False).ids
+
+    def encode(text):
+        return plain.encode(text or "", add_special_tokens=False).ids
+
+    return Vocabulary.load(spark, path), encode
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +96,8 @@ def test_the_ledger_equals_a_recount_in_any_order_and_with_replays(spark, tmp_pa
         return token_ledger.count_words(documents(spark, list(rows)))
 
     kept, nameless = (1, "a b c", "en", "web"), (None, None, None, None)
-    gone, before, after = (2, "a", "de", "web"), (3, "a b", "en", "web"), (3, "a b c d", "fr", "web")
+    gone = (2, "a", "de", "web")
+    before, after = (3, "a b", "en", "web"), (3, "a b c d", "fr", "web")
     batches = [
         ("load", token_ledger.inserted(counts(kept, kept, nameless, gone, before))),
         ("takedown", token_ledger.deleted(counts(gone))),
@@ -108,7 +113,8 @@ def test_the_ledger_equals_a_recount_in_any_order_and_with_replays(spark, tmp_pa
         ("web", "en", 2, 6),
         ("web", "fr", 1, 4),
     ]
-    assert rows_of(ledger.rollups().where("all_sources AND all_langs"), "n_docs", "n_tokens") == [(4, 10)]
+    overall = ledger.rollups().where("all_sources AND all_langs")
+    assert rows_of(overall, "n_docs", "n_tokens") == [(4, 10)]
 
 
 def test_a_failed_batch_leaves_no_trace_and_can_be_sent_again(spark, tmp_path):

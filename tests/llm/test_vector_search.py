@@ -43,7 +43,8 @@ def test_most_candidates_are_never_scored_in_few_dimensions(spark):
 def test_few_or_no_candidates(spark):
     for usable in ([], [[1.0], [2.0]]):
         vectors = quantise(table(spark, FIELDS, list(enumerate(usable))))
-        assert sorted_rows(PivotIndex.build(vectors).search(vectors, 5)) == list(brute_force(usable, 5))
+        found = PivotIndex.build(vectors).search(vectors, 5)
+        assert sorted_rows(found) == list(brute_force(usable, 5))
 
 
 def test_query_agrees_with_sql(spark, fleet_dir):
