@@ -16,20 +16,15 @@ from aneroid.functions.evaluation import once
 from aneroid.functions.search import constant_sql
 from aneroid.operators.distributions import percentiles
 from aneroid.operators.skew import lookup
-
-# The feature that stands for each measurement, as a weighted sum. A secondary thermometer is
-# represented by its difference from the main one.
-_WEIGHTS = {
-    "ds1820_temp": {"ds1820_temp": 1},
-    "am2302_temp": {"am2302_temp": 1, "ds1820_temp": -1},
-    "am2302_humidity": {"am2302_humidity": 1},
-    "bmp180_temp": {"bmp180_temp": 1, "ds1820_temp": -1},
-    "bmp180_pressure": {"bmp180_pressure": 1},
-}
-_FEATURES = {
-    name: " + ".join(f"{weight} * {column}" for column, weight in weights.items())
-    for name, weights in _WEIGHTS.items()
-}
+from aneroid.schemas import MEASUREMENTS, THERMOMETERS
+
+# A feature is a measurement minus a baseline. A thermometer's baseline is the first thermometer
+# before it that has a value, so a reading's features span all its values, whichever are null.
+_THERMOMETERS = list(THERMOMETERS.values())
+_TERMS = [(name, None) for name in MEASUREMENTS] + [
+    (name, baseline) for baseline, name in combinations(_THERMOMETERS, 2)
+]
+_FEATURES = [f"{name} - {baseline or 0}" for name, baseline in _TERMS]
 _INDEXES = range(len(_FEATURES))
 _PAIRS = list(combinations(_INDEXES, 2))
 
@@ -48,7 +43,7 @@ _MIN_EIGENVALUE = 0.02
 
 def learn_usual_values(readings: DataFrame) -> DataFrame:
     """Per station, each numbered feature's centre and spread, which a few faults do not sway."""
-    features = F.array([F.expr(f"double({feature})") for feature in _FEATURES.values()])
+    features = F.array([F.expr(f"double({feature})") for feature in _FEATURES])
     values = readings.select("station_id", F.posexplode(features).alias("feature", "value"))
     key, one_sigma = ["station_id", "feature"], {"low": 16, "centre": 50, "high": 84}
     estimates = {"centre": "centre", "spread": f"greatest((high - low) / 2, {_MIN_SPREAD})"}
@@ -63,7 +58,7 @@ def learn_usual_values(readings: DataFrame) -> DataFrame:
 def _standardised(readings: DataFrame, usual: DataFrame) -> DataFrame:
     scores = [
         f"(({feature}) - centre{index}) / spread{index} AS z{index}"
-        for index, feature in enumerate(_FEATURES.values())
+        for index, feature in enumerate(_FEATURES)
     ]
     return lookup(readings, usual, ["station_id"], spread_by=["id"]).selectExpr("*", *scores)
 
@@ -79,28 +74,32 @@ def learn_correlations(readings: DataFrame, usual: DataFrame) -> DataFrame:
     return _standardised(readings, usual).selectExpr(*[correlation(*pair) for pair in _PAIRS])
 
 
+def _features_of(mask: int) -> list[int]:
+    """The features of a reading that has the measurements of a bit mask."""
+    present = [name for bit, name in enumerate(MEASUREMENTS) if mask >> bit & 1]
+    first, *others = [name for name in present if name in _THERMOMETERS] or [None]
+    return [_TERMS.index((name, first if name in others else None)) for name in present]
+
+
 def _precisions(correlations: DataFrame) -> np.ndarray:
-    """For each subset of the features, as a bit mask, the inverse of their correlation matrix."""
+    """For each bit mask of measurements, the inverse of its features' correlation matrix."""
     matrix = np.eye(len(_FEATURES))
     for (i, j), value in zip(_PAIRS, correlations.first(), strict=True):
         matrix[i, j] = matrix[j, i] = value
-    eigenvalues, axes = np.linalg.eigh(matrix)
-    matrix = (axes * eigenvalues.clip(_MIN_EIGENVALUE)) @ axes.T
-
-    inverses = np.zeros((2 ** len(_FEATURES), *matrix.shape))
+    inverses = np.zeros((2 ** len(MEASUREMENTS), *matrix.shape))
     for mask, inverse in enumerate(inverses):
-        present = [index for index in _INDEXES if mask >> index & 1]
-        block = np.ix_(present, present)
-        inverse[block] = np.linalg.inv(matrix[block])
+        block = np.ix_(_features_of(mask), _features_of(mask))
+        eigenvalues, axes = np.linalg.eigh(matrix[block])
+        inverse[block] = (axes / eigenvalues.clip(_MIN_EIGENVALUE)) @ axes.T
     return inverses
 
 
 def _blame(measurement: str) -> str:
     """By how much the squared score could fall if only this measurement were changed."""
     moves = {
-        index: f"({weights[measurement]} / spread{index})"
-        for index, weights in enumerate(_WEIGHTS.values())
-        if measurement in weights
+        index: f"coalesce({1 if measurement == name else -1} / spread{index}, 0D)"
+        for index, (name, baseline) in enumerate(_TERMS)
+        if measurement in (name, baseline)
     }
     slope = " + ".join(f"{move} * pull{i}" for i, move in moves.items())
     curvature = " + ".join(
@@ -115,7 +114,7 @@ def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFram
     The suspect is the one measurement whose correction would lower the score most. A reading
     without any feature has a null score.
     """
-    mask = " + ".join(f"IF(z{index} IS NULL, 0, {2**index})" for index in _INDEXES)
+    mask = " + ".join(f"IF(z{bit} IS NULL, 0, {2**bit})" for bit in range(len(MEASUREMENTS)))
     precisions = constant_sql(_precisions(correlations).tolist(), "array<array<array<double>>>")
 
     def pull(i: int) -> Column:
@@ -123,8 +122,8 @@ def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFram
 
     squared = " + ".join(f"coalesce(z{i}, 0D) * pull{i}" for i in _INDEXES)
     blames = F.zip_with(
-        F.array([F.expr(_blame(name)) for name in _FEATURES]),
-        F.lit(list(_FEATURES)),
+        F.array([F.expr(_blame(name)) for name in MEASUREMENTS]),
+        F.lit(list(MEASUREMENTS)),
         lambda blame, name: F.struct(blame.alias("blame"), name.alias("name")),
     )
     critical = F.get(F.lit(_CRITICAL), F.col("feature_count") - 1)

@@ -1,26 +1,29 @@
 """Combining a station's thermometers into one temperature with an uncertainty.
 
 The true temperature is never seen, but it cancels out of the difference between two
-thermometers. The trend of each difference gives biases and drifts. Its scatter is the sum of
-two noise variances, and three such sums give all three: the "three-cornered hat".
+thermometers. Each difference is fitted by a line with at most one sudden step, which gives biases,
+drifts and shifts. Its scatter is the sum of two noise variances, and three such sums give all
+three: the "three-cornered hat".
 
 Differences leave a common error open. It is settled by taking the main thermometer to have been
-right when the station began, and the middle one of three drifts to be zero.
+right when the station began, the middle one of three drifts to be zero, and a step that both
+other thermometers seem to make at once to be the main one's.
 """
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aneroid.functions import clock
 from aneroid.functions.evaluation import once
 from aneroid.functions.limits import TEMPERATURE
-from aneroid.operators.agreement import MAIN, PER_DEGREE, paired_temperatures
+from aneroid.operators.agreement import MAIN, PER_DEGREE, SECONDARY, paired_temperatures
+from aneroid.operators.segments import Segments
 from aneroid.operators.skew import lookup
 from aneroid.schemas import THERMOMETERS
 
-# In degrees: the noise of rounding to a tenth, and the noise assumed where none could be learned.
+# In degrees: the noise of rounding, and the noise that fusion assumes where none is known.
 _MIN_NOISE = 0.03
 _UNKNOWN_NOISE = 0.5
 
@@ -30,39 +33,93 @@ _MIN_DRIFT_HOURS = 24
 # An hour whose differences vary this many times more than usual holds a spike.
 _SPIKY = 10
 
-# Of three corrected values, one that is this many deviations from the middle one is left out.
+# A step counts if it has this many hours on either side, is this many degrees high, and explains
+# this share of the scatter around a plain line. Steps this many days apart are the same event.
+_MIN_SHIFT_HOURS = 6
+_MIN_SHIFT = 0.3
+_MIN_SHIFT_GAIN = 0.3
+_SAME_SHIFT_DAYS = 0.25
+
+# Corrected values this many deviations apart contradict each other.
 _OUTLYING = 5
 
+# How many readings before and after it settle a contradiction between a reading's only two values.
+_WITNESSES = 2
+
 _PAIRS = list(combinations(THERMOMETERS, 2))
+_PAIR_KEY = ["station_id", "sensor_a", "sensor_b"]
 
 
-def _pair_fits(readings: DataFrame) -> DataFrame:
-    """Per station and pair, a line through the calm hours' differences, and their variance."""
-    key = ["station_id", "sensor_a", "sensor_b"]
+def _calm_hours(readings: DataFrame) -> DataFrame:
+    """Per station, pair and calm hour, the mean ``difference`` and the ``usual`` variance."""
     mid_hour = (clock.period_no("created_at", clock.HOUR) + 0.5) / 24
     # Scaled so that the median over many hours, which spikes do not move, is unbiased.
     variance = "var_samp(difference) / pow(1 - try_divide(2, 9 * (count(*) - 1)), 3)"
-    usual = F.percentile_approx("variance", 0.5).over(Window.partitionBy(*key))
-    hours = (
+    usual = F.percentile_approx("variance", 0.5).over(Window.partitionBy(*_PAIR_KEY))
+    return (
         paired_temperatures(readings, _PAIRS)
         .withColumn("difference", F.expr("b - a") / PER_DEGREE)
-        .groupBy(*key, mid_hour.alias("day"))
+        .groupBy(*_PAIR_KEY, mid_hour.alias("day"))
         .agg(F.avg("difference").alias("difference"), F.expr(variance).alias("variance"))
         .withColumn("usual", usual)
         .where(f"variance IS NULL OR variance <= {_SPIKY} * greatest(usual, {_MIN_NOISE**2})")
     )
-    slope = f"IF(count(*) >= {_MIN_DRIFT_HOURS}, regr_slope(difference, day), 0D)"
-    fit = F.struct(
-        F.avg("day").alias("day"),
-        F.avg("difference").alias("level"),
-        F.expr(slope).alias("slope"),
-        F.max("usual").alias("variance"),
+
+
+def _pair_fits(readings: DataFrame) -> DataFrame:
+    """Per station and pair, the least-squares line through the hours, with its best step if any.
+
+    Every hour is tried as the last before a step: both sides get their own level and share one
+    slope. The last hour of all stands for the line without a step.
+    """
+    pair = Window.partitionBy(*_PAIR_KEY)
+    in_order = pair.orderBy("day")
+    terms = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+    sums = {}
+    for name, term in terms.items():
+        total = F.sum(F.expr(term))
+        sums[f"{name}1"] = total.over(in_order)
+        sums[f"{name}2"] = total.over(pair) - total.over(in_order)
+
+    def scatter(a: str, b: str) -> str:
+        sides = [f"coalesce({a}{b}{s} - try_divide({a}{s} * {b}{s}, n{s}), 0)" for s in "12"]
+        return f"({' + '.join(sides)})"
+
+    slope = f"IF(n1 + n2 >= {_MIN_DRIFT_HOURS}, {scatter('x', 'y')} / {scatter('x', 'x')}, 0D)"
+    is_shift = (
+        f"least(n1, n2) >= {_MIN_SHIFT_HOURS} AND abs(step) >= {_MIN_SHIFT} "
+        f"AND misfit <= {1 - _MIN_SHIFT_GAIN} * plain_misfit"
+    )
+    fit = """struct(
+        first_day + x1 / n1 AS day, y1 / n1 AS level, slope, coalesce(step, 0D) AS step,
+        (day + next_day) / 2 AS step_day, usual AS variance, bigint(n1 + n2) AS hours)"""
+    return (
+        _calm_hours(readings)
+        .withColumn("first_day", F.min("day").over(pair))
+        .withColumn("next_day", F.lead("day").over(in_order))
+        .selectExpr("*", "day - first_day AS x", "difference AS y")
+        .withColumns(sums)
+        .withColumn("slope", F.expr(slope))
+        .withColumn("step", F.expr("try_divide(y2 - slope * x2, n2) - (y1 - slope * x1) / n1"))
+        .withColumn("misfit", F.expr(f"{scatter('y', 'y')} - slope * {scatter('x', 'y')}"))
+        .withColumn("plain_misfit", F.max(F.expr("IF(n2 = 0, misfit, NULL)")).over(pair))
+        .where(f"n2 = 0 OR {is_shift}")
+        .groupBy(*_PAIR_KEY, "first_day")
+        .agg(F.expr(f"min_by({fit}, struct(misfit, day)) AS fit"))
     )
-    return hours.groupBy(*key).agg(F.min("day").alias("first_day"), fit.alias("fit"))
+
+
+def _instant(day: Column) -> Column:
+    return F.timestamp_micros(F.round(day * 48).cast("long") * (clock.HOUR // 2))
 
 
 def learn_thermometer_errors(readings: DataFrame) -> DataFrame:
-    """Per station, each thermometer's noise, its bias at the instant ``since``, and its drift."""
+    """Per station, a struct of the errors of each thermometer.
+
+    It holds the ``bias`` at the instant ``since``, the ``drift_per_day``, the ``noise``, a sudden
+    ``shift`` at ``shift_at``, and the ``hour_count`` that these rest on. What could not be
+    learned is null.
+    """
 
     def fit(*sensors: str) -> Column:
         return F.col("_".join(sensor for sensor in THERMOMETERS if sensor in sensors))
@@ -72,25 +129,37 @@ def learn_thermometer_errors(readings: DataFrame) -> DataFrame:
 
     drifts = F.array_compact(F.array(*[from_main(sensor, "slope") for sensor in THERMOMETERS]))
     common_drift = F.when(F.size(drifts) == 3, F.sort_array(drifts)[1]).otherwise(0.0)
+    first, second = (fit(MAIN, sensor) for sensor in SECONDARY)
+    steps = F.sort_array(F.array(first["step"], second["step"], F.lit(0.0)))
+    at_once = F.abs(first["step_day"] - second["step_day"]) <= _SAME_SHIFT_DAYS
+    common_step = F.when(at_once, steps[1]).otherwise(0.0)
 
     def errors(sensor: str) -> Column:
         one, another = (other for other in THERMOMETERS if other != sensor)
         with_one, with_another = fit(sensor, one)["variance"], fit(sensor, another)["variance"]
         cornered = with_one + with_another - fit(one, another)["variance"]
-        variance = F.coalesce(cornered, with_one, with_another, F.lit(2 * _UNKNOWN_NOISE**2)) / 2
+        variance = F.coalesce(cornered, with_one, with_another) / 2
         slope = from_main(sensor, "slope")
         bias = from_main(sensor, "level") + slope * (F.col("first_day") - from_main(sensor, "day"))
+        hours = F.greatest(fit(sensor, one)["hours"], fit(sensor, another)["hours"], F.lit(0))
+        step = from_main(sensor, "step") - common_step
+        step_day = first["step_day"] if sensor == MAIN else fit(MAIN, sensor)["step_day"]
+        has_shifted = F.abs(step) >= _MIN_SHIFT
+        noise = F.sqrt(F.greatest(variance, F.lit(_MIN_NOISE**2)))
         return F.struct(
-            F.coalesce(bias, F.lit(0.0)).alias("bias"),
-            F.coalesce(slope - common_drift, F.lit(0.0)).alias("drift_per_day"),
-            F.sqrt(F.greatest(variance, F.lit(_MIN_NOISE**2))).alias("noise"),
+            F.when(hours > 0, bias).alias("bias"),
+            F.when(hours >= _MIN_DRIFT_HOURS, slope - common_drift).alias("drift_per_day"),
+            F.when(variance.isNotNull(), noise).alias("noise"),
+            F.when(has_shifted, step).alias("shift"),
+            F.when(has_shifted, _instant(step_day)).alias("shift_at"),
+            hours.alias("hour_count"),
         ).alias(sensor.lower())
 
     fits = [
         F.expr(f"max(IF(sensor_a = '{a}' AND sensor_b = '{b}', fit, NULL))").alias(f"{a}_{b}")
         for a, b in _PAIRS
     ]
-    since = F.timestamp_micros(F.round(F.col("first_day") * 48).cast("long") * (clock.HOUR // 2))
+    since = _instant(F.col("first_day"))
     return (
         _pair_fits(readings)
         .groupBy("station_id")
@@ -106,37 +175,58 @@ def errors_by_sensor(errors: DataFrame) -> DataFrame:
     return rows.select("station_id", "sensor_name", "since", "error.*")
 
 
+def _ask_adjacent_readings(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``expected``, the median of the ``consensus`` of the readings around each."""
+    steps = [step for step in range(-_WITNESSES, _WITNESSES + 1) if step]
+    around = F.array(*[F.lag("consensus", step).over(in_order) for step in steps])
+    rows = rows.withColumn("around", around).withColumn("around", F.array_compact("around"))
+    return rows.withColumn("expected", F.expr("get(sort_array(around), int(size(around) / 2))"))
+
+
 def fuse_temperatures(readings: DataFrame, errors: DataFrame) -> DataFrame:
     """Each reading's ``fused_temp``, its standard ``uncertainty`` and the ``sensors_used``.
 
-    Corrected temperatures are weighted by their precision. The uncertainty widens where they
-    disagree by more than their noise explains.
+    Corrected temperatures are weighted by their precision. A value that contradicts the middle
+    one of three is left out, and so is, of two that contradict each other, the one further from
+    the adjacent readings. The uncertainty widens with any disagreement that remains.
     """
     days = clock.elapsed("since", "created_at") / clock.DAY
     names = [sensor.lower() for sensor in THERMOMETERS]
 
     def corrected(name: str, column: str) -> Column:
         error = F.col(name)
-        offset = F.coalesce(error["bias"] + error["drift_per_day"] * days, F.lit(0.0))
-        temp = TEMPERATURE.usable(column) - offset
+        shift = F.when(F.col("created_at") >= error["shift_at"], error["shift"])
+        offsets = error["bias"], error["drift_per_day"] * days, shift
+        temp = TEMPERATURE.usable(column) - sum(F.coalesce(part, F.lit(0.0)) for part in offsets)
         variance = F.coalesce(error["noise"], F.lit(_UNKNOWN_NOISE)) ** 2
         return F.struct(temp.alias("temp"), variance.alias("variance"))
 
+    def contradict(a: str, b: str) -> str:
+        return f"abs({a}.temp - {b}.temp) > {_OUTLYING} * sqrt({a}.variance + {b}.variance)"
+
     def weight(name: str) -> Column:
-        deviations = f"abs({name}.temp - middle.temp) / sqrt({name}.variance + middle.variance)"
-        left_out = f"{name}.temp IS NULL OR {deviations} > {_OUTLYING}"
+        left_out = f"{name}.temp IS NULL OR {contradict(name, 'trusted')}"
         return F.expr(f"IF({left_out}, NULL, 1 / {name}.variance)")
 
     def total(term: str) -> str:
         return "(" + " + ".join(f"coalesce({term.format(name)}, 0)" for name in names) + ")"
 
-    all_present = " AND ".join(f"{name}.temp IS NOT NULL" for name in names)
-    middle = f"IF({all_present}, sort_array(array({', '.join(names)}))[1], NULL)"
+    present = f"sort_array(filter(array({', '.join(names)}), value -> value.temp IS NOT NULL))"
+    is_disputed = f"size(present) = 2 AND {contradict('get(present, 0)', 'get(present, 1)')}"
+    consensus = f"IF({is_disputed}, NULL, get(present, int(size(present) / 2)).temp)"
+    trusted = """CASE WHEN size(present) = 3 THEN get(present, 1)
+        ELSE get(present, int(2 * expected > get(present, 0).temp + get(present, 1).temp)) END"""
     excess = f"try_divide({total('{0}_weight * pow({0}.temp - fused_temp, 2)')}, sensors_used - 1)"
-    return (
+    values = (
         lookup(readings, errors, ["station_id"], spread_by=["id"])
         .withColumns(dict(zip(names, map(corrected, names, THERMOMETERS.values()), strict=True)))
-        .withColumn("middle", once(F.expr(middle)))
+        .select("id", "station_id", "created_at", *names, once(F.expr(present)).alias("present"))
+        .withColumn("consensus", F.expr(consensus))
+    )
+    series = Segments(readings, ["station_id"], ["created_at", "id"])
+    return (
+        series.sliding(values, _WITNESSES, _ask_adjacent_readings)
+        .withColumn("trusted", once(F.expr(trusted)))
         .withColumns({f"{name}_weight": weight(name) for name in names})
         .withColumn("sensors_used", F.expr(total("int({0}_weight IS NOT NULL)")))
         .withColumn("precision", F.expr(f"nullif({total('{0}_weight')}, 0D)"))

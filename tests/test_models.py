@@ -183,7 +183,8 @@ def test_fusion_recovers_each_thermometers_errors_and_the_truth(spark, drifting)
     readings = frame(spark, "readings", rows)
     errors = fusion.learn_thermometer_errors(readings).cache()
     known = {"DS1820": (0, 0.2), "AM2302": (1, 0.3), "BMP180": (-0.5, 0.25)}
-    for _, name, _, bias, drift, noise in rows_of(fusion.errors_by_sensor(errors)):
+    for _, name, _, bias, drift, noise, shift, *_ in rows_of(fusion.errors_by_sensor(errors)):
+        assert shift is None
         assert (bias, noise) == pytest.approx(known[name], abs=0.06)
         assert drift == pytest.approx(0.2 if drifting.startswith(name.lower()) else 0, abs=0.02)
 
@@ -208,3 +209,37 @@ def test_fusion_copes_with_missing_thermometers(spark):
         (2, None, 0),
         (3, 9, 1),
     ]
+
+
+def test_secondary_thermometers_are_compared_while_the_main_one_is_null(spark):
+    rows = measured_week()
+    for row in rows[100:200]:
+        row["ds1820_temp"] = None
+    rows[150]["bmp180_temp"] = round(rows[150]["bmp180_temp"] + 4, 1)
+    rows[160].update(am2302_temp=None, bmp180_temp=55)
+    scores = score_anomalies(ModelStore.in_scratch(spark), frame(spark, "readings", rows))
+    assert sorted_rows(scores.where("is_anomaly"), "id", "feature_count") == [(150, 4), (160, 3)]
+
+
+@pytest.mark.parametrize("knocked", ["DS1820", "AM2302"])
+def test_a_sudden_shift_is_not_taken_for_drift(spark, knocked):
+    rows, column = measured_week(), f"{knocked.lower()}_temp"
+    for row in rows[600:]:
+        row[column] = round(row[column] + 3, 1)
+    errors = fusion.learn_thermometer_errors(frame(spark, "readings", rows))
+    biases = {"DS1820": 0, "AM2302": 1, "BMP180": -0.5}
+    for _, name, _, bias, drift, _, *shift, _ in rows_of(fusion.errors_by_sensor(errors)):
+        assert bias == pytest.approx(biases[name], abs=0.08) and abs(drift) < 0.03
+        assert shift == ([pytest.approx(3, abs=0.15), at(6000)] if name == knocked else [None] * 2)
+
+
+def test_with_two_thermometers_adjacent_readings_expose_a_spike(spark):
+    rows = [row | {"bmp180_temp": None} for row in measured_week()]
+    rows[108]["ds1820_temp"] = rows[400]["am2302_temp"] = 54
+    readings = frame(spark, "readings", rows)
+    errors = fusion.learn_thermometer_errors(readings).cache()
+    absent = fusion.errors_by_sensor(errors).where("sensor_name = 'BMP180'")
+    assert rows_of(absent, "bias", "drift_per_day", "noise", "hour_count") == [(None,) * 3 + (0,)]
+    fused = fusion.fuse_temperatures(readings, errors)
+    for number, temp, uncertainty in rows_of(fused, "id", "fused_temp", "uncertainty"):
+        assert abs(temp - true_temperature(number)) < 1 and uncertainty < 1
