@@ -1,4 +1,4 @@
-"""Three small loops that run until they converge, which SQL expressions cannot.
+"""Two small loops that run until they converge, which SQL expressions cannot.
 
 Each works inside a task, on a group that Spark has already reduced to a bounded size.
 """
@@ -71,30 +71,3 @@ def median_slope(days: np.ndarray, values: np.ndarray, room: int = 1_000_000) ->
 def median_slopes(days: pd.Series, values: pd.Series) -> pd.Series:
     """:func:`median_slope` over a batch."""
     return pd.Series(map(median_slope, days, values), dtype="float64")
-
-
-# Balancing stops once no node is further than this from the mean that its links suggest.
-BALANCE_TOLERANCE = 1e-7
-
-
-def balance_component(links: pd.DataFrame) -> pd.DataFrame:
-    """The level of each node of a connected graph, by preconditioned conjugate gradients.
-
-    ``links`` holds every link in both directions, as ``node``, ``other`` and ``difference``.
-    """
-    nodes, source = np.unique(links["node"].to_numpy(), return_inverse=True)
-    target = np.searchsorted(nodes, links["other"].to_numpy())
-    degree = np.bincount(source)
-    residual = np.bincount(source, links["difference"].to_numpy())
-    level, direction, previous_energy = np.zeros(len(nodes)), np.zeros(len(nodes)), 1.0
-    while np.abs(residual / degree).max() > BALANCE_TOLERANCE:
-        energy = residual @ (residual / degree)
-        direction = residual / degree + energy / previous_energy * direction
-        response = degree * direction - np.bincount(source, direction[target])
-        step = energy / (direction @ response)
-        level, residual = level + step * direction, residual - step * response
-        previous_energy = energy
-    component = links["component"].iloc[0]
-    return pd.DataFrame(
-        {"node": nodes, "component": component, "degree": degree, "level": level - level.mean()}
-    )

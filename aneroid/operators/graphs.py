@@ -6,12 +6,11 @@ Every iteration ends in a scratch table, so plans stay short and a lost executor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions import kernels
 from aneroid.operators.skew import splittable
 from aneroid.sources.scratch import materialize
 
-# The most links, counted in both directions, that one task is asked to balance by itself.
-TASK_LINKS = 2_000_000
+# Balancing stops once no node is further than this from the mean that its links suggest.
+BALANCE_TOLERANCE = 1e-7
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -54,66 +53,64 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels.agg(F.min("component").alias("component"))
 
 
-def _balance_across_tasks(links: DataFrame) -> DataFrame:
-    """The conjugate gradients of ``kernels.balance_component``, with one join per iteration."""
-    state = materialize(
-        links.groupBy("node", "component").agg(
-            F.count("*").alias("degree"),
-            F.sum("difference").alias("residual"),
-            F.lit(0.0).alias("level"),
-            F.lit(0.0).alias("direction"),
-        )
+def _with_response(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``response``, the graph's Laplacian times the ``direction``."""
+    directions = state.selectExpr("node AS other", "direction").hint("shuffle_hash")
+    pulls = links.join(directions, "other").groupBy("node").agg(F.sum("direction").alias("pull"))
+    joined = state.hint("shuffle_hash").join(pulls, "node")
+    return joined.withColumn("response", F.expr("degree * direction - pull")).drop("pull")
+
+
+def _conjugate_gradients(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``degree`` and a ``level``, from links in both directions."""
+    state = links.groupBy("node").agg(
+        F.count("*").alias("degree"),
+        F.sum("difference").alias("residual"),
+        F.avg("difference").alias("direction"),
+        F.lit(0.0).alias("level"),
     )
-    previous_energy = 1.0
     while True:
-        worst, energy = state.selectExpr(
-            "max(abs(residual / degree))", "sum(residual * residual / degree)"
+        state = materialize(_with_response(state, links))
+        worst, energy, curvature, mixed, squared = state.selectExpr(
+            "coalesce(max(abs(residual / degree)), 0)",
+            "sum(residual * residual / degree)",
+            "sum(direction * response)",
+            "sum(residual * response / degree)",
+            "sum(response * response / degree)",
         ).first()
-        if worst <= kernels.BALANCE_TOLERANCE:
-            break
-        direction = F.expr("residual / degree") + energy / previous_energy * F.col("direction")
-        state = state.withColumn("direction", direction)
-        pulls = (
-            links.join(state.selectExpr("node AS other", "direction"), "other")
-            .groupBy("node")
-            .agg(F.sum("direction").alias("pull"))
-        )
-        response = F.expr("degree * direction - pull")
-        state = materialize(state.join(pulls, "node").withColumn("response", response).drop("pull"))
-        step = energy / state.selectExpr("sum(direction * response)").first()[0]
+        if worst <= BALANCE_TOLERANCE:
+            return state
+        step = energy / curvature
+        momentum = max(1 + step * (step * squared - 2 * mixed) / energy, 0.0)
+        residual = F.col("residual") - step * F.col("response")
         state = state.withColumns(
             {
                 "level": F.col("level") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("response"),
+                "residual": residual,
+                "direction": residual / F.col("degree") + momentum * F.col("direction"),
             }
         )
-        previous_energy = energy
-    means = state.groupBy("component").agg(F.avg("level").alias("mean"))
-    return state.join(means, "component").selectExpr(
-        "node", "component", "degree", "level - mean AS level"
-    )
 
 
-def balance_levels(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def balance_levels(links: DataFrame) -> DataFrame:
     """The node levels that best explain measured differences, averaging zero per component.
 
     ``links`` holds each link once: two integer nodes, ``node`` and ``other``, and by what
     ``difference`` the first is higher. Returns ``node``, ``component``, ``degree`` and ``level``.
-    Components are counted; each small one is solved in a task, and the rest across the cluster.
+    The links are partitioned once, and each iteration shuffles only values per node.
     """
     links = materialize(links)
     both_ways = links.selectExpr(
         "stack(2, node, other, difference, other, node, -difference) AS (node, other, difference)"
     )
-    labelled = materialize(both_ways.join(connected_components(links), "node"))
-    large = labelled.groupBy("component").count().where(F.col("count") > task_links)
-
-    def solve_in_tasks(small: DataFrame) -> DataFrame:
-        fields = "node bigint, component bigint, degree bigint, level double"
-        return small.groupBy("component").applyInPandas(kernels.balance_component, fields)
-
-    if large.isEmpty():
-        return solve_in_tasks(labelled)
-    return solve_in_tasks(labelled.join(large, "component", "anti")).unionByName(
-        _balance_across_tasks(materialize(labelled.join(large, "component", "semi")))
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = both_ways.repartition(partitions, "other").persist()
+    try:
+        solved = _conjugate_gradients(placed)
+    finally:
+        placed.unpersist()
+    levels = solved.join(connected_components(links), "node")
+    means = levels.groupBy("component").agg(F.avg("level").alias("mean"))
+    return levels.join(splittable(means), "component").selectExpr(
+        "node", "component", "degree", "level - mean AS level"
     )

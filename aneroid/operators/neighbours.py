@@ -1,14 +1,19 @@
 """Comparing stations with the stations around them.
 
-Stations on the very same spot form one *site*. Deviations and outages are worked out between
-sites, so a crowd of stations that share their coordinates does not multiply the work. Offsets
-are defined by the difference along every link, and need one row per pair of neighbours.
+Stations on the very same spot form one *site*. Deviations are worked out between sites, so a
+crowd of stations that share their coordinates does not multiply the work. Outages are worked out
+between cells of a grid. Offsets are defined by the difference along every link, and need one row
+per pair of neighbours.
 """
 
+import math
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions import clock, geo
+from aneroid.functions.search import constant_sql
 from aneroid.operators.coverage import reading_gaps
 from aneroid.operators.distributions import cumulative_counts, lower_median, value_at
 from aneroid.operators.graphs import balance_levels, connected_components
@@ -107,21 +112,40 @@ def neighbour_deviation(
     )
 
 
-def _overlapping_spells(spells: DataFrame, nearby: DataFrame) -> DataFrame:
-    """Link spells of nearby sites. Two overlap if one starts within the other, on some day."""
+def _cell(radius_km: float) -> Column:
+    """The cube that holds ``point``, in a grid so fine that all in a cube are neighbours."""
+    side = 0.99 * geo.chord(radius_km) / math.sqrt(3)
+    return F.array(*[F.floor(F.col(f"point.{axis}") / side) for axis in geo.AXES])
+
+
+def _concurrent_spells(spells: DataFrame) -> DataFrame:
+    """Each ``spell`` with every ``other`` that overlaps it in a cell up to two steps further on."""
+    steps = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     days = F.sequence(clock.period_no("start", clock.DAY), clock.period_no("end", clock.DAY))
-    ongoing = spells.select(
-        F.col("site").alias("nearby_site"),
-        F.explode(days).alias("day"),
-        F.struct("spell", "start", "end").alias("ongoing"),
-    )
+    daily = spells.withColumn("day", F.explode(days))
+    others = daily.select("cell", "day", F.struct("spell", "start", "end").alias("other"))
     return (
-        spells.withColumn("day", clock.period_no("start", clock.DAY))
-        .join(nearby.where("site != nearby_site"), "site")
-        .join(ongoing, ["nearby_site", "day"])
-        .where("start >= ongoing.start AND start < ongoing.end")
-        .selectExpr("spell AS node", "ongoing.spell AS other")
+        daily.withColumn("step", F.explode(F.expr(constant_sql(steps, "array<array<bigint>>"))))
+        .withColumn("cell", F.zip_with("cell", "step", lambda own, step: own + step))
+        .join(others, ["cell", "day"])
+        .where("start < other.end AND other.start < end")
+        .selectExpr("spell", "other.spell AS other")
+        .distinct()
+    )
+
+
+def _linked_spells(gaps: DataFrame, radius_km: float) -> DataFrame:
+    """Spells of different cells that have linked gaps. A gap stops looking at its first partner."""
+    spells = gaps.groupBy("cell", "spell").agg(
+        F.min("gap_start").alias("start"), F.max("gap_end").alias("end")
+    )
+    members = gaps.select("spell", "point", "gap_start", "gap_end").distinct()
+    partners = members.toDF("partner_spell", "partner_point", "partner_start", "partner_end")
+    is_linked = geo.are_within("point", "partner_point", radius_km) & F.expr(
+        "other = partner_spell AND gap_start < partner_end AND partner_start < gap_end"
     )
+    seekers = members.join(_concurrent_spells(spells), "spell")
+    return seekers.join(partners, is_linked, "semi").selectExpr("spell AS node", "other").distinct()
 
 
 def shared_outages(
@@ -130,29 +154,33 @@ def shared_outages(
     """Each gap of at least ``min_slots`` with the outage that it shares with nearby stations.
 
     An outage is a set of gaps connected by overlaps between neighbours, and is named after its
-    first gap. Overlapping gaps at one site are chained into a spell before any are linked.
+    first gap. Overlapping gaps in one cell are chained into a spell without forming pairs, and
+    then the spells are linked. Stations without a gap play no part.
     """
+    places = (
+        stations.where(geo.is_placed())
+        .select("station_id", geo.unit_vector().alias("point"))
+        .withColumn("cell", _cell(radius_km))
+    )
     gaps = materialize(
         reading_gaps(readings)
         .where(F.col("missed_slots") >= min_slots)
-        .join(station_sites(stations), "station_id", "left")
+        .join(places, "station_id", "left")
         .withColumn("gap", F.struct("gap_start", "station_id"))
     )
     starts = (
-        gaps.where("site IS NOT NULL")
-        .groupBy("site", "gap_start")
+        gaps.where("cell IS NOT NULL")
+        .groupBy("cell", "gap_start")
         .agg(F.min("gap").alias("first_gap"), F.max("gap_end").alias("gap_end"))
     )
-    chained = with_spell_start(starts, ["site"], "gap_start", "gap_end", max_pause=-1).withColumn(
-        "spell", F.min("first_gap").over(Window.partitionBy("site", "spell_start"))
-    )
-    spells = chained.groupBy("site", "spell").agg(
-        F.min("gap_start").alias("start"), F.max("gap_end").alias("end")
+    chained = with_spell_start(starts, ["cell"], "gap_start", "gap_end", max_pause=-1).withColumn(
+        "spell", F.min("first_gap").over(Window.partitionBy("cell", "spell_start"))
     )
-    linked = connected_components(_overlapping_spells(spells, nearby_sites(stations, radius_km)))
+    key = ["cell", "gap_start"]
+    gaps = materialize(gaps.join(chained.select(*key, "spell"), key, "left"))
+    linked = splittable(connected_components(_linked_spells(gaps.dropna(subset="cell"), radius_km)))
     labelled = materialize(
-        gaps.join(chained.select("site", "gap_start", "spell"), ["site", "gap_start"], "left")
-        .withColumn("node", F.coalesce("spell", "gap"))
+        gaps.withColumn("node", F.coalesce("spell", "gap"))
         .join(linked, "node", "left")
         .selectExpr("station_id", "gap_start", "gap_end", "coalesce(component, node) AS outage")
     )

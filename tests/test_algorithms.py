@@ -18,7 +18,16 @@ from aneroid.operators.neighbours import neighbour_links
 from aneroid.operators.shape import downsample_keep_shape
 from aneroid.plans import downsampling, thermometers
 from aneroid.plans.statements import PLAUSIBLE_READINGS
-from tests.support import at, frame, reading, rows_of, sorted_rows, sql_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    frame,
+    reading,
+    rows_of,
+    sorted_rows,
+    sql_rows,
+    write_tables,
+)
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 
@@ -133,6 +142,19 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark, tmp_path)
     assert sorted_rows(neighbour_links(frame(spark, "stations", register))) == expected
 
 
+def test_outages_in_and_around_a_dense_cluster(spark, tmp_path):
+    rng, register, rows = Random(1), [], []
+    for n in range(600):
+        reach = 0.08 if n < 300 else 1.5
+        latitude, longitude = (rng.uniform(-reach, reach) for _ in range(2))
+        register.append(dict(station_id=n, latitude=latitude, longitude=longitude))
+        start = rng.randrange(0, 12_000 if n < 300 else 300, 5)
+        rows += [reading(2 * n, at(start), 1, n), reading(2 * n + 1, at(start + 50), 1, n)]
+    data_dir = write_tables(tmp_path, stations=register, readings=rows)
+    outages = thermometers.shared_outages(spark, data_dir).toArrow()
+    assert_matches_sql(outages, thermometers.SHARED_OUTAGES_SQL, data_dir)
+
+
 def test_components_follow_chains_of_any_length(spark):
     rng = Random(0)
     chains = [list(range(150)), rng.sample(range(200, 350), 150), [400, 401]]
@@ -155,11 +177,11 @@ def assert_balanced(levels: list[tuple], differences: list[tuple]) -> None:
         assert mean(level[member] for member in members) == pytest.approx(0, abs=1e-9)
 
 
-def test_components_too_large_for_a_task_are_balanced_alike(spark):
+def test_several_components_are_balanced_at_once(spark):
     links = [(1, 2, 1.0), (2, 3, 1.0), (1, 3, 0.5), (3, 4, -2.0), (7, 8, 3.0), (10, 11, 0.0)]
     table = spark.createDataFrame(links, "node long, other long, difference double")
     both_ways = links + [(other, node, -step) for node, other, step in links]
-    assert_balanced(rows_of(balance_levels(table, task_links=4)), both_ways)
+    assert_balanced(rows_of(balance_levels(table)), both_ways)
 
 
 @pytest.mark.parametrize("tables", ["fleet_dir", "awkward_dir"])
