@@ -77,13 +77,15 @@ def am2302_signed(payload: Column) -> Column:
 
 def bmp180(payload: Column) -> Column:
     """The BMP180 rule: any JSON value but null is a read, with or without the two numbers."""
-    values = bind(
-        strict_json.members(payload, "temp variant, pressure variant"),
-        lambda report: measurement(
-            temperature=strict_json.number(report["temp"]),
-            pressure=strict_json.number(report["pressure"]),
-        ),
-    )
+
+    def number(name: str) -> Column:
+        # A value that no variant can hold leaves an earlier one in place, unlike in the text.
+        text, value = (
+            strict_json.members(payload, f"{name} {kind}")[name] for kind in ("string", "variant")
+        )
+        return F.when(text.rlike(r"\A[-\d]"), bind(value, strict_json.number))
+
+    values = measurement(temperature=number("temp"), pressure=number("pressure"))
     return F.coalesce(
         _pair(payload, _BMP180_REPORT, "temperature", "pressure"),
         F.when(strict_json.holds_value(payload), values),

@@ -10,6 +10,7 @@ from aneroid.functions.search import bisection_sql
 from aneroid.operators.decode import decode, of_sensors
 from aneroid.operators.rollups import metric_stats, metric_values
 from aneroid.schemas import ATTEMPT_KEY, CYCLE_KEY
+from aneroid.sources.scratch import materialize
 
 VALUE_SKETCH_FIELDS = "day timestamp, metric string, value_count bigint, sketch binary"
 ACTIVITY_SKETCH_FIELDS = "hour timestamp, stations binary, cycles binary"
@@ -18,7 +19,6 @@ ACTIVITY_SKETCH_FIELDS = "hour timestamp, stations binary, cycles binary"
 _CUT_ERROR = 0.0005  # a cut is off by at most 0.05 % of the rows
 _KLL_SIZE = 4_096  # a quantile is off by about 0.07 % of the values
 _HLL_BITS = 15  # a distinct count is off by about 0.6 %
-_TRACKED_PAYLOADS = 1_500  # a payload's count is off by at most 0.18 % of the total
 
 _SHARDS = 256
 
@@ -111,16 +111,24 @@ def estimate_activity(sketches: DataFrame, grains: Sequence[str] = ("hour", "day
 def frequent_failures(attempts: DataFrame) -> DataFrame:
     """Each sensor's most common unreadable payloads.
 
-    Every payload with at least 1 % of the sensor's failures is listed, and none below 0.5 %.
+    Exactly those with at least 1 % of the sensor's failures are listed, so at most 100 per sensor.
+    Payloads can be long: their hashes are shuffled and counted, and only the winners' are fetched.
     """
-    share = 0.0075
-    texts = of_sensors(attempts).where("payload IS NOT NULL").withColumn("text", F.col("payload"))
-    failures = decode(texts).where("NOT parsed").select(*ATTEMPT_KEY, "text").distinct()
-    # No more than 200 payloads can each have half a percent.
-    leaders = F.expr(f"approx_top_k(text, 200, {_TRACKED_PAYLOADS})")
-    return (
-        failures.groupBy("sensor_ord")
-        .agg(leaders.alias("leaders"), F.count("*").alias("failed_total"))
-        .selectExpr("sensor_ord", "inline(leaders) AS (payload, estimated_count)", "failed_total")
-        .where(F.col("estimated_count") >= share * F.col("failed_total"))
+    texts = of_sensors(attempts).where("payload IS NOT NULL")
+    hashed = texts.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    counts = materialize(
+        decode(hashed)
+        .where("NOT parsed")
+        .select(*ATTEMPT_KEY, "digest")
+        .distinct()
+        .groupBy("sensor_ord", "digest")
+        .agg(F.count("*").alias("estimated_count"), F.min(F.struct(*ATTEMPT_KEY)).alias("example"))
+    )
+    totals = counts.groupBy("sensor_ord").agg(F.sum("estimated_count").alias("failed_total"))
+    winners = (
+        counts.join(F.broadcast(totals), "sensor_ord")
+        .where("100 * estimated_count >= failed_total")
+        .select("example.*", "estimated_count", "failed_total")
     )
+    found = texts.join(F.broadcast(winners), ATTEMPT_KEY)
+    return found.select("sensor_ord", "payload", "estimated_count", "failed_total").distinct()

@@ -160,3 +160,20 @@ def test_a_caller_adds_a_sensor_by_name_and_rule(spark):
         (4, "Probe", 21.5, True),
         (5, None, None, False),
     ]
+
+
+def test_the_last_barometer_member_counts_even_if_it_repeats_names_itself(spark):
+    reports = [
+        '{"temp":1,"temp":{"a":1,"a":2},"pressure":900}',
+        '{"temp":{"a":1,"a":2,"pressure":5},"temp":2}',
+        '{"temp":3,"temp":"3","pressure":-1e1}',
+    ]
+    decoded = decode.decode_bmp180(frame(spark, "attempts", cycle(1, [], [], reports)))
+    values = sorted_rows(decoded, "attempt_no", "temperature", "pressure")
+    assert values == [(1, None, 900), (2, 2, None), (3, None, -10)]
+
+
+def test_humidity_is_checked_against_given_limits(spark):
+    rows = spark.createDataFrame([(None,), (0.0,), (50.0,), (100.0,)], "humidity double")
+    checked = checks.check_humidity(rows, limits=Range(0, 100))
+    assert sorted_rows(checked) == [(None, None), (0, False), (50, True), (100, False)]

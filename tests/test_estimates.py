@@ -8,7 +8,7 @@ from aneroid.operators import sketches
 from aneroid.plans import estimates
 from aneroid.plans.decoding import DECODED
 from aneroid.plans.statements import ATTEMPTS, METRIC_VALUES, READINGS
-from tests.support import at, frame, reading, rows_of, sql_rows
+from tests.support import at, cycle, frame, reading, rows_of, sql_rows
 
 
 @pytest.fixture(params=["fleet_dir", "awkward_dir"])
@@ -79,3 +79,10 @@ def test_frequent_failures_are_all_found_and_rare_ones_left_out(spark, data_dir)
         assert failed_total == total
         assert count >= 0.005 * total
         assert abs(estimate - count) <= 0.005 * total
+
+
+def test_a_frequent_failure_is_found_among_many_long_distinct_ones(spark):
+    # The error texts are made up for the test.
+    texts = [f"{'trace ' * 2000}{n if n % 100 else 'common'}" for n in range(3000)]
+    found = sketches.frequent_failures(frame(spark, "attempts", 2 * cycle(1, texts)))
+    assert rows_of(found) == [(1, texts[0], 30, 3000)]
