@@ -20,9 +20,6 @@ from aneroid.operators.skew import lookup
 # Readings with equal times follow each other in the order of their ids.
 TIME_ORDER = ["created_at", "id"]
 
-# From this many segments per bucket on, at least half of the readings need no sorting.
-_SEGMENTS_PER_BUCKET = 4
-
 
 def with_total_count(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``total_rows``, the size of the reading's series, without sorting anything."""
@@ -106,18 +103,12 @@ def downsample(
     """
     readings = time_range(readings, start, end)
     series, key = Segments(readings, by, TIME_ORDER), [*by, "bucket"]
-
-    def bucket_sums(ranked: DataFrame) -> DataFrame:
-        middle = _time_at(bucket_middle_sql("bucket", "width")).alias("time")
-        return metric_sums(equal_count_bucket(ranked, quantiles, clamp), key, middle)
-
-    if series.cut_count > _SEGMENTS_PER_BUCKET * (quantiles or 2):
-        is_interior = F.expr(is_interior_sql(bucket_width_sql(quantiles, clamp)))
-        interior = series.locate(readings, *map(F.expr, sums_sql(METRIC_TERMS))).where(is_interior)
-        parts = bucket_sums(series.rank(readings, skip=is_interior)).unionByName(
-            equal_count_bucket(interior, quantiles, clamp), allowMissingColumns=True
-        )
-        sums = merge_sums(parts, key, F.max("time").alias("time"))
-    else:
-        sums = bucket_sums(series.rank(readings))
+    is_interior = F.expr(is_interior_sql(bucket_width_sql(quantiles, clamp)))
+    interior = series.locate(readings, *map(F.expr, sums_sql(METRIC_TERMS))).where(is_interior)
+    ranked = equal_count_bucket(series.rank(readings, skip=is_interior), quantiles, clamp)
+    middle = _time_at(bucket_middle_sql("bucket", "width")).alias("time")
+    parts = metric_sums(ranked, key, middle).unionByName(
+        equal_count_bucket(interior, quantiles, clamp), allowMissingColumns=True
+    )
+    sums = merge_sums(parts, key, F.max("time").alias("time"))
     return chronological(finish_sums(sums, "stddev"), "bucket", by=by)

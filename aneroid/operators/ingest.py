@@ -86,12 +86,27 @@ def compare_readings(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def ingest_signed(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Readings under the sign-aware rules; ``versus_standard`` tells what those rules changed."""
-    standard = ingest(attempts, STANDARD_SENSORS, policy)
-    signed = ingest(attempts, SIGNED_SENSORS, policy)
+    count = len(STANDARD_SENSORS)
+    # Each read is decoded twice, the second time as that of a sensor further down the list.
+    listed = f"IF(sensor_ord BETWEEN 1 AND {count}, sensor_ord + IF(signed, {count}, 0), 0)"
+    twice = attempts.withColumn("signed", F.explode(F.lit([False, True])))
+    decoded = decode(
+        twice.withColumn("sensor_ord", F.expr(listed)), [*STANDARD_SENSORS, *SIGNED_SENSORS]
+    ).withColumn("sensor_ord", F.expr(f"sensor_ord - IF(signed, {count}, 0)"))
+    cycles = gather_cycles(decoded, count, policy.max_attempts, F.col("signed"))
     return (
-        compare_readings(standard, signed)
+        conform_cycles(reconcile_gathered(cycles, SIGNED_SENSORS, policy))
+        .where("outcome = 'stored'")
+        .groupBy(*CYCLE_KEY, "created_at")
+        .agg(
+            F.expr("max(IF(signed, rounded, NULL)) AS new"),
+            F.expr("max(IF(signed, NULL, rounded)) AS old"),
+        )
         .where("new IS NOT NULL")
         .selectExpr(
-            *CYCLE_KEY, "new.*", "IF(change = 'added', 'recovered', change) AS versus_standard"
+            *CYCLE_KEY,
+            "new.*",
+            "created_at",
+            "IF(old IS NULL, 'recovered', IF(old = new, 'same', 'changed')) AS versus_standard",
         )
     )

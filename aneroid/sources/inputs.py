@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.schemas import CYCLE_KEY, INPUT_TABLES, MEASUREMENT_FIELDS
-
-# An input below this size may be a single row group, which only one task can read.
-_ONE_SPLIT_BYTES = 32 * 2**20
-
-# Parsing these tables costs far more than reading them, so a small one is dealt out to all cores.
-# Dealing by cycle also takes the place of the shuffle that would follow.
-_PARSED_TABLES = {"attempts": CYCLE_KEY, "uploads": CYCLE_KEY, "spool_lines": ["line_id"]}
+from aneroid.schemas import INPUT_TABLES, MEASUREMENT_FIELDS
 
 
 def scan(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
@@ -19,14 +12,7 @@ def scan(spark: SparkSession, path: str, table: str, file_format: str = "parquet
     A malformed record fails the read; :mod:`aneroid.sources.spool` is for files that hold some.
     """
     reader = spark.read.schema(INPUT_TABLES[table]).option("mode", "FAILFAST")
-    rows = reader.format(file_format).load(str(path))
-    if table in _PARSED_TABLES and _size_in_bytes(rows) < _ONE_SPLIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *_PARSED_TABLES[table])
-    return rows
-
-
-def _size_in_bytes(files: DataFrame) -> int:
-    return int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return reader.format(file_format).load(str(path))
 
 
 def scan_export(spark: SparkSession, path: str, station_id: int) -> DataFrame:

@@ -37,6 +37,12 @@ def test_cleaning_takes_one_scan_one_shuffle_and_no_python(plan, query):
     cleaning = plan(query)
     assert (count_nodes(cleaning, "Scan"), count_nodes(cleaning, "Exchange")) == (1, 1)
     assert "Python" not in cleaning
+    assert "payload" not in cleaning[re.search(r"^\(\d+\) Exchange", cleaning, re.M).start() :]
+
+
+def test_signed_and_standard_readings_come_from_one_scan_without_a_join(plan):
+    comparing = plan(cycles.ingest_signed)
+    assert count_nodes(comparing, "Scan") == 1 and "Join" not in comparing
 
 
 def test_filtering_readings_does_not_repeat_the_fold_or_the_decoding(plan):
