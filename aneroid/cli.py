@@ -21,6 +21,7 @@ from aneroid.sources.feed import Feed
 from aneroid.sources.inputs import scan, scan_export
 from aneroid.sources.warehouse import Warehouse
 from aneroid.streaming.alerts import DeviationAlerts, FailureAlerts
+from aneroid.streaming.collector import Collector
 from aneroid.streaming.ingest import Ingest, IngestToHourly
 from aneroid.streaming.rollups import FleetRollup, HourlyRollup, LocalDailyRollup
 from aneroid.streaming.stations import CurrentConditions, SlotReadings, StationSessions
@@ -62,15 +63,10 @@ def _import_history(spark: SparkSession, args: Namespace) -> None:
     ingest.import_history(Warehouse(spark, args.warehouse), history)
 
 
-def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Append the settled readings of a continuous ingest to the stored ones."""
-    settled = time_range(Ingest(spark, args.stream_output).result(), end=args.until)
-    ingest.append_readings(Warehouse(spark, args.warehouse), settled)
-
-
 def _append_uploads(spark: SparkSession, args: Namespace) -> None:
     """Append posted uploads to the readings."""
-    uploads.append_uploads(Warehouse(spark, args.warehouse), scan(spark, args.uploads, "uploads"))
+    posted = scan(spark, args.uploads, "uploads")
+    uploads.append_uploads(Warehouse(spark, args.warehouse), posted, args.load_time)
 
 
 def _list_resends(spark: SparkSession, args: Namespace) -> None:
@@ -88,6 +84,12 @@ def _merge_spool(spark: SparkSession, args: Namespace) -> None:
     spool.merge_spool(warehouse, scan(spark, args.spool_lines, "spool_lines"))
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Store and clean attempts, then carry spooled lines through to every table."""
+    tables = [scan(spark, getattr(args, table), table) for table in ("attempts", "spool_lines")]
+    _deliver(spool.backfill(Warehouse(spark, args.warehouse), *tables, **_cleaning(args)), args)
+
+
 def _scan_spool(spark: SparkSession, args: Namespace) -> None:
     """Parse a folder of JSON Lines files, quarantining bad lines."""
     _deliver(spool.scan_spool(Warehouse(spark, args.warehouse), args.folder), args)
@@ -116,9 +118,14 @@ def _downsample(spark: SparkSession, args: Namespace) -> None:
     _deliver(downsample(readings, args.quantiles, by=args.by, clamp=args.clamp), args)
 
 
+def _create_views(spark: SparkSession, args: Namespace) -> None:
+    """Set up lasting, live SQL objects over a warehouse in a namespace of the catalog."""
+    catalog.create_views(Warehouse(spark, args.warehouse).readings, args.namespace, args.zone)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over weather, weather_daily, weather_hourly and weather_quantiles()."""
-    catalog.expose(Warehouse(spark, args.warehouse).readings.read(), args.zone)
+    catalog.expose(Warehouse(spark, args.warehouse).readings.read_dated(), args.zone)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -161,8 +168,8 @@ def _add_stream_jobs(parser: ArgumentParser) -> None:
         command.set_defaults(job=job, options=options)
         return command
 
-    def ingest_options(_: SparkSession, args: Namespace) -> dict:
-        return {"close_after": args.close_after, **_cleaning(args)}
+    def collecting(spark: SparkSession, args: Namespace) -> dict:
+        return {"warehouse": Warehouse(spark, args.warehouse), **_cleaning(args)}
 
     def register(spark: SparkSession, args: Namespace) -> dict:
         return {"stations": scan(spark, args.stations, "stations")}
@@ -171,9 +178,10 @@ def _add_stream_jobs(parser: ArgumentParser) -> None:
         return {"grain": args.grain, "watermark": args.watermark}
 
     for name, job in {"ingest": Ingest, "ingest-to-hourly": IngestToHourly}.items():
-        command = add(name, job, "attempts", options=ingest_options)
-        command.add_argument("--close-after", help="forget a cycle that is quiet for this long")
-        _add_cleaning_options(command)
+        _add_cleaning_options(add(name, job, "attempts", options=lambda _, args: _cleaning(args)))
+    command = add("collector", Collector, "uploads", "attempts", options=collecting)
+    command.add_argument("--warehouse", required=True, help="where the readings go")
+    _add_cleaning_options(command)
     command = add("daily", LocalDailyRollup, "readings", options=register)
     command.add_argument("--stations", required=True, help="the station register")
     command = add("fleet", FleetRollup, "readings", options=windows)
@@ -236,9 +244,10 @@ def build_parser() -> ArgumentParser:
 
     command = add("import-history", _import_history, "readings", "warehouse")
     command.add_argument("--csv-of-station", type=int, help="read this station's CSV export")
-    command = add("archive", _archive, "stream_output", "warehouse")
-    command.add_argument("until", type=datetime.fromisoformat, help="cycles up to then are over")
-    add("append-uploads", _append_uploads, "uploads", "warehouse")
+    command = add("append-uploads", _append_uploads, "uploads", "warehouse")
+    command.add_argument("--load-time", type=datetime.fromisoformat, help="for unstamped uploads")
+    command = add("backfill", _backfill, "attempts", "spool_lines", "warehouse", result=True)
+    _add_cleaning_options(command)
     add("list-resends", _list_resends, "uploads", "responses", "warehouse")
     add("scan-spool", _scan_spool, "folder", "warehouse", result=True)
     add("merge-spool", _merge_spool, "attempts", "spool_lines", "warehouse")
@@ -262,8 +271,9 @@ def build_parser() -> ArgumentParser:
     command = add("query", _query, result=True)
     command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     command.add_argument("data_dir")
-    command = add("sql", _sql, "warehouse", "statement", result=True)
-    command.add_argument("--zone", default="UTC", help="where the views' days begin")
+    lasting = add("create-views", _create_views, "warehouse", "namespace")
+    for command in (lasting, add("sql", _sql, "warehouse", "statement", result=True)):
+        command.add_argument("--zone", default="UTC", help="where the views' days begin")
     _add_models(add("model", _model))
     _add_stream_jobs(add("stream", _stream))
     return parser

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from aneroid.schemas import MEASUREMENTS
+from aneroid.sources.scratch import materialize
 from aneroid.sources.warehouse import Warehouse
 
 _CONTENT = ["station_id", "created_at", *MEASUREMENTS]
@@ -20,4 +21,4 @@ def compact_readings(warehouse: Warehouse, dates: Collection[date] | None = None
     stored = warehouse.readings.read(dates)
     origin = [F.min_by(name, "id").alias(name) for name in stored.columns if name not in _CONTENT]
     with warehouse.readings.replacing(stored.groupBy(*_CONTENT).agg(*origin), dates) as kept:
-        warehouse.dropped_readings.append_new(stored.join(kept, "id", "anti"), ["id"])
+        warehouse.dropped_readings.append_new(materialize(stored.join(kept, "id", "anti")), ["id"])

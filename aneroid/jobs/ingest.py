@@ -11,6 +11,8 @@ from aneroid.operators.ingest import clean_cycles, to_readings
 from aneroid.operators.segments import Segments
 from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
+from aneroid.sources.catalog import refresh_views
+from aneroid.sources.keys import KeySet
 from aneroid.sources.scratch import materialize
 from aneroid.sources.warehouse import Warehouse
 
@@ -28,9 +30,9 @@ def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
     if not warehouse.readings.parts():
         warehouse.readings.append(readings)
         return
-    unknown = readings.join(warehouse.issued_ids(), ["id", "station_id", "created_at"], "anti")
-    if not unknown.isEmpty():
+    if not warehouse.unknown(readings, ["id", "station_id", "created_at"]).isEmpty():
         raise ValueError("the table already has other readings, whose ids the history could repeat")
+    refresh_views(warehouse.readings)
 
 
 def with_new_ids(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
@@ -38,17 +40,11 @@ def with_new_ids(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
     The numbers follow from the data alone, so a task that is retried gives the same ones.
     """
-    highest = warehouse.issued_ids().select(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    highest = warehouse.readings.highest_number()
     ranked = Segments(readings, [], ["created_at", *CYCLE_KEY]).rank(readings)
     return ranked.select((F.col("n") + highest).alias("id"), *readings.columns)
 
 
-def append_readings(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Number and append the readings, one per cycle, whose cycles have none yet."""
-    fresh = materialize(readings.join(warehouse.issued_ids(), CYCLE_KEY, "anti"))
-    warehouse.readings.append(with_new_ids(warehouse, fresh), rebalance=False)
-
-
 def ingest_attempts(
     warehouse: Warehouse,
     attempts: DataFrame,
@@ -58,15 +54,19 @@ def ingest_attempts(
 ) -> None:
     """Append a reading for each cycle that has none yet, and record the cycles that give none.
 
-    Readings are written last, so a cycle with a reading has all its side records too. Reads that
-    turn up after their cycle was ingested are a matter for :mod:`aneroid.jobs.repair`.
+    Readings are written last, so a cycle with a reading has all its side records too. Those of a
+    cycle that is cleaned again are replaced. Reads that belong together with those of an earlier
+    load are a matter for :mod:`aneroid.jobs.repair`.
     """
+    with_incidents = with_incidents or warehouse.incidents.exists()
     columns = OUTCOME_COLUMNS + TRACE_COLUMNS if with_incidents else OUTCOME_COLUMNS
-    cleaned = clean_cycles(attempts, sensors, policy).select(*columns)
-    cleaned = materialize(cleaned.join(warehouse.issued_ids(), CYCLE_KEY, "anti"))
+    cleaned = materialize(clean_cycles(attempts, sensors, policy).select(*columns))
+    if warehouse.readings.exists():
+        cleaned = materialize(warehouse.unknown(cleaned, CYCLE_KEY))
+    cycles = KeySet(cleaned, CYCLE_KEY)
     if with_incidents:
-        warehouse.incidents.append_new(list_incidents(cleaned, policy), CYCLE_KEY)
-    warehouse.unstored_cycles.append_new(cleaned.where("outcome != 'stored'"), CYCLE_KEY)
+        warehouse.incidents.upsert(list_incidents(cleaned, policy), cycles)
+    warehouse.unstored_cycles.upsert(cleaned.where("outcome != 'stored'"), cycles)
     warehouse.readings.append(with_new_ids(warehouse, to_readings(cleaned)), rebalance=False)
 
 
@@ -77,5 +77,6 @@ def log_incidents(
     policy: RetryPolicy = DEFAULT_POLICY,
 ) -> None:
     """Append the incidents of the cycles that are not in the log yet, storing no readings."""
+    logged = warehouse.incidents.matching(KeySet(attempts, CYCLE_KEY))
     incidents = quality_log(decode(attempts, sensors), sensors, policy)
-    warehouse.incidents.append_new(incidents, CYCLE_KEY)
+    warehouse.incidents.append(incidents.join(logged, CYCLE_KEY, "anti"))

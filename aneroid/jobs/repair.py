@@ -1,26 +1,47 @@
 """Repairing stored readings after device reads have come in late."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aneroid.jobs.ingest import OUTCOME_COLUMNS, TRACE_COLUMNS, with_new_ids
 from aneroid.jobs.summaries import refresh_daily_summary
 from aneroid.operators.incidents import list_incidents
-from aneroid.operators.ingest import clean_cycles, compare_readings, to_readings
-from aneroid.operators.skew import lookup
-from aneroid.schemas import CYCLE_KEY
+from aneroid.operators.ingest import clean_cycles, to_readings
+from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
+from aneroid.sources.keys import KeySet
 from aneroid.sources.scratch import materialize
-from aneroid.sources.table import Table, dates_of
+from aneroid.sources.table import dates_of
 from aneroid.sources.warehouse import Warehouse
 
 
-def _replace_cycles(table: Table, cycles: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in the place of the given cycles, rewriting only the dates that hold one."""
-    dates = dates_of(table.read().join(cycles, CYCLE_KEY, "semi"), "created_at")
-    others = table.read(dates).join(cycles, CYCLE_KEY, "anti")
-    table.replace(others.unionByName(rows, allowMissingColumns=True), dates)
+def revise_readings(
+    warehouse: Warehouse,
+    stored: DataFrame,
+    wanted: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> None:
+    """Put the ``wanted`` readings, one per cycle, in the place of some ``stored`` ones.
+
+    A cycle that is in both keeps its id, and is not written if nothing about it changes. One that
+    compaction dropped as a copy stays dropped. ``keep`` pins a result that is used repeatedly.
+    """
+    readings = warehouse.readings
+    content = F.struct(*[name for name in readings.schema.names if name != "id"])
+    changes = keep(
+        stored.select(*CYCLE_KEY, "id", content.alias("old"))
+        .join(readings.conform(wanted).select(*CYCLE_KEY, content.alias("new")), CYCLE_KEY, "full")
+        .where("old IS DISTINCT FROM new")
+        .drop("old")
+    )
+    changed = KeySet(changes, CYCLE_KEY)
+    written = changes.where("new IS NOT NULL").select("id", "new.*")
+    dropped = warehouse.dropped_readings.matching(changed)
+    added = written.where("id IS NULL").drop("id").join(dropped, CYCLE_KEY, "anti")
+    numbered = written.where("id IS NOT NULL").unionByName(with_new_ids(warehouse, added))
+    readings.upsert(numbered, changed)
 
 
 def rebuild_late_dates(
@@ -29,36 +50,22 @@ def rebuild_late_dates(
     late: DataFrame,
     sensors: Sequence[Sensor] = STANDARD_SENSORS,
     policy: RetryPolicy = DEFAULT_POLICY,
-) -> DataFrame:
+) -> None:
     """Clean the cycles of the ``late`` attempts again from all ``attempts``, late ones included.
 
     A reading that survives keeps its id. The incident log and the daily summary are repaired too
-    if the warehouse has them. Returns the cycles whose reading is now different, with the ``old``
-    and ``new`` one and the kind of ``change``.
+    if the warehouse has them.
     """
-    touched = materialize(late.select(*CYCLE_KEY).distinct())
-    their_attempts = lookup(attempts, touched, CYCLE_KEY, ["sensor_ord", "attempt_no"], "semi")
+    touched = KeySet(materialize(late.select(*CYCLE_KEY).distinct()), CYCLE_KEY)
+    their_attempts = touched.among(attempts)
     cleaned = clean_cycles(their_attempts, sensors, policy)
     cleaned = materialize(cleaned.select(*OUTCOME_COLUMNS, *TRACE_COLUMNS))
-
-    stored = materialize(warehouse.readings.read().join(touched, CYCLE_KEY, "semi"))
-    # A cycle that compaction dropped as a copy stays dropped.
-    rebuilt = to_readings(cleaned).join(warehouse.dropped_readings.read(), CYCLE_KEY, "anti")
-    changes = materialize(compare_readings(stored, rebuilt).where("change != 'same'"))
-
-    def new_values(change: str) -> DataFrame:
-        return changes.where(f"change = '{change}'").select(*CYCLE_KEY, "new.*")
-
-    origins = stored.select(*CYCLE_KEY, "id", "upload_id", "received_at")
-    written = (
-        new_values("changed")
-        .join(origins, CYCLE_KEY)
-        .unionByName(with_new_ids(warehouse, new_values("added")), allowMissingColumns=True)
-    )
     if warehouse.incidents.exists():
-        _replace_cycles(warehouse.incidents, touched, list_incidents(cleaned, policy))
-    _replace_cycles(warehouse.unstored_cycles, touched, cleaned.where("outcome != 'stored'"))
-    _replace_cycles(warehouse.readings, changes, written)
+        warehouse.incidents.upsert(list_incidents(cleaned, policy), touched)
+    warehouse.unstored_cycles.upsert(cleaned.where("outcome != 'stored'"), touched)
+
+    stored = warehouse.readings.matching(touched)
+    origins = stored.drop("id", *MEASUREMENTS, "created_at")
+    revise_readings(warehouse, stored, to_readings(cleaned).join(origins, CYCLE_KEY, "left"))
     if warehouse.daily_summary.exists():
         refresh_daily_summary(warehouse, dates_of(their_attempts, "observed_at"))
-    return changes

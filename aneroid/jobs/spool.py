@@ -1,9 +1,17 @@
 """Recovering device reads from the files that stations spooled to disk."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.schemas import ATTEMPT_KEY
+from aneroid.functions import clock
+from aneroid.jobs.repair import rebuild_late_dates
+from aneroid.jobs.summaries import attempts_to_daily
+from aneroid.schemas import ATTEMPT_KEY, CYCLE_KEY
+from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
+from aneroid.sources.keys import KeySet
 from aneroid.sources.scratch import materialize
 from aneroid.sources.spool import parse_lines, read_lines
 from aneroid.sources.table import dates_of
@@ -23,18 +31,19 @@ def store_attempts(warehouse: Warehouse, attempts: DataFrame) -> None:
     warehouse.attempts.append_new(distinct, ATTEMPT_KEY)
 
 
-def merge_spool(warehouse: Warehouse, spool_lines: DataFrame) -> None:
+def merge_spool(warehouse: Warehouse, spool_lines: DataFrame) -> DataFrame:
     """Insert the spooled attempts that are missing, and repair the payloads that differ.
 
     Of several lines for one attempt the last counts. Only dates with a repair are rewritten.
+    Returns the valid lines.
     """
     parsed = materialize(parse_lines(spool_lines))
     warehouse.bad_lines.append_new(parsed.where("NOT is_valid"), ["line_id"])
 
     line = F.max_by(F.struct("observed_at", "payload"), "line_id").alias("line")
-    latest = parsed.where("is_valid").groupBy(*ATTEMPT_KEY).agg(line)
-    # Narrowed first, the stored attempts need no shuffle when the spool is small.
-    concerned = warehouse.attempts.read().join(latest, ATTEMPT_KEY, "semi")
+    valid = parsed.where("is_valid")
+    latest = valid.groupBy(*ATTEMPT_KEY).agg(line)
+    concerned = warehouse.attempts.matching(KeySet(valid, ATTEMPT_KEY))
     changes = materialize(
         latest.join(concerned, ATTEMPT_KEY, "left")
         .where("observed_at IS NULL OR coalesce(line.payload, payload) IS DISTINCT FROM payload")
@@ -47,5 +56,51 @@ def merge_spool(warehouse: Warehouse, spool_lines: DataFrame) -> None:
         )
     )
     dates = dates_of(changes.where("merge_action = 'updated'"), "observed_at")
-    unchanged = warehouse.attempts.read(dates).join(changes, ATTEMPT_KEY, "anti")
+    unchanged = KeySet(changes, ATTEMPT_KEY).removed_from(warehouse.attempts.read(dates))
     warehouse.attempts.replace(unchanged.unionByName(changes), dates)
+    return valid
+
+
+def _daily_account(warehouse: Warehouse, before: DataFrame) -> DataFrame:
+    day = clock.floor_time("created_at", clock.DAY).alias("day")
+    counted = [
+        (before, F.lit("stored_before")),
+        (warehouse.readings.read(), F.lit("stored_cycles")),
+        (warehouse.unstored_cycles.read(), F.concat("outcome", F.lit("_cycles"))),
+        (warehouse.incidents.read(), F.lit("incident_count")),
+    ]
+    summary = warehouse.daily_summary.read().drop("row_count")
+    entries = [rows.select("station_id", day, kind.alias("kind")) for rows, kind in counted]
+    cycles = ["stored_cycles", "aborted_cycles", "rejected_cycles"]
+    kinds = ["stored_before", *cycles, "incident_count"]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries, summary)
+        .groupBy("station_id", "day")
+        .agg(
+            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds],
+            *[F.max(statistic).alias(statistic) for statistic in summary.columns[2:]],
+        )
+        .where(f"{' + '.join(cycles)} > 0")
+    )
+
+
+def backfill(
+    warehouse: Warehouse,
+    attempts: DataFrame,
+    spool_lines: DataFrame,
+    sensors: Sequence[Sensor] = STANDARD_SENSORS,
+    policy: RetryPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Store attempts and all that follows from them, then carry spooled reads into every table.
+
+    Only the cycles that the lines touch are cleaned again. Returns, per station and UTC day, the
+    readings from before the merge, the cycles by outcome, the incidents and the six statistics.
+    """
+    store_attempts(warehouse, attempts)
+    # A rerun must see the reads that an earlier run has merged already.
+    loaded = warehouse.attempts.matching(KeySet(attempts, CYCLE_KEY))
+    attempts_to_daily(warehouse, loaded, sensors, policy)
+    before = warehouse.readings.read()
+    recovered = merge_spool(warehouse, spool_lines)
+    rebuild_late_dates(warehouse, warehouse.attempts.read(), recovered, sensors, policy)
+    return _daily_account(warehouse, before)

@@ -1,20 +1,45 @@
 """Storing the rows that stations cleaned themselves and posted to the collector."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.jobs.ingest import append_readings
+from aneroid.functions import clock
+from aneroid.jobs.ingest import with_new_ids
 from aneroid.operators.uploads import (
     conform_readings,
     first_accepted,
     resend_backlog,
     stored_stamps,
 )
+from aneroid.schemas import CYCLE_KEY
 from aneroid.sources.scratch import materialize
+from aneroid.sources.table import dates_of
 from aneroid.sources.warehouse import Warehouse
 
 
-def append_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
+def stamped(uploads: DataFrame, load_time: datetime | None) -> DataFrame:
+    """Add ``created_at``: the collector's stamp, or else ``load_time``, or else the present."""
+    fallback = clock.literal(load_time or datetime.now(UTC))
+    return uploads.withColumn("created_at", F.coalesce("received_at", fallback))
+
+
+def without_replays(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    """Leave out uploads with the station and time of a reading whose cycle is unknown."""
+    same_dates = warehouse.readings.read(dates_of(uploads, "received_at"))
+    replayed = stored_stamps(same_dates.where("cycle_id IS NULL"), uploads)
+    # Unstamped uploads match nothing, and would all meet in one task per station.
+    return (
+        uploads.where("received_at IS NOT NULL")
+        .join(replayed, ["station_id", "received_at"], "anti")
+        .unionByName(uploads.where("received_at IS NULL"))
+    )
+
+
+def append_uploads(
+    warehouse: Warehouse, uploads: DataFrame, load_time: datetime | None = None
+) -> None:
     """Append each cycle's first acceptable upload unless it is stored, and quarantine refusals.
 
     A stored reading is recognised by its cycle or, if that is unknown, by its station and time.
@@ -25,16 +50,9 @@ def append_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     refused = conformed.where("status != 'ok'").distinct()
     warehouse.refused_uploads.append_new(refused, ["upload_id"])
 
-    accepted = first_accepted(conformed)
-    replayed = stored_stamps(warehouse.issued_ids().where("cycle_id IS NULL"), conformed)
-    # Unstamped uploads match nothing, and would all meet in one task per station.
-    fresh = (
-        accepted.where("received_at IS NOT NULL")
-        .join(replayed, ["station_id", "received_at"], "anti")
-        .unionByName(accepted.where("received_at IS NULL"))
-        .withColumn("created_at", F.coalesce("received_at", F.current_timestamp()))
-    )
-    append_readings(warehouse, fresh)
+    accepted = materialize(warehouse.unknown(first_accepted(conformed), CYCLE_KEY))
+    fresh = materialize(stamped(without_replays(warehouse, accepted), load_time))
+    warehouse.readings.append(with_new_ids(warehouse, fresh), rebalance=False)
 
 
 def refresh_resend_list(

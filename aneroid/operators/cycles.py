@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 from aneroid.schemas import CYCLE_KEY, QUANTITIES
 
+GATHERED_FIELDS = (
+    "station_id bigint, cycle_id bigint, reads array<struct<sensor_ord int, attempt_no int, "
+    "temperature double, humidity double, pressure double>>, "
+    "tallies array<struct<parsed bigint, sane bigint, start int>>, "
+    "started_at timestamp, created_at timestamp"
+)
+
 _TALLY_BITS = 62
 
 
@@ -44,6 +51,20 @@ def gather_cycles(
     )
 
 
+def scatter_cycles(gathered: DataFrame) -> DataFrame:
+    """Decoded rows that stand for gathered cycles, so that more reads can be gathered with them."""
+    was_sane = is_marked(F.expr("tallies[read.sensor_ord - 1].sane"), F.col("read.attempt_no"))
+    # Two failed reads carry the first and the last observation even where nothing parsed.
+    reads = F.posexplode(F.expr("concat(reads, array(NULL, NULL))")).alias("place", "read")
+    return gathered.select("*", reads).select(
+        *CYCLE_KEY,
+        "read.*",
+        F.expr("read IS NOT NULL AS parsed"),
+        F.coalesce(was_sane, F.lit(False)).alias("sane"),
+        F.expr("IF(place = 0, started_at, created_at) AS observed_at"),
+    )
+
+
 def is_marked(bits: Column, attempt_no: Column) -> Column:
     """Whether an attempt is among a tally's ``parsed`` or ``sane`` ones."""
     return F.getbit(bits, attempt_no - 1) == 1

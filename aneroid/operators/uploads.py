@@ -49,9 +49,9 @@ def conform_readings(uploads: DataFrame) -> DataFrame:
     )
 
 
-def first_accepted(conformed: DataFrame) -> DataFrame:
-    """Per cycle, the accepted upload with the lowest ``upload_id``."""
-    upload = F.struct("upload_id", "received_at", *MEASUREMENTS)
+def first_accepted(conformed: DataFrame, *also: str) -> DataFrame:
+    """Per cycle, the accepted upload with the lowest ``upload_id``, ``also`` with these columns."""
+    upload = F.struct("upload_id", "received_at", *MEASUREMENTS, *also)
     return (
         conformed.where("status = 'ok'")
         .groupBy(*CYCLE_KEY)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.plans import (
+    collector,
     cycles,
     decoding,
     downsampling,
@@ -34,6 +35,7 @@ _MODULES = (
     estimates,
     learning,
     streams,
+    collector,
 )
 
 

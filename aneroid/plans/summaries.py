@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aneroid.jobs.ingest import import_history
 from aneroid.operators import distributions, register, rollups
 from aneroid.plans.statements import LOCAL_READINGS, METRIC_VALUES, READINGS, six_statistics
 from aneroid.sources import catalog
 from aneroid.sources.inputs import load
-from aneroid.sources.scratch import scratch_folder
+from aneroid.sources.warehouse import Warehouse
 
 # The stretch of history that the ready-made range queries look at.
 RANGE_START = datetime(2024, 3, 31, tzinfo=UTC)
@@ -78,9 +79,9 @@ FROM {READINGS} GROUP BY 1 ORDER BY 1
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the SQL table and its two views in a new namespace, load it, and query both."""
-    namespace = f"stations_{uuid.uuid4().hex}"
-    catalog.create_views(spark, namespace, scratch_folder(spark, "namespace"))
-    catalog.insert_readings(load(spark, data_dir, "readings"), namespace)
+    warehouse, namespace = Warehouse.in_scratch(spark), f"stations_{uuid.uuid4().hex}"
+    catalog.create_views(warehouse.readings, namespace)
+    import_history(warehouse, load(spark, data_dir, "readings"))
     return spark.sql(f"""
         SELECT 'day' AS grain, day AS period_start, * EXCEPT (day) FROM {namespace}.weather_daily
         UNION ALL

@@ -17,7 +17,7 @@ SETTINGS = {
     # Continuous jobs compile the same expressions for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # The state of continuous ingestion belongs on disk, not on the heap.
+    # The state of windowed streams belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

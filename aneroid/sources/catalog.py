@@ -1,24 +1,24 @@
-"""The readings as SQL users see them: a table, two live views and a table function."""
+"""The readings as SQL users see them: ``weather``, two live views and a table function."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.functions import clock
 from aneroid.functions.moments import METRIC_TERMS, statistics_sql, sums_sql
-from aneroid.operators.downsample import (
-    TIME_ORDER,
-    bucket_middle_sql,
-    bucket_width_sql,
-    is_interior_sql,
-)
-from aneroid.operators.segments import SEGMENT, Segments
-from aneroid.schemas import METRICS, READINGS
+from aneroid.operators.downsample import bucket_middle_sql, bucket_width_sql, is_interior_sql
+from aneroid.schemas import METRICS
 from aneroid.sources.files import Folder
+from aneroid.sources.table import Table
 
 VIEW_GRAINS = {"weather_daily": "day", "weather_hourly": "hour"}
 
 _SUMS = ", ".join(sums_sql(METRIC_TERMS))
 _MERGED_SUMS = ", ".join(sums_sql({name: name for name in METRIC_TERMS}))
 
+# Readings stamped with the same whole minute are cut into blocks of at most 2**20 ids.
+_TIE_BITS = 20
+
 
 def _rollup_sql(table: str, grain: str, zone: str) -> str:
     period = clock.period_start_sql("created_at", grain, zone)
@@ -29,55 +29,83 @@ def _rollup_sql(table: str, grain: str, zone: str) -> str:
     """
 
 
-def create_views(spark: SparkSession, namespace: str, location: str, zone: str = "UTC") -> None:
-    """Set up ``weather``, ``weather_daily`` and ``weather_hourly`` in a namespace.
+def _namespaces(readings: Table) -> Folder:
+    return Folder(readings.spark, f"{readings.path}/_namespaces")
 
-    Rows already at ``location`` are kept, even if the catalog has forgotten the table.
-    """
-    table, folder = f"`{namespace}`.weather", Folder(spark, f"{location}/weather")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {str(location)!r}")
-    if not spark.catalog.tableExists(table):
-        folder.create()
-        spark.sql(
-            f"CREATE TABLE {table} ({READINGS}, date date) "
-            f"USING parquet PARTITIONED BY (date) LOCATION {folder.path!r}"
-        )
-        spark.catalog.recoverPartitions(table)
-    for view, grain in VIEW_GRAINS.items():
-        query = _rollup_sql(table, grain, zone)
-        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.{view} AS {query}")
 
+def _partitions_sql(names: Collection[str], separator: str) -> str:
+    specs = [name.replace("=", "='").replace("/", "', ") for name in sorted(names)]
+    return separator.join(f"PARTITION ({spec}')" for spec in specs)
 
-def insert_readings(readings: DataFrame, namespace: str) -> None:
-    """Append the readings whose ids the namespace's ``weather`` table does not hold yet."""
-    table = f"`{namespace}`.weather"
-    stored = readings.sparkSession.table(table)
-    fresh = readings.join(stored, "id", "anti").withColumn("date", clock.utc_date("created_at"))
-    fresh.select(*stored.columns).hint("rebalance", "date").write.insertInto(table)
 
+def _show_current_parts(readings: Table, namespace: str) -> None:
+    """Register the new parts, switch the view to them in one step, and forget the replaced ones."""
+    sql, parts = readings.spark.sql, f"`{namespace}`.weather_parts"
+    known = {name for (name,) in sql(f"SHOW PARTITIONS {parts}").collect()}
+    published = readings.parts().items()
+    current = {f"write={write}/date={day}" for day, writes in published for write in writes}
+    if current - known:
+        sql(f"ALTER TABLE {parts} ADD {_partitions_sql(current - known, ' ')}")
+    listed = ", ".join(map(repr, sorted(current) or [""]))
+    is_current = f"concat('write=', write, '/date=', date) IN ({listed})"
+    query = f"SELECT * EXCEPT (write) FROM {parts} WHERE {is_current}"
+    sql(f"ALTER VIEW `{namespace}`.weather AS {query}")
+    if known - current:
+        sql(f"ALTER TABLE {parts} DROP {_partitions_sql(known - current, ', ')}")
+
+
+def refresh_views(readings: Table) -> None:
+    """Let every namespace that was set up over the table show its latest write."""
+    for name in _namespaces(readings).names("*.txt"):
+        namespace = name.removesuffix(".txt")
+        if readings.spark.catalog.tableExists(f"`{namespace}`.weather"):
+            _show_current_parts(readings, namespace)
 
-def register_downsample(spark: SparkSession, source: str) -> None:
-    """Offer ``weather_quantiles(quantiles, start_time, end_time)`` over a table or view.
 
-    The function downsamples the readings after ``start_time`` up to ``end_time``, and sees rows
-    that are appended later. It works on blocks: the segments that are even for today's readings,
-    further cut by slot so that tomorrow's spread out too. Their number follows the calendar, not
-    the data. A block is sorted only if a bucket ends or has its middle there; any other is summed
-    up into a single piece before the shuffle.
+def create_views(readings: Table, namespace: str, zone: str = "UTC") -> None:
+    """Set up ``weather``, both views and ``weather_quantiles`` over a warehouse's readings.
+
+    They last as long as the catalog, serve all its sessions, and show each write as soon as it is
+    published. Setting them up reads and changes no row. Rows are added by the jobs, not by SQL.
+    Spark finds a table function only in the current namespace, so callers ``USE`` this one.
+    """
+    sql, prefix = readings.spark.sql, f"`{namespace}`."
+    data = Folder(readings.spark, readings.data_path)
+    data.create()
+    sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    sql(
+        f"CREATE TABLE IF NOT EXISTS {prefix}weather_parts "
+        f"({readings.schema.toDDL()}, write string, date date) USING parquet "
+        f"PARTITIONED BY (write, date) LOCATION {data.uri!r}"
+    )
+    sql(f"CREATE VIEW IF NOT EXISTS {prefix}weather AS FROM {prefix}weather_parts LIMIT 0")
+    if not _namespaces(readings).names(f"{namespace}.txt"):
+        _namespaces(readings).publish_text(f"{namespace}.txt", "")
+    _show_current_parts(readings, namespace)
+    for view, grain in VIEW_GRAINS.items():
+        query = _rollup_sql(f"{prefix}weather", grain, zone)
+        sql(f"CREATE OR REPLACE VIEW {prefix}{view} AS {query}")
+    sql(f"CREATE OR REPLACE FUNCTION {prefix}{_downsample_sql(f'{prefix}weather', dated=True)}")
+
+
+def _downsample_sql(source: str, dated: bool) -> str:
+    """The definition of ``weather_quantiles(quantiles, start_time, end_time)`` over ``source``.
+
+    It downsamples the readings after ``start_time`` up to ``end_time``, in blocks of a minute, so
+    the one window without a key follows the calendar and not the data. A block is sorted only if
+    a bucket ends or has its middle there; any other is summed up before the shuffle.
     """
-    readings = spark.table(source)
     in_range = [
         "(start_time IS NULL OR created_at > start_time)",
         "(end_time IS NULL OR created_at <= end_time)",
     ]
-    if "date" in readings.columns:
+    if dated:
         in_range += [
             f"(start_time IS NULL OR date >= {clock.utc_date_sql('start_time')})",
             f"(end_time IS NULL OR date <= {clock.utc_date_sql('end_time')})",
         ]
     statistics = ", ".join(f"{metric}_avg DOUBLE, {metric}_stddev DOUBLE" for metric in METRICS)
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION weather_quantiles(
+    return f"""weather_quantiles(
             quantiles INT, start_time TIMESTAMP DEFAULT NULL, end_time TIMESTAMP DEFAULT NULL
         )
         RETURNS TABLE (time TIMESTAMP, {statistics})
@@ -85,34 +113,34 @@ def register_downsample(spark: SparkSession, source: str) -> None:
         WITH chosen AS (
             SELECT
                 *,
-                {clock.floor_time_sql("created_at", clock.SLOT)} AS slot,
-                {", ".join(Segments(readings, [], TIME_ORDER).label_sql)}
+                {clock.floor_time_sql("created_at", clock.MINUTE)} AS minute,
+                IF(created_at = minute, id >> {_TIE_BITS}, {2**62}) AS ids
             FROM {source}
             WHERE {" AND ".join(in_range)}
         ),
         counted AS (
             SELECT
-                slot AS block_slot,
-                {SEGMENT} AS block_segment,
-                sum(count(*)) OVER (ORDER BY slot, {SEGMENT}) - count(*) + 1 AS n,
-                sum(count(*)) OVER (ORDER BY slot, {SEGMENT}) AS last_n,
+                minute AS block_minute,
+                ids AS block_ids,
+                sum(count(*)) OVER (ORDER BY minute, ids) - count(*) + 1 AS n,
+                sum(count(*)) OVER (ORDER BY minute, ids) AS last_n,
                 sum(count(*)) OVER () AS total_rows
             FROM chosen
-            GROUP BY slot, {SEGMENT}
+            GROUP BY minute, ids
         ),
         blocks AS (
             SELECT *, {is_interior_sql("width")} AS is_interior
             FROM (SELECT *, {bucket_width_sql("quantiles")} AS width FROM counted)
         ),
         pieces AS (
-            SELECT /*+ BROADCAST(blocks) */
+            SELECT
                 n AS first_n,
                 total_rows,
                 width,
                 IF(is_interior, NULL, created_at) AS at,
                 IF(is_interior, NULL, id) AS tie,
                 {_SUMS}
-            FROM chosen JOIN blocks ON slot <=> block_slot AND {SEGMENT} <=> block_segment
+            FROM chosen JOIN blocks ON minute <=> block_minute AND ids <=> block_ids
             GROUP BY ALL
         ),
         ranked AS (
@@ -128,7 +156,13 @@ def register_downsample(spark: SparkSession, source: str) -> None:
             GROUP BY bucket
         )
         SELECT time, {", ".join(statistics_sql("stddev"))} FROM buckets ORDER BY bucket
-    """)
+    """
+
+
+def register_downsample(spark: SparkSession, source: str) -> None:
+    """Offer ``weather_quantiles`` over a table or view to this session. This reads no row."""
+    definition = _downsample_sql(source, dated="date" in spark.table(source).columns)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
 def expose(readings: DataFrame, zone: str = "UTC") -> None:

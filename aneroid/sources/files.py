@@ -12,6 +12,11 @@ class Folder:
         self._root = self._to_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._root).toString()
+
     def create(self, temporary: bool = False) -> None:
         """Make the folder. A temporary one must be new, and goes when the application ends."""
         if temporary and self._system.exists(self._root):

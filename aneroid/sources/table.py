@@ -1,9 +1,10 @@
 """Date-partitioned Parquet tables whose writes take effect whole or not at all.
 
-Every write goes to a folder of its own, ``write=<id>/date=<date>/``, and then publishes a small
-list of the folders that make up each date. A job that stops midway leaves the table as it was,
-and a reader is never disturbed by a writer. Nothing is ever deleted or overwritten here; see
-:meth:`Table.unused_folders`. A table has one writer at a time.
+Every write goes to a folder of its own, ``_data/write=<id>/date=<date>/``, and then publishes a
+small list of the parts that make up each date. A job that stops midway leaves the table as it
+was, and a reader is never disturbed by a writer. Nothing is ever deleted or overwritten here; see
+:meth:`Table.unused_folders`. Plain Parquet readers skip ``_data``, so they cannot take replaced
+rows for current ones. A table has one writer at a time.
 """
 
 import json
@@ -20,13 +21,16 @@ from pyspark.sql.types import StructType
 
 from aneroid.functions import clock
 from aneroid.sources.files import Folder
+from aneroid.sources.keys import KeySet
 
 # The partition for rows without a time.
 UNDATED = date(1970, 1, 1)
 
-# How many parts a date of a merge table may have, unless the table says otherwise.
+# How many parts a date may have before a merge or an upsert rewrites it as one.
 MAX_PARTS = 16
 
+Parts = dict[date, list[str]]
+
 _log = logging.getLogger(__name__)
 
 
@@ -40,23 +44,46 @@ def dates_of(rows: DataFrame, *times: str) -> set[date]:
     return {day for (day,) in rows.select(F.explode(dates)).distinct().collect()}
 
 
+def _united(first: Parts, second: Parts) -> Parts:
+    return {day: first.get(day, []) + second.get(day, []) for day in sorted(first | second)}
+
+
 class Table:
     """The table at ``path``, partitioned by the UTC date of its column ``dated_by``.
 
     An absent table reads as empty and is created by its first write. Columns of ``schema`` that
     written rows lack are stored as null. A write with a ``label`` happens at most once.
+    Of a column that it is ``numbered_by``, the table records the highest value ever written.
+    ``on_publish`` is called after every write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        dated_by: str | None = None,
+        numbered_by: str | None = None,
+        on_publish: Callable[["Table"], None] | None = None,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.data_path = f"{self.path}/_data"
         self.schema = StructType.fromDDL(schema)
         self.dated_by = dated_by
+        self._numbered_by = numbered_by
+        self._on_publish = on_publish
         self._versions = Folder(spark, f"{self.path}/_versions")
 
-    def parts(self) -> dict[date, list[str]]:
-        """The writes that currently make up each date."""
-        return self._parts_at(self._version())
+    def parts(self, dates: Collection[date] | None = None) -> Parts:
+        """The writes that currently make up the given dates, or all."""
+        listed = self._state_at(self._version())["parts"]
+        parts = {date.fromisoformat(day): writes for day, writes in listed.items()}
+        return {day: parts[day] for day in parts if dates is None or day in dates}
+
+    def highest_number(self) -> int:
+        """The highest value ever written to the column ``numbered_by``, and at least 0."""
+        return self._state_at(self._version())["highest"]
 
     def exists(self) -> bool:
         """Whether the table has been written to, even if only with no rows."""
@@ -64,8 +91,15 @@ class Table:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all. Later writes do not change the result."""
-        parts = self.parts()
-        return self._scan({day: parts[day] for day in parts if dates is None or day in dates})
+        return self._scan(self.parts(dates)).select(*self.schema.names)
+
+    def read_dated(self) -> DataFrame:
+        """All rows with their ``date``. A filter on that column leaves other dates unread."""
+        return self._scan(self.parts()).drop("write")
+
+    def matching(self, keys: KeySet, dates: Collection[date] | None = None) -> DataFrame:
+        """The rows with one of the ``keys``, on the given dates or on any."""
+        return keys.among(self.read(dates)) if self.parts(dates) else self.read(dates)
 
     def dates_between(self, start: datetime | None, end: datetime | None) -> set[date]:
         """The stored dates that a time range touches. A missing bound is open."""
@@ -97,29 +131,45 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None, rebalance: bool = True) -> None:
         """Add rows. Pass ``rebalance=False`` if they are already partitioned by time."""
         if not (label and self.has_applied(label)):
-            self._publish(self._version(), self._write_files(rows, rebalance), (), label)
+            self._publish(self._version(), self._write_files(rows, rebalance), {}, label)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], within_dates: bool = False) -> None:
         """Add the rows whose ``key`` is not stored yet.
 
-        Where a key always has the same date, ``within_dates`` spares reading the other dates.
+        Where a key always has the same date, ``within_dates`` spares opening the other dates.
         """
-        stored = self.read(self.dates_for(rows) if within_dates else None)
+        stored = self.matching(KeySet(rows, key), self.dates_for(rows) if within_dates else None)
         self.append(rows.join(stored.select(*key), list(key), "anti"))
 
+    def upsert(self, rows: DataFrame, keys: KeySet) -> DataFrame:
+        """Put ``rows`` in the place of those with one of the ``keys``, and return them as stored.
+
+        Only the parts that hold such a key are rewritten. What remains of them is kept apart from
+        the new rows, which are the likeliest to be revised next.
+        """
+        version, parts = self._version(), self.parts()
+        stale = {
+            day: writes if len(parts[day]) < MAX_PARTS else parts[day]
+            for day, writes in self._holding(keys, parts).items()
+        }
+        remaining = self._write_files(keys.removed_from(self._scan(stale))) if stale else {}
+        written = self._write_files(rows)
+        self._publish(version, _united(remaining, written), stale)
+        return self._scan(written).select(*self.schema.names)
+
     def replace(
         self, rows: DataFrame, dates: Collection[date] | None = None, label: str | None = None
     ) -> None:
         """Put ``rows`` in the place of the given dates, or of the whole table."""
         if not (label and self.has_applied(label)):
-            self._publish(self._version(), self._write_files(rows), dates, label)
+            self._publish(self._version(), self._write_files(rows), self.parts(dates), label)
 
     @contextmanager
     def replacing(self, rows: DataFrame, dates: Collection[date] | None) -> Iterator[DataFrame]:
         """Like :meth:`replace`, but lends out the written rows and takes effect afterwards."""
         version, written = self._version(), self._write_files(rows)
-        yield self._scan(written)
-        self._publish(version, written, dates)
+        yield self._scan(written).select(*self.schema.names)
+        self._publish(version, written, self.parts(dates))
 
     def replace_from(self, rows: DataFrame, start: datetime) -> None:
         """Put the ``rows`` dated ``start`` or later in the place of the stored ones."""
@@ -136,32 +186,43 @@ class Table:
             for write in writes
         }
         return [
-            f"{self.path}/{write}/{day}"
-            for write in Folder(self.spark, self.path).names("write=*")
-            for day in Folder(self.spark, f"{self.path}/{write}").names("{date=*,_temporary}")
+            f"{self.data_path}/{write}/{day}"
+            for write in Folder(self.spark, self.data_path).names("write=*")
+            for day in Folder(self.spark, f"{self.data_path}/{write}").names("{date=*,_temporary}")
             if (write, day) not in in_use
         ]
 
     def _version(self) -> str | None:
         return self._versions.last_name("*.json")
 
-    def _parts_at(self, version: str | None) -> dict[date, list[str]]:
-        listed = json.loads(self._versions.read_text(version)) if version else {}
-        return {date.fromisoformat(day): writes for day, writes in listed.items()}
+    def _state_at(self, version: str | None) -> dict:
+        if version is None:
+            return {"parts": {}, "highest": 0}
+        return json.loads(self._versions.read_text(version))
+
+    def _holding(self, keys: KeySet, parts: Parts) -> Parts:
+        if not parts:
+            return {}
+        found = keys.among(self._scan(parts)).groupBy("date").agg(F.collect_set("write"))
+        return dict(found.collect())
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         own_date = [_date_of(rows, self.dated_by)] if self.dated_by else []
         return rows.withColumn("date", F.coalesce(*own_date, F.lit(UNDATED)))
 
-    def _scan(self, parts: dict[date, list[str]]) -> DataFrame:
-        folders = [f"{self.path}/write={write}/date={day}" for day in parts for write in parts[day]]
-        if not folders:
-            return self.conform(self.spark.range(0).drop("id").limit(0))
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _write_files(self, rows: DataFrame, rebalance: bool = True) -> dict[date, list[str]]:
+    def _scan(self, parts: Parts) -> DataFrame:
+        """The rows of some parts, with their ``write`` and ``date``."""
+        names = [f"write={write}/date={day}" for day in parts for write in parts[day]]
+        if not names:
+            nothing = self.conform(self.spark.range(0).drop("id").limit(0))
+            return nothing.selectExpr("*", "string(NULL) AS write", "date(NULL) AS date")
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, write string, date date")
+        folders = [f"{self.data_path}/{name}" for name in names]
+        return reader.option("basePath", self.data_path).parquet(*folders)
+
+    def _write_files(self, rows: DataFrame, rebalance: bool = True) -> Parts:
         write = uuid.uuid4().hex
-        folder = Folder(self.spark, f"{self.path}/write={write}")
+        folder = Folder(self.spark, f"{self.data_path}/write={write}")
         dated = self._with_date(self.conform(rows))
         if rebalance:
             # Unlike a repartition by date, this splits large dates over many tasks.
@@ -173,21 +234,24 @@ class Table:
         return {date.fromisoformat(day): [write] for day in written}
 
     def _publish(
-        self,
-        version: str | None,
-        added: dict[date, list[str]],
-        replaced: Collection[date] | None,
-        label: str | None = None,
+        self, version: str | None, added: Parts, removed: Parts, label: str | None = None
     ) -> None:
+        highest = self.highest_number()
+        if self._numbered_by and added:
+            highest = max(highest, self._scan(added).agg(F.max(self._numbered_by)).first()[0])
+        kept = {
+            day: [write for write in writes if write not in removed.get(day, ())]
+            for day, writes in self.parts().items()
+        }
         if self._version() != version:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
-        before = {} if replaced is None else self._parts_at(version)
-        kept = {day: writes for day, writes in before.items() if day not in replaced}
-        parts = {str(day): kept.get(day, []) + added.get(day, []) for day in sorted(kept | added)}
+        parts = {str(day): writes for day, writes in _united(kept, added).items() if writes}
         number = int(version.split(".")[0]) + 1 if version else 1
         name = ".".join(filter(None, [f"{number:012d}", label, "json"]))
-        self._versions.publish_text(name, json.dumps(parts))
+        self._versions.publish_text(name, json.dumps({"parts": parts, "highest": highest}))
         _log.info("published %s of %s with new files for %d dates", name, self.path, len(added))
+        if self._on_publish:
+            self._on_publish(self)
 
 
 class MergeTable:

@@ -11,6 +11,8 @@ from aneroid.operators.incidents import INCIDENT_FIELDS
 from aneroid.operators.rollups import merge_sums, time_range
 from aneroid.operators.sketches import ACTIVITY_SKETCH_FIELDS, VALUE_SKETCH_FIELDS
 from aneroid.schemas import ATTEMPTS, MEASUREMENT_FIELDS, UNROUNDED_FIELDS, UPLOADS
+from aneroid.sources.catalog import refresh_views
+from aneroid.sources.keys import KeySet
 from aneroid.sources.scratch import scratch_folder
 from aneroid.sources.table import MergeTable, Table
 
@@ -34,12 +36,15 @@ class Warehouse:
 
     @cached_property
     def readings(self) -> Table:
-        """The history. A reading's cycle and upload are null where they are not known."""
+        """The history. A reading's cycle and upload are null where they are not known.
+
+        ``streamed`` is true for the readings of the continuous collector, and else null.
+        """
         schema = (
             f"id bigint, {_CYCLE}, {MEASUREMENT_FIELDS}, created_at timestamp, "
-            "upload_id bigint, received_at timestamp"
+            "upload_id bigint, received_at timestamp, streamed boolean"
         )
-        return self._table("readings", schema, "created_at")
+        return Table(self.spark, f"{self.root}/readings", schema, "created_at", "id", refresh_views)
 
     @cached_property
     def dropped_readings(self) -> Table:
@@ -113,7 +118,10 @@ class Warehouse:
         """The readings after ``start`` up to ``end``. Other dates are not even listed."""
         return time_range(self.readings.read(self.readings.dates_between(start, end)), start, end)
 
-    def issued_ids(self) -> DataFrame:
-        """The id and cycle of every reading, stored or dropped as a copy."""
-        dropped = self.dropped_readings.read()
-        return self.readings.read().select(*dropped.columns).unionByName(dropped)
+    def unknown(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """The rows whose ``key`` belongs to no reading, whether stored or dropped as a copy."""
+        keys = KeySet(rows, key)
+        stored, dropped = (
+            table.matching(keys).select(*key) for table in (self.readings, self.dropped_readings)
+        )
+        return rows.join(stored.union(dropped), key, "anti")

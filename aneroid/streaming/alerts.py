@@ -1,6 +1,5 @@
 """Raising alerts on failing and on disagreeing sensors."""
 
-from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
@@ -14,7 +13,8 @@ from aneroid.operators.health import ALERT_SLOTS, add_failure_counts, count_fail
 from aneroid.operators.ingest import is_late
 from aneroid.schemas import ATTEMPT_KEY
 from aneroid.sources.feed import Feed
-from aneroid.sources.table import MergeTable, Table
+from aneroid.sources.keys import KeySet
+from aneroid.sources.table import MergeTable, Table, dates_of
 from aneroid.streaming.job import Batch, StreamJob, first_period
 
 
@@ -25,31 +25,28 @@ def _count_fields(period: str) -> str:
     )
 
 
-@dataclass(kw_only=True)
 class FailureAlerts(StreamJob):
     """Sliding hours in which most of a sensor's reads failed.
 
     An alert is raised as soon as its hour looks bad, and withdrawn if later reads redeem it.
-    Copies of a read share its ``received_at``, so they are remembered only until the feed is
-    ``disorder`` past that time; files must not be further out of order than that. The station's
-    own clock, which may run fast, never moves the watermark.
+    Copies of a read share its ``observed_at``, so they are looked up in a dated table of the reads
+    counted so far. Files may therefore arrive in any order, and Spark keeps no state.
     """
 
-    disorder: str = "1 hour"
-
     def start(self, attempts: Feed) -> list[StreamingQuery]:
         on_time = of_sensors(attempts.read(self.spark, "attempts")).where(~is_late())
-        distinct = (
-            decode(on_time)
-            .select(*ATTEMPT_KEY, "observed_at", "received_at", "sane")
-            .withWatermark("received_at", self.disorder)
-            .dropDuplicates([*ATTEMPT_KEY, "received_at"])
-        )
-        return [self._launch("failures", distinct, self._revise, stateful=True)]
+        verdicts = decode(on_time).select(*ATTEMPT_KEY, "observed_at", "sane")
+        return [self._launch("failures", verdicts, self._revise)]
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    @cached_property
+    def _counted(self) -> MergeTable:
+        key = "station_id bigint, cycle_id bigint, sensor_ord int, attempt_no int"
+        reads = self._table("counted_reads", f"{key}, observed_at timestamp", "observed_at")
+        return MergeTable(reads, lambda rows: rows)
+
     @cached_property
     def _counts(self) -> MergeTable:
         counts = self._table("failure_counts", _count_fields("slot"), "slot")
@@ -60,9 +57,17 @@ class FailureAlerts(StreamJob):
         return self._table("failure_alerts", _count_fields("period_start"), "period_start")
 
     def _revise(self, batch: Batch) -> None:
-        self._counts.add(count_failures(batch.rows), batch.label)
-        reach = timedelta(microseconds=(ALERT_SLOTS - 1) * clock.SLOT)
-        start = first_period(batch.rows, "observed_at", clock.SLOT) - reach
+        reads = batch.keep(batch.rows.distinct())
+        earliest = first_period(reads, "observed_at", clock.SLOT)
+        if earliest is None:
+            return
+        dates = dates_of(reads, "observed_at")
+        copies = self._counted.table.matching(KeySet(reads, ATTEMPT_KEY), dates)
+        fresh = batch.keep(reads.join(copies, ATTEMPT_KEY, "anti"))
+        # The reads are recorded last: until they are, a repeated batch finds the same fresh ones.
+        self._counts.add(count_failures(fresh), batch.label)
+        self._counted.add(fresh, batch.label)
+        start = earliest - timedelta(microseconds=(ALERT_SLOTS - 1) * clock.SLOT)
         self._alerts.replace_from(failure_alerts(self._counts.read_from(start)), start)
 
 

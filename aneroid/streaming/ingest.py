@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from aneroid.functions import clock
 from aneroid.functions.moments import STATISTIC_FIELDS
 from aneroid.operators.coverage import slot_of
-from aneroid.operators.cycles import gather_cycles
+from aneroid.operators.cycles import GATHERED_FIELDS, gather_cycles, scatter_cycles
 from aneroid.operators.decode import decode
-from aneroid.operators.ingest import conform_cycles, is_late
+from aneroid.operators.ingest import conform_cycles, is_late, to_readings
 from aneroid.operators.reconcile import reconcile_gathered
 from aneroid.operators.rollups import metric_stats
 from aneroid.schemas import (
@@ -26,78 +26,62 @@ from aneroid.schemas import (
 )
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
 from aneroid.sources.feed import Feed
-from aneroid.sources.table import MergeTable, Table, latest_revision
+from aneroid.sources.keys import KeySet
+from aneroid.sources.table import MergeTable, Table
 from aneroid.streaming.job import Batch, StreamJob, first_period
 
-_REVISED_CYCLE = "station_id bigint, cycle_id bigint, revision bigint, created_at timestamp"
-
 
 @dataclass(kw_only=True)
 class Ingest(StreamJob):
     """Keeps one reading per cycle, from the reads that reach the collector on time.
 
     Nothing marks the end of a cycle, so its reading is published at once and revised if more
-    reads follow. Spark's state holds each cycle's few decoded reads. By default it holds them for
-    good, which is exact however long a cycle lasts. With ``close_after``, such as ``"1 hour"``,
-    a cycle is published and forgotten once none of its reads has arrived for that long; the state
-    then stays bounded, and a cycle that does go on afterwards starts over.
+    reads follow, however much later. Spark keeps no state for this. A cycle's few decoded reads
+    are stored beside its outcome, and a batch cleans again only the cycles that it touches.
     """
 
     sensors: Sequence[Sensor] = STANDARD_SENSORS
     policy: RetryPolicy = DEFAULT_POLICY
-    close_after: str | None = None
 
     def start(self, attempts: Feed) -> list[StreamingQuery]:
-        stream = attempts.read(self.spark, "attempts")
-        decoded = decode(stream.where(~is_late()), self.sensors)
-        closing = []
-        if self.close_after:
-            decoded = decoded.withWatermark("received_at", self.close_after)
-            closing = [F.session_window("received_at", self.close_after)]
-        cycles = gather_cycles(decoded, len(self.sensors), self.policy.max_attempts, *closing)
-        cleaned = conform_cycles(reconcile_gathered(cycles, self.sensors, self.policy)).select(
-            *CYCLE_KEY, "created_at", "outcome", slot_of("started_at"), *MEASUREMENTS, "rounded"
-        )
-        mode = "append" if closing else "update"
-        return [
-            self._launch("cycles", cleaned, self._store_cycles, mode, stateful=True),
-            self._launch("late", stream.where(is_late()), self._set_aside),
-        ]
+        return [self._launch("cycles", attempts.read(self.spark, "attempts"), self._handle)]
 
     def result(self) -> DataFrame:
-        stored = self._readings.read().where("outcome = 'stored'")
-        return stored.select(*CYCLE_KEY, "slot", *MEASUREMENTS, "created_at")
+        stored = self._cycles.read().where("outcome = 'stored'")
+        return stored.select(*CYCLE_KEY, slot_of("started_at"), "rounded.*", "created_at")
 
     def rejected_cycles(self) -> DataFrame:
         """The cycles whose latest values do not fit the storage types, with those values."""
-        latest = self._readings.read()
-        return self._rejected.read().join(latest, [*CYCLE_KEY, "revision"], "semi").drop("revision")
+        rejected = self._cycles.read().where("outcome = 'rejected'")
+        return rejected.select(*CYCLE_KEY, "created_at", *MEASUREMENTS)
 
     def late_attempts(self) -> DataFrame:
         """The reads that were set aside, each once."""
         return self._late.read()
 
     @cached_property
-    def _readings(self) -> MergeTable:
-        schema = f"{_REVISED_CYCLE}, outcome string, slot timestamp, {MEASUREMENT_FIELDS}"
-        return MergeTable(self._table("readings", schema, "created_at"), latest_revision(CYCLE_KEY))
-
-    @cached_property
-    def _rejected(self) -> Table:
-        return self._table("rejected", f"{_REVISED_CYCLE}, {UNROUNDED_FIELDS}", "created_at")
+    def _cycles(self) -> Table:
+        outcome = f"outcome string, {UNROUNDED_FIELDS}, rounded struct<{MEASUREMENT_FIELDS}>"
+        return self._table("cycles", f"{GATHERED_FIELDS}, {outcome}", "created_at")
 
     @cached_property
-    def _late(self) -> Table:
-        return self._table("late_attempts", ATTEMPTS, "received_at")
+    def _late(self) -> MergeTable:
+        late = self._table("late_attempts", ATTEMPTS, "received_at")
+        return MergeTable(late, lambda rows: rows.dropDuplicates(ATTEMPT_KEY))
 
-    def _set_aside(self, batch: Batch) -> None:
-        self._late.append_new(batch.rows.distinct(), ATTEMPT_KEY, within_dates=True)
+    def _handle(self, batch: Batch) -> None:
+        self._clean(batch, batch.rows)
 
-    def _store_cycles(self, batch: Batch) -> None:
-        cycles = batch.rows.withColumn("revision", F.lit(batch.number))
-        self._rejected.append(cycles.where("outcome = 'rejected'"), batch.label)
-        readings = cycles.drop(*MEASUREMENTS).select("*", "rounded.*").drop("rounded")
-        self._readings.add(readings, batch.label)
+    def _clean(self, batch: Batch, attempts: DataFrame) -> DataFrame:
+        """Store and return the cycles that the attempts touch. Doing so twice changes nothing."""
+        self._late.add(attempts.where(is_late()), batch.label)
+        on_time = attempts.where(~is_late())
+        touched = KeySet(on_time, CYCLE_KEY)
+        earlier = scatter_cycles(self._cycles.matching(touched))
+        reads = decode(on_time, self.sensors).select(*earlier.columns).union(earlier)
+        gathered = gather_cycles(reads, len(self.sensors), self.policy.max_attempts)
+        cleaned = conform_cycles(reconcile_gathered(gathered, self.sensors, self.policy))
+        return self._cycles.upsert(cleaned, touched)
 
 
 class IngestToHourly(Ingest):
@@ -114,9 +98,11 @@ class IngestToHourly(Ingest):
     def _hourly(self) -> Table:
         return self._table("hourly", f"hour timestamp, {STATISTIC_FIELDS}", "hour")
 
-    def _store_cycles(self, batch: Batch) -> None:
-        super()._store_cycles(batch)
-        start = first_period(batch.rows, "slot", clock.HOUR)
-        recent = self._readings.read_from(start).where("outcome = 'stored'")
+    def _handle(self, batch: Batch) -> None:
+        start = first_period(self._clean(batch, batch.rows), "started_at", clock.HOUR)
+        if start is None:
+            return
+        recent = to_readings(self._cycles.read(self._cycles.dates_between(start, None)))
+        recent = recent.where(F.col("created_at") >= clock.literal(start))
         hour = clock.floor_time("created_at", clock.HOUR).alias("hour")
         self._hourly.replace_from(metric_stats(recent, [hour]), start)

@@ -43,10 +43,10 @@ class Batch:
             self._kept.pop().unpersist()
 
 
-def first_period(rows: DataFrame, time: str, span: int) -> datetime:
-    """The start of the earliest period of length ``span`` that holds one of the rows."""
-    earliest = F.unix_micros(F.min(clock.floor_time(time, span)))
-    return clock.from_micros(rows.select(earliest).first()[0])
+def first_period(rows: DataFrame, time: str, span: int) -> datetime | None:
+    """The start of the earliest period of length ``span`` that holds one of the rows, if any."""
+    earliest = rows.select(F.unix_micros(F.min(clock.floor_time(time, span)))).first()[0]
+    return None if earliest is None else clock.from_micros(earliest)
 
 
 @dataclass

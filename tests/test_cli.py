@@ -64,11 +64,16 @@ def test_an_exported_history_is_continued_from_a_stream(spark, warehouse, tmp_pa
     frame(spark, "attempts", cycles).write.parquet(feed)
 
     main(["import-history", export, warehouse.root, "--csv-of-station", "1"])
-    main(["stream", "ingest", feed, live])
+    (tmp_path / "posts").mkdir()
+    feeds = [str(tmp_path / "posts"), feed]
     for _ in range(2):
-        main(["archive", live, warehouse.root, "2024-01-01T01:00"])
+        main(["stream", "collector", *feeds, live, "--warehouse", warehouse.root])
     stored = sorted_rows(warehouse.readings.read(), "id", "station_id", "ds1820_temp", "created_at")
-    assert stored == [(41, 1, 20.125, at(seconds=0.25)), (42, 1, 21, at(seconds=5))]
+    assert stored == [
+        (41, 1, 20.125, at(seconds=0.25)),
+        (42, 1, 21, at(seconds=5)),
+        (43, 1, 22, at(hours=2, seconds=5)),
+    ]
 
 
 def test_a_saved_model_is_applied_to_later_readings(spark, tmp_path):

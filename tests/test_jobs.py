@@ -4,6 +4,7 @@ All payloads, form bodies and spool lines here are made up for the tests.
 """
 
 import json
+import re
 from datetime import date
 from itertools import count
 from unittest.mock import patch
@@ -12,8 +13,10 @@ import pytest
 
 from aneroid.jobs import compaction, ingest, repair, spool, summaries, uploads
 from aneroid.operators.rollups import finish_sums, station_sums
+from aneroid.schemas import CYCLE_KEY
 from aneroid.sources.files import Folder
 from aneroid.sources.inputs import scan
+from aneroid.sources.keys import KeySet
 from tests.support import at, cycle, frame, payload, reading, rows_of, sorted_rows
 
 SATURATED = payload(2, 20, humidity=99.95)
@@ -64,6 +67,29 @@ def test_the_whole_chain_writes_everything_once(spark, warehouse):
     ]
 
 
+def test_a_load_looks_up_only_its_own_keys_in_the_history(spark, warehouse, capsys):
+    history = [row for n in range(40) for row in cycle(n, [20], [20], [20], start=at(hours=6 * n))]
+    ingest.ingest_attempts(warehouse, frame(spark, "attempts", history))
+    load = frame(spark, "attempts", history[-3:] + cycle(40, [20], [20], [20], start=at(days=10)))
+    warehouse.readings.matching(KeySet(load, CYCLE_KEY)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(cycle_id,39)" in plan
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Project|Filter).*\n)+.*Scan parquet", plan)
+    ingest.ingest_attempts(warehouse, load.union(frame(spark, "attempts", history[:3])))
+    assert sorted_rows(warehouse.readings.read(), "id", "cycle_id") == [
+        (n + 1, n) for n in range(41)
+    ]
+
+
+def test_a_cycle_that_a_later_load_completes_leaves_no_stale_records(spark, warehouse):
+    rows = cycle(1, [20], [20], [20])
+    for load in (rows[:1] + cycle(2, [20]), rows):
+        ingest.ingest_attempts(warehouse, frame(spark, "attempts", load), with_incidents=True)
+    assert rows_of(warehouse.readings.read(), "cycle_id") == [(1,)]
+    for table in (warehouse.unstored_cycles, warehouse.incidents):
+        assert set(rows_of(table.read(), "cycle_id")) == {(2,)}
+
+
 def test_attempts_are_read_from_json_lines_too(spark, tmp_path):
     attempts = frame(spark, "attempts", cycle(1, [20, None], [20], [20]))
     attempts.write.json(str(tmp_path / "lines"))
@@ -212,6 +238,30 @@ def test_spooled_lines_insert_and_repair_but_never_blank(spark, warehouse):
     assert rows_of(warehouse.bad_lines.read(), "file_id", "line_no", "bad_line") == [(7, 7, "{")]
 
 
+def test_a_backfill_revives_and_moves_a_cycle_however_often_it_is_stopped(spark, warehouse):
+    attempts = frame(spark, "attempts", cycle(1, [], [20], [20]) + cycle(2, [30], [30], [30]))
+    recovered = dict(line_id=1, file_id=1, line_no=1, line_text=line(1, payload(1, 21)))
+    lines, publish, stopped = frame(spark, "spool_lines", [recovered]), Folder.publish_text, set()
+
+    def stop_once_per_table(folder, name, text):
+        if name.startswith("000000000002") and len(stopped) < 2 and folder.path not in stopped:
+            stopped.add(folder.path)
+            publish(folder, name, text)
+            raise Stop
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", stop_once_per_table):
+        for _ in range(2):
+            with pytest.raises(Stop):
+                spool.backfill(warehouse, attempts, lines)
+    account = spool.backfill(warehouse, attempts, lines)
+    assert sorted_rows(account, *account.columns[1:8]) == [
+        (at(0), 1, 1, 0, 0, 0, 30),
+        (at(days=31), 1, 1, 0, 0, 0, 21),
+    ]
+    assert sorted_rows(warehouse.readings.read(), "id", "cycle_id") == [(1, 2), (2, 1)]
+
+
 def test_scanning_a_spool_quarantines_bad_lines_unchanged(warehouse, tmp_path):
     folder = tmp_path / "spool"
     folder.mkdir()

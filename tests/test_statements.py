@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from aneroid.plans.collector import COLLECTED_READINGS_SQL, stream_collector
 from aneroid.plans.index import QUERIES
 from aneroid.plans.uploads import APPENDED_UPLOADS_SQL, readings_append
 from tests.support import assert_matches_sql, sql_rows
@@ -49,3 +50,11 @@ def test_appended_uploads_match_their_statement(spark, data_dir):
     assert all(
         row["created_at"] and row["received_at"] in (None, row["created_at"]) for row in rows
     )
+
+
+def test_collected_readings_match_their_statement(spark, fleet_dir):
+    collected = stream_collector(spark, fleet_dir).toArrow()
+    assert_matches_sql(collected.drop(["id"]), COLLECTED_READINGS_SQL, fleet_dir)
+    assert len(collected["id"].unique()) == len(collected)
+    origins = collected.sort_by("id")["origin"].to_pylist()
+    assert "history" not in origins[origins.count("history") :]

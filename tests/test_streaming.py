@@ -1,6 +1,7 @@
 """The continuous jobs across stops, restarts and late rows. Payloads are made up for the tests."""
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -11,11 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aneroid.plans import streams
+from aneroid.jobs.ingest import import_history, ingest_attempts
+from aneroid.jobs.uploads import append_uploads
+from aneroid.plans import collector, streams
+from aneroid.sources import catalog
 from aneroid.sources.feed import Feed, successive_loads
 from aneroid.sources.files import Folder
 from aneroid.sources.inputs import load, location
+from aneroid.sources.warehouse import Warehouse
 from aneroid.streaming.alerts import DeviationAlerts, FailureAlerts
+from aneroid.streaming.collector import Collector
 from aneroid.streaming.ingest import Ingest, IngestToHourly
 from aneroid.streaming.rollups import FleetRollup, HourlyRollup, LocalDailyRollup
 from aneroid.streaming.stations import CurrentConditions, SlotReadings, StationSessions
@@ -25,6 +31,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     cycle,
+    frame,
     payload,
     reading,
     rows_of,
@@ -35,6 +42,10 @@ ATTEMPTS, READINGS = {"attempts": "received_at"}, {"readings": "id"}
 
 # Per job: its input tables with their order of arrival, and the statement of its result.
 JOBS = {
+    Collector: (
+        {"uploads": "body"} | ATTEMPTS,
+        f"SELECT * EXCLUDE (origin, history_id) FROM ({collector.COLLECTED_READINGS_SQL})",
+    ),
     Ingest: (ATTEMPTS, streams.STREAM_INGEST_SQL),
     IngestToHourly: (ATTEMPTS, streams.STREAM_ATTEMPTS_TO_HOURLY_SQL),
     FailureAlerts: (ATTEMPTS, streams.STREAM_FAILURE_ALERTS_SQL),
@@ -82,6 +93,9 @@ def troubled_runs(spark, awkward_dir, tmp_path_factory):
             feeds.append([deliver(root / table, rows.slice(n * size, size)) for n in range(3)][-1])
         register = {"stations": load(spark, awkward_dir, "stations")}
         options = register if kind is LocalDailyRollup else {}
+        if kind is Collector:
+            options = {"warehouse": Warehouse(spark, root), "load_time": collector.LOAD_TIME}
+            import_history(options["warehouse"], load(spark, awkward_dir, "readings"))
         crashes = 0
         while True:
             try:
@@ -106,6 +120,9 @@ class TestRestarts:
     def test_no_row_is_lost_or_counted_twice(self, troubled_runs, awkward_dir, kind):
         result, crashes = troubled_runs[kind].result()
         assert crashes > 0
+        if kind is Collector:
+            assert len(result["id"].unique()) == len(result)
+            result = result.drop(["id", "upload_id", "received_at", "streamed"])
         assert_matches_sql(result, JOBS[kind][1], awkward_dir)
 
 
@@ -127,15 +144,47 @@ def test_a_reading_is_published_at_once_and_revised_later(spark, tmp_path, send)
     assert rows_of(job.late_attempts(), "cycle_id") == [(3,)]
 
 
-def test_closing_quiet_cycles_bounds_the_state(spark, tmp_path, send):
-    job = Ingest(spark, tmp_path / "output", close_after="30 minutes")
-    rows = cycle(1, [30, 21], [20], [20])
-    send("attempts", rows[:1])
-    queries = job.start(send("attempts", rows[1:] + cycle(2, [20], [20], [20], start=at(hours=2))))
-    for query in queries:
-        query.awaitTermination()
-    assert rows_of(job.result(), "cycle_id", "ds1820_temp") == [(1, 21)]
-    assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+def test_a_cycle_may_resume_hours_later_although_spark_keeps_no_state(spark, tmp_path, send):
+    job = Ingest(spark, tmp_path / "output")
+    send("attempts", cycle(1, [21], [20], [20]))
+    send("attempts", cycle(2, [20], [20], [20], start=at(hours=5)))
+    [query] = job.start(send("attempts", cycle(1, [21, 22], start=at(hours=30))[1:]))
+    query.awaitTermination()
+    assert sorted_rows(job.result(), "cycle_id", "ds1820_temp", "slot", "created_at") == [
+        (1, 21, at(0), at(hours=30, seconds=10)),
+        (2, 20, at(hours=5), at(hours=5, seconds=5)),
+    ]
+    assert query.lastProgress["stateOperators"] == []
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_failure_alerts_do_not_depend_on_the_order_of_files(spark, tmp_path, send, files_per_batch):
+    for station in (3, 2, 1, 3):
+        feed = send("attempts", cycle(1, [None] * 6, start=at(days=station), station_id=station))
+    alerts = FailureAlerts(spark, tmp_path / "output").run(Feed(feed.path, files_per_batch))
+    expected = [(station, 6) for station in (1, 2, 3) for _ in range(6)]
+    assert sorted_rows(alerts, "station_id", "attempt_count") == expected
+
+
+def test_views_show_batch_loads_uploads_and_the_collector(spark, tmp_path, warehouse, send):
+    def post(cycle_id: int, temp: int) -> dict:
+        key = dict(upload_id=cycle_id, station_id=1, cycle_id=cycle_id)
+        return key | dict(received_at=at(cycle_id), body=f"ds1820_temp={temp}")
+
+    namespace = f"test_{uuid.uuid4().hex}"
+    catalog.create_views(warehouse.readings, namespace)
+    ingest_attempts(warehouse, frame(spark, "attempts", cycle(1, [11], [11], [11])))
+    append_uploads(warehouse, frame(spark, "uploads", [post(2, 12)]))
+    job = Collector(spark, tmp_path / "output", warehouse=warehouse)
+    job.run(send("uploads", []), send("attempts", cycle(1, [11]) + cycle(3, [13], [13], [13])))
+    assert rows_of(spark.table(f"{namespace}.weather_daily"), "temp_avg") == [(12,)]
+    job.run(send("uploads", [post(3, 16)]), send("attempts", []))
+    stored = sorted_rows(spark.table(f"{namespace}.weather"), "id", "ds1820_temp")
+    assert stored == [(1, 11), (2, 12), (3, 16)]
+    analyst = spark.newSession()
+    analyst.sql(f"USE {namespace}")
+    points = analyst.sql("FROM weather_quantiles(2)")
+    assert rows_of(points, "temp_avg") == [(11.5,), (16,)]
 
 
 def test_a_watermark_makes_periods_final(spark, tmp_path, send):

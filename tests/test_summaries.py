@@ -3,6 +3,7 @@
 import math
 import uuid
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -134,22 +135,38 @@ def test_the_pooled_total_counts_rows_without_values(history):
     assert rows_of(with_total_count(history), "total_rows") == [(4,)] * 4
 
 
-def test_sql_objects_are_live_and_survive_being_set_up_again(spark, history, tmp_path):
-    namespace = f"test_{uuid.uuid4().hex}"
-    catalog.create_views(spark, namespace, tmp_path)
-    assert spark.table(f"{namespace}.weather_daily").count() == 0
-    catalog.insert_readings(history.where("id < 3"), namespace)
-    catalog.register_downsample(spark, f"{namespace}.weather")
-    catalog.insert_readings(history, namespace)
-    assert rows_of(spark.table(f"{namespace}.weather_daily")) == DAYS
+def test_sql_objects_are_live_and_survive_being_set_up_again(spark, history, warehouse):
+    namespace, other_session = f"test_{uuid.uuid4().hex}", spark.newSession()
+    catalog.create_views(warehouse.readings, namespace)
+    assert other_session.table(f"{namespace}.weather_daily").count() == 0
+    warehouse.readings.append(history.where("id < 3"))
+    assert other_session.table(f"{namespace}.weather").count() == 2
+    warehouse.readings.replace(history)
+    assert rows_of(other_session.table(f"{namespace}.weather_daily")) == DAYS
 
     since = "start_time => TIMESTAMP '2024-01-01 00:50:00Z'"
-    points = spark.sql(f"FROM weather_quantiles(3, {since})")
+    other_session.sql(f"USE {namespace}")
+    points = other_session.sql(f"FROM weather_quantiles(3, {since})")
     assert rows_of(points, "time") == [(at(50, hours=23),), (at(days=2),)]
     with pytest.raises(PySparkException, match="too few readings"):
-        spark.sql(f"FROM weather_quantiles(4, {since})").collect()
+        other_session.sql(f"FROM weather_quantiles(4, {since})").collect()
 
-    catalog.create_views(spark, namespace, tmp_path)
-    catalog.create_views(spark, f"{namespace}_again", tmp_path)
     for name in (namespace, f"{namespace}_again"):
+        catalog.create_views(warehouse.readings, name)
         assert spark.table(f"{name}.weather_hourly").count() == 3
+
+
+def test_setting_up_reads_no_row_and_a_bounded_call_no_other_date(spark, history, warehouse):
+    warehouse.readings.append(history)
+    for file in Path(warehouse.root).glob("**/date=2024-01-03/*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+    namespace = f"test_{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(namespace, "setting up")
+    catalog.create_views(warehouse.readings, namespace)
+    catalog.expose(warehouse.readings.read_dated())
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(namespace) == []
+    other_session = spark.newSession()
+    other_session.sql(f"USE {namespace}")
+    for session in (spark, other_session):
+        points = session.sql("FROM weather_quantiles(2, NULL, TIMESTAMP '2024-01-01 23:59:00Z')")
+        assert len(points.collect()) == 2

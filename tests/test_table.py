@@ -5,8 +5,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from aneroid.sources.keys import KeySet
 from aneroid.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from aneroid.sources.table import MergeTable, Table
 from tests.support import at, sorted_rows
@@ -61,6 +63,20 @@ def test_a_write_that_fails_midway_changes_nothing(table, rows):
     assert amounts(table.read()) == [1, 2, 3, 4]
 
 
+def test_a_plain_reader_never_sees_replaced_rows(spark, table, rows):
+    table.replace(rows((1, 9)))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_an_upsert_rewrites_only_the_parts_that_hold_its_keys(table, rows):
+    [untouched] = table.parts()[FIRST]
+    table.append(rows((1, 4), (2, 5), (3, 6)))
+    table.upsert(rows((30, 4)), KeySet(rows((0, 4), (0, 5)), ["amount"]))
+    assert (amounts(table.read({FIRST})), amounts(table.read({SECOND}))) == ([1, 2, 6], [3, 4])
+    assert untouched in table.parts()[FIRST]
+
+
 def test_a_label_is_applied_once(table, rows):
     for label in ("load-1", "load-11", "load-1"):
         table.append(rows((0, 5)), label)
