@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions.evaluation import bind
+from aneroid.functions.evaluation import bind, once
 from aneroid.llm import words
 from aneroid.llm.tasks import Batches, map_batches, text_slices
 from aneroid.llm.words import Ragged
@@ -223,7 +223,8 @@ def identify_languages(
     for level in (*_ADDRESS_LEVELS, "declared"):
         groups = tallies.where(F.col("level") == level).drop("level").toDF(level, f"{level}_tally")
         rows = lookup(rows, groups, [level], ["key"], broadcast_rows=2**22 // (n_classes + 8))
-    rows = rows.withColumn("prior", _smoothed(corpus, F.lit([1 / n_classes] * n_classes), 1.0))
+    uniform = F.lit([1 / n_classes] * n_classes)
+    rows = rows.withColumn("prior", _smoothed(corpus, uniform, 1.0))
     for level in _ADDRESS_LEVELS:
         prior = _smoothed(F.col(f"{level}_tally"), F.col("prior"), fusion.smoothing)
         rows = rows.withColumn("prior", prior)
@@ -237,7 +238,8 @@ def identify_languages(
         return F.when(F.col("has_letters"), F.element_at(classes, best)).otherwise(UNDETERMINED)
 
     fused = rows.withColumn("log_posterior", F.transform("log_likelihood", log_posterior))
-    fused = fused.withColumn("posterior", _normalised("log_posterior"))
+    # A filter on the verdict would otherwise repeat every step above for each use of the next.
+    fused = fused.withColumn("posterior", once(_normalised("log_posterior")))
     language = likeliest("posterior")
     confidence = F.when(F.col("has_letters"), F.array_max("posterior")).otherwise(0.0)
     return fused.select(
