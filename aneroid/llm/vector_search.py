@@ -6,12 +6,12 @@ vector, and as ``2 q·x = |q|² + |x|² - d(q, x)²`` that caps their inner prod
 scored in the order of this cap, until the k-th best score is above the cap of all that remain.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ BLOCK_COMPONENTS = 2**22
 _LONGEST_SQUARED = 9e18
 
 # Distances are rounded, so caps are raised by this share of the largest square involved.
-_ROUNDING_MARGIN = 1e-9
+_ROUNDING_MARGIN = 1e-6
 
 _FIRST_ROUND = 64
 
@@ -48,16 +48,21 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     )
 
 
-def _matrix(lists: pa.Array, width: int = 0) -> np.ndarray:
-    """Lists as the rows of a matrix with at least ``width`` columns, filled up with zeros."""
-    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+def _matrix(rows: Sequence[np.ndarray], width: int = 0) -> np.ndarray:
+    """Integer vectors as a matrix with at least ``width`` columns, filled up with zeros."""
+    matrix = np.zeros((len(rows), max([width, *map(len, rows)])), np.int64)
+    for target, row in zip(matrix, rows, strict=True):
+        target[: len(row)] = row
     return matrix
 
 
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(packed, kind) for packed in column.to_pylist()]
+
+
 def _distances(points: np.ndarray, pivot: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points - np.pad(pivot, (0, points.shape[1] - len(pivot))), axis=1)
+    gaps = np.subtract(points, np.pad(pivot, (0, points.shape[1] - len(pivot))), dtype=float)
+    return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
@@ -71,38 +76,49 @@ def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Each vector and its distances, packed as bytes, which Spark moves far faster than arrays."""
+
     def measure(batches: Batches) -> Batches:
         for rows in batches:
-            points = _matrix(rows["vector"], pivots.shape[1]).astype(float)
+            points = _matrix(rows["vector"].to_numpy(zero_copy_only=False), pivots.shape[1])
             table = np.column_stack([_distances(points, pivot) for pivot in pivots])
-            lists = pa.FixedSizeListArray.from_arrays(table.ravel(), len(pivots))
-            yield rows.append_column("distances", lists.cast(pa.list_(pa.float64())))
+            packed = [[row.tobytes() for row in matrix] for matrix in (points, table)]
+            yield pa.record_batch([rows["vec_id"], *packed], ["vec_id", "vector", "distances"])
 
-    fields = "vec_id long, vector array<long>, distances array<double>"
+    fields = "vec_id long, vector binary, distances binary"
     return materialize(map_batches(vectors.select("vec_id", "vector"), measure, fields))
 
 
+def _exact_type(longest: float) -> type:
+    """The fastest type that holds every partial inner product of vectors up to this length."""
+    return np.float32 if longest**2 < 2**23 else np.float64 if longest**2 < 2**52 else np.int64
+
+
 def _search_cell(k: int, cell: pa.Table) -> pa.Table:
     """The best ``k`` of one block of candidates for each query of one block."""
     ids = cell["vec_id"].to_numpy()
-    points, table = _matrix(cell["vector"]), _matrix(cell["distances"])
+    points = _matrix(_unpacked(cell["vector"], np.int64))
+    table = np.array(_unpacked(cell["distances"], np.float64))
     is_query = cell["is_query"].to_numpy()
     candidates = np.flatnonzero(~is_query)
-    by_pivot = np.ascontiguousarray(table[candidates].T)
+    by_pivot = np.ascontiguousarray(table[candidates].T, np.float32)
+    gaps = np.empty_like(by_pivot)
+    # The first pivot is the origin, so the distances to it are the vectors' lengths.
+    squares, points = table[candidates, 0] ** 2, points.astype(_exact_type(table[:, 0].max()))
     margin = _ROUNDING_MARGIN * table.max() ** 2
     found = [np.zeros((0, 4), np.int64)]
     for query in np.flatnonzero(is_query):
-        # The first pivot is the origin, so the distances to it are the vectors' lengths.
-        nearest = np.abs(by_pivot - table[query, :, None]).max(axis=0)
-        caps = (table[query, 0] ** 2 + by_pivot[0] ** 2 - nearest**2) / 2 + margin
+        np.subtract(by_pivot, table[query, :, None].astype(np.float32), out=gaps)
+        nearest = np.abs(gaps, out=gaps).max(axis=0).astype(float)
+        caps = (table[query, 0] ** 2 + squares - nearest**2) / 2 + margin
         order = np.argsort(-caps)
-        order = order[ids[candidates[order]] != ids[query]]
+        order = order[(ids[candidates] != ids[query])[order]]
         best = scores = np.zeros(0, np.int64)
         done = 0
         while done < len(order) and (len(best) < k or caps[order[done]] >= scores[-1]):
-            turn = candidates[order[done : 2 * done + _FIRST_ROUND]]
+            turn = candidates[order[done : 4 * done + _FIRST_ROUND]]
             best = np.append(best, ids[turn])
-            scores = np.append(scores, points[turn] @ points[query])
+            scores = np.append(scores, (points.take(turn, 0) @ points[query]).astype(np.int64))
             contenders = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
             top = contenders[np.lexsort((best[contenders], -scores[contenders]))[:k]]
             best, scores, done = best[top], scores[top], done + len(turn)
@@ -121,7 +137,7 @@ class PivotIndex:
     def build(cls, vectors: DataFrame, n_pivots: int = 32) -> "PivotIndex":
         """Index every row of ``vectors``, as :func:`quantise` returns them."""
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()
-        pivots = _far_apart(_matrix(sample["vector"]), n_pivots)
+        pivots = _far_apart(_matrix(sample["vector"].to_numpy()), n_pivots)
         return cls(pivots, _with_distances(vectors, pivots))
 
     def block_winners(
@@ -138,13 +154,14 @@ class PivotIndex:
             home = F.pmod(F.xxhash64("vec_id"), F.lit(own))
             copies = rows.withColumn("away", F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
             row, column = (home, F.col("away")) if is_query else (F.col("away"), home)
-            return copies.withColumns({"cell": row * blocks + column, "is_query": F.lit(is_query)})
+            cell = (row * blocks + column).cast("int")
+            return copies.withColumns({"cell": cell, "is_query": F.lit(is_query)})
 
         cells = deal(self.table, False, blocks, query_blocks).union(
             deal(queries, True, query_blocks, blocks)
         )
-        # A cell is much work for its bytes, so Spark must not merge these partitions.
-        spread = cells.drop("away").repartition(tasks, "cell")
+        # A cell is much work for its bytes, so cells are dealt out evenly and never merged.
+        spread = cells.drop("away").repartitionById(tasks, "cell")
         fields = "query_id long, vec_id long, score long, scored long"
         return map_groups(spread, ["cell"], partial(_search_cell, k), fields)
 
