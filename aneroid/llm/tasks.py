@@ -69,6 +69,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 2**19) -> Batches
     """The same rows in slices with about ``size`` bytes of ``text``. No text is cut."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size)
+        # Workers outlive their tasks, and Arrow would hold on to its peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

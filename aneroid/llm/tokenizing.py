@@ -93,7 +93,7 @@ class _Encoder:
         return Ragged(ids.values.to_numpy(), ids.offsets.take(split.offsets).to_numpy())
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.chunked_array([], pa.large_string())
         self._ids = pa.array([], _ID_LISTS)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
@@ -109,7 +109,8 @@ class _Encoder:
             self._encode_words(new.slice(start, _WORDS_PER_CALL).to_pylist())
             for start in range(0, len(new), _WORDS_PER_CALL)
         ]
-        self._words = pa.concat_arrays([self._words, new])
+        self._words = pa.chunked_array([*self._words.chunks, new])
+        pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, *ids])
         return places
 
