@@ -1,7 +1,9 @@
 """Ways to pay for a costly expression once although it is used several times."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """A top-level column that later filters refer to instead of repeating its expression."""
     return F.explode(F.array(value))
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a pure function builds from hashable, positional arguments.
+
+    A large expression takes thousands of calls into the JVM, which a stream would otherwise
+    repeat for every batch. Only expressions are kept, never rows, and only for one Spark context.
+    """
+    remembered = lru_cache(maxsize=32)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

@@ -1,13 +1,13 @@
 """From the raw text of device reads to numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions import payloads
 from aneroid.functions.checksum import crc8
-from aneroid.functions.evaluation import once
+from aneroid.functions.evaluation import built_once, once
 from aneroid.functions.limits import DEFAULT_LIMITS, Limits
 from aneroid.operators.checks import check_pressure, sanity_flag
 from aneroid.schemas import ATTEMPT_KEY, QUANTITIES
@@ -24,6 +24,15 @@ def of_sensors(attempts: DataFrame, sensors: Sequence[Sensor] = STANDARD_SENSORS
     return attempts.where(F.col("sensor_ord").between(1, len(sensors)))
 
 
+@built_once
+def _read_by(*rules: Callable[[Column], Column]) -> Column:
+    decoded = [
+        F.when(F.col("sensor_ord") == ordinal, rule(F.col("payload")))
+        for ordinal, rule in enumerate(rules, start=1)
+    ]
+    return once(F.coalesce(*decoded))
+
+
 def decode(
     attempts: DataFrame,
     sensors: Sequence[Sensor] = STANDARD_SENSORS,
@@ -34,16 +43,9 @@ def decode(
     Each payload is read by the rule of its sensor; those of unlisted sensors never parse. This
     needs no shuffle and works on streams, so later steps move numbers rather than text.
     """
-    decoded = F.coalesce(
-        *[
-            F.when(F.col("sensor_ord") == ordinal, sensor.decode(F.col("payload")))
-            for ordinal, sensor in enumerate(sensors, start=1)
-        ]
-    )
     values = {quantity: F.col(f"_read.{quantity}") for quantity in QUANTITIES}
-    rows = attempts.withColumn("_read", once(decoded)).withColumns(
-        {"parsed": F.expr("_read IS NOT NULL"), **values}
-    )
+    rows = attempts.withColumn("_read", _read_by(*[sensor.decode for sensor in sensors]))
+    rows = rows.withColumns({"parsed": F.expr("_read IS NOT NULL"), **values})
     return sanity_flag(rows.drop("payload", "_read"), limits)
 
 

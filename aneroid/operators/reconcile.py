@@ -13,7 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions.evaluation import bind, once
+from aneroid.functions.evaluation import bind, built_once, once
 from aneroid.operators.cycles import gather_cycles, held_read, parsed_count, used_after_selection
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor, result_columns
@@ -78,24 +78,15 @@ def _tallies(sensor_count: int) -> list[Column]:
     return [F.expr(f"tallies[{place}]") for place in range(sensor_count)]
 
 
-def trace_cycles(
-    cycles: DataFrame,
-    sensor_count: int,
-    policy: RetryPolicy,
-    tries: Column | None = None,
-    threshold: Column | None = None,
-) -> DataFrame:
-    """Add ``silent_sensor`` and ``checks`` to gathered cycles.
-
-    ``silent_sensor`` is the first sensor whose first selection yields nothing, which aborts the
-    cycle; it is null otherwise. Each check holds the attempts ``used`` per sensor by then, the
-    ``median`` and the first ``outlier``, if any. An aborted cycle has one entry, with only
-    ``used``. ``tries`` and ``threshold`` override the policy row by row.
-    """
+@built_once
+def _trace_steps(
+    sensor_count: int, policy: RetryPolicy, tries: str | None, threshold: str | None
+) -> list[dict[str, Column]]:
+    """The columns of a trace, in groups that each build on the ones before."""
     rules = _Checks(
         _tallies(sensor_count),
-        F.lit(policy.tries if tries is None else tries),
-        F.lit(policy.threshold if threshold is None else threshold),
+        F.col(tries) if tries else F.lit(policy.tries),
+        F.col(threshold) if threshold else F.lit(policy.threshold),
         policy.checks_per_pass,
     )
     later_checks = F.lit(list(range(1, policy.max_checks))).cast("array<int>")
@@ -105,35 +96,56 @@ def trace_cycles(
         .when(F.col("_first.outlier").isNull(), F.array("_first"))
         .otherwise(F.aggregate(later_checks, F.array("_first"), rules.extend))
     )
-    return (
-        cycles.withColumns({"silent_sensor": rules.silent_sensor(), "_used": rules.first_used()})
-        .withColumn("_temperatures", rules.temperatures(F.col("_used")))
-        .withColumn("_first", rules.compare(F.col("_used"), F.col("_temperatures")))
-        .withColumn("checks", once(checks))
-        .drop("_used", "_temperatures", "_first")
-    )
+    return [
+        {"silent_sensor": rules.silent_sensor(), "_used": rules.first_used()},
+        {"_temperatures": rules.temperatures(F.col("_used"))},
+        {"_first": rules.compare(F.col("_used"), F.col("_temperatures"))},
+        {"checks": once(checks)},
+    ]
 
 
-def settle_cycles(traced: DataFrame, sensors: Sequence[Sensor], policy: RetryPolicy) -> DataFrame:
-    """Add ``status``, ``passes``, ``used`` and the final measurements to traced cycles."""
+def trace_cycles(
+    cycles: DataFrame,
+    sensor_count: int,
+    policy: RetryPolicy,
+    tries: str | None = None,
+    threshold: str | None = None,
+) -> DataFrame:
+    """Add ``silent_sensor`` and ``checks`` to gathered cycles.
+
+    ``silent_sensor`` is the first sensor whose first selection yields nothing, which aborts the
+    cycle; it is null otherwise. Each check holds the attempts ``used`` per sensor by then, the
+    ``median`` and the first ``outlier``, if any. An aborted cycle has one entry, with only
+    ``used``. ``tries`` and ``threshold`` name columns that override the policy row by row.
+    """
+    for step in _trace_steps(sensor_count, policy, tries, threshold):
+        cycles = cycles.withColumns(step)
+    return cycles.drop("_used", "_temperatures", "_first")
+
+
+@built_once
+def _settlement(sensor_count: int, policy: RetryPolicy) -> tuple[Column, dict[str, Column]]:
+    """The reads that a traced cycle ends up holding, and the columns of its outcome."""
     final, aborted = F.element_at("checks", -1), F.col("silent_sensor").isNotNull()
     used, agreed = final["used"], final["outlier"].isNull()
-    held = [held_read(tally, used[place]) for place, tally in enumerate(_tallies(len(sensors)))]
+    held = [held_read(tally, used[place]) for place, tally in enumerate(_tallies(sensor_count))]
     outcome = {
         "status": F.when(aborted, "aborted").when(agreed, "agreed").otherwise("outlier"),
         "passes": F.expr(f"int((size(checks) - 1) div {policy.checks_per_pass} + 1)"),
         "used": used,
     }
+    return once(F.when(~aborted, F.array(held))), outcome
+
+
+def settle_cycles(traced: DataFrame, sensors: Sequence[Sensor], policy: RetryPolicy) -> DataFrame:
+    """Add ``status``, ``passes``, ``used`` and the final measurements to traced cycles."""
+    held, outcome = _settlement(len(sensors), policy)
     measurements = {
         column: F.expr(f"_held[{place}].{quantity}")
         for place, sensor in enumerate(sensors)
         for quantity, column in sensor.columns.items()
     }
-    return (
-        traced.withColumn("_held", once(F.when(~aborted, F.array(held))))
-        .withColumns(outcome | measurements)
-        .drop("_held")
-    )
+    return traced.withColumn("_held", held).withColumns(outcome | measurements).drop("_held")
 
 
 def reconcile_gathered(
@@ -189,7 +201,7 @@ def compare_policies(
         .select("reads", "tallies", measurements.alias("baseline"))
         .select("*", F.inline(F.array(settings)))
     )
-    traced = trace_cycles(cases, len(sensors), baseline, F.col("tries"), F.col("threshold"))
+    traced = trace_cycles(cases, len(sensors), baseline, "tries", "threshold")
     by_status = [
         F.count_if(F.col("status") == status).alias(f"{status}_cycles")
         for status in ("agreed", "outlier", "aborted")
