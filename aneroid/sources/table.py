@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from aneroid.functions import clock
 from aneroid.sources.files import Folder
 from aneroid.sources.keys import KeySet
+from aneroid.sources.overlap import side_by_side
 
 # The partition for rows without a time.
 UNDATED = date(1970, 1, 1)
@@ -148,12 +149,9 @@ class Table:
         the new rows, which are the likeliest to be revised next.
         """
         version, parts = self._version(), self.parts()
-        stale = {
-            day: writes if len(parts[day]) < MAX_PARTS else parts[day]
-            for day, writes in self._holding(keys, parts).items()
-        }
-        remaining = self._write_files(keys.removed_from(self._scan(stale))) if stale else {}
-        written = self._write_files(rows)
+        written, (stale, remaining) = side_by_side(
+            self.spark, lambda: self._write_files(rows), lambda: self._write_without(keys, parts)
+        )
         self._publish(version, _united(remaining, written), stale)
         return self._scan(written).select(*self.schema.names)
 
@@ -200,11 +198,16 @@ class Table:
             return {"parts": {}, "highest": 0}
         return json.loads(self._versions.read_text(version))
 
-    def _holding(self, keys: KeySet, parts: Parts) -> Parts:
+    def _write_without(self, keys: KeySet, parts: Parts) -> tuple[Parts, Parts]:
+        """The parts that hold one of the keys, and an unpublished copy of their other rows."""
         if not parts:
-            return {}
-        found = keys.among(self._scan(parts)).groupBy("date").agg(F.collect_set("write"))
-        return dict(found.collect())
+            return {}, {}
+        holding = keys.among(self._scan(parts)).groupBy("date").agg(F.collect_set("write"))
+        stale = {
+            day: writes if len(parts[day]) < MAX_PARTS else parts[day]
+            for day, writes in holding.collect()
+        }
+        return stale, self._write_files(keys.removed_from(self._scan(stale))) if stale else {}
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         own_date = [_date_of(rows, self.dated_by)] if self.dated_by else []

@@ -14,6 +14,7 @@ from aneroid.operators.ingest import is_late
 from aneroid.schemas import ATTEMPT_KEY
 from aneroid.sources.feed import Feed
 from aneroid.sources.keys import KeySet
+from aneroid.sources.overlap import side_by_side
 from aneroid.sources.table import MergeTable, Table, dates_of
 from aneroid.streaming.job import Batch, StreamJob, first_period
 
@@ -64,11 +65,14 @@ class FailureAlerts(StreamJob):
         dates = dates_of(reads, "observed_at")
         copies = self._counted.table.matching(KeySet(reads, ATTEMPT_KEY), dates)
         fresh = batch.keep(reads.join(copies, ATTEMPT_KEY, "anti"))
-        # The reads are recorded last: until they are, a repeated batch finds the same fresh ones.
+        # The counts go first: until the reads are recorded, a repeated batch finds them fresh.
         self._counts.add(count_failures(fresh), batch.label)
-        self._counted.add(fresh, batch.label)
         start = earliest - timedelta(microseconds=(ALERT_SLOTS - 1) * clock.SLOT)
-        self._alerts.replace_from(failure_alerts(self._counts.read_from(start)), start)
+        side_by_side(
+            self.spark,
+            lambda: self._alerts.replace_from(failure_alerts(self._counts.read_from(start)), start),
+            lambda: self._counted.add(fresh, batch.label),
+        )
 
 
 class DeviationAlerts(StreamJob):

@@ -27,6 +27,7 @@ from aneroid.schemas import (
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
 from aneroid.sources.feed import Feed
 from aneroid.sources.keys import KeySet
+from aneroid.sources.overlap import side_by_side
 from aneroid.sources.table import MergeTable, Table
 from aneroid.streaming.job import Batch, StreamJob, first_period
 
@@ -74,8 +75,15 @@ class Ingest(StreamJob):
 
     def _clean(self, batch: Batch, attempts: DataFrame) -> DataFrame:
         """Store and return the cycles that the attempts touch. Doing so twice changes nothing."""
-        self._late.add(attempts.where(is_late()), batch.label)
-        on_time = attempts.where(~is_late())
+        late = is_late()
+        cycles, _ = side_by_side(
+            self.spark,
+            lambda: self._revise_cycles(attempts.where(~late)),
+            lambda: self._late.add(attempts.where(late), batch.label),
+        )
+        return cycles
+
+    def _revise_cycles(self, on_time: DataFrame) -> DataFrame:
         touched = KeySet(on_time, CYCLE_KEY)
         earlier = scatter_cycles(self._cycles.matching(touched))
         reads = decode(on_time, self.sensors).select(*earlier.columns).union(earlier)

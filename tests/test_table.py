@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aneroid.sources.keys import KeySet
+from aneroid.sources.overlap import side_by_side
 from aneroid.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from aneroid.sources.table import MergeTable, Table
 from tests.support import at, sorted_rows
@@ -106,3 +107,16 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_actions_side_by_side_share_the_callers_properties_and_all_end_before_an_error(spark):
+    context, ended = spark.sparkContext, []
+    context.setLocalProperty("purpose", "trial")
+    results = side_by_side(spark, lambda: 1, lambda: context.getLocalProperty("purpose"))
+    context.setLocalProperty("purpose", None)
+    assert results == [1, "trial"]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
