@@ -3,6 +3,9 @@
 A template declares a finite-state machine, whose state is the role that spoke last, and how each
 role's turn is marked. Every turn makes one transition and emits three segments: an opening
 marker, the escaped text and a closing marker. Each segment says whether it counts for the loss.
+
+:func:`format_conversations` gives one training example per row. :func:`format_turns` gives the same
+segments turn by turn, for conversations that are too long for a row. Both shuffle the text once.
 """
 
 import re
@@ -13,7 +16,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aneroid.functions.evaluation import bind
+from aneroid.functions.evaluation import bind, once
 
 # A conversation is walked in stretches of 2**9 turn numbers, each by a task of its own.
 _STRETCH_BITS = 9
@@ -100,18 +103,22 @@ INSTRUCT = Template(
 )
 
 
+def _turns(conversations: DataFrame) -> DataFrame:
+    return conversations.selectExpr(
+        "conv_id",
+        "bigint(turn) AS turn",
+        "coalesce(string(role), '') AS role",
+        "coalesce(string(text), '') AS text",
+    )
+
+
 def _walk(conversations: DataFrame) -> DataFrame:
     """Number each conversation's turns from 0, and give each the ``state`` that it starts in.
 
     A stretch learns what came before it from a leading row, which poses as the previous turn.
     """
-    turns = conversations.selectExpr(
-        "conv_id",
-        "bigint(turn) AS turn",
-        "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
-        f"coalesce(bigint(turn) >> {_STRETCH_BITS}, {_LAST_STRETCH}) AS stretch",
-        "1L AS steps",
+    turns = _turns(conversations).selectExpr(
+        "*", f"coalesce(turn >> {_STRETCH_BITS}, {_LAST_STRETCH}) AS stretch", "1L AS steps"
     )
     across = Window.partitionBy("conv_id").orderBy("stretch")
     leading = (
@@ -131,46 +138,45 @@ def _walk(conversations: DataFrame) -> DataFrame:
     )
 
 
-def format_turns(conversations: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """Run the machine over ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
-
-    Returns one row per turn: ``conv_id``, ``position``, ``role``, whether the transition was
-    ``allowed``, and its ``segments`` of ``text`` and ``loss``. No conversation is gathered here.
+def _transition(state: Column, role: Column, text: Column, template: Template) -> Column:
+    """One step of the machine: whether ``role`` is ``allowed`` to speak, and its ``segments``.
 
-    A turn that is not allowed is formatted all the same, and the machine goes on from its role.
-    A null role or text is empty. Turns without a number come last, and those with equal numbers
-    are ordered by role and text. Repeated rows are repeated turns. Null is an id like any other.
+    The state before the first turn is null.
     """
-    role, state = F.col("role"), F.col("state")
+    of = template.of
     expected = F.when(state.isNull(), F.lit(list(template.first)))
-    allowed = F.array_contains(expected.otherwise(template.of(state, "followed_by")), role)
+    allowed = F.array_contains(expected.otherwise(of(state, "followed_by")), role)
     before_name, after_name, other_closing = map(F.lit, template.other)
     other_opening = F.concat(before_name, template.escape(role), after_name)
 
-    def segment(text: Column, loss: Column) -> Column:
-        return F.struct(text.alias("text"), F.coalesce(loss, F.lit(False)).alias("loss"))
+    def segment(content: Column, loss: Column) -> Column:
+        return F.struct(content.alias("text"), F.coalesce(loss, F.lit(False)).alias("loss"))
 
-    of = template.of
     segments = F.array(
         segment(F.coalesce(of(role, "opening"), other_opening), F.lit(False)),
-        segment(template.escape(F.col("text")), of(role, "trained")),
+        segment(template.escape(text), of(role, "trained")),
         segment(F.coalesce(of(role, "closing"), other_closing), of(role, "trained_closing")),
     )
-    return _walk(conversations).select(
-        "conv_id",
-        "position",
-        "role",
-        F.coalesce(allowed, F.lit(False)).alias("allowed"),
-        segments.alias("segments"),
-    )
+    return F.struct(F.coalesce(allowed, F.lit(False)).alias("allowed"), segments.alias("segments"))
 
 
-def _verdict(template: Template) -> list[Column]:
-    is_final = F.coalesce(template.of(F.col("role"), "final"), F.lit(False))
-    return [
-        (F.every("allowed") & F.max_by(is_final, "position")).alias("valid"),
-        F.min(F.when(~F.col("allowed"), F.col("position"))).alias("first_violation"),
-    ]
+def _may_end(role: Column, template: Template) -> Column:
+    return F.coalesce(template.of(role, "final"), F.lit(False))
+
+
+def format_turns(conversations: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """Run the machine over ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
+
+    Returns one row per turn: ``conv_id``, ``position``, ``role``, whether the transition was
+    ``allowed``, and its ``segments`` of ``text`` and ``loss``. No conversation is gathered here.
+
+    A turn that is not allowed is formatted all the same, and the machine goes on from its role.
+    A null role or text is empty. Turns without a number come last, and those with equal numbers
+    are ordered by role and text. Repeated rows are repeated turns. Null is an id like any other.
+    """
+    step = _transition(F.col("state"), F.col("role"), F.col("text"), template)
+    stepped = _walk(conversations).withColumn("step", step)
+    return stepped.select("conv_id", "position", "role", "step.*")
 
 
 def validate(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
@@ -178,19 +184,39 @@ def validate(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
 
     One that only ends too early is not valid and has no violation.
     """
-    return turns.groupBy("conv_id").agg(*_verdict(template))
+    return turns.groupBy("conv_id").agg(
+        (F.every("allowed") & _may_end(F.max_by("role", "position"), template)).alias("valid"),
+        F.min(F.when(~F.col("allowed"), F.col("position"))).alias("first_violation"),
+    )
 
 
-def assemble(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """:func:`validate`, with each conversation as one example: its ``segments`` and their ``text``.
+def format_conversations(conversations: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """Each conversation as one example: the verdict of :func:`validate`, ``segments`` and ``text``.
 
-    An example has to fit in a row. Where that is in doubt, store the turns instead.
+    Odd turns are treated as in :func:`format_turns`. An example has to fit in a row; where that is
+    in doubt, store the turns instead.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    examples = turns.groupBy("conv_id").agg(
-        *_verdict(template), F.flatten(in_order["segments"]).alias("segments")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    turns = F.col("turns")
+
+    def step(own: Column, place: Column) -> Column:
+        return _transition(F.get(turns, place - 1)["role"], own["role"], own["text"], template)
+
+    violation = F.nullif(F.array_position("steps.allowed", False), F.lit(0)) - 1
+    ends_well = _may_end(F.element_at(turns, -1)["role"], template)
+    return (
+        _turns(conversations)
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .withColumn("steps", once(F.transform(turns, step)))
+        .select(
+            "conv_id",
+            (violation.isNull() & ends_well).alias("valid"),
+            violation.alias("first_violation"),
+            F.flatten("steps.segments").alias("segments"),
+        )
+        .withColumn("text", F.array_join("segments.text", ""))
     )
-    return examples.withColumn("text", F.array_join("segments.text", ""))
 
 
 def parse(text: Column, template: Template = INSTRUCT) -> Column:

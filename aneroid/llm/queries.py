@@ -123,7 +123,7 @@ FROM scores QUALIFY rank <= 5
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text read back from the result."""
-    examples = chat.assemble(chat.format_turns(conversations))
+    examples = chat.format_conversations(conversations)
     read_back = examples.withColumns(
         {"turns": chat.parse(F.col("text")), "trained": chat.loss_text(F.col("segments"))}
     )

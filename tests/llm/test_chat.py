@@ -18,7 +18,7 @@ def digest(text):
 
 def test_segments_mark_turns_and_only_answers_count_for_the_loss(spark):
     rows = table(spark, FIELDS, [(1, 1, "assistant", "Use </s>."), (1, 0, "user", "How?")])
-    example = chat.assemble(chat.format_turns(rows)).first()
+    example = chat.format_conversations(rows).first()
     assert example.text == r"[INST]How?[/INST]<s>Use <\/s>.</s>"
     assert [segment.text for segment in example.segments if segment.loss] == [r"Use <\/s>."]
 
@@ -40,7 +40,21 @@ def test_the_machine_checks_the_order_across_stretches(spark):
         for turn, role in enumerate(roles.split())
     ]
     verdicts = chat.validate(chat.format_turns(table(spark, FIELDS, rows)))
-    assert sorted_rows(verdicts) == [(at, *order[1:]) for at, order in enumerate(orders)]
+    expected = [(at, *order[1:]) for at, order in enumerate(orders)]
+    assert sorted_rows(verdicts) == expected
+    examples = chat.format_conversations(table(spark, FIELDS, rows))
+    assert sorted_rows(examples, *verdicts.columns) == expected
+
+
+def test_examples_and_single_turns_have_the_same_segments(spark):
+    rng = random.Random(3)
+    roles, turns = ["user", "assistant", "narrator", None], [None, -1, 0, 511, 512, 5000]
+    rows = [(1, rng.choice(turns), rng.choice(roles), text) for text in [*ODD_TEXTS, "</s>"] * 3]
+    conversation = table(spark, FIELDS, rows)
+    in_order = chat.format_turns(conversation).orderBy("position").collect()
+    examples = chat.format_conversations(conversation)
+    assert examples._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+    assert examples.first().segments == [segment for turn in in_order for segment in turn.segments]
 
 
 def test_hostile_and_odd_turns_round_trip(spark):
