@@ -11,8 +11,8 @@ from itertools import pairwise
 import numpy as np
 import zstandard
 
-from aneroid.llm.hash_arrays import distinct, hash_rows, leading_bits, narrowed
-from aneroid.llm.words import boundaries
+from aneroid.llm.hash_arrays import hash_rows, leading_bits, narrowed, run_bounds, sort_keys
+from aneroid.llm.words import Ragged, boundaries
 
 
 def _pack(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
@@ -45,25 +45,33 @@ class Grams:
 
     def added_up(self) -> tuple[np.ndarray, "Grams"]:
         """The hashes of the distinct n-grams, ascending, and those n-grams with their totals."""
-        hashes = hash_rows(self.words)
-        rows, places = distinct(hashes)
-        totals = [narrowed(np.bincount(places, counts)) for counts in self.counts]
-        return hashes[rows], Grams([narrowed(ids[rows]) for ids in self.words], totals)
+        order, hashes = sort_keys(hash_rows(self.words))
+        bounds = run_bounds(hashes)
+        firsts = order.take(bounds[:-1])
+
+        def totals(counts: np.ndarray) -> np.ndarray:
+            wide_enough = np.min_scalar_type(int(counts.sum()))
+            return narrowed(Ragged(counts.take(order).astype(wide_enough), bounds).sums())
+
+        kept = [narrowed(ids.take(firsts)) for ids in self.words]
+        return hashes.take(bounds[:-1]), Grams(kept, [totals(counts) for counts in self.counts])
 
     def blocks(self, shard_bits: int) -> dict[int, bytes]:
         """The totals, in one block for each shard that gets any."""
         hashes, totals = self.added_up()
         shards = leading_bits(hashes, shard_bits)
-        order = np.argsort(shards << 40 | totals.words[0].astype(np.int64))
-        first, *others = (column[order] for column in (*totals.words, *totals.counts))
+        id_bits = int(totals.words[0].max(initial=1)).bit_length()
+        keys = shards.view(np.uint64) << id_bits | totals.words[0]
+        order, _ = sort_keys(keys << (64 - shard_bits - id_bits))
+        first, *others = (column.take(order) for column in (*totals.words, *totals.counts))
         compressor = zstandard.ZstdCompressor(level=1)
 
         def block(rows: slice) -> bytes:
             steps = narrowed(np.diff(first[rows].astype(np.int64), prepend=0))
             return _pack([steps, *[narrowed(column[rows]) for column in others]], compressor)
 
-        stretches = enumerate(pairwise(boundaries(np.bincount(shards))))
-        return {shard: block(slice(at, stop)) for shard, (at, stop) in stretches if at < stop}
+        stretches = pairwise(run_bounds(shards))
+        return {int(shards[start]): block(slice(start, stop)) for start, stop in stretches}
 
     @classmethod
     def from_blocks(cls, blocks: Iterable[bytes], order: int) -> "Grams":

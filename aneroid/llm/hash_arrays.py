@@ -24,7 +24,9 @@ def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One hash for each row of some columns of non-negative integers."""
     hashes = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        hashes = scramble(hashes + column.astype(np.uint64) + GOLDEN)
+        np.add(hashes, column, out=hashes, dtype=np.uint64, casting="unsafe")
+        hashes += GOLDEN
+        hashes = scramble(hashes)
     return hashes
 
 
@@ -33,15 +35,41 @@ def leading_bits(hashes: np.ndarray, count: int) -> np.ndarray:
     return (hashes >> 1 >> (63 - count)).view(np.int64)
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable ascending order of unsigned 64-bit keys, and the keys in that order.
+
+    Sorting numbers is several times faster than sorting positions by them, so each key carries
+    its position in place of its last bits. The few keys that differ only there are put right after.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ascending = keys.take(order)
+    if np.any(ascending[1:] < ascending[:-1]):
+        corrected = np.argsort(ascending, kind="stable")
+        return order.take(corrected), ascending.take(corrected)
+    return order, ascending
+
+
+def run_bounds(ascending: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and then where the last one ends."""
+    is_bound = np.ones(len(ascending) + 1, bool)
+    is_bound[1:-1] = ascending[1:] != ascending[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row for each distinct hash, in ascending order, and each row's place among those."""
-    order = np.argsort(hashes)
-    ascending = hashes[order]
-    is_first = np.ones(len(hashes), bool)
-    is_first[1:] = ascending[1:] != ascending[:-1]
-    places = np.empty(len(hashes), np.int64)
-    places[order] = np.cumsum(is_first) - 1
-    return order[is_first], places
+    order, ascending = sort_keys(hashes)
+    bounds = run_bounds(ascending)
+    steps = np.zeros(len(hashes), np.min_scalar_type(len(bounds)))
+    steps[bounds[1:-1]] = 1
+    places = np.empty_like(steps)
+    places[order] = np.cumsum(steps, dtype=steps.dtype)
+    return order.take(bounds[:-1]), places
 
 
 def _split(
@@ -79,25 +107,27 @@ class HashArrays:
         self._shards = [path and files.read_arrays(path) for path in paths]
         self._shard_bits = len(paths).bit_length() - 1
         self._width = width
+        self._type = np.result_type("u1", *{shard["rows"].dtype for shard in self._shards if shard})
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of counts for each hash, or zeros."""
+        """The row of counts for each hash, or zeros, in the smallest type that holds all rows."""
         rows, places = distinct(hashes)
-        sought = hashes[rows]
-        found = np.zeros((len(sought), self._width), np.int64)
-        sizes = np.bincount(leading_bits(sought, self._shard_bits), minlength=len(self._shards))
-        for shard, (start, stop) in zip(self._shards, pairwise(boundaries(sizes)), strict=True):
-            if shard and start < stop:
-                self._search(shard, sought[start:stop], found[start:stop])
+        sought = hashes.take(rows)
+        found = np.zeros((len(sought), self._width), self._type)
+        numbers = leading_bits(sought, self._shard_bits)
+        for start, stop in pairwise(run_bounds(numbers)):
+            if shard := self._shards[numbers[start]]:
+                found[start:stop] = self._search(shard, sought[start:stop])
         return found.take(places, axis=0)
 
-    def _search(self, shard: dict[str, np.ndarray], hashes: np.ndarray, found: np.ndarray) -> None:
+    def _search(self, shard: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
         stored, starts = shard["remainders"], shard["buckets"]
         bucket_bits = (len(starts) - 1).bit_length() - 1
         buckets, remainders = _split(hashes, self._shard_bits, bucket_bits, stored.dtype)
-        at, stop = starts[buckets].astype(np.int64), starts[buckets + 1].astype(np.int64)
+        at, stop = starts.take(buckets).astype(np.int64), starts[1:].take(buckets).astype(np.int64)
         for bit in reversed(range(int((stop - at).max()).bit_length())):
             further = at + 2**bit
             at += ((further < stop) & (stored.take(further, mode="clip") <= remainders)) * 2**bit
-        hits = np.flatnonzero((at < stop) & (stored.take(at, mode="clip") == remainders))
-        found[hits] = shard["rows"].reshape(-1, self._width)[shard["codes"][at[hits]]]
+        is_hit = (at < stop) & (stored.take(at, mode="clip") == remainders)
+        codes = shard["codes"].take(at, mode="clip")
+        return shard["rows"].reshape(-1, self._width).take(codes, axis=0) * is_hit[:, None]

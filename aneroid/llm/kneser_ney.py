@@ -219,7 +219,7 @@ class LanguageModel:
         outcomes = self.manifest["n_tokens"] + self.manifest["n_words"] + 1
         for rows in text_slices(batches, _SCORED_BYTES):
             tokens = _token_hashes(rows["text"])
-            ids, counts = _mapped(vocabulary, 2).lookup(tokens.values).T
+            ids, counts = _mapped(vocabulary, 2).lookup(tokens.values).T.astype(np.int64)
             probabilities = self._probabilities(Ragged(ids, tokens.bounds), orders)
             starts = tokens.bounds[:-1]
             yield pa.record_batch(
@@ -247,5 +247,5 @@ class LanguageModel:
             freed = sum(contexts[:, count] * discounts[count] for count in (1, 2, 3))
             mass = counts - discounts[np.minimum(counts, 3)] + freed * probabilities
             np.divide(mass, totals, out=probabilities, where=totals > 0)
-            contexts = entries[ends - 1, 1:]
+            contexts = entries.take(ends - 1, axis=0)[:, 1:]
         return probabilities

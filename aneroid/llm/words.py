@@ -34,9 +34,12 @@ LETTERS = _rule(rb"[a-z\x80-\xff]")
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of unsigned 64-bit numbers in which every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _SCRAMBLERS[0]
-    values = (values ^ (values >> 27)) * _SCRAMBLERS[1]
-    return values ^ (values >> 31)
+    shifted = values >> 30
+    values = values ^ shifted
+    for multiplier, shift in zip(_SCRAMBLERS, (27, 31), strict=True):
+        values *= multiplier
+        values ^= np.right_shift(values, shift, out=shifted)
+    return values
 
 
 def boundaries(sizes: np.ndarray) -> np.ndarray:
