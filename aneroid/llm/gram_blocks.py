@@ -11,7 +11,14 @@ from itertools import pairwise
 import numpy as np
 import zstandard
 
-from aneroid.llm.hash_arrays import hash_rows, leading_bits, narrowed, run_bounds, sort_keys
+from aneroid.llm.hash_arrays import (
+    hash_rows,
+    leading_bits,
+    narrowed,
+    position_mask,
+    run_bounds,
+    sort_keys,
+)
 from aneroid.llm.words import Ragged, boundaries
 
 
@@ -36,6 +43,12 @@ def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> list[np.n
     ]
 
 
+def _totals(counts: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run of the ``counts`` in the given order."""
+    wide_enough = np.min_scalar_type(int(counts.sum()))
+    return narrowed(Ragged(counts.take(order).astype(wide_enough), bounds).sums())
+
+
 @dataclass(frozen=True)
 class Grams:
     """N-grams as one array of word ids per place, with any number of additive ``counts``."""
@@ -48,26 +61,31 @@ class Grams:
         order, hashes = sort_keys(hash_rows(self.words))
         bounds = run_bounds(hashes)
         firsts = order.take(bounds[:-1])
-
-        def totals(counts: np.ndarray) -> np.ndarray:
-            wide_enough = np.min_scalar_type(int(counts.sum()))
-            return narrowed(Ragged(counts.take(order).astype(wide_enough), bounds).sums())
-
         kept = [narrowed(ids.take(firsts)) for ids in self.words]
-        return hashes.take(bounds[:-1]), Grams(kept, [totals(counts) for counts in self.counts])
+        totals = [_totals(counts, order, bounds) for counts in self.counts]
+        return hashes.take(bounds[:-1]), Grams(kept, totals)
 
     def blocks(self, shard_bits: int) -> dict[int, bytes]:
-        """The totals, in one block for each shard that gets any."""
-        hashes, totals = self.added_up()
-        shards = leading_bits(hashes, shard_bits)
-        id_bits = int(totals.words[0].max(initial=1)).bit_length()
-        keys = shards.view(np.uint64) << id_bits | totals.words[0]
-        order, _ = sort_keys(keys << (64 - shard_bits - id_bits))
-        first, *others = (column.take(order) for column in (*totals.words, *totals.counts))
-        compressor = zstandard.ZstdCompressor(level=1)
+        """Partial totals, in one block for each shard that gets any.
+
+        One sort orders the n-grams by shard, by first word and, as far as bits are left, by hash.
+        That brings nearly all repeats together, and the shard adds up the rest.
+        """
+        hashes, id_bits = hash_rows(self.words), int(self.words[0].max(initial=1)).bit_length()
+        spare_bits = 64 - shard_bits - id_bits
+        id_mask, spare_mask = np.uint64(2**id_bits - 1 << spare_bits), np.uint64(2**spare_bits - 1)
+        hashes &= ~(id_mask | spare_mask & position_mask(len(hashes)))
+        hashes |= self.words[0].astype(np.uint64) << spare_bits
+        order, keys = sort_keys(hashes)
+        later = [ids.take(order) for ids in self.words[1:]]
+        bounds = run_bounds(keys, *later)
+        keys, *others = (column.take(bounds[:-1]) for column in (keys, *later))
+        others += [_totals(counts, order, bounds) for counts in self.counts]
+        shards, compressor = leading_bits(keys, shard_bits), zstandard.ZstdCompressor(level=1)
 
         def block(rows: slice) -> bytes:
-            steps = narrowed(np.diff(first[rows].astype(np.int64), prepend=0))
+            first = ((keys[rows] & id_mask) >> spare_bits).view(np.int64)
+            steps = narrowed(np.diff(first, prepend=0))
             return _pack([steps, *[narrowed(column[rows]) for column in others]], compressor)
 
         stretches = pairwise(run_bounds(shards))

@@ -8,25 +8,32 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from aneroid.llm import files
 from aneroid.llm.words import GOLDEN, boundaries, scramble
 
 _BUCKET_ENTRIES = 16
 
+# So many hashes stay in the processor's cache through all the steps that mix them.
+_CACHED_ROWS = 2**14
+
 
 def narrowed(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
 
 
-def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One hash for each row of some columns of non-negative integers."""
-    hashes = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        np.add(hashes, column, out=hashes, dtype=np.uint64, casting="unsafe")
-        hashes += GOLDEN
-        hashes = scramble(hashes)
+def hash_rows(columns: Sequence[np.ndarray], earlier: np.ndarray | None = None) -> np.ndarray:
+    """One hash for each row of some columns of non-negative integers.
+
+    ``earlier`` holds the hashes of the columns before these, if there are any.
+    """
+    hashes = np.zeros(len(columns[0]), np.uint64) if earlier is None else earlier.copy()
+    for start in range(0, len(hashes), _CACHED_ROWS):
+        rows = slice(start, start + _CACHED_ROWS)
+        for column in columns:
+            hashes[rows] = scramble(hashes[rows] + column[rows].astype(np.uint64) + GOLDEN)
     return hashes
 
 
@@ -35,29 +42,35 @@ def leading_bits(hashes: np.ndarray, count: int) -> np.ndarray:
     return (hashes >> 1 >> (63 - count)).view(np.int64)
 
 
+def position_mask(count: int) -> np.uint64:
+    """The last bits of a key, as many as it takes to number ``count`` keys."""
+    return np.uint64(2 ** count.bit_length() - 1)
+
+
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable ascending order of unsigned 64-bit keys, and the keys in that order.
 
     Sorting numbers is several times faster than sorting positions by them, so each key carries
-    its position in place of its last bits. The few keys that differ only there are put right after.
+    its position in place of its last bits. Keys that differ only there are ordered afterwards.
     """
-    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    low_bits = position_mask(len(keys))
     tagged = keys & ~low_bits
     tagged |= np.arange(len(keys), dtype=np.uint64)
     tagged.sort()
-    tagged &= low_bits
-    order = tagged.view(np.int64)
-    ascending = keys.take(order)
+    order = (tagged & low_bits).view(np.int64)
+    if not np.bitwise_or.reduce(keys) & low_bits:
+        return order, np.bitwise_and(tagged, ~low_bits, out=tagged)
+    ascending = keys.take(order, out=tagged, mode="clip")
     if np.any(ascending[1:] < ascending[:-1]):
         corrected = np.argsort(ascending, kind="stable")
         return order.take(corrected), ascending.take(corrected)
     return order, ascending
 
 
-def run_bounds(ascending: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and then where the last one ends."""
-    is_bound = np.ones(len(ascending) + 1, bool)
-    is_bound[1:-1] = ascending[1:] != ascending[:-1]
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, and then where the last one ends."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return np.flatnonzero(is_bound)
 
 
@@ -90,7 +103,9 @@ def write_shard(
     """
     bucket_bits = (len(hashes) // _BUCKET_ENTRIES).bit_length()
     buckets, remainders = _split(hashes, shard_bits, bucket_bits, rest)
-    rows, codes = distinct(hash_rows(columns))
+    coded = pa.array(hash_rows(columns)).dictionary_encode()
+    codes, rows = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    rows[codes] = np.arange(len(codes))
     arrays = {
         "buckets": narrowed(boundaries(np.bincount(buckets, minlength=2**bucket_bits))),
         "remainders": remainders,
@@ -124,10 +139,13 @@ class HashArrays:
         stored, starts = shard["remainders"], shard["buckets"]
         bucket_bits = (len(starts) - 1).bit_length() - 1
         buckets, remainders = _split(hashes, self._shard_bits, bucket_bits, stored.dtype)
-        at, stop = starts.take(buckets).astype(np.int64), starts[1:].take(buckets).astype(np.int64)
-        for bit in reversed(range(int((stop - at).max()).bit_length())):
-            further = at + 2**bit
-            at += ((further < stop) & (stored.take(further, mode="clip") <= remainders)) * 2**bit
-        is_hit = (at < stop) & (stored.take(at, mode="clip") == remainders)
+        at, last = starts.take(buckets).astype(np.int64), starts[1:].take(buckets).astype(np.int64)
+        last -= 1
+        is_filled = at <= last
+        for bit in reversed(range(int((last - at).max(initial=0)).bit_length())):
+            step = np.minimum(last - at, 2**bit)
+            step *= stored.take(at + step, mode="clip") <= remainders
+            at += step
+        is_hit = is_filled & (stored.take(at, mode="clip") == remainders)
         codes = shard["codes"].take(at, mode="clip")
         return shard["rows"].reshape(-1, self._width).take(codes, axis=0) * is_hit[:, None]

@@ -49,8 +49,14 @@ _MESSAGES = pa.schema({"shard": pa.int64(), "block": pa.binary(), "report": pa.s
 _MESSAGE_FIELDS = "shard long, block binary, report string"
 
 
-def _token_hashes(texts: pa.Array) -> Ragged:
-    return words.hash_words(texts, words.BLANK_SEPARATED).pad(_END_HASH, after=1)
+def _token_hashes(rows: pa.RecordBatch) -> Ragged:
+    """The tokens of each text, hashed in slices that fit the processor's cache."""
+    parts = [
+        words.hash_words(part["text"], words.BLANK_SEPARATED).pad(_END_HASH, after=1)
+        for part in text_slices([rows])
+    ]
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), words.boundaries(sizes))
 
 
 def _shard_bits(entries: int, shard_entries: int) -> int:
@@ -76,7 +82,7 @@ def _mapped(paths: tuple[str | None, ...], width: int) -> HashArrays:
 
 def _count_words(batches: Batches) -> Batches:
     for rows in text_slices(batches, _COUNTED_BYTES):
-        hashes, counts = np.unique(_token_hashes(rows["text"]).values, return_counts=True)
+        hashes, counts = np.unique(_token_hashes(rows).values, return_counts=True)
         yield pa.record_batch({"word": hashes.view(np.int64), "count": counts})
 
 
@@ -110,7 +116,7 @@ def _messages(blocks: dict[int, bytes]) -> list[dict]:
 
 def _count_grams(vocabulary: tuple, order: int, shard_bits: int, batches: Batches) -> Batches:
     for rows in text_slices(batches, _COUNTED_BYTES):
-        tokens = _token_hashes(rows["text"])
+        tokens = _token_hashes(rows)
         known = hash_arrays.narrowed(_mapped(vocabulary, 2).lookup(tokens.values)[:, 0])
         ids = Ragged(known, tokens.bounds).pad(_START_ID, before=order - 1).values
         ends = np.flatnonzero(ids != _START_ID)
@@ -218,34 +224,42 @@ class LanguageModel:
     def _score(self, vocabulary: tuple, orders: list[tuple], batches: Batches) -> Batches:
         outcomes = self.manifest["n_tokens"] + self.manifest["n_words"] + 1
         for rows in text_slices(batches, _SCORED_BYTES):
-            tokens = _token_hashes(rows["text"])
-            ids, counts = _mapped(vocabulary, 2).lookup(tokens.values).T.astype(np.int64)
-            probabilities = self._probabilities(Ragged(ids, tokens.bounds), orders)
-            starts = tokens.bounds[:-1]
+            tokens = _token_hashes(rows)
+            firsts, places = hash_arrays.distinct(tokens.values)
+            ids, counts = _mapped(vocabulary, 2).lookup(tokens.values[firsts]).T.astype(np.int64)
+            probabilities = self._probabilities(ids, Ragged(places, tokens.bounds), orders)
+            base, starts = np.log10((counts + 1) / outcomes), tokens.bounds[:-1]
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "n_tokens": tokens.sizes,
-                    "n_known": np.add.reduceat(np.sign(counts), starts),
-                    "base_score": np.add.reduceat(np.log10((counts + 1) / outcomes), starts),
+                    "n_known": np.add.reduceat((counts > 0).take(places), starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(base.take(places), starts),
                     "score": np.add.reduceat(np.log10(probabilities), starts),
                 }
             )
 
-    def _probabilities(self, tokens: Ragged, orders: list[tuple]) -> np.ndarray:
-        """Interpolate upwards, from the uniform choice among the known words and an unknown one."""
-        ids = tokens.pad(_START_ID, before=len(orders) - 1).values
-        ends = np.flatnonzero(ids != _START_ID)
-        probabilities = np.full(len(ends), 1 / (self.manifest["n_words"] + 1))
+    def _probabilities(self, ids: np.ndarray, texts: Ragged, orders: list[tuple]) -> np.ndarray:
+        """Interpolate upwards, from the uniform choice among the known words and an unknown one.
+
+        ``texts`` gives each token as a place in ``ids``, so that a word is looked up only once.
+        """
+        places = texts.pad(len(ids), before=len(orders) - 1).values.astype(np.intp)
+        ids = np.append(ids, _START_ID)
+        tokens, hashes = ids.take(places), hash_rows([ids])
+        probabilities = np.full(len(ids), 1 / (self.manifest["n_words"] + 1))
         contexts = np.array([self.manifest["orders"][0]["as_context"]])
         for length, paths in enumerate(orders, start=1):
-            table = _mapped(paths, _CONTEXT_COLUMNS if length < len(orders) else 1)
-            places = [np.roll(ids, back) for back in reversed(range(length))]
-            entries = table.lookup(hash_rows(places))
+            entries = _mapped(paths, _CONTEXT_COLUMNS if length < len(orders) else 1).lookup(hashes)
             discounts = np.array(self.manifest["orders"][length - 1]["discounts"])
-            counts, totals = entries[ends, 0], contexts[:, 0]
+            counts, totals = entries[:, 0], contexts[:, 0]
             freed = sum(contexts[:, count] * discounts[count] for count in (1, 2, 3))
             mass = counts - discounts[np.minimum(counts, 3)] + freed * probabilities
             np.divide(mass, totals, out=probabilities, where=totals > 0)
-            contexts = entries.take(ends - 1, axis=0)[:, 1:]
-        return probabilities
+            if length == 1:
+                per_word = probabilities, entries, hashes
+                probabilities, entries, hashes = (each.take(places, axis=0) for each in per_word)
+            if length < len(orders):
+                contexts = np.roll(entries, 1, axis=0)[:, 1:]
+                hashes = hash_rows([tokens], earlier=np.roll(hashes, 1))
+        return probabilities[tokens != _START_ID]
