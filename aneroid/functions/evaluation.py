@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column as :func:`once` does, but compute it in a projection, which Spark compiles."""
+    return rows.withColumn(name, value).withColumn(name, once(F.col(name)))
+
+
 def built_once(build: Callable) -> Callable:
     """Remember the expressions that a pure function builds from hashable, positional arguments.
 

@@ -13,16 +13,17 @@ from aneroid.functions import strict_json
 from aneroid.functions.evaluation import bind
 
 # A thermometer frame: a confirmed checksum and, at the very end, thousandths of a degree.
-_DS1820_FRAME = r"(?s)\A(?>.*?crc=.{3}YES).*t=(\d+)\n?\z"
-_DS1820_SIGNED_FRAME = r"(?s)\A(?>.*?crc=.{3}YES).*t=(-?\d+)\n?\z"
+_DS1820_FRAME = r"(?s)\A(?>.*?crc=.{3}YES).*t=\d+\n?\z"
+_DS1820_SIGNED_FRAME = r"(?s)\A(?>.*?crc=.{3}YES).*t=-?\d+\n?\z"
 
 # A hygrometer line: the first number is the humidity and the last is the temperature.
 _AM2302_LINE = r"(\d{2}\.\d{2})[^\n]+(\d{2}\.\d{2})"
 _AM2302_SIGNED_LINE = r"(-?\d++\.\d{2})(?:[^\n]*?(-?\d++\.\d{2}))++"
 
-# A barometer report exactly as a healthy device prints it. Matching this is several times
-# cheaper than parsing JSON, which is left for all other text.
-_PLAIN_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?)"
+# A hygrometer line and a barometer report exactly as healthy devices print them. Cutting the
+# numbers out of these is cheaper than searching or parsing, which is left for all other text.
+_AM2302_PLAIN_LINE = r"\AHumidity = \d\d\.\d\d % Temperature = \d\d\.\d\d \*C\n?\z"
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
 _BMP180_REPORT = rf'\A\{{"temp": {_PLAIN_NUMBER}, "pressure": {_PLAIN_NUMBER}\}}\n?\z'
 
 
@@ -50,29 +51,41 @@ def thermometer(payload: Column, pattern: str, per_degree: int = 1) -> Column:
     return _if_matched(payload, pattern, lambda steps: measurement(steps / per_degree))
 
 
-def _pair(payload: Column, pattern: str, first: str, second: str) -> Column:
-    other = F.regexp_extract(payload, pattern, 2).cast("double")
-    return _if_matched(payload, pattern, lambda value: measurement(**{first: value, second: other}))
+def _frame(payload: Column, pattern: str) -> Column:
+    thousandths = F.substring_index(payload, "=", -1).try_cast("double")
+    return F.when(payload.rlike(pattern), measurement(thousandths / 1000))
+
+
+def _number_before(payload: Column, mark: str) -> Column:
+    """The number that stands between a blank and the first ``mark``."""
+    return F.substring_index(F.substring_index(payload, mark, 1), " ", -1).try_cast("double")
+
+
+def _line(payload: Column, pattern: str) -> Column:
+    plain = measurement(_number_before(payload, " *"), _number_before(payload, " %"))
+    temperature = F.regexp_extract(payload, pattern, 2).cast("double")
+    searched = _if_matched(payload, pattern, lambda humidity: measurement(temperature, humidity))
+    return F.when(payload.rlike(_AM2302_PLAIN_LINE), plain).otherwise(searched)
 
 
 def ds1820(payload: Column) -> Column:
     """The standard DS1820 rule, under which a reading below zero is a failed read."""
-    return thermometer(payload, _DS1820_FRAME, per_degree=1000)
+    return _frame(payload, _DS1820_FRAME)
 
 
 def ds1820_signed(payload: Column) -> Column:
     """The DS1820 rule that also reads frost."""
-    return thermometer(payload, _DS1820_SIGNED_FRAME, per_degree=1000)
+    return _frame(payload, _DS1820_SIGNED_FRAME)
 
 
 def am2302(payload: Column) -> Column:
     """The standard AM2302 rule. It sees only ``dd.dd``: -12.30 reads as 12.3, 100.00 as 0."""
-    return _pair(payload, _AM2302_LINE, "humidity", "temperature")
+    return _line(payload, _AM2302_LINE)
 
 
 def am2302_signed(payload: Column) -> Column:
     """The AM2302 rule that reads each number whole, with its sign."""
-    return _pair(payload, _AM2302_SIGNED_LINE, "humidity", "temperature")
+    return _line(payload, _AM2302_SIGNED_LINE)
 
 
 def bmp180(payload: Column) -> Column:
@@ -85,8 +98,7 @@ def bmp180(payload: Column) -> Column:
         )
         return F.when(text.rlike(r"\A[-\d]"), bind(value, strict_json.number))
 
-    values = measurement(temperature=number("temp"), pressure=number("pressure"))
-    return F.coalesce(
-        _pair(payload, _BMP180_REPORT, "temperature", "pressure"),
-        F.when(strict_json.holds_value(payload), values),
-    )
+    plain = measurement(_number_before(payload, ","), pressure=_number_before(payload, "}"))
+    parsed = measurement(number("temp"), pressure=number("pressure"))
+    is_plain = payload.rlike(_BMP180_REPORT)
+    return F.when(is_plain, plain).when(strict_json.holds_value(payload), parsed)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aneroid.functions import payloads
 from aneroid.functions.checksum import crc8
-from aneroid.functions.evaluation import built_once, once
+from aneroid.functions.evaluation import built_once, once, with_once
 from aneroid.functions.limits import DEFAULT_LIMITS, Limits
 from aneroid.operators.checks import check_pressure, sanity_flag
 from aneroid.schemas import ATTEMPT_KEY, QUANTITIES
@@ -30,7 +30,7 @@ def _read_by(*rules: Callable[[Column], Column]) -> Column:
         F.when(F.col("sensor_ord") == ordinal, rule(F.col("payload")))
         for ordinal, rule in enumerate(rules, start=1)
     ]
-    return once(F.coalesce(*decoded))
+    return F.coalesce(*decoded)
 
 
 def decode(
@@ -44,7 +44,7 @@ def decode(
     needs no shuffle and works on streams, so later steps move numbers rather than text.
     """
     values = {quantity: F.col(f"_read.{quantity}") for quantity in QUANTITIES}
-    rows = attempts.withColumn("_read", _read_by(*[sensor.decode for sensor in sensors]))
+    rows = with_once(attempts, "_read", _read_by(*[sensor.decode for sensor in sensors]))
     rows = rows.withColumns({"parsed": F.expr("_read IS NOT NULL"), **values})
     return sanity_flag(rows.drop("payload", "_read"), limits)
 
@@ -62,7 +62,7 @@ def _reads_of(attempts: DataFrame, sensor: Sensor, **other_rules: Column) -> Dat
     """One standard sensor's attempts, with its measurement as ``standard``."""
     reads = attempts.where(F.col("sensor_ord") == STANDARD_SENSORS.index(sensor) + 1)
     for name, rule in {"standard": sensor.decode(F.col("payload")), **other_rules}.items():
-        reads = reads.withColumn(name, once(rule))
+        reads = with_once(reads, name, rule)
     return reads.withColumn("parsed", F.col("standard").isNotNull())
 
 

@@ -43,6 +43,8 @@ CASES = {
         LINE.format("45.60", "21.30"): (21.3, 45.6, None),
         LINE.format("45.60", "-12.30"): (12.3, 45.6, None),
         LINE.format("100.00", "21.30"): (21.3, 0, None),
+        LINE.format("05.60", "21.30") + "\n": (21.3, 5.6, None),
+        LINE.format("45.60", "21.30") + " = 70.34 *F": (70.34, 45.6, None),
         "45.60\r21.30 (70.34)": (70.34, 45.6, None),
         "11.11\n22.22 33.33\n44.44 55.55": (33.33, 22.22, None),
         LINE.format("45.60", "5.30"): None,
@@ -59,6 +61,7 @@ CASES = {
         '{"temp": 21.4, "pressure": 1013.25}\n': (21.4, None, 1013.25),
         ' {"pressure": 9.8e2,\n"chip": {"temp": 41}, "temp": -3}': (-3, None, 980),
         '{"temp": 1, "temp": 2, "pressure": 3, "pressure": "3"}': (2, None, None),
+        '{"temp": -0.5, "pressure": 980}': (-0.5, None, 980),
         '{"TEMP": 1, "pressure": true}': (None, None, None),
         '[{"temp": 4}]': (None, None, None),
         "{}": (None, None, None),
