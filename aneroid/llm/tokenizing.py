@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
@@ -36,7 +37,6 @@ _DROP_BLANKS = {
     "behavior": "Removed",
     "invert": True,
 }
-_ASCII_PIECES = re.compile(_WORD_PIECES.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -44,6 +44,19 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
+# Plain words consist of Latin-1 letters and printable ASCII other than "<", which starts the
+# special tokens. Normalising such a word only lower-cases it, letter by letter.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = re.compile(f"[!-;=-~{_LETTERS}]+")
+_PLAIN_PIECES = re.compile(_WORD_PIECES.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", "0-9"))
+
+# A byte-level vocabulary spells the unprintable bytes with the characters from U+0100 on.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [
+    0x100 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte
+    for byte in range(0x100)
+]
+
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []
@@ -60,8 +73,8 @@ def _encodes_word_by_word(definition: dict) -> bool:
     )
 
 
-def _only_splits_ascii(definition: dict) -> bool:
-    """Whether printable ASCII is only lower-cased and split before it reaches the model."""
+def _only_splits_plain_words(definition: dict) -> bool:
+    """Whether a plain word is only lower-cased and split before its bytes reach the model."""
     return (
         _steps(definition["pre_tokenizer"], "pretokenizers") == [_DROP_BLANKS, _BYTES]
         and {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
@@ -69,6 +82,26 @@ def _only_splits_ascii(definition: dict) -> bool:
     )
 
 
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's list of ids, from a function that gives those of the distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    distinct = split.values.dictionary_encode()
+    ids = ids_of(distinct.dictionary).take(distinct.indices)
+    return pa.LargeListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def _base_forms(words: pa.Array) -> pa.Array:
+    """Turn "Word," into "word ,", which has the same ids, so that far fewer words are new."""
+    spaced = pc.utf8_lower(words)
+    for mark in ".,":
+        spaced = pc.replace_substring(spaced, mark, f" {mark}")
+    return pc.if_else(pc.match_substring_regex(words, f"^[{_LETTERS}]+[.,]?$"), spaced, words)
+
+
+def _spelled(piece: str) -> str:
+    return piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
+
+
 class _Encoder:
     """A loaded tokenizer. Where that gives the same ids, it encodes each distinct word once."""
 
@@ -77,7 +110,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         steps = json.loads(definition)
-        self._by_word, self._plain_ascii = _encodes_word_by_word(steps), _only_splits_ascii(steps)
+        self._by_word, self._plain = _encodes_word_by_word(steps), _only_splits_plain_words(steps)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -86,18 +119,18 @@ class _Encoder:
             encode = self._tokenizer.encode
             ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return Ragged(np.fromiter(chain(*ids), np.uint32), boundaries(list(map(len, ids))))
-        split = pc.ascii_split_whitespace(texts)
-        distinct = split.values.dictionary_encode()
-        places = self._remember(distinct.dictionary)
-        ids = self._ids.take(places).take(distinct.indices)
-        return Ragged(ids.values.to_numpy(), ids.offsets.take(split.offsets).to_numpy())
+        ids = _word_by_word(texts, self._through_base_forms if self._plain else self._recall)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _through_base_forms(self, words: pa.Array) -> pa.Array:
+        return _word_by_word(_base_forms(words), self._recall)
 
     def _forget(self) -> None:
         self._words = pa.chunked_array([], pa.large_string())
         self._ids = pa.array([], _ID_LISTS)
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The place of each of some distinct words in the memory, which takes in the new ones."""
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, from a memory that takes in the new ones."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         sought = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -112,14 +145,16 @@ class _Encoder:
         self._words = pa.chunked_array([*self._words.chunks, new])
         pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, *ids])
-        return places
+        return self._ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """Plain words go straight to the library's model, which spares tracking their offsets."""
         merge, ids, others = self._tokenizer.model.tokenize, [], []
         for word in words:
-            if self._plain_ascii and word.isascii() and word.isprintable() and "<" not in word:
-                pieces = _ASCII_PIECES.findall(word.lower())
+            if self._plain and _PLAIN_WORD.fullmatch(word):
+                pieces = [word.lower()] if word.isalpha() else _PLAIN_PIECES.findall(word.lower())
+                if not word.isascii():
+                    pieces = [_spelled(piece) for piece in pieces]
                 ids.append([token.id for piece in pieces for token in merge(piece)])
             else:
                 others.append(len(ids))

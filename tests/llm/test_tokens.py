@@ -35,6 +35,14 @@ def word_bpe(spark):
     return load_both(spark, DEFAULT_VOCABULARY)
 
 
+def test_shortcuts_for_plain_words_change_no_id(word_bpe):
+    vocabulary, encode = word_bpe
+    shapes = ("{}", "A{}.", "{}é,", "x{}.,", "É'S{}1", "J{}\u030c.", "<|ENDOFTEXT|>{}.")
+    texts = [shape.format(chr(code)) for code in range(0x400) for shape in shapes]
+    encoded = vocabulary.encode(pa.array(texts))
+    assert [encoded[row].tolist() for row in range(len(texts))] == list(map(encode, texts))
+
+
 @settings(deadline=None)
 @given(texts=st.lists(st.text() | st.text(string.printable) | st.text("aΣ'sé́ \n\x0b\x1c .1")))
 def test_encoding_word_by_word_changes_no_id(word_bpe, texts):
