@@ -1,6 +1,6 @@
 """Running totals over groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,3 +37,34 @@ def with_total_before(
         .where("_real")
         .drop("_bucket", "_value", "_real")
     )
+
+
+def with_running(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    values: dict[str, Column],
+    by: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """Add each of the ``values``, aggregated over a row and the earlier ones of its group.
+
+    Groups are ordered and spread as in :func:`with_total_before`. The ``aggregate`` must be one
+    that can be applied to its own results, such as a sum.
+    """
+    rows = rows.withColumns({**values, "_bucket": bucket, "_real": F.lit(True)})
+    buckets = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*by, "_bucket").orderBy("_real", *order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leading = (
+        rows.groupBy(*by, "_bucket")
+        .agg(*[aggregate(name).alias(name) for name in values], F.lit(False).alias("_real"))
+        .withColumns({name: aggregate(name).over(buckets) for name in values})
+        .dropna("all", subset=list(values))
+    )
+    return (
+        rows.unionByName(leading, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(so_far) for name in values})
+        .where("_real")
+        .drop("_bucket", "_real")
+    )
