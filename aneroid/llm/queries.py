@@ -6,12 +6,14 @@ A statement gives the columns that SQL can state, for DuckDB, and the tests comp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.llm import chat, language, mixing, token_store
+from aneroid.llm import chat, language, lexical_search, mixing, token_store
 from aneroid.llm.decontamination import find_overlaps
+from aneroid.llm.embedding_dedup import link_embeddings
 from aneroid.llm.jaccard_join import jaccard_join
 from aneroid.llm.kneser_ney import train_language_model
 from aneroid.llm.licence_texts import STANDARD_TEMPLATES
 from aneroid.llm.licences import scan_licences
+from aneroid.llm.prefix_trie import PrefixTrie
 from aneroid.llm.shingles import Similarity
 from aneroid.llm.tokenizing import Vocabulary
 from aneroid.llm.vector_search import PivotIndex, quantise
@@ -191,3 +193,44 @@ SELECT doc_id, n_words, len(found) AS n_base, found[1].start AS first_word,
         AS base_labels
 FROM places
 """
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node of a trie, named by its lowest member and depth, with a digest of its end list."""
+    return trie.with_end_digests().drop("node", "parent")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9, and whether it is the one that is kept."""
+    linked = link_embeddings(load(spark, data_dir, "embeddings"))
+    return linked.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its words best."""
+    items = load(spark, data_dir, "benchmark")
+    return lexical_search.search(load(spark, data_dir, "documents"), items, k=50)
+
+
+_TERMS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+RANKED_DOCUMENTS_SQL = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_TERMS_SQL}) AS term FROM documents) GROUP BY ALL),
+norms AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM postings GROUP BY doc_id),
+weights AS (
+    SELECT term,
+        floor(1000 * ln((2 * (SELECT count(*) FROM norms) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS_SQL}) AS term FROM benchmark)
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL HAVING score > 0)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 50
+"""

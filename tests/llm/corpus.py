@@ -58,7 +58,7 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def assert_agrees_with_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's rows, in the columns that the statement gives."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "conversations"):
+        for name in ("documents", "embeddings", "conversations", "benchmark"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql)
         assert_same_rows(rows_of(result, *expected.columns), expected.fetchall())
