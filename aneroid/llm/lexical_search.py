@@ -198,8 +198,8 @@ class LexicalIndex:
         tasks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         def winners(segments: str, queries: DataFrame) -> DataFrame:
-            query = F.struct("item_id", "terms", "floor")
-            asked = materialize(queries.groupBy("block").agg(F.collect_list(query).alias("queries")))
+            together = F.collect_list(F.struct("item_id", "terms", "floor")).alias("queries")
+            asked = materialize(queries.groupBy("block").agg(together))
             dealt = headers.where(segments).withColumn("block", blocks)
             cells = (
                 lookup(dealt, asked, ["block"], ["segment"], "inner", _BROADCAST_BLOCKS)

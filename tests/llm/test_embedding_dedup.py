@@ -50,7 +50,7 @@ def test_the_fast_transform_equals_the_hadamard_matrix():
 def test_pairs_at_the_threshold_meet_as_often_as_promised(used, width):
     rng, hashing = np.random.default_rng(used), Hashing()
     first = directions(rng.normal(size=(600, used)))
-    sides = [np.pad(side, [(0, 0), (0, width - used)]) for side in (first, at_cosine(rng, first, 0.9))]
+    sides = np.pad([first, at_cosine(rng, first, 0.9)], [(0, 0), (0, 0), (0, width - used)])
     ours, theirs = (hashing.keys(side, hashing.tables(width)) for side in sides)
     assert np.mean([bool({*a} & {*b}) for a, b in zip(ours, theirs, strict=True)]) > 0.94
     assert all(len({*keys}) == len(keys) for keys in ours)
@@ -90,7 +90,12 @@ def test_families_of_every_shape_are_counted_exactly_across_tiles(spark):
 
 def test_a_tight_family_is_linked_without_trying_its_pairs(spark, monkeypatch):
     deal, dealt = embedding_dedup._cells, []
-    monkeypatch.setattr(embedding_dedup, "_cells", lambda *given: dealt.append(deal(*given)) or dealt[0])
+
+    def deal_and_record(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[0]
+
+    monkeypatch.setattr(embedding_dedup, "_cells", deal_and_record)
     n_links, components = links_of(spark, family(np.random.default_rng(4), 10_000, 0.985))
     assert set(n_links) == {9_999} and set(components) == {0}
     assert dealt[0].count() == 0

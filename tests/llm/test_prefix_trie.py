@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def brute_force(rows, turnless=()):
             *(ids[0], len(node), members[node[:-1]][0] if node else None, len(ids)),
             parents.count(node),
             sum(other not in parents for other in subtree),
-            sum((len(members[other]) - 1) * len(words_of(other[-1][1])) for other in subtree if other),
+            sum((len(members[one]) - 1) * len(words_of(one[-1][1])) for one in subtree if one),
             hashlib.sha256(ends.encode()).hexdigest(),
         )
 
@@ -57,7 +58,7 @@ def odd_rows():
         rows += [(conv_id, turn, "tool", long_text if turn == 9 else "x y") for turn in range(40)]
         rows += [(conv_id, 50, "user", long_text + str(conv_id))]
     for conv_id in (400, 401, None):
-        tied = [(conv_id, turn, role, text) for turn in (None, 3) for role in "ba" for text in ODD_TEXTS]
+        tied = list(product([conv_id], (None, 3), "ba", ODD_TEXTS))
         rows += rng.sample(tied, len(tied))
     rows += [(500, 0, "ab", "c"), (501, 0, "a", "bc"), (502, 0, "", ""), (503, 7, None, None)]
     swapped = [(600, 0, "u", "p"), (600, 1, "u", "q"), (601, 0, "u", "q"), (601, 1, "u", "p")]
