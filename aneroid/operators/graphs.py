@@ -1,13 +1,14 @@
 """Iterative computations on graphs given as tables of links.
 
 Every iteration ends in a scratch table, so plans stay short and a lost executor costs one step.
+That table takes the place of the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.operators.skew import splittable
-from aneroid.sources.scratch import materialize
+from aneroid.sources.scratch import Iteration, materialize
 
 # Balancing stops once no node is further than this from the mean that its links suggest.
 BALANCE_TOLERANCE = 1e-7
@@ -43,11 +44,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014): the edges never grow in number, and long chains shrink
     geometrically. Nodes may be of any ordered type. Returns ``node`` and ``component``.
     """
-    edges = materialize(
+    steps = Iteration()
+    edges = steps.advance(
         links.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
     )
     while True:
-        edges = materialize(_skip_parents(_unite_parents(edges)).distinct())
+        edges = steps.advance(_skip_parents(_unite_parents(edges)).distinct())
         labels = _memberships(edges).groupBy("node")
         if labels.agg(F.expr("min(component) < max(component) AS torn")).where("torn").isEmpty():
             return labels.agg(F.min("component").alias("component"))
@@ -69,8 +71,9 @@ def _conjugate_gradients(links: DataFrame) -> DataFrame:
         F.avg("difference").alias("direction"),
         F.lit(0.0).alias("level"),
     )
+    steps = Iteration()
     while True:
-        state = materialize(_with_response(state, links))
+        state = steps.advance(_with_response(state, links))
         worst, energy, curvature, mixed, squared = state.selectExpr(
             "coalesce(max(abs(residual / degree)), 0)",
             "sum(residual * residual / degree)",

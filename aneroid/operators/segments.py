@@ -46,10 +46,13 @@ class Segments:
 
     ``order`` names non-null integer or timestamp columns that are unique within a series. The
     cuts are estimated from ``rows``, but any cuts give exact results. The methods may therefore
-    be applied to other tables with these columns, and ``rows`` may be a cheap stand-in.
+    be applied to other tables with these columns, and ``rows`` may be a cheap stand-in. Giving
+    their ``count``, or about that, saves a pass over them.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int | None = None
+    ):
         self.by = self._cut_by = list(by)
         self.order = list(order)
         kinds = dict(rows.dtypes)
@@ -57,7 +60,7 @@ class Segments:
             f"unix_micros(`{name}`)" if kinds[name] == "timestamp" else f"bigint(`{name}`)"
             for name in order
         ]
-        self._cuts = heavy_keys(rows, by, self._position)
+        self._cuts = heavy_keys(rows, by, self._position, count)
 
     @property
     def label_sql(self) -> list[str]:

@@ -32,17 +32,19 @@ def key_among_sql(keys: Sequence[str], hashes: Iterable[int]) -> str:
 
 
 def heavy_keys(
-    rows: DataFrame, keys: Sequence[str], position: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], position: Sequence[str] = (), count: int | None = None
 ) -> dict[int, list[tuple[int, ...]]]:
     """Map the hash of each heavy key to the positions that cut its rows into even shares.
 
     A key is heavy if it has more rows than an average shuffle partition, and a share is about a
     quarter of that. ``position`` are integer SQL expressions that order a key's rows. The
     estimate comes from a sample of at most about half a million rows, whatever the size of the
-    input. It only steers how work is spread, never a result.
+    input. It only steers how work is spread, never a result. The rows are counted first, unless
+    their ``count``, or about that, is given.
     """
     settings = rows.sparkSession.conf
-    partitions, total = int(settings.get("spark.sql.shuffle.partitions")), rows.count()
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    total = rows.count() if count is None else count
     shares = min(
         partitions * _SHARES_PER_PARTITION,
         total // int(settings.get(MIN_SHARE_SETTING, "5000")),

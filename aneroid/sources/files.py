@@ -11,6 +11,7 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     @property
     def uri(self) -> str:
@@ -24,6 +25,13 @@ class Folder:
         self._system.mkdirs(self._root)
         if temporary:
             self._system.deleteOnExit(self._root)
+            self._is_own = True
+
+    def discard(self) -> None:
+        """Remove a temporary folder early. Only the object that made it may."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} is no temporary folder of this object's making")
+        self._system.delete(self._root, True)
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted."""

@@ -4,8 +4,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aneroid.sources.files import Folder
+from aneroid.sources.tally import Tally
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,16 +23,44 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder inside the session's checkpoint folder, kept until the application ends."""
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
     folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
     folder.create(temporary=True)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder inside the session's checkpoint folder, kept until the application ends."""
+    return _new_folder(spark, purpose).path
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_folder(rows.sparkSession, "step"))
+
+
+def materialize_counted(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also counting on the way the rows that meet a condition."""
+    count = Tally(F.count_if(F.expr(counted)))
+    stored = materialize(count.watch(rows))
+    return stored, count.value(lambda: stored)
+
+
+class Iteration:
+    """Scratch tables for a loop in which each step needs only the one before it."""
+
+    def __init__(self):
+        self._folder: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next step, and then remove the table that the last call made."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
+        stored = _stored(rows, self._folder)
+        if previous:
+            previous.discard()
+        return stored

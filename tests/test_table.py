@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from aneroid.sources.files import Folder
 from aneroid.sources.keys import KeySet
 from aneroid.sources.overlap import side_by_side
-from aneroid.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from aneroid.sources.scratch import CHECKPOINT_SETTING, Iteration, materialize, scratch_folder
 from aneroid.sources.table import MergeTable, Table
 from tests.support import at, sorted_rows
 
@@ -103,6 +104,17 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in name for name in files)
 
 
+def test_a_loop_keeps_only_its_last_table_and_no_other_folder_can_be_discarded(spark, tmp_path):
+    scratch, steps, rows = Path(spark.conf.get(CHECKPOINT_SETTING)), Iteration(), spark.range(3)
+    before = set(scratch.iterdir())
+    for _ in range(3):
+        rows = steps.advance(rows.selectExpr("id + 1 AS id"))
+    assert sorted_rows(rows) == [(3,), (4,), (5,)]
+    assert len(set(scratch.iterdir()) - before) == 1
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).discard()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
