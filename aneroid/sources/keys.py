@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from aneroid.operators.skew import BROADCAST_ROWS
 
+# Cycles are sought in up to so many stretches of 2**7 numbers, about a day each, or else in one.
+_STRETCHES, _STRETCH_BITS = 16, 7
+
+
+def _within(name: str, lowest: int | None, highest: int | None) -> str:
+    return "false" if lowest is None else f"`{name}` >= {lowest} AND `{name}` <= {highest}"
+
 
 class KeySet:
     """The values that the columns ``key`` have in ``rows``, which should be cheap to read again."""
@@ -19,26 +26,38 @@ class KeySet:
         self._numbers = [name for name in key if kinds[name] in ("int", "bigint")]
         self._is_narrow = set(kinds.values()) <= {"int", "bigint", "timestamp"}
 
+    @property
+    def size(self) -> int:
+        """The number of keys."""
+        return sum(box["_size"] for box in self._boxes)
+
     def among(self, stored: DataFrame) -> DataFrame:
         """The stored rows with one of the keys.
 
-        The keys' ranges reach the scan, which skips the row groups outside them. No look-back is
-        assumed, so a key is found however old it is.
+        The keys' ranges reach the scan, which skips the row groups outside them, also those between
+        an old cycle and the new ones. No look-back is assumed, so a key is found however old it is.
         """
-        for name in self._numbers:
-            stored = stored.where(F.col(name).between(*self._extent[name]))
-        return stored.join(self._joinable, self._key, "semi")
+        boxes = [
+            " AND ".join(["true", *[_within(name, *box[name]) for name in self._numbers]])
+            for box in self._boxes
+        ]
+        return stored.where(" OR ".join(boxes) or "false").join(self._joinable, self._key, "semi")
 
     def removed_from(self, stored: DataFrame) -> DataFrame:
         """The stored rows with none of the keys."""
         return stored.join(self._joinable, self._key, "anti")
 
     @cached_property
-    def _extent(self) -> Row:
+    def _boxes(self) -> list[Row]:
         ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in self._numbers]
-        return self._values.agg(F.count("*").alias("_size"), *ranges).first()
+        extent = [F.count("*").alias("_size"), *ranges]
+        if "cycle_id" in self._numbers:
+            stretches = self._values.groupBy(F.shiftright("cycle_id", _STRETCH_BITS)).agg(*extent)
+            if len(boxes := stretches.take(_STRETCHES + 1)) <= _STRETCHES:
+                return boxes
+        return self._values.agg(*extent).collect()
 
     @property
     def _joinable(self) -> DataFrame:
-        is_small = self._is_narrow and self._extent["_size"] <= BROADCAST_ROWS
+        is_small = self._is_narrow and self.size <= BROADCAST_ROWS
         return F.broadcast(self._values) if is_small else self._values.hint("rebalance")
