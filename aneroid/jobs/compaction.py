@@ -18,7 +18,7 @@ def compact_readings(warehouse: Warehouse, dates: Collection[date] | None = None
     Of rows equal in station, time and measurements, the one with the lowest id stays. The other
     ids are recorded before the rewrite takes effect, so none goes unrecorded if the job stops.
     """
-    stored = warehouse.readings.read(dates)
+    stored = warehouse.readings.read_filed(dates)
     origin = [F.min_by(name, "id").alias(name) for name in stored.columns if name not in _CONTENT]
     with warehouse.readings.replacing(stored.groupBy(*_CONTENT).agg(*origin), dates) as kept:
         warehouse.dropped_readings.append_new(materialize(stored.join(kept, "id", "anti")), ["id"])

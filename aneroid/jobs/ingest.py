@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aneroid.operators.decode import decode
 from aneroid.operators.incidents import list_incidents, quality_log
 from aneroid.operators.ingest import clean_cycles, to_readings
-from aneroid.operators.segments import Segments
-from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
+from aneroid.schemas import CYCLE_KEY, ID_ORDER, MEASUREMENTS
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
 from aneroid.sources.catalog import refresh_views
 from aneroid.sources.keys import KeySet
-from aneroid.sources.scratch import materialize
+from aneroid.sources.scratch import materialize_counted
 from aneroid.sources.warehouse import Warehouse
 
 # What storing a cleaned cycle takes, and what listing its incidents takes on top.
@@ -35,16 +33,6 @@ def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
     refresh_views(warehouse.readings)
 
 
-def with_new_ids(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Number readings, one per cycle, in time order above every id issued so far.
-
-    The numbers follow from the data alone, so a task that is retried gives the same ones.
-    """
-    highest = warehouse.readings.highest_number()
-    ranked = Segments(readings, [], ["created_at", *CYCLE_KEY]).rank(readings)
-    return ranked.select((F.col("n") + highest).alias("id"), *readings.columns)
-
-
 def ingest_attempts(
     warehouse: Warehouse,
     attempts: DataFrame,
@@ -60,14 +48,17 @@ def ingest_attempts(
     """
     with_incidents = with_incidents or warehouse.incidents.exists()
     columns = OUTCOME_COLUMNS + TRACE_COLUMNS if with_incidents else OUTCOME_COLUMNS
-    cleaned = materialize(clean_cycles(attempts, sensors, policy).select(*columns))
+    cleaned = clean_cycles(attempts, sensors, policy).select(*columns)
+    cleaned, count = materialize_counted(cleaned, "outcome = 'stored'")
     if warehouse.readings.exists():
-        cleaned = materialize(warehouse.unknown(cleaned, CYCLE_KEY))
+        unknown = warehouse.unknown(cleaned, CYCLE_KEY)
+        cleaned, count = materialize_counted(unknown, "outcome = 'stored'")
     cycles = KeySet(cleaned, CYCLE_KEY)
     if with_incidents:
         warehouse.incidents.upsert(list_incidents(cleaned, policy), cycles)
     warehouse.unstored_cycles.upsert(cleaned.where("outcome != 'stored'"), cycles)
-    warehouse.readings.append(with_new_ids(warehouse, to_readings(cleaned)), rebalance=False)
+    numbered = warehouse.readings.with_new_ids(to_readings(cleaned), ID_ORDER, count)
+    warehouse.readings.append(numbered, rebalance=False)
 
 
 def log_incidents(

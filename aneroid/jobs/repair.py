@@ -1,15 +1,16 @@
 """Repairing stored readings after device reads have come in late."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.jobs.ingest import OUTCOME_COLUMNS, TRACE_COLUMNS, with_new_ids
+from aneroid.jobs.ingest import OUTCOME_COLUMNS, TRACE_COLUMNS
 from aneroid.jobs.summaries import refresh_daily_summary
 from aneroid.operators.incidents import list_incidents
 from aneroid.operators.ingest import clean_cycles, to_readings
-from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
+from aneroid.schemas import CYCLE_KEY, ID_ORDER, MEASUREMENTS
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
 from aneroid.sources.keys import KeySet
 from aneroid.sources.scratch import materialize
@@ -22,11 +23,13 @@ def revise_readings(
     stored: DataFrame,
     wanted: DataFrame,
     keep: Callable[[DataFrame], DataFrame] = materialize,
+    dates: Collection[date] | None = None,
 ) -> None:
     """Put the ``wanted`` readings, one per cycle, in the place of some ``stored`` ones.
 
     A cycle that is in both keeps its id, and is not written if nothing about it changes. One that
     compaction dropped as a copy stays dropped. ``keep`` pins a result that is used repeatedly.
+    If the ``dates`` of the stored readings are given, no other date is opened.
     """
     readings = warehouse.readings
     content = F.struct(*[name for name in readings.schema.names if name != "id"])
@@ -40,8 +43,8 @@ def revise_readings(
     written = changes.where("new IS NOT NULL").select("id", "new.*")
     dropped = warehouse.dropped_readings.matching(changed)
     added = written.where("id IS NULL").drop("id").join(dropped, CYCLE_KEY, "anti")
-    numbered = written.where("id IS NOT NULL").unionByName(with_new_ids(warehouse, added))
-    readings.upsert(numbered, changed)
+    numbered = readings.with_new_ids(added, ID_ORDER, changed.size)
+    readings.upsert(written.where("id IS NOT NULL").unionByName(numbered), changed, dates)
 
 
 def rebuild_late_dates(
@@ -54,9 +57,12 @@ def rebuild_late_dates(
     """Clean the cycles of the ``late`` attempts again from all ``attempts``, late ones included.
 
     A reading that survives keeps its id. The incident log and the daily summary are repaired too
-    if the warehouse has them.
+    if the warehouse has them. A cycle that was stored from an upload is left alone: what the
+    station posted is its record, whatever reads turn up.
     """
-    touched = KeySet(materialize(late.select(*CYCLE_KEY).distinct()), CYCLE_KEY)
+    cycles = materialize(late.select(*CYCLE_KEY).distinct())
+    uploaded = warehouse.readings.matching(KeySet(cycles, CYCLE_KEY)).where("upload_id IS NOT NULL")
+    touched = KeySet(materialize(cycles.join(uploaded, CYCLE_KEY, "anti")), CYCLE_KEY)
     their_attempts = touched.among(attempts)
     cleaned = clean_cycles(their_attempts, sensors, policy)
     cleaned = materialize(cleaned.select(*OUTCOME_COLUMNS, *TRACE_COLUMNS))

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions import clock
-from aneroid.jobs.ingest import with_new_ids
 from aneroid.operators.uploads import (
     conform_readings,
     first_accepted,
     resend_backlog,
     stored_stamps,
 )
-from aneroid.schemas import CYCLE_KEY
-from aneroid.sources.scratch import materialize
+from aneroid.schemas import CYCLE_KEY, ID_ORDER
+from aneroid.sources.scratch import materialize, materialize_counted
 from aneroid.sources.table import dates_of
 from aneroid.sources.warehouse import Warehouse
 
@@ -51,8 +50,9 @@ def append_uploads(
     warehouse.refused_uploads.append_new(refused, ["upload_id"])
 
     accepted = materialize(warehouse.unknown(first_accepted(conformed), CYCLE_KEY))
-    fresh = materialize(stamped(without_replays(warehouse, accepted), load_time))
-    warehouse.readings.append(with_new_ids(warehouse, fresh), rebalance=False)
+    fresh, count = materialize_counted(stamped(without_replays(warehouse, accepted), load_time))
+    numbered = warehouse.readings.with_new_ids(fresh, ID_ORDER, count)
+    warehouse.readings.append(numbered, rebalance=False)
 
 
 def refresh_resend_list(

@@ -6,6 +6,9 @@ CYCLE_KEY = ["station_id", "cycle_id"]
 SENSOR_KEY = [*CYCLE_KEY, "sensor_ord"]
 ATTEMPT_KEY = [*SENSOR_KEY, "attempt_no"]
 
+# The order in which the readings of one load get their ids.
+ID_ORDER = ["created_at", *CYCLE_KEY]
+
 # What one read of a device can yield, in degrees Celsius, percent and hectopascals.
 QUANTITIES = ["temperature", "humidity", "pressure"]
 
@@ -55,3 +58,14 @@ INPUT_TABLES = {
     "barometer_feed": BAROMETER_FEED,
     "stations": STATIONS,
 }
+
+# The columns without which a row of an input table makes no sense.
+REQUIRED_COLUMNS = {
+    "attempts": [*ATTEMPT_KEY, "observed_at", "received_at"],
+    "readings": ["id", "station_id", "created_at"],
+    "uploads": ["upload_id", *CYCLE_KEY],
+    "responses": [*CYCLE_KEY, "replied_at"],
+    "spool_lines": ["line_id", "file_id", "line_no"],
+    "barometer_feed": ["station_id", "sampled_at"],
+    "stations": ["station_id"],
+}

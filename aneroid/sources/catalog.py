@@ -1,4 +1,9 @@
-"""The readings as SQL users see them: ``weather``, two live views and a table function."""
+"""The readings as SQL users see them: the table ``weather``, two live views and a table function.
+
+``weather`` is a Parquet table of the catalog, whose partitions are the current parts of a
+warehouse's readings. The views and the function read it through two helper views, ``weather_rows``
+and ``weather_hours``, which every write of a job brings up to date.
+"""
 
 from collections.abc import Collection
 
@@ -9,7 +14,7 @@ from aneroid.functions.moments import METRIC_TERMS, statistics_sql, sums_sql
 from aneroid.operators.downsample import bucket_middle_sql, bucket_width_sql, is_interior_sql
 from aneroid.schemas import METRICS
 from aneroid.sources.files import Folder
-from aneroid.sources.table import Table
+from aneroid.sources.readings import INSERT_PREFIX, INSERTED_AT_SQL, PLACE_SQL, ReadingsTable
 
 VIEW_GRAINS = {"weather_daily": "day", "weather_hourly": "hour"}
 
@@ -19,73 +24,168 @@ _MERGED_SUMS = ", ".join(sums_sql({name: name for name in METRIC_TERMS}))
 # Readings stamped with the same whole minute are cut into blocks of at most 2**20 ids.
 _TIE_BITS = 20
 
+_OWNER_PROPERTY = "aneroid.readings"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_METRIC_COLUMNS = ", ".join(METRICS.values())
+
 
-def _rollup_sql(table: str, grain: str, zone: str) -> str:
-    period = clock.period_start_sql("created_at", grain, zone)
+def _summary_sql(source: str, grain: str, period: str) -> str:
     return f"""
         SELECT {grain}, {", ".join(statistics_sql())}
-        FROM (SELECT {period} AS {grain}, {_SUMS} FROM {table} GROUP BY ALL)
+        FROM (SELECT {period} AS {grain}, {_SUMS} FROM {source} GROUP BY ALL)
         ORDER BY {grain}
     """
 
 
-def _namespaces(readings: Table) -> Folder:
-    return Folder(readings.spark, f"{readings.path}/_namespaces")
+def _rollup_sql(source: str, grain: str, zone: str) -> str:
+    return _summary_sql(source, grain, clock.period_start_sql("created_at", grain, zone))
+
+
+def _pruning_rollup_sql(prefix: str, grain: str) -> str:
+    """A UTC rollup in which a filter on the period leaves the other dates unread.
+
+    A day follows from the partition column alone, so Spark does not even list other dates. An hour
+    does not. It is taken from a calendar, and the hours that pass the filter prune dynamically.
+    """
+    rows = f"{prefix}weather_rows"
+    if grain == "day":
+        return _summary_sql(rows, grain, f"timestamp_micros(unix_date(date) * {clock.DAY})")
+    hour = clock.floor_time_sql("created_at", clock.HOUR)
+    with_hours = f"""(
+        SELECT /*+ BROADCAST(calendar) */ calendar.hour, {_METRIC_COLUMNS}
+        FROM {rows} stored JOIN {prefix}weather_hours calendar
+            ON stored.date = calendar.date AND {hour} = calendar.hour
+        WHERE is_filed
+        UNION ALL SELECT {hour}, {_METRIC_COLUMNS} FROM {rows} WHERE NOT is_filed
+    )"""
+    return _summary_sql(with_hours, grain, "hour")
+
+
+def _rows_sql(prefix: str, hidden: Collection[str] = ()) -> str:
+    """The readings outside the ``hidden`` partitions, with stand-ins for what inserts lack."""
+    partition = f"concat('write=', write, '/date=', coalesce(string(date), '{_NO_DATE}'))"
+    is_shown = f"{partition} NOT IN ({', '.join(map(repr, sorted(hidden)))})" if hidden else "true"
+    is_inserted = f"write LIKE '{INSERT_PREFIX}%'"
+    stamp = f"coalesce(created_at, {INSERTED_AT_SQL})"
+    return f"""
+        SELECT id, {_METRIC_COLUMNS}, created_at, date, true AS is_filed
+        FROM {prefix}weather WHERE {is_shown} AND NOT {is_inserted}
+        UNION ALL SELECT {PLACE_SQL}, {_METRIC_COLUMNS}, {stamp}, {clock.utc_date_sql(stamp)}, false
+        FROM {prefix}weather WHERE {is_shown} AND {is_inserted}
+    """
+
+
+def _hours_sql(partitions: Collection[str] = ()) -> str:
+    """The 24 hours of each date that has one of the partitions."""
+    dates = sorted({name.rpartition("=")[2] for name in partitions} - {_NO_DATE})
+    return f"""
+        SELECT date, timestamp_micros((unix_date(date) * 24L + number) * {clock.HOUR}) AS hour
+        FROM explode(CAST(array({", ".join(map(repr, dates))}) AS array<date>)) AS dates(date)
+        LATERAL VIEW explode(sequence(0, 23)) AS number
+    """
 
 
 def _partitions_sql(names: Collection[str], separator: str) -> str:
     specs = [name.replace("=", "='").replace("/", "', ") for name in sorted(names)]
-    return separator.join(f"PARTITION ({spec}')" for spec in specs)
-
-
-def _show_current_parts(readings: Table, namespace: str) -> None:
-    """Register the new parts, switch the view to them in one step, and forget the replaced ones."""
-    sql, parts = readings.spark.sql, f"`{namespace}`.weather_parts"
-    known = {name for (name,) in sql(f"SHOW PARTITIONS {parts}").collect()}
-    published = readings.parts().items()
-    current = {f"write={write}/date={day}" for day, writes in published for write in writes}
-    if current - known:
-        sql(f"ALTER TABLE {parts} ADD {_partitions_sql(current - known, ' ')}")
-    listed = ", ".join(map(repr, sorted(current) or [""]))
-    is_current = f"concat('write=', write, '/date=', date) IN ({listed})"
-    query = f"SELECT * EXCEPT (write) FROM {parts} WHERE {is_current}"
-    sql(f"ALTER VIEW `{namespace}`.weather AS {query}")
-    if known - current:
-        sql(f"ALTER TABLE {parts} DROP {_partitions_sql(known - current, ', ')}")
-
-
-def refresh_views(readings: Table) -> None:
+    listed = separator.join(f"PARTITION ({spec}')" for spec in specs)
+    return listed.replace(repr(_NO_DATE), "null")
+
+
+def _current_partitions(readings: ReadingsTable) -> set[str]:
+    parts, inserts = readings.contents()
+    return {f"write={write}/date={day}" for day, writes in parts.items() for write in writes} | {
+        f"write={insert}/{day}"
+        for insert in inserts
+        for day in Folder(readings.spark, f"{readings.data_path}/write={insert}").names("date=*")
+    }
+
+
+def _show_current_parts(readings: ReadingsTable, namespace: str) -> None:
+    """Register the new parts unseen, switch the views in one step, and forget the replaced ones."""
+    sql, prefix = readings.spark.sql, f"`{namespace}`."
+    known = {name for (name,) in sql(f"SHOW PARTITIONS {prefix}weather").collect()}
+    current = _current_partitions(readings)
+    new, replaced = current - known, known - current
+    if new:
+        sql(f"ALTER VIEW {prefix}weather_hours AS {_hours_sql(known | current)}")
+        sql(f"ALTER VIEW {prefix}weather_rows AS {_rows_sql(prefix, hidden=new)}")
+        sql(f"ALTER TABLE {prefix}weather ADD IF NOT EXISTS {_partitions_sql(new, ' ')}")
+    sql(f"ALTER VIEW {prefix}weather_rows AS {_rows_sql(prefix, hidden=replaced)}")
+    if replaced:
+        sql(f"ALTER TABLE {prefix}weather DROP {_partitions_sql(replaced, ', ')}")
+
+
+def _namespaces(readings: ReadingsTable) -> Folder:
+    return Folder(readings.spark, f"{readings.path}/_namespaces")
+
+
+def _owner(spark: SparkSession, namespace: str) -> str | None:
+    """Where the readings of a namespace lie. That is empty if its ``weather`` is something else."""
+    if not spark.catalog.tableExists(f"`{namespace}`.weather"):
+        return None
+    properties = spark.sql(f"SHOW TBLPROPERTIES `{namespace}`.weather").collect()
+    return dict(properties).get(_OWNER_PROPERTY, "")
+
+
+def refresh_views(readings: ReadingsTable) -> None:
     """Let every namespace that was set up over the table show its latest write."""
     for name in _namespaces(readings).names("*.txt"):
         namespace = name.removesuffix(".txt")
-        if readings.spark.catalog.tableExists(f"`{namespace}`.weather"):
+        if _owner(readings.spark, namespace) == Folder(readings.spark, readings.path).uri:
             _show_current_parts(readings, namespace)
 
 
-def create_views(readings: Table, namespace: str, zone: str = "UTC") -> None:
+def readings_behind(spark: SparkSession, namespace: str) -> ReadingsTable:
+    """The readings that :func:`create_views` has set up a namespace over."""
+    if not (path := _owner(spark, namespace)):
+        raise ValueError(f"the namespace {namespace} has not been set up over any readings")
+    return ReadingsTable(spark, path, refresh_views)
+
+
+def _create_table(readings: ReadingsTable, prefix: str, owner: str) -> None:
+    data = Folder(readings.spark, readings.data_path)
+    data.create()
+    stamp = "created_at TIMESTAMP"
+    columns = readings.schema.toDDL().replace(stamp, f"{stamp} DEFAULT now()")
+    # A new partition per statement is seen by sessions that have listed the others already. The
+    # commit algorithm is the one that moves no file into place before all tasks have succeeded.
+    readings.spark.sql(f"""
+        CREATE TABLE {prefix}weather (
+            {columns}, write STRING DEFAULT concat('{INSERT_PREFIX}', unix_micros(now())), date DATE
+        )
+        USING parquet OPTIONS ('mapreduce.fileoutputcommitter.algorithm.version' = '1')
+        PARTITIONED BY (write, date) LOCATION {data.uri!r}
+        TBLPROPERTIES ('{_OWNER_PROPERTY}' = {owner!r})
+    """)
+
+
+def create_views(readings: ReadingsTable, namespace: str, zone: str = "UTC") -> None:
     """Set up ``weather``, both views and ``weather_quantiles`` over a warehouse's readings.
 
     They last as long as the catalog, serve all its sessions, and show each write as soon as it is
-    published. Setting them up reads and changes no row. Rows are added by the jobs, not by SQL.
-    Spark finds a table function only in the current namespace, so callers ``USE`` this one.
+    done. Setting them up reads and changes no row. A namespace that has another ``weather`` is
+    refused. Spark finds a table function only in the current namespace, so callers ``USE`` it.
+
+    ``INSERT INTO weather`` takes a list of columns without ``id``, ``write`` and ``date``. Those
+    that it leaves out are null, but for ``created_at``, which is the time of the statement.
     """
     sql, prefix = readings.spark.sql, f"`{namespace}`."
-    data = Folder(readings.spark, readings.data_path)
-    data.create()
-    sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    sql(
-        f"CREATE TABLE IF NOT EXISTS {prefix}weather_parts "
-        f"({readings.schema.toDDL()}, write string, date date) USING parquet "
-        f"PARTITIONED BY (write, date) LOCATION {data.uri!r}"
-    )
-    sql(f"CREATE VIEW IF NOT EXISTS {prefix}weather AS FROM {prefix}weather_parts LIMIT 0")
+    own, found = Folder(readings.spark, readings.path).uri, _owner(readings.spark, namespace)
+    if found is None:
+        sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+        _create_table(readings, prefix, own)
+    elif found != own:
+        raise ValueError(f"{namespace}.weather holds {found or 'other data'}, and not {own}")
+    sql(f"CREATE VIEW IF NOT EXISTS {prefix}weather_rows AS {_rows_sql(prefix)}")
+    sql(f"CREATE VIEW IF NOT EXISTS {prefix}weather_hours AS {_hours_sql()}")
     if not _namespaces(readings).names(f"{namespace}.txt"):
         _namespaces(readings).publish_text(f"{namespace}.txt", "")
     _show_current_parts(readings, namespace)
+    rows, is_utc = f"{prefix}weather_rows", zone == "UTC"
     for view, grain in VIEW_GRAINS.items():
-        query = _rollup_sql(f"{prefix}weather", grain, zone)
+        query = _pruning_rollup_sql(prefix, grain) if is_utc else _rollup_sql(rows, grain, zone)
         sql(f"CREATE OR REPLACE VIEW {prefix}{view} AS {query}")
-    sql(f"CREATE OR REPLACE FUNCTION {prefix}{_downsample_sql(f'{prefix}weather', dated=True)}")
+    sql(f"CREATE OR REPLACE FUNCTION {prefix}{_downsample_sql(rows, dated=True)}")
 
 
 def _downsample_sql(source: str, dated: bool) -> str:

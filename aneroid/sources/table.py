@@ -49,42 +49,33 @@ def _united(first: Parts, second: Parts) -> Parts:
     return {day: first.get(day, []) + second.get(day, []) for day in sorted(first | second)}
 
 
+def _number(version: str | None) -> int:
+    return int(version.split(".")[0]) if version else 0
+
+
 class Table:
     """The table at ``path``, partitioned by the UTC date of its column ``dated_by``.
 
     An absent table reads as empty and is created by its first write. Columns of ``schema`` that
     written rows lack are stored as null. A write with a ``label`` happens at most once.
-    Of a column that it is ``numbered_by``, the table records the highest value ever written.
-    ``on_publish`` is called after every write.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        dated_by: str | None = None,
-        numbered_by: str | None = None,
-        on_publish: Callable[["Table"], None] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.data_path = f"{self.path}/_data"
         self.schema = StructType.fromDDL(schema)
         self.dated_by = dated_by
-        self._numbered_by = numbered_by
-        self._on_publish = on_publish
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def parts(self, dates: Collection[date] | None = None) -> Parts:
         """The writes that currently make up the given dates, or all."""
-        listed = self._state_at(self._version())["parts"]
-        parts = {date.fromisoformat(day): writes for day, writes in listed.items()}
+        parts = self._parts_at(self._version())
         return {day: parts[day] for day in parts if dates is None or day in dates}
 
-    def highest_number(self) -> int:
-        """The highest value ever written to the column ``numbered_by``, and at least 0."""
-        return self._state_at(self._version())["highest"]
+    def write_count(self) -> int:
+        """How many writes have taken effect."""
+        return _number(self._version())
 
     def exists(self) -> bool:
         """Whether the table has been written to, even if only with no rows."""
@@ -94,10 +85,6 @@ class Table:
         """The rows of the given dates, or of all. Later writes do not change the result."""
         return self._scan(self.parts(dates)).select(*self.schema.names)
 
-    def read_dated(self) -> DataFrame:
-        """All rows with their ``date``. A filter on that column leaves other dates unread."""
-        return self._scan(self.parts()).drop("write")
-
     def matching(self, keys: KeySet, dates: Collection[date] | None = None) -> DataFrame:
         """The rows with one of the ``keys``, on the given dates or on any."""
         return keys.among(self.read(dates)) if self.parts(dates) else self.read(dates)
@@ -142,13 +129,16 @@ class Table:
         stored = self.matching(KeySet(rows, key), self.dates_for(rows) if within_dates else None)
         self.append(rows.join(stored.select(*key), list(key), "anti"))
 
-    def upsert(self, rows: DataFrame, keys: KeySet) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, keys: KeySet, dates: Collection[date] | None = None
+    ) -> DataFrame:
         """Put ``rows`` in the place of those with one of the ``keys``, and return them as stored.
 
         Only the parts that hold such a key are rewritten. What remains of them is kept apart from
-        the new rows, which are the likeliest to be revised next.
+        the new rows, which are the likeliest to be revised next. If the keys are known to be stored
+        on certain ``dates`` only, no other is opened.
         """
-        version, parts = self._version(), self.parts()
+        version, parts = self._version(), self.parts(dates)
         written, (stale, remaining) = side_by_side(
             self.spark, lambda: self._write_files(rows), lambda: self._write_without(keys, parts)
         )
@@ -194,9 +184,11 @@ class Table:
         return self._versions.last_name("*.json")
 
     def _state_at(self, version: str | None) -> dict:
-        if version is None:
-            return {"parts": {}, "highest": 0}
-        return json.loads(self._versions.read_text(version))
+        return json.loads(self._versions.read_text(version)) if version else {"parts": {}}
+
+    def _parts_at(self, version: str | None) -> Parts:
+        listed = self._state_at(version)["parts"]
+        return {date.fromisoformat(day): writes for day, writes in listed.items()}
 
     def _write_without(self, keys: KeySet, parts: Parts) -> tuple[Parts, Parts]:
         """The parts that hold one of the keys, and an unpublished copy of their other rows."""
@@ -219,6 +211,9 @@ class Table:
         if not names:
             nothing = self.conform(self.spark.range(0).drop("id").limit(0))
             return nothing.selectExpr("*", "string(NULL) AS write", "date(NULL) AS date")
+        return self._scan_folders(names)
+
+    def _scan_folders(self, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema.toDDL()}, write string, date date")
         folders = [f"{self.data_path}/{name}" for name in names]
         return reader.option("basePath", self.data_path).parquet(*folders)
@@ -230,31 +225,30 @@ class Table:
         if rebalance:
             # Unlike a repartition by date, this splits large dates over many tasks.
             dated = dated.hint("rebalance", "date")
-        if self.dated_by:
-            dated = dated.sortWithinPartitions("date", self.dated_by)
-        dated.write.partitionBy("date").parquet(folder.path)
+        self._save(dated, write)
         written = [name.removeprefix("date=") for name in folder.names("date=*")]
         return {date.fromisoformat(day): [write] for day in written}
 
+    def _save(self, dated: DataFrame, write: str) -> None:
+        if self.dated_by:
+            dated = dated.sortWithinPartitions("date", self.dated_by)
+        dated.write.partitionBy("date").parquet(f"{self.data_path}/write={write}")
+
     def _publish(
-        self, version: str | None, added: Parts, removed: Parts, label: str | None = None
+        self, version: str | None, added: Parts, removed: Parts, label: str | None = None, **notes
     ) -> None:
-        highest = self.highest_number()
-        if self._numbered_by and added:
-            highest = max(highest, self._scan(added).agg(F.max(self._numbered_by)).first()[0])
+        """Publish the next version. Its ``notes`` stay in later ones until they are replaced."""
         kept = {
             day: [write for write in writes if write not in removed.get(day, ())]
-            for day, writes in self.parts().items()
+            for day, writes in self._parts_at(version).items()
         }
+        parts = {str(day): writes for day, writes in _united(kept, added).items() if writes}
+        state = self._state_at(version) | notes | {"parts": parts}
         if self._version() != version:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
-        parts = {str(day): writes for day, writes in _united(kept, added).items() if writes}
-        number = int(version.split(".")[0]) + 1 if version else 1
-        name = ".".join(filter(None, [f"{number:012d}", label, "json"]))
-        self._versions.publish_text(name, json.dumps({"parts": parts, "highest": highest}))
+        name = ".".join(filter(None, [f"{_number(version) + 1:012d}", label, "json"]))
+        self._versions.publish_text(name, json.dumps(state))
         _log.info("published %s of %s with new files for %d dates", name, self.path, len(added))
-        if self._on_publish:
-            self._on_publish(self)
 
 
 class MergeTable:

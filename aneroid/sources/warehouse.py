@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from aneroid.functions.moments import METRIC_SUM_FIELDS, STATISTIC_FIELDS
 from aneroid.operators.agreement import CALIBRATION_FIELDS
 from aneroid.operators.incidents import INCIDENT_FIELDS
-from aneroid.operators.rollups import merge_sums, time_range
+from aneroid.operators.rollups import merge_sums
 from aneroid.operators.sketches import ACTIVITY_SKETCH_FIELDS, VALUE_SKETCH_FIELDS
-from aneroid.schemas import ATTEMPTS, MEASUREMENT_FIELDS, UNROUNDED_FIELDS, UPLOADS
+from aneroid.schemas import ATTEMPTS, UNROUNDED_FIELDS, UPLOADS
 from aneroid.sources.catalog import refresh_views
 from aneroid.sources.keys import KeySet
+from aneroid.sources.readings import ReadingsTable
 from aneroid.sources.scratch import scratch_folder
 from aneroid.sources.table import MergeTable, Table
 
@@ -35,21 +36,14 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", schema, dated_by)
 
     @cached_property
-    def readings(self) -> Table:
-        """The history. A reading's cycle and upload are null where they are not known.
-
-        ``streamed`` is true for the readings of the continuous collector, and else null.
-        """
-        schema = (
-            f"id bigint, {_CYCLE}, {MEASUREMENT_FIELDS}, created_at timestamp, "
-            "upload_id bigint, received_at timestamp, streamed boolean"
-        )
-        return Table(self.spark, f"{self.root}/readings", schema, "created_at", "id", refresh_views)
+    def readings(self) -> ReadingsTable:
+        """The history."""
+        return ReadingsTable(self.spark, f"{self.root}/readings", refresh_views)
 
     @cached_property
     def dropped_readings(self) -> Table:
         """Readings that compaction found to be copies of others."""
-        schema = f"id bigint, {_CYCLE}, created_at timestamp"
+        schema = f"id bigint, {_CYCLE}, created_at timestamp, source_id bigint"
         return self._table("dropped_readings", schema, "created_at")
 
     @cached_property
@@ -84,6 +78,12 @@ class Warehouse:
         schema = "line_id bigint, file_id bigint, line_no int, file_path string, bad_line string"
         return self._table("bad_lines", schema)
 
+    @cached_property
+    def bad_export_lines(self) -> Table:
+        """Lines of the stations' database exports that are no valid readings, and why."""
+        schema = "station_id bigint, file_path string, bad_line string, reason string"
+        return self._table("bad_export_lines", schema)
+
     @cached_property
     def daily_summary(self) -> Table:
         """The six statistics per station and UTC day."""
@@ -116,7 +116,7 @@ class Warehouse:
         self, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
         """The readings after ``start`` up to ``end``. Other dates are not even listed."""
-        return time_range(self.readings.read(self.readings.dates_between(start, end)), start, end)
+        return self.readings.between(start, end)
 
     def unknown(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """The rows whose ``key`` belongs to no reading, whether stored or dropped as a copy."""

@@ -8,7 +8,7 @@ from aneroid.session import local_session
 from aneroid.sources.scratch import CHECKPOINT_SETTING
 from aneroid.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import arrow_table, deliver, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +42,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def send(tmp_path):
+    return lambda table, rows: deliver(tmp_path / table, arrow_table(table, rows))

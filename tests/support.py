@@ -1,18 +1,24 @@
-"""Building small input tables, and comparing results with SQL statements."""
+"""Building small input tables, interrupting jobs, and comparing results with SQL statements."""
 
 import math
+import os
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aneroid.schemas import INPUT_TABLES, MEASUREMENTS
+from aneroid.sources.feed import Feed
+from aneroid.sources.files import Folder
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -81,6 +87,72 @@ def cycle(
     ]
 
 
+def deliver(folder: Path, rows: pa.Table) -> Feed:
+    """Let one more file arrive, noticeably later than the ones before."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(rows, folder / f"{number}.parquet")
+    os.utime(folder / f"{number}.parquet", (at(number).timestamp(),) * 2)
+    return Feed(str(folder), files_per_batch=1)
+
+
+class Stop(Exception):
+    pass
+
+
+def stopping_at_every_write(job) -> None:
+    """Run ``job`` until it gets through, stopping it just before its 1st, 2nd, ... publication."""
+    publish = Folder.publish_text
+    for allowed in count():
+        remaining = iter(range(allowed))
+
+        def publish_or_stop(*arguments, remaining=remaining):
+            if next(remaining, None) is None:
+                raise Stop
+            publish(*arguments)
+
+        try:
+            with patch.object(Folder, "publish_text", publish_or_stop):
+                job()
+        except Stop:
+            continue
+        assert allowed > 0
+        return job()
+
+
+def crashing_after_every_write(job) -> None:
+    """Run ``job`` until it gets through, crashing it after each table's first two writes."""
+    publish = Folder.publish_text
+
+    def publish_and_crash(folder, name, text):
+        publish(folder, name, text)
+        if int(name.split(".")[0]) <= 2:
+            raise Stop("simulated crash")
+
+    with patch.object(Folder, "publish_text", publish_and_crash):
+        for crashes in count():
+            try:
+                job()
+                break
+            except (Stop, StreamingQueryException) as error:
+                assert "simulated crash" in str(error)
+    assert crashes > 0
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the scans of a result take from their files, before any filter."""
+    settings = result.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", False)
+    try:
+        (fresh := result.select("*")).collect()
+    finally:
+        settings.unset("spark.sql.adaptive.enabled")
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    files = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)

@@ -5,8 +5,7 @@ All payloads, form bodies and spool lines here are made up for the tests.
 
 import json
 import re
-from datetime import date
-from itertools import count
+from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
@@ -17,35 +16,21 @@ from aneroid.schemas import CYCLE_KEY
 from aneroid.sources.files import Folder
 from aneroid.sources.inputs import scan
 from aneroid.sources.keys import KeySet
-from tests.support import at, cycle, frame, payload, reading, rows_of, sorted_rows
+from tests.support import (
+    Stop,
+    at,
+    cycle,
+    frame,
+    payload,
+    reading,
+    rows_of,
+    sorted_rows,
+    stopping_at_every_write,
+)
 
 SATURATED = payload(2, 20, humidity=99.95)
 
 
-class Stop(Exception):
-    pass
-
-
-def stopping_at_every_write(job) -> None:
-    """Run ``job`` until it gets through, stopping it just before its 1st, 2nd, ... publication."""
-    publish = Folder.publish_text
-    for allowed in count():
-        remaining = iter(range(allowed))
-
-        def publish_or_stop(*arguments, remaining=remaining):
-            if next(remaining, None) is None:
-                raise Stop
-            publish(*arguments)
-
-        try:
-            with patch.object(Folder, "publish_text", publish_or_stop):
-                job()
-        except Stop:
-            continue
-        assert allowed > 0
-        return job()
-
-
 def test_the_whole_chain_writes_everything_once(spark, warehouse):
     rows = (
         cycle(1, [None, 20], [20], [20])
@@ -262,6 +247,25 @@ def test_a_backfill_revives_and_moves_a_cycle_however_often_it_is_stopped(spark,
     assert sorted_rows(warehouse.readings.read(), "id", "cycle_id") == [(1, 2), (2, 1)]
 
 
+@pytest.mark.parametrize("job", ["repair", "backfill"])
+def test_an_uploaded_reading_outlives_partial_and_complete_reads(spark, warehouse, job):
+    post = dict(station_id=1, received_at=at(1), body="ds1820_temp=7")
+    posts = [post | dict(upload_id=number, cycle_id=number) for number in (1, 2)]
+    uploads.append_uploads(warehouse, frame(spark, "uploads", posts))
+    posted = sorted_rows(warehouse.readings.read())
+    reads = cycle(1, [20]) + cycle(2, [20], [20], [20]) + cycle(3, [20], [20], [20])
+    attempts = frame(spark, "attempts", reads)
+    if job == "repair":
+        repair.rebuild_late_dates(warehouse, attempts, attempts)
+    else:
+        texts = [json.dumps(read, default=datetime.isoformat) for read in reads]
+        lines = [dict(line_id=n, line_text=text) for n, text in enumerate(texts)]
+        spool.backfill(warehouse, attempts.limit(2), frame(spark, "spool_lines", lines))
+    assert sorted_rows(warehouse.readings.read())[:2] == posted
+    assert sorted_rows(warehouse.readings.read(), "id", "cycle_id")[2:] == [(3, 3)]
+    assert warehouse.unstored_cycles.read().isEmpty() and warehouse.incidents.read().isEmpty()
+
+
 def test_scanning_a_spool_quarantines_bad_lines_unchanged(warehouse, tmp_path):
     folder = tmp_path / "spool"
     folder.mkdir()

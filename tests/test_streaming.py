@@ -1,13 +1,10 @@
 """The continuous jobs across stops, restarts and late rows. Payloads are made up for the tests."""
 
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from pathlib import Path
 from unittest.mock import patch
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,10 +24,10 @@ from aneroid.streaming.rollups import FleetRollup, HourlyRollup, LocalDailyRollu
 from aneroid.streaming.stations import CurrentConditions, SlotReadings, StationSessions
 from aneroid.streaming.uploads import UploadAcks
 from tests.support import (
-    arrow_table,
     assert_matches_sql,
     at,
     cycle,
+    deliver,
     frame,
     payload,
     reading,
@@ -60,20 +57,6 @@ JOBS = {
 }
 
 
-def deliver(folder: Path, rows: pa.Table) -> Feed:
-    """Let one more file arrive, noticeably later than the ones before."""
-    folder.mkdir(exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(rows, folder / f"{number}.parquet")
-    os.utime(folder / f"{number}.parquet", (at(number).timestamp(),) * 2)
-    return Feed(str(folder), files_per_batch=1)
-
-
-@pytest.fixture
-def send(tmp_path):
-    return lambda table, rows: deliver(tmp_path / table, arrow_table(table, rows))
-
-
 @pytest.fixture(scope="class")
 def troubled_runs(spark, awkward_dir, tmp_path_factory):
     """Each job's result and number of crashes, one after the second write to each of its tables."""
@@ -122,7 +105,7 @@ class TestRestarts:
         assert crashes > 0
         if kind is Collector:
             assert len(result["id"].unique()) == len(result)
-            result = result.drop(["id", "upload_id", "received_at", "streamed"])
+            result = result.drop(["id", "upload_id", "received_at", "streamed", "source_id"])
         assert_matches_sql(result, JOBS[kind][1], awkward_dir)
 
 
