@@ -24,6 +24,11 @@ def as_utc(instant: datetime) -> datetime:
     return instant.replace(tzinfo=UTC) if instant.tzinfo is None else instant.astimezone(UTC)
 
 
+def micros(span: timedelta) -> int:
+    """A span in microseconds."""
+    return span // timedelta(microseconds=1)
+
+
 def from_micros(micros: int) -> datetime:
     """The UTC instant that lies ``micros`` after the epoch."""
     return _EPOCH + timedelta(microseconds=micros)

@@ -53,6 +53,13 @@ def metric_sums(readings: DataFrame, by: Sequence[str | Column], *extra: Column)
     return readings.groupBy(*by).agg(*map(F.expr, sums_sql(METRIC_TERMS)), *extra)
 
 
+def signed_sums(retracted: DataFrame, added: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+    """By how much each group's sums change when some readings go and others come."""
+    changes = retracted.selectExpr("*", "-1 _sign").unionByName(added.selectExpr("*", "1 _sign"))
+    terms = {name: f"_sign * ({term})" for name, term in METRIC_TERMS.items()}
+    return changes.groupBy(*by).agg(*map(F.expr, sums_sql(terms)))
+
+
 def merge_sums(sums: DataFrame, by: Sequence[str | Column], *extra: Column) -> DataFrame:
     """Add up partial sums, or those of finer groups."""
     totals = sums_sql({name: name for name in METRIC_TERMS})

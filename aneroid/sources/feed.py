@@ -7,23 +7,47 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.schemas import INPUT_TABLES
+from aneroid.schemas import INPUT_TABLES, REQUIRED_COLUMNS
+from aneroid.sources.spool import parse_lines
+
+# What a line that is no row has instead: the file that it is in, and its unchanged text.
+LINE_COLUMNS = ("file_path", "bad_line")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder that is read oldest file first, at most ``files_per_batch`` at a time."""
+    """A folder that is read oldest file first, at most ``files_per_batch`` at a time.
+
+    Its files are Parquet, or with the format ``json`` JSON Lines, which may have bad lines.
+    """
 
     path: str
     files_per_batch: int | None = None
     file_format: str = "parquet"
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The stream of the folder's rows, against the declared schema of the input ``table``."""
-        reader = spark.readStream.schema(INPUT_TABLES[table]).option("mode", "FAILFAST")
+    @property
+    def is_text(self) -> bool:
+        """Whether the feed can have bad lines."""
+        return self.file_format == "json"
+
+    def lines(self, spark: SparkSession, table: str) -> DataFrame:
+        """The stream of all lines. Each has the input ``table``'s columns, or ``LINE_COLUMNS``."""
+        reader = spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.format(self.file_format).load(str(self.path))
+        if not self.is_text:
+            reader = reader.schema(INPUT_TABLES[table]).option("mode", "FAILFAST")
+            rows = reader.format(self.file_format).load(str(self.path))
+            return rows.withColumns(dict.fromkeys(LINE_COLUMNS, F.lit(None).cast("string")))
+        texts = reader.text(str(self.path), lineSep="\n")
+        named = texts.selectExpr("_metadata.file_path", "value AS line_text")
+        parsed = parse_lines(named, INPUT_TABLES[table], REQUIRED_COLUMNS[table])
+        file_path = F.expr("IF(is_valid, NULL, file_path)")
+        return parsed.withColumn("file_path", file_path).drop("is_valid")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The stream of the folder's rows, against the declared schema of the input ``table``."""
+        return self.lines(spark, table).where("bad_line IS NULL").drop(*LINE_COLUMNS)
 
 
 def successive_loads(rows: DataFrame, order_by: str, count: int = 3) -> list[DataFrame]:

@@ -1,17 +1,23 @@
 """JSON Lines files of device reads, as stations keep them on their own disks."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aneroid.functions import strict_json
-from aneroid.functions.evaluation import once
+from aneroid.functions.evaluation import bind, once
 from aneroid.schemas import ATTEMPT_KEY
 
-LINE_SCHEMA = (
+# A station does not know when the collector receives a read, so its lines lack that member.
+SPOOLED_FIELDS = (
     "station_id bigint, cycle_id bigint, sensor_ord int, attempt_no int, "
-    "observed_at string, payload variant"
+    "observed_at timestamp, payload string"
 )
-_REQUIRED = [*ATTEMPT_KEY, "observed_at"]
+_SPOOLED_REQUIRED = (*ATTEMPT_KEY, "observed_at")
 
 # An ISO 8601 date and time with a zone. The seconds and their fraction may be left out.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -22,27 +28,41 @@ def _instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by ``is_valid``, the six typed members and ``bad_line``.
+def _every(conditions: Sequence[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))
+
+
+# The types that Spark's parser is too lenient about: what each is parsed as, and then checked by.
+_STRICTER = {"timestamp": ("string", _instant), "string": ("variant", strict_json.string)}
+
+
+def parse_lines(
+    lines: DataFrame, fields: str = SPOOLED_FIELDS, required: Sequence[str] = _SPOOLED_REQUIRED
+) -> DataFrame:
+    """Replace ``line_text`` by ``is_valid``, the typed ``fields`` and ``bad_line``, row by row.
 
-    Blank lines are skipped. An invalid line keeps its text in ``bad_line`` and has no members.
+    A line is valid if it is one JSON object that has the ``required`` members, and no member of
+    the wrong type. Blank lines are skipped. An invalid line keeps its text in ``bad_line`` and has
+    no members. This works on streams too.
     """
     text, record = F.col("line_text"), F.col("_record")
-    typed = F.struct(
-        *[record[name].alias(name) for name in ATTEMPT_KEY],
-        _instant(record["observed_at"]).alias("observed_at"),
-        strict_json.string(record["payload"]).alias("payload"),
+    kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(fields)}
+    rules = {name: _STRICTER.get(kind, (kind, lambda value: value)) for name, kind in kinds.items()}
+    parsed_as = ", ".join(f"{name} {kind}" for name, (kind, _) in rules.items())
+    typed = F.struct(*[check(record[name]).alias(name) for name, (_, check) in rules.items()])
+    has = {name: F.isnotnull(f"_typed.{name}") for name in kinds}
+    others_are_absent = bind(
+        strict_json.members(text, ", ".join(f"{name} string" for name in kinds)),
+        lambda given: _every([has[name] | given[name].isNull() for name in kinds]),
     )
-    has_required = " AND ".join(f"_typed.{name} IS NOT NULL" for name in _REQUIRED)
-    lacks_payload = strict_json.members(text, "payload string")["payload"].isNull()
     is_valid = (
-        F.expr(has_required)
-        & (F.col("_typed.payload").isNotNull() | lacks_payload)
+        _every([has[name] for name in required])
+        & (_every([*has.values()]) | others_are_absent)
         & strict_json.holds_value(text)
     )
     return (
         lines.where("trim(line_text) != ''")
-        .withColumn("_record", once(strict_json.members(text, LINE_SCHEMA)))
+        .withColumn("_record", once(strict_json.members(text, parsed_as)))
         .withColumn("_typed", once(typed))
         .withColumn("is_valid", once(is_valid))
         .withColumn("_typed", F.expr("IF(is_valid, _typed, NULL)"))

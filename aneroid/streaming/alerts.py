@@ -12,7 +12,6 @@ from aneroid.operators.decode import decode, of_sensors
 from aneroid.operators.health import ALERT_SLOTS, add_failure_counts, count_failures, failure_alerts
 from aneroid.operators.ingest import is_late
 from aneroid.schemas import ATTEMPT_KEY
-from aneroid.sources.feed import Feed
 from aneroid.sources.keys import KeySet
 from aneroid.sources.overlap import side_by_side
 from aneroid.sources.table import MergeTable, Table, dates_of
@@ -34,10 +33,12 @@ class FailureAlerts(StreamJob):
     counted so far. Files may therefore arrive in any order, and Spark keeps no state.
     """
 
-    def start(self, attempts: Feed) -> list[StreamingQuery]:
-        on_time = of_sensors(attempts.read(self.spark, "attempts")).where(~is_late())
+    inputs = ("attempts",)
+
+    def _follow(self, attempts: DataFrame) -> StreamingQuery:
+        on_time = of_sensors(attempts).where(~is_late())
         verdicts = decode(on_time).select(*ATTEMPT_KEY, "observed_at", "sane")
-        return [self._launch("failures", verdicts, self._revise)]
+        return self._launch("failures", verdicts, self._revise)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -82,8 +83,8 @@ class DeviationAlerts(StreamJob):
     that one station's share of a batch can be split over many tasks.
     """
 
-    def start(self, readings: Feed) -> list[StreamingQuery]:
-        return [self._launch("deviations", readings.read(self.spark, "readings"), self._advance)]
+    def _follow(self, readings: DataFrame) -> StreamingQuery:
+        return self._launch("deviations", readings, self._advance)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

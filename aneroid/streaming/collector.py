@@ -6,43 +6,42 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.jobs.repair import revise_readings
 from aneroid.jobs.uploads import stamped, without_replays
 from aneroid.operators.ingest import to_readings
 from aneroid.operators.uploads import conform_readings, first_accepted
 from aneroid.schemas import CYCLE_KEY, MEASUREMENT_FIELDS
-from aneroid.sources.feed import Feed
 from aneroid.sources.keys import KeySet
 from aneroid.sources.table import Table
 from aneroid.sources.warehouse import Warehouse
-from aneroid.streaming.ingest import Ingest
 from aneroid.streaming.job import Batch
+from aneroid.streaming.quality import LoggedIngest
 
 
 @dataclass(kw_only=True)
-class Collector(Ingest):
+class Collector(LoggedIngest):
     """Turns posted uploads and raw device reads into numbered rows of the main table.
 
     A cycle's reading comes from its first acceptable upload, or else from its reads, whichever
     arrives first, and keeps its id when it is revised. Readings that batch jobs stored are left
-    as they are. An upload without a stamp gets ``load_time``, by default that of its batch.
+    as they are, and so are their incidents. Those of all other cycles go to the warehouse's log.
+    An upload without a stamp gets ``load_time``, by default that of its batch.
     """
 
+    inputs = ("uploads", "attempts")
+    _progress_name = "collector"
+
     warehouse: Warehouse
     load_time: datetime | None = None
 
-    def start(self, uploads: Feed, attempts: Feed) -> list[StreamingQuery]:
-        # One query follows both feeds, so that the table has one writer.
-        posts = uploads.read(self.spark, "uploads").select(F.struct("*").alias("upload"))
-        reads = attempts.read(self.spark, "attempts").select(F.struct("*").alias("attempt"))
-        both = posts.unionByName(reads, allowMissingColumns=True)
-        return [self._launch("collector", both, self._handle)]
-
     def result(self) -> DataFrame:
         return self.warehouse.readings.read()
 
+    @property
+    def _incidents(self) -> Table:
+        return self.warehouse.incidents
+
     @cached_property
     def _accepted(self) -> Table:
         schema = (
@@ -61,24 +60,23 @@ class Collector(Ingest):
         offered = conformed.select(*earlier.columns).union(earlier)
         return self._accepted.upsert(first_accepted(offered, "created_at"), touched)
 
-    def _handle(self, batch: Batch) -> None:
-        uploads, attempts = (
-            batch.rows.where(f"{kind} IS NOT NULL").select(f"{kind}.*")
-            for kind in ("upload", "attempt")
-        )
+    def _take_in(self, batch: Batch, uploads: DataFrame, attempts: DataFrame) -> DataFrame:
         posted, cleaned = self._accept(batch, uploads), self._clean(batch, attempts)
-        unstored = cleaned.where("outcome != 'stored'")
-        self.warehouse.unstored_cycles.upsert(unstored, KeySet(cleaned, CYCLE_KEY))
-
         touched = KeySet(posted.select(*CYCLE_KEY).union(cleaned.select(*CYCLE_KEY)), CYCLE_KEY)
         accepted = batch.keep(self._accepted.matching(touched))
         from_uploads = batch.keep(without_replays(self.warehouse, accepted))
         from_reads = to_readings(self._cycles.matching(touched))
         stored = batch.keep(self.warehouse.readings.matching(touched))
+        settled = stored.where("streamed IS NULL")
         wanted = (
             from_reads.join(from_uploads, CYCLE_KEY, "anti")
             .unionByName(from_uploads, allowMissingColumns=True)
-            .join(stored.where("streamed IS NULL"), CYCLE_KEY, "anti")
+            .join(settled, CYCLE_KEY, "anti")
             .withColumn("streamed", F.lit(True))
         )
         revise_readings(self.warehouse, stored.where("streamed"), wanted, batch.keep)
+
+        own = batch.keep(cleaned.join(settled, CYCLE_KEY, "anti"))
+        unstored = own.where("outcome != 'stored'")
+        self.warehouse.unstored_cycles.upsert(unstored, KeySet(own, CYCLE_KEY))
+        return own

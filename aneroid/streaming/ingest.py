@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions import clock
-from aneroid.functions.moments import STATISTIC_FIELDS
-from aneroid.operators.coverage import slot_of
 from aneroid.operators.cycles import GATHERED_FIELDS, gather_cycles, scatter_cycles
 from aneroid.operators.decode import decode
 from aneroid.operators.ingest import conform_cycles, is_late, to_readings
 from aneroid.operators.reconcile import reconcile_gathered
-from aneroid.operators.rollups import metric_stats
 from aneroid.schemas import (
     ATTEMPT_KEY,
     ATTEMPTS,
@@ -25,11 +22,11 @@ from aneroid.schemas import (
     UNROUNDED_FIELDS,
 )
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
-from aneroid.sources.feed import Feed
 from aneroid.sources.keys import KeySet
 from aneroid.sources.overlap import side_by_side
 from aneroid.sources.table import MergeTable, Table
-from aneroid.streaming.job import Batch, StreamJob, first_period
+from aneroid.streaming.hourly import HourlyLedger
+from aneroid.streaming.job import Batch, StreamJob
 
 
 @dataclass(kw_only=True)
@@ -39,17 +36,23 @@ class Ingest(StreamJob):
     Nothing marks the end of a cycle, so its reading is published at once and revised if more
     reads follow, however much later. Spark keeps no state for this. A cycle's few decoded reads
     are stored beside its outcome, and a batch cleans again only the cycles that it touches.
+    A reading's slot is the period of length ``cadence`` in which its cycle began. For readings
+    that wait until their cycle is quiet, see :mod:`aneroid.streaming.revisions`.
     """
 
+    inputs = ("attempts",)
+
+    cadence: timedelta = timedelta(minutes=10)
     sensors: Sequence[Sensor] = STANDARD_SENSORS
     policy: RetryPolicy = DEFAULT_POLICY
 
-    def start(self, attempts: Feed) -> list[StreamingQuery]:
-        return [self._launch("cycles", attempts.read(self.spark, "attempts"), self._handle)]
+    def _follow(self, attempts: DataFrame) -> StreamingQuery:
+        return self._launch("cycles", attempts, self._handle)
 
     def result(self) -> DataFrame:
         stored = self._cycles.read().where("outcome = 'stored'")
-        return stored.select(*CYCLE_KEY, slot_of("started_at"), "rounded.*", "created_at")
+        slot = clock.floor_time("started_at", clock.micros(self.cadence)).alias("slot")
+        return stored.select(*CYCLE_KEY, slot, "rounded.*", "created_at")
 
     def rejected_cycles(self) -> DataFrame:
         """The cycles whose latest values do not fit the storage types, with those values."""
@@ -78,39 +81,40 @@ class Ingest(StreamJob):
         late = is_late()
         cycles, _ = side_by_side(
             self.spark,
-            lambda: self._revise_cycles(attempts.where(~late)),
+            lambda: self._revise_cycles(batch, attempts.where(~late)),
             lambda: self._late.add(attempts.where(late), batch.label),
         )
         return cycles
 
-    def _revise_cycles(self, on_time: DataFrame) -> DataFrame:
+    def _revise_cycles(self, batch: Batch, on_time: DataFrame) -> DataFrame:
         touched = KeySet(on_time, CYCLE_KEY)
-        earlier = scatter_cycles(self._cycles.matching(touched))
+        revised = self._revised(batch, on_time, self._cycles.matching(touched))
+        return self._cycles.upsert(revised, touched)
+
+    def _revised(self, batch: Batch, on_time: DataFrame, stored: DataFrame) -> DataFrame:
+        """The cycles that are about to take the place of the ``stored`` ones."""
+        earlier = scatter_cycles(stored)
         reads = decode(on_time, self.sensors).select(*earlier.columns).union(earlier)
         gathered = gather_cycles(reads, len(self.sensors), self.policy.max_attempts)
-        cleaned = conform_cycles(reconcile_gathered(gathered, self.sensors, self.policy))
-        return self._cycles.upsert(cleaned, touched)
+        return conform_cycles(reconcile_gathered(gathered, self.sensors, self.policy))
 
 
 class IngestToHourly(Ingest):
     """Also keeps the fleet's hourly statistics of those readings.
 
-    A revised reading may leave one hour for a later one, so each batch summarises anew from the
-    hour in which the oldest of its cycles began.
+    A revised reading is retracted from its old hour and added to its new one. That is booked
+    before the cycle is replaced, so a batch that is repeated either still finds the old reading
+    or is booked already.
     """
 
     def result(self) -> DataFrame:
-        return self._hourly.read()
+        return self._hourly.statistics()
 
     @cached_property
-    def _hourly(self) -> Table:
-        return self._table("hourly", f"hour timestamp, {STATISTIC_FIELDS}", "hour")
+    def _hourly(self) -> HourlyLedger:
+        return HourlyLedger(self.spark, f"{self.output}/hourly_sums")
 
-    def _handle(self, batch: Batch) -> None:
-        start = first_period(self._clean(batch, batch.rows), "started_at", clock.HOUR)
-        if start is None:
-            return
-        recent = to_readings(self._cycles.read(self._cycles.dates_between(start, None)))
-        recent = recent.where(F.col("created_at") >= clock.literal(start))
-        hour = clock.floor_time("created_at", clock.HOUR).alias("hour")
-        self._hourly.replace_from(metric_stats(recent, [hour]), start)
+    def _revised(self, batch: Batch, on_time: DataFrame, stored: DataFrame) -> DataFrame:
+        revised = batch.keep(self._cycles.conform(super()._revised(batch, on_time, stored)))
+        self._hourly.apply(to_readings(stored), to_readings(revised), batch.label)
+        return revised

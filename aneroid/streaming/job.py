@@ -9,14 +9,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property, reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions import clock
-from aneroid.sources.feed import Feed
-from aneroid.sources.table import Table
+from aneroid.sources.feed import LINE_COLUMNS, Feed
+from aneroid.sources.table import MergeTable, Table
 
 
 @dataclass
@@ -55,15 +57,30 @@ class StreamJob(ABC):
 
     With ``every``, such as ``"10 minutes"``, it runs until it is stopped. Without, it ends when
     it has caught up with its feeds. Either way it resumes where an earlier run left off.
+
+    There is one feed for each of the tables ``inputs``. A line of a feed that is no row of its
+    table never stops the job: it is quarantined, and counts as absent.
     """
 
+    inputs: ClassVar[tuple[str, ...]] = ("readings",)
+
     spark: SparkSession
     output: str
     every: str | None = None
 
-    @abstractmethod
     def start(self, *feeds: Feed) -> list[StreamingQuery]:
         """Start the job's queries in the background."""
+        inputs = list(zip(feeds, self.inputs, strict=True))
+        queries = [self._follow(*[feed.read(self.spark, table) for feed, table in inputs])]
+        texts = [feed.lines(self.spark, table) for feed, table in inputs if feed.is_text]
+        if texts:
+            lines = reduce(DataFrame.union, [text.select(*LINE_COLUMNS) for text in texts])
+            queries.append(self._launch("bad_lines", lines, self._quarantine))
+        return queries
+
+    def bad_lines(self) -> DataFrame:
+        """The ``file_path`` and unchanged text of each ``bad_line`` so far, repeats included."""
+        return self._bad_lines.read()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -84,6 +101,19 @@ class StreamJob(ABC):
         self.catch_up(*feeds)
         return self.result()
 
+    @abstractmethod
+    def _follow(self, *streams: DataFrame) -> StreamingQuery:
+        """Launch the query over the rows of the inputs."""
+
+    @cached_property
+    def _bad_lines(self) -> MergeTable:
+        schema = "file_path string, bad_line string, found_at timestamp"
+        return MergeTable(self._table("bad_lines", schema, "found_at"), lambda lines: lines)
+
+    def _quarantine(self, batch: Batch) -> None:
+        bad = batch.rows.where("bad_line IS NOT NULL").select(*LINE_COLUMNS)
+        self._bad_lines.add(bad.withColumn("found_at", F.current_timestamp()), batch.label)
+
     def _table(self, name: str, schema: str, dated_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.output}/{name}", schema, dated_by)
 
@@ -94,6 +124,7 @@ class StreamJob(ABC):
         handle: Callable[[Batch], None],
         mode: str = "append",
         stateful: bool = False,
+        title: str | None = None,
     ) -> StreamingQuery:
         def handle_batch(rows: DataFrame, number: int) -> None:
             batch = Batch(rows, number)
@@ -106,8 +137,9 @@ class StreamJob(ABC):
                 batch.release()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.queryName(title) if title else stream.writeStream
         return (
-            stream.writeStream.outputMode(mode)
+            writer.outputMode(mode)
             .foreachBatch(handle_batch)
             .option("checkpointLocation", f"{self.output}/_progress/{name}")
             .trigger(**trigger)

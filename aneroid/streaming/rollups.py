@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from aneroid.functions.moments import METRIC_SUM_FIELDS, STATISTIC_FIELDS
 from aneroid.operators import rollups
 from aneroid.operators.register import with_local_time
-from aneroid.sources.feed import Feed
 from aneroid.sources.table import MergeTable, latest_revision
 from aneroid.streaming.job import Batch, StreamJob
 
@@ -24,8 +23,8 @@ class HourlyRollup(StreamJob):
     would grow for ever. A batch only adds its own sums to that table.
     """
 
-    def start(self, readings: Feed) -> list[StreamingQuery]:
-        return [self._launch("hourly", readings.read(self.spark, "readings"), self._add)]
+    def _follow(self, readings: DataFrame) -> StreamingQuery:
+        return self._launch("hourly", readings, self._add)
 
     def result(self) -> DataFrame:
         return rollups.finish_sums(self._sums.read())
@@ -46,8 +45,8 @@ class LocalDailyRollup(StreamJob):
 
     stations: DataFrame
 
-    def start(self, readings: Feed) -> list[StreamingQuery]:
-        return [self._launch("daily", readings.read(self.spark, "readings"), self._add)]
+    def _follow(self, readings: DataFrame) -> StreamingQuery:
+        return self._launch("daily", readings, self._add)
 
     def result(self) -> DataFrame:
         return rollups.finish_sums(self._sums.read())
@@ -79,13 +78,13 @@ class FleetRollup(StreamJob):
         if self.grain not in ("hour", "day"):
             raise ValueError(f"grain must be hour or day, not {self.grain!r}")
 
-    def start(self, readings: Feed) -> list[StreamingQuery]:
-        stream = readings.read(self.spark, "readings")
+    def _follow(self, readings: DataFrame) -> StreamingQuery:
+        stream = readings
         if self.watermark:
             stream = stream.withWatermark("created_at", self.watermark)
         windows = rollups.metric_stats(stream, [F.window("created_at", f"1 {self.grain}")])
         periods = windows.withColumn(self.grain, F.col("window.start")).drop("window")
-        return [self._launch(self.grain, periods, self._revise, "update", stateful=True)]
+        return self._launch(self.grain, periods, self._revise, "update", stateful=True)
 
     def result(self) -> DataFrame:
         return self._periods.read().drop("revision")

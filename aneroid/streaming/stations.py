@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.operators import conditions, coverage
 from aneroid.schemas import MEASUREMENT_FIELDS
-from aneroid.sources.feed import Feed
 from aneroid.sources.table import MergeTable, Table
 from aneroid.streaming.job import Batch, StreamJob
 
@@ -18,8 +17,8 @@ class SlotReadings(StreamJob):
     The table itself is the memory: a batch is checked against the dates that it touches.
     """
 
-    def start(self, readings: Feed) -> list[StreamingQuery]:
-        return [self._launch("slots", readings.read(self.spark, "readings"), self._pass_on)]
+    def _follow(self, readings: DataFrame) -> StreamingQuery:
+        return self._launch("slots", readings, self._pass_on)
 
     def result(self) -> DataFrame:
         return self._passed.read()
@@ -37,8 +36,8 @@ class SlotReadings(StreamJob):
 class CurrentConditions(StreamJob):
     """One row per station with its latest plausible values. Late rows never replace newer ones."""
 
-    def start(self, readings: Feed) -> list[StreamingQuery]:
-        return [self._launch("conditions", readings.read(self.spark, "readings"), self._upsert)]
+    def _follow(self, readings: DataFrame) -> StreamingQuery:
+        return self._launch("conditions", readings, self._upsert)
 
     def result(self) -> DataFrame:
         return conditions.current_conditions(self._latest.table.read())
@@ -55,8 +54,8 @@ class CurrentConditions(StreamJob):
 class StationSessions(StreamJob):
     """Each station's spells of uptime. A late reading can extend a session or unite two."""
 
-    def start(self, readings: Feed) -> list[StreamingQuery]:
-        return [self._launch("sessions", readings.read(self.spark, "readings"), self._add)]
+    def _follow(self, readings: DataFrame) -> StreamingQuery:
+        return self._launch("sessions", readings, self._add)
 
     def result(self) -> DataFrame:
         return coverage.flag_silence(self._sessions.read())

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from aneroid.operators.skew import lookup
 from aneroid.operators.uploads import match_replies, upload_outcomes
 from aneroid.schemas import CYCLE_KEY
-from aneroid.sources.feed import Feed
 from aneroid.sources.table import MergeTable, dates_of
 from aneroid.streaming.job import Batch, StreamJob
 
@@ -43,10 +42,12 @@ class UploadAcks(StreamJob):
     in dated tables, and a batch matches its own cycles anew within the dates that it touches.
     """
 
-    def start(self, uploads: Feed, responses: Feed) -> list[StreamingQuery]:
-        replies = upload_outcomes(responses.read(self.spark, "responses"))
-        both = _stack(uploads.read(self.spark, "uploads"), replies)
-        return [self._launch("acks", both, self._match)]
+    inputs = ("uploads", "responses")
+
+    def _follow(self, uploads: DataFrame, responses: DataFrame) -> StreamingQuery:
+        replies = upload_outcomes(responses)
+        both = _stack(uploads, replies)
+        return self._launch("acks", both, self._match)
 
     def result(self) -> DataFrame:
         return self._answers.read().selectExpr(
