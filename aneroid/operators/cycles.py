@@ -6,6 +6,8 @@ are kept. Each sensor also gets a *tally*: which of its attempts ``parsed`` and
 sensor's progress through a cycle is then a single number, the attempts that it has *used*.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,17 @@ _TALLY_BITS = 62
 
 
 def gather_cycles(
-    decoded: DataFrame, sensor_count: int, max_attempts: int, *also_by: Column
+    decoded: DataFrame,
+    sensor_count: int,
+    max_attempts: int,
+    *also_by: Column,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per cycle: ``reads`` in order, ``tallies``, and its first and last observation.
 
     The set of reads drops repeated rows before the shuffle and has at most ``max_attempts``
-    entries per sensor, however many rows the cycle has. This works on streams too.
+    entries per sensor, however many rows the cycle has. This works on streams too. Any ``extra``
+    aggregates are added.
     """
     if max_attempts > _TALLY_BITS:
         raise ValueError(f"a policy may use up to {_TALLY_BITS} reads per sensor: {max_attempts}")
@@ -48,6 +55,7 @@ def gather_cycles(
         F.expr(f"array({', '.join(map(tally, range(1, sensor_count + 1)))})").alias("tallies"),
         F.min("observed_at").alias("started_at"),
         F.max("observed_at").alias("created_at"),
+        *extra,
     )
 
 
