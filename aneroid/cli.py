@@ -4,11 +4,12 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.jobs import compaction, ingest, learning, repair, spool, summaries, uploads
+from aneroid.jobs import compaction, exports, ingest, learning, repair, spool, summaries, uploads
+from aneroid.jobs.sql import run_sql
 from aneroid.models.store import ModelStore
 from aneroid.operators.downsample import downsample
 from aneroid.operators.ingest import is_late
@@ -17,12 +18,16 @@ from aneroid.plans.index import QUERIES
 from aneroid.sensors import SIGNED_SENSORS, STANDARD_SENSORS, RetryPolicy
 from aneroid.session import build_session
 from aneroid.sources import catalog
+from aneroid.sources.exports import STATION_IN_PATH
 from aneroid.sources.feed import Feed
 from aneroid.sources.inputs import scan, scan_export
+from aneroid.sources.readings import LOOKUP_COLUMNS
 from aneroid.sources.warehouse import Warehouse
 from aneroid.streaming.alerts import DeviationAlerts, FailureAlerts
 from aneroid.streaming.collector import Collector
 from aneroid.streaming.ingest import Ingest, IngestToHourly
+from aneroid.streaming.quality import LoggedIngest
+from aneroid.streaming.revisions import CycleRevisions
 from aneroid.streaming.rollups import FleetRollup, HourlyRollup, LocalDailyRollup
 from aneroid.streaming.stations import CurrentConditions, SlotReadings, StationSessions
 from aneroid.streaming.uploads import UploadAcks
@@ -63,6 +68,12 @@ def _import_history(spark: SparkSession, args: Namespace) -> None:
     ingest.import_history(Warehouse(spark, args.warehouse), history)
 
 
+def _import_exports(spark: SparkSession, args: Namespace) -> None:
+    """Append the readings in a folder of the stations' own database exports."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(f"{exports.import_exports(warehouse, args.folder, args.station_in_path)} new readings")
+
+
 def _append_uploads(spark: SparkSession, args: Namespace) -> None:
     """Append posted uploads to the readings."""
     posted = scan(spark, args.uploads, "uploads")
@@ -118,6 +129,13 @@ def _downsample(spark: SparkSession, args: Namespace) -> None:
     _deliver(downsample(readings, args.quantiles, by=args.by, clamp=args.clamp), args)
 
 
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the stored readings of some stations, ids or uploads."""
+    readings = Warehouse(spark, args.warehouse).readings
+    found = readings.lookup(args.column, args.values, args.start, args.end)
+    _deliver(found.orderBy("station_id", "created_at", "id"), args)
+
+
 def _create_views(spark: SparkSession, args: Namespace) -> None:
     """Set up lasting, live SQL objects over a warehouse in a namespace of the catalog."""
     catalog.create_views(Warehouse(spark, args.warehouse).readings, args.namespace, args.zone)
@@ -129,6 +147,17 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Run INSERT INTO weather in a namespace, setting that up first, and number the new rows."""
+    _create_views(spark, args)
+    run_sql(spark, args.namespace, args.statement)
+
+
+def _file_inserts(spark: SparkSession, args: Namespace) -> None:
+    """Number the rows that other SQL clients have inserted, and store them under their dates."""
+    Warehouse(spark, args.warehouse).readings.file_inserts()
+
+
 def _model(spark: SparkSession, args: Namespace) -> None:
     """Apply a model from a store, training it first if the store lacks it."""
     tables = [scan(spark, getattr(args, table), table) for table in args.tables]
@@ -144,7 +173,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a continuous job over folders of arriving files."""
     job = args.job(spark, args.output, every=args.every, **args.options(spark, args))
-    job.run(*[Feed(folder, args.files_per_batch) for folder in args.feeds]).show(truncate=False)
+    job.catch_up(*[Feed(folder, args.files_per_batch, args.format) for folder in args.feeds])
+    if getattr(args, "finish", False):
+        job.finish()
+    job.result().show(truncate=False)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
 
 
 def _add_cleaning_options(parser: ArgumentParser) -> None:
@@ -165,6 +201,7 @@ def _add_stream_jobs(parser: ArgumentParser) -> None:
         command.add_argument("output", help="the folder for the job's tables and progress")
         command.add_argument("--every", help='such as "10 minutes"; without it, catch up and end')
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--format", choices=["parquet", "json"], default="parquet")
         command.set_defaults(job=job, options=options)
         return command
 
@@ -177,8 +214,17 @@ def _add_stream_jobs(parser: ArgumentParser) -> None:
     def windows(_: SparkSession, args: Namespace) -> dict:
         return {"grain": args.grain, "watermark": args.watermark}
 
-    for name, job in {"ingest": Ingest, "ingest-to-hourly": IngestToHourly}.items():
+    def closing(_: SparkSession, args: Namespace) -> dict:
+        return {"watermark": args.watermark, "disorder": args.disorder, **_cleaning(args)}
+
+    cleaners = {"ingest": Ingest, "ingest-to-hourly": IngestToHourly, "quality-log": LoggedIngest}
+    for name, job in cleaners.items():
         _add_cleaning_options(add(name, job, "attempts", options=lambda _, args: _cleaning(args)))
+    command = add("revisions", CycleRevisions, "attempts", options=closing)
+    command.add_argument("--watermark", type=_minutes, default="20", help="minutes of quiet")
+    command.add_argument("--disorder", type=_minutes, default="0", help="of files, in minutes")
+    command.add_argument("--finish", action="store_true", help="close all open cycles at the end")
+    _add_cleaning_options(command)
     command = add("collector", Collector, "uploads", "attempts", options=collecting)
     command.add_argument("--warehouse", required=True, help="where the readings go")
     _add_cleaning_options(command)
@@ -244,6 +290,8 @@ def build_parser() -> ArgumentParser:
 
     command = add("import-history", _import_history, "readings", "warehouse")
     command.add_argument("--csv-of-station", type=int, help="read this station's CSV export")
+    command = add("import-exports", _import_exports, "folder", "warehouse")
+    command.add_argument("--station-in-path", default=STATION_IN_PATH, help="a regular expression")
     command = add("append-uploads", _append_uploads, "uploads", "warehouse")
     command.add_argument("--load-time", type=datetime.fromisoformat, help="for unstamped uploads")
     command = add("backfill", _backfill, "attempts", "spool_lines", "warehouse", result=True)
@@ -261,9 +309,13 @@ def build_parser() -> ArgumentParser:
     points = add("downsample", _downsample, "warehouse", result=True)
     points.add_argument("quantiles", type=int)
     points.add_argument("--clamp", action="store_true", help="accept series with too few readings")
-    for command in (periods, points):
+    keyed = add("lookup", _lookup, "warehouse", result=True)
+    keyed.add_argument("column", choices=LOOKUP_COLUMNS)
+    keyed.add_argument("values", nargs="+", type=int)
+    for command in (periods, points, keyed):
         command.add_argument("--start", type=datetime.fromisoformat, help="excluded")
         command.add_argument("--end", type=datetime.fromisoformat, help="included")
+    for command in (periods, points):
         command.add_argument(
             "--per-station", dest="by", action="store_const", const=["station_id"], default=[]
         )
@@ -272,7 +324,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     command.add_argument("data_dir")
     lasting = add("create-views", _create_views, "warehouse", "namespace")
-    for command in (lasting, add("sql", _sql, "warehouse", "statement", result=True)):
+    inserting = add("insert", _insert, "warehouse", "namespace", "statement")
+    add("file-inserts", _file_inserts, "warehouse")
+    for command in (lasting, inserting, add("sql", _sql, "warehouse", "statement", result=True)):
         command.add_argument("--zone", default="UTC", help="where the views' days begin")
     _add_models(add("model", _model))
     _add_stream_jobs(add("stream", _stream))

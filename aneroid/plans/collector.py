@@ -5,15 +5,18 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aneroid.functions import clock
 from aneroid.jobs import spool
 from aneroid.jobs.ingest import import_history, ingest_attempts
+from aneroid.jobs.sql import run_sql
 from aneroid.jobs.uploads import append_uploads
+from aneroid.operators.uploads import conform_readings
 from aneroid.plans.cycles import INGEST_SQL, QUALITY_LOG_SQL, cleaned_sql
 from aneroid.plans.decoding import DECODED
-from aneroid.plans.statements import CYCLE, FIVE, READINGS, six_statistics
+from aneroid.plans.statements import CYCLE, FIVE, READINGS, UPLOADS, six_statistics
 from aneroid.plans.storage import SPOOL_MERGE_SQL
 from aneroid.plans.streams import STREAM_INGEST_SQL
-from aneroid.plans.uploads import APPENDED_UPLOADS_SQL
+from aneroid.plans.uploads import APPENDED_UPLOADS_SQL, CONFORM_READINGS_SQL
 from aneroid.schemas import CYCLE_KEY, MEASUREMENTS
 from aneroid.sources import catalog
 from aneroid.sources.inputs import load
@@ -79,6 +82,58 @@ FROM bucketed GROUP BY stage, bucket
 """
 
 
+_POSTED = f"upload_id, station_id, {FIVE}"
+_INSERTS = (
+    f"""INSERT INTO weather ({_POSTED}, created_at)
+        SELECT {_POSTED}, received_at FROM accepted WHERE received_at IS NOT NULL""",
+    f"INSERT INTO weather ({_POSTED}) SELECT {_POSTED} FROM accepted WHERE received_at IS NULL",
+)
+
+# The views have one row per period of the calendar, however many readings there are.
+_INSERTED = f"""
+SELECT /*+ BROADCAST(daily, hourly) */ upload_id, id, station_id, {FIVE}, created_at,
+    daily.temp_avg AS day_temp_avg, hourly.temp_avg AS hour_temp_avg
+FROM {{namespace}}.weather
+JOIN {{namespace}}.weather_daily daily ON day = {clock.floor_time_sql("created_at", clock.DAY)}
+JOIN {{namespace}}.weather_hourly hourly ON hour = {clock.floor_time_sql("created_at", clock.HOUR)}
+WHERE upload_id IS NOT NULL
+"""
+
+
+def sql_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert all acceptable uploads by SQL from a second session, and query them in the first."""
+    warehouse, namespace = Warehouse.in_scratch(spark), f"stations_{uuid.uuid4().hex}"
+    catalog.create_views(warehouse.readings, namespace)
+    import_history(warehouse, load(spark, data_dir, "readings"))
+    clerk = spark.newSession()
+    accepted = conform_readings(load(clerk, data_dir, "uploads")).where("status = 'ok'")
+    accepted.drop("body").distinct().createTempView("accepted")
+    for statement in _INSERTS:
+        run_sql(clerk, namespace, statement)
+    stamps = load(spark, data_dir, "uploads").select("upload_id", "received_at").distinct()
+    return (
+        spark.sql(_INSERTED.format(namespace=namespace))
+        .join(stamps, "upload_id")
+        .select(
+            *["upload_id", "id", "station_id", *MEASUREMENTS],
+            *["received_at", "created_at", "day_temp_avg", "hour_temp_avg"],
+        )
+    )
+
+
+# Without the ids and times that the table fills in. Unstamped uploads have a period to themselves.
+INSERTED_UPLOADS_SQL = f"""
+SELECT upload_id, station_id, {FIVE}, received_at,
+    avg(ds1820_temp) OVER (PARTITION BY date_trunc('day', received_at)) AS day_temp_avg,
+    avg(ds1820_temp) OVER (PARTITION BY date_trunc('hour', received_at)) AS hour_temp_avg
+FROM (
+    FROM ({CONFORM_READINGS_SQL}) NATURAL JOIN {UPLOADS} WHERE status = 'ok'
+    UNION ALL BY NAME SELECT ds1820_temp, created_at AS received_at FROM {READINGS}
+)
+QUALIFY upload_id IS NOT NULL
+"""
+
+
 def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream uploads and raw reads into the table of the history, and read all of it back."""
     warehouse = Warehouse.in_scratch(spark)

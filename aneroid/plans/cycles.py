@@ -269,8 +269,8 @@ def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.incidents.read().drop("created_at")
 
 
-QUALITY_LOG_SQL = f"""
-{_story_sql(DECODED)}, made AS (
+_INCIDENTS_OF_STORY = f"""
+made AS (
     SELECT {CYCLE}, sensor_ord, used_before, used, sane_numbers, silent, min(check_no) AS check_no
     FROM selections JOIN compared USING ({CYCLE})
     WHERE depths[sensor_ord] = depth AND sensor_ord <= coalesce(silent, 3) GROUP BY ALL
@@ -298,6 +298,14 @@ FROM events ASOF LEFT JOIN usable USING ({ATTEMPT})
 """
 
 
+def incidents_sql(decoded: str = DECODED) -> str:
+    """Every incident of the decoded attempts."""
+    return f"{_story_sql(decoded)}, {_INCIDENTS_OF_STORY}"
+
+
+QUALITY_LOG_SQL = incidents_sql()
+
+
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw device reads into typed readings without storing them."""
     return cleaning.ingest(load(spark, data_dir, "attempts"))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.plans.cycles import cleaned_sql
+from aneroid.plans.cycles import cleaned_sql, incidents_sql, ingested_sql
 from aneroid.plans.decoding import decoded_sql
 from aneroid.plans.statements import (
+    ATTEMPTS,
     CYCLE,
     FIVE,
     ON_TIME_ATTEMPTS,
@@ -20,7 +21,9 @@ from aneroid.sources.scratch import scratch_folder
 from aneroid.streaming.alerts import DeviationAlerts, FailureAlerts
 from aneroid.streaming.ingest import Ingest, IngestToHourly
 from aneroid.streaming.job import StreamJob
+from aneroid.streaming.quality import LoggedIngest
 from aneroid.streaming.replay import replay
+from aneroid.streaming.revisions import CycleRevisions
 from aneroid.streaming.rollups import FleetRollup, HourlyRollup, LocalDailyRollup
 from aneroid.streaming.stations import CurrentConditions, SlotReadings, StationSessions
 from aneroid.streaming.uploads import UploadAcks
@@ -63,6 +66,67 @@ FROM ({STREAM_INGEST_SQL}) GROUP BY 1
 """
 
 
+def stream_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the data-quality log current while device reads stream in, and read it back."""
+    job = LoggedIngest(spark, scratch_folder(spark, "stream"))
+    replay(job, (load(spark, data_dir, "attempts"), _ARRIVAL_ORDER["attempts"]))
+    return job.incidents().drop("created_at")
+
+
+STREAM_INCIDENTS_SQL = incidents_sql(decoded_sql(ON_TIME_ATTEMPTS))
+
+
+def _revised_cycles(spark: SparkSession, data_dir: str) -> CycleRevisions:
+    job = CycleRevisions(spark, scratch_folder(spark, "stream"))
+    replay(job, (load(spark, data_dir, "attempts"), _ARRIVAL_ORDER["attempts"]))
+    job.finish()
+    return job
+
+
+def stream_cycle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each cycle when its reads go quiet, and publish every later correction in a feed."""
+    return _revised_cycles(spark, data_dir).result()
+
+
+# Each closing is cleaned as if it were a cycle of its own, with all the reads so far.
+STREAM_CYCLE_REVISIONS_SQL = f"""
+WITH arrivals AS MATERIALIZED {ATTEMPTS}, closings AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS closing,
+        row_number() OVER (PARTITION BY {CYCLE} ORDER BY closed_at)::INT AS revision_no
+    FROM (
+        SELECT {CYCLE}, received_at + INTERVAL 20 MINUTES AS closed_at FROM arrivals
+        QUALIFY (lead(received_at) OVER (PARTITION BY {CYCLE} ORDER BY received_at) > closed_at)
+            IS NOT false
+    )
+), so_far AS MATERIALIZED (
+    SELECT arrivals.* REPLACE (closing AS cycle_id)
+    FROM arrivals JOIN closings USING ({CYCLE}) WHERE received_at < closed_at
+), outcomes AS (
+    SELECT closings.*, read_count, {FIVE}, created_at,
+        CASE WHEN created_at IS NOT NULL THEN struct_pack({FIVE}, created_at) END AS reading
+    FROM closings
+    JOIN (SELECT cycle_id AS closing, count(*) AS read_count FROM so_far GROUP BY 1) USING (closing)
+    LEFT JOIN ({ingested_sql(decoded_sql("so_far"))}) cleaned ON cleaned.cycle_id = closing
+)
+SELECT {CYCLE}, revision_no, closed_at, read_count,
+    CASE WHEN reading IS NOT DISTINCT FROM earlier THEN 'same' WHEN earlier IS NULL THEN 'added'
+        WHEN reading IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    {FIVE}, created_at
+FROM (SELECT *, lag(reading) OVER (PARTITION BY {CYCLE} ORDER BY closed_at) earlier FROM outcomes)
+"""
+
+
+def stream_revised_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the fleet's hourly statistics right by retractions, however late device reads come."""
+    return _revised_cycles(spark, data_dir).hourly()
+
+
+STREAM_REVISED_HOURLY_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS row_count, {six_statistics()}
+FROM ({ingested_sql()}) GROUP BY 1
+"""
+
+
 def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fleet's hourly statistics current, as the hourly view would show them."""
     return _replayed(FleetRollup, spark, data_dir, "readings", grain="hour")

@@ -1,5 +1,7 @@
 """The command line, from input files to output files. Its inputs are made up for the tests."""
 
+import uuid
+
 import pytest
 
 from aneroid.cli import build_parser, main
@@ -96,3 +98,26 @@ def test_a_ready_made_query_is_shown(spark, table, tmp_path, capsys):
 def test_a_job_with_two_feeds_takes_them_in_order():
     args = build_parser().parse_args(["stream", "upload-acks", "posts", "replies", "out"])
     assert (args.feeds, args.output) == (["posts", "replies"], "out")
+
+
+def test_exports_and_inserts_are_looked_up_by_station(spark, warehouse, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for station in (1, 2):
+        line = "1\t20.5\t\\N\t\\N\t\\N\t\\N\t2024-01-01 01:00:00+01\n"
+        (tmp_path / "exports" / f"station-{station}.tsv").write_text(line)
+    main(["import-exports", str(tmp_path / "exports"), warehouse.root])
+    statement = "INSERT INTO weather (station_id, ds1820_temp) VALUES (2, 7)"
+    main(["insert", warehouse.root, f"test_{uuid.uuid4().hex}", statement])
+    main(["file-inserts", warehouse.root])
+    main(["lookup", warehouse.root, "station_id", "2", "--output", str(tmp_path / "found")])
+    found = spark.read.parquet(str(tmp_path / "found"))
+    assert sorted_rows(found, "id", "source_id", "ds1820_temp") == [(2, 1, 20.5), (3, None, 7)]
+
+
+def test_a_feed_of_lines_is_closed_on_request(spark, tmp_path, capsys):
+    feed = tmp_path / "feed"
+    frame(spark, "attempts", cycle(1, [21], [21], [21])).write.json(str(feed))
+    (feed / "junk.json").write_text("no attempt")
+    options = ["--format", "json", "--watermark", "5", "--finish"]
+    main(["stream", "revisions", str(feed), str(tmp_path / "output"), *options])
+    assert "|added" in capsys.readouterr().out

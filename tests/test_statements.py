@@ -4,7 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from aneroid.plans.collector import COLLECTED_READINGS_SQL, stream_collector
+from aneroid.plans.collector import (
+    COLLECTED_READINGS_SQL,
+    INSERTED_UPLOADS_SQL,
+    sql_insert,
+    stream_collector,
+)
 from aneroid.plans.index import QUERIES
 from aneroid.plans.uploads import APPENDED_UPLOADS_SQL, readings_append
 from tests.support import assert_matches_sql, sql_rows
@@ -58,3 +63,14 @@ def test_collected_readings_match_their_statement(spark, fleet_dir):
     assert len(collected["id"].unique()) == len(collected)
     origins = collected.sort_by("id")["origin"].to_pylist()
     assert "history" not in origins[origins.count("history") :]
+
+
+def test_inserted_uploads_match_their_statement(spark, data_dir):
+    inserted = sql_insert(spark, data_dir).toArrow()
+    assert_matches_sql(inserted.drop(["id", "created_at"]), INSERTED_UPLOADS_SQL, data_dir)
+    [(highest,)] = sql_rows("SELECT max(id) FROM readings", data_dir)
+    rows = inserted.to_pylist()
+    assert sorted(row["id"] for row in rows) == list(range(highest + 1, highest + 1 + len(rows)))
+    assert all(row["received_at"] in (None, row["created_at"]) for row in rows)
+    [stamp] = {row["created_at"] for row in rows if row["received_at"] is None}
+    assert stamp is not None
