@@ -112,7 +112,8 @@ def _anchors(visits: DataFrame) -> DataFrame:
     own = crowded.groupBy("vec_id").agg(F.max(F.struct("size", "key")).alias("largest"))
     nearby = crowded.join(own, "vec_id").groupBy("key").agg(F.max("largest").alias("largest"))
     offered = lookup(crowded, materialize(nearby), ["key"], ["vec_id"])
-    return offered.groupBy("vec_id").agg(F.max("largest")["key"].alias("anchor"))
+    chosen = offered.groupBy("vec_id").agg(F.max("largest").alias("largest"))
+    return materialize(chosen.selectExpr("vec_id", "largest.key AS anchor", "largest.size"))
 
 
 def _fit_centres(space: _Space, sample: pa.Table) -> pa.Table:
@@ -143,13 +144,14 @@ def _join_crowds(space: _Space, batches: Batches) -> Batches:
 
 def _crowds(points: DataFrame, visits: DataFrame, space: _Space) -> DataFrame:
     """The points that link with a centre: their ``crowd``, and whether they are ``in_core``."""
-    anchored = materialize(points.drop("keys").join(_anchors(visits), "vec_id"))
+    anchored = materialize(points.drop("keys").join(small_or_shuffled(_anchors(visits)), "vec_id"))
+    drawn = anchored.where(F.pmod(F.xxhash64("vec_id"), "size") < _CENTRE_SAMPLE)
     draw = F.row_number().over(Window.partitionBy("anchor").orderBy(F.xxhash64("vec_id")))
-    sample = anchored.withColumn("draw", draw).where(F.col("draw") <= _CENTRE_SAMPLE)
+    sample = drawn.withColumn("draw", draw).where(F.col("draw") <= _CENTRE_SAMPLE)
     fit = partial(_fit_centres, space)
     centres = materialize(map_groups(sample, ["anchor"], fit, "anchor long, centres binary"))
     within_64_mb = 2**24 // (_MOST_CENTRES * space.width)
-    offered = lookup(anchored, centres, ["anchor"], ["vec_id"], broadcast_rows=within_64_mb)
+    offered = lookup(anchored, centres, ["anchor"], ["vec_id"], "inner", within_64_mb)
     fields = "vec_id long, copies long, crowd long, in_core boolean"
     return materialize(map_batches(offered, partial(_join_crowds, space), fields))
 
@@ -247,7 +249,7 @@ def _links(points: DataFrame, space: _Space, tile_vectors: int) -> DataFrame:
     visits = _visits(points)
     crowds = _crowds(points, visits, space)
     dealt = (
-        _cells(_meetings(visits, crowds), tile_vectors)
+        small_or_shuffled(materialize(_cells(_meetings(visits, crowds), tile_vectors)))
         .join(points, "vec_id")
         .withColumn("earlier", F.filter("keys", lambda other: other < F.col("key")))
         .drop("keys")
@@ -286,10 +288,10 @@ def link_embeddings(
     kind = "f4" if dict(vectors.dtypes)["vector"] == "array<float>" else "f8"
     space = _Space(kind, width, hashing.threshold)
     firsts = (
-        vectors.join(classes.where("vec_id = class_id"), ["vec_id", "digest"])
-        .select("vec_id", "copies", "vector")
-        .repartition(_partitions(vectors), "vec_id")
+        vectors.repartition(_partitions(vectors), "vec_id", "digest")
+        .join(classes.where("vec_id = class_id"), ["vec_id", "digest"])
         .distinct()
+        .select("vec_id", "copies", "vector")
     )
     fields = "vec_id long, copies long, vector binary, keys array<long>"
     hashed = map_batches(firsts, partial(_hash, hashing, hashing.tables(width), space), fields)
