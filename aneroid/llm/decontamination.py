@@ -2,51 +2,64 @@
 
 A seed is the hash of a window of words in which a mask ignores some places (Ma, Tromp and Li,
 "PatternHunter", 2002). The seeds of both sides are joined, and around each hit the two texts are
-compared word by word. A Bloom filter keeps the seeds that cannot match out of the shuffle.
+compared word by word. Bloom filters keep the hashes that cannot match out of the join.
+
+Items often share a prompt, and comparing each of them with each text that has it would take their
+product. Around a seed that the benchmark has more than once, both sides therefore hash whole
+*passages*: every choice of enough words within a window. Equal hashes need no comparison, and a
+passage is credited to the first item that has it. No hash then meets more than one benchmark row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aneroid.functions.evaluation import with_once
 from aneroid.llm import words
+from aneroid.llm.bloom import broadcast_filter, passing
+from aneroid.llm.hash_arrays import run_bounds, sort_keys
 from aneroid.llm.tasks import Batches, map_batches, text_slices, texts_of
 from aneroid.operators.skew import small_or_shuffled
 from aneroid.sources.scratch import materialize
 
-# The filter has 64 bits per benchmark seed, up to 128 MiB. Beyond that it lets more seeds
-# through to the join, which costs time and changes no result.
-_FILTER_WORDS = (2**10, 2**24)
-_FILTER_BITS_PER_SEED = 6
+# The scripts that are written without blanks, and the punctuation and blanks beyond ASCII.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
+_SEPARATORS = r"[^\x00-\x7F\P{P}]|[^\x00-\x7F\P{Z}]"
+
+_BROADCAST_KEYS = 250_000
+_PASSAGE_STARTS = 4096
+
+_KEY_FIELDS = (
+    "id long, text_hash long, n_words long, word long, key long, context array<int>, shape long"
+)
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """Texts overlap where ``matches`` of ``window`` aligned words are equal.
 
-    Words are runs of letters and digits, and A-Z is lower-cased. An item with fewer than
-    ``matches`` words must occur whole. One with fewer than ``shortest_item`` words is too common
-    a phrase to be evidence, and overlaps with nothing. The ``masks`` are checked to be lossless:
-    wherever the replaced words stand, one mask fits between them.
+    Words are runs of letters and digits, and A-Z is lower-cased. In scripts without blanks, each
+    character is a word. An item with fewer than ``matches`` words, however few, overlaps where it
+    occurs whole. The ``masks`` are checked to be lossless: wherever the replaced words stand, one
+    mask fits between them.
     """
 
     window: int = 13
     matches: int = 10
-    shortest_item: int = 8
     masks: tuple[str, ...] = ("111111", "11011011", "11100111", "110101011", "1110000000111")
 
     def __post_init__(self):
-        if not 0 < self.shortest_item <= self.matches <= self.window <= 24:
-            raise ValueError("need 0 < shortest_item <= matches <= window <= 24")
-        alignments = [range(self.shortest_item), *combinations(range(self.window), self.matches)]
-        if not all(self._is_hit(set(equal)) for equal in alignments):
+        if not 0 < self.matches <= self.window <= 24:
+            raise ValueError("need 0 < matches <= window <= 24")
+        if not all(self._is_hit(set(places)) for places in self.shapes):
             raise ValueError(f"the masks {self.masks} would miss some overlaps")
 
     def _is_hit(self, equal: set[int]) -> bool:
@@ -56,6 +69,12 @@ class OverlapRule:
             for start in equal
         )
 
+    @cached_property
+    def shapes(self) -> np.ndarray:
+        """The places that the words of a passage can have, counted from its first."""
+        later = combinations(range(1, self.window), self.matches - 1)
+        return np.array([(0, *places) for places in later])
+
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can start."""
@@ -67,85 +86,199 @@ class OverlapRule:
         return self.lead + self.window
 
 
-def _filter_bits(seeds: np.ndarray) -> Iterator[np.ndarray]:
-    return (seeds >> (6 * turn) & 63 for turn in range(_FILTER_BITS_PER_SEED))
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A blocked Bloom filter: a seed's high bits pick a word, and its low bits some bits in it."""
-    size = int(np.clip(2 ** seeds.count().bit_length(), *_FILTER_WORDS))
-    bits = [f"shiftleft(1L, int(seed >> {6 * turn} & 63))" for turn in range(_FILTER_BITS_PER_SEED)]
-    filled = (
-        seeds.groupBy(F.expr(f"int(seed >> 40 & {size - 1}) AS word"))
-        .agg(F.expr(f"bit_or({' | '.join(bits)}) AS bits"))
-        .toArrow()
-    )
-    bloom = np.zeros(size, np.uint64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return bloom
-
-
-def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    stored = bloom[(seeds >> 40).view(np.int64) & (len(bloom) - 1)]
-    at = np.flatnonzero(stored >> (seeds & 63) & 1)
-    return at[np.all([stored[at] >> bit & 1 for bit in _filter_bits(seeds[at])], axis=0)]
-
-
-def _find_seeds(rule: OverlapRule, bloom: Broadcast | None, batches: Batches) -> Batches:
-    for rows in text_slices(batches):
-        text = words.hash_words(rows["text"], words.ALPHANUMERIC)
-        for number, mask in enumerate(rule.masks):
-            seeds = words.window_hashes(text.values, mask) + np.uint64(number)
-            at = np.arange(len(seeds)) if bloom is None else _passing(bloom.value, seeds)
-            at = at[at + len(mask) <= text.bounds[text.owners_at(at) + 1]]
-            owners = text.owners_at(at)
-            around = at[:, None] + np.arange(-rule.lead, rule.window)
-            starts, stops = text.bounds[owners, None], text.bounds[owners + 1, None]
-            outside = ((around < starts) | (around >= stops)).ravel()
-            context = text.values.take(around.ravel(), mode="clip").astype(np.int32)
-            offsets = np.arange(len(at) + 1, dtype=np.int32) * rule.context
-            yield pa.record_batch(
-                {
-                    "id": rows["id"].take(owners),
-                    "text_hash": rows["text_hash"].take(owners),
-                    "n_words": text.sizes[owners],
-                    "word": at - text.bounds[owners],
-                    "seed": seeds[at].view(np.int64),
-                    "context": pa.ListArray.from_arrays(offsets, pa.array(context, mask=outside)),
-                }
-            )
+class _Texts:
+    """A slice of texts, and the keys that they give: seeds with a context, others with a shape."""
+
+    def __init__(self, rows: pa.RecordBatch, rule: OverlapRule):
+        spaced = pc.replace_substring_regex(rows["text"], _UNSPACED, r" \0 ")
+        spaced = pc.replace_substring_regex(spaced, _SEPARATORS, " ")
+        self._rows, self._rule = rows, rule
+        self._text = words.hash_words(spaced, words.ALPHANUMERIC)
+
+    def seeds(self, wanted: Broadcast | None = None) -> Batches:
+        """The ``wanted`` seeds, each with the words that can share a window with it."""
+        for mask, seeds in self._seeds.items():
+            at = self._fitting(passing(wanted, seeds), len(mask))
+            around = at[:, None] + np.arange(-self._rule.lead, self._rule.window)
+            outside = self._text.owners_at(around) != self._text.owners_at(at)[:, None]
+            outside |= around < at[:, None] + len(mask) - self._rule.window
+            context = self._text.values.take(around.ravel(), mode="clip").astype(np.int32)
+            offsets = np.arange(len(at) + 1, dtype=np.int32) * self._rule.context
+            contexts = pa.ListArray.from_arrays(offsets, pa.array(context, mask=outside.ravel()))
+            yield self._keys(at, seeds[at], context=contexts)
+
+    def passages(self, near: Broadcast, wanted: Broadcast | None = None) -> Batches:
+        """The ``wanted`` passages around the seeds of ``near``, at their first and last place."""
+        hits = np.concatenate([passing(near, seeds) for seeds in self._seeds.values()])
+        starts = np.unique(np.maximum(np.unique(hits)[:, None] - np.arange(self._rule.lead + 1), 0))
+        shapes, places = self._rule.shapes, np.arange(self._rule.window)
+        for some in np.array_split(starts, len(starts) // _PASSAGE_STARTS + 1):
+            windows = self._text.values.take(some[:, None] + places, mode="clip")
+            placed = words.scramble(windows + places.astype(np.uint64) * words.GOLDEN)
+            keys = sum(placed[:, column] for column in shapes.T).ravel()
+            found = passing(wanted, keys)
+            at, shape = some[found // len(shapes)], shapes[found % len(shapes)]
+            fits = np.flatnonzero(at + shape[:, -1] < self._ends(at))
+            order, ascending = sort_keys(keys[found[fits]])
+            runs = run_bounds(ascending, self._text.owners_at(at[fits[order]]))
+            kept = fits[order[np.union1d(runs[:-1], runs[1:] - 1)]]
+            yield self._keys(at[kept], keys[found[kept]], shape=(1 << shape[kept]).sum(axis=1))
+
+    def short_texts(self) -> Batches:
+        """The texts that have too few words for a passage, each as one phrase."""
+        for length in range(1, self._rule.matches):
+            at = self._text.bounds[:-1][self._text.sizes == length]
+            yield self._keys(at, self._phrases(length)[at], shape=np.full(len(at), 2**length - 1))
 
+    def phrases(self, lengths: Sequence[int], wanted: Broadcast) -> Batches:
+        """The ``wanted`` runs of words that have one of the ``lengths``."""
+        for length in lengths:
+            keys = self._phrases(length)
+            at = self._fitting(passing(wanted, keys), length)
+            yield self._keys(at, keys[at])
+
+    def _phrases(self, length: int) -> np.ndarray:
+        return ~words.window_hashes(self._text.values, "1" * length)
+
+    @cached_property
+    def _seeds(self) -> dict[str, np.ndarray]:
+        return {
+            mask: words.window_hashes(self._text.values, mask) + np.uint64(number)
+            for number, mask in enumerate(self._rule.masks)
+        }
+
+    def _ends(self, at: np.ndarray) -> np.ndarray:
+        return self._text.bounds[self._text.owners_at(at) + 1]
+
+    def _fitting(self, at: np.ndarray, length: int) -> np.ndarray:
+        return at[at + length <= self._ends(at)]
+
+    def _keys(self, at: np.ndarray, keys: np.ndarray, **detail: pa.Array) -> pa.RecordBatch:
+        owners = self._text.owners_at(at)
+        columns = {
+            "id": self._rows["id"].take(owners),
+            "text_hash": self._rows["text_hash"].take(owners),
+            "n_words": self._text.sizes[owners],
+            "word": at - self._text.bounds[owners],
+            "key": keys.view(np.int64),
+            "context": pa.nulls(len(at), pa.list_(pa.int32())),
+            "shape": pa.nulls(len(at), pa.int64()),
+        }
+        return pa.record_batch(columns | detail)
+
+
+def _keys(texts: DataFrame, rule: OverlapRule, *finders: Callable[[_Texts], Batches]) -> DataFrame:
+    """The keys that the ``finders`` take from texts with ids, in one pass."""
+
+    def find(batches: Batches) -> Batches:
+        for rows in text_slices(batches):
+            hashed = _Texts(rows, rule)
+            yield from (keys for finder in finders for keys in finder(hashed) if len(keys))
 
-def _seeds(texts: DataFrame, rule: OverlapRule, bloom: Broadcast | None = None) -> DataFrame:
-    fields = "id long, text_hash long, n_words long, word long, seed long, context array<int>"
     named = texts.toDF("id", "text").withColumn("text_hash", F.xxhash64("text"))
-    return map_batches(named, partial(_find_seeds, rule, bloom), fields)
+    return map_batches(named, find, _KEY_FIELDS)
 
 
-def _verified_words(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row per equal word in the windows around the hits that have enough of them."""
+def _verified_places(rule: OverlapRule) -> tuple[Column, Column]:
+    """The bits of a hit's ``equal`` words, and of those in windows that have enough of them."""
     equal = [
         f"IF(doc.context[{place}] = item.context[{place}], {2**place}L, 0L)"
         for place in range(rule.context)
     ]
     windows = [f"(equal & {(2**rule.window - 1) << start}L)" for start in range(rule.lead + 1)]
-    enough = f"least({rule.matches}, item.n_words)"
-    verified = [f"IF(bit_count({window}) >= {enough}, {window}, 0L)" for window in windows]
-    return (
-        hits.withColumn("equal", F.expr(" | ".join(equal)))
-        .withColumn("verified", F.expr(" | ".join(verified)))
-        .withColumn("place", F.explode(F.lit(list(range(rule.context)))))
-        .where("getbit(verified, place) = 1")
-        .selectExpr(
-            "doc.id AS doc_id",
-            "doc.text_hash",
-            "item.id AS item_id",
-            "item.text_hash AS item_hash",
-            "item.n_words AS item_words",
-            f"doc.word + place - {rule.lead} AS doc_word",
-            f"item.word + place - {rule.lead} AS item_word",
+    enough = [f"IF(bit_count({window}) >= {rule.matches}, {window}, 0L)" for window in windows]
+    verified = f"coalesce(item.shape << {rule.lead}, {' | '.join(enough)})"
+    return F.expr(" | ".join(equal)), F.expr(verified)
+
+
+class BenchmarkIndex:
+    """The keys of a ``benchmark`` (``item_id``, ``text``), each with its first place there."""
+
+    def __init__(self, benchmark: DataFrame, rule: OverlapRule = OverlapRule()):
+        items = benchmark.selectExpr("bigint(item_id) AS id", "string(text) AS text").distinct()
+        texts = materialize(
+            items.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("n_items"))
+        )
+        keys = partial(_keys, texts.select("id", "text"), rule)
+        seeds = materialize(keys(_Texts.seeds).where(F.col("n_words") >= rule.matches))
+        self._rule = rule
+        self._items = items.selectExpr("id AS member_id", "xxhash64(text) AS text_hash")
+        self._repeated = materialize(seeds.groupBy("key").count().where("count > 1").select("key"))
+        self._passages = partial(_Texts.passages, near=broadcast_filter(self._repeated))
+        self._places = materialize(
+            seeds.join(self._repeated, "key", "anti")
+            .unionByName(keys(self._passages, _Texts.short_texts))
+            .join(texts.selectExpr("xxhash64(text) AS text_hash", "n_items"), "text_hash")
+        )
+        first = F.min(F.struct("id", "text_hash", "word", "n_words", "shape", "context"))
+        self._firsts = materialize(
+            self._places.groupBy("key", "text_hash", "n_items")
+            .agg(first.alias("first"))
+            .groupBy("key")
+            .agg(F.min("first").alias("first"), F.sum("n_items").alias("n_items"))
+            .select("key", "first.*", "n_items")
+        )
+
+    def members(self) -> DataFrame:
+        """Each ``item_id`` that passages are credited to, with each ``member_id`` that has one."""
+        credited = self._firsts.selectExpr("key", "id AS item_id")
+        holders = self._places.join(credited, "key").select("item_id", "text_hash").distinct()
+        return holders.join(self._items, "text_hash").select("item_id", "member_id").distinct()
+
+    def overlaps(self, documents: DataFrame) -> DataFrame:
+        """The rows of :func:`find_overlaps`."""
+        lead = self._rule.lead
+        per_pair = ["doc_id", "text_hash", "item_id", "item_hash", "item_words"]
+        # An item's words are ticked off in blocks of 64 bits, of which a hit touches two at most.
+        blocks = """stack(2, item_word div 64, places << (item_word % 64),
+            item_word div 64 + 1, places >>> 1 >>> (63 - item_word % 64)) AS (block, found)"""
+        return (
+            self.hits(documents)
+            .selectExpr("*", blocks)
+            .where("found != 0")
+            .groupBy(*per_pair, "block")
+            .agg(
+                F.expr(f"min(word + bit_count((places & -places) - 1)) - {lead} AS first_word"),
+                F.expr(f"max(word + length(bin(places)) - 1) - {lead} AS last_word"),
+                F.expr("bit_count(bit_or(found)) AS matched_words"),
+                F.max("n_items").alias("n_items"),
+            )
+            .groupBy(*per_pair)
+            .agg(
+                F.min("first_word").alias("first_word"),
+                F.max("last_word").alias("last_word"),
+                F.sum("matched_words").alias("matched_words"),
+                F.max("n_items").alias("n_items"),
+            )
+            .selectExpr(
+                *["doc_id", "item_id", "first_word", "last_word", "matched_words", "item_words"],
+                *["matched_words / item_words AS coverage", "n_items", "text_hash"],
+            )
+        )
+
+    def hits(self, documents: DataFrame) -> DataFrame:
+        """Each verified hit, with its equal ``places`` as bits that start before its ``word``."""
+        short = self._firsts.where(F.col("n_words") < self._rule.matches)
+        lengths = [length for (length,) in short.select("n_words").distinct().collect()]
+        wanted = broadcast_filter(self._firsts.select("key"))
+        finders = [_Texts.seeds, partial(_Texts.phrases, lengths=lengths)]
+        if not self._repeated.isEmpty():
+            finders.append(self._passages)
+        known = small_or_shuffled(self._firsts, _BROADCAST_KEYS).alias("item")
+        equal, verified = _verified_places(self._rule)
+        return (
+            _keys(texts_of(documents), self._rule, *[partial(f, wanted=wanted) for f in finders])
+            .alias("doc")
+            .join(known, "key")
+            .withColumn("equal", equal)
+            .transform(with_once, "places", verified)
+            .where("places != 0")
+            .selectExpr(
+                *["doc.id AS doc_id", "doc.text_hash", "doc.word", "places"],
+                *["item.id AS item_id", "item.text_hash AS item_hash", "n_items"],
+                *["int(item.word) AS item_word", "item.n_words AS item_words"],
+            )
         )
-    )
 
 
 def find_overlaps(
@@ -154,38 +287,31 @@ def find_overlaps(
     """One row per document (``doc_id``, ``text``) and item (``item_id``, ``text``) that overlap.
 
     ``first_word`` and ``last_word`` enclose the overlap in the document, counting from 0.
-    ``matched_words`` of the item's ``item_words`` were found, which is its ``coverage``.
+    ``matched_words`` of the item's ``item_words`` were found, which is its ``coverage``. A passage
+    that the benchmark has in several places counts for the first, in the item with the lowest id.
+    Up to ``n_items`` items share the row's passages; :meth:`BenchmarkIndex.members` lists them.
 
-    Null and empty texts overlap with nothing, and repeated rows count once. Ids may be null or
-    shared; ``text_hash``, the ``xxhash64`` of a document's text, then tells the rows apart.
+    Null and empty texts overlap with nothing, long ones are searched whole, and repeated rows
+    count once. Ids may be null or shared; ``text_hash``, the ``xxhash64`` of a document's text,
+    then tells the rows apart. An empty table gives no rows. Other columns are ignored, whatever
+    their names.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    item_seeds = materialize(_seeds(items, rule).where(F.col("n_words") >= rule.shortest_item))
-    bloom = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
-    doc_seeds = _seeds(texts_of(documents), rule, bloom)
-    hits = doc_seeds.alias("doc").join(item_seeds.alias("item"), "seed")
-    return (
-        _verified_words(hits, rule)
-        .groupBy("doc_id", "text_hash", "item_id", "item_hash", "item_words")
-        .agg(
-            F.min("doc_word").alias("first_word"),
-            F.max("doc_word").alias("last_word"),
-            F.count_distinct("item_word").alias("matched_words"),
-        )
-        .select(
-            *["doc_id", "item_id", "first_word", "last_word", "matched_words", "item_words"],
-            F.expr("matched_words / item_words AS coverage"),
-            "text_hash",
-        )
-    )
+    return BenchmarkIndex(benchmark, rule).overlaps(documents)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    shortest_item: int = 1,
 ) -> DataFrame:
-    """The rows of ``documents``, with all their columns, that overlap with no benchmark item."""
-    overlaps = find_overlaps(documents, benchmark, rule)
-    leaks = small_or_shuffled(materialize(overlaps.select("doc_id", "text_hash").distinct()))
+    """The rows of ``documents``, with all their columns, that overlap with no benchmark item.
+
+    Every item counts. Raise ``shortest_item`` if some are mere answers, such as "yes".
+    """
+    hits = BenchmarkIndex(benchmark, rule).hits(documents)
+    leaks = hits.where(F.col("item_words") >= shortest_item).select("doc_id", "text_hash")
+    leaks = small_or_shuffled(materialize(leaks.distinct()))
     is_same_row = [
         documents["doc_id"].eqNullSafe(leaks["doc_id"]),
         F.xxhash64(documents["text"]) == leaks["text_hash"],

@@ -1,50 +1,99 @@
+"""All benchmark items and documents here are made up for the tests."""
+
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
-from aneroid.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
+from aneroid.llm.decontamination import (
+    BenchmarkIndex,
+    OverlapRule,
+    drop_contaminated,
+    find_overlaps,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
 from tests.support import sorted_rows
 
 ITEM_FIELDS = "item_id long, text string"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PROMPT = "Read the following question with care and then choose the best answer below"
+
+
+def passages(found):
+    """Every choice of 10 words within 13, as its content and its places."""
+    for start in range(len(found)):
+        for later in combinations(range(start + 1, min(start + 13, len(found))), 9):
+            yield tuple((at - start, found[at]) for at in (start, *later)), (start, *later)
+
 
+def phrases(found):
+    """Every run of fewer than 10 words."""
+    for start in range(len(found)):
+        for stop in range(start + 1, min(start + 9, len(found)) + 1):
+            yield tuple(found[start:stop]), range(start, stop)
 
-def brute_force(text, item):
-    """The (document word, item word) pairs of all windows with enough equal words."""
-    doc, item = (words_of(side, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") for side in (text, item))
-    pairs = set()
-    for shift in range(-len(item), len(doc)):
-        aligned = range(max(-shift, 0), min(len(item), len(doc) - shift))
-        equal = [at for at in aligned if doc[at + shift] == item[at]]
-        for start in equal:
-            window = [at for at in equal if start <= at < start + 13]
-            if len(window) >= min(10, len(item)) >= 8:
-                pairs |= {(at + shift, at) for at in window}
-    return pairs
+
+def brute_force(texts, items):
+    credited = {}
+    for item_id, item in enumerate(words_of(item, WORD) for item in items):
+        credited.setdefault(tuple(item), (item_id, range(len(item))))
+        for content, places in passages(item):
+            credited.setdefault(content, (item_id, places))
+    for doc_id, text in enumerate(words_of(text, WORD) for text in texts):
+        aligned = defaultdict(set)
+        for content, places in (*passages(text), *phrases(text)):
+            if content in credited:
+                aligned[credited[content][0]] |= {*zip(places, credited[content][1], strict=True)}
+        for item_id, pairs in sorted(aligned.items()):
+            yield doc_id, item_id, min(pairs)[0], max(pairs)[0], len({at for _, at in pairs})
 
 
 def test_overlaps_equal_brute_force(spark):
     rng = random.Random(2)
-    items = [prose(rng, length) for length in (3, 7, 8, 9, 10, 13, 14, 25, 60)]
-    texts = list(ODD_TEXTS)
-    for _ in range(150):
+    items = [prose(rng, length) for length in (*range(1, 11), 13, 14, 25, 140)]
+    items += [PROMPT.split() + prose(rng, length) for length in (0, 2, 8, 20)]
+    items += [items[12], items[13][30:70], ["la"] * 30, [word.upper() for word in items[4]]]
+    texts = ODD_TEXTS[:4]
+    for _ in range(200):
         share = rng.choice([0, 0, 0.1, 0.25, 0.4])
         leak = [word if rng.random() >= share else "other" for word in rng.choice(items)]
-        around = [prose(rng, rng.choice([0, 20])) for _ in range(2)]
+        around = [prose(rng, rng.choice([0, 12])) for _ in range(2)]
         texts.append(", ".join(around[0] + leak[rng.choice([0, 0, 4]) :] + around[1]).upper())
     items = [" ".join(item) for item in items] + [None, ""]
-    expected = [
-        (doc_id, item_id, min(pairs)[0], max(pairs)[0], len({at for _, at in pairs}))
-        for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        if (pairs := brute_force(text, item))
-    ]
+    expected = list(brute_force(texts + items, items))
     benchmark = table(spark, ITEM_FIELDS, 2 * list(enumerate(items)))
-    found = find_overlaps(documents(spark, 2 * list(enumerate(texts))), benchmark)
-    assert 30 < len(expected) < 120
+    found = find_overlaps(documents(spark, 2 * list(enumerate(texts + items))), benchmark)
+    assert {item_id for _, item_id, *_ in expected} >= set(range(18))
     assert sorted_rows(found, *found.columns[:5]) == expected
 
 
+def test_short_questions_and_scripts_without_blanks_are_found(spark):
+    items = ["Who wrote the novel Pride and Prejudice?", "《红楼梦》的作者是哪一位清代小说家？", "何時ですか"]
+    texts = [items[0], f"问题:{items[1]}答案", "红楼梦的作者是哪一个清代小说家", f"今は{items[2]}。", "作者是谁"]
+    benchmark = table(spark, ITEM_FIELDS, list(enumerate(items)))
+    found = find_overlaps(documents(spark, list(enumerate(texts + ODD_TEXTS))), benchmark)
+    assert sorted_rows(found, "doc_id", "item_id", "matched_words", "item_words") == [
+        (0, 0, 7, 7),
+        (1, 1, 15, 15),
+        (2, 1, 14, 15),
+        (3, 2, 5, 5),
+    ]
+
+
+def test_a_shared_prompt_costs_the_sum_of_both_sides_and_not_their_product(spark):
+    def prompted(kind):
+        return [(at, f"{PROMPT} {kind}{at}a {kind}{at}b {kind}{at}c") for at in range(2000)]
+
+    index = BenchmarkIndex(table(spark, ITEM_FIELDS, prompted("item")))
+    given = documents(spark, [*prompted("doc"), (5000, prompted("item")[7][1])])
+    assert index.hits(given).count() < 300 * 2001
+    found = sorted_rows(index.overlaps(given), "doc_id", "item_id", "matched_words", "n_items")
+    assert found == [*[(at, 0, 13, 2000) for at in (*range(2000), 5000)], (5000, 7, 15, 1)]
+    assert index.members().where("item_id = 0").count() == 2000
+    assert index.members().count() == 3999
+
+
 def test_only_contaminated_rows_go_whatever_their_ids(spark):
     rng = random.Random(3)
     item, long_text = (" ".join(prose(rng, length)) for length in (20, 50_000))
@@ -57,6 +106,13 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     assert drop_contaminated(given, table(spark, ITEM_FIELDS, [])).count() == 7
 
 
+def test_the_caller_may_spare_texts_that_hold_only_a_very_short_item(spark):
+    given = documents(spark, [(1, "Yes, indeed"), (2, "So is it true?")])
+    benchmark = table(spark, ITEM_FIELDS, [(1, "yes"), (2, "Is it true?")])
+    assert drop_contaminated(given, benchmark).isEmpty()
+    assert sorted_rows(drop_contaminated(given, benchmark, shortest_item=2), "doc_id") == [(1,)]
+
+
 def test_lossy_masks_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("111111", "11011011"))
