@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame functions only.
 
 A source's documents are laid end to end in a seeded order, and again for each further epoch. That
-stream is cut into blocks of equally many words. The mix has one seat per block of its budget. A
-source bids ``target / 1, target / 3, target / 5, ...`` and the seats go to the highest bids in
-turn, so every shard, and every prefix of the mix, is close to the target weights.
+stream is cut, up to the source's target, into blocks of equally many words; only the last may be
+shorter. The mix has one seat per block. A source bids ``target / 1, target / 3, target / 5, ...``
+and the seats go to the highest bids in turn, so every shard, and every prefix of the mix, is close
+to the target weights.
 """
 
 import math
@@ -18,8 +19,8 @@ from aneroid.llm.words import WORD_PATTERN
 from aneroid.operators.skew import join_null_safe, lookup, splittable
 from aneroid.sources.scratch import materialize
 
-# Blocks shrink for a small budget, so that an average source still gets this many.
-_BLOCKS_PER_SOURCE = 256
+# The words that a source gives: its target, as a whole number.
+_GOAL = "bigint(round(target))"
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,11 @@ class Mix:
             self.documents.where("size > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(self.max_epochs - 1))))
             .withColumn("start", F.expr("epoch * source_size + offset"))
+            .where(f"start < {_GOAL}")
             .withColumn("block", F.expr(blocks))
             .withColumn("first_word", F.expr(f"greatest(block * {width} - start, 0)"))
             .withColumn("stop", F.expr(f"least((block + 1) * {width} - start, size)"))
-            .withColumn("n_words", F.expr("stop - first_word"))
+            .withColumn("n_words", F.expr(f"least(stop, {_GOAL} - start) - first_word"))
         )
         return join_null_safe(pieces, self.seats, ["source", "block"], "inner").select(
             "shard", "seat", "source", "doc_id", "epoch", "offset", "first_word", "n_words"
@@ -82,7 +84,10 @@ class Mix:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words. A null text has none."""
+    """``doc_id``, ``source`` and ``size``, the number of words. A null text has none.
+
+    Other columns are ignored, whatever their names.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     return materialize(documents.select("doc_id", "source", size.alias("size")))
 
@@ -119,12 +124,13 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _apportion(sources: DataFrame, n_seats: int, width: int, shard_blocks: int) -> DataFrame:
-    """The highest ``n_seats`` bids in order. A source's ``turn`` counts its bids from 0."""
+def _apportion(sources: DataFrame, width: int, shard_blocks: int) -> DataFrame:
+    """A bid for each block, from the highest down. A source's ``turn`` counts its bids from 0."""
+    bidders = sources.selectExpr("source", "target", f"({_GOAL} + {width - 1}) DIV {width} n_bids")
+    n_seats = bidders.agg(F.sum("n_bids")).first()[0] or 0
     # Bids are made in runs, so that no array or task holds all those of a large source.
     bids = (
-        sources.where("target > 0")
-        .selectExpr("source", "target", f"(supply + {width - 1}) DIV {width} AS n_bids")
+        bidders.where("n_bids > 0")
         .withColumn("run_length", F.ceil(F.sqrt("n_bids")))
         .withColumn("run", F.expr("explode(sequence(0, n_bids - 1, run_length))"))
         .repartition("source", "run")
@@ -134,11 +140,8 @@ def _apportion(sources: DataFrame, n_seats: int, width: int, shard_blocks: int)
     # Reciprocal quotients are evenly spaced, with about ``n_seats`` of them below ``2 / width``.
     stretch = F.floor(F.lit(math.sqrt(n_seats) * width / 2) / F.col("quotient"))
     order = [F.desc("quotient"), F.asc_nulls_last("source")]
-    return (
-        with_total_before(bids, "seat", F.lit(1), [], stretch, order)
-        .where(F.col("seat") < n_seats)
-        .withColumn("shard", F.expr(f"seat DIV {shard_blocks}"))
-    )
+    seated = with_total_before(bids, "seat", F.lit(1), [], stretch, order)
+    return seated.withColumn("shard", F.expr(f"seat DIV {shard_blocks}"))
 
 
 def _shuffle(
@@ -159,13 +162,11 @@ def mix_sources(sized: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
     Null is a source like any other. A source without a positive weight, and a document without
     words, gives nothing. Repeated rows and rows without an id are documents of their own. Equal
-    bids go to the source that sorts first. The windows without a key see one row per source.
+    bids go to the source that sorts first. A long document spans many blocks, and an empty table
+    gives an empty mix. The windows without a key see one row per source.
     """
     sources = materialize(_targets(sized, weights, recipe))
-    n_sources, budget = sources.selectExpr("count_if(target > 0)", "round(sum(target))").first()
-    finest = int(budget or 0) // (_BLOCKS_PER_SOURCE * max(n_sources, 1))
-    width = max(1, min(recipe.block_words, finest))
-    won = _apportion(sources, round((budget or 0) / width), width, recipe.shard_blocks)
+    won = _apportion(sources, recipe.block_words, recipe.shard_blocks)
     seats = _shuffle(materialize(won), "block", "1", ["turn"], "run_length", recipe.seed)
     described = lookup(sized, sources.drop("weight", "supply"), ["source"], ["doc_id"])
     streams = _shuffle(
@@ -175,7 +176,7 @@ def mix_sources(sized: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
         sources.select("source", "source_size", "weight", "target"),
         materialize(streams.drop("n_docs")),
         seats.select("seat", "shard", "source", "block"),
-        width,
+        recipe.block_words,
         recipe.max_epochs,
     )
 

@@ -3,10 +3,12 @@
 import random
 import re
 import string
+from collections.abc import Callable
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,3 +64,17 @@ def assert_agrees_with_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql)
         assert_same_rows(rows_of(result, *expected.columns), expected.fetchall())
+
+
+def runs_python(build: Callable[[], DataFrame]) -> bool:
+    """Whether a result, or any table that is written on the way to it, needs a Python worker."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        steps.append(build())
+    plans = [step._jdf.queryExecution().executedPlan().toString() for step in steps]
+    return any(re.search("Arrow|Pandas|Python|ExistingRDD", plan) for plan in plans)

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from aneroid.llm import mixing, queries
-from tests.llm.corpus import ODD_TEXTS, documents, table, words_of
+from aneroid.sources.scratch import materialize
+from tests.llm.corpus import ODD_TEXTS, documents, runs_python, table, words_of
 from tests.support import rows_of, sorted_rows
 
 RECIPE = mixing.Recipe(block_words=16, shard_blocks=50)
@@ -52,7 +54,7 @@ def test_sources_come_near_their_capped_targets(mix):
         assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
-    assert all(abs(taken[source] - target) <= 16 for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
     assert sum(row.taken % row.size > 0 for row in rows if row.size) <= len(targets)
 
 
@@ -60,7 +62,7 @@ def test_seats_go_to_the_highest_quotients_in_turn(mix):
     sources = {row.source: row for row in mix.sources.collect()}
     seats, won = sorted_rows(mix.seats, "seat", "source", "block"), Counter()
     for place, (seat, source, _) in enumerate(seats):
-        bidders = [s for s in WEIGHTS if won[s] * 16 < 3 * sources[s].source_size]
+        bidders = [s for s in WEIGHTS if won[s] * 16 + 0.5 <= sources[s].target]
         winner = max(bidders, key=lambda s: sources[s].target / (2 * won[s] + 1))
         assert (seat, source) == (place, winner)
         won[source] += 1
@@ -69,9 +71,21 @@ def test_seats_go_to_the_highest_quotients_in_turn(mix):
     assert {row[:2]: row[2] for row in rows_of(mix.quotas())} == quotas
 
 
-def test_blocks_are_equal_but_for_the_last_of_an_exhausted_source(mix):
-    filled = Counter(words for _, words in rows_of(mix.spans().groupBy("seat").sum("n_words")))
-    assert max(filled) == 16 and filled.total() - filled[16] <= 3
+def test_blocks_are_equal_but_for_the_last_of_each_source(mix):
+    filled = mix.spans().groupBy("seat").sum("n_words").join(mix.seats, "seat")
+    blocks = sorted_rows(filled, "source", "block", "sum(n_words)")
+    last = {source: block for source, block, _ in blocks}
+    assert all(size == 16 or block == last[source] and size < 16 for source, block, size in blocks)
+
+
+def test_a_very_long_document_spans_many_blocks(spark):
+    rows = documents(spark, [(1, "word " * 700_000, None, "a"), (2, "word " * 350_000, None, "b")])
+    mixed = mix_of(rows, mixing.Recipe())
+    assert sorted_rows(mixed.taken(), "size", "taken") == [(350_000, 300_000), (700_000, 750_000)]
+
+
+def test_no_documents(spark):
+    assert mix_of(documents(spark, [])).taken().isEmpty()
 
 
 def test_only_the_seed_changes_the_choice(spark, mix):
@@ -90,8 +104,14 @@ def test_sources_without_weight_give_nothing(spark):
     assert sorted_rows(repeated, "doc_id") == [(0,), (0,), (1,), (1,)]
 
 
-def test_the_query_runs_no_python(spark, fleet_dir):
-    result = queries.source_mix(spark, fleet_dir)
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
-    for _, target, taken in rows_of(result.groupBy("source", "target").sum("taken")):
-        assert taken == pytest.approx(target, rel=0.01)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_one_block_size_meets_the_targets_at_every_scale(spark, fleet_dir, scale):
+    mixed = queries.standard_mix(queries.load(spark, Path(fleet_dir).with_name(scale), "documents"))
+    assert mixed.block_words == mixing.Recipe().block_words
+    for _, target, taken in rows_of(mixed.taken().groupBy("source", "target").sum("taken")):
+        assert taken == pytest.approx(target, abs=0.5)
+
+
+def test_the_query_runs_no_python_unlike_others(spark, fleet_dir):
+    assert not runs_python(lambda: queries.source_mix(spark, fleet_dir))
+    assert runs_python(lambda: materialize(queries.licence_labels(spark, fleet_dir)))
