@@ -4,18 +4,24 @@ After Micó, Oncina and Vidal's LAESA (1994). The index holds every vector's dis
 pivots. By the triangle inequality, a query is at least ``max |d(q, p) - d(x, p)|`` away from a
 vector, and as ``2 q·x = |q|² + |x|² - d(q, x)²`` that caps their inner product. Candidates are
 scored in the order of this cap, until the k-th best score is above the cap of all that remain.
+
+Vectors are filed in regions, by their nearest pivot, and a region is cut into blocks. A query
+first searches one block of its own region. With the k-th score from there, it goes only to the
+regions whose ranges of distances leave room for as much.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.llm.tasks import Batches, map_batches, map_groups
+from aneroid.llm.words import boundaries
 from aneroid.sources.scratch import materialize
 
 # Pivots are picked from this many vectors. They only steer the search and change no result.
@@ -24,28 +30,31 @@ PIVOT_SAMPLE = 1024
 # How many vector components a block of candidates or of queries holds at most, on average.
 BLOCK_COMPONENTS = 2**22
 
-# Below this squared length, every inner product fits a long.
-_LONGEST_SQUARED = 9e18
+# A score that does not fit a long is held at this, or its negative, until it would be reported.
+_OVERFLOW = 2**63 - 1
 
 # Distances are rounded, so caps are raised by this share of the largest square involved.
 _ROUNDING_MARGIN = 1e-6
 
-_FIRST_ROUND = 64
+_FIRST_TURN = 64
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, whose components are ``floor(scale * x)`` of the ``embedding``.
 
-    Left out are rows without an id or a vector, vectors with a null or non-finite component, and
-    those so long that their scores could overflow a long.
+    Left out are rows without an id or a vector, and vectors with a null or non-finite component.
+    A component that does not fit a long is an error. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return (
-        embeddings.select(F.col("vec_id").cast("long"), scaled.alias("vector"))
-        .where(F.col("vec_id").isNotNull() & (squared < _LONGEST_SQUARED))
-        .withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
-    )
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        overflow = F.format_string("a component of vector %d overflows a long", "vec_id")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(overflow))
+
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", whole).alias("vector")
+    return usable.select(F.col("vec_id").cast("long"), vector)
 
 
 def _matrix(rows: Sequence[np.ndarray], width: int = 0) -> np.ndarray:
@@ -76,30 +85,78 @@ def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Each vector and its distances, packed as bytes, which Spark moves far faster than arrays."""
+    """Each vector, its region and its distances. Spark moves bytes far faster than arrays."""
 
     def measure(batches: Batches) -> Batches:
         for rows in batches:
             points = _matrix(rows["vector"].to_numpy(zero_copy_only=False), pivots.shape[1])
             table = np.column_stack([_distances(points, pivot) for pivot in pivots])
             packed = [[row.tobytes() for row in matrix] for matrix in (points, table)]
-            yield pa.record_batch([rows["vec_id"], *packed], ["vec_id", "vector", "distances"])
+            columns = [rows["vec_id"], table.argmin(axis=1), *packed]
+            yield pa.record_batch(columns, ["vec_id", "region", "vector", "distances"])
 
-    fields = "vec_id long, vector binary, distances binary"
+    fields = "vec_id long, region long, vector binary, distances binary"
     return materialize(map_batches(vectors.select("vec_id", "vector"), measure, fields))
 
 
+def _ranges(batches: Batches) -> Batches:
+    for rows in batches:
+        table = np.array(_unpacked(rows["distances"], np.float64))
+        for region in np.unique(rows["region"]):
+            own = table[rows["region"].to_numpy() == region]
+            columns = region, np.arange(own.shape[1]), len(own), own.min(axis=0), own.max(axis=0)
+            names = ["region", "pivot", "size", "nearest", "farthest"]
+            yield pa.record_batch([*map(np.array, np.broadcast_arrays(*columns))], names)
+
+
+@dataclass(frozen=True)
+class Regions:
+    """How many vectors are nearest to each pivot, and how near and far they are from every one."""
+
+    sizes: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, n_pivots: int) -> "Regions":
+        """Sum up a pivot table, in at most one row per pair of pivots."""
+        fields = "region long, pivot long, size long, nearest double, farthest double"
+        ranges = map_batches(table.select("region", "distances"), _ranges, fields)
+        summary = np.zeros((3, n_pivots, n_pivots))
+        extents = F.sum("size"), F.min("nearest"), F.max("farthest")
+        for region, pivot, *extent in ranges.groupBy("region", "pivot").agg(*extents).collect():
+            summary[:, region, pivot] = extent
+        return cls(summary[0, :, 0].astype(np.int64), *summary[1:])
+
+    def within_reach(self, batches: Batches) -> Batches:
+        """Add to queries the ``regions`` in which a score can reach their ``floor``."""
+        for rows in batches:
+            found, floors = [], rows["floor"].to_pylist()
+            for own, floor in zip(_unpacked(rows["distances"], np.float64), floors, strict=True):
+                gaps = np.maximum(self.nearest - own, own - self.farthest).max(axis=1, initial=0)
+                margins = _ROUNDING_MARGIN * self.farthest.max(axis=1, initial=own.max()) ** 2
+                caps = (own[0] ** 2 + self.farthest[:, 0] ** 2 - gaps**2) / 2 + margins
+                found.append(np.flatnonzero((caps.clip(-_OVERFLOW) >= floor) & (self.sizes > 0)))
+            yield rows.append_column("regions", pa.array(found, pa.list_(pa.int64())))
+
+
 def _exact_type(longest: float) -> type:
     """The fastest type that holds every partial inner product of vectors up to this length."""
-    return np.float32 if longest**2 < 2**23 else np.float64 if longest**2 < 2**52 else np.int64
+    limits = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62, object: math.inf}
+    return next(kind for kind, limit in limits.items() if longest**2 < limit)
+
+
+def _scores(points: np.ndarray, query: np.ndarray) -> np.ndarray:
+    exact = points @ query
+    return (exact.clip(-_OVERFLOW, _OVERFLOW) if exact.dtype == object else exact).astype(np.int64)
 
 
 def _search_cell(k: int, cell: pa.Table) -> pa.Table:
-    """The best ``k`` of one block of candidates for each query of one block."""
-    ids = cell["vec_id"].to_numpy()
+    """The best ``k`` of one block of candidates for each of some queries, down to their floor."""
+    ids, floors = cell["vec_id"].to_numpy(), cell["floor"].fill_null(0).to_numpy()
     points = _matrix(_unpacked(cell["vector"], np.int64))
     table = np.array(_unpacked(cell["distances"], np.float64))
-    is_query = cell["is_query"].to_numpy()
+    is_query = cell["floor"].is_valid().to_numpy()
     candidates = np.flatnonzero(~is_query)
     by_pivot = np.ascontiguousarray(table[candidates].T, np.float32)
     gaps = np.empty_like(by_pivot)
@@ -110,15 +167,15 @@ def _search_cell(k: int, cell: pa.Table) -> pa.Table:
     for query in np.flatnonzero(is_query):
         np.subtract(by_pivot, table[query, :, None].astype(np.float32), out=gaps)
         nearest = np.abs(gaps, out=gaps).max(axis=0).astype(float)
-        caps = (table[query, 0] ** 2 + squares - nearest**2) / 2 + margin
-        order = np.argsort(-caps)
-        order = order[(ids[candidates] != ids[query])[order]]
+        caps = ((table[query, 0] ** 2 + squares - nearest**2) / 2 + margin).clip(-_OVERFLOW)
+        order = np.flatnonzero((caps >= floors[query]) & (ids[candidates] != ids[query]))
+        order = order[np.argsort(-caps[order])]
         best = scores = np.zeros(0, np.int64)
         done = 0
         while done < len(order) and (len(best) < k or caps[order[done]] >= scores[-1]):
-            turn = candidates[order[done : 4 * done + _FIRST_ROUND]]
+            turn = candidates[order[done : 4 * done + _FIRST_TURN]]
             best = np.append(best, ids[turn])
-            scores = np.append(scores, (points.take(turn, 0) @ points[query]).astype(np.int64))
+            scores = np.append(scores, _scores(points.take(turn, 0), points[query]))
             contenders = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
             top = contenders[np.lexsort((best[contenders], -scores[contenders]))[:k]]
             best, scores, done = best[top], scores[top], done + len(turn)
@@ -126,42 +183,81 @@ def _search_cell(k: int, cell: pa.Table) -> pa.Table:
     return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score", "scored"])
 
 
+def _of_region(values: np.ndarray) -> Column:
+    return F.lit(values.tolist())[F.col("region").cast("int")].cast("long")
+
+
+def _share(counts: np.ndarray, salt: str) -> Column:
+    """Which of its region's ``counts`` of equal shares a row falls into."""
+    return F.pmod(F.xxhash64(F.lit(salt), "vec_id"), _of_region(np.maximum(counts, 1)))
+
+
+def _every_share(counts: np.ndarray) -> Column:
+    return F.explode(F.when(_of_region(counts) > 0, F.sequence(F.lit(0), _of_region(counts) - 1)))
+
+
+def _ranked(winners: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = winners.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
 @dataclass(frozen=True)
 class PivotIndex:
-    """The ``pivots``, and a ``table`` of all vectors with their ``distances`` to them."""
+    """The ``pivots``, a ``table`` of all vectors with their distances, and its ``regions``."""
 
     pivots: np.ndarray
     table: DataFrame
+    regions: Regions
 
     @classmethod
     def build(cls, vectors: DataFrame, n_pivots: int = 32) -> "PivotIndex":
         """Index every row of ``vectors``, as :func:`quantise` returns them."""
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()
         pivots = _far_apart(_matrix(sample["vector"].to_numpy()), n_pivots)
-        return cls(pivots, _with_distances(vectors, pivots))
+        table = _with_distances(vectors, pivots)
+        return cls(pivots, table, Regions.of(table, len(pivots)))
 
     def block_winners(
         self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
     ) -> DataFrame:
-        """Each query's best ``k`` in every block of candidates, and how many it ``scored``."""
-        queries = _with_distances(queries, self.pivots)
+        """Each query's best ``k`` in every block that it searches, and how many it ``scored``."""
+        queries, sizes = _with_distances(queries, self.pivots), self.regions.sizes
         block_rows = max(block_components // sum(self.pivots.shape), 1)
-        query_blocks = queries.count() // block_rows + 1
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = max(self.table.count() // block_rows + 1, tasks // query_blocks)
-
-        def deal(rows: DataFrame, is_query: bool, own: int, others: int) -> DataFrame:
-            home = F.pmod(F.xxhash64("vec_id"), F.lit(own))
-            copies = rows.withColumn("away", F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-            row, column = (home, F.col("away")) if is_query else (F.col("away"), home)
-            cell = (row * blocks + column).cast("int")
-            return copies.withColumns({"cell": cell, "is_query": F.lit(is_query)})
-
-        cells = deal(self.table, False, blocks, query_blocks).union(
-            deal(queries, True, query_blocks, blocks)
+        blocks = -(-sizes // min(block_rows, sizes.sum() // self._tasks + 1))
+        at_home = queries.withColumn("block", _share(blocks, "block"))
+        unbounded = at_home.withColumn("floor", F.lit(-_OVERFLOW))
+        first = materialize(self._visit(unbounded, k, blocks, block_rows))
+        floors = _ranked(first, k).where(F.col("rank") == k).select("query_id", "score")
+        informed = at_home.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+        informed = informed.withColumn("floor", F.coalesce("floor", F.lit(-_OVERFLOW)))
+        fields = f"{informed.schema.toDDL()}, regions array<long>"
+        onward = (
+            materialize(map_batches(informed, self.regions.within_reach, fields))
+            .withColumn("home", F.array("region", "block"))
+            .withColumn("region", F.explode("regions"))
+            .withColumn("block", _every_share(blocks))
+            .where("array(region, block) != home")
+        )
+        return first.union(self._visit(onward.drop("home", "regions"), k, blocks, block_rows))
+
+    @property
+    def _tasks(self) -> int:
+        return int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def _visit(self, visits: DataFrame, k: int, blocks: np.ndarray, party_size: int) -> DataFrame:
+        """Search the blocks that queries visit, in parties of bounded size."""
+        parties = np.zeros_like(blocks)
+        for region, count in visits.groupBy("region").count().collect():
+            parties[region] = math.ceil(count / party_size / max(blocks[region], 1))
+        hosts = self.table.withColumn("block", _share(blocks, "block"))
+        rows = visits.withColumn("party", _share(parties, "party")).unionByName(
+            hosts.withColumn("party", _every_share(parties)), allowMissingColumns=True
         )
+        first_cell = _of_region(boundaries(np.maximum(blocks, 1) * parties))
+        cell = first_cell + F.col("block") * _of_region(parties) + F.col("party")
         # A cell is much work for its bytes, so cells are dealt out evenly and never merged.
-        spread = cells.drop("away").repartitionById(tasks, "cell")
+        spread = rows.withColumn("cell", cell.cast("int")).repartitionById(self._tasks, "cell")
         fields = "query_id long, vec_id long, score long, scored long"
         return map_groups(spread, ["cell"], partial(_search_cell, k), fields)
 
@@ -172,13 +268,14 @@ class PivotIndex:
 
         A query never finds a row with its own id, and gets all others if there are fewer than
         ``k``. Ties go to the lower id. A shorter vector counts as filled up with zeros. Repeated
-        candidates are ranked once each, and queries that share an id share one ranking.
+        candidates are ranked once each, and queries that share an id share one ranking. Without
+        queries or candidates there are no rows. Vectors of any length are scored exactly, and it
+        is an error only if a score that is to be returned does not fit a long.
         """
         if k < 1:
             raise ValueError(f"k must be positive, unlike {k}")
-        ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            self.block_winners(queries.select("vec_id", "vector").distinct(), k, block_components)
-            .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        distinct = queries.select("vec_id", "vector").distinct()
+        error = F.raise_error(F.format_string("a score of query %d overflows a long", "query_id"))
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(error)
+        best = _ranked(self.block_winners(distinct, k, block_components), k)
+        return best.withColumn("score", score)

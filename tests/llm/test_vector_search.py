@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aneroid.llm import queries
@@ -23,7 +24,7 @@ def test_search_equals_brute_force_on_odd_rows_in_many_blocks(spark):
     rng = np.random.default_rng(6)
     usable = (rng.normal(size=(150, 6)) * rng.random((150, 1))).tolist()
     usable += [usable[0]] * 80 + [[], [0.0] * 6, [1.0], [-0.001] * 9, [-8e6, 1e-3], [-8e6, 5e-3]]
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     vectors = quantise(table(spark, FIELDS, [*enumerate(usable + unusable), (None, [1.0])]))
     found = PivotIndex.build(vectors, n_pivots=8).search(vectors, k=5, block_components=1500)
     assert sorted_rows(found) == list(brute_force(usable, 5))
@@ -40,6 +41,30 @@ def test_most_candidates_are_never_scored_in_few_dimensions(spark):
     assert [row[2] for row in sorted_rows(index.search(some, 5))] == expected
 
 
+def test_most_blocks_are_never_visited_among_clusters(spark):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(24, 64)).repeat(250, axis=0) + rng.normal(0, 0.2, (6000, 64))
+    vectors = quantise(table(spark, FIELDS, list(enumerate(points.tolist()))))
+    index, some = PivotIndex.build(vectors), vectors.where("vec_id % 50 = 0")
+    blocks_per_query = index.block_winners(some, 5).count() / (5 * 120)
+    assert np.count_nonzero(index.regions.sizes) >= 24 and blocks_per_query < 3
+    scores = np.floor(256 * points[::50]) @ np.floor(256 * points).T
+    scores[np.arange(120), np.arange(0, 6000, 50)] = -np.inf
+    expected = np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert [row[2] for row in sorted_rows(index.search(some, 5))] == expected
+
+
+def test_very_long_vectors_take_part_until_a_returned_score_overflows(spark):
+    given = [[1.0, 0.0], [2e7, 0.0], [0.5, 0.0], [0.25, 1e16], [-3e16, 0.0], [1e14 + 1, -1e16]]
+    vectors = quantise(table(spark, FIELDS, list(enumerate(given))))
+    index, first = PivotIndex.build(vectors), vectors.where("vec_id = 0")
+    assert sorted_rows(index.search(first, 4)) == list(brute_force(given, 4))[:4]
+    with pytest.raises(Exception, match="score of query 0 overflows"):
+        index.search(first, 5).collect()
+    with pytest.raises(Exception, match="component of vector 7 overflows"):
+        quantise(table(spark, FIELDS, [(7, [1e300])])).collect()
+
+
 def test_few_or_no_candidates(spark):
     for usable in ([], [[1.0], [2.0]]):
         vectors = quantise(table(spark, FIELDS, list(enumerate(usable))))
