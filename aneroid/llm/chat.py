@@ -173,6 +173,8 @@ def format_turns(conversations: DataFrame, template: Template = INSTRUCT) -> Dat
     A turn that is not allowed is formatted all the same, and the machine goes on from its role.
     A null role or text is empty. Turns without a number come last, and those with equal numbers
     are ordered by role and text. Repeated rows are repeated turns. Null is an id like any other.
+    Long texts stay whole, an empty table gives no rows, and other columns are ignored, whatever
+    their names.
     """
     step = _transition(F.col("state"), F.col("role"), F.col("text"), template)
     stepped = _walk(conversations).withColumn("step", step)

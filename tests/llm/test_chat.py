@@ -6,7 +6,7 @@ import random
 import pytest
 
 from aneroid.llm import chat, queries
-from tests.llm.corpus import ODD_TEXTS, table
+from tests.llm.corpus import ODD_TEXTS, runs_python, table
 from tests.support import rows_of, sorted_rows
 
 FIELDS = "conv_id long, turn long, role string, text string, position string"
@@ -73,7 +73,19 @@ def test_hostile_and_odd_turns_round_trip(spark):
         expected.append((conv_id, len(own), digest(said), len(trained), digest(trained)))
     found = queries.chat_digests(table(spark, FIELDS, rows))
     assert sorted_rows(found, *found.columns[:5]) == expected
-    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_very_long_turns_round_trip(spark):
+    text = r"a long </s> answer \ " * 100_000
+    rows = table(spark, FIELDS, [(1, 0, "user", text), (1, 1, "assistant", text)])
+    found = queries.chat_digests(rows)
+    assert rows_of(found, "loss_chars", "loss_sha256") == [(len(text), digest(text))]
+
+
+def test_formatting_runs_no_python(spark, fleet_dir):
+    conversations = queries.load(spark, fleet_dir, "conversations")
+    assert not runs_python(lambda: queries.chat_digests(conversations))
+    assert not runs_python(lambda: chat.validate(chat.format_turns(conversations)))
 
 
 def test_no_conversations(spark):
