@@ -18,6 +18,18 @@ from aneroid.sources.files import Folder
 
 _MANIFEST = "manifest.json"
 
+# Hadoop's names for the stores that tasks can reach, and Arrow's names for them.
+_SCHEMES = {
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "gs": "gs",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "viewfs": "viewfs",
+}
+
 
 def mounted_path(path: str) -> str | None:
     """The operating system's name for ``path``, or None if it lies in a remote store."""
@@ -26,13 +38,26 @@ def mounted_path(path: str) -> str | None:
     return None if urlsplit(path).scheme else os.path.abspath(path)
 
 
+def arrow_uri(path: str) -> str:
+    """What Arrow calls a ``path`` in a remote store."""
+    scheme, _, rest = path.partition(":")
+    if scheme.lower() not in _SCHEMES:
+        raise ValueError(f"tasks cannot reach {path}; use a mounted folder or one of {[*_SCHEMES]}")
+    return f"{_SCHEMES[scheme.lower()]}:{rest}"
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    mounted = mounted_path(path)
-    return (fs.LocalFileSystem(use_mmap=True), mounted) if mounted else fs.FileSystem.from_uri(path)
+    if mounted := mounted_path(path):
+        return fs.LocalFileSystem(use_mmap=True), mounted
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder for output and return its absolute path. It must not hold finished output."""
+    """Make a folder for output and return its absolute path.
+
+    One that holds finished output, or that tasks could not reach, is refused before any work.
+    """
+    _locate(str(path))
     folder = Folder(spark, path if urlsplit(str(path)).scheme else os.path.abspath(path))
     if folder.names(_MANIFEST):
         raise FileExistsError(f"{folder.path} already holds finished output")

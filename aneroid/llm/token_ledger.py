@@ -37,7 +37,11 @@ def _count(vocabulary: Vocabulary, batches: Batches) -> Batches:
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``. Null is empty."""
+    """Per row ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``.
+
+    A null text is empty, and a long one is counted whole. An empty table gives no rows. Other
+    columns are ignored, whatever their names.
+    """
     texts = _described(documents, vocabulary.version, F.col("text").cast("string"))
     fields = f"doc_id long, {_GROUP_FIELDS}, n_tokens long"
     return map_batches(texts, partial(_count, vocabulary), fields)
@@ -80,7 +84,7 @@ class TokenLedger:
 
     A null source or language is a group of its own, a null count is zero, and repeated rows each
     count. A group that nets to nothing disappears. Deleting what was never inserted leaves a
-    negative total, which a later insert evens out.
+    negative total, which a later insert evens out. An empty batch changes no total.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -99,7 +99,9 @@ def write_token_store(
 
     The texts are shuffled once, into ranges of ids, and each range is streamed into one shard.
     A null text is empty, and so is stored as the end id alone. Rows without an id come last.
-    Rows that share an id are all stored, in the order of their texts' hashes.
+    Rows that share an id are all stored, in the order of their texts' hashes. Long texts are
+    stored whole, and an empty table gives an empty store. Other columns are ignored, whatever
+    their names.
     """
     spark = documents.sparkSession
     folder = files.new_folder(spark, path)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aneroid.llm import token_ledger, tokenizing
+from aneroid.llm import files, token_ledger, tokenizing
 from aneroid.llm.perfect_hash import PerfectHash
 from aneroid.llm.token_store import TokenStore, verify, write_token_store
 from aneroid.llm.tokenizing import DEFAULT_VOCABULARY, Vocabulary
@@ -91,10 +91,18 @@ def test_the_store_round_trips_odd_rows(spark, tmp_path, word_bpe):
         write_token_store(rows, str(tmp_path), vocabulary, end_id=1)
 
 
+def test_a_store_that_tasks_cannot_reach_is_refused_before_any_work(spark, word_bpe):
+    assert files.arrow_uri("s3a://bucket/tokens") == "s3://bucket/tokens"
+    with pytest.raises(ValueError, match="cannot reach"):
+        write_token_store(documents(spark, [(1, "a")]), "unknown://tokens", word_bpe[0], end_id=1)
+
+
 def test_counts_cover_whole_texts(spark, word_bpe):
     vocabulary, encode = word_bpe
-    counts = token_ledger.count_tokens(documents(spark, list(enumerate(ODD_TEXTS))), vocabulary)
-    expected = [(at, vocabulary.version, len(encode(text))) for at, text in enumerate(ODD_TEXTS)]
+    texts = [*ODD_TEXTS, " ".join(prose(random.Random(7), 200_000))]
+    counts = token_ledger.count_tokens(documents(spark, list(enumerate(texts))), vocabulary)
+    expected = [(at, vocabulary.version, len(encode(text))) for at, text in enumerate(texts)]
+    assert token_ledger.count_tokens(documents(spark, []), vocabulary).isEmpty()
     assert sorted_rows(counts, "doc_id", "tokenizer", "n_tokens") == expected
 
 
