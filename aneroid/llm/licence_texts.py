@@ -4,17 +4,23 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``text`` that stands for a ``label``. It is found if ``min_coverage`` of its words are."""
+    """A ``text`` that stands for a ``label``. It is found if ``min_coverage`` of its words are.
+
+    A phrase that begins with that of another licence names that one's label as ``instead_of``.
+    """
 
     label: str
     text: str
     min_coverage: float = 1.0
+    instead_of: str | None = None
 
 
 # Names and tags of licences, which must occur word for word.
 PHRASES = (
     Template("mit", "under the mit license"),
     Template("mit", "spdx license identifier mit"),
+    Template("mit-0", "spdx license identifier mit 0", instead_of="mit"),
+    Template("mit-0", "mit no attribution"),
     Template("apache-2", "apache license version 2"),
     Template("apache-2", "spdx license identifier apache 2"),
     Template("bsd-2-clause", "bsd 2 clause"),
@@ -24,6 +30,7 @@ PHRASES = (
     Template("gpl-3", "gnu general public license version 3"),
     Template("gpl-3", "spdx license identifier gpl 3"),
     Template("lgpl", "gnu lesser general public license"),
+    Template("lgpl", "gnu library general public license"),
     Template("agpl", "gnu affero general public license"),
     Template("mpl-2", "mozilla public license version 2"),
     Template("cc-by", "cc by 4 0"),
@@ -38,14 +45,17 @@ PHRASES = (
 )
 
 # The published texts and standard headers of the licences, without their copyright lines.
-MIT = """
+MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions: The above copyright notice and this
+furnished to do so"""
+MIT = f"""{MIT_GRANT}, subject to the following conditions: The above copyright notice and this
 permission notice shall be included in all copies or substantial portions of the Software.
 """
+MIT_0 = f"""{MIT_GRANT}. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND
+"""
 ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above copyright notice and this permission notice appear
@@ -89,12 +99,15 @@ _NOTICE_COVERAGE = 0.7
 
 NOTICES = (
     Template("mit", MIT, _NOTICE_COVERAGE),
+    # Only what follows the grant tells this one from an excerpt of the other.
+    Template("mit-0", MIT_0, 0.92),
     Template("isc", ISC, _NOTICE_COVERAGE),
     Template("apache-2", APACHE_2, _NOTICE_COVERAGE),
     Template("bsd-2-clause", BSD_2_CLAUSE, _NOTICE_COVERAGE),
     Template("bsd-3-clause", BSD_3_CLAUSE, _NOTICE_COVERAGE),
     Template("gpl-2", GNU_HEADER.format(kind="General", version=2), _NOTICE_COVERAGE),
     Template("gpl-3", GNU_HEADER.format(kind="General", version=3), _NOTICE_COVERAGE),
+    Template("lgpl", GNU_HEADER.format(kind="Library General", version=2), _NOTICE_COVERAGE),
     Template("lgpl", GNU_HEADER.format(kind="Lesser General", version=2.1), _NOTICE_COVERAGE),
     Template("lgpl", GNU_HEADER.format(kind="Lesser General", version=3), _NOTICE_COVERAGE),
     Template("agpl", GNU_HEADER.format(kind="Affero General", version=3), _NOTICE_COVERAGE),

@@ -3,7 +3,8 @@
 Streaming a text through the automaton gives its matching statistics: at every word, the longest
 piece of any template that ends there. A phrase is found where that piece ends with all of it.
 For a notice, long matches that follow one another in both the text and the template are chained,
-which bridges names, years and small edits, and the chain must cover enough of the template.
+which bridges names, years and small edits, and the chain must cover enough of the template. Words
+that the text inserts count as further words of the template that are not covered.
 """
 
 from collections import defaultdict
@@ -38,6 +39,11 @@ class Finding(NamedTuple):
     coverage: float = 0.0
     label: str = ""
 
+    @property
+    def inserted_words(self) -> int:
+        """By how many words the span in the text is longer than that in the template."""
+        return max(self.last_word - self.first_word - self.template_last + self.template_first, 0)
+
 
 _ARROW_TYPES = {int: pa.int64(), float: pa.float64(), str: pa.string()}
 _FINDINGS = pa.list_(
@@ -118,7 +124,7 @@ class Scanner:
         for number, found in matches.items():
             template, is_phrase = self._templates[number], self._is_phrase(number)
             for chain in found if is_phrase else _chains(found, self._max_gap):
-                coverage = chain.covered_words / self._lengths[number]
+                coverage = chain.covered_words / (self._lengths[number] + chain.inserted_words)
                 if coverage >= template.min_coverage:
                     named = chain._replace(coverage=coverage, label=template.label)
                     (phrases if is_phrase else notices).append(named)
@@ -129,7 +135,9 @@ class Scanner:
             if not span.any():
                 span[:] = True
                 winners.append(notice)
-        return sorted(phrases + winners)
+        refuted = {(one.first_word, self._templates[one.template].instead_of) for one in phrases}
+        kept = [phrase for phrase in phrases if (phrase.first_word, phrase.label) not in refuted]
+        return sorted(kept + winners)
 
     def scan(self, texts: Ragged) -> list[list[Finding]]:
         """The findings of each text, in the order of their first words."""
@@ -165,8 +173,10 @@ def scan_licences(
 
     Words are runs of letters and digits, and A-Z is lower-cased. Chains consist of matches of at
     least ``min_match`` words with at most ``max_gap`` words between them. Every occurrence is
-    reported, and overlapping phrases all are. A null text has no words. Ids may be null or
-    repeated, since each row is scanned by itself, without a shuffle.
+    reported, and overlapping phrases all are, unless one stands ``instead_of`` the other. A null
+    text has no words, and a long one is scanned whole. Ids may be null or repeated, since each
+    row is scanned by itself, without a shuffle. An empty table gives no rows. Other columns are
+    ignored, whatever their names.
     """
     settings = tuple(templates), min_match, max_gap
     _scanner(*settings)

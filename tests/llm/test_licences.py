@@ -1,3 +1,5 @@
+from itertools import combinations, pairwise
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -63,6 +65,40 @@ def test_chains_bridge_edits_but_not_disorder_or_distance():
     assert found[0][0].covered_words == found[0][0].template_last + 1 - 3
 
 
+@given(st.lists(st.tuples(st.integers(0, 50), st.integers(4, 9), st.integers(1, 20)), max_size=7))
+def test_the_best_chain_equals_brute_force(pieces):
+    template, text, matches = [f"t{at}" for at in range(60)], [], []
+    for start, length, filler in pieces:
+        matches.append((len(text), start, length))
+        text += template[start : start + length] + ["other"] * filler
+
+    def covered(chain):
+        total = chain[0][2]
+        for (at, start, length), (next_at, next_start, next_length) in pairwise(chain):
+            gained = min(next_length, next_start + next_length - start - length)
+            if gained <= 0 or max(next_at - at, next_start - start) - length > 16:
+                return 0
+            total += gained
+        return total
+
+    chains = [chain for size in range(len(matches)) for chain in combinations(matches, size + 1)]
+    (findings,) = scan([Template("x", " ".join(template), 0.01)], " ".join(text))
+    best = max((finding.covered_words for finding in findings), default=0)
+    assert best == max(map(covered, chains), default=0)
+
+
+def test_near_relatives_are_told_apart():
+    # The last header is deliberately corrupted for the test.
+    kinds = ("Library General", "Rather Different General")
+    texts = [f"SPDX-License-Identifier: {name}" for name in ("MIT-0", "MIT")]
+    texts += [licence_texts.MIT_GRANT]
+    texts += [licence_texts.GNU_HEADER.format(kind=kind, version=2) for kind in kinds]
+    found = scan(STANDARD_TEMPLATES, *texts)
+    labels = [",".join({finding.label for finding in findings}) for findings in found]
+    assert labels == ["mit-0", "mit", "mit", "lgpl", "gpl-2"]
+    assert found[-1][0].inserted_words == 2 and found[-1][0].coverage < 1
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "under the", "mit license", "filler " * 200_000 + "CC_BY-NC; cc by nc"]
     scanned = scan_licences(documents(spark, 2 * [(None, text) for text in texts]))
