@@ -8,6 +8,9 @@ The posterior of a language is the product of three things:
 
 The last two are learned from the corpus itself, by adding up per group what the texts alone
 suggest. A row's own contribution is taken out again, so that no evidence counts twice.
+
+One more class stands for all the languages that were not learned. It has a likelihood of its own,
+and a declaration of any such language speaks for it.
 """
 
 from collections import defaultdict
@@ -34,6 +37,10 @@ _TRIGRAM_BITS = 16
 _NO_TRIGRAM = 0
 _PSEUDO_COUNT = 0.1
 
+# The shares of a text that are expected in any known and in any other language, and the share of
+# another language that looks like random bytes.
+_QUOTED_KNOWN, _QUOTED_OTHER, _RANDOM_SHARE = 0.1, 0.01, 0.3
+
 # Every byte stands in three trigrams, which are therefore far from independent evidence.
 _OVERLAP = 3
 
@@ -52,6 +59,22 @@ class TextModel:
     languages: tuple[str, ...]
     log_ratios: np.ndarray
 
+    def class_ratios(self) -> np.ndarray:
+        """The ``log_ratios`` of texts that quote other languages, and a row for any unlearned one.
+
+        Such a language uses the known ones' trigrams far more evenly than they do, and many that
+        they never use. Its frequencies are the roots of theirs, with a share of random bytes.
+        Without the quotations it would also be the best guess for a mix of known languages.
+        """
+        known = np.exp(self.log_ratios)
+        pooled = known.sum(axis=0) / max(len(known), 1)
+        roots = np.sqrt(pooled) + np.finfo(np.float32).tiny
+        other = _RANDOM_SHARE + (1 - _RANDOM_SHARE) * (roots / roots.mean())
+        quoting = known + _QUOTED_KNOWN * (pooled - known) + _QUOTED_OTHER * (other - known)
+        log_ratios = np.log(np.vstack([quoting, other]))
+        log_ratios[:, _NO_TRIGRAM] = 0
+        return log_ratios
+
 
 @dataclass(frozen=True)
 class Fusion:
@@ -118,7 +141,7 @@ def _weigh_texts(log_ratios: Broadcast, batches: Batches) -> Batches:
     for rows in text_slices(batches):
         trigrams = _trigrams(rows["text"])
         starts = trigrams.bounds[:-1]
-        scores = np.zeros((len(rows), len(log_ratios.value) + 1))
+        scores = np.zeros((len(rows), len(log_ratios.value)))
         for language, ratios in enumerate(log_ratios.value):
             scores[:, language] = np.add.reduceat(ratios.take(trigrams.values), starts) / _OVERLAP
         lists = pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
@@ -172,7 +195,8 @@ def _smoothed(tally: Column, parent: Column, strength: float) -> Column:
 
 def _declaration_likelihood(classes: Column, corpus: Column, fusion: Fusion, at: Column) -> Column:
     """How often other rows in the language numbered ``at`` declare what this row declares."""
-    presumed = F.when(classes[at] == F.col("declared"), fusion.honesty)
+    meant = F.when(F.array_contains(classes, F.col("declared")), F.col("declared"))
+    presumed = F.when(classes[at] == meant.otherwise(UNDETERMINED), fusion.honesty)
     presumed = presumed.otherwise((1 - fusion.honesty) / F.size(classes))
     alike, everyone = (
         F.greatest(tally[at] - F.col("belief")[at], F.lit(0.0))
@@ -193,7 +217,7 @@ def _weigh(evidence: DataFrame, model: TextModel) -> DataFrame:
         F.when(host.like("%.%.%"), host).alias("host"),
         F.col("text").cast("string"),
     )
-    log_ratios = evidence.sparkSession.sparkContext.broadcast(model.log_ratios)
+    log_ratios = evidence.sparkSession.sparkContext.broadcast(model.class_ratios())
     kept = described.drop("text").schema.toDDL()
     fields = f"{kept}, has_letters boolean, log_likelihood array<double>"
     counts = F.col("has_letters").cast("int")
@@ -211,8 +235,10 @@ def identify_languages(
     and for comparison ``text_language``, which the text alone suggests, and ``declared``.
 
     A null or empty declaration or host is no evidence. A text that is null or has no letters is
-    ``und`` and rejected, as is one that fits random bytes better than any known language. Ties go
-    to the language that sorts first. Repeated rows are judged, and counted, once each.
+    ``und`` and rejected, as is one that is likelier to be in a language that was not learned. Long
+    texts are weighed whole. Ties go to the language that sorts first. Repeated rows are judged,
+    and counted, once each. An empty table gives no rows. Other columns are ignored, whatever
+    their names.
     """
     classes = F.lit([*model.languages, UNDETERMINED])
     n_classes = len(model.languages) + 1

@@ -1,3 +1,6 @@
+import random
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +54,85 @@ def test_context_decides_only_where_the_text_cannot(spark, model):
     assert all(confidence > 0.75 for *_, accepted, confidence in found if accepted)
 
 
+def trigram_buckets(text):
+    spaced = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", (text or "").encode().lower()) + b" "
+    trigrams = [spaced[at : at + 3] for at in range(len(spaced) - 2) if spaced[at + 1] != ord(" ")]
+    codes = [int.from_bytes(b"\0" + trigram, "little") for trigram in trigrams]
+    return [code * 0x9E3779B9 % 2**32 >> 16 for code in codes]
+
+
+def plain_posteriors(rows):
+    """Each row's posterior over ka, ru and any other language, one row and one group at a time."""
+    counts = np.full((2, 2**16), 0.1)
+    for own, text in zip(counts, (KA + SHARED, RU + SHARED), strict=True):
+        np.add.at(own, trigram_buckets(text), 50)
+    chances = counts / counts.sum(axis=1, keepdims=True)
+    roots = np.sqrt(chances.sum(axis=0))
+    other = 0.3 / 2**16 + 0.7 * roots / roots.sum()
+    logs = np.log([*(0.89 * chances + 0.1 * chances.mean(axis=0) + 0.01 * other), other])
+    scores = np.array([logs[:, trigram_buckets(text)].sum(axis=1) / 3 for text, _, _ in rows])
+    likelihoods = np.exp(scores - scores.max(axis=1, keepdims=True))
+    beliefs = likelihoods / likelihoods.sum(axis=1, keepdims=True) * scores.any(axis=1)[:, None]
+    labels = [tuple(host.split(".")) if host else () for *_, host in rows]
+    for at, (_, declared, _) in enumerate(rows):
+        others = beliefs * (np.arange(len(rows)) != at)[:, None]
+        prior = (others.sum(axis=0) + 1 / 3) / (others.sum() + 1)
+        for depth in range(1, len(labels[at]) + 1):
+            tally = others[[own[-depth:] == labels[at][-depth:] for own in labels]].sum(axis=0)
+            prior = (tally + 10 * prior) / (tally.sum() + 10)
+        if declared:
+            presumed = np.where(np.arange(3) == {"ka": 0, "ru": 1}.get(declared, 2), 0.9, 0.1 / 3)
+            alike = others[[row[1] == declared for row in rows]].sum(axis=0)
+            prior = prior * (alike + 10 * presumed) / (others.sum(axis=0) + 10)
+        yield likelihoods[at] * prior / (likelihoods[at] @ prior)
+
+
+def test_posteriors_equal_a_plain_model_with_wrong_and_missing_declarations(spark, model):
+    rng = random.Random(5)
+    texts = [KA, RU, SHARED, SHARED, "ka", "tz", "kalo rutz", "wijk ka", None, "12"]
+    hosts = [None, "one", "shop.one", "a.shop.one", "b.shop.one", "a.news.two"]
+    declarations = [None, "ka", "ru", "ru", "nl"]
+    rows = [tuple(map(rng.choice, (texts, declarations, hosts))) for _ in range(150)]
+    evidence = table(spark, EVIDENCE_FIELDS, [(at, *row) for at, row in enumerate(rows)])
+    found = language.identify_languages(evidence, model).orderBy("key").collect()
+    for verdict, (text, *_), posterior in zip(found, rows, plain_posteriors(rows), strict=True):
+        expected = ("ka", "ru", "und")[posterior.argmax()], pytest.approx(posterior.max(), abs=1e-4)
+        has_letters = text not in (None, "12")
+        assert (verdict.language, verdict.confidence) == (expected if has_letters else ("und", 0))
+    assert sum(verdict.language != verdict.text_language for verdict in found) > 5
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = language.train_text_model(documents(spark, [(1, KA * 99, "zz"), (2, KA * 99, "aa")]))
+    verdicts = language.identify_languages(table(spark, EVIDENCE_FIELDS, [(1, KA)]), twins)
+    assert rows_of(verdicts, "language", "confidence") == [("aa", pytest.approx(0.5))]
+
+
+def test_a_text_with_a_long_quotation_keeps_its_main_language(spark, model):
+    evidence = table(spark, EVIDENCE_FIELDS, [(1, KA * 3 + RU * 2)])
+    assert rows_of(language.identify_languages(evidence, model), "language") == [("ka",)]
+
+
+def test_no_rows(spark, model):
+    assert language.identify_languages(table(spark, EVIDENCE_FIELDS, []), model).isEmpty()
+
+
+def test_a_language_that_was_never_learned_is_not_taken_for_its_neighbour(spark, fleet_dir):
+    dutch = "De kinderen spelen in de tuin en eten daarna een stuk brood met hun vrienden. " * 9
+    trained = language.train_text_model(queries.load(spark, fleet_dir, "documents"))
+    evidence = table(spark, EVIDENCE_FIELDS, [(1, dutch, "nl", "example.nl"), (2, dutch)])
+    verdicts = language.identify_languages(evidence, trained)
+    assert rows_of(verdicts, "language", "accepted") == [("und", False)] * 2
+
+
+def test_the_query_confirms_what_the_sample_pages_declare(spark, fleet_dir):
+    verdicts = queries.page_languages(spark, fleet_dir)
+    pages = queries.load(spark, fleet_dir, "pages")
+    assert sorted_rows(verdicts, "page_id") == sorted_rows(pages, "page_id")
+    is_confirmed = "accepted AND language = declared AND text_language = declared"
+    assert verdicts.agg(F.expr(f"avg(int({is_confirmed}))")).first()[0] > 0.95
+
+
 def test_pages_give_their_visible_text_declaration_and_host(spark):
     html = "<HTML class=x xml:lang='de-AT'><script>a<b</script><!-- c --><p>Hallo&nbsp;Welt<style>d"
     url = "HTTPS://me@Www.Example.org.:80/a?b=//c"
