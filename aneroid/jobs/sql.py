@@ -13,7 +13,8 @@ def run_sql(
     """Run one statement in ``namespace``, from any session of the catalog.
 
     A plain ``INSERT INTO weather`` shows its rows at once, but their ids only after the next job.
-    Run through here, it has numbered them too when it returns.
+    Run through here, it has numbered them too when it returns. That makes it the table's one
+    writer for a moment, so while the collector runs, insert plainly and leave the ids to it.
     """
     readings, previous = catalog.readings_behind(spark, namespace), spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(f"`{namespace}`")

@@ -4,12 +4,14 @@
 They are part of the table from that moment. Spark's column defaults are constants, so they can
 give such rows a time, but neither an id nor a date of their own. *Filing* does that: it numbers
 the rows and moves them under their dates in one step. Every job files before it issues ids.
+
+One statement at a time may insert, also while a job runs.
 """
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aneroid.functions import clock
@@ -28,7 +30,7 @@ FIELDS = (
 
 # Session setting: the most rows of a Parquet row group, the unit that a lookup skips unread.
 ROW_GROUP_SETTING = "spark.aneroid.rowGroupRows"
-_ROW_GROUP_OPTION = "parquet.block.row.count.limit"
+_ROW_GROUP_OPTION, _GROUP_ROWS = "parquet.block.row.count.limit", 2**17
 
 # The columns with a Bloom filter in each row group, which is sized to the values that it gets.
 LOOKUP_COLUMNS = ("station_id", "id", "upload_id")
@@ -49,6 +51,23 @@ INSERT_PREFIX = "sql-"
 INSERTED_AT_SQL = f"timestamp_micros(bigint(substr(write, {len(INSERT_PREFIX) + 1})))"
 PLACE_SQL = f"{2**62} + (xxhash64(_metadata.file_name) >>> 3) + _metadata.row_index"
 
+# What is noted of every write, as its rows pass by: each value, and how two of them combine.
+_RECEIPT = {
+    "row_count": ("count(*)", sum),
+    "first_id": ("min(id)", min),
+    "last_id": ("max(id)", max),
+    "first_at": ("unix_micros(min(created_at))", min),
+    "last_at": ("unix_micros(max(created_at))", max),
+}
+
+
+def _combined(receipts: Sequence[Row]) -> dict[str, int]:
+    return {
+        name: combine(values)
+        for name, (_, combine) in _RECEIPT.items()
+        if (values := [receipt[name] for receipt in receipts if receipt[name] is not None])
+    }
+
 
 class ReadingsTable(Table):
     """The readings at ``path``. ``on_publish`` is called after every write of a job.
@@ -63,7 +82,8 @@ class ReadingsTable(Table):
     ):
         super().__init__(spark, path, FIELDS, "created_at")
         self._on_publish = on_publish
-        self._highest_written: dict[str, int] = {}
+        self._receipts: dict[str, Row] = {}
+        self._numbered_above: int | None = None
 
     def contents(self) -> tuple[Parts, list[str]]:
         """The parts, and the inserts that are not filed yet, as of one moment."""
@@ -110,9 +130,22 @@ class ReadingsTable(Table):
     def upsert(
         self, rows: DataFrame, keys: KeySet, dates: Collection[date] | None = None
     ) -> DataFrame:
-        self.file_inserts()
+        # Filing would take the very ids that the rows may have been given.
+        if self._numbered_above is None:
+            self.file_inserts()
         return super().upsert(rows, keys, dates)
 
+    def receipts(self) -> DataFrame:
+        """For each ``write_no`` that wrote rows: how many, and the range of their ids and times.
+
+        Rows that a revision carries over count too. No reading is read for this.
+        """
+        receipt = ", ".join(f"{name} bigint" for name in _RECEIPT)
+        reader = self.spark.read.schema(f"receipt struct<write_no bigint, {receipt}>")
+        versions = reader.json([f"{self._versions.path}/*.json"] if self.write_count() else [])
+        times = {name: F.timestamp_micros(name) for name in ("first_at", "last_at")}
+        return versions.select("receipt.*").where("row_count > 0").withColumns(times)
+
     def unused_folders(self) -> list[str]:
         unlisted = super().unused_folders()
         unfiled = tuple(f"{self.data_path}/write={name}/" for name in self.contents()[1])
@@ -132,6 +165,9 @@ class ReadingsTable(Table):
     def file_inserts(self) -> None:
         """Number the rows that SQL has inserted, statement by statement, and store them by date."""
         version, (_, inserts) = self._version(), self.contents()
+        # While Spark's working folder is there, the last statement may still be moving files in.
+        if inserts and Folder(self.spark, self.data_path).names("_temporary"):
+            inserts.pop()
         if inserts:
             rows = self._scan_inserts(inserts).drop("id", "date")
             written = self._write_files(self._numbered(rows, ["inserted_at", "place"]), False)
@@ -141,7 +177,7 @@ class ReadingsTable(Table):
     def _numbered(
         self, rows: DataFrame, order: Sequence[str], count: int | None = None
     ) -> DataFrame:
-        highest = self._state_at(self._version()).get("highest", 0)
+        highest = self._numbered_above = self._state_at(self._version()).get("highest", 0)
         ranked = Segments(rows, [], order, count).rank(rows)
         return ranked.select((F.col("n") + highest).alias("id"), *rows.columns)
 
@@ -164,17 +200,24 @@ class ReadingsTable(Table):
         return rows.union(self._scan_inserts(inserts).select(*rows.columns)) if inserts else rows
 
     def _save(self, dated: DataFrame, write: str) -> None:
-        highest, group_rows = Tally(F.max("id")), self.spark.conf.get(ROW_GROUP_SETTING, "131072")
-        in_order = highest.watch(dated).sortWithinPartitions("date", "station_id", "created_at")
+        tally = Tally(F.struct(*[F.expr(sql).alias(name) for name, (sql, _) in _RECEIPT.items()]))
+        in_order = tally.watch(dated).sortWithinPartitions("date", "station_id", "created_at")
+        group_rows = self.spark.conf.get(ROW_GROUP_SETTING, str(_GROUP_ROWS))
         writer = in_order.write.options(**_LAYOUT).option(_ROW_GROUP_OPTION, group_rows)
         writer.partitionBy("date").parquet(f"{self.data_path}/write={write}")
-        self._highest_written[write] = highest.value(lambda: self._scan_folders([f"write={write}"]))
+        self._receipts[write] = tally.value(lambda: self._scan_folders([f"write={write}"]))
 
     def _publish(
         self, version: str | None, added: Parts, removed: Parts, label: str | None = None, **notes
     ) -> None:
+        highest = self._state_at(version).get("highest", 0)
+        numbered_above, self._numbered_above = self._numbered_above, None
+        if numbered_above not in (None, highest):
+            raise RuntimeError(f"another writer issued ids of {self.path}; nothing was published")
         writes = {write for writes in added.values() for write in writes}
-        issued = [self._highest_written.pop(write) or 0 for write in writes]
-        highest = max([self._state_at(version).get("highest", 0), *issued])
-        super()._publish(version, added, removed, label, highest=highest, **notes)
+        receipt = _combined([self._receipts[write] for write in writes])
+        notes["highest"] = max(highest, receipt.get("last_id", 0))
+        notes["receipt"] = receipt | {"write_no": self.write_count() + 1}
+        self._receipts.clear()
+        super()._publish(version, added, removed, label, **notes)
         self._on_publish(self)

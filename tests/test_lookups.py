@@ -14,7 +14,7 @@ from aneroid.sources.keys import KeySet
 from aneroid.sources.readings import ROW_GROUP_SETTING, ReadingsTable
 from aneroid.sources.scratch import materialize_counted
 from aneroid.sources.warehouse import Warehouse
-from tests.support import at, cycle, frame, rows_scanned, sorted_rows
+from tests.support import at, cycle, frame, reading, rows_scanned, sorted_rows
 
 STATIONS, CYCLES = 500, 4 * 144
 
@@ -81,3 +81,16 @@ def test_an_append_neither_counts_its_rows_nor_reads_what_it_wrote(spark, wareho
 def test_a_count_whose_report_is_lost_comes_from_the_files(spark):
     with patch.object(Observation, "get", PropertyMock(return_value={})):
         assert materialize_counted(spark.range(10), "id < 7")[1] == 7
+
+
+def test_every_write_has_a_receipt(spark, warehouse):
+    assert warehouse.readings.receipts().isEmpty()
+    rows = frame(spark, "readings", [reading(n, at(n)) for n in range(1, 6)])
+    warehouse.readings.append(rows)
+    warehouse.readings.append(rows.limit(0))
+    moved = frame(spark, "readings", [reading(1, at(days=2))])
+    warehouse.readings.upsert(moved, KeySet(rows.where("id < 3"), ["id"]))
+    assert sorted_rows(warehouse.readings.receipts()) == [
+        (1, 5, 1, 5, at(1), at(5)),
+        (3, 4, 1, 5, at(3), at(days=2)),
+    ]

@@ -14,6 +14,7 @@ from aneroid.jobs.ingest import import_history, ingest_attempts
 from aneroid.jobs.sql import run_sql
 from aneroid.jobs.uploads import append_uploads
 from aneroid.sources import catalog
+from aneroid.sources.keys import KeySet
 from aneroid.sources.warehouse import Warehouse
 from tests.support import (
     at,
@@ -135,6 +136,34 @@ def test_the_views_never_show_a_row_twice_while_it_is_filed(spark, session, ware
     assert seen == {(15,)}
 
 
+def test_an_insert_in_the_middle_of_a_job_never_gets_one_of_its_ids(spark, session, warehouse):
+    readings = warehouse.readings
+    load = frame(spark, "readings", [reading(0, at(5), 11)]).drop("id")
+    numbered = readings.with_new_ids(load, ["created_at"])
+    session().sql(f"{STAMPED} (2, 12, {on(1)})")
+    readings.upsert(numbered, KeySet(load, ["station_id", "created_at"]))
+    readings.file_inserts()
+    assert sorted_rows(readings.read(), "id", "ds1820_temp") == [(70, 10), (71, 11), (72, 12)]
+
+
+def test_a_job_whose_ids_were_taken_meanwhile_publishes_nothing(spark, namespace, warehouse):
+    load = frame(spark, "readings", [reading(0, at(5), 11)]).drop("id")
+    numbered = warehouse.readings.with_new_ids(load, ["created_at"])
+    run_sql(spark.newSession(), namespace, f"{STAMPED} (2, 12, {on(1)})")
+    with pytest.raises(RuntimeError, match="another writer issued ids"):
+        warehouse.readings.append(numbered)
+    assert sorted_rows(warehouse.readings.read(), "id", "ds1820_temp") == [(70, 10), (71, 12)]
+
+
+def test_a_statement_that_may_still_be_committing_is_not_filed(session, warehouse):
+    for temp in (11, 12):
+        session().sql(f"{STAMPED} (1, {temp}, {on(1)})")
+    Path(warehouse.readings.data_path, "_temporary").mkdir()
+    warehouse.readings.file_inserts()
+    stored = sorted_rows(warehouse.readings.read(), "id", "ds1820_temp")
+    assert stored == [(None, 12), (70, 10), (71, 11)]
+
+
 def test_a_namespace_belongs_to_one_warehouse(spark, namespace, tmp_path):
     other = Warehouse(spark, tmp_path / "other")
     with pytest.raises(ValueError, match="holds .*warehouse/readings"):
