@@ -61,12 +61,14 @@ def ingest_to_live_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(snapshots)
 
 
-INGEST_TO_LIVE_SQL_SQL = f"""
-WITH uploaded AS MATERIALIZED {_UPLOADED}, loaded AS (
+_LOADED = f"""uploaded AS MATERIALIZED {_UPLOADED}, loaded AS (
     SELECT 1 AS load_no, id, station_id, NULL AS cycle_id, {FIVE}, created_at FROM {READINGS}
     UNION ALL SELECT 2, NULL, * FROM uploaded
     UNION ALL SELECT 3, NULL, * FROM ({INGEST_SQL}) ANTI JOIN uploaded USING ({CYCLE})
-), staged AS MATERIALIZED (
+)"""
+
+INGEST_TO_LIVE_SQL_SQL = f"""
+WITH {_LOADED}, staged AS MATERIALIZED (
     SELECT *, unnest(['history', 'uploads', 'attempts'][load_no:]) AS stage FROM loaded
 ), bucketed AS (
     SELECT *, row_number() OVER (PARTITION BY stage ORDER BY created_at, load_no, id, {CYCLE})
@@ -82,6 +84,28 @@ FROM bucketed GROUP BY stage, bucket
 """
 
 
+def load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load history, uploads and reads, and tell what each load stored without reading it again."""
+    warehouse = Warehouse.in_scratch(spark)
+    import_history(warehouse, load(spark, data_dir, "readings"))
+    append_uploads(warehouse, load(spark, data_dir, "uploads"), LOAD_TIME)
+    ingest_attempts(warehouse, load(spark, data_dir, "attempts"))
+    return warehouse.readings.receipts()
+
+
+LOAD_RECEIPTS_SQL = f"""
+WITH {_LOADED}
+SELECT load_no::BIGINT AS write_no, count(*) AS row_count, min(id) AS first_id, max(id) AS last_id,
+    min(created_at) AS first_at, max(created_at) AS last_at
+FROM (
+    SELECT load_no, created_at, coalesce(
+        id, greatest(max(id) OVER (), 0) + row_number() OVER (PARTITION BY id ORDER BY load_no)
+    ) AS id
+    FROM loaded
+)
+GROUP BY load_no
+"""
+
 _POSTED = f"upload_id, station_id, {FIVE}"
 _INSERTS = (
     f"""INSERT INTO weather ({_POSTED}, created_at)

@@ -1,12 +1,14 @@
 """Building, repairing and reading stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aneroid.jobs import compaction, ingest, repair, spool, summaries
+from aneroid.operators.checks import range_checks
 from aneroid.operators.ingest import compare_readings, is_late
 from aneroid.operators.rollups import canonical_metrics, chronological
 from aneroid.plans.cycles import INGEST_SQL, ingested_sql
-from aneroid.plans.decoding import decoded_sql
+from aneroid.plans.decoding import RANGE_CHECKS_SQL, decoded_sql
 from aneroid.plans.statements import (
     ATTEMPT,
     ATTEMPTS,
@@ -89,6 +91,27 @@ def readings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 READINGS_SCAN_SQL = f"{CANONICAL_METRICS_SQL} WHERE {IN_RANGE} ORDER BY created_at, id"
 
 
+def suspect_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, and look up all readings of the station that fails most range checks."""
+    warehouse = Warehouse.in_scratch(spark)
+    ingest.import_history(warehouse, load(spark, data_dir, "readings"))
+    checked = range_checks(warehouse.readings.read()).groupBy("station_id")
+    failures = checked.agg(F.count_if(~F.col("sane")).alias("failures"))
+    worst = failures.orderBy(F.desc("failures"), "station_id").take(1)
+    found = warehouse.readings.lookup("station_id", [station.station_id for station in worst])
+    in_order = chronological(found, "created_at", "id")
+    return in_order.select("id", "station_id", "created_at", *MEASUREMENTS)
+
+
+SUSPECT_STATION_HISTORY_SQL = f"""
+SELECT id, station_id, created_at, {FIVE} FROM {READINGS}
+WHERE station_id = (
+    SELECT station_id FROM readings JOIN ({RANGE_CHECKS_SQL}) USING (id)
+    GROUP BY station_id ORDER BY count(*) FILTER (NOT sane) DESC, station_id LIMIT 1
+)
+"""
+
+
 def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history through several appends, then compact it and drop the copies."""
     warehouse = Warehouse.in_scratch(spark)

@@ -4,7 +4,9 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aneroid.functions import clock
 from aneroid.jobs.ingest import import_history
 from aneroid.operators import distributions, register, rollups
 from aneroid.plans.statements import LOCAL_READINGS, METRIC_VALUES, READINGS, six_statistics
@@ -95,6 +97,19 @@ FROM (SELECT *, unnest(['day', 'hour']) AS grain FROM {READINGS}) GROUP BY 1, 2
 """
 
 
+def sql_views_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query both SQL views for the periods of a time range, which leaves other dates unread."""
+    start, end = map(clock.literal, (RANGE_START, RANGE_END))
+    period = F.col("period_start")
+    return sql_views(spark, data_dir).where((period >= start) & (period < end))
+
+
+SQL_VIEWS_RANGE_SQL = f"""
+FROM ({SQL_VIEWS_SQL})
+WHERE period_start >= '{RANGE_START:%Y-%m-%d}' AND period_start < '{RANGE_END:%Y-%m-%d}'
+"""
+
+
 def rollup_multi_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly to monthly summaries, per station and for the fleet, for charts that zoom."""
     return rollups.rollup_multi_grain(load(spark, data_dir, "readings"))
