@@ -5,6 +5,7 @@ follows them is stored. Rows of counts repeat a lot, and each distinct one is st
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,9 @@ from aneroid.llm.words import GOLDEN, boundaries, scramble
 
 _BUCKET_ENTRIES = 16
 
+# Shards are mapped when they are first asked. A process may hold only some 65,000 mappings.
+_OPEN_SHARDS = 2**13
+
 # So many hashes stay in the processor's cache through all the steps that mix them.
 _CACHED_ROWS = 2**14
 
@@ -119,20 +123,21 @@ class HashArrays:
     """The map in the shards at ``paths``, a power of two of them. An empty shard is None."""
 
     def __init__(self, paths: Sequence[str | None], width: int):
-        self._shards = [path and files.read_arrays(path) for path in paths]
+        self._paths, self._width = paths, width
         self._shard_bits = len(paths).bit_length() - 1
-        self._width = width
-        self._type = np.result_type("u1", *{shard["rows"].dtype for shard in self._shards if shard})
+        self._open = lru_cache(_OPEN_SHARDS)(files.read_arrays)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of counts for each hash, or zeros, in the smallest type that holds all rows."""
+        """The row of counts for each hash, or zeros, in the smallest type of the shards asked."""
         rows, places = distinct(hashes)
         sought = hashes.take(rows)
-        found = np.zeros((len(sought), self._width), self._type)
+        found = np.zeros((len(sought), self._width), np.uint8)
         numbers = leading_bits(sought, self._shard_bits)
         for start, stop in pairwise(run_bounds(numbers)):
-            if shard := self._shards[numbers[start]]:
-                found[start:stop] = self._search(shard, sought[start:stop])
+            if path := self._paths[numbers[start]]:
+                counts = self._search(self._open(path), sought[start:stop])
+                found = found.astype(np.result_type(found, counts), copy=False)
+                found[start:stop] = counts
         return found.take(places, axis=0)
 
     def _search(self, shard: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:

@@ -6,6 +6,9 @@ hash array and passes on, for the next lower order, what each n-gram adds to the
 count of its tail and to the statistics of its context. Scoring maps those arrays into memory and
 shuffles nothing.
 
+A task that addressed every shard of a large model would send blocks of a few n-grams each. It
+therefore addresses a bounded number of ranges of shards, and relays split those further.
+
 Tokens are the blank-separated words of a text with A-Z lower-cased, and then an end token. Words
 and n-grams are told apart by 64-bit hashes.
 """
@@ -13,6 +16,7 @@ and n-grams are told apart by 64-bit hashes.
 import json
 from collections.abc import Sequence
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import PurePath
 
 import numpy as np
@@ -31,6 +35,9 @@ from aneroid.sources.scratch import materialize
 # The most entries that a shard of the model gets, on average.
 SHARD_ENTRIES = 2**20
 
+# A task sends its n-grams in at most 2**10 blocks.
+_FAN_OUT_BITS = 10
+
 # Discounts for counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -114,7 +121,29 @@ def _messages(blocks: dict[int, bytes]) -> list[dict]:
     return [{"shard": shard, "block": block} for shard, block in blocks.items()]
 
 
-def _count_grams(vocabulary: tuple, order: int, shard_bits: int, batches: Batches) -> Batches:
+def route(shard_bits: int) -> list[int]:
+    """How many bits of its shard a block's address has on each leg of its way."""
+    legs = max(-(-shard_bits // _FAN_OUT_BITS), 1)
+    return [shard_bits * leg // legs for leg in range(1, legs + 1)]
+
+
+def _split_blocks(order: int, address_bits: int, received: pa.Table) -> pa.Table:
+    blocks = received["block"].drop_null().to_pylist()
+    onward = Grams.from_blocks(blocks, order).blocks(address_bits) if blocks else {}
+    reports = received.filter(received["report"].is_valid()).to_pylist()
+    return pa.Table.from_pylist(_messages(onward) + reports, _MESSAGES)
+
+
+def _relay(messages: DataFrame, order: int, shard_bits: int) -> DataFrame:
+    """Bring blocks the rest of their way. A range has as many relays as it has shards."""
+    for known, wanted in pairwise(route(shard_bits)):
+        relay = F.pmod(F.xxhash64("block"), F.lit(2 ** (shard_bits - known)))
+        dealt, split = messages.withColumn("relay", relay), partial(_split_blocks, order, wanted)
+        messages = map_groups(dealt, ["shard", "relay"], split, _MESSAGE_FIELDS)
+    return messages
+
+
+def _count_grams(vocabulary: tuple, order: int, address_bits: int, batches: Batches) -> Batches:
     for rows in text_slices(batches, _COUNTED_BYTES):
         tokens = _token_hashes(rows)
         known = hash_arrays.narrowed(_mapped(vocabulary, 2).lookup(tokens.values)[:, 0])
@@ -122,7 +151,7 @@ def _count_grams(vocabulary: tuple, order: int, shard_bits: int, batches: Batche
         ends = np.flatnonzero(ids != _START_ID)
         places = [ids[ends - back] for back in reversed(range(order))]
         grams = Grams(places, [np.ones(len(ends), bool)])
-        yield pa.RecordBatch.from_pylist(_messages(grams.blocks(shard_bits)), _MESSAGES)
+        yield pa.RecordBatch.from_pylist(_messages(grams.blocks(address_bits)), _MESSAGES)
 
 
 def _lower_order(grams: Grams) -> Grams:
@@ -137,7 +166,9 @@ def _lower_order(grams: Grams) -> Grams:
     )
 
 
-def _store_grams(folder: str, order: int, shard_bits: int, received: pa.Table) -> pa.Table:
+def _store_grams(
+    folder: str, order: int, shard_bits: int, address_bits: int, received: pa.Table
+) -> pa.Table:
     shard, reports = received["shard"][0].as_py(), received["report"].drop_null().to_pylist()
     blocks, onward = received["block"].drop_null().to_pylist(), {}
     if blocks:
@@ -149,7 +180,7 @@ def _store_grams(folder: str, order: int, shard_bits: int, received: pa.Table) -
         report = {"order": order, "file": name, "total": int(counts.sum()), "spectrum": spectrum}
         reports.append(json.dumps(report))
         if order > 1:
-            onward = _lower_order(grams).blocks(shard_bits)
+            onward = _lower_order(grams).blocks(address_bits)
     kept = [{"shard": shard, "report": report} for report in reports]
     return pa.Table.from_pylist(_messages(onward) + kept, _MESSAGES)
 
@@ -179,7 +210,8 @@ def train_language_model(
     """Count every ``text`` of ``documents`` into a new model in the shared folder ``path``.
 
     A null text is empty, and so is the end token alone. Repeated rows each count. A model of no
-    rows knows no word and gives every text a probability of 1.
+    rows knows no word and gives every text a probability of 1. Long texts count whole, and other
+    columns are ignored, whatever their names.
     """
     if order < 1:
         raise ValueError(f"the order must be positive, unlike {order}")
@@ -188,10 +220,11 @@ def train_language_model(
     manifest = _build_vocabulary(texts, folder, shard_entries)
     bits = _shard_bits(manifest["n_tokens"], shard_entries)
     vocabulary = _share(texts, folder, manifest["vocabulary"])
-    messages = map_batches(texts, partial(_count_grams, vocabulary, order, bits), _MESSAGE_FIELDS)
+    count = partial(_count_grams, vocabulary, order, route(bits)[0])
+    messages = map_batches(texts, count, _MESSAGE_FIELDS)
     for length in range(order, 0, -1):
-        store = partial(_store_grams, folder, length, bits)
-        messages = map_groups(messages, ["shard"], store, _MESSAGE_FIELDS)
+        store = partial(_store_grams, folder, length, bits, route(bits)[0])
+        messages = map_groups(_relay(messages, length, bits), ["shard"], store, _MESSAGE_FIELDS)
     reports = [{} for _ in range(order)]
     for message in messages.collect():
         report = json.loads(message.report)

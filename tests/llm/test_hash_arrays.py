@@ -35,3 +35,6 @@ def test_lookups_span_shards_with_small_counts_large_counts_and_none(tmp_path):
     table = HashArrays(paths, 1)
     assert table.lookup(np.tile(hashes[::-1], 2))[:, 0].tolist() == 2 * counts[::-1].tolist()
     assert table.lookup(hashes[:0]).shape == (0, 1)
+    first = hashes[shards == 0]
+    unopened = HashArrays([paths[0], *[str(tmp_path / "absent")] * 3], 1)
+    assert unopened.lookup(first).tolist() == table.lookup(first).tolist()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aneroid.llm import queries
+from aneroid.llm import kneser_ney, queries
 from aneroid.llm.gram_blocks import Grams
 from aneroid.llm.kneser_ney import LanguageModel, estimate_discounts, train_language_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -56,8 +56,13 @@ def test_blocks_lose_nothing():
     assert found == {gram: n * 2**31 for gram, n in Counter(zip(*ids, strict=True)).items()}
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model(spark, tmp_path, order):
+def test_no_leg_of_a_route_fans_out_without_bound():
+    assert [kneser_ney.route(bits) for bits in (0, 10, 14, 25)] == [[0], [10], [7, 14], [8, 16, 25]]
+
+
+@pytest.mark.parametrize("order, fan_out_bits", [(1, 10), (3, 10), (3, 3), (4, 10)])
+def test_scores_equal_the_textbook_model(spark, tmp_path, monkeypatch, order, fan_out_bits):
+    monkeypatch.setattr(kneser_ney, "_FAN_OUT_BITS", fan_out_bits)
     rng = random.Random(order)
     texts = [" ".join(prose(rng, length, 60)) for length in (4000, *range(50))]
     training, texts = [*texts[:40], *texts[1:4], *ODD_TEXTS[:4]], [*texts, *ODD_TEXTS]
