@@ -56,9 +56,17 @@ class CountTree:
 
 
 def similar_sets(
-    sets: Ragged, indexed: np.ndarray, probing: np.ndarray, threshold: Fraction
+    sets: Ragged,
+    indexed: np.ndarray,
+    probing: np.ndarray,
+    threshold: Fraction,
+    components: np.ndarray | None = None,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of the ``probing`` rows, with the other ``indexed`` rows that are similar to it."""
+    """Each of the ``probing`` rows, with the other ``indexed`` rows that are similar to it.
+
+    Given the rows' ``components``, which the caller may merge between rows, one similar row from
+    each other component is enough.
+    """
     _, codes, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     # An element that only one set has adds to no overlap, and leaving it out tightens the bound.
     shared, sizes = Ragged(codes, sets.bounds).keep(holders[codes] > 1), sets.sizes
@@ -67,11 +75,21 @@ def similar_sets(
     counts = np.bincount(cells, minlength=len(sets) * groups).astype(np.int32).reshape(-1, groups)
     tree = CountTree(counts, sizes, indexed)
     is_own = np.zeros(len(holders), np.int64)
-    for row in probing:
-        found = tree.candidates(counts[row], sizes[row], threshold)
-        found = found[found != row]
+
+    def verified(row: int, found: np.ndarray) -> np.ndarray:
         others = shared.take(found)
         is_own[shared[row]] = 1
         overlap = Ragged(is_own[others.values], others.bounds).sums()
         is_own[shared[row]] = 0
-        yield row, found[_may_link(overlap, sizes[row] + sizes[found], threshold)]
+        return found[_may_link(overlap, sizes[row] + sizes[found], threshold)]
+
+    for row in probing:
+        found = tree.candidates(counts[row], sizes[row], threshold)
+        if components is None:
+            yield row, verified(row, found[found != row])
+            continue
+        found = found[components[found] != components[row]]
+        firsts = np.unique(components[found], return_index=True)[1]
+        linked, untried = verified(row, found[firsts]), np.delete(found, firsts)
+        untried = untried[~np.isin(components[untried], components[linked])]
+        yield row, np.append(linked, verified(row, untried)) if len(untried) else linked

@@ -130,12 +130,13 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return connected_components(ties).toDF("doc_id", "neighbourhood")
 
 
-def _join_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
+def _join_cell(similarity: Similarity, count_links: bool, cell: pa.Table) -> pa.Table:
     ids, copies = cell["doc_id"].to_numpy(), cell["copies"].to_numpy()
     hosts, guests = (np.flatnonzero(cell[role].to_numpy()) for role in ("is_host", "is_guest"))
     roots, partners = ids.copy(), np.zeros(len(ids), np.int64)
     sets = similarity.sets(cell["text"])
-    for guest, linked in similar_sets(sets, hosts, guests, similarity.fraction):
+    joined = None if count_links else roots
+    for guest, linked in similar_sets(sets, hosts, guests, similarity.fraction, joined):
         partners[guest] = copies[linked].sum()
         met = np.append(roots[linked], roots[guest])
         if met.min() < met.max():
@@ -167,11 +168,11 @@ class _Tiling:
             .withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
         )
 
-    def probe(self, guests: DataFrame) -> DataFrame:
+    def probe(self, guests: DataFrame, count_links: bool = False) -> DataFrame:
         """Probe every tile of a neighbourhood with each tile of its ``guests``.
 
-        Returns a forest of (``node``, ``other``) that spans the links found, with the number of
-        ``partners`` that a guest found among the other classes' documents.
+        Returns a forest of (``node``, ``other``) that spans the links. With ``count_links``,
+        ``partners`` is how many of the other classes' documents a guest links with.
         """
         guest_tiles = guests.groupBy("neighbourhood").agg((F.max("tile") + 1).alias("guest_tiles"))
         cells = """explode(array_union(
@@ -186,7 +187,7 @@ class _Tiling:
             .selectExpr("*", "tile = cell[0] AS is_host", "guest_tile <=> cell[1] AS is_guest")
             .select("neighbourhood", "cell", "doc_id", "text", "copies", "is_host", "is_guest")
         )
-        join = partial(_join_cell, self._similarity)
+        join = partial(_join_cell, self._similarity, count_links)
         fields = "node long, other long, partners long"
         return materialize(map_groups(dealt, ["neighbourhood", "cell"], join, fields))
 
@@ -231,14 +232,15 @@ def jaccard_join(
     Without ``count_links`` the count is null, and a family of near copies costs about its size.
 
     Rows without an id are left out. Rows that share an id are one document, which has the one of
-    their texts with the lowest hash. Shingles are compared by 64-bit hashes.
+    their texts with the lowest hash. Shingles are compared by 64-bit hashes, and texts of any
+    length whole. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     named = texts_of(documents).where("doc_id IS NOT NULL")
     texts = named.withColumn("text_hash", F.xxhash64("text"))
     classes = _classes(texts, similarity)
     tiling = _Tiling(_suspects(texts, classes, similarity), similarity, tile_weights)
     if count_links:
-        forest = tiling.probe(tiling.members)
+        forest = tiling.probe(tiling.members, count_links=True)
         partners = forest.groupBy("node").agg(F.sum("partners")).toDF("class_id", "partners")
         classes = classes.join(splittable(partners), "class_id", "left")
         n_links = F.expr("copies - 1 + coalesce(partners, 0)")

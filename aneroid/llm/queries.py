@@ -15,6 +15,7 @@ from aneroid.llm.licence_texts import STANDARD_TEMPLATES
 from aneroid.llm.licences import scan_licences
 from aneroid.llm.prefix_trie import PrefixTrie
 from aneroid.llm.shingles import Similarity
+from aneroid.llm.tasks import prefer_small_batches
 from aneroid.llm.tokenizing import Vocabulary
 from aneroid.llm.vector_search import PivotIndex, quantise
 from aneroid.sources.inputs import location
@@ -35,7 +36,8 @@ _WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+')"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``table`` from a folder of input tables."""
+    """Read ``table`` from a folder of input tables, and prepare the session for its texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(location(data_dir, table))
 
 
@@ -46,8 +48,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at 90 % similarity of three-word shingles."""
-    return jaccard_join(load(spark, data_dir, "documents"), Similarity(3, 0.9)).drop("n_rows")
+    """Each document's class and group, at 90 % similarity of three-word shingles."""
+    joined = jaccard_join(load(spark, data_dir, "documents"), Similarity(3, 0.9), count_links=False)
+    return joined.drop("n_links", "n_rows")
 
 
 SIMILAR_DOCUMENTS_SQL = f"""
@@ -65,7 +68,6 @@ reach AS (
     UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON reach.other = links.doc_id)
 SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT min(other) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links,
     if(n_shingles = 0, doc_id, min(doc_id) OVER (PARTITION BY list_sort(shingles))) AS class_id
 FROM sets
 """

@@ -42,11 +42,18 @@ def _ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let the session hand Python batches of 8 MB, unless it has a size set.
+
+    This saves memory and time and changes no result. Applications call it; operators never do.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses the library. Sets a batch size unless one is set."""
+    """``mapInArrow`` for a function that uses the library."""
     _ship_library(rows.sparkSession)
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 

@@ -81,6 +81,18 @@ def test_join_equals_brute_force_although_families_span_many_tiles(spark, count_
     assert found == [(*row[:3], row[3] if count_links else None) for row in expected]
 
 
+def test_a_large_family_takes_one_verified_pair_per_member():
+    rng, similarity = random.Random(5), Similarity(3, 0.9)
+    base = prose(rng, 200)
+    texts = [" ".join([*base[: at % 200], f"own{at}", *base[at % 200 + 1 :]]) for at in range(1000)]
+    sets, rows, components = similarity.sets(pa.array(texts)), np.arange(1000), np.arange(1000)
+    reported = 0
+    for row, linked in similar_sets(sets, rows[:300], rows, similarity.fraction, components):
+        components[np.isin(components, components[linked])] = components[row]
+        reported += len(linked)
+    assert reported == 999 and len(set(components)) == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(1), 30_000))
     rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, None), (4, None)]
