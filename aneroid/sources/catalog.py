@@ -24,7 +24,6 @@ _MERGED_SUMS = ", ".join(sums_sql({name: name for name in METRIC_TERMS}))
 # Readings stamped with the same whole minute are cut into blocks of at most 2**20 ids.
 _TIE_BITS = 20
 
-_OWNER_PROPERTY = "aneroid.readings"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _METRIC_COLUMNS = ", ".join(METRICS.values())
 
@@ -123,8 +122,9 @@ def _owner(spark: SparkSession, namespace: str) -> str | None:
     """Where the readings of a namespace lie. That is empty if its ``weather`` is something else."""
     if not spark.catalog.tableExists(f"`{namespace}`.weather"):
         return None
-    properties = spark.sql(f"SHOW TBLPROPERTIES `{namespace}`.weather").collect()
-    return dict(properties).get(_OWNER_PROPERTY, "")
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.weather").collect()
+    location = {name: value for name, value, _ in details}.get("Location", "")
+    return location.removesuffix("/_data") if location.endswith("/_data") else ""
 
 
 def refresh_views(readings: ReadingsTable) -> None:
@@ -142,7 +142,7 @@ def readings_behind(spark: SparkSession, namespace: str) -> ReadingsTable:
     return ReadingsTable(spark, path, refresh_views)
 
 
-def _create_table(readings: ReadingsTable, prefix: str, owner: str) -> None:
+def _create_table(readings: ReadingsTable, prefix: str) -> None:
     data = Folder(readings.spark, readings.data_path)
     data.create()
     stamp = "created_at TIMESTAMP"
@@ -155,7 +155,6 @@ def _create_table(readings: ReadingsTable, prefix: str, owner: str) -> None:
         )
         USING parquet OPTIONS ('mapreduce.fileoutputcommitter.algorithm.version' = '1')
         PARTITIONED BY (write, date) LOCATION {data.uri!r}
-        TBLPROPERTIES ('{_OWNER_PROPERTY}' = {owner!r})
     """)
 
 
@@ -173,7 +172,7 @@ def create_views(readings: ReadingsTable, namespace: str, zone: str = "UTC") ->
     own, found = Folder(readings.spark, readings.path).uri, _owner(readings.spark, namespace)
     if found is None:
         sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-        _create_table(readings, prefix, own)
+        _create_table(readings, prefix)
     elif found != own:
         raise ValueError(f"{namespace}.weather holds {found or 'other data'}, and not {own}")
     sql(f"CREATE VIEW IF NOT EXISTS {prefix}weather_rows AS {_rows_sql(prefix)}")

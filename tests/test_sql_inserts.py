@@ -174,6 +174,14 @@ def test_a_namespace_belongs_to_one_warehouse(spark, namespace, tmp_path):
         run_sql(spark, "default", "SELECT 1")
 
 
+def test_a_warehouse_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
+    readings, name = Warehouse(spark, tmp_path / "hourly 100% café").readings, "odd_folder"
+    catalog.create_views(readings, name)
+    run_sql(spark, name, f"{STAMPED} (1, 11, {on(1)})")
+    readings.append(frame(spark, "readings", [reading(2, at(0))]))
+    assert sorted_rows(spark.table(f"{name}.weather"), "id") == [(1,), (2,)]
+
+
 def test_a_filter_on_a_view_leaves_other_dates_unread(spark, session, warehouse):
     fortnight = [reading(100 + n, at(30, hours=12 * n), n) for n in range(28)]
     warehouse.readings.append(frame(spark, "readings", fortnight))
