@@ -90,8 +90,8 @@ def test_a_shared_prompt_costs_the_sum_of_both_sides_and_not_their_product(spark
     assert index.hits(given).count() < 300 * 2001
     found = sorted_rows(index.overlaps(given), "doc_id", "item_id", "matched_words", "n_items")
     assert found == [*[(at, 0, 13, 2000) for at in (*range(2000), 5000)], (5000, 7, 15, 1)]
-    assert index.members().where("item_id = 0").count() == 2000
-    assert index.members().count() == 3999
+    members = {(first, at) for at in range(2000) for first in (0, at)}
+    assert sorted_rows(index.members()) == sorted(members)
 
 
 def test_only_contaminated_rows_go_whatever_their_ids(spark):

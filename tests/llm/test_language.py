@@ -89,7 +89,7 @@ def plain_posteriors(rows):
 
 def test_posteriors_equal_a_plain_model_with_wrong_and_missing_declarations(spark, model):
     rng = random.Random(5)
-    texts = [KA, RU, SHARED, SHARED, "ka", "tz", "kalo rutz", "wijk ka", None, "12"]
+    texts = [KA, RU, RU, SHARED, SHARED, "ka", "tz", "h", "kalo rutz", "wijk ka", None, "12"]
     hosts = [None, "one", "shop.one", "a.shop.one", "b.shop.one", "a.news.two"]
     declarations = [None, "ka", "ru", "ru", "nl"]
     rows = [tuple(map(rng.choice, (texts, declarations, hosts))) for _ in range(150)]
