@@ -150,7 +150,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _insert(spark: SparkSession, args: Namespace) -> None:
     """Run INSERT INTO weather in a namespace, setting that up first, and number the new rows."""
     _create_views(spark, args)
-    run_sql(spark, args.namespace, args.statement)
+    run_sql(spark.newSession(), args.namespace, args.statement)
 
 
 def _file_inserts(spark: SparkSession, args: Namespace) -> None:

@@ -19,6 +19,8 @@ def run_sql(
     readings, previous = catalog.readings_behind(spark, namespace), spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(f"`{namespace}`")
     try:
+        if spark.catalog.getTable("weather").isTemporary:
+            raise ValueError(f"a temporary view of this session hides {namespace}.weather")
         result = spark.sql(statement, args=args and dict(args))
     finally:
         spark.catalog.setCurrentDatabase(f"`{previous}`")

@@ -71,7 +71,8 @@ def test_id_and_time_are_filled_in_and_values_rounded(spark, namespace):
     values = "VALUES (-0.0005, 0.25), (:temp, 99.94)"
     statement = f"INSERT INTO weather (ds1820_temp, am2302_humidity) {values}"
     run_sql(spark.newSession(), namespace, statement, {"temp": 1.2345})
-    inserted = run_sql(spark, namespace, "SELECT * FROM weather WHERE id > 70")
+    analyst = spark.newSession()
+    inserted = run_sql(analyst, namespace, "SELECT * FROM weather WHERE id > 70")
     assert sorted_rows(inserted, "id") == [(71,), (72,)]
     assert sorted_rows(inserted, "ds1820_temp", "am2302_humidity", "bmp180_temp") == [
         (Decimal("-0.001"), Decimal("0.3"), None),
@@ -79,7 +80,7 @@ def test_id_and_time_are_filled_in_and_values_rounded(spark, namespace):
     ]
     [(stamp,)] = set(rows_of(inserted, "created_at"))
     assert before <= stamp <= datetime.now(UTC)
-    assert spark.catalog.currentDatabase() == "default"
+    assert analyst.catalog.currentDatabase() == "default"
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -174,10 +175,17 @@ def test_a_namespace_belongs_to_one_warehouse(spark, namespace, tmp_path):
         run_sql(spark, "default", "SELECT 1")
 
 
+def test_a_temporary_view_is_not_mistaken_for_the_table(session, namespace):
+    clerk = session()
+    catalog.expose(frame(clerk, "readings", []))
+    with pytest.raises(ValueError, match="hides"):
+        run_sql(clerk, namespace, f"{STAMPED} (1, 11, {on(1)})")
+
+
 def test_a_warehouse_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
     readings, name = Warehouse(spark, tmp_path / "hourly 100% café").readings, "odd_folder"
     catalog.create_views(readings, name)
-    run_sql(spark, name, f"{STAMPED} (1, 11, {on(1)})")
+    run_sql(spark.newSession(), name, f"{STAMPED} (1, 11, {on(1)})")
     readings.append(frame(spark, "readings", [reading(2, at(0))]))
     assert sorted_rows(spark.table(f"{name}.weather"), "id") == [(1,), (2,)]
 
