@@ -59,6 +59,7 @@ def test_later_reads_add_change_and_withdraw_incidents(spark, tmp_path, send_lin
         (3, "read_failed"),
     ]
     assert (job.result().count(), job.late_attempts().count()) == (3, 1)
+    assert len(spark.streams._jsqm.listListeners()) == 0
 
 
 def test_bad_lines_are_kept_unchanged_and_once_each_despite_crashes(spark, tmp_path, send_lines):

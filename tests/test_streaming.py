@@ -58,7 +58,7 @@ JOBS = {
 
 
 @pytest.fixture(scope="class")
-def troubled_runs(spark, awkward_dir, tmp_path_factory):
+def troubled_runs(request, spark, awkward_dir, tmp_path_factory):
     """Each job's result and number of crashes, one after the second write to each of its tables."""
     publish, crashed = Folder.publish_text, set()
 
@@ -93,8 +93,10 @@ def troubled_runs(spark, awkward_dir, tmp_path_factory):
         patch("aneroid.sources.table.MAX_PARTS", 2),
         ThreadPoolExecutor(4) as pool,
     ):
+        selected = [item for item in request.session.items if item.cls is request.cls]
         return {
-            kind: pool.submit(run, kind, tmp_path_factory.mktemp(kind.__name__)) for kind in JOBS
+            kind: pool.submit(run, kind, tmp_path_factory.mktemp(kind.__name__))
+            for kind in (item.callspec.params["kind"] for item in selected)
         }
 
 
