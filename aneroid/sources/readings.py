@@ -14,7 +14,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.functions import clock
 from aneroid.operators.rollups import time_range
 from aneroid.operators.segments import Segments
 from aneroid.schemas import MEASUREMENT_FIELDS

@@ -17,7 +17,6 @@ from aneroid.operators.reconcile import trace_cycles
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sources.feed import LINE_COLUMNS, Feed
 from aneroid.sources.keys import KeySet
-from aneroid.sources.overlap import side_by_side
 from aneroid.sources.table import MergeTable, Table
 from aneroid.streaming.ingest import Ingest
 from aneroid.streaming.job import Batch
@@ -138,9 +137,9 @@ class LoggedIngest(Ingest):
         # This pass also fills the cache, so the metrics see each line once.
         arrivals = batch.keep(batch.rows).agg(*_arrival_counts()).first()
         good = [batch.rows.where(F.isnotnull(table)).select(f"{table}.*") for table in self.inputs]
-        cycles, _ = side_by_side(
-            self.spark, lambda: self._take_in(batch, *good), lambda: self._quarantine(batch)
-        )
+        if arrivals.bad_lines:
+            self._quarantine(batch)
+        cycles = self._take_in(batch, *good)
         found = list_incidents(trace_cycles(cycles, len(self.sensors), self.policy), self.policy)
         logged = self._incidents.upsert(found, KeySet(cycles, CYCLE_KEY))
         report = BatchReport(batch.number, *arrivals, logged.count())
