@@ -37,17 +37,19 @@ def _memberships(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(node, parent)) AS node", "parent AS component")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, is_stored: bool = False) -> DataFrame:
     """Label each end of the links (``node``, ``other``) with the lowest node that it can reach.
 
     Alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014): the edges never grow in number, and long chains shrink
     geometrically. Nodes may be of any ordered type. Returns ``node`` and ``component``.
+
+    The links are first written to a table, unless ``is_stored`` says that they come from one.
     """
     steps = Iteration()
-    edges = steps.advance(
-        links.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
-    )
+    edges = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
+    if not is_stored:
+        edges = steps.advance(edges)
     while True:
         edges = steps.advance(_skip_parents(_unite_parents(edges)).distinct())
         labels = _memberships(edges).groupBy("node")

@@ -155,11 +155,13 @@ def test_outages_in_and_around_a_dense_cluster(spark, tmp_path):
     assert_matches_sql(outages, thermometers.SHARED_OUTAGES_SQL, data_dir)
 
 
-def test_components_follow_chains_of_any_length(spark):
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_components_follow_chains_of_any_length(spark, is_stored):
     rng = Random(0)
     chains = [list(range(150)), rng.sample(range(200, 350), 150), [400, 401]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:], strict=False)]
-    labels = connected_components(spark.createDataFrame(links + links[:9], "node int, other int"))
+    table = spark.createDataFrame(links + links[:9], "node int, other int")
+    labels = connected_components(table, is_stored)
     assert sorted_rows(labels) == sorted((node, min(chain)) for chain in chains for node in chain)
 
 
