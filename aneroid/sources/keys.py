@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aneroid.operators.skew import BROADCAST_ROWS
@@ -12,6 +12,11 @@ from aneroid.operators.skew import BROADCAST_ROWS
 _STRETCHES, _STRETCH_BITS = 16, 7
 
 
+def cycle_stretch() -> Column:
+    """The number of the stretch that a row's ``cycle_id`` lies in."""
+    return F.shiftright("cycle_id", _STRETCH_BITS)
+
+
 def _within(name: str, lowest: int | None, highest: int | None) -> str:
     return "false" if lowest is None else f"`{name}` >= {lowest} AND `{name}` <= {highest}"
 
@@ -52,7 +57,7 @@ class KeySet:
         ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in self._numbers]
         extent = [F.count("*").alias("_size"), *ranges]
         if "cycle_id" in self._numbers:
-            stretches = self._values.groupBy(F.shiftright("cycle_id", _STRETCH_BITS)).agg(*extent)
+            stretches = self._values.groupBy(cycle_stretch()).agg(*extent)
             if len(boxes := stretches.take(_STRETCHES + 1)) <= _STRETCHES:
                 return boxes
         return self._values.agg(*extent).collect()

@@ -50,6 +50,10 @@ class Collector(LoggedIngest):
         )
         return self._table("accepted_uploads", schema, "created_at")
 
+    def _logged_on(self, cycles: DataFrame) -> None:
+        # Batch jobs write to this log too, under dates of their own.
+        return None
+
     def _accept(self, batch: Batch, uploads: DataFrame) -> DataFrame:
         """Store and return the first acceptable upload of each cycle that the uploads touch."""
         conformed = batch.keep(stamped(conform_readings(uploads), self.load_time))

@@ -22,6 +22,7 @@ from aneroid.schemas import (
     UNROUNDED_FIELDS,
 )
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
+from aneroid.sources.cycle_calendar import CycleCalendar
 from aneroid.sources.keys import KeySet
 from aneroid.sources.overlap import side_by_side
 from aneroid.sources.table import MergeTable, Table
@@ -35,9 +36,9 @@ class Ingest(StreamJob):
 
     Nothing marks the end of a cycle, so its reading is published at once and revised if more
     reads follow, however much later. Spark keeps no state for this. A cycle's few decoded reads
-    are stored beside its outcome, and a batch cleans again only the cycles that it touches.
-    A reading's slot is the period of length ``cadence`` in which its cycle began. For readings
-    that wait until their cycle is quiet, see :mod:`aneroid.streaming.revisions`.
+    are stored beside its outcome, and a batch cleans again only the cycles that it touches, opening
+    only their dates. A reading's slot is the period of length ``cadence`` in which its cycle began.
+    For readings that wait until their cycle is quiet, see :mod:`aneroid.streaming.revisions`.
     """
 
     inputs = ("attempts",)
@@ -68,6 +69,10 @@ class Ingest(StreamJob):
         outcome = f"outcome string, {UNROUNDED_FIELDS}, rounded struct<{MEASUREMENT_FIELDS}>"
         return self._table("cycles", f"{GATHERED_FIELDS}, {outcome}", "created_at")
 
+    @cached_property
+    def _calendar(self) -> CycleCalendar:
+        return CycleCalendar(self._cycles)
+
     @cached_property
     def _late(self) -> MergeTable:
         late = self._table("late_attempts", ATTEMPTS, "received_at")
@@ -79,17 +84,20 @@ class Ingest(StreamJob):
     def _clean(self, batch: Batch, attempts: DataFrame) -> DataFrame:
         """Store and return the cycles that the attempts touch. Doing so twice changes nothing."""
         late = is_late()
-        cycles, _ = side_by_side(
+        cycles, *_ = side_by_side(
             self.spark,
             lambda: self._revise_cycles(batch, attempts.where(~late)),
+            lambda: self._calendar.enter(attempts.where(~late), "observed_at"),
             lambda: self._late.add(attempts.where(late), batch.label),
         )
         return cycles
 
     def _revise_cycles(self, batch: Batch, on_time: DataFrame) -> DataFrame:
         touched = KeySet(on_time, CYCLE_KEY)
-        revised = self._revised(batch, on_time, self._cycles.matching(touched))
-        return self._cycles.upsert(revised, touched)
+        # A cycle is dated by one of its reads, and may be stored before this batch is entered.
+        dates = self._calendar.dates(on_time, "observed_at")
+        revised = self._revised(batch, on_time, self._cycles.matching(touched, dates))
+        return self._cycles.upsert(revised, touched, dates)
 
     def _revised(self, batch: Batch, on_time: DataFrame, stored: DataFrame) -> DataFrame:
         """The cycles that are about to take the place of the ``stored`` ones."""

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
@@ -133,6 +134,10 @@ class LoggedIngest(Ingest):
         """Store what the good rows of each input give, and return the cycles to be logged."""
         return self._clean(batch, attempts)
 
+    def _logged_on(self, cycles: DataFrame) -> set[date] | None:
+        """The dates on which the log may have incidents of the cycles, or None for any date."""
+        return self._calendar.dates(cycles)
+
     def _log(self, reporter: Reporter, batch: Batch) -> None:
         # This pass also fills the cache, so the metrics see each line once.
         arrivals = batch.keep(batch.rows).agg(*_arrival_counts()).first()
@@ -141,7 +146,7 @@ class LoggedIngest(Ingest):
             self._quarantine(batch)
         cycles = self._take_in(batch, *good)
         found = list_incidents(trace_cycles(cycles, len(self.sensors), self.policy), self.policy)
-        logged = self._incidents.upsert(found, KeySet(cycles, CYCLE_KEY))
+        logged = self._incidents.upsert(found, KeySet(cycles, CYCLE_KEY), self._logged_on(cycles))
         report = BatchReport(batch.number, *arrivals, logged.count())
         counts = [F.lit(count).alias(name) for name, count in report._asdict().items()]
         self._reports.add(self.spark.range(0, 1, 1, 1).select(counts), batch.label)

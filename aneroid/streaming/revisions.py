@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -21,9 +21,11 @@ from aneroid.operators.revisions import (
 )
 from aneroid.schemas import CYCLE_KEY
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
+from aneroid.sources.cycle_calendar import CycleCalendar
 from aneroid.sources.keys import KeySet
+from aneroid.sources.overlap import side_by_side
 from aneroid.sources.scratch import materialize
-from aneroid.sources.table import MergeTable, dates_of
+from aneroid.sources.table import MergeTable, Table, dates_of
 from aneroid.sources.warehouse import Warehouse
 from aneroid.streaming.hourly import HourlyLedger
 from aneroid.streaming.job import Batch, StreamJob
@@ -38,6 +40,10 @@ _READ_FIELDS = (
 _Keep = Callable[[DataFrame], DataFrame]
 
 
+def _earlier(table: Table, closings: DataFrame, due: KeySet) -> DataFrame:
+    return table.matching(due, CycleCalendar(table).dates(closings))
+
+
 @dataclass(kw_only=True)
 class CycleRevisions(StreamJob):
     """Publishes a cycle's reading once its reads go quiet, and a revision whenever more follow.
@@ -48,7 +54,8 @@ class CycleRevisions(StreamJob):
     may get more revisions, but still ends with the same reading.
 
     The feed is only ever appended to. Each *step* of it is then applied to the readings of the
-    job's :attr:`warehouse` and to an hourly summary. ``cadence`` is the length of a slot.
+    job's :attr:`warehouse` and to an hourly summary. ``cadence`` is the length of a slot. A batch
+    opens only the dates of the cycles that it closes, however long the history is.
     """
 
     inputs = ("attempts",)
@@ -121,7 +128,11 @@ class CycleRevisions(StreamJob):
         return self._launch("revisions", attempts, self._handle)
 
     def _handle(self, batch: Batch) -> None:
-        self._reads.add(decode(batch.rows, self.sensors), batch.label)
+        side_by_side(
+            self.spark,
+            lambda: self._reads.add(decode(batch.rows, self.sensors), batch.label),
+            lambda: CycleCalendar(self._reads.table).enter(batch.rows, "received_at"),
+        )
         with self._timers.advancing(batch.rows, "received_at", batch.keep) as closings:
             self._close(closings, batch.keep)
 
@@ -131,18 +142,24 @@ class CycleRevisions(StreamJob):
         due = KeySet(closings, CYCLE_KEY)
         if not due.size:
             return
-        reads = self._reads.table.matching(due).distinct()
-        published = self._feed.table.matching(due)
+        reads, published = side_by_side(
+            self.spark,
+            lambda: _earlier(self._reads.table, closings, due).distinct(),
+            lambda: _earlier(self._feed.table, closings, due),
+        )
         quiet, step = clock.micros(self.watermark), self._feed.table.write_count() + 1
         revisions = next_revisions(closings, reads, published, quiet, self.sensors, self.policy)
-        self._feed.add(keep(revisions.withColumn("step", F.lit(step))), f"step-{step}")
-        self._apply_last_step(keep)
+        numbered = keep(revisions.withColumn("step", F.lit(step)))
+        CycleCalendar(self._feed.table).enter(numbered, "closed_at")
+        dates = dates_of(numbered, "closed_at")
+        self._feed.add(numbered, f"step-{step}")
+        self._apply_last_step(keep, dates)
 
-    def _apply_last_step(self, keep: _Keep) -> None:
+    def _apply_last_step(self, keep: _Keep, feed_dates: set[date] | None = None) -> None:
         step = self._feed.table.write_count()
         if not step or self._hourly.has_applied(f"step-{step}"):
             return
-        changes = keep(net_changes(self.changes(after_step=step - 1)))
+        changes = keep(net_changes(self._feed.table.read(feed_dates).where(F.col("step") == step)))
         old, new = readings_of(changes, "old"), readings_of(changes, "new")
         dates = dates_of(old.union(new), "created_at")
         stored = self.warehouse.readings.matching(KeySet(changes, CYCLE_KEY), dates)

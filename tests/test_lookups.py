@@ -10,9 +10,11 @@ from pyspark.sql import Observation
 from aneroid.jobs.ingest import ingest_attempts
 from aneroid.jobs.uploads import append_uploads
 from aneroid.schemas import CYCLE_KEY
+from aneroid.sources.cycle_calendar import CycleCalendar
 from aneroid.sources.keys import KeySet
 from aneroid.sources.readings import ROW_GROUP_SETTING, ReadingsTable
 from aneroid.sources.scratch import materialize_counted
+from aneroid.sources.table import UNDATED, Table
 from aneroid.sources.warehouse import Warehouse
 from tests.support import at, cycle, frame, reading, rows_scanned, sorted_rows
 
@@ -68,6 +70,26 @@ def test_cycles_that_are_scattered_widely_are_all_found(readings):
     assert readings.matching(KeySet(keys, CYCLE_KEY)).count() == 12
 
 
+def test_a_calendar_names_every_date_of_a_cycle_even_from_before_its_time(spark, tmp_path):
+    schema = "cycle_id bigint, time timestamp"
+
+    def rows(*pairs: tuple[int, int]):
+        return spark.createDataFrame([(number, at(days=day)) for number, day in pairs], schema)
+
+    def days(*numbers: int) -> set:
+        return {UNDATED, *[at(days=number).date() for number in numbers]}
+
+    table = Table(spark, tmp_path / "cycles", schema, "time")
+    table.append(rows((0, 0), (144, 1), (-1, 2), (2**62, 3)))
+    calendar = CycleCalendar(table)
+    assert calendar.dates(rows((0, 0))) is None
+    for load in (rows((288, 2)), rows((0, 9), (0, 9)), rows()):
+        calendar.enter(load, "time")
+    assert calendar.dates(rows((0, 5))) == days(0, 9)
+    assert calendar.dates(rows((-1, 5), (2**62, 5)), "time") == days(2, 3, 5)
+    assert calendar.dates(rows((10_000, 0))) == calendar.dates(rows()) == days()
+
+
 def test_an_append_neither_counts_its_rows_nor_reads_what_it_wrote(spark, warehouse):
     attempts = frame(spark, "attempts", cycle(1, [20], [20], [20]) + cycle(2, [20], [20], [20]))
     posts = frame(spark, "uploads", [dict(upload_id=1, station_id=1, cycle_id=3, body="")])

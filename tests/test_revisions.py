@@ -1,5 +1,6 @@
 """Closing, reopening and retracting cycles. All payloads are made up for the tests."""
 
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,6 +11,8 @@ from aneroid.operators.rollups import rollup_hourly
 from aneroid.sources.inputs import load
 from aneroid.streaming.hourly import HourlyLedger
 from aneroid.streaming.ingest import IngestToHourly
+from aneroid.streaming.job import StreamJob
+from aneroid.streaming.quality import LoggedIngest
 from aneroid.streaming.replay import replay
 from aneroid.streaming.revisions import CycleRevisions
 from tests.support import (
@@ -25,11 +28,29 @@ from tests.support import (
 
 SATURATED = payload(2, 20, humidity=99.95)
 
+# The first cycle of each of eight days.
+WEEK = [row for day in range(8) for row in cycle(144 * day, [30], [20], [20], start=at(days=day))]
+
 
 def received(rows: list[dict], minutes: float = 0, **more: float) -> list[dict]:
     return [row | {"received_at": at(minutes, **more)} for row in rows]
 
 
+@contextmanager
+def later_days_unreadable(job: StreamJob, *tables: str):
+    between = {
+        file: file.read_bytes()
+        for table in tables
+        for file in Path(job.output).glob(f"{table}/_data/*/date=2024-01-0[2-8]/*.parquet")
+    }
+    assert len(between) == 7 * len(tables)
+    for file in between:
+        file.write_text("deliberately corrupted for the test")
+    yield
+    for file, content in between.items():
+        file.write_bytes(content)
+
+
 def assert_summary_is_current(job: CycleRevisions) -> None:
     recomputed = rollup_hourly(job.warehouse.readings.read())
     assert sorted_rows(job.hourly().drop("row_count")) == rows_of(recomputed)
@@ -82,26 +103,27 @@ def test_every_kind_of_change_is_published_once_despite_crashes(spark, tmp_path,
 
 def test_revising_a_week_old_cycle_leaves_the_days_between_unread(spark, tmp_path, send):
     job = CycleRevisions(spark, tmp_path / "output")
-    week = [row for day in range(8) for row in cycle(day, [30], [20], [20], start=at(days=day))]
-    job.catch_up(send("attempts", week))
+    job.catch_up(send("attempts", WEEK))
     job.finish()
-    between = {
-        file: file.read_bytes()
-        for table in ("warehouse/readings", "hourly_sums")
-        for file in Path(job.output).glob(f"{table}/_data/*/date=2024-01-0[2-8]/*.parquet")
-    }
-    assert len(between) == 14
-    for file in between:
-        file.write_text("deliberately corrupted for the test")
-    job.catch_up(send("attempts", received(cycle(0, [30, 21], start=at(hours=1))[1:], days=8)))
-    job.finish()
-    for file, content in between.items():
-        file.write_bytes(content)
+    with later_days_unreadable(job, "warehouse/readings", "hourly_sums", "reads", "revisions"):
+        job.catch_up(send("attempts", received(cycle(0, [30, 21], start=at(hours=1))[1:], days=8)))
+        job.finish()
     hours = sorted_rows(job.hourly(), "hour", "temp_avg")
     assert hours[:2] == [(at(hours=1), 21), (at(days=1), 30)]
     assert_summary_is_current(job)
 
 
+def test_a_week_old_reading_and_its_incidents_are_replaced_just_as_cheaply(spark, tmp_path, send):
+    job = LoggedIngest(spark, tmp_path / "output")
+    job.catch_up(send("attempts", WEEK))
+    with later_days_unreadable(job, "cycles", "incidents"):
+        job.catch_up(send("attempts", cycle(0, [30, 21], start=at(days=8))[1:]))
+    stored = sorted_rows(job.result(), "cycle_id", "ds1820_temp")
+    assert stored == [(0, 21), *[(144 * day, 30) for day in range(1, 8)]]
+    logged = rows_of(job.incidents().where("cycle_id = 0"), "created_at")
+    assert [time.date() for (time,) in logged] == [at(days=8).date()]
+
+
 def test_files_that_are_out_of_order_within_bounds_give_the_same_feed(spark, tmp_path, send):
     job = CycleRevisions(spark, tmp_path / "output", disorder=timedelta(hours=1))
     send("attempts", received(cycle(1, [20], [20])) + received(cycle(1, [20, 20])[1:], 40))
