@@ -21,7 +21,7 @@ from aneroid.llm.shingles import Similarity
 from aneroid.llm.tasks import Batches, map_batches, map_groups, text_slices, texts_of
 from aneroid.operators.graphs import connected_components
 from aneroid.operators.skew import small_or_shuffled, splittable
-from aneroid.sources.scratch import materialize
+from aneroid.sources.scratch import materialize, materialize_counted
 
 # A tile weighs as much as an average shuffle partition, within these limits. A set weighs its
 # shingles plus an allowance for its point in the tree.
@@ -91,16 +91,19 @@ def _holders(signatures: DataFrame) -> DataFrame:
     )
 
 
+def _is_closed(parity: int) -> Column:
+    """1 if a document has more signatures in its even or odd band than its slack, and else 0."""
+    in_band = F.col("stance") % 2 == parity
+    return F.when(F.count_if(in_band) > F.max(F.when(in_band, _slack())), 1).otherwise(0)
+
+
 def _suspects(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """The text of each class, except those with too many signatures of their own to have a link."""
     closed = (
         _holders(_signatures(texts, similarity))
         .where("holders = 1")
-        .groupBy(F.col("first").alias("doc_id"), "stance")
-        .count()
-        .where(F.col("count") > _slack())
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("closed_bands"))
+        .groupBy(F.col("first").alias("doc_id"))
+        .agg((_is_closed(0) + _is_closed(1)).alias("closed_bands"))
     )
     wanted = materialize(
         classes.where("doc_id = class_id")
@@ -122,6 +125,7 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     by_rarity = Window.partitionBy("doc_id", "stance").orderBy("holders", "signature")
     ties = (
         signatures.join(splittable(shared), "signature", "left")
+        .repartition("doc_id")
         .withColumn("rarity", F.row_number().over(by_rarity))
         .where((F.col("rarity") <= _slack() + 1) & (F.col("first") != F.col("doc_id")))
         .selectExpr("doc_id AS node", "first AS other")
@@ -207,13 +211,14 @@ class _Tiling:
         largest = largest.groupBy("neighbourhood").agg(
             F.max(F.struct("count", "component_id"))["component_id"].alias("component_id")
         )
-        strays = materialize(labelled.join(largest.select("component_id"), "component_id", "anti"))
-        return forest.union(self.probe(self.cut(strays)))
+        outside = labelled.join(largest.select("component_id"), "component_id", "anti")
+        strays, n_strays = materialize_counted(outside)
+        return forest.union(self.probe(self.cut(strays))) if n_strays else forest
 
 
 def _with_components(rows: DataFrame, forest: DataFrame, node: str) -> DataFrame:
-    links = forest.where("node != other").select("node", "other").distinct()
-    labels = connected_components(links).toDF(node, "component_id")
+    links = forest.where("node != other")
+    labels = connected_components(links, is_stored=True).toDF(node, "component_id")
     labelled = rows.join(splittable(labels), node, "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", node))
 
