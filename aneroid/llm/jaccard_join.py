@@ -105,17 +105,17 @@ def _suspects(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> D
         .groupBy(F.col("first").alias("doc_id"))
         .agg((_is_closed(0) + _is_closed(1)).alias("closed_bands"))
     )
-    wanted = materialize(
+    wanted, n_repeated = materialize_counted(
         classes.where("doc_id = class_id")
         .join(closed, "doc_id", "left")
         .where("coalesce(closed_bands, 0) < n_bands OR n_rows > 1 AND n_bands > 0")
-        .select("doc_id", "text_hash", "n_shingles", "copies")
-    )
-    return materialize(
-        texts.join(small_or_shuffled(wanted), ["doc_id", "text_hash"])
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", "text", "copies", (F.col("n_shingles") + _POINT_WEIGHT).alias("weight"))
+        .select("doc_id", "text_hash", "n_shingles", "copies", "n_rows"),
+        "n_rows > 1",
     )
+    found = texts.join(small_or_shuffled(wanted), ["doc_id", "text_hash"])
+    once = found.dropDuplicates(["doc_id"]) if n_repeated else found
+    weight = F.col("n_shingles") + _POINT_WEIGHT
+    return materialize(once.select("doc_id", "text", "copies", weight.alias("weight")))
 
 
 def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -263,9 +263,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Rows without an id or without words belong to no group and stay.
     """
     groups = jaccard_join(documents, similarity, count_links=False)
-    surplus = materialize(groups.where("doc_id != component_id OR n_rows > 1"))
-    repeated = surplus.where("doc_id = component_id").select("doc_id")
+    surplus, n_repeated = materialize_counted(
+        groups.where("doc_id != component_id OR n_rows > 1"), "doc_id = component_id"
+    )
     singles = documents.join(small_or_shuffled(surplus.select("doc_id")), "doc_id", "anti")
+    if not n_repeated:
+        return singles
+    repeated = surplus.where("doc_id = component_id").select("doc_id")
     by_text = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
     once = (
         documents.join(small_or_shuffled(repeated), "doc_id", "semi")

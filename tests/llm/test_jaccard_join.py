@@ -102,6 +102,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted_rows(kept, "doc_id") == [(None,), (1,), (3,), (4,), (5,)]
 
 
+def test_copies_go_as_well_where_no_id_repeats(spark):
+    text, other = (" ".join(prose(random.Random(seed), 200)) for seed in (1, 2))
+    rows = [(3, text), (1, text + " more"), (2, text.upper()), (4, other), (5, None), (None, text)]
+    given = documents(spark, rows)
+    kept = drop_near_duplicates(given)
+    assert kept.columns == given.columns
+    assert sorted_rows(kept, "doc_id") == [(None,), (1,), (4,), (5,)]
+
+
 def test_query_agrees_with_sql(spark, fleet_dir):
     result = queries.similar_documents(spark, fleet_dir)
     assert_agrees_with_sql(result, queries.SIMILAR_DOCUMENTS_SQL, fleet_dir)
