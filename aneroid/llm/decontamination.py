@@ -7,7 +7,8 @@ compared word by word. Bloom filters keep the hashes that cannot match out of th
 Items often share a prompt, and comparing each of them with each text that has it would take their
 product. Around a seed that the benchmark has more than once, both sides therefore hash whole
 *passages*: every choice of enough words within a window. Equal hashes need no comparison, and a
-passage is credited to the first item that has it. No hash then meets more than one benchmark row.
+passage is matched with the first item that has it. No hash then meets more than one benchmark row.
+A text's passages are summed up per set of items that share them, and only then handed to each item.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions.evaluation import with_once
@@ -27,7 +28,7 @@ from aneroid.llm import words
 from aneroid.llm.bloom import broadcast_filter, passing
 from aneroid.llm.hash_arrays import run_bounds, sort_keys
 from aneroid.llm.tasks import Batches, map_batches, text_slices, texts_of
-from aneroid.operators.skew import small_or_shuffled
+from aneroid.operators.skew import join_many_to_many, small_or_shuffled
 from aneroid.sources.scratch import materialize
 
 # The scripts that are written without blanks, and the punctuation and blanks beyond ASCII.
@@ -40,6 +41,11 @@ _PASSAGE_STARTS = 4096
 _KEY_FIELDS = (
     "id long, text_hash long, n_words long, word long, key long, context array<int>, shape long"
 )
+_EXTENT = (
+    "min(first_word) AS first_word",
+    "max(last_word) AS last_word",
+    "max(n_items) AS n_items",
+)
 
 
 @dataclass(frozen=True)
@@ -191,6 +197,32 @@ def _verified_places(rule: OverlapRule) -> tuple[Column, Column]:
     return F.expr(" | ".join(equal)), F.expr(verified)
 
 
+def _ticked_off(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Unite the ``places`` of matches, bits that start at their ``item_word``, in blocks of 64."""
+    blocks = """stack(2, item_word >> 6, places << (item_word & 63),
+        (item_word >> 6) + 1, places >>> 1 >>> (63 - (item_word & 63))) AS (block, found)"""
+    return (
+        matches.selectExpr("*", blocks)
+        .where("found != 0")
+        .groupBy(*by, F.expr("64 * block AS item_word"))
+        .agg(F.bit_or("found").alias("places"), *map(F.expr, _EXTENT))
+    )
+
+
+def _per_pair(matches: DataFrame) -> DataFrame:
+    """One row for all matches between a document and an item."""
+    pair = ["doc_id", "text_hash", "item_id", "item_hash", "item_words"]
+    return (
+        _ticked_off(matches, pair)
+        .groupBy(*pair)
+        .agg(F.expr("sum(bit_count(places)) AS matched_words"), *map(F.expr, _EXTENT))
+        .selectExpr(
+            *["doc_id", "item_id", "first_word", "last_word", "matched_words", "item_words"],
+            *["matched_words / item_words AS coverage", "n_items", "text_hash"],
+        )
+    )
+
+
 class BenchmarkIndex:
     """The keys of a ``benchmark`` (``item_id``, ``text``), each with its first place there."""
 
@@ -225,35 +257,49 @@ class BenchmarkIndex:
         holders = self._places.join(credited, "key").select("item_id", "text_hash").distinct()
         return holders.join(self._items, "text_hash").select("item_id", "member_id").distinct()
 
-    def overlaps(self, documents: DataFrame) -> DataFrame:
+    def pairs(self, documents: DataFrame) -> DataFrame:
         """The rows of :func:`find_overlaps`."""
-        lead = self._rule.lead
-        per_pair = ["doc_id", "text_hash", "item_id", "item_hash", "item_words"]
-        # An item's words are ticked off in blocks of 64 bits, of which a hit touches two at most.
-        blocks = """stack(2, item_word div 64, places << (item_word % 64),
-            item_word div 64 + 1, places >>> 1 >>> (63 - item_word % 64)) AS (block, found)"""
+        holders = materialize(self._holders())
+        sharers = holders.where("is_first").select("key", "sharers")
+        matches = self._matches(documents).join(small_or_shuffled(sharers, _BROADCAST_KEYS), "key")
+        found = materialize(_ticked_off(matches, ["doc_id", "text_hash", "sharers"]))
+        items = (
+            holders.select("sharers", "text_hash", "item_words", "shift")
+            .distinct()
+            .join(self._items, "text_hash")
+            .withColumnsRenamed({"member_id": "item_id", "text_hash": "item_hash"})
+        )
+        handed_on = join_many_to_many(found, items, ["sharers"], spread_by="doc_id")
+        return _per_pair(handed_on.withColumn("item_word", F.expr("int(item_word + shift)")))
+
+    def overlaps(self, documents: DataFrame) -> DataFrame:
+        """A summary of :meth:`pairs` in which a shared passage counts only for its first item.
+
+        A common prompt does not multiply these rows. :meth:`members` lists the other items.
+        """
+        return _per_pair(self._matches(documents))
+
+    def _holders(self) -> DataFrame:
+        """Each key with each text that has it, ``shift`` words later than its first text does.
+
+        Keys have equal ``sharers`` if the same texts have them at the same shifts.
+        """
+        per_key = Window.partitionBy("key")
         return (
-            self.hits(documents)
-            .selectExpr("*", blocks)
-            .where("found != 0")
-            .groupBy(*per_pair, "block")
-            .agg(
-                F.expr(f"min(word + bit_count((places & -places) - 1)) - {lead} AS first_word"),
-                F.expr(f"max(word + length(bin(places)) - 1) - {lead} AS last_word"),
-                F.expr("bit_count(bit_or(found)) AS matched_words"),
-                F.max("n_items").alias("n_items"),
-            )
-            .groupBy(*per_pair)
-            .agg(
-                F.min("first_word").alias("first_word"),
-                F.max("last_word").alias("last_word"),
-                F.sum("matched_words").alias("matched_words"),
-                F.max("n_items").alias("n_items"),
-            )
-            .selectExpr(
-                *["doc_id", "item_id", "first_word", "last_word", "matched_words", "item_words"],
-                *["matched_words / item_words AS coverage", "n_items", "text_hash"],
-            )
+            self._places.groupBy("key", "text_hash")
+            .agg(F.min(F.struct("id", "text_hash", "word", "n_words")).alias("own"))
+            .withColumn("first", F.min("own").over(per_key))
+            .withColumn("shift", F.expr("own.word - first.word"))
+            .withColumn("sharers", F.bit_xor(F.xxhash64("text_hash", "shift")).over(per_key))
+            .selectExpr("*", "own.n_words AS item_words", "own = first AS is_first")
+            .drop("own", "first")
+        )
+
+    def _matches(self, documents: DataFrame) -> DataFrame:
+        return self.hits(documents).selectExpr(
+            "*",
+            f"word + bit_count((places & -places) - 1) - {self._rule.lead} AS first_word",
+            f"word + length(bin(places)) - 1 - {self._rule.lead} AS last_word",
         )
 
     def hits(self, documents: DataFrame) -> DataFrame:
@@ -274,7 +320,7 @@ class BenchmarkIndex:
             .transform(with_once, "places", verified)
             .where("places != 0")
             .selectExpr(
-                *["doc.id AS doc_id", "doc.text_hash", "doc.word", "places"],
+                *["doc.id AS doc_id", "doc.text_hash", "doc.word", "places", "key"],
                 *["item.id AS item_id", "item.text_hash AS item_hash", "n_items"],
                 *["int(item.word) AS item_word", "item.n_words AS item_words"],
             )
@@ -288,15 +334,15 @@ def find_overlaps(
 
     ``first_word`` and ``last_word`` enclose the overlap in the document, counting from 0.
     ``matched_words`` of the item's ``item_words`` were found, which is its ``coverage``. A passage
-    that the benchmark has in several places counts for the first, in the item with the lowest id.
-    Up to ``n_items`` items share the row's passages; :meth:`BenchmarkIndex.members` lists them.
+    counts for every item that has it, at its first place there. Up to ``n_items`` items share one
+    of the row's passages.
 
     Null and empty texts overlap with nothing, long ones are searched whole, and repeated rows
     count once. Ids may be null or shared; ``text_hash``, the ``xxhash64`` of a document's text,
     then tells the rows apart. An empty table gives no rows. Other columns are ignored, whatever
     their names.
     """
-    return BenchmarkIndex(benchmark, rule).overlaps(documents)
+    return BenchmarkIndex(benchmark, rule).pairs(documents)
 
 
 def drop_contaminated(

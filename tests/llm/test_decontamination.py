@@ -35,16 +35,16 @@ def phrases(found):
 
 
 def brute_force(texts, items):
-    credited = {}
+    holders = defaultdict(dict)
     for item_id, item in enumerate(words_of(item, WORD) for item in items):
-        credited.setdefault(tuple(item), (item_id, range(len(item))))
+        holders[tuple(item)][item_id] = range(len(item))
         for content, places in passages(item):
-            credited.setdefault(content, (item_id, places))
+            holders[content].setdefault(item_id, places)
     for doc_id, text in enumerate(words_of(text, WORD) for text in texts):
         aligned = defaultdict(set)
         for content, places in (*passages(text), *phrases(text)):
-            if content in credited:
-                aligned[credited[content][0]] |= {*zip(places, credited[content][1], strict=True)}
+            for item_id, item_places in holders.get(content, {}).items():
+                aligned[item_id] |= {*zip(places, item_places, strict=True)}
         for item_id, pairs in sorted(aligned.items()):
             yield doc_id, item_id, min(pairs)[0], max(pairs)[0], len({at for _, at in pairs})
 
@@ -64,10 +64,21 @@ def test_overlaps_equal_brute_force(spark):
     expected = list(brute_force(texts + items, items))
     benchmark = table(spark, ITEM_FIELDS, 2 * list(enumerate(items)))
     found = find_overlaps(documents(spark, 2 * list(enumerate(texts + items))), benchmark)
-    assert {item_id for _, item_id, *_ in expected} >= set(range(18))
+    assert {item_id for _, item_id, *_ in expected} >= set(range(22))
     assert sorted_rows(found, *found.columns[:5]) == expected
 
 
+def test_a_shared_passage_links_a_document_with_every_item_that_has_it(spark):
+    lead_in = " ".join(f"word{at}" for at in range(60))
+    items = [f"{lead_in} {PROMPT}", f"{PROMPT} at once", f"Now {PROMPT}", f"Now {PROMPT}"]
+    benchmark = table(spark, ITEM_FIELDS, list(enumerate([*items, "Is it so?", "is it so"])))
+    found = find_overlaps(documents(spark, [(1, f"a b {PROMPT} c"), (2, "is it so")]), benchmark)
+    assert sorted_rows(found, *found.columns[:6]) == [
+        *[(1, item_id, 2, 14, 13, size) for item_id, size in enumerate([73, 15, 14, 14])],
+        *[(2, item_id, 0, 2, 3, 3) for item_id in (4, 5)],
+    ]
+
+
 def test_short_questions_and_scripts_without_blanks_are_found(spark):
     items = ["Who wrote the novel Pride and Prejudice?", "《红楼梦》的作者是哪一位清代小说家？", "何時ですか"]
     texts = [items[0], f"问题:{items[1]}答案", "红楼梦的作者是哪一个清代小说家", f"今は{items[2]}。", "作者是谁"]
