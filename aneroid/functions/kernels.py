@@ -1,4 +1,4 @@
-"""Two small loops that run until they converge, which SQL expressions cannot.
+"""Small loops that run until they converge, and matrix products, which SQL expressions lack.
 
 Each works inside a task, on a group that Spark has already reduced to a bounded size.
 """
@@ -8,6 +8,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Shipped with each job, so that executors do not need this package installed.
@@ -71,3 +72,48 @@ def median_slope(days: np.ndarray, values: np.ndarray, room: int = 1_000_000) ->
 def median_slopes(days: pd.Series, values: pd.Series) -> pd.Series:
     """:func:`median_slope` over a batch."""
     return pd.Series(map(median_slope, days, values), dtype="float64")
+
+
+def compare_hours(links: pa.Table, days: pa.Table) -> pa.Table:
+    """Each link's common ``hours``, and the ``excess`` of its station over its neighbour in them.
+
+    ``days`` has the 24 hourly ``means`` of a station and day, null where there is none.
+    """
+    owners = days["station_id"].to_numpy()
+    dates, date_no = np.unique(days["day"].to_numpy(), return_inverse=True)
+    means = days["means"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
+
+    def side(name: str) -> tuple[np.ndarray, ...]:
+        ids, places = np.unique(links[name].to_numpy(), return_inverse=True)
+        series, own = np.full((len(ids), len(dates), 24), np.nan), np.isin(owners, ids)
+        series[np.searchsorted(ids, owners[own]), date_no[own]] = means[own]
+        series = series.reshape(len(ids), 24 * len(dates))
+        return places, np.nan_to_num(series), np.isfinite(series).astype(float)
+
+    (row, own, has_own), (column, other, has_other) = side("station_id"), side("neighbour_id")
+    sums = {
+        "hours": (has_own @ has_other.T)[row, column].astype(np.int64),
+        "excess": (own @ has_other.T - has_own @ other.T)[row, column],
+    }
+    return pa.table({name: links[name] for name in ("station_id", "neighbour_id")} | sums)
+
+
+def balance_component(links: pa.Table, tolerance: float) -> pa.Table:
+    """The ``degree`` and a ``level`` of each ``node`` of one component, by conjugate gradients."""
+    named = np.concatenate([links[end].to_numpy() for end in ("node", "other")], dtype=np.int64)
+    nodes, ends, degree = np.unique(named, return_inverse=True, return_counts=True)
+    first, second = ends.reshape(2, -1)
+
+    def net(along: np.ndarray) -> np.ndarray:
+        return np.bincount(first, along, len(nodes)) - np.bincount(second, along, len(nodes))
+
+    level, residual = np.zeros(len(nodes)), net(links["difference"].to_numpy())
+    direction = residual / degree
+    energy = residual @ direction
+    while np.abs(residual / degree).max() > tolerance:
+        response = net(direction[first] - direction[second])
+        step = energy / (direction @ response)
+        level, residual = level + step * direction, residual - step * response
+        previous, energy = energy, residual @ (residual / degree)
+        direction = residual / degree + energy / previous * direction
+    return pa.table({"node": nodes, "degree": degree, "level": level})

@@ -7,12 +7,16 @@ That table takes the place of the one before.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aneroid.functions import kernels
 from aneroid.operators.skew import splittable
-from aneroid.sources.scratch import Iteration, materialize
+from aneroid.sources.scratch import Iteration, materialize, materialize_counted
 
 # Balancing stops once no node is further than this from the mean that its links suggest.
 BALANCE_TOLERANCE = 1e-7
 
+# The most links of a component that is balanced within one task.
+TASK_LINKS = 4_000_000
+
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
@@ -97,24 +101,44 @@ def _conjugate_gradients(links: DataFrame) -> DataFrame:
         )
 
 
-def balance_levels(links: DataFrame) -> DataFrame:
-    """The node levels that best explain measured differences, averaging zero per component.
+def _balanced_within_tasks(links: DataFrame) -> DataFrame:
+    return links.groupBy("component").applyInArrow(
+        lambda component: kernels.balance_component(component, BALANCE_TOLERANCE),
+        "node bigint, degree bigint, level double",
+    )
 
-    ``links`` holds each link once: two integer nodes, ``node`` and ``other``, and by what
-    ``difference`` the first is higher. Returns ``node``, ``component``, ``degree`` and ``level``.
-    The links are partitioned once, and each iteration shuffles only values per node.
-    """
-    links = materialize(links)
+
+def _balanced_across_tasks(links: DataFrame) -> DataFrame:
+    """The links are partitioned once, and each iteration shuffles only values per node."""
     both_ways = links.selectExpr(
         "stack(2, node, other, difference, other, node, -difference) AS (node, other, difference)"
     )
     partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = both_ways.repartition(partitions, "other").persist()
     try:
-        solved = _conjugate_gradients(placed)
+        return _conjugate_gradients(placed).select("node", "degree", "level")
     finally:
         placed.unpersist()
-    levels = solved.join(connected_components(links), "node")
+
+
+def balance_levels(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """The node levels that best explain measured differences, averaging zero per component.
+
+    ``links`` holds each link once: two integer nodes, ``node`` and ``other``, and by what
+    ``difference`` the first is higher. Returns ``node``, ``component``, ``degree`` and ``level``.
+    A component of up to ``task_links`` links iterates within a task, so its steps cost no Spark
+    jobs. A larger one is solved by the same method across the cluster.
+    """
+    links = materialize(links)
+    components = materialize(connected_components(links, is_stored=True))
+    labelled = links.join(components, "node")
+    sizes = labelled.groupBy("component").agg((F.count("*") > task_links).alias("is_large"))
+    sizes, large_count = materialize_counted(sizes, "is_large")
+    sized = labelled.join(sizes, "component")
+    solved = _balanced_within_tasks(sized.where("NOT is_large"))
+    if large_count:
+        solved = solved.union(_balanced_across_tasks(sized.where("is_large")))
+    levels = components.join(materialize(solved), "node")
     means = levels.groupBy("component").agg(F.avg("level").alias("mean"))
     return levels.join(splittable(means), "component").selectExpr(
         "node", "component", "degree", "level - mean AS level"

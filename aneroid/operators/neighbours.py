@@ -3,7 +3,7 @@
 Stations on the very same spot form one *site*. Deviations are worked out between sites, so a
 crowd of stations that share their coordinates does not multiply the work. Outages are worked out
 between cells of a grid. Offsets are defined by the difference along every link, and need one row
-per pair of neighbours.
+of three numbers per pair of neighbours.
 """
 
 import math
@@ -12,11 +12,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aneroid.functions import clock, geo
+from aneroid.functions import clock, geo, kernels
 from aneroid.functions.search import constant_sql
 from aneroid.operators.coverage import reading_gaps
 from aneroid.operators.distributions import cumulative_counts, lower_median, value_at
 from aneroid.operators.graphs import balance_levels, connected_components
+from aneroid.operators.segments import Segments
 from aneroid.operators.series import plausible_temperatures
 from aneroid.operators.skew import join_many_to_many, splittable
 from aneroid.operators.spans import with_spell_start
@@ -26,6 +27,9 @@ from aneroid.sources.scratch import materialize
 # Stations up to this far apart share their weather.
 NEIGHBOUR_KM = 25
 
+# Hourly means are compared between two tiles of so many stations, over so many days at a time.
+_TILE_STATIONS, _PERIOD_DAYS = 512, 32
+
 
 def station_sites(stations: DataFrame) -> DataFrame:
     """Each placed station's ``site``, a struct of its coordinates."""
@@ -198,12 +202,24 @@ def shared_outages(
     )
 
 
+def _tiles(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Each placed station's ``tile``: a bounded stretch of the stations in the order of a grid."""
+    point, side = geo.unit_vector(), 2 * geo.chord(radius_km)
+    cubes = (
+        stations.where(geo.is_placed() & F.isnotnull("station_id"))
+        .groupBy("station_id")
+        .agg(*[F.min(F.floor(point[axis] / side)).alias(axis) for axis in geo.AXES])
+    )
+    ranked = Segments(cubes, [], [*geo.AXES, "station_id"]).rank(cubes)
+    return ranked.selectExpr("station_id", f"n div {_TILE_STATIONS} AS tile")
+
+
 def link_differences(
     readings: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, min_hours: int = 24
 ) -> DataFrame:
     """For neighbours with enough common hours, by what mean ``difference`` the first is warmer.
 
-    A station's hourly means travel to each neighbour as one array per day.
+    A station's hourly means travel to each tile that holds neighbours, not to each neighbour.
     """
     hour = F.pmod(clock.period_no("created_at", clock.HOUR), 24)
     means = [F.expr(f"avg(temp) FILTER (WHERE hour = {number})") for number in range(24)]
@@ -211,16 +227,34 @@ def link_differences(
         plausible_temperatures(readings)
         .withColumns({"hour": hour, "temp": F.col("ds1820_temp").cast("double")})
         .groupBy("station_id", clock.period_no("created_at", clock.DAY).alias("day"))
-        .agg(F.array(means).alias("own"))
+        .agg(F.array(means).alias("means"))
+        .withColumn("period", F.floor(F.col("day") / _PERIOD_DAYS))
+        .transform(materialize)
+    )
+    tiles = materialize(_tiles(stations, radius_km))
+    links = materialize(
+        neighbour_links(stations, radius_km)
+        .join(tiles, "station_id")
+        .join(tiles.toDF("neighbour_id", "neighbour_tile"), "neighbour_id")
+    )
+    pair, block = ["station_id", "neighbour_id"], ["tile", "neighbour_tile", "period"]
+    needed = links.select("tile", "neighbour_tile", F.explode(F.array(*pair)).alias("station_id"))
+    asked = links.join(days.select("station_id", "period").distinct(), "station_id")
+    offered = days.join(needed.distinct(), "station_id")
+    partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # New column identities keep the sides apart, which come from the same tables.
+    asked, offered = (
+        side.toDF(*side.columns).repartition(partitions, *block).groupBy(*block)
+        for side in (asked, offered)
+    )
+    compared = asked.cogroup(offered).applyInArrow(
+        kernels.compare_hours, "station_id bigint, neighbour_id bigint, hours bigint, excess double"
     )
     return (
-        days.join(neighbour_links(stations, radius_km), "station_id")
-        .join(days.toDF("neighbour_id", "day", "other"), ["neighbour_id", "day"])
-        .select("station_id", "neighbour_id", F.inline(F.arrays_zip("own", "other")))
-        .groupBy("station_id", "neighbour_id")
-        .agg(F.expr("count(own - other) AS hours"), F.expr("avg(own - other) AS difference"))
-        .where(F.col("hours") >= min_hours)
-        .drop("hours")
+        compared.groupBy(*pair)
+        .agg(F.sum("hours").alias("hours"), F.sum("excess").alias("excess"))
+        .where(F.col("hours") >= max(min_hours, 1))
+        .selectExpr(*pair, "excess / hours AS difference")
     )
 
 

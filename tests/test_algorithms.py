@@ -14,12 +14,13 @@ from hypothesis import strategies as st
 from aneroid.functions import kernels
 from aneroid.operators import agreement
 from aneroid.operators.graphs import balance_levels, connected_components
-from aneroid.operators.neighbours import neighbour_links
+from aneroid.operators.neighbours import link_differences, neighbour_links
 from aneroid.operators.shape import downsample_keep_shape
 from aneroid.plans import downsampling, thermometers
 from aneroid.plans.statements import PLAUSIBLE_READINGS
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     at,
     frame,
     reading,
@@ -192,3 +193,37 @@ def test_network_offsets_balance_all_differences(request, spark, tables):
     differences = sql_rows(thermometers.NEIGHBOUR_DIFFERENCES_SQL, data_dir)
     assert differences
     assert_balanced(rows_of(thermometers.network_offsets(spark, data_dir)), differences)
+
+
+def test_a_long_chain_is_balanced_without_a_job_per_step(spark):
+    links = [(n, n + 1, float(n % 7)) for n in range(300)]
+    table = spark.createDataFrame(links, "node long, other long, difference double")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "chain")
+    try:
+        levels = rows_of(balance_levels(table))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < len(links)
+    assert_balanced(levels, links + [(other, node, -step) for node, other, step in links])
+
+
+def test_a_component_too_large_for_a_task_is_balanced_beside_the_others(spark):
+    links = [(1, 2, 1.0), (2, 3, 1.0), (1, 3, 0.5), (3, 4, -2.0), (7, 8, 3.0)]
+    table = spark.createDataFrame(links, "node long, other long, difference double")
+    both_ways = links + [(other, node, -step) for node, other, step in links]
+    assert_balanced(rows_of(balance_levels(table, task_links=3)), both_ways)
+
+
+def test_differences_are_taken_across_tiles_and_periods(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aneroid.operators.neighbours._TILE_STATIONS", 4)
+    rng = Random(2)
+    register = [dict(station_id=n, latitude=rng.uniform(0, 0.4), longitude=0.0) for n in range(15)]
+    stamps = [(n, 30 * step) for n in range(14) for step in rng.sample(range(5 * n, 100), 35)]
+    rows = [
+        reading(id, at(hours=hour), rng.randrange(40), n) for id, (n, hour) in enumerate(stamps)
+    ]
+    data_dir = write_tables(tmp_path, stations=register, readings=rows)
+    query = f"FROM ({thermometers.NEIGHBOUR_DIFFERENCES_SQL}) WHERE station_id < neighbour_id"
+    found = link_differences(frame(spark, "readings", rows), frame(spark, "stations", register))
+    assert (expected := sql_rows(query, data_dir))
+    assert_same_rows(rows_of(found), expected)
