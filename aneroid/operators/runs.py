@@ -1,6 +1,6 @@
 """Runs of equal values along a series, also where they cross from one segment into the next."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,31 +8,61 @@ from pyspark.sql import functions as F
 from aneroid.operators.segments import SEGMENT, Segments
 
 
-def _pieces(series: Segments, rows: DataFrame, value: str, maxima: list[Column]) -> DataFrame:
-    """The runs within each segment, and whether each ``_opens`` or ``is_final`` in its segment."""
-    in_order = series.window
-    changed = ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
-    marks = {
-        "_run": F.count_if(changed).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-        "_place": F.row_number().over(in_order),
-        "_closes": F.lead(series.order[0]).over(in_order).isNull(),
-    }
-
-    def end(pick: Callable[[str, str], Column]) -> Column:
-        return F.struct(*[pick(name, "_place").alias(name) for name in series.order])
+def _pieces(
+    series: Segments,
+    rows: DataFrame,
+    values: Sequence[str],
+    min_length: int,
+    highest: Sequence[str] = (),
+    skip_nulls: bool = False,
+) -> DataFrame:
+    """Per ``_column`` of ``values``, each segment's runs that are long or lie at its edge.
 
+    A run ``_opens`` or ``is_final`` in its segment. It is read off its last row, so one sort
+    serves all columns, and the many short runs are never gathered.
+    """
+    by, order = (
+        ", ".join(f"`{name}`" for name in names) for names in ([*series.by, SEGMENT], series.order)
+    )
+    in_order = f"PARTITION BY {by} ORDER BY {order}"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    beside = f"{'IGNORE NULLS' if skip_nulls else ''} OVER ({in_order})"
+    marks, starts, peaks, ends = [], [], [], {}
+    for n, name in enumerate(values):
+        value, counted = f"`{name}`", f"`{name if skip_nulls else series.order[0]}`"
+        marks += [
+            f"count({counted}) {so_far} AS _place{n}",
+            f"{value} <=> lag({value}) {beside} AS _repeats{n}",
+            f"{value} <=> lead({value}) {beside} AS _goes_on{n}",
+            f"lead({counted}) {beside} IS NULL AS _final{n}",
+        ]
+        begins = f"{counted} IS NOT NULL AND (_place{n} = 1 OR NOT _repeats{n})"
+        starts += [
+            f"last(IF({begins}, `{column}`, NULL), true) {so_far} AS _start{n}_{part}"
+            for part, column in enumerate([f"_place{n}", *series.order])
+        ]
+        peaks += [
+            f"max(struct(_start{n}_0, `{column}` AS peak)) {so_far} AS _peak{n}_{part}"
+            for part, column in enumerate(highest)
+        ]
+        first = [f"_start{n}_{part} AS `{column}`" for part, column in enumerate(series.order, 1)]
+        length, opens = f"_place{n} - _start{n}_0 + 1", f"_start{n}_0 = 1"
+        matters = f"_final{n} OR NOT _goes_on{n} AND ({opens} OR {length} >= {min_length})"
+        ends[f"{counted} IS NOT NULL AND ({matters})"] = [
+            f"'{name}' AS _column, {value} AS _value, {length} AS run_length",
+            f"struct({', '.join(first)}) AS first, struct({order}) AS last",
+            f"_final{n} AS is_final, {opens} AS _opens",
+            *[f"_peak{n}_{part}.peak AS `{column}`" for part, column in enumerate(highest)],
+        ]
+    runs = ", ".join(f"IF({end}, struct({', '.join(run)}), NULL)" for end, run in ends.items())
     return (
-        series.label(rows)
-        .withColumns(marks)
-        .groupBy(*series.by, SEGMENT, "_run", value)
-        .agg(
-            end(F.min_by).alias("first"),
-            end(F.max_by).alias("last"),
-            F.count("*").alias("run_length"),
-            F.max("_closes").alias("is_final"),
-            (F.min("_place") == 1).alias("_opens"),
-            *maxima,
-        )
+        series.spread(rows)
+        .selectExpr("*", *marks)
+        .selectExpr("*", *starts)
+        .selectExpr("*", *peaks)
+        .where(" OR ".join(ends))
+        .select(*series.by, SEGMENT, F.expr(f"inline(array({runs}))"))
+        .where("_column IS NOT NULL")
     )
 
 
@@ -67,11 +97,23 @@ def find_runs(
     counts its rows and ``is_final`` tells whether the series ends with it. Each column in
     ``highest`` is reduced to its maximum over the run.
     """
-    maxima = [F.max(name).alias(name) for name in highest]
-    long_enough = f"run_length >= {min_length}"
-    runs = _pieces(series, rows, value, maxima)
+    runs = _pieces(series, rows, [value], min_length, highest).withColumnRenamed("_value", value)
     if series.cut_count:
-        promising = runs.where(f"{long_enough} OR _opens OR is_final")
-        runs = _join_pieces(promising, series.by, value, maxima)
+        runs = _join_pieces(runs, series.by, value, [F.max(name).alias(name) for name in highest])
     columns = [*series.by, value, "first", "last", "run_length", "is_final", *highest]
-    return runs.where(long_enough).select(*columns)
+    return runs.where(F.col("run_length") >= min_length).select(*columns)
+
+
+def find_runs_in_each(
+    series: Segments, rows: DataFrame, values: Sequence[str], min_length: int = 1
+) -> DataFrame:
+    """Like :func:`find_runs` for several columns at once, passing over the nulls of each.
+
+    A run has the ``name`` of its column, and its ``value`` in the columns' common type.
+    """
+    runs = _pieces(series, rows, values, min_length, skip_nulls=True)
+    if series.cut_count:
+        runs = _join_pieces(runs, [*series.by, "_column"], "_value", [])
+    named = runs.withColumnsRenamed({"_column": "name", "_value": "value"})
+    columns = [*series.by, "name", "value", "first", "last", "run_length", "is_final"]
+    return named.where(F.col("run_length") >= min_length).select(*columns)

@@ -9,14 +9,19 @@ Where no series is heavy, every method comes down to a plain window.
 """
 
 from collections.abc import Callable, Sequence
-from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aneroid.functions.search import bisection_sql
-from aneroid.operators.skew import heavy_keys, join_null_safe, key_among_sql, key_hash_sql
+from aneroid.operators.skew import (
+    heavy_keys,
+    join_null_safe,
+    key_among_sql,
+    key_hash_sql,
+    task_count,
+)
 
 SEGMENT = "_segment"
 
@@ -53,20 +58,22 @@ class Segments:
     def __init__(
         self, rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int | None = None
     ):
-        self.by = self._cut_by = list(by)
+        self.by = list(by)
         self.order = list(order)
         kinds = dict(rows.dtypes)
         self._position = [
             f"unix_micros(`{name}`)" if kinds[name] == "timestamp" else f"bigint(`{name}`)"
             for name in order
         ]
+        count = rows.count() if count is None else count
+        self.task_count = task_count(rows.sparkSession, count)
         self._cuts = heavy_keys(rows, by, self._position, count)
 
     @property
     def label_sql(self) -> list[str]:
         """Select-list items that end in the segment number, which never falls along a series."""
         cuts = sorted([key, *cut] for key, cuts in self._cuts.items() for cut in cuts)
-        place = f"array({', '.join([key_hash_sql(self._cut_by), *self._position])})"
+        place = f"array({', '.join([key_hash_sql(self.by), *self._position])})"
         return bisection_sql(place, cuts, "array<bigint>", SEGMENT)
 
     @property
@@ -82,13 +89,13 @@ class Segments:
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Bring each segment's rows together now, before further steps make them wider."""
-        return self.label(rows).repartition(*self._cut_by, SEGMENT)
+        return self.label(rows).repartition(*self.by, SEGMENT)
 
-    def divided_by(self, column: str) -> "Segments":
-        """The same cuts for finer series, one per value of ``column`` within each of these."""
-        finer = copy(self)
-        finer.by = [*self.by, column]
-        return finer
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`shuffle`, but over so many tasks that none grows with the table."""
+        # Without cuts the segment is a constant, over which a window would shuffle once more.
+        keys = self.by if self.by and not self.cut_count else [*self.by, SEGMENT]
+        return self.label(rows).repartition(self.task_count, *keys)
 
     @property
     def cut_count(self) -> int:
@@ -178,7 +185,7 @@ class Segments:
 
     @property
     def _is_cut(self) -> Column:
-        return F.expr(key_among_sql(self._cut_by, self._cuts))
+        return F.expr(key_among_sql(self.by, self._cuts))
 
     def _summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         return self.label(rows.where(self._is_cut)).groupBy(*self.by, SEGMENT).agg(*aggregates)

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never worth splitting.
@@ -15,11 +15,26 @@ BROADCAST_ROWS = 1_000_000
 # The most pairs that one task should form for one key of a join.
 TASK_PAIRS = 1_000_000
 
+# Session setting: about the most rows that one task should sort or hold.
+TASK_ROWS_SETTING = "spark.aneroid.taskRows"
+
 _SHARES_PER_PARTITION = 4
 _MAX_SHARES = 32_768
 _SAMPLES_PER_SHARE = 16
 
 
+def _tasks_needed(spark: SparkSession, count: int) -> int:
+    return -(-count // int(spark.conf.get(TASK_ROWS_SETTING, "500000")))
+
+
+def task_count(spark: SparkSession, count: int) -> int:
+    """How many tasks keep all cores busy with ``count`` rows, and each task's rows bounded.
+
+    Spark sizes tasks by compressed bytes, and never makes more than its shuffle partitions.
+    """
+    return max(spark.sparkContext.defaultParallelism, _tasks_needed(spark, count))
+
+
 def key_hash_sql(keys: Sequence[str]) -> str:
     """SQL for one number that stands for the values of ``keys``, whatever their types."""
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
@@ -36,15 +51,17 @@ def heavy_keys(
 ) -> dict[int, list[tuple[int, ...]]]:
     """Map the hash of each heavy key to the positions that cut its rows into even shares.
 
-    A key is heavy if it has more rows than an average shuffle partition, and a share is about a
-    quarter of that. ``position`` are integer SQL expressions that order a key's rows. The
-    estimate comes from a sample of at most about half a million rows, whatever the size of the
-    input. It only steers how work is spread, never a result. The rows are counted first, unless
-    their ``count``, or about that, is given.
+    A key is heavy if it has more rows than an average shuffle partition or than a task should
+    hold, and a share is about a quarter of that. ``position`` are integer SQL expressions that
+    order a key's rows. The estimate comes from a sample of at most about half a million rows,
+    whatever the size of the input. It only steers how work is spread, never a result. The rows
+    are counted first, unless their ``count``, or about that, is given.
     """
     settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     total = rows.count() if count is None else count
+    partitions = max(
+        int(settings.get("spark.sql.shuffle.partitions")), _tasks_needed(rows.sparkSession, total)
+    )
     shares = min(
         partitions * _SHARES_PER_PARTITION,
         total // int(settings.get(MIN_SHARE_SETTING, "5000")),

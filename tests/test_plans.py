@@ -62,3 +62,10 @@ def test_filtering_readings_does_not_repeat_the_fold_or_the_decoding(plan):
 def test_no_window_spans_the_rows_of_a_whole_series(plan, query):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan(query))
     assert windows and all("_segment" in window for window in windows)
+
+
+def test_stuck_values_are_found_before_a_reading_becomes_a_row_per_measurement(plan):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(series.stuck_sensor_runs), re.MULTILINE)
+    on_all_readings = steps[: steps.index("Generate")]
+    assert (on_all_readings.count("Exchange"), on_all_readings.count("Sort")) == (1, 1)
+    assert "Filter" in on_all_readings[on_all_readings.index("Window") :]
