@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aneroid.functions import clock
 from aneroid.jobs.repair import rebuild_late_dates
 from aneroid.jobs.summaries import attempts_to_daily
+from aneroid.operators.skew import task_count
 from aneroid.schemas import ATTEMPT_KEY, CYCLE_KEY
 from aneroid.sensors import DEFAULT_POLICY, STANDARD_SENSORS, RetryPolicy, Sensor
 from aneroid.sources.keys import KeySet
@@ -27,14 +28,21 @@ def scan_spool(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def store_attempts(warehouse: Warehouse, attempts: DataFrame) -> None:
     """Append each distinct attempt that is not stored yet."""
-    distinct = attempts.distinct().withColumn("merge_action", F.lit("kept"))
-    warehouse.attempts.append_new(distinct, ATTEMPT_KEY)
+    tasks = task_count(warehouse.spark, attempts.count())
+    stored = warehouse.attempts.matching(KeySet(attempts, ATTEMPT_KEY))
+    # One shuffle brings copies together and lays the rows out by time.
+    distinct = (
+        attempts.join(stored.select(*ATTEMPT_KEY), ATTEMPT_KEY, "anti")
+        .repartitionByRange(tasks, "observed_at", *ATTEMPT_KEY)
+        .distinct()
+    )
+    warehouse.attempts.append(distinct.withColumn("merge_action", F.lit("kept")), rebalance=False)
 
 
 def merge_spool(warehouse: Warehouse, spool_lines: DataFrame) -> DataFrame:
     """Insert the spooled attempts that are missing, and repair the payloads that differ.
 
-    Of several lines for one attempt the last counts. Only dates with a repair are rewritten.
+    Of several lines for one attempt the last counts. Only parts with a repair are rewritten.
     Returns the valid lines.
     """
     parsed = materialize(parse_lines(spool_lines))
@@ -55,9 +63,9 @@ def merge_spool(warehouse: Warehouse, spool_lines: DataFrame) -> DataFrame:
             "IF(observed_at IS NULL, 'inserted', 'updated') AS merge_action",
         )
     )
-    dates = dates_of(changes.where("merge_action = 'updated'"), "observed_at")
-    unchanged = KeySet(changes, ATTEMPT_KEY).removed_from(warehouse.attempts.read(dates))
-    warehouse.attempts.replace(unchanged.unionByName(changes), dates)
+    repairs = changes.where("merge_action = 'updated'")
+    dates = dates_of(repairs, "observed_at")
+    warehouse.attempts.upsert(changes, KeySet(repairs, ATTEMPT_KEY), dates)
     return valid
 
 

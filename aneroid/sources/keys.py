@@ -6,11 +6,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aneroid.operators.skew import BROADCAST_ROWS
+from aneroid.operators.skew import BROADCAST_ROWS, key_hash_sql
 
 # Cycles are sought in up to so many stretches of 2**7 numbers, about a day each, or else in one.
 _STRETCHES, _STRETCH_BITS = 16, 7
 
+# A Bloom filter has a 64-bit word for so many keys, and each key sets so many bits of its word.
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
+
 
 def cycle_stretch() -> Column:
     """The number of the stretch that a row's ``cycle_id`` lies in."""
@@ -22,12 +25,16 @@ def _within(name: str, lowest: int | None, highest: int | None) -> str:
 
 
 class KeySet:
-    """The values that the columns ``key`` have in ``rows``, which should be cheap to read again."""
+    """The values that the columns ``key`` have in ``rows``, which should be cheap to read again.
+
+    Keys that are too many to broadcast are stood in for by a Bloom filter of bounded size. Only
+    the stored rows that pass it are shuffled, to be compared with the keys themselves.
+    """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._key = list(key)
         self._values = rows.select(*key).distinct()
-        kinds = dict(self._values.dtypes)
+        self._kinds = kinds = dict(self._values.dtypes)
         self._numbers = [name for name in key if kinds[name] in ("int", "bigint")]
         self._is_narrow = set(kinds.values()) <= {"int", "bigint", "timestamp"}
 
@@ -46,11 +53,33 @@ class KeySet:
             " AND ".join(["true", *[_within(name, *box[name]) for name in self._numbers]])
             for box in self._boxes
         ]
-        return stored.where(" OR ".join(boxes) or "false").join(self._joinable, self._key, "semi")
+        suspects = stored.where(" OR ".join(boxes) or "false")
+        if self._is_worth_sifting(stored):
+            suspects, _ = self._sifted(suspects)
+        return suspects.join(self._joinable, self._key, "semi")
 
     def removed_from(self, stored: DataFrame) -> DataFrame:
         """The stored rows with none of the keys."""
-        return stored.join(self._joinable, self._key, "anti")
+        if not self._is_worth_sifting(stored):
+            return stored.join(self._joinable, self._key, "anti")
+        suspects, others = self._sifted(stored)
+        return suspects.join(self._joinable, self._key, "anti").unionByName(others)
+
+    def _is_worth_sifting(self, stored: DataFrame) -> bool:
+        hash_alike = self._kinds.items() <= set(stored.dtypes)
+        return self._is_narrow and hash_alike and self.size > BROADCAST_ROWS
+
+    def _sifted(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that may have one of the keys, and those that surely have none."""
+        hashed, words = key_hash_sql(self._key), min(self.size // _KEYS_PER_WORD, BROADCAST_ROWS)
+        word = F.expr(f"({hashed} >>> {6 * _BITS_PER_KEY}) % {words}").alias("_word")
+        bits = " | ".join(
+            f"shiftleft(1L, int({hashed} >> {6 * turn} & 63))" for turn in range(_BITS_PER_KEY)
+        )
+        bloom = self._values.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        probed = stored.select("*", word).join(F.broadcast(bloom), "_word", "left")
+        passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+        return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
 
     @cached_property
     def _boxes(self) -> list[Row]:

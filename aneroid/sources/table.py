@@ -199,7 +199,11 @@ class Table:
             day: writes if len(parts[day]) < MAX_PARTS else parts[day]
             for day, writes in holding.collect()
         }
-        return stale, self._write_files(keys.removed_from(self._scan(stale))) if stale else {}
+        if not stale:
+            return {}, {}
+        # Stored rows are read date by date, and need a shuffle only to merge many parts into one.
+        merges = any(len(parts[day]) >= MAX_PARTS for day in stale)
+        return stale, self._write_files(keys.removed_from(self._scan(stale)), rebalance=merges)
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         own_date = [_date_of(rows, self.dated_by)] if self.dated_by else []

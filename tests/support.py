@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -153,6 +154,21 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
 
 
+def shuffles_of(column: str, job) -> int:
+    """How many shuffles on the way to a job's writes carry the given column."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments):
+        execution = writer._df._jdf.queryExecution()
+        plans.append(writer._spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        job()
+    assert plans
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "".join(plans)))
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
