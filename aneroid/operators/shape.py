@@ -70,17 +70,20 @@ def downsample_keep_shape(readings: DataFrame, points: int = 100) -> DataFrame:
         ELSE ((n - 1) * {points - 2} + total_rows - 3) div (total_rows - 2) + 1
     END)"""
     x, y = "unix_micros(created_at)", units_sql("ds1820_temp", MEASUREMENTS["ds1820_temp"].scale)
+    series = Segments(temperatures, ["station_id"], TIME_ORDER)
     bucketed = (
-        Segments(temperatures, ["station_id"], TIME_ORDER)
-        .rank(temperatures)
+        series.rank(series.spread(temperatures))
         .selectExpr("*", f"{point_no} AS point_no", f"{x} AS x", f"{y} AS y")
         .selectExpr("*", "1L AS count", f"{wide_sql('x')} AS x_sum", "y AS y_sum")
     )
     point = F.struct("n", "x", "y", "id", "created_at", "ds1820_temp")
+    # Short buckets keep most of their points, so the later steps need as many tasks as the first.
+    pieces = _outline(bucketed, [*_BUCKET, SEGMENT]).repartition(series.task_count, *_BUCKET)
     stations = (
-        _outline(_outline(bucketed, [*_BUCKET, SEGMENT]), _BUCKET)
+        _outline(pieces, _BUCKET)
         .groupBy(*_BUCKET)
         .agg(*[F.sum(name).alias(name) for name in _SUMS], F.collect_list(point).alias("outline"))
+        .repartition(series.task_count, "station_id")
         .groupBy("station_id")
         .agg(F.sort_array(F.collect_list(F.struct("point_no", *_SUMS, "outline"))).alias("buckets"))
     )

@@ -16,6 +16,7 @@ from aneroid.operators import agreement
 from aneroid.operators.graphs import balance_levels, connected_components
 from aneroid.operators.neighbours import link_differences, neighbour_links
 from aneroid.operators.shape import downsample_keep_shape
+from aneroid.operators.skew import TASK_ROWS_SETTING
 from aneroid.plans import downsampling, thermometers
 from aneroid.plans.statements import PLAUSIBLE_READINGS
 from tests.support import (
@@ -130,6 +131,20 @@ def test_short_series_keep_every_point(spark):
     ]
 
 
+def test_more_readings_get_more_tasks_in_every_step_of_keeping_the_shape(spark, capsys):
+    rows = [reading(n, at(n), n * n % 37, station_id=n % 2) for n in range(400)]
+    spark.conf.set(TASK_ROWS_SETTING, 20)
+    try:
+        kept = downsample_keep_shape(frame(spark, "readings", rows), points=9)
+    finally:
+        spark.conf.unset(TASK_ROWS_SETTING)
+    kept.explain()
+    assert capsys.readouterr().out.count(", 20), REPARTITION_BY_NUM") >= 3
+    points = [(n, n, n * n % 37) for n in range(400)]
+    expected = largest_triangles(points[::2], 9) + largest_triangles(points[1::2], 9)
+    assert sorted_rows(kept, "id") == [(id,) for id in sorted(expected)]
+
+
 def test_neighbours_are_found_across_the_date_line_and_the_pole(spark, tmp_path):
     rng = Random(0)
     places = [(rng.uniform(89.6, 90), rng.uniform(-180, 180)) for _ in range(60)]
