@@ -117,3 +117,41 @@ def balance_component(links: pa.Table, tolerance: float) -> pa.Table:
         previous, energy = energy, residual @ (residual / degree)
         direction = residual / degree + energy / previous * direction
     return pa.table({"node": nodes, "degree": degree, "level": level})
+
+
+def typical_products(batch: pa.RecordBatch, limit: float) -> pa.RecordBatch:
+    """For every two columns, sums over the rows in which both are within ``limit`` of zero.
+
+    ``products`` sums their product and ``squares`` the first one's square, each as a flat matrix.
+    """
+    values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    is_typical = np.abs(values) < limit
+    typical = np.where(is_typical, values, 0.0)
+    sums = {"products": typical.T @ typical, "squares": (typical**2).T @ is_typical.astype(float)}
+    return pa.record_batch({name: [matrix.ravel()] for name, matrix in sums.items()})
+
+
+def mahalanobis(
+    scores: np.ndarray,
+    spreads: np.ndarray,
+    masks: np.ndarray,
+    precisions: np.ndarray,
+    effects: np.ndarray,
+) -> pd.DataFrame:
+    """Each row's ``squared`` distance, and the ``cause`` whose correction would lower it most.
+
+    A row's mask picks its matrix of ``precisions``. ``effects`` has a row per cause: how it moves
+    the features, before those are divided by their ``spreads``. Of equal causes the first wins.
+    """
+    squared, cause = np.zeros(len(masks)), np.zeros(len(masks), np.int32)
+    for mask in np.unique(masks):
+        rows, precision = np.flatnonzero(masks == mask), precisions[mask]
+        own, scales = np.nan_to_num(scores[rows]), np.nan_to_num(1 / spreads[rows])
+        pull = own @ precision.T
+        blames = np.full((len(effects), len(rows)), -np.inf)
+        for blame, effect in zip(blames, effects, strict=True):
+            move = effect * scales
+            slope, curvature = np.vecdot(move, pull), np.vecdot(move @ precision, move)
+            np.divide(slope**2, curvature, out=blame, where=curvature != 0)
+        squared[rows], cause[rows] = np.vecdot(own, pull), blames.argmax(axis=0)
+    return pd.DataFrame({"squared": squared, "cause": cause})

@@ -9,14 +9,15 @@ over the features that a reading has.
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions.evaluation import once
-from aneroid.functions.search import constant_sql
-from aneroid.operators.distributions import percentiles
+from aneroid.functions import kernels
+from aneroid.functions.moments import units_sql
+from aneroid.operators.distributions import percentiles_of_each
 from aneroid.operators.skew import lookup
-from aneroid.schemas import MEASUREMENTS, THERMOMETERS
+from aneroid.schemas import ANY_MEASUREMENT, MEASUREMENTS, THERMOMETERS
 
 # A feature is a measurement minus a baseline. A thermometer's baseline is the first thermometer
 # before it that has a value, so a reading's features span all its values, whichever are null.
@@ -24,7 +25,14 @@ _THERMOMETERS = list(THERMOMETERS.values())
 _TERMS = [(name, None) for name in MEASUREMENTS] + [
     (name, baseline) for baseline, name in combinations(_THERMOMETERS, 2)
 ]
-_FEATURES = [f"{name} - {baseline or 0}" for name, baseline in _TERMS]
+# Whole units subtract as exactly as decimals of different scales, and far faster.
+_UNITS = {name: units_sql(name, ANY_MEASUREMENT.scale) for name in _THERMOMETERS}
+_FEATURES = [
+    f"({_UNITS[name]} - {_UNITS[baseline]}) / {10**ANY_MEASUREMENT.scale}"
+    if baseline
+    else f"double({name})"
+    for name, baseline in _TERMS
+]
 _INDEXES = range(len(_FEATURES))
 _PAIRS = list(combinations(_INDEXES, 2))
 
@@ -43,16 +51,20 @@ _MIN_EIGENVALUE = 0.02
 
 def learn_usual_values(readings: DataFrame) -> DataFrame:
     """Per station, each numbered feature's centre and spread, which a few faults do not sway."""
-    features = F.array([F.expr(f"double({feature})") for feature in _FEATURES])
-    values = readings.select("station_id", F.posexplode(features).alias("feature", "value"))
-    key, one_sigma = ["station_id", "feature"], {"low": 16, "centre": 50, "high": 84}
-    estimates = {"centre": "centre", "spread": f"greatest((high - low) / 2, {_MIN_SPREAD})"}
-    columns = [
-        F.expr(f"max(IF(feature = {index}, {estimate}, NULL)) AS {name}{index}")
-        for index in _INDEXES
-        for name, estimate in estimates.items()
+    features = {f"feature{index}": F.expr(feature) for index, feature in enumerate(_FEATURES)}
+    one_sigma = {"low": 16, "centre": 50, "high": 84}
+    estimates = [
+        estimate
+        for index, name in enumerate(features)
+        for estimate in (
+            f"{name}.centre AS centre{index}",
+            f"IF({name}.centre IS NULL, NULL, "
+            f"greatest(({name}.high - {name}.low) / 2, {_MIN_SPREAD})) AS spread{index}",
+        )
     ]
-    return percentiles(values.dropna(), key, "value", one_sigma).groupBy("station_id").agg(*columns)
+    measured = readings.dropna(how="all", subset=list(MEASUREMENTS))
+    usual = percentiles_of_each(measured, ["station_id"], features, one_sigma)
+    return usual.selectExpr("station_id", *estimates)
 
 
 def _standardised(readings: DataFrame, usual: DataFrame) -> DataFrame:
@@ -67,11 +79,16 @@ def learn_correlations(readings: DataFrame, usual: DataFrame) -> DataFrame:
     """One row with the correlation of every two standardised features, across the fleet."""
 
     def correlation(i: int, j: int) -> str:
-        typical = f"FILTER (WHERE abs(z{i}) < {_TYPICAL} AND abs(z{j}) < {_TYPICAL})"
-        spreads = f"sqrt(sum(z{i} * z{i}) {typical} * sum(z{j} * z{j}) {typical})"
-        return f"coalesce(try_divide(sum(z{i} * z{j}) {typical}, {spreads}), 0D) AS z{i}_z{j}"
-
-    return _standardised(readings, usual).selectExpr(*[correlation(*pair) for pair in _PAIRS])
+        pair, mirrored = i * len(_FEATURES) + j, j * len(_FEATURES) + i
+        spreads = f"sqrt(sum(squares[{pair}]) * sum(squares[{mirrored}]))"
+        return f"coalesce(try_divide(sum(products[{pair}]), {spreads}), 0D) AS z{i}_z{j}"
+
+    scores = _standardised(readings, usual).select([f"z{index}" for index in _INDEXES])
+    sums = scores.mapInArrow(
+        lambda batches: (kernels.typical_products(batch, _TYPICAL) for batch in batches),
+        "products array<double>, squares array<double>",
+    )
+    return sums.selectExpr(*[correlation(*pair) for pair in _PAIRS])
 
 
 def _features_of(mask: int) -> list[int]:
@@ -94,18 +111,9 @@ def _precisions(correlations: DataFrame) -> np.ndarray:
     return inverses
 
 
-def _blame(measurement: str) -> str:
-    """By how much the squared score could fall if only this measurement were changed."""
-    moves = {
-        index: f"coalesce({1 if measurement == name else -1} / spread{index}, 0D)"
-        for index, (name, baseline) in enumerate(_TERMS)
-        if measurement in (name, baseline)
-    }
-    slope = " + ".join(f"{move} * pull{i}" for i, move in moves.items())
-    curvature = " + ".join(
-        f"{moves[i]} * {moves[j]} * precision[{i}][{j}]" for i in moves for j in moves
-    )
-    return f"try_divide(pow({slope}, 2), {curvature})"
+def _effect(measurement: str) -> list[int]:
+    """By how much each feature changes if only this measurement rises by one."""
+    return [(measurement == name) - (measurement == baseline) for name, baseline in _TERMS]
 
 
 def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFrame) -> DataFrame:
@@ -115,26 +123,24 @@ def score_readings(readings: DataFrame, usual: DataFrame, correlations: DataFram
     without any feature has a null score.
     """
     mask = " + ".join(f"IF(z{bit} IS NULL, 0, {2**bit})" for bit in range(len(MEASUREMENTS)))
-    precisions = constant_sql(_precisions(correlations).tolist(), "array<array<array<double>>>")
+    suspects = sorted(MEASUREMENTS, reverse=True)
+    model = _precisions(correlations), np.array([_effect(name) for name in suspects])
 
-    def pull(i: int) -> Column:
-        return F.expr(" + ".join(f"precision[{i}][{j}] * coalesce(z{j}, 0D)" for j in _INDEXES))
+    @F.pandas_udf("squared double, cause int")
+    def distance(scores: pd.DataFrame, spreads: pd.DataFrame, masks: pd.Series) -> pd.DataFrame:
+        rows = scores.to_numpy(float), spreads.to_numpy(float), masks.to_numpy()
+        return kernels.mahalanobis(*rows, *model)
 
-    squared = " + ".join(f"coalesce(z{i}, 0D) * pull{i}" for i in _INDEXES)
-    blames = F.zip_with(
-        F.array([F.expr(_blame(name)) for name in MEASUREMENTS]),
-        F.lit(list(MEASUREMENTS)),
-        lambda blame, name: F.struct(blame.alias("blame"), name.alias("name")),
-    )
+    scores, spreads = (F.struct([f"{name}{i}" for i in _INDEXES]) for name in ("z", "spread"))
     critical = F.get(F.lit(_CRITICAL), F.col("feature_count") - 1)
+    suspect = F.get(F.lit(suspects), F.col("distance.cause"))
     return (
         _standardised(readings, usual)
         .withColumn("mask", F.expr(mask))
-        .withColumn("precision", once(F.expr(f"{precisions}[mask]")))
-        .withColumns({f"pull{i}": pull(i) for i in _INDEXES})
-        .withColumns({"feature_count": F.bit_count("mask"), "squared": F.expr(squared)})
+        .withColumn("distance", distance(scores, spreads, "mask"))
+        .withColumns({"feature_count": F.bit_count("mask"), "squared": F.col("distance.squared")})
         .withColumn("is_anomaly", F.coalesce(F.col("squared") > critical, F.lit(False)))
-        .withColumn("suspect", F.when(F.col("is_anomaly"), F.array_max(blames)["name"]))
+        .withColumn("suspect", F.when(F.col("is_anomaly"), suspect))
         .selectExpr(
             "id",
             "station_id",

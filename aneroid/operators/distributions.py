@@ -13,6 +13,7 @@ from aneroid.functions import clock, kernels
 from aneroid.functions.limits import METRIC_RANGES
 from aneroid.functions.moments import units_sql
 from aneroid.operators.rollups import metric_values
+from aneroid.operators.skew import heavy_keys, key_among_sql, task_count
 from aneroid.schemas import ANY_MEASUREMENT, METRICS
 
 _DAILY_KEY = ["station_id", "day", "metric"]
@@ -58,6 +59,46 @@ def percentiles(
     return counted.groupBy(*by).agg(F.max("total").alias("value_count"), *picks)
 
 
+def percentiles_of_each(
+    rows: DataFrame, by: Sequence[str], values: Mapping[str, Column], percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group, a struct with the :func:`percentiles` of each of some ``values`` of one type.
+
+    Nulls are passed over. A group that fits a task is shuffled once for all values, and sorted as
+    arrays. Only heavy groups are counted value by value, which pays where values repeat a lot.
+    """
+    count = rows.count()
+    heavy_groups = heavy_keys(rows, by, count=count)
+    is_heavy = F.expr(key_among_sql(by, heavy_groups))
+
+    def picked(name: str) -> Column:
+        picks = [
+            F.expr(f"get({name}, int(({percent}L * size({name}) + 99) div 100) - 1) AS {label}")
+            for label, percent in percents.items()
+        ]
+        return F.struct(picks).alias(name)
+
+    def pivoted(place: int, name: str) -> Column:
+        return F.max(F.when(F.col("pos") == place, F.struct(*percents))).alias(name)
+
+    light = (
+        rows.where(~is_heavy)
+        .repartition(task_count(rows.sparkSession, count), *by)
+        .groupBy(*by)
+        .agg(*[F.sort_array(F.collect_list(value)).alias(name) for name, value in values.items()])
+        .select(*by, *map(picked, values))
+    )
+    if not heavy_groups:
+        return light
+    stacked = rows.where(is_heavy).select(*by, F.posexplode(F.array(*values.values())))
+    heavy = (
+        percentiles(stacked.where("col IS NOT NULL"), [*by, "pos"], "col", percents)
+        .groupBy(*by)
+        .agg(*[pivoted(*value) for value in enumerate(values)])
+    )
+    return light.union(heavy)
+
+
 def lower_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the lower median of ``value``, under the same name."""
     return percentiles(rows, by, value, {value: 50}).drop("value_count")
