@@ -104,9 +104,11 @@ def backfill(
     Only the cycles that the lines touch are cleaned again. Returns, per station and UTC day, the
     readings from before the merge, the cycles by outcome, the incidents and the six statistics.
     """
+    had_attempts = bool(warehouse.attempts.parts())
     store_attempts(warehouse, attempts)
     # A rerun must see the reads that an earlier run has merged already.
-    loaded = warehouse.attempts.matching(KeySet(attempts, CYCLE_KEY))
+    stored = warehouse.attempts.read()
+    loaded = KeySet(attempts, CYCLE_KEY).among(stored) if had_attempts else stored
     attempts_to_daily(warehouse, loaded, sensors, policy)
     before = warehouse.readings.read()
     recovered = merge_spool(warehouse, spool_lines)

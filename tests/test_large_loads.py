@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from unittest.mock import patch
 
 from aneroid.jobs import spool
 from aneroid.schemas import CYCLE_KEY
@@ -33,3 +34,12 @@ def test_attempts_are_shuffled_once_when_stored_and_never_for_a_repair(spark, wa
     assert shuffles_of("date", lambda: spool.merge_spool(warehouse, lines)) == 2
     merged = sorted_rows(warehouse.attempts.read(), "payload", "merge_action")
     assert merged == [("a", "kept"), ("b", "updated"), ("c", "inserted")]
+
+
+def test_a_first_backfill_cleans_the_attempts_without_looking_them_up(spark, warehouse, capsys):
+    attempts = frame(spark, "attempts", cycle(1, [20], [20]) + cycle(2, [20], [20], [20]))
+    with patch.object(spool, "attempts_to_daily", wraps=spool.attempts_to_daily) as cleaning:
+        account = spool.backfill(warehouse, attempts, spooled(spark, cycle(1, [], [], [20])))
+    cleaning.call_args.args[1].explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted_rows(account, "stored_before", "stored_cycles") == [(1, 2)]
