@@ -1,10 +1,30 @@
 """JSON as the standard defines it, on top of Spark's more forgiving parser."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d{0,18}+)(?:\.\d{1,18}+)?+"
+
+# Texts of up to so many bytes are far within all limits of the parser.
+_SHORT = 2**15
+
+
+def is_flat_object(text: Column, strings: Sequence[str]) -> Column:
+    """Whether ``text`` is surely one object in which the members ``strings`` are text or null.
+
+    This takes no parser, and recognises short objects of texts, plain numbers and nulls, in any
+    order. False says nothing about other texts.
+    """
+    mistyped = rf'"(?:{"|".join(map(re.escape, strings))})": *+[-\d]'
+    member = rf' *+(?!{mistyped})"\w++": *+(?>{_STRING}|{_NUMBER}|null) *+'
+    return (F.octet_length(text) <= _SHORT) & text.rlike(rf"\A\{{{member}(?:,{member})*+\}}\r?\z")
+
 
 def holds_value(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value other than null. Never null itself.

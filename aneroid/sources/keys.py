@@ -28,12 +28,13 @@ class KeySet:
     """The values that the columns ``key`` have in ``rows``, which should be cheap to read again.
 
     Keys that are too many to broadcast are stood in for by a Bloom filter of bounded size. Only
-    the stored rows that pass it are shuffled, to be compared with the keys themselves.
+    the stored rows that pass it are shuffled, to be compared with the keys themselves. Pass
+    ``repeats=False`` if hardly any key comes twice, which spares every use a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: Sequence[str], repeats: bool = True):
         self._key = list(key)
-        self._values = rows.select(*key).distinct()
+        self._values = rows.select(*key).distinct() if repeats else rows.select(*key)
         self._kinds = kinds = dict(self._values.dtypes)
         self._numbers = [name for name in key if kinds[name] in ("int", "bigint")]
         self._is_narrow = set(kinds.values()) <= {"int", "bigint", "timestamp"}

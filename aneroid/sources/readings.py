@@ -127,12 +127,16 @@ class ReadingsTable(Table):
         return keys.among(self.read(dates)) if self.exists() else super().read()
 
     def upsert(
-        self, rows: DataFrame, keys: KeySet, dates: Collection[date] | None = None
+        self,
+        rows: DataFrame,
+        keys: KeySet,
+        dates: Collection[date] | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         # Filing would take the very ids that the rows may have been given.
         if self._numbered_above is None:
             self.file_inserts()
-        return super().upsert(rows, keys, dates)
+        return super().upsert(rows, keys, dates, rebalance)
 
     def receipts(self) -> DataFrame:
         """For each ``write_no`` that wrote rows: how many, and the range of their ids and times.

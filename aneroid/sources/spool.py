@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aneroid.functions import strict_json
-from aneroid.functions.evaluation import bind, once
+from aneroid.functions.evaluation import bind, with_once
 from aneroid.schemas import ATTEMPT_KEY
 
 # A station does not know when the collector receives a read, so its lines lack that member.
@@ -24,7 +24,8 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?:
 
 
 def _instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
+    padded = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(padded)
     return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
@@ -34,6 +35,7 @@ def _every(conditions: Sequence[Column]) -> Column:
 
 # The types that Spark's parser is too lenient about: what each is parsed as, and then checked by.
 _STRICTER = {"timestamp": ("string", _instant), "string": ("variant", strict_json.string)}
+_AS_TEXT = dict.fromkeys(_STRICTER, "string")
 
 
 def parse_lines(
@@ -43,13 +45,23 @@ def parse_lines(
 
     A line is valid if it is one JSON object that has the ``required`` members, and no member of
     the wrong type. Blank lines are skipped. An invalid line keeps its text in ``bad_line`` and has
-    no members. This works on streams too.
+    no members. A flat object is parsed once; only other lines need the stricter, repeated parses.
+    This works on streams too.
     """
     text, record = F.col("line_text"), F.col("_record")
     kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(fields)}
     rules = {name: _STRICTER.get(kind, (kind, lambda value: value)) for name, kind in kinds.items()}
     parsed_as = ", ".join(f"{name} {kind}" for name, (kind, _) in rules.items())
     typed = F.struct(*[check(record[name]).alias(name) for name, (_, check) in rules.items()])
+    strings = [name for name, kind in kinds.items() if kind == "string"]
+    flat_as = ", ".join(f"{name} {_AS_TEXT.get(kind, kind)}" for name, kind in kinds.items())
+    is_flat, flat = F.col("_is_flat"), F.col("_flat")
+    flat_typed = F.struct(
+        *[
+            (flat[name] if name in strings else check(flat[name])).alias(name)
+            for name, (_, check) in rules.items()
+        ]
+    )
     has = {name: F.isnotnull(f"_typed.{name}") for name in kinds}
     others_are_absent = bind(
         strict_json.members(text, ", ".join(f"{name} string" for name in kinds)),
@@ -58,17 +70,19 @@ def parse_lines(
     is_valid = (
         _every([has[name] for name in required])
         & (_every([*has.values()]) | others_are_absent)
-        & strict_json.holds_value(text)
+        & (is_flat | strict_json.holds_value(text))
     )
     return (
         lines.where("trim(line_text) != ''")
-        .withColumn("_record", once(strict_json.members(text, parsed_as)))
-        .withColumn("_typed", once(typed))
-        .withColumn("is_valid", once(is_valid))
+        .transform(with_once, "_is_flat", strict_json.is_flat_object(text, strings))
+        .transform(with_once, "_flat", F.when(is_flat, strict_json.members(text, flat_as)))
+        .transform(with_once, "_record", F.when(~is_flat, strict_json.members(text, parsed_as)))
+        .transform(with_once, "_typed", F.when(is_flat, flat_typed).otherwise(typed))
+        .transform(with_once, "is_valid", is_valid)
         .withColumn("_typed", F.expr("IF(is_valid, _typed, NULL)"))
         .select("*", "_typed.*")
         .withColumn("bad_line", F.expr("IF(is_valid, NULL, line_text)"))
-        .drop("line_text", "_record", "_typed")
+        .drop("line_text", "_is_flat", "_flat", "_record", "_typed")
     )
 
 

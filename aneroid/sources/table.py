@@ -130,17 +130,24 @@ class Table:
         self.append(rows.join(stored.select(*key), list(key), "anti"))
 
     def upsert(
-        self, rows: DataFrame, keys: KeySet, dates: Collection[date] | None = None
+        self,
+        rows: DataFrame,
+        keys: KeySet,
+        dates: Collection[date] | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Put ``rows`` in the place of those with one of the ``keys``, and return them as stored.
 
         Only the parts that hold such a key are rewritten. What remains of them is kept apart from
         the new rows, which are the likeliest to be revised next. If the keys are known to be stored
-        on certain ``dates`` only, no other is opened.
+        on certain ``dates`` only, no other is opened. Pass ``rebalance=False`` if the rows span few
+        dates and come straight from a shuffle.
         """
         version, parts = self._version(), self.parts(dates)
         written, (stale, remaining) = side_by_side(
-            self.spark, lambda: self._write_files(rows), lambda: self._write_without(keys, parts)
+            self.spark,
+            lambda: self._write_files(rows, rebalance),
+            lambda: self._write_without(keys, parts),
         )
         self._publish(version, _united(remaining, written), stale)
         return self._scan(written).select(*self.schema.names)

@@ -84,20 +84,23 @@ class Ingest(StreamJob):
     def _clean(self, batch: Batch, attempts: DataFrame) -> DataFrame:
         """Store and return the cycles that the attempts touch. Doing so twice changes nothing."""
         late = is_late()
-        cycles, *_ = side_by_side(
+        cycles, _ = side_by_side(
             self.spark,
             lambda: self._revise_cycles(batch, attempts.where(~late)),
-            lambda: self._calendar.enter(attempts.where(~late), "observed_at"),
             lambda: self._late.add(attempts.where(late), batch.label),
         )
         return cycles
 
     def _revise_cycles(self, batch: Batch, on_time: DataFrame) -> DataFrame:
-        touched = KeySet(on_time, CYCLE_KEY)
-        # A cycle is dated by one of its reads, and may be stored before this batch is entered.
-        dates = self._calendar.dates(on_time, "observed_at")
+        # All lookups go by this one narrow summary, instead of passing over the reads again.
+        day = clock.floor_time("observed_at", clock.DAY).alias("observed_at")
+        seen = batch.keep(on_time.select(*CYCLE_KEY, day).distinct())
+        touched = KeySet(seen, CYCLE_KEY, repeats=False)
+        # A cycle is dated by one of its reads.
+        self._calendar.enter(seen, "observed_at")
+        dates = self._calendar.dates(seen)
         revised = self._revised(batch, on_time, self._cycles.matching(touched, dates))
-        return self._cycles.upsert(revised, touched, dates)
+        return self._cycles.upsert(revised, touched, dates, rebalance=False)
 
     def _revised(self, batch: Batch, on_time: DataFrame, stored: DataFrame) -> DataFrame:
         """The cycles that are about to take the place of the ``stored`` ones."""

@@ -146,7 +146,8 @@ class LoggedIngest(Ingest):
             self._quarantine(batch)
         cycles = self._take_in(batch, *good)
         found = list_incidents(trace_cycles(cycles, len(self.sensors), self.policy), self.policy)
-        logged = self._incidents.upsert(found, KeySet(cycles, CYCLE_KEY), self._logged_on(cycles))
+        touched = KeySet(cycles, CYCLE_KEY, repeats=False)
+        logged = self._incidents.upsert(found, touched, self._logged_on(cycles), rebalance=False)
         report = BatchReport(batch.number, *arrivals, logged.count())
         counts = [F.lit(count).alias(name) for name, count in report._asdict().items()]
         self._reports.add(self.spark.range(0, 1, 1, 1).select(counts), batch.label)

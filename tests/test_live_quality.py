@@ -7,10 +7,12 @@ from queue import Queue
 
 import pytest
 
+from aneroid.functions import strict_json
 from aneroid.jobs.ingest import ingest_attempts
 from aneroid.operators.decode import decode
 from aneroid.operators.incidents import quality_log
 from aneroid.sources.feed import Feed
+from aneroid.sources.spool import parse_lines
 from aneroid.streaming.collector import Collector
 from aneroid.streaming.quality import BatchReport, LoggedIngest
 from aneroid.streaming.rollups import FleetRollup
@@ -21,6 +23,7 @@ from tests.support import (
     frame,
     reading,
     rows_of,
+    shuffles_of,
     sorted_rows,
 )
 
@@ -98,3 +101,27 @@ def test_the_collector_logs_in_the_warehouse_and_spares_batch_cycles(
     assert logged == [(1, "read_failed"), (2, "sanity_failed")]
     assert warehouse.unstored_cycles.read().isEmpty()
     assert sorted_rows(job.bad_lines(), "bad_line") == [("no post",), ("no read",)]
+
+
+def test_cleaned_cycles_and_incidents_are_stored_without_a_further_shuffle(
+    spark, tmp_path, send_lines
+):
+    job = LoggedIngest(spark, tmp_path / "output")
+    feed = send_lines("attempts", *cycle(1, [None, 20], [20], [20]))
+    assert shuffles_of("(?:tallies|seq)", lambda: job.catch_up(feed)) == 0
+    assert rows_of(job.incidents(), "incident") == [("read_failed",)]
+
+
+def test_the_single_parse_of_flat_lines_agrees_with_the_strict_one(spark, monkeypatch):
+    read = cycle(1, [], [], [20])[0]
+    changes = [{}, {"payload": None}, {"payload": "ü\\}"}, {"attempt_no": 2**31}, {"note": -1.5}]
+    flat = [as_line(read | change) for change in [*changes, {"cycle_id": "1"}, {"observed_at": 5}]]
+    flat += [as_line(dict(reversed(read.items()))), flat[0][:-1] + ',"payload":null}']
+    others = [as_line(read | {"payload": value}) for value in (5, True, {}, "x" * 40_000)]
+    others += [flat[0] * 2, flat[0][:-1], flat[0].replace("\\n", "\\q"), flat[0][:-1] + ',"a":01}']
+    lines = spark.createDataFrame(list(enumerate(flat + others)), "n int, line_text string")
+    recognised = lines.where(strict_json.is_flat_object(lines.line_text, ["payload"]))
+    assert sorted_rows(recognised) == list(enumerate(flat))
+    parsed = sorted_rows(parse_lines(lines))
+    monkeypatch.setattr(strict_json, "is_flat_object", lambda text, _: text.isNull())
+    assert parsed == sorted_rows(parse_lines(lines))
