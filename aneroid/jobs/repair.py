@@ -39,7 +39,7 @@ def revise_readings(
         .where("old IS DISTINCT FROM new")
         .drop("old")
     )
-    changed = KeySet(changes, CYCLE_KEY)
+    changed = KeySet(changes, CYCLE_KEY, repeats=False)
     written = changes.where("new IS NOT NULL").select("id", "new.*")
     dropped = warehouse.dropped_readings.matching(changed)
     added = written.where("id IS NULL").drop("id").join(dropped, CYCLE_KEY, "anti")

@@ -13,6 +13,7 @@ from aneroid.operators.ingest import to_readings
 from aneroid.operators.uploads import conform_readings, first_accepted
 from aneroid.schemas import CYCLE_KEY, MEASUREMENT_FIELDS
 from aneroid.sources.keys import KeySet
+from aneroid.sources.overlap import side_by_side
 from aneroid.sources.table import Table
 from aneroid.sources.warehouse import Warehouse
 from aneroid.streaming.job import Batch
@@ -65,22 +66,32 @@ class Collector(LoggedIngest):
         return self._accepted.upsert(first_accepted(offered, "created_at"), touched)
 
     def _take_in(self, batch: Batch, uploads: DataFrame, attempts: DataFrame) -> DataFrame:
-        posted, cleaned = self._accept(batch, uploads), self._clean(batch, attempts)
-        touched = KeySet(posted.select(*CYCLE_KEY).union(cleaned.select(*CYCLE_KEY)), CYCLE_KEY)
+        posted, cleaned = side_by_side(
+            self.spark, lambda: self._accept(batch, uploads), lambda: self._clean(batch, attempts)
+        )
+        both = posted.select(*CYCLE_KEY).union(cleaned.select(*CYCLE_KEY))
+        touched = KeySet(both, CYCLE_KEY, repeats=False)
         accepted = batch.keep(self._accepted.matching(touched))
         from_uploads = batch.keep(without_replays(self.warehouse, accepted))
-        from_reads = to_readings(self._cycles.matching(touched))
-        stored = batch.keep(self.warehouse.readings.matching(touched))
-        settled = stored.where("streamed IS NULL")
+        # The cycles that were just cleaned are at hand, so only the others are looked up.
+        only_posted = batch.keep(posted.select(*CYCLE_KEY).join(cleaned, CYCLE_KEY, "anti"))
+        earlier = self._cycles.matching(KeySet(only_posted, CYCLE_KEY, repeats=False))
         wanted = (
-            from_reads.join(from_uploads, CYCLE_KEY, "anti")
+            KeySet(from_uploads, CYCLE_KEY, repeats=False)
+            .removed_from(to_readings(cleaned.unionByName(earlier)))
             .unionByName(from_uploads, allowMissingColumns=True)
-            .join(settled, CYCLE_KEY, "anti")
             .withColumn("streamed", F.lit(True))
         )
-        revise_readings(self.warehouse, stored.where("streamed"), wanted, batch.keep)
+        stored = batch.keep(self.warehouse.readings.matching(touched))
+        settled = KeySet(stored.where("streamed IS NULL"), CYCLE_KEY, repeats=False)
+        if settled.size:
+            wanted, cleaned = settled.removed_from(wanted), settled.removed_from(cleaned)
 
-        own = batch.keep(cleaned.join(settled, CYCLE_KEY, "anti"))
-        unstored = own.where("outcome != 'stored'")
-        self.warehouse.unstored_cycles.upsert(unstored, KeySet(own, CYCLE_KEY))
-        return own
+        unstored = cleaned.where("outcome != 'stored'")
+        own = KeySet(cleaned, CYCLE_KEY, repeats=False)
+        side_by_side(
+            self.spark,
+            lambda: revise_readings(self.warehouse, stored.where("streamed"), wanted, batch.keep),
+            lambda: self.warehouse.unstored_cycles.upsert(unstored, own),
+        )
+        return cleaned

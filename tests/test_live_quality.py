@@ -4,6 +4,7 @@ import json
 import os
 from datetime import datetime
 from queue import Queue
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from aneroid.operators.incidents import quality_log
 from aneroid.sources.feed import Feed
 from aneroid.sources.spool import parse_lines
 from aneroid.streaming.collector import Collector
+from aneroid.streaming.job import Batch
 from aneroid.streaming.quality import BatchReport, LoggedIngest
 from aneroid.streaming.rollups import FleetRollup
 from tests.support import (
@@ -125,3 +127,13 @@ def test_the_single_parse_of_flat_lines_agrees_with_the_strict_one(spark, monkey
     parsed = sorted_rows(parse_lines(lines))
     monkeypatch.setattr(strict_json, "is_flat_object", lambda text, _: text.isNull())
     assert parsed == sorted_rows(parse_lines(lines))
+
+
+def test_the_collector_keeps_no_second_copy_of_its_cleaned_cycles(spark, tmp_path, warehouse, send):
+    post = dict(upload_id=1, station_id=1, cycle_id=1, received_at=at(0), body="ds1820_temp=3")
+    reads = send("attempts", cycle(1, [20], [20], [20]) + cycle(2, [21], [20], [20]))
+    job = Collector(spark, tmp_path / "output", warehouse=warehouse)
+    with patch.object(Batch, "keep", autospec=True, side_effect=Batch.keep) as keep:
+        readings = job.run(send("uploads", [post]), reads)
+    assert sorted_rows(readings, "cycle_id", "ds1820_temp") == [(1, 3), (2, 21)]
+    assert keep.called and all("reads" not in call.args[1].columns for call in keep.mock_calls)
