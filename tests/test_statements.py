@@ -28,7 +28,7 @@ def results(request, spark, data_dir):
     selected = {
         item.callspec.params["name"]
         for item in request.session.items
-        if item.originalname == test_query_matches_its_statement.__name__
+        if item.function is test_query_matches_its_statement
     }
 
     def compute(name: str):
